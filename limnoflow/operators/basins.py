@@ -10,6 +10,7 @@ slice-by-slice sum, at a constant cost per reading.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -117,6 +118,19 @@ class Basins:
             .withColumns(lake.as_columns("lake"))
         )
 
+    def describe(self, profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The body of water that each profile is summed over; null without a usable curve."""
+        lake, surface = Moments.named("lake"), F.col("surface_area")
+        measures = {
+            "surface_m2": surface,
+            "max_depth_m": F.greatest("bed_depth", F.array_max("depths")),
+            "volume_m3": lake.area * self.step,
+            "centre_depth_m": F.try_divide(lake.first, lake.area),
+        }
+        return self.attach(profiles).select(
+            *keys, *[F.when(surface > 0, value).alias(name) for name, value in measures.items()]
+        )
+
     def with_moments_below(self, attached: DataFrame, depth: Column, prefix: str) -> DataFrame:
         """Add the moments of the slices strictly below ``depth``, under the given ``prefix``."""
         above, segment = F.col("_above"), F.col("_segment")

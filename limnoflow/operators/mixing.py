@@ -43,13 +43,27 @@ def profile_ends(eligible: DataFrame) -> DataFrame:
     )
 
 
+def boundary_readings(eligible: DataFrame) -> DataFrame:
+    """The current readings at their member's top or bottom, labelled by ``location``."""
+    ends = [
+        F.struct(
+            F.lit(end).alias("location"),
+            F.col(f"{end}_depth").alias("depth_m"),
+            F.col(f"{end}_temperature").alias("prediction"),
+            F.col(f"at_{end}").alias("reached"),
+        )
+        for end in ("top", "bottom")
+    ]
+    both = _mark_boundaries(profile_ends(eligible)).select(*PROFILE, F.inline(F.array(*ends)))
+    return both.where("reached").drop("reached")
+
+
 def member_times(ends: DataFrame) -> DataFrame:
     """One row per member and time, with the densities at the member's top and bottom.
 
     A density is null if its reading is absent, null, or there under both temperature variables.
     ``at_boundary`` is false for times that have a reading at neither depth.
     """
-    member = Window.partitionBy(*MEMBER)
 
     def density(end: str) -> Column:
         reached = F.col(f"at_{end}")
@@ -57,12 +71,7 @@ def member_times(ends: DataFrame) -> DataFrame:
         return F.when(F.count_if(reached) == 1, water_density(temperature))
 
     return (
-        ends.withColumns(
-            {
-                "at_top": F.col("top_depth") == F.min("top_depth").over(member),
-                "at_bottom": F.col("bottom_depth") == F.max("bottom_depth").over(member),
-            }
-        )
+        _mark_boundaries(ends)
         .groupBy(*MEMBER_TIME)
         .agg(
             density("top").alias("top_density"),
@@ -214,6 +223,16 @@ def metric_consistency(metrics: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def _mark_boundaries(ends: DataFrame) -> DataFrame:
+    member = Window.partitionBy(*MEMBER)
+    return ends.withColumns(
+        {
+            "at_top": F.col("top_depth") == F.min("top_depth").over(member),
+            "at_bottom": F.col("bottom_depth") == F.max("bottom_depth").over(member),
+        }
+    )
+
+
 def _share_mixed(flag: Column) -> Column:
     """One unknown member makes the share unknown; a plain mean would quietly leave it out."""
     return F.when(F.count(flag) == F.count("*"), F.sum(flag) / F.count("*"))

@@ -132,6 +132,13 @@ def todays_runs(model_map: DataFrame, today: date) -> DataFrame:
     return model_map.withColumn("reference_date", F.lit(today))
 
 
+def empty_runs(eligible: DataFrame, model_map: DataFrame, today: date) -> DataFrame:
+    """Today's runs that have no readings, once per product."""
+    arrived = distinct_runs(eligible.where(F.col("reference_date") == today))
+    absent = todays_runs(model_map, today).join(arrived, RUN, "left_anti")
+    return _per_product(absent).select(*PRODUCT_RUN, "submission_model_id")
+
+
 def work_list(eligible: DataFrame, done: DataFrame, model_map: DataFrame, today: date) -> DataFrame:
     """The unpublished runs and all of today's, each once per product, with their sizes."""
     expected = todays_runs(model_map, today).select(*RUN, F.lit(0).alias("n_readings"))

@@ -16,12 +16,13 @@ from limnoflow.plans import (
     metrics,
     monitoring,
     publishing,
+    steps,
     summaries,
 )
 
 Query = Callable[..., DataFrame]
 
-TOPICS = (publishing, ingestion, metrics, monitoring, summaries, evaluation, fitting, live)
+TOPICS = (publishing, ingestion, metrics, monitoring, summaries, evaluation, fitting, live, steps)
 
 
 def queries_of(topic: ModuleType) -> dict[str, Query]:
