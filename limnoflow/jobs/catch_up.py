@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from limnoflow.operators import runs
 from limnoflow.operators.submissions import Forecaster, union_metrics
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import LEDGER_PARTITION, RUN
+from limnoflow.session import side_by_side
 from limnoflow.sources.folders import materialize, unique_path
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.submission_csv import write_submission_files
@@ -62,14 +63,16 @@ def catch_up(
     )
     done = runs.published_runs(markers, forecaster.model_map, project)
     done = materialize(done.select(*runs.PRODUCT_RUN))
-
     folder = unique_path(outbox, today.isoformat())
-    rows = {}
-    for product in products:
+
+    def deliver(product: Product) -> DataFrame:
         pending = runs.select_pending(archive, done, today, [product])
-        rows[product] = materialize(forecaster.product(product, forecaster.eligible(pending)))
-        write_submission_files(rows[product], product, folder)
+        made = materialize(forecaster.product(product, forecaster.eligible(pending)))
+        write_submission_files(made, product, folder)
+        return made
 
+    delivered = side_by_side(ledger.spark, *[partial(deliver, product) for product in products])
+    rows = dict(zip(products, delivered, strict=True))
     published = union_metrics(*rows.values()).withColumn("pub_datetime", F.current_timestamp())
     ledger.replace_partitions(published)
     reports = [_report(product, made, forecaster, today) for product, made in rows.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators.readings import VERSION
 from limnoflow.schemas import READING, READINGS, RUN
-from limnoflow.sources.folders import materialize, scratch_tables
+from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
 
 
@@ -30,21 +30,20 @@ def merge_readings(table: PartitionedTable, eligible: DataFrame) -> DataFrame:
         .when(~winner.prediction.eqNullSafe(old.prediction), "changed")
         .when(new.isNotNull(), "same")
     )
-    with scratch_tables(table.spark) as keep:
-        merged = keep(
-            table.read_partitions(eligible)
-            .withColumn("arrived", F.lit(False))
-            .unionByName(eligible.withColumn("arrived", F.lit(True)))
-            .groupBy(*READING)
-            .agg(
-                F.max(F.when(~arrived, version)).alias("old"),
-                F.max(F.when(arrived, version)).alias("new"),
-            )
-            .select(*READING, *[winner[c].alias(c) for c in VERSION], outcome.alias("outcome"))
+    merged = (
+        table.read_partitions(eligible)
+        .withColumn("arrived", F.lit(False))
+        .unionByName(eligible.withColumn("arrived", F.lit(True)))
+        .groupBy(*READING)
+        .agg(
+            F.max(F.when(~arrived, version)).alias("old"),
+            F.max(F.when(arrived, version)).alias("new"),
         )
-        table.replace_partitions(merged)
-        counts = [
-            F.count_if(F.col("outcome") == name).alias(f"n_{name}")
-            for name in ("inserted", "changed", "same")
-        ]
-        return materialize(merged.groupBy(*RUN).agg(*counts))
+        .select(*READING, *[winner[name].alias(name) for name in VERSION], outcome.alias("outcome"))
+    )
+    counts = [
+        F.count_if(F.col("outcome") == name).alias(f"n_{name}")
+        for name in ("inserted", "changed", "same")
+    ]
+    with table.replacing_partitions(merged) as staged:
+        return materialize(staged.groupBy(*RUN).agg(*counts))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.dates import utc_date
 from limnoflow.operators import validation
 from limnoflow.schemas import LEDGER_SLICE, REJECTED_FILES
+from limnoflow.session import side_by_side
 from limnoflow.settings import Project
 from limnoflow.sources.folders import scratch_tables
 from limnoflow.sources.partitioned import PartitionedTable
@@ -34,11 +35,15 @@ def publish_uploads(
         parsed = keep(parse_submission_files(files))
         judged = keep(validation.verdicts(files, parsed, project))
 
-        month = F.trunc(utc_date(F.col("received_at")), "month")
-        rejected = validation.rejected_files(files, judged).withColumn("received_month", month)
-        quarantine.replace_slices(rejected, rejected.select("received_month", "file_id"))
+        def set_aside() -> None:
+            month = F.trunc(utc_date(F.col("received_at")), "month")
+            rejected = validation.rejected_files(files, judged).withColumn("received_month", month)
+            quarantine.replace_slices(rejected, rejected.select("received_month", "file_id"))
 
-        offered = validation.accepted_rows(parsed, judged)
-        winners = keep(validation.winning_uploads(offered, ledger.read_partitions(offered)))
-        rows = offered.join(winners, winners.columns, "left_semi").distinct()
-        ledger.replace_slices(rows, winners.select(*LEDGER_SLICE))
+        def merge() -> None:
+            offered = validation.accepted_rows(parsed, judged)
+            winners = keep(validation.winning_uploads(offered, ledger.read_partitions(offered)))
+            rows = offered.join(winners, winners.columns, "left_semi").distinct()
+            ledger.replace_slices(rows, winners.select(*LEDGER_SLICE))
+
+        side_by_side(ledger.spark, set_aside, merge)

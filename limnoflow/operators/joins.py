@@ -22,7 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is inner or a left join.
+    """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
     The lookup is broadcast only if its size is within ``spark.limnoflow.maxBroadcastBytes``.
     Beyond that the join is salted. This spreads a hot key over several tasks, and it keeps later

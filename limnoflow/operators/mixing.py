@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.physics import is_mixed, water_density
-from limnoflow.operators.readings import VERSION
+from limnoflow.operators.basins import Basins
+from limnoflow.operators.readings import VERSION, group_by_lake
+from limnoflow.operators.stratification import profile_metrics
 from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER, PROFILE
 from limnoflow.settings import Physics
 
@@ -35,7 +37,7 @@ def profile_ends(eligible: DataFrame) -> DataFrame:
     """
     top = F.max(F.struct((-F.col("depth_m")).alias("height"), *VERSION))
     bottom = F.max(F.struct("depth_m", *VERSION))
-    return eligible.groupBy(*PROFILE).agg(
+    return group_by_lake(eligible, PROFILE).agg(
         (-top.height).alias("top_depth"),
         top.prediction.alias("top_temperature"),
         bottom.depth_m.alias("bottom_depth"),
@@ -58,11 +60,12 @@ def boundary_readings(eligible: DataFrame) -> DataFrame:
     return both.where("reached").drop("reached")
 
 
-def member_times(ends: DataFrame) -> DataFrame:
+def member_times(ends: DataFrame, *also: Column) -> DataFrame:
     """One row per member and time, with the densities at the member's top and bottom.
 
     A density is null if its reading is absent, null, or there under both temperature variables.
-    ``at_boundary`` is false for times that have a reading at neither depth.
+    ``at_boundary`` is false for times that have a reading at neither depth. Any aggregates in
+    ``also`` are taken over the one or two profiles of that time.
     """
 
     def density(end: str) -> Column:
@@ -78,6 +81,7 @@ def member_times(ends: DataFrame) -> DataFrame:
             density("bottom").alias("bottom_density"),
             F.bool_or(F.col("at_top") | F.col("at_bottom")).alias("at_boundary"),
             F.count("*").alias("n_variables"),
+            *also,
         )
     )
 
@@ -203,12 +207,24 @@ def watch_list(turnovers: DataFrame, sites: DataFrame, length: int = 5) -> DataF
     )
 
 
-def metric_consistency(metrics: DataFrame, flags: DataFrame) -> DataFrame:
+def metric_consistency(
+    profiles: DataFrame, basins: Basins, physics: Physics = Physics()
+) -> DataFrame:
     """Cross-tabulate the mixed flag with the thermocline and stability of the same profiles."""
-    mixed = F.col("mixed")
+    top, bottom = F.element_at("levels", 1), F.element_at("levels", -1)
+    ends = {
+        "top_depth": top.depth_m,
+        "top_temperature": top.prediction,
+        "bottom_depth": bottom.depth_m,
+        "bottom_temperature": bottom.prediction,
+    }
+    metrics = profile_metrics(profiles.withColumns(ends), basins, physics, keep=list(ends))
+    both = F.collect_list(F.struct("stability", "thermocline_m")).alias("metrics")
+    mixed = is_mixed(F.col("bottom_density") - F.col("top_density"), physics.density_cutoff)
     state = F.when(mixed == 1, "mixed").when(mixed == 0, "stratified").otherwise("unknown")
     return (
-        metrics.join(flags, MEMBER_TIME, "left")
+        member_times(metrics, both)
+        .select("*", F.inline("metrics"))
         .groupBy(
             "model_id",
             "site_id",

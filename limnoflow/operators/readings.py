@@ -6,7 +6,9 @@ wins, even if it withdraws the value with a null; among simultaneous versions th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import last_of_each
@@ -52,10 +54,18 @@ def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) ->
     return rows.select(*READING, "prediction", "pub_datetime")
 
 
-def latest_versions(rows: DataFrame, keys: list[str] = READING) -> DataFrame:
+def group_by_lake(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys`` with ``site_id`` leading.
+
+    Spark sorts fastest on the first key, and model and date hardly vary within one file.
+    """
+    return rows.groupBy("site_id", *[key for key in keys if key != "site_id"])
+
+
+def latest_versions(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
     """One row per key, with the ``prediction`` and ``pub_datetime`` of its winning version."""
     return (
-        rows.groupBy(*keys)
+        group_by_lake(rows, keys)
         .agg(F.max(F.struct(*VERSION)).alias("winner"))
         .select(*keys, "winner.prediction", "winner.pub_datetime")
     )
@@ -72,7 +82,7 @@ def profiles(eligible: DataFrame) -> DataFrame:
     versions = F.sort_array(F.collect_set(F.struct("depth_m", *VERSION)))
     measured = F.filter("levels", lambda level: level.prediction.isNotNull())
     return (
-        eligible.groupBy(*PROFILE)
+        group_by_lake(eligible, PROFILE)
         .agg(last_of_each(versions, "depth_m").alias("levels"))
         .withColumn("measured", measured)
         .select(

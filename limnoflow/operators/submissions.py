@@ -49,10 +49,13 @@ class Forecaster:
         """Stability and thermocline depth for every member and time, at the aligned time."""
         profiles = readings.profiles(eligible)
         metrics = stratification.profile_metrics(profiles, self.basins, self.physics)
-        aligned = metrics.withColumn("datetime", readings.aligned_time())
-        return format_ensemble(
-            unpivot_metrics(map_model_ids(aligned, self.model_map)), self.project
-        )
+        return format_ensemble(unpivot_metrics(self.as_published(metrics)), self.project)
+
+    def as_published(self, profiles: DataFrame) -> DataFrame:
+        """Give profile rows the model name and the time that their metrics are published under."""
+        aligned = profiles.withColumn("datetime", readings.aligned_time())
+        named = map_model_ids(aligned, self.model_map)
+        return named.withColumnRenamed("variable", "source_variable")
 
     def mixing_probability(self, eligible: DataFrame) -> DataFrame:
         """The probability that each lake is mixed, at the time as archived."""
@@ -77,7 +80,7 @@ def map_model_ids(rows: DataFrame, model_map: DataFrame) -> DataFrame:
 
 def unpivot_metrics(metrics: DataFrame) -> DataFrame:
     """Two rows per profile, named by published variable. Null predictions keep their rows."""
-    return metrics.withColumnRenamed("variable", "source_variable").unpivot(
+    return metrics.unpivot(
         [*MEMBER, "source_variable", "datetime"],
         [F.col("stability").alias(STABILITY), F.col("thermocline_m").alias(THERMOCLINE)],
         "variable",

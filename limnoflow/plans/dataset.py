@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import TABLES
 from limnoflow.settings import Settings
-from limnoflow.sources.folders import shared_root, unique_path
+from limnoflow.sources.folders import shared_root
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.parquet import read_folder, write_partitioned
 from limnoflow.sources.partitioned import PartitionedTable, open_ledger
@@ -35,6 +36,7 @@ class Dataset:
         self.physics = settings.physics
         self.project = settings.project
         self._data_dir = connect(spark, str(data_dir))
+        self._fresh_name = f"output-{uuid.uuid4().hex}"
 
     def path(self, table: str) -> str:
         """Where an input table is."""
@@ -50,7 +52,9 @@ class Dataset:
 
     def output(self, name: str) -> str:
         """Where this query puts the files or table called ``name``."""
-        return f"{self._output_dir}/{name}"
+        folder = self.settings.output_dir or f"{shared_root(self.spark)}/{self._fresh_name}"
+        log.info("%s goes to %s", name, folder)
+        return f"{folder}/{name}"
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the output ``name``, which must be new, and read them from there."""
@@ -67,12 +71,6 @@ class Dataset:
             table.create(self.published)
         return table
 
-    @cached_property
-    def _output_dir(self) -> str:
-        folder = self.settings.output_dir or unique_path(shared_root(self.spark), "output")
-        log.info("writing outputs to %s", folder)
-        return folder
-
     @cached_property
     def archive(self) -> DataFrame:
         """Every delivered model value."""

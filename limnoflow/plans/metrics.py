@@ -104,8 +104,7 @@ def metric_consistency(
 ) -> DataFrame:
     """Cross-check the three metrics, to expose mixed lakes with a thermocline or high stability."""
     data = Dataset(spark, data_dir, settings)
-    metrics = stratification.profile_metrics(data.profiles, data.forecaster.basins, data.physics)
-    return mixing.metric_consistency(metrics, data.mixed_flags)
+    return mixing.metric_consistency(data.profiles, data.forecaster.basins, data.physics)
 
 
 def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

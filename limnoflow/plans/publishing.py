@@ -17,6 +17,7 @@ from limnoflow.operators.submissions import format_published, union_metrics
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS
 from limnoflow.schemas import LEDGER_PARTITION, RUN
+from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
 from limnoflow.sources.folders import scratch_tables
 from limnoflow.sources.partitioned import open_ledger
@@ -33,8 +34,11 @@ def physical_metrics_forecast(
     Lakes whose stability is null for want of a curve are listed in ``sites_without_curve``.
     """
     data = Dataset(spark, data_dir, settings)
-    data.store("sites_without_curve", sites_without_curve(data.bathymetry, data.sites))
-    rows = data.store("physical_metrics", data.physical_metrics)
+    rows, _ = side_by_side(
+        spark,
+        lambda: data.store("physical_metrics", data.physical_metrics),
+        lambda: data.store("sites_without_curve", sites_without_curve(data.bathymetry, data.sites)),
+    )
     write_submission_files(rows, PHYSICAL_METRICS, data.output("submissions"))
     return rows
 

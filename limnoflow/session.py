@@ -1,20 +1,30 @@
-"""Starting a Spark session, and changing its options for the length of one step."""
+"""Starting a Spark session, tuning it for one step, and running independent steps side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they make output portable and scans of dense files wider.
+# No result depends on these. They write standard time stamps, split well-compressed files over
+# more tasks, and spare every column expression the recording of its line of Python.
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.files.openCostInBytes": str(1 << 20),
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_tuning = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -25,16 +35,29 @@ def start_session(
 
 
 @contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
-    """Set runtime options inside a ``with`` block and put the caller's values back after it."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, str(value))
+def default_option(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Set a tuning option until the last such block ends, unless the caller has set it."""
+    with _tuning:
+        ours = _open_blocks[spark, key] > 0 or spark.conf.get(key, None) is None
+        if ours:
+            spark.conf.set(key, str(value))
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _tuning:
+            if ours:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    All steps have ended by the time that the results are returned or the first error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

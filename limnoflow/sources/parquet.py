@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -10,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from limnoflow.session import session_options
+from limnoflow.session import default_option
 
-# Opening files costs more than writing a few rows, so small writes are not merged into one task.
-WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,10 +29,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, **options: s
     ``reference_date=2024-11-02`` take the declared type.
     """
     # Spark would list each folder in a task of its own, which costs more than the listing.
-    tasks = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     try:
-        with session_options(spark, listing):
+        with default_option(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
             return spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -67,5 +65,10 @@ def write_partitioned(
     Rebalancing gives a small partition one file and spreads a hot one over many tasks.
     """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
-    with session_options(rows.sparkSession, WRITE_ON_ALL_CORES):
+    with on_all_cores(rows.sparkSession):
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep a small write from being merged into one task; its files cost more than its rows."""
+    return default_option(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

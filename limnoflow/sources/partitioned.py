@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,8 +81,19 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
+        with self.replacing_partitions(rows.to(self.schema)):
+            pass
+
+    @contextmanager
+    def replacing_partitions(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Give the stored copy of ``rows`` to a block, and replace the partitions if it ends well.
+
+        ``rows`` may have extra columns, which the block sees and the table does not.
+        """
         self.recover()
-        self._commit(self._stage(rows))
+        change = self._stage(rows)
+        yield self.spark.read.schema(rows.schema).parquet(change.path)
+        self._commit(change)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others."""
@@ -104,7 +116,7 @@ class PartitionedTable:
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
         change = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "change")
-        rows.to(self.schema).write.parquet(change.path)
+        rows.write.parquet(change.path)
         return change
 
     def _staged(self, change: Folder) -> DataFrame:

@@ -11,9 +11,8 @@ from limnoflow.functions.text import NULL_TEXT
 from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
-from limnoflow.session import session_options
 from limnoflow.sources.folders import OwnFolder
-from limnoflow.sources.parquet import WRITE_ON_ALL_CORES
+from limnoflow.sources.parquet import on_all_cores
 
 ROWS_PER_FILE = 5_000_000
 
@@ -48,7 +47,7 @@ def write_submission_files(
         .select("file", *product.csv_columns)
     )
     staging = OwnFolder(spark, folder, "_staging")
-    with session_options(spark, WRITE_ON_ALL_CORES):
+    with on_all_cores(spark):
         writer = lines.write.partitionBy("file").options(**_FORMAT)
         writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
 

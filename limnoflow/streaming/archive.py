@@ -16,6 +16,7 @@ from limnoflow.jobs.current_readings import open_readings
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.submissions import Forecaster, map_model_ids
 from limnoflow.schemas import ISSUE, PROFILE, RUN
+from limnoflow.session import side_by_side
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.runner import Keep, StreamJob
 
@@ -26,11 +27,13 @@ def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str
     history = open_readings(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS, RUN)
 
-    def process(batch: DataFrame, keep: Keep) -> None:
-        earlier = history.read_slices(batch.select(*PROFILE).distinct())
-        rows = keep(forecaster.physical_metrics(batch.unionByName(earlier)))
-        result.replace_slices(rows, rows.select(*PROFILE, "source_variable"))
-        history.append(batch)
+    def process(batch: DataFrame, _keep: Keep) -> None:
+        changed = batch.select(*PROFILE).distinct()
+        rows = forecaster.physical_metrics(batch.unionByName(history.read_slices(changed)))
+        replaced = forecaster.as_published(changed)
+        side_by_side(
+            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
+        )
 
     return StreamJob(forecaster.eligible(archive), process, result, folder)
 
@@ -49,8 +52,10 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
         issues = keep(batch.select(*ISSUE).distinct())
         earlier = join_lookup(history.read_partitions(issues), issues, ISSUE, "left_semi")
         rows = forecaster.mixing_probability(batch.unionByName(earlier))
-        result.replace_slices(rows, map_model_ids(issues, forecaster.model_map))
-        history.append(batch)
+        replaced = map_model_ids(issues, forecaster.model_map)
+        side_by_side(
+            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
+        )
 
     return StreamJob(forecaster.eligible(archive), process, result, folder)
 

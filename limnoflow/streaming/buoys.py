@@ -10,6 +10,7 @@ from limnoflow.functions.dates import utc_date
 from limnoflow.operators import observations
 from limnoflow.operators.basins import Basins
 from limnoflow.schemas import SITE_DAY
+from limnoflow.session import side_by_side
 from limnoflow.settings import Physics
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.runner import Keep, StreamJob
@@ -42,13 +43,16 @@ def observed_metrics_job(
         is_late = observations.is_late(late_hours)
         month = F.trunc(utc_date(F.col("received_at")), "month")
         late = batch.where(is_late).distinct().withColumn("received_month", month)
-        too_late.replace_slices(late, late.select("received_month", "reading_id"))
-
         good = observations.good_readings(batch.where(~is_late))
         days = keep(good.select(*SITE_DAY).distinct())
         daily = observations.daily_temperatures(good.unionByName(history.read_slices(days)))
         profiles = observations.daily_profiles(daily, physics)
-        result.replace_slices(observations.daily_metrics(profiles, basins, physics), days)
-        history.append(good)
+        metrics = observations.daily_metrics(profiles, basins, physics)
+        side_by_side(
+            spark,
+            lambda: result.replace_slices(metrics, days),
+            lambda: too_late.replace_slices(late, late.select("received_month", "reading_id")),
+            lambda: history.append(good),
+        )
 
     return StreamJob(buoy, process, result, folder)

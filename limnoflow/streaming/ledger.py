@@ -10,6 +10,7 @@ from limnoflow.functions.dates import utc_date
 from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.operators import ledger, observations, verification
 from limnoflow.schemas import SITE_DAY
+from limnoflow.session import side_by_side
 from limnoflow.settings import Physics, Project
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.buoys import open_good_readings
@@ -39,9 +40,10 @@ def alerts_job(published: DataFrame, folder: str, project: Project = Project())
     def process(batch: DataFrame, keep: Keep) -> None:
         series = keep(batch.select(*SITE_DAY, "model_id", "datetime").distinct())
         probabilities = ledger.mixing_probabilities(batch.unionByName(history.read_slices(series)))
-        alerts = ledger.mixing_alerts(probabilities)
-        result.replace_slices(alerts.withColumn("obs_date", _forecast_day()), series)
-        history.append(batch)
+        alerts = ledger.mixing_alerts(probabilities).withColumn("obs_date", _forecast_day())
+        side_by_side(
+            spark, lambda: result.replace_slices(alerts, series), lambda: history.append(batch)
+        )
 
     return StreamJob(_probability_versions(published, project), process, result, folder)
 
@@ -74,10 +76,13 @@ def scores_job(
         scores = verification.mixing_scores(
             ledger.mixing_probabilities(versions),
             observations.daily_profiles(observations.daily_temperatures(good), physics),
+        ).withColumn("obs_date", _forecast_day())
+        side_by_side(
+            spark,
+            lambda: result.replace_slices(scores, days),
+            lambda: forecasts.append(new_versions),
+            lambda: readings.append(new_readings),
         )
-        result.replace_slices(scores.withColumn("obs_date", _forecast_day()), days)
-        forecasts.append(new_versions)
-        readings.append(new_readings)
 
     both = _probability_versions(published, project).unionByName(
         observations.good_readings(buoy), allowMissingColumns=True
