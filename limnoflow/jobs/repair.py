@@ -48,6 +48,7 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
         return forecaster.product(product, inputs)
 
     fresh = union_metrics(*map(recompute, PRODUCTS))
+    fresh = fresh.withColumn("pub_datetime", F.current_timestamp())
     ledger.replace_slices(join_lookup(fresh, keys, LEDGER_SLICE, "left_semi"), keys)
     return slices.join(slice_checksums(ledger.read_slices(keys)), LEDGER_SLICE).select(
         *runs.VARIABLE_SLICE,

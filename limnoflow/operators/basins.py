@@ -65,6 +65,8 @@ class Basins:
         upward = Window.partitionBy("reservoir").orderBy(depth.desc())
         deeper = upward.rowsBetween(Window.unboundedPreceding, -1)
         depth_above, area_above = F.lead(depth).over(upward), F.lead(area).over(upward)
+        at_bed = F.lag(depth).over(upward).isNull()
+        end = F.when(at_bed, _last_slice(depth, step)).otherwise(_slice_above(depth, step))
         last, slope, n_slices = F.col("last"), F.col("slope"), F.col("n_slices")
         own = _run_moments(n_slices, last, F.col("last_area"), slope, step)
         below = Moments(*[F.sum(moment).over(deeper) for moment in Moments.named("own")])
@@ -72,10 +74,10 @@ class Basins:
         totals = Moments(*[F.sum(moment) for moment in Moments.named("own")])
         shapes = (
             curve_points(bathymetry)
-            .withColumn("last", _last_slice(depth, step))
             .withColumns(
                 {
-                    "n_slices": last - F.lead(last, default=-1.0).over(upward),
+                    "last": end,
+                    "n_slices": end - _slice_above(depth_above, step),
                     "slope": F.coalesce((area - area_above) / (depth - depth_above), F.lit(0.0)),
                 }
             )
@@ -149,8 +151,7 @@ class Basins:
 
     def slice_above(self, depth: Column) -> Column:
         """The number of the deepest slice that is not below ``depth``, or -1 if all are."""
-        nearest = F.rint(depth / self.step)
-        return F.greatest(nearest - (nearest * self.step > depth).cast("double"), F.lit(-1.0))
+        return _slice_above(depth, self.step)
 
     def _pit_moments(self, above: Column) -> Moments:
         last = F.col("pit_last")
@@ -158,6 +159,11 @@ class Basins:
         return _run_moments(n_slices, last, F.col("pit_last_area"), F.col("pit_slope"), self.step)
 
 
+def _slice_above(depth: Column, step: float) -> Column:
+    nearest = F.rint(depth / step)
+    return F.greatest(nearest - (nearest * step > depth).cast("double"), F.lit(-1.0))
+
+
 def _last_slice(depth: Column, step: float) -> Column:
     return F.floor(depth / step + _ON_GRID).cast("double")
 

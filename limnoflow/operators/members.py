@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from limnoflow.schemas import MEMBER, READING
+from limnoflow.schemas import MEMBER, READINGS
 
 Metric = Callable[[pa.Table], pa.Table]
 
@@ -24,16 +24,16 @@ SMOOTHED_SURFACE = "variable string, datetime timestamp, surface_temp double, sm
 def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | str) -> DataFrame:
     """Call ``metric`` on each member's readings, and stack its outputs beside the member's key.
 
-    The metric gets an Arrow table with one row per reading, ordered by time, variable and depth,
-    and returns any number of rows with the columns of ``schema``. Members are small and many, so
-    they cross to Python in shared batches, not one by one as with ``applyInPandas``. A task holds
-    one batch and one member at a time.
+    The metric gets an Arrow table with one row per reading, ordered by UTC time, variable and
+    depth, and returns any number of rows with the columns of ``schema``. Members are small and
+    many, so they cross to Python in shared batches, not one by one as with ``applyInPandas``. A
+    task holds one batch and one member at a time.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if clash := set(declared.names) & set(MEMBER):
         raise ValueError(f"the member's key is added for you; leave out {sorted(clash)}")
     output = StructType([*[profiles.schema[name] for name in MEMBER], *declared.toNullable()])
-    arrow_schema = to_arrow_schema(output)
+    in_utc, arrow_schema = to_arrow_schema(READINGS), to_arrow_schema(output)
 
     def stack(members: list[pa.Table]) -> list[pa.RecordBatch]:
         results = [metric(member) for member in members]
@@ -44,7 +44,7 @@ def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | s
         return pa.table(columns, schema=arrow_schema).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _whole_members(batches):
+        for members in _whole_members(batch.cast(in_utc) for batch in batches):
             yield from stack(members)
 
     return (
@@ -52,7 +52,7 @@ def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | s
         .repartition(*MEMBER)
         .sortWithinPartitions(*MEMBER, "datetime", "variable")
         .select("*", F.inline_outer("levels"))
-        .select(*READING, "prediction", "pub_datetime")
+        .select(*READINGS.names)
         .mapInArrow(run, output)
     )
 

@@ -178,32 +178,30 @@ def _bends(attached: DataFrame, basins: Basins, quantity: Callable[[Column], Col
 
     A piecewise linear profile is its top value plus, for each reading above depth ``x``,
     ``jump + bend * (x - depth)``, where ``bend`` is the change of slope at the reading. A layer
-    with no slice inside is taken as a ``jump``, since its slope could be too steep to sum safely.
-    Profiles without readings keep one row of nulls.
+    thinner than a slice could be too steep to sum accurately. It holds one slice at most, so it
+    becomes two jumps instead: to that slice's value at its top, and the rest at its bottom.
+    Profiles without readings keep one row, with a null ``depth``.
     """
-    level = F.col("level")
-    depth = {offset: F.get("depths", level + offset) for offset in (-1, 0, 1)}
-    value = {offset: F.col(f"value_{offset + 1}") for offset in depth}
+    level, zero = F.col("level"), F.lit(0.0)
+    above, here, below = F.get("depths", level - 1), F.col("depth"), F.get("depths", level + 1)
+    rise_in, rise_out = F.col("value") - F.col("value_above"), F.col("value_below") - F.col("value")
 
-    def holds_slice(top: int) -> Column:
-        return (basins.slice_above(depth[top]) + 1.0) * basins.step < depth[top + 1]
+    def slope(rise: Column, top: Column, bottom: Column) -> Column:
+        return F.when(bottom - top >= basins.step, rise / (bottom - top)).otherwise(zero)
 
-    def slope(top: int) -> Column:
-        rise = F.try_divide(value[top + 1] - value[top], depth[top + 1] - depth[top])
-        return F.coalesce(F.when(holds_slice(top), rise), F.lit(0.0))
+    def way_to_slice(top: Column, bottom: Column) -> Column:
+        first = F.least((basins.slice_above(top) + 1.0) * basins.step, bottom)
+        return F.when(bottom - top < basins.step, (first - top) / (bottom - top))
 
+    jumps = rise_in * (1.0 - way_to_slice(above, here)), rise_out * way_to_slice(here, below)
+    offsets = {"value_above": -1, "value": 0, "value_below": 1}
     return (
         attached.select("*", F.posexplode_outer("depths").alias("level", "depth"))
+        .withColumns({n: quantity(F.get("temperatures", level + i)) for n, i in offsets.items()})
         .withColumns(
             {
-                f"value_{offset + 1}": quantity(F.get("temperatures", level + offset))
-                for offset in depth
-            }
-        )
-        .withColumns(
-            {
-                "bend": slope(0) - slope(-1),
-                "jump": F.when(~holds_slice(0), value[1] - value[0]).otherwise(0.0),
+                "bend": slope(rise_out, here, below) - slope(rise_in, above, here),
+                "jump": F.coalesce(jumps[0], zero) + F.coalesce(jumps[1], zero),
             }
         )
     )

@@ -17,7 +17,6 @@ from limnoflow.schemas import TABLES
 from limnoflow.settings import Settings
 from limnoflow.sources.folders import shared_root
 from limnoflow.sources.object_store import connect
-from limnoflow.sources.parquet import read_folder, write_partitioned
 from limnoflow.sources.partitioned import PartitionedTable, open_ledger
 from limnoflow.streaming.runner import read_stream
 
@@ -58,11 +57,13 @@ class Dataset:
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the output ``name``, which must be new, and read them from there."""
-        if partition_by:
-            write_partitioned(rows, self.output(name), partition_by)
-        else:
-            rows.write.parquet(self.output(name))
-        return read_folder(self.spark, self.output(name), rows.schema)
+        path = self.output(name)
+        if not partition_by:
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
+        table = PartitionedTable(self.spark, path, rows.schema.toNullable(), partition_by)
+        table.create(rows)
+        return table.read()
 
     def copy_ledger(self) -> PartitionedTable:
         """The output folder's ledger, which begins as a copy of ``published_forecasts``."""
