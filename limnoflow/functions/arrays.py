@@ -27,6 +27,11 @@ def last_of_each(versions: Column, field: str) -> Column:
     )
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def array_median(values: Column) -> Column:
     """The exact median of an array without nulls."""
 
@@ -38,13 +43,15 @@ def array_median(values: Column) -> Column:
     return let(F.sort_array(values), middle)
 
 
-def interpolate(depths: Column, values: Column, depth: Column) -> Column:
-    """The value at ``depth``: linear between ascending ``depths``, constant beyond their ends."""
+def count_less(values: Column, bound: Column) -> Column:
+    """How many ``values`` are less than ``bound``; without a lambda, so in generated code."""
+    return F.array_position(F.sort_array(F.concat(values, F.array(bound))), bound).cast("int") - 1
 
-    def between(n_above: Column) -> Column:
-        upper, lower = F.greatest(n_above - 1, F.lit(0)), F.least(n_above, F.size(depths) - 1)
-        top, start = F.get(depths, upper), F.get(values, upper)
-        share = F.coalesce(F.try_divide(depth - top, F.get(depths, lower) - top), F.lit(0.0))
-        return start + share * (F.get(values, lower) - start)
 
-    return let(let(depth, lambda at: F.size(F.filter(depths, lambda z: z <= at))), between)
+def interpolate(depths: Column, values: Column, depth: Column) -> Column:
+    """The value at ``depth``: linear between ascending ``depths``, constant beyond their ends."""
+    n_above = count_less(depths, depth)
+    upper, lower = F.greatest(n_above - 1, F.lit(0)), F.least(n_above, F.size(depths) - 1)
+    top, start = F.get(depths, upper), F.get(values, upper)
+    share = F.coalesce(F.try_divide(depth - top, F.get(depths, lower) - top), F.lit(0.0))
+    return start + share * (F.get(values, lower) - start)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.functions.arrays import array_sum
 from limnoflow.functions.numeric import clip
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.ranking import max_group_rows
@@ -94,7 +95,7 @@ def _judge(cases: DataFrame, weights: DataFrame) -> DataFrame:
     shares = F.zip_with("weights", "likelihoods", lambda weight, likelihood: weight * likelihood)
     return (
         join_lookup(cases, blends, ["site_id"])
-        .withColumn("blend", F.aggregate(shares, F.lit(0.0), lambda total, share: total + share))
+        .withColumn("blend", array_sum(shares))
         .select("site_id", "blend", F.inline(F.arrays_zip("models", "weights", "likelihoods")))
         .groupBy("site_id", F.col("models").alias("model_id"))
         .agg(

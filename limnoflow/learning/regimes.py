@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import interpolate
@@ -21,6 +21,7 @@ _N_DEPTHS = 5
 _HISTOGRAM_DEGREES = (-5.0, 45.0)
 _HISTOGRAM_STEP = 0.25
 _DECIMALS = 12
+_SAME_POINT = 1e-9
 
 
 @dataclass(frozen=True)
@@ -74,28 +75,29 @@ def fit_regimes(points: DataFrame, count: int = 6, unsettled: float = 0.005) ->
             order = np.lexsort(anchors.T[::-1])
             return Regimes(previous[order], anchors[order])
         used = anchors[[cluster.number for cluster in clusters]]
-        strays = [cluster.farthest for cluster in clusters if cluster.varied]
-        if len(used) < count and strays:
-            anchors, previous = np.vstack([used, max(strays).point]), None
+        if len(used) < count and (stray := _farthest(points, used)).gap > _SAME_POINT:
+            anchors, previous = np.vstack([used, stray.point]), None
         else:
             anchors, previous = np.array([cluster.mean for cluster in clusters]), used
 
 
-def _summarize(points: DataFrame, anchors: np.ndarray, previous: np.ndarray) -> list:
-    point, number = F.col("point"), F.col("number")
-    gap = distance(point, _literal(anchors)[number], _N_DEPTHS)
-    return (
+def _summarize(points: DataFrame, anchors: np.ndarray, previous: np.ndarray) -> list[Row]:
+    number = F.col("number")
+    clusters = (
         points.withColumn("number", _nearest(anchors))
         .groupBy(number)
         .agg(
             F.count("*").alias("n"),
             _mean_point().alias("mean"),
             F.count_if(number != _nearest(previous)).alias("moved"),
-            (F.min(point) != F.max(point)).alias("varied"),
-            F.max(F.struct(gap.alias("gap"), point)).alias("farthest"),
         )
-        .collect()
     )
+    return sorted(clusters.collect())
+
+
+def _farthest(points: DataFrame, anchors: np.ndarray) -> Row:
+    gap = F.sqrt(F.array_min(_squared_gaps(anchors)))
+    return points.agg(F.max(F.struct(gap.alias("gap"), "point"))).first()[0]
 
 
 def _start(points: DataFrame, count: int) -> np.ndarray:
@@ -133,11 +135,19 @@ def _mean_point() -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    table = _literal(centres)
-    gaps = F.array(*[distance(F.col("point"), table[k], _N_DEPTHS) for k in range(len(centres))])
-    gaps = gaps.cast("array<double>")
+    gaps = _squared_gaps(centres)
     return F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
 
 
+def _squared_gaps(centres: np.ndarray) -> Column:
+    """Written as SQL, which is much quicker to build on every pass than so many column calls."""
+
+    def to_centre(centre: list[float]) -> str:
+        gaps = [f"(point[{axis}] - {value!r}D)" for axis, value in enumerate(centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(to_centre, centres.tolist()))})").cast("array<double>")
+
+
 def _literal(centres: np.ndarray) -> Column:
     return F.array(*[F.lit(centre) for centre in centres]).cast("array<array<double>>")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.functions.arrays import array_sum
 from limnoflow.functions.geometry import distance, grid_cell, nearest_cells
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.observations import PLAUSIBLE_TEMPERATURE, on_other_day
@@ -28,9 +29,7 @@ def analog_days(
     far each lake has to search, and then only the cells within that reach are read in full.
     """
     temperatures = F.col("temperatures")
-    mean = F.aggregate(temperatures, F.lit(0.0), lambda total, value: total + value) / F.size(
-        temperatures
-    )
+    mean = array_sum(temperatures) / F.size(temperatures)
     days = materialize(
         measured.select(
             *SITE_DAY,

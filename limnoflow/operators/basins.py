@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.functions.arrays import count_less
 from limnoflow.operators.bathymetry import curve_points
 from limnoflow.operators.joins import join_lookup
 from limnoflow.settings import Physics
@@ -105,7 +106,7 @@ class Basins:
         at that depth. Profiles of lakes without a usable curve get a null ``surface_area``.
         """
         bed, deepest = F.col("bed_depth"), F.try_element_at("depths", F.lit(-1))
-        last_area = F.col("pit_slope") * F.least(F.col("pit_last") * self.step - deepest, F.lit(0.0))
+        short_of_pit = F.least(F.col("pit_last") * self.step - deepest, F.lit(0.0))
         lake = Moments.named("curve").plus(self._pit_moments(F.lit(-1.0)))
         return (
             join_lookup(profiles, self.shapes, ["site_id"], "left")
@@ -116,7 +117,7 @@ class Basins:
                     "pit_slope": F.when(deepest > bed, F.col("bed_area") / (bed - deepest)),
                 }
             )
-            .withColumn("pit_last_area", last_area)
+            .withColumn("pit_last_area", F.col("pit_slope") * short_of_pit)
             .withColumns(lake.as_columns("lake"))
         )
 
@@ -136,15 +137,13 @@ class Basins:
     def with_moments_below(self, attached: DataFrame, depth: Column, prefix: str) -> DataFrame:
         """Add the moments of the slices strictly below ``depth``, under the given ``prefix``."""
         above, segment = F.col("_above"), F.col("_segment")
-        # Sorting finds the segment without a lambda, which would leave generated code.
-        ends = F.sort_array(F.concat("segment_ends", F.array(above)))
         partial = _run_moments(
             segment["last"] - above, segment["last"], segment.last_area, segment.slope, self.step
         )
         moments = partial.plus(Moments.named("_segment.below")).plus(self._pit_moments(above))
         return (
             attached.withColumn("_above", self.slice_above(depth))
-            .withColumn("_segment", F.get("segments", F.array_position(ends, above).cast("int") - 1))
+            .withColumn("_segment", F.get("segments", count_less(F.col("segment_ends"), above)))
             .withColumns(moments.as_columns(prefix))
             .drop("_above", "_segment")
         )

@@ -10,8 +10,9 @@ from pyspark.sql.types import AtomicType
 
 MAX_BROADCAST_OPTION = "spark.limnoflow.maxBroadcastBytes"
 
-_MAX_BROADCAST_BYTES = 16 << 20
-_SALTS = 16
+_MAX_BROADCAST_BYTES = 32 << 20
+_MIN_SALTS = 2
+_MAX_SALTS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,14 +26,18 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
     The lookup is broadcast only if its size is within ``spark.limnoflow.maxBroadcastBytes``.
-    Beyond that the join is salted. This spreads a hot key over several tasks, and it keeps later
-    groupings from reusing the partitioning by that key, which would both inherit the skew and
-    stop adaptive execution from splitting the join further.
+    Beyond that the join is salted, with as many copies of the lookup as stay small beside
+    ``rows``. This spreads a hot key over several tasks. It also keeps later groupings from reusing
+    the partitioning by that key, which would both inherit the skew and stop adaptive execution
+    from splitting the join further.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_OPTION, str(_MAX_BROADCAST_BYTES)))
-    if estimated_bytes(lookup) <= limit:
+    size = max(estimated_bytes(lookup), 1)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
+    affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * size)
+    salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
     scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*scalars), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*scalars), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

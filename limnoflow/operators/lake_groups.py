@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,9 @@ def lake_groups(
     in the task that finds them, so a dense lake district is never stored or shuffled pair by pair.
     """
     position = earth_position(F.col("latitude"), F.col("longitude"))
-    linkable = F.when(position.isNotNull() & (F.col("n_days") >= min_days), position)
-    lakes = materialize(
-        _histories(measured).join(sites, "site_id").select("site_id", "history", linkable.alias("at"))
-    )
+    linkable = F.when(F.col("n_days") >= min_days, position)
+    listed = _histories(measured).join(sites, "site_id")
+    lakes = materialize(listed.select("site_id", "history", linkable.alias("at")))
     nodes = (
         lakes.dropna(subset="at")
         .groupBy("at", "history")
@@ -46,8 +46,8 @@ def lake_groups(
     )
 
     def links(nodes: DataFrame) -> DataFrame:
-        shared, differing = _compare(F.col("history"), F.col("other.history"))
-        agreed = (shared - differing) * min_agreement.denominator >= shared * min_agreement.numerator
+        shared, same = _compare(F.col("history"), F.col("other.history"))
+        agreed = same * min_agreement.denominator >= shared * min_agreement.numerator
         return _neighbours(nodes, chord_km(max_km)).where((shared >= min_days) & agreed)
 
     # Every node is linked to itself, which brings in its twins and keeps lone nodes in the table.
@@ -111,9 +111,7 @@ def _histories(measured: DataFrame) -> DataFrame:
     """Each lake's days as bit sets, 64 days to a block: which were seen, and which mixed."""
     day = F.unix_date("obs_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
-    bits = F.struct(
-        F.bit_or(bit).alias("seen"), F.bit_or(bit * F.col("mixed")).alias("mixed")
-    )
+    bits = F.struct(F.bit_or(bit).alias("seen"), F.bit_or(bit * F.col("mixed")).alias("mixed"))
     return (
         measured.groupBy("site_id", F.shiftright(day, 6).alias("block"))
         .agg(bits.alias("bits"))
@@ -137,9 +135,9 @@ def _neighbours(nodes: DataFrame, reach: float) -> DataFrame:
 
 
 def _compare(a: Column, b: Column) -> tuple[Column, Column]:
-    """On how many days two histories were both seen, and on how many of those they differ."""
+    """On how many days two histories were both seen, and on how many of those they agree."""
 
-    def count(days) -> Column:
+    def count(days: Callable[[Column, Column], Column]) -> Column:
         blocks = F.map_zip_with(
             F.map_from_entries(a),
             F.map_from_entries(b),
@@ -150,7 +148,7 @@ def _compare(a: Column, b: Column) -> tuple[Column, Column]:
     def shared(x: Column, y: Column) -> Column:
         return x.seen.bitwiseAND(y.seen)
 
-    def differing(x: Column, y: Column) -> Column:
-        return shared(x, y).bitwiseAND(x.mixed.bitwiseXOR(y.mixed))
+    def same(x: Column, y: Column) -> Column:
+        return shared(x, y).bitwiseAND(F.bitwise_not(x.mixed.bitwiseXOR(y.mixed)))
 
-    return count(shared), count(differing)
+    return count(shared), count(same)

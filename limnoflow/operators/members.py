@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -10,16 +11,24 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from limnoflow.schemas import MEMBER, READINGS
+from limnoflow.schemas import MEMBER, PROFILE, READINGS
 
 Metric = Callable[[pa.Table], pa.Table]
 
 SMOOTHED_SURFACE = "variable string, datetime timestamp, surface_temp double, smoothed double"
 
+_SMOOTHED_ROW = pa.struct(
+    {
+        "variable": pa.string(),
+        "datetime": pa.timestamp("us", "UTC"),
+        "surface_temp": pa.float64(),
+        "smoothed": pa.float64(),
+    }
+)
+
 
 def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | str) -> DataFrame:
     """Call ``metric`` on each member's readings, and stack its outputs beside the member's key.
@@ -35,24 +44,24 @@ def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | s
     output = StructType([*[profiles.schema[name] for name in MEMBER], *declared.toNullable()])
     in_utc, arrow_schema = to_arrow_schema(READINGS), to_arrow_schema(output)
 
-    def stack(members: list[pa.Table]) -> list[pa.RecordBatch]:
-        results = [metric(member) for member in members]
-        values = pa.concat_tables(results, promote_options="permissive").select(declared.names)
-        owner = np.repeat(np.arange(len(members)), [result.num_rows for result in results])
-        keys = pa.concat_tables([member.slice(0, 1) for member in members]).select(MEMBER)
-        columns = keys.take(owner).columns + values.combine_chunks().columns
-        return pa.table(columns, schema=arrow_schema).to_batches()
+    def as_readings(batch: pa.RecordBatch) -> pa.Table:
+        keys = batch.select(PROFILE).take(pc.list_parent_indices(batch["levels"]))
+        levels = pa.RecordBatch.from_struct_array(batch["levels"].flatten())
+        columns = {name: part[name] for part in (keys, levels) for name in part.column_names}
+        return pa.table(columns, schema=in_utc)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _whole_members(batch.cast(in_utc) for batch in batches):
-            yield from stack(members)
+        for rows, bounds in _whole_members(map(as_readings, batches)):
+            results = [metric(rows.slice(start, end - start)) for start, end in pairwise(bounds)]
+            values = pa.concat_tables(results, promote_options="permissive").select(declared.names)
+            owners = np.repeat(bounds[:-1], [result.num_rows for result in results])
+            columns = rows.select(MEMBER).take(owners).columns + values.combine_chunks().columns
+            yield from pa.table(columns, schema=arrow_schema).to_batches()
 
     return (
-        profiles.drop("depths", "temperatures")
+        profiles.select(*PROFILE, "levels")
         .repartition(*MEMBER)
         .sortWithinPartitions(*MEMBER, "datetime", "variable")
-        .select("*", F.inline_outer("levels"))
-        .select(*READINGS.names)
         .mapInArrow(run, output)
     )
 
@@ -64,31 +73,30 @@ def pandas_metric(metric: Callable[[pd.DataFrame], pd.DataFrame]) -> Metric:
 
 def smooth_surface(member: pa.Table, weight: float = 0.3) -> pa.Table:
     """A metric: exponential smoothing of the shallowest temperature, apart for each variable."""
-    variables, times = member["variable"].to_pylist(), member["datetime"].to_numpy().tolist()
-    rows, smoothed, latest = [], [], {}
-    for row, value in enumerate(member["prediction"].to_pylist()):
-        time, previous = latest.get(variables[row], (None, None))
-        if value is not None and time != times[row]:
-            level = value if previous is None else weight * value + (1 - weight) * previous
-            latest[variables[row]] = times[row], level
-            rows.append(row)
-            smoothed.append(level)
-    surface = member.select(["variable", "datetime", "prediction"]).take(pa.array(rows, pa.int32()))
-    return pa.table(
-        [*surface.columns, pa.array(smoothed, pa.float64())],
-        ["variable", "datetime", "surface_temp", "smoothed"],
-    )
-
-
-def _whole_members(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """Cut sorted batches at member boundaries. A batch's last member may go on in the next."""
+    columns = [member[name].to_numpy() for name in ("variable", "datetime", "prediction")]
+    columns[1] = columns[1].view(np.int64)
+    rows, latest = [], {}
+    for variable, time, value in zip(*[column.tolist() for column in columns], strict=True):
+        last_time, last_level = latest.get(variable, (None, None))
+        if time != last_time and not math.isnan(value):
+            level = value if last_level is None else weight * value + (1 - weight) * last_level
+            latest[variable] = time, level
+            rows.append((variable, time, value, level))
+    return pa.Table.from_struct_array(pa.array(rows, _SMOOTHED_ROW))
+
+
+def _whole_members(batches: Iterator[pa.Table]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Sorted rows, with the bounds of the members that are complete in them.
+
+    A batch's last member may go on in the next batch, so it is held back until then.
+    """
     unfinished: list[pa.Table] = []
     for batch in batches:
-        rows = pa.concat_tables([*unfinished, pa.table(batch)]).combine_chunks()
+        rows = pa.concat_tables([*unfinished, batch]).combine_chunks()
         changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in MEMBER]
-        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1)]
+        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
         unfinished = [rows.slice(starts[-1])]
         if len(starts) > 1:
-            yield [rows.slice(start, end - start) for start, end in pairwise(starts)]
-    if unfinished:
-        yield unfinished
+            yield rows, starts
+    for rows in unfinished:
+        yield rows, [0, rows.num_rows]

@@ -77,9 +77,7 @@ def winning_uploads(offered: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*LEDGER_SLICE, "pub_datetime", "file_id", is_new)
         .distinct()
         .groupBy(*LEDGER_SLICE)
-        .agg(
-            F.max(version).alias("winner"), F.max(F.when(~is_new, version)).alias("incumbent")
-        )
+        .agg(F.max(version).alias("winner"), F.max(F.when(~is_new, version)).alias("incumbent"))
         .where(~F.col("winner").eqNullSafe(F.col("incumbent")))
         .select(*LEDGER_SLICE, "winner.file_id")
     )

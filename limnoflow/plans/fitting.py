@@ -9,6 +9,7 @@ from limnoflow.learning import blending, imputation, intervals, probability, reg
 from limnoflow.operators import readings, stratification
 from limnoflow.operators.submissions import union_metrics
 from limnoflow.plans.dataset import Dataset
+from limnoflow.products import PRODUCTS
 from limnoflow.schemas import PROFILE
 from limnoflow.settings import DEFAULTS, Settings
 from limnoflow.sources.folders import materialize
@@ -51,8 +52,7 @@ def calibrated_profile_ensembles(
     calibration = data.store("calibration", temperature.fit_spread(pairs, lines, cutoff))
     raw = readings.latest_versions(_later_runs(data.eligible, settings))
     members = data.store("calibrated_readings", temperature.calibrate_members(raw, calibration))
-    forecaster = data.forecaster
-    return union_metrics(forecaster.physical_metrics(members), forecaster.mixing_probability(members))
+    return union_metrics(*[data.forecaster.product(product, members) for product in PRODUCTS])
 
 
 def mixing_calibration(

@@ -15,7 +15,8 @@ texts AS (
     FROM lines),
 parsed AS (
     SELECT *, [{number_in_field} FOR field IN texts[1:2]] AS numbers,
-           [CASE WHEN strftime(try_strptime(field, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = field
+           [CASE WHEN strftime(try_strptime(field, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ')
+                      = field
                  THEN TRY_CAST(field AS TIMESTAMPTZ) END FOR field IN texts[3:4]] AS times
     FROM texts)
 SELECT file_id,

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -23,19 +22,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read flat or partitioned Parquet. An absent folder has no rows; other errors are raised.
+    """Read flat or partitioned Parquet.
 
     Extra columns are ignored, missing ones are null, and folder names such as
     ``reference_date=2024-11-02`` take the declared type.
     """
     # Spark would list each folder in a task of its own, which costs more than the listing.
-    try:
-        with default_option(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            return spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return no_rows(spark, schema)
+    with default_option(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
 def read_conformed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -44,11 +45,20 @@ class PartitionedTable:
         return Folder(self.spark, self.path).has("_SUCCESS")
 
     def read(self, **wanted: Collection[object]) -> DataFrame:
-        """The rows of the partitions with the ``wanted`` values; other folders are not listed."""
+        """The rows of the partitions with the ``wanted`` values; other folders are not listed.
+
+        A table or partition that is absent has no rows. Any other error is raised.
+        """
         if not all(wanted.values()):
             return no_rows(self.spark, self.schema)
         folders = "/".join(f"{name}={_pattern(wanted.get(name))}" for name in self.partition_by)
-        rows = read_folder(self.spark, f"{self.path}/{folders}", self.schema, basePath=self.path)
+        pattern = f"{self.path}/{folders}"
+        try:
+            rows = read_folder(self.spark, pattern, self.schema, basePath=self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return no_rows(self.spark, self.schema)
         # Spark files empty text under the same folder name as null.
         labels = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         rows = rows.fillna("", labels) if labels else rows

@@ -16,6 +16,7 @@ from limnoflow.operators.joins import estimated_bytes
 from limnoflow.schemas import BATHYMETRY, SUBMISSION
 
 _STORED_BYTES_PER_TASK = 16 << 20
+_BLOCK = r"(?s).{1,65536}+[^\n]*+"
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +37,7 @@ def parse_bathymetry_files(files: DataFrame) -> DataFrame:
     is ``malformed``: its values are null and ``line`` keeps its text.
     """
     positions = [F.lit(position) for position in range(len(BATHYMETRY))]
-    return _typed_rows(_data_lines(files), BATHYMETRY, positions, F.lit(len(BATHYMETRY)))
+    return _typed_rows(_blocks(files), BATHYMETRY, positions, F.lit(len(BATHYMETRY)))
 
 
 def parse_submission_files(files: DataFrame) -> DataFrame:
@@ -46,16 +47,15 @@ def parse_submission_files(files: DataFrame) -> DataFrame:
     header's, or that holds a bad number or time, is ``malformed``: its values are null and
     ``line`` keeps its text.
     """
-    files = files.withColumn("layout", _submission_layout()).where(F.col("layout").isNotNull())
+    blocks = _blocks(files).withColumn("layout", _submission_layout()).dropna(subset="layout")
     positions = [F.col("layout.positions")[index] for index in range(len(SUBMISSION))]
-    return _typed_rows(_data_lines(files, "layout"), SUBMISSION, positions, F.col("layout.width"))
+    return _typed_rows(blocks, SUBMISSION, positions, F.col("layout.width"))
 
 
 def files_without_header(files: DataFrame) -> DataFrame:
     """The submissions whose first line does not name every standard column exactly once."""
-    return files.where(_submission_layout().isNull()).select(
-        "file_id", "file_name", _first_line().alias("first_line")
-    )
+    headers = files.select("file_id", "file_name", _header().alias("header"))
+    return headers.where(_submission_layout().isNull())
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -63,8 +63,12 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("malformed").select("file_id", "file_name", "line")
 
 
-def _first_line() -> Column:
-    return F.get(csv_lines(F.regexp_extract("csv_text", r"\A[ \r\n]*+[^\n]*+", 0)), 0)
+def _up_to_header_end() -> Column:
+    return F.regexp_extract("csv_text", r"\A[ \r\n]*+[^\n]*+", 0)
+
+
+def _header() -> Column:
+    return F.get(csv_lines(_up_to_header_end()), 0)
 
 
 def _submission_layout() -> Column:
@@ -81,27 +85,25 @@ def _submission_layout() -> Column:
             ),
         )
 
-    return let(let(_first_line(), csv_fields), locate)
+    return let(csv_fields(F.col("header")), locate)
 
 
-def _data_lines(files: DataFrame, *carried: str) -> DataFrame:
-    """The lines after each header, dealt out evenly so that a huge file is parsed in parallel."""
-    after_header = let(csv_lines(F.col("csv_text")), lambda rows: F.slice(rows, 2, F.size(rows)))
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        min(estimated_bytes(files) // _STORED_BYTES_PER_TASK, _shuffle_partitions(files)),
+def _blocks(files: DataFrame) -> DataFrame:
+    """Each file's data in blocks of whole lines, dealt out so that many tasks share a huge file."""
+    spark = files.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(estimated_bytes(files) // _STORED_BYTES_PER_TASK, most)
+    data = F.substr("csv_text", F.length(_up_to_header_end()) + 1)
+    return (
+        files.withColumn("header", _header())
+        .withColumn("block", F.explode(F.regexp_extract_all(data, F.lit(_BLOCK), 0)))
+        .drop("csv_text")
+        .repartition(max(needed, spark.sparkContext.defaultParallelism))
     )
-    return files.select(
-        "file_id", "file_name", "received_at", *carried, F.explode(after_header).alias("line")
-    ).repartition(tasks)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _typed_rows(
-    lines: DataFrame, schema: StructType, positions: Sequence[Column], width: Column
+    blocks: DataFrame, schema: StructType, positions: Sequence[Column], width: Column
 ) -> DataFrame:
     texts = {name: F.get("fields", at) for name, at in zip(schema.names, positions, strict=True)}
     unreadable = [
@@ -111,7 +113,8 @@ def _typed_rows(
     ]
     malformed = F.col("malformed")
     return (
-        lines.withColumn("fields", csv_fields(F.col("line")))
+        blocks.withColumn("line", F.explode(csv_lines(F.col("block"))))
+        .withColumn("fields", csv_fields(F.col("line")))
         .withColumns({c.name: parse_field(texts[c.name], c.dataType) for c in schema})
         .withColumn("malformed", reduce(operator.or_, unreadable, F.size("fields") != width))
         .select(

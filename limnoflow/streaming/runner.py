@@ -32,7 +32,7 @@ class StreamJob:
     """A stream, what to do with each of its batches, and the table that this keeps current.
 
     Spark repeats a batch that was cut short, so ``process`` must be safe to run twice. It gets the
-    batch already stored, and a function for storing other tables for the length of that batch.
+    batch, and a function that stores an intermediate table for the length of that batch.
     """
 
     stream: DataFrame
@@ -46,7 +46,7 @@ class StreamJob:
 
         def run_batch(batch: DataFrame, _batch_id: int) -> None:
             with scratch_tables(self.result.spark) as keep:
-                self.process(keep(batch), keep)
+                self.process(batch, keep)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -85,10 +85,11 @@ def _archive(chance):
 def _ledger(chance):
     rows = []
     models = [*_MODELS.values(), "GOTM", ""]
-    for model, (issued, hour), variable in product(models, _ISSUES, [STABILITY, THERMOCLINE, MIXED]):
+    variables, members = [STABILITY, THERMOCLINE, MIXED], ["1", "2", "3", "10"]
+    for model, (issued, hour), variable in product(models, _ISSUES, variables):
         if chance.random() < 0.3:
             continue
-        usual = ("bernoulli", ["prob"]) if variable == MIXED else ("ensemble", ["1", "2", "3", "10"])
+        usual = ("bernoulli", ["prob"]) if variable == MIXED else ("ensemble", members)
         for site, lead in product(chance.sample(list(_DEPTHS), 4), [0.5, 1, 3]):
             family, parameters = chance.choice([usual] * 5 + [("normal", ["mu", "sigma"])])
             labels = {"model_id": model, "site_id": site, "family": family}
@@ -96,9 +97,8 @@ def _ledger(chance):
             labels |= chance.choice([{}] * 30 + [{"project_id": "trial"}, {"depth_m": 1.0}])
             for parameter in parameters:
                 value = chance.choice([0.0, 0.5, 1.0, -0.2, 35.0, chance.random(), chance.random()])
-                rows.append(
-                    ledger_row(variable, issued, lead, parameter=parameter, prediction=value, **labels)
-                )
+                labels |= {"parameter": parameter, "prediction": value}
+                rows.append(ledger_row(variable, issued, lead, **labels))
     keys = ["site_id", "reference_datetime", "datetime", "family", "parameter"]
     return list(_spoil(chance, _revise(chance, rows), keys, ["prediction"]))
 
@@ -166,10 +166,11 @@ def _submissions(chance):
             }
             lines += [",".join(values.get(name, "NA") for name in header)] * chance.choice([1, 2])
         text = chance.choice(["\n", "\r\n"]).join(lines)
+        suffix = "csv" if file_id % 13 else "CSV"
         files.append(
             {
                 "file_id": file_id,
-                "file_name": f"{kind.name}-{day(issued)}-{model}.{'csv' if file_id % 13 else 'CSV'}",
+                "file_name": f"{kind.name}-{day(issued)}-{model}.{suffix}",
                 "received_at": moment(issued, chance.choice([1, 12, 40])),
                 "csv_text": chance.choice([text] * 15 + [None, "", lines[0], text[:-60]]),
             }

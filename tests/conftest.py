@@ -31,7 +31,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session that takes the paths meant for huge data: nothing is broadcast, groups are split."""
+    """A session on the paths meant for huge data: nothing is broadcast, groups are split."""
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_OPTION, "-1")
     session.conf.set(MAX_GROUP_OPTION, "3")

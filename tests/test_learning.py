@@ -66,15 +66,17 @@ def penalised_gradient(x, y, intercept, slope):
 
 def test_calibration_minimises_the_penalised_loss(spark, data_dir, tmp_path):
     rows = found(fitting.mixing_calibration(spark, data_dir, Settings(output_dir=str(tmp_path))))
-    lines = {row.model_id: row[1:] for row in spark.read.parquet(f"{tmp_path}/coefficients").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/coefficients").collect()
+    lines = {row.model_id: row[1:] for row in stored}
 
     def log_odds(p):
         return np.log(p.clip(0.02, 0.98) / (1 - p.clip(0.02, 0.98)))
 
     scored = exact("stream_mixing_scores", data_dir)
     for model, past in scored[scored.datetime < moment(4)].groupby("model_id"):
-        gradient = penalised_gradient(log_odds(past.probability), past.observation, *lines[model][1:])
-        assert lines[model][0] == len(past) and gradient == pytest.approx([0, 0], abs=1e-7)
+        n_train, *line = lines[model]
+        gradient = penalised_gradient(log_odds(past.probability), past.observation, *line)
+        assert n_train == len(past) and gradient == pytest.approx([0, 0], abs=1e-7)
     assert len(rows) == (exact("mixing_probabilities", data_dir).reference_date >= CUTOFF).sum()
     for model, later in rows.groupby("model_id"):
         n_train, intercept, slope = lines.get(model, (0, 0, 1))
@@ -84,7 +86,7 @@ def test_calibration_minimises_the_penalised_loss(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("outcome", ["x > 0", "x < 0", "true"])
 def test_logistic_fit_stays_finite_on_separable_examples(spark, outcome):
-    examples = spark.range(50_000).select(F.lit("m").alias("model_id"), (3 * F.sin("id")).alias("x"))
+    examples = spark.range(50_000).withColumns({"model_id": F.lit("m"), "x": 3 * F.sin("id")})
     examples = examples.withColumn("y", F.expr(outcome).cast("double"))
     line, points = probability.fit_logistic(examples, 1.0, 1e-4).first(), examples.toPandas()
     gradient = penalised_gradient(points.x, points.y, line.intercept, line.slope)
@@ -149,9 +151,8 @@ def test_regimes_are_a_settled_clustering(spark, data_dir, tmp_path):
     profiles = profiles[profiles.depths.map(len) >= 2]
     assert len(rows) == len(profiles)
     rows = rows.merge(profiles, on=PROFILE)
-    points = np.array(
-        [np.interp(np.linspace(z[0], z[-1], 5), z, t) for z, t in zip(rows.depths, rows.temperatures)]
-    )
+    columns = zip(rows.depths, rows.temperatures, strict=True)
+    points = np.array([np.interp(np.linspace(z[0], z[-1], 5), z, t) for z, t in columns])
     centres = np.array([points[rows.regime == regime].mean(axis=0) for regime in range(1, 7)])
     gaps = np.linalg.norm(points[:, None] - centres, axis=2)
     assert np.all(np.diff(centres[:, 0]) > 0)
@@ -170,7 +171,7 @@ def test_regimes_are_never_empty_and_ignore_partitioning(spark, n_distinct):
     assert np.array_equal(fitted.centres, regimes.fit_regimes(points.repartition(3)).centres)
 
 
-def test_baseline_beats_climatology_and_persistence_without_looking_ahead(spark, sample_dir, tmp_path):
+def test_baseline_beats_the_naive_forecasts_without_looking_ahead(spark, sample_dir, tmp_path):
     rows = found(fitting.mixing_baseline_model(spark, sample_dir))
     days = exact("observed_days", sample_dir)
     labels = days.assign(obs_date=days.obs_date - pd.Timedelta(days=3), label=days.mixed)
@@ -183,14 +184,16 @@ def test_baseline_beats_climatology_and_persistence_without_looking_ahead(spark,
     assert brier <= ((later.mixed_now - later.label) ** 2).mean()
 
     shorter = with_buoys_until(moment(6), sample_dir, tmp_path / "shorter")
-    early = found(fitting.mixing_baseline_model(spark, shorter)).merge(rows, on=["site_id", "obs_date"])
+    early = found(fitting.mixing_baseline_model(spark, shorter))
+    early = early.merge(rows, on=["site_id", "obs_date"])
     assert len(early) and np.allclose(early.probability_x, early.probability_y, atol=1e-12)
 
 
 def test_intervals_cover_later_days_more_cheaply_than_the_members_do(spark, sample_dir, tmp_path):
     table = fitting.stability_intervals(spark, sample_dir).toArrow()
     scored = exact("observed_forecasts", sample_dir)
-    rows = in_pandas(table).merge(scored[(scored.variable == STABILITY) & (scored.family == "ensemble")])
+    scored = scored[(scored.variable == STABILITY) & (scored.family == "ensemble")]
+    rows = in_pandas(table).merge(scored)
 
     def cost(low, high):
         outside = (low - rows.observation).clip(0) + (rows.observation - high).clip(0)
@@ -212,10 +215,11 @@ def test_without_a_past_the_models_fall_back_on_the_plain_answer(spark, tmp_path
 
 def test_imputed_bottoms_beat_the_reading_above(spark, sample_dir):
     rows = found(fitting.impute_bottom_temperature(spark, sample_dir))
-    assert (rows.estimate - rows.actual).abs().mean() <= 0.6 * (rows.above - rows.actual).abs().mean()
+    errors = rows[["estimate", "above"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.estimate <= 0.6 * errors.above
 
 
-def test_imputation_covers_every_profile_with_a_reading_above_the_bottom(cramped_spark, awkward_dir):
+def test_imputation_covers_every_profile_with_a_reading_above(cramped_spark, awkward_dir):
     rows = found(fitting.impute_bottom_temperature(cramped_spark, awkward_dir)).set_index(PROFILE)
     readings = exact("temperature_readings", awkward_dir).sort_values("depth_m")
     at_bottom = readings.depth_m == readings.groupby(PROFILE[:5]).depth_m.transform("max")
@@ -235,7 +239,8 @@ def test_an_estimate_ignores_the_value_that_it_estimates(spark, tmp_path):
             for row in profile({0: 20 + member / 3, 5: 10 + member / 7}, issued, parameter=member)
         ]
         archive = fellows + profile({0: 20.3, 5: bottom}, issued=5)
-        rows = fitting.impute_bottom_temperature(spark, write_lakes(tmp_path / str(bottom), archive))
+        data_dir = write_lakes(tmp_path / str(bottom), archive)
+        rows = fitting.impute_bottom_temperature(spark, data_dir)
         return rows.where("parameter = 1").first().estimate
 
     assert estimate(10.123456789) == estimate(1e300) == estimate(None)

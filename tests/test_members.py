@@ -81,7 +81,8 @@ def test_strict_check_refuses_several_forecasts_and_passes_empty_input(two_membe
 
 
 def test_thinning_stores_half_of_each_ensemble_whole(spark, cramped_spark, awkward_dir, tmp_path):
-    kept = summaries.thin_ensembles(spark, awkward_dir, Settings(output_dir=str(tmp_path))).toArrow()
+    settings = Settings(output_dir=str(tmp_path))
+    kept = summaries.thin_ensembles(spark, awkward_dir, settings).toArrow()
     readings = sql_result("temperature_readings", awkward_dir).to_pylist()
 
     def key(row, columns):
@@ -129,7 +130,8 @@ def test_approximate_counts_are_close_and_ignore_repeats(spark):
 
 
 def test_approximate_quantiles_are_within_a_percent_in_rank(spark, sample_dir):
-    exact = sql_result("physical_metrics_forecast", sample_dir).to_pandas().dropna(subset="prediction")
+    exact = sql_result("physical_metrics_forecast", sample_dir).to_pandas()
+    exact = exact.dropna(subset="prediction")
     month = exact.datetime.dt.tz_convert("UTC").dt.date.map(lambda date: date.replace(day=1))
     groups = dict(list(exact.groupby(["site_id", "variable", month]).prediction))
     rows = records(summaries.approx_metric_quantiles(spark, sample_dir))

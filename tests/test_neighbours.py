@@ -22,7 +22,8 @@ def scattered_days(random):
     for lake in range(25):
         for number in random.choice(30, 22, replace=False).tolist():
             top = random.normal(15, 3)
-            days[f"lake {lake}", number] = {0: top, 2: top - random.random(), 5: random.normal(9, 2)}
+            column = {0: top, 2: top - random.random(), 5: random.normal(9, 2)}
+            days[f"lake {lake}", number] = column
     days |= {("hog", number): {0: 12.0, 5: 12.0} for number in range(200)}
     days |= {(f"ice {lake}", number): {0: 4.0} for lake in range(15) for number in range(9)}
     return days | {("hot spring", 1): {0: 45.0, 1: -2.0}}
@@ -54,7 +55,8 @@ def test_analogs_are_as_near_as_the_true_nearest_days(spark, tmp_path, days):
         gaps = {c: math.dist(points[site, latest], points[c]) for c in outcomes if c[0] != site}
         analogs = found.get(site, [])
         assert len({(row["analog_site"], row["analog_date"]) for row in analogs}) == len(analogs)
-        for position, (row, best) in enumerate(zip(analogs, sorted(gaps.values())[:5], strict=True)):
+        nearest = sorted(gaps.values())[:5]
+        for position, (row, best) in enumerate(zip(analogs, nearest, strict=True)):
             analog = row["analog_site"], row["analog_date"]
             assert (row["position"], row["obs_date"]) == (position + 1, latest)
             assert row["mixed_later"] == outcomes[analog]

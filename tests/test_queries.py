@@ -14,7 +14,8 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 def _run_ahead(request, spark, data_dir):
     """Start all of a class's selected queries; planning them one by one would leave cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
 
     def run(name):
         return QUERIES[name](spark, data_dir).toArrow()

@@ -65,9 +65,10 @@ def test_replacing_a_slice_keeps_its_neighbours_and_leaves_other_folders_alone(s
     ledger.create(published(spark, (1, "alder", 1.0), (1, "birch", 2.0), (2, "alder", 3.0)))
     untouched = set(tmp_path.rglob("reference_date=2024-11-02/*"))
     rows = published(spark, (1, "alder", 9.0), (3, "birch", 8.0))
+    expected = [(1, "alder", 9), (1, "birch", 2), (2, "alder", 3), (3, "birch", 8)]
     for _ in range(2):
         ledger.replace_slices(rows, rows.select(*schemas.LEDGER_SLICE))
-        assert contents(ledger) == [(1, "alder", 9), (1, "birch", 2), (2, "alder", 3), (3, "birch", 8)]
+        assert contents(ledger) == expected
     assert set(tmp_path.rglob("reference_date=2024-11-02/*")) == untouched
     assert not list(tmp_path.glob("ledger/_pending/*"))
 
@@ -98,14 +99,16 @@ def test_a_stop_between_dropping_a_partition_and_moving_in_its_successor_loses_n
 def test_a_change_that_was_not_completed_is_never_applied(spark, tmp_path):
     ledger = open_ledger(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0)))
-    with pytest.raises(InterruptedError), ledger.replacing_partitions(published(spark, (1, "x", 2))):
+    rows = published(spark, (1, "birch", 2.0))
+    with pytest.raises(InterruptedError), ledger.replacing_partitions(rows):
         raise InterruptedError
     ledger.recover()
     assert contents(ledger) == [(1, "alder", 1)]
 
 
 def test_the_last_row_of_a_partition_can_be_withdrawn(spark, tmp_path):
-    table = PartitionedTable(spark, f"{tmp_path}/t", schemas.PUBLISHED, ["reference_date"], "site_id")
+    path = f"{tmp_path}/table"
+    table = PartitionedTable(spark, path, schemas.PUBLISHED, ["reference_date"], "site_id")
     table.create(published(spark, (1, "alder", 1.0), (2, "alder", 2.0)))
     first = published(spark, (1, "alder", 7.0))
     table.replace_slices(published(spark), first.select("reference_date", "site_id"))
@@ -118,7 +121,8 @@ def test_loosely_typed_files_are_conformed(spark, tmp_path):
     proper = arrow_table("forecast_archive", profile(SUMMER))
     loose = {"reference_date": pa.string(), "depth": pa.string(), "parameter": pa.float64()}
     stored = proper.cast(pa.schema([(f.name, loose.get(f.name, f.type)) for f in proper.schema]))
-    pq.write_to_dataset(stored.append_column("extra", stored["depth"]), tmp_path / "a b", ["site_id"])
+    stored = stored.append_column("extra", stored["depth"])
+    pq.write_to_dataset(stored, tmp_path / "a b", ["site_id"])
     rows = read_conformed(spark, f"{tmp_path}/a b", schemas.ARCHIVE)
     assert rows.schema == schemas.ARCHIVE
     assert_same_rows(rows.toArrow(), proper)
@@ -126,7 +130,8 @@ def test_loosely_typed_files_are_conformed(spark, tmp_path):
 
 def test_an_anonymous_address_configures_only_its_own_bucket():
     # The bucket and host are made up.
-    location = Location.parse("s3://anonymous@lakes/a%20b/?endpoint_override=store.example&region=r")
+    address = "s3://anonymous@lakes/a%20b/?endpoint_override=store.example&region=r"
+    location = Location.parse(address)
     assert location.path == "s3a://lakes/a b"
     assert location.options == {
         "fs.s3a.bucket.lakes.aws.credentials.provider": (
@@ -159,7 +164,8 @@ def test_a_query_can_be_pointed_at_a_bucket(spark, awkward_dir):
 
 def test_intermediate_tables_live_in_the_shared_folder(spark):
     rows = published(spark, (1, "alder", 1.0))
-    assert all(shared_root(spark).removeprefix("file:") in f for f in materialize(rows).inputFiles())
+    root = shared_root(spark).removeprefix("file:")
+    assert all(root in name for name in materialize(rows).inputFiles())
     with scratch_tables(spark) as keep:
         kept = keep(rows)
         assert records(kept)[0]["reference_date"] == day(1)
