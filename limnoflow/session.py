@@ -13,12 +13,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. They write standard time stamps, split well-compressed files over
-# more tasks, and spare every column expression the recording of its line of Python.
+# more tasks, let the steps of a job share compiled code, and make plans quicker to build.
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
