@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.functions.physics import is_mixed, water_density
 from limnoflow.operators.joins import join_lookup
-from limnoflow.schemas import ISSUE, MEMBER, PROFILE
+from limnoflow.operators.mixing import MEMBER_TIME, share_mixed
+from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER, PROFILE
+from limnoflow.settings import Physics
 
 _GAP = ["site_id", "anchor_depth", "bottom_depth"]
 _PEERS = [*ISSUE, "variable", "datetime", "anchor_depth", "bottom_depth"]
@@ -61,7 +64,7 @@ def with_peers(cases: DataFrame) -> DataFrame:
     }
     totals = cases.groupBy(*_PEERS).agg(*[F.sum(v).alias(name) for name, v in shares.items()])
     others = {name: F.col(name) - own for name, own in shares.items()}
-    return cases.join(totals, _PEERS).select(
+    return join_lookup(cases, totals, _PEERS).select(
         *cases.columns,
         F.try_divide(others["anchors"], others["n"] * _MICRODEGREES).alias("peer_anchor"),
         F.try_divide(others["bottoms"], others["n"] * _MICRODEGREES).alias("peer_bottom"),
@@ -105,5 +108,32 @@ def estimate_bottoms(cases: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
+def mend_probability(
+    times: DataFrame, estimates: DataFrame, physics: Physics = Physics()
+) -> DataFrame:
+    """Each ensemble's mixing ``probability``, with missing bottom readings estimated.
+
+    ``n_imputed`` counts the members that needed it. A probability that was known stays as it was,
+    and one that lacks a top reading or has two temperature variables stays unknown.
+    """
+    fills = (
+        estimates.where(F.col("actual").isNull())
+        .groupBy(*MEMBER_TIME)
+        .agg(water_density(F.max("estimate")).alias("filled"))
+    )
+    filled = F.when(F.col("n_variables") == 1, F.col("filled"))
+    difference = F.coalesce("bottom_density", filled) - F.col("top_density")
+    return (
+        times.where("at_boundary")
+        .join(fills, MEMBER_TIME, "left")
+        .groupBy(*ENSEMBLE)
+        .agg(
+            share_mixed(is_mixed(difference, physics.density_cutoff)).alias("probability"),
+            F.count("*").alias("n_members"),
+            F.count(filled).alias("n_imputed"),
+        )
+    )
+
+
 def _is_sound() -> Column:
     return F.col("anchor").between(*_PLAUSIBLE) & F.col("actual").between(*_PLAUSIBLE)

@@ -97,7 +97,7 @@ def calibrate_members(readings: DataFrame, calibration: DataFrame) -> DataFrame:
     means = readings.groupBy(*CELL).agg(F.avg("prediction").alias("mean"))
     anomaly = F.col("prediction") - F.col("mean")
     calibrated = _on_line(F.col("mean")) + F.coalesce("spread_factor", F.lit(1.0)) * anomaly
-    return readings.join(join_lookup(means, calibration, MODEL_SITE, "left"), CELL).select(
+    return join_lookup(readings, join_lookup(means, calibration, MODEL_SITE, "left"), CELL).select(
         *READING, calibrated.alias("prediction"), "pub_datetime"
     )
 

@@ -107,9 +107,14 @@ def mixed_flags(times: DataFrame, physics: Physics = Physics()) -> DataFrame:
     return boundary_densities(times).select(*MEMBER_TIME, mixed.alias("mixed"))
 
 
+def share_mixed(flag: Column) -> Column:
+    """An aggregate of flags that is unknown if any flag is; a mean would quietly leave it out."""
+    return F.when(F.count(flag) == F.count("*"), F.sum(flag) / F.count("*"))
+
+
 def ensemble_probability(flags: DataFrame) -> DataFrame:
     """The share of each ensemble's members that are mixed, as ``prediction``."""
-    return flags.groupBy(*ENSEMBLE).agg(_share_mixed(F.col("mixed")).alias("prediction"))
+    return flags.groupBy(*ENSEMBLE).agg(share_mixed(F.col("mixed")).alias("prediction"))
 
 
 def cutoff_sweep(
@@ -119,7 +124,7 @@ def cutoff_sweep(
     shares = [
         F.struct(
             F.lit(float(cutoff)).alias("cutoff"),
-            _share_mixed(is_mixed(F.col("density_diff"), cutoff)).alias("probability"),
+            share_mixed(is_mixed(F.col("density_diff"), cutoff)).alias("probability"),
         )
         for cutoff in cutoffs
     ]
@@ -247,8 +252,3 @@ def _mark_boundaries(ends: DataFrame) -> DataFrame:
             "at_bottom": F.col("bottom_depth") == F.max("bottom_depth").over(member),
         }
     )
-
-
-def _share_mixed(flag: Column) -> Column:
-    """One unknown member makes the share unknown; a plain mean would quietly leave it out."""
-    return F.when(F.count(flag) == F.count("*"), F.sum(flag) / F.count("*"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.learning import blending, imputation, intervals, probability, regimes, temperature
 from limnoflow.operators import readings, stratification
-from limnoflow.operators.submissions import union_metrics
+from limnoflow.operators.submissions import map_model_ids, union_metrics
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import PRODUCTS
 from limnoflow.schemas import PROFILE
@@ -102,6 +102,18 @@ def impute_bottom_temperature(
     return imputation.estimate_bottoms(_later_runs(cases, settings), data.store("gaps", gaps))
 
 
+def imputed_mixing_probability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The mixing probability of every run, with missing bottom readings estimated."""
+    data = Dataset(spark, data_dir, settings)
+    cases = materialize(imputation.bottom_cases(data.profiles))
+    gaps = imputation.fit_gaps(cases.where(F.col("reference_date") < settings.training_cutoff))
+    estimates = imputation.estimate_bottoms(cases, data.store("gaps", gaps))
+    mended = imputation.mend_probability(data.member_times, estimates, data.physics)
+    return map_model_ids(mended, data.model_map)
+
+
 def profile_regimes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cluster all forecast profiles into six thermal regimes, and store their centres."""
     data = Dataset(spark, data_dir, settings)

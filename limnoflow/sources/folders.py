@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,24 +39,23 @@ class Folder:
         """Create an empty file."""
         self._fs.createNewFile(self._locate(name))
 
-    def _locate(self, name: str = ""):
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry. Both names are relative to this folder, and the new one must be free."""
+        if self.has(new_name):
+            raise FileExistsError(self._locate(new_name).toString())
+        if not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _locate(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
 class OwnFolder(Folder):
-    """A folder under a fresh random name. Only such a folder can be emptied or removed."""
+    """A folder under a fresh random name. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, unique_path(parent, label))
 
-    def move_out(self, name: str, target: str) -> None:
-        """Move an entry to the full path ``target``, which must not exist yet."""
-        destination = self._hadoop_path(target)
-        if self._fs.exists(destination):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._locate(name), destination):
-            raise OSError(f"could not move {self.path}/{name} to {target}")
-
     def remove(self) -> None:
         """Remove the folder with all that is still in it."""
         self._fs.delete(self._locate(), True)

@@ -17,8 +17,9 @@ from limnoflow.sources.folders import Folder, OwnFolder
 from limnoflow.sources.parquet import no_rows, read_folder, write_partitioned
 
 _PENDING = "_pending"
-_COMPLETE = "_COMPLETE"
+_READY = "_READY"
 _APPLIED = "_APPLIED"
+_IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -54,7 +55,9 @@ class PartitionedTable:
         folders = "/".join(f"{name}={_pattern(wanted.get(name))}" for name in self.partition_by)
         pattern = f"{self.path}/{folders}"
         try:
-            rows = read_folder(self.spark, pattern, self.schema, basePath=self.path)
+            # Looking for a file sink's log under a pattern would only log a long warning.
+            with default_option(self.spark, _IGNORE_SINK_LOG, "true"):
+                rows = read_folder(self.spark, pattern, self.schema, basePath=self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -91,8 +94,8 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        with self.replacing_partitions(rows.to(self.schema)):
-            pass
+        with self._change() as copy:
+            rows.to(self.schema).write.parquet(copy)
 
     @contextmanager
     def replacing_partitions(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -100,46 +103,46 @@ class PartitionedTable:
 
         ``rows`` may have extra columns, which the block sees and the table does not.
         """
-        self.recover()
-        change = self._stage(rows)
-        yield self.spark.read.schema(rows.schema).parquet(change.path)
-        self._commit(change)
+        with self._change() as copy:
+            rows.write.parquet(copy)
+            yield self.spark.read.schema(rows.schema).parquet(copy)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others."""
-        self.recover()
-        kept = self.read_partitions(slices).join(slices, slices.columns, "left_anti")
-        change = self._stage(kept.unionByName(rows.to(self.schema)))
-        if self.never_null:
-            keys = list(self.partition_by)
-            touched = self.read_partitions(slices).select(*keys).distinct()
-            emptied = touched.join(self._staged(change).select(*keys).distinct(), keys, "left_anti")
-            emptied.to(self.schema).write.mode("append").parquet(change.path)
-        self._commit(change)
+        with self._change() as copy:
+            before = self.read_partitions(slices)
+            kept = before.join(slices, slices.columns, "left_anti")
+            rows.to(self.schema).unionByName(kept).write.parquet(copy)
+            if self.never_null:
+                after = self.spark.read.schema(self.schema).parquet(copy)
+                old, new = (part.select(*self.partition_by).distinct() for part in (before, after))
+                old.subtract(new).to(self.schema).write.mode("append").parquet(copy)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped half way. Jobs call this before they read."""
         for name in Folder(self.spark, self.path).names(_PENDING):
             change = Folder(self.spark, f"{self.path}/{_PENDING}/{name}")
-            if change.has(_COMPLETE) and not change.has(_APPLIED):
+            if change.has(_READY):
                 self._apply(change)
 
-    def _stage(self, rows: DataFrame) -> OwnFolder:
+    @contextmanager
+    def _change(self) -> Iterator[str]:
+        """Give a path to write new partition contents to, and then carry them into the table."""
+        self.recover()
         change = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "change")
-        rows.write.parquet(change.path)
-        return change
-
-    def _staged(self, change: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(change.path)
-
-    def _commit(self, change: OwnFolder) -> None:
-        change.touch(_COMPLETE)
+        try:
+            yield change.path
+        except Exception:
+            change.remove()
+            raise
+        change.touch(_READY)
         self._apply(change)
         change.remove()
 
     def _apply(self, change: Folder) -> None:
-        write_partitioned(self._staged(change), self.path, self.partition_by, "overwrite")
-        change.touch(_APPLIED)
+        rows = self.spark.read.schema(self.schema).parquet(change.path)
+        write_partitioned(rows, self.path, self.partition_by, "overwrite")
+        change.rename(_READY, _APPLIED)
 
 
 def open_archive(spark: SparkSession, path: str) -> PartitionedTable:

@@ -54,7 +54,7 @@ def write_submission_files(
     def deliver(partition: str) -> None:
         parts = staging.names(partition)
         source = f"{partition}/{parts[0]}" if len(parts) == 1 else partition
-        staging.move_out(source, f"{folder}/{partition.removeprefix('file=')}")
+        staging.rename(source, f"../{partition.removeprefix('file=')}")
 
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(deliver, staging.names()))

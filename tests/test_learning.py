@@ -15,7 +15,7 @@ from limnoflow.learning import blending, probability, regimes
 from limnoflow.operators.ranking import MAX_GROUP_OPTION
 from limnoflow.plans import evaluation, fitting
 from limnoflow.products import MIXED, STABILITY, THERMOCLINE
-from limnoflow.schemas import CELL, ENSEMBLE, PROFILE, READING
+from limnoflow.schemas import CELL, ENSEMBLE, MEMBER, PROFILE, READING
 from tests.support import (
     assert_same_rows,
     buoy_rows,
@@ -30,6 +30,7 @@ from tests.support import (
 )
 
 CUTOFF = Settings().training_cutoff
+LOOKUPS = ("lake_sites", "model_map")
 
 
 def in_pandas(table):
@@ -222,7 +223,7 @@ def test_imputed_bottoms_beat_the_reading_above(spark, sample_dir):
 def test_imputation_covers_every_profile_with_a_reading_above(cramped_spark, awkward_dir):
     rows = found(fitting.impute_bottom_temperature(cramped_spark, awkward_dir)).set_index(PROFILE)
     readings = exact("temperature_readings", awkward_dir).sort_values("depth_m")
-    at_bottom = readings.depth_m == readings.groupby(PROFILE[:5]).depth_m.transform("max")
+    at_bottom = readings.depth_m == readings.groupby(MEMBER).depth_m.transform("max")
     later = readings.reference_date >= CUTOFF
     above = readings[later & ~at_bottom].groupby(PROFILE).prediction.last().dropna()
     actual = readings[at_bottom].set_index(PROFILE).prediction.reindex(above.index)
@@ -246,6 +247,28 @@ def test_an_estimate_ignores_the_value_that_it_estimates(spark, tmp_path):
     assert estimate(10.123456789) == estimate(1e300) == estimate(None)
 
 
+def test_probabilities_voided_by_hidden_bottoms_are_recovered(spark, sample_dir, tmp_path):
+    readings = exact("temperature_readings", sample_dir).rename(columns={"depth_m": "depth"})
+    at_bottom = readings.depth == readings.groupby(MEMBER).depth.transform("max")
+    unlucky = pd.util.hash_pandas_object(readings[PROFILE], index=False) % 10 == 0
+    readings.loc[at_bottom & unlucky, "prediction"] = None
+    lakes = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in LOOKUPS}
+    archive = readings.assign(forecast=1).to_dict("records")
+    gappy = write_tables(tmp_path, forecast_archive=archive, **lakes)
+
+    rows = found(fitting.imputed_mixing_probability(spark, gappy)).set_index(ENSEMBLE)
+    plain, truth = (
+        exact("mixing_probability_forecast", folder).set_index(ENSEMBLE).prediction
+        for folder in (gappy, sample_dir)
+    )
+    assert len(rows) == len(plain)
+    rows = rows.assign(plain=plain, truth=truth)
+    known, voided = rows[rows.plain.notna()], rows[rows.plain.isna() & rows.truth.notna()]
+    assert known.probability.equals(known.plain) and not known.n_imputed.any()
+    assert len(voided) > 500 and voided.probability.notna().mean() > 0.95
+    assert (voided.probability - voided.truth).abs().mean() < 0.01
+
+
 def test_calibrated_ensembles_keep_their_order_and_score_better_later(spark, sample_dir, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     calibrated = found(fitting.calibrated_profile_ensembles(spark, sample_dir, settings))
