@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
+def is_before(instant: Column, day: date) -> Column:
+    """Whether a timestamp precedes a UTC date, in a form that reaches the Parquet reader."""
+    return instant < utc_midnight(F.lit(day))
+
+
 def add_hours(instant: Column, hours: int) -> Column:
     """Move a timestamp by elapsed hours; an interval would follow local clock changes."""
     return F.timestamp_micros(F.unix_micros(instant) + hours * _MICROS_PER_HOUR)

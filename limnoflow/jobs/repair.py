@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators import runs
 from limnoflow.operators.joins import join_lookup
-from limnoflow.operators.ledger import slice_checksums
+from limnoflow.operators.ledger import slice_checksums, slice_inventory
 from limnoflow.operators.submissions import Forecaster, union_metrics
 from limnoflow.products import PRODUCTS, Product
-from limnoflow.schemas import LEDGER_SLICE
+from limnoflow.schemas import LEDGER_SLICE, RUN
+from limnoflow.session import side_by_side
 from limnoflow.sources.folders import materialize
-from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.partitioned import PartitionedTable, in_partitions
 
 
 def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster) -> DataFrame:
@@ -22,38 +23,38 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
     """
     ledger.recover()
     project = forecaster.project
-    stored = materialize(
-        ledger.read(project_id=[project.project_id], duration=[project.duration])
-        .groupBy(*LEDGER_SLICE)
-        .agg(F.count("*").alias("n_before"), F.max("pub_datetime").alias("pub_datetime"))
+    published = ledger.read(project_id=[project.project_id], duration=[project.duration])
+    stored, deliveries = side_by_side(
+        ledger.spark,
+        lambda: materialize(slice_inventory(published, project)),
+        lambda: materialize(runs.last_deliveries(forecaster.eligible(archive))),
     )
-    eligible = forecaster.eligible(archive)
     done = runs.published_runs(stored, forecaster.model_map, project)
-    due = runs.slices_to_repair(
-        runs.missing_slices(eligible, done, stored, project), runs.stale_sites(eligible, done)
+    due = materialize(
+        runs.slices_to_repair(deliveries, done, stored)
+        .withColumns({"project_id": F.lit(project.project_id), "duration": F.lit(project.duration)})
+        .join(stored, LEDGER_SLICE, "left")
+        .select(*LEDGER_SLICE, "reason", F.coalesce("n_rows", F.lit(0)).alias("n_before"))
     )
-    labels = {"project_id": F.lit(project.project_id), "duration": F.lit(project.duration)}
-    slices = materialize(due.withColumns(labels).join(stored, LEDGER_SLICE, "left"))
-    keys = slices.select(*LEDGER_SLICE)
-
-    def recompute(product: Product) -> DataFrame:
-        lake_runs = (
-            keys.where(F.col("variable").isin(*product.variables))
-            .withColumnRenamed("model_id", "submission_model_id")
-            .join(forecaster.model_map, "submission_model_id")
-            .select("model_id", "reference_date", "site_id")
-            .distinct()
-        )
-        inputs = join_lookup(eligible, materialize(lake_runs), lake_runs.columns, "left_semi")
-        return forecaster.product(product, inputs)
-
-    fresh = union_metrics(*map(recompute, PRODUCTS))
-    fresh = fresh.withColumn("pub_datetime", F.current_timestamp())
-    ledger.replace_slices(join_lookup(fresh, keys, LEDGER_SLICE, "left_semi"), keys)
-    return slices.join(slice_checksums(ledger.read_slices(keys)), LEDGER_SLICE).select(
-        *runs.VARIABLE_SLICE,
-        "reason",
-        F.coalesce("n_before", F.lit(0)).alias("n_before"),
-        F.col("n_rows").alias("n_after"),
-        "abs_total",
+    slices = due.select(*LEDGER_SLICE)
+    fresh = union_metrics(*[_recompute(p, slices, archive, forecaster) for p in PRODUCTS])
+    ledger.replace_slices(fresh.withColumn("pub_datetime", F.current_timestamp()), slices)
+    return due.join(slice_checksums(ledger.read_slices(slices)), LEDGER_SLICE).select(
+        *runs.VARIABLE_SLICE, "reason", "n_before", F.col("n_rows").alias("n_after"), "abs_total"
     )
+
+
+def _recompute(
+    product: Product, slices: DataFrame, archive: DataFrame, forecaster: Forecaster
+) -> DataFrame:
+    """The product's rows for ``slices``, from the archive folders of just their runs."""
+    lake_runs = materialize(
+        slices.where(F.col("variable").isin(*product.variables))
+        .withColumnRenamed("model_id", "submission_model_id")
+        .join(forecaster.model_map, "submission_model_id")
+        .select(*RUN, "site_id")
+        .distinct()
+    )
+    affected = archive.where(in_partitions(RUN, lake_runs.select(*RUN).distinct().collect()))
+    inputs = join_lookup(forecaster.eligible(affected), lake_runs, lake_runs.columns, "left_semi")
+    return join_lookup(forecaster.product(product, inputs), slices, LEDGER_SLICE, "left_semi")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoflow.functions.dates import utc_date
+from limnoflow.functions.dates import is_before
 from limnoflow.functions.numeric import clip, logistic, logit
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.observations import on_other_day
@@ -23,7 +23,7 @@ _BASELINE = "baseline"
 
 def fit_calibration(mixing_scored: DataFrame, cutoff: date) -> DataFrame:
     """Per model, the line in log odds that best maps its probabilities to what happened."""
-    examples = mixing_scored.where(utc_date(F.col("datetime")) < cutoff).select(
+    examples = mixing_scored.where(is_before(F.col("datetime"), cutoff)).select(
         "model_id", _log_odds().alias("x"), F.col("observation").alias("y")
     )
     return fit_logistic(examples, prior_slope=1.0, resolution=1e-4)

@@ -36,6 +36,15 @@ def inventory(published: DataFrame, project: Project = Project()) -> DataFrame:
     )
 
 
+def slice_inventory(published: DataFrame, project: Project = Project()) -> DataFrame:
+    """The size and last publication of each lake in each partition: a ledger in miniature."""
+    return (
+        of_project(published, project)
+        .groupBy(*LEDGER_SLICE)
+        .agg(F.count("*").alias("n_rows"), F.max("pub_datetime").alias("pub_datetime"))
+    )
+
+
 def checksums(published: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, counts and a sum of magnitudes that show whether two ledgers hold the same."""
     n_rows, *values = _totals()

@@ -21,7 +21,6 @@ from limnoflow.operators.readings import profiles
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import READING, RUN
 from limnoflow.settings import Project
-from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import in_partitions
 
 PRODUCT_RUN = ["product", *RUN]
@@ -202,18 +201,20 @@ def publication_latency(runs: DataFrame, done: DataFrame) -> DataFrame:
     )
 
 
-def missing_slices(
-    eligible: DataFrame, done: DataFrame, published: DataFrame, project: Project = Project()
-) -> DataFrame:
-    """The variables and lakes that published runs should have in the ledger but do not.
+def last_deliveries(eligible: DataFrame) -> DataFrame:
+    """When the last row of each run and lake arrived."""
+    return eligible.groupBy(*RUN, "site_id").agg(F.max("pub_datetime").alias("pub_datetime"))
+
+
+def missing_slices(deliveries: DataFrame, done: DataFrame, slices: DataFrame) -> DataFrame:
+    """The variables and lakes that published runs should have among the ledger's ``slices``.
 
     ``gap`` says whether the run lacks the whole ``variable`` or only this ``site``.
     """
-    present = of_project(published, project).select(*VARIABLE_SLICE).distinct()
-    partitions = present.select("variable", *RUN).distinct().withColumn("gap", F.lit("site"))
+    partitions = slices.select("variable", *RUN).distinct().withColumn("gap", F.lit("site"))
     return (
-        _per_variable(_as_published(eligible.select(*RUN, "site_id").distinct().join(done, RUN)))
-        .join(present, VARIABLE_SLICE, "left_anti")
+        _per_variable(_as_published(deliveries.join(done, RUN)))
+        .join(slices, VARIABLE_SLICE, "left_anti")
         .join(partitions, ["variable", *RUN], "left")
         .select(*VARIABLE_SLICE, F.coalesce("gap", F.lit("variable")).alias("gap"))
     )
@@ -221,11 +222,8 @@ def missing_slices(
 
 def stale_sites(eligible: DataFrame, done: DataFrame) -> DataFrame:
     """Per product, published run and lake, the readings that arrived after its publication."""
-    newer = join_lookup(eligible, materialize(done), RUN).where(
-        F.col("pub_datetime") > F.col("last_published")
-    )
     return (
-        _as_published(newer)
+        _after_publication(eligible, done)
         .groupBy(*PRODUCT_RUN, "site_id")
         .agg(
             F.max("last_published").alias("published_at"),
@@ -235,17 +233,23 @@ def stale_sites(eligible: DataFrame, done: DataFrame) -> DataFrame:
     )
 
 
-def slices_to_repair(missing: DataFrame, stale: DataFrame) -> DataFrame:
-    """Each slice that is missing or stale, once, with its ``reason``."""
-    reason = F.when(F.bool_or("absent"), "missing").otherwise("stale")
+def slices_to_repair(deliveries: DataFrame, done: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each slice of a published run that is missing or stale, once, with its ``reason``."""
+    stale = _per_variable(_after_publication(deliveries, done))
+    reason = F.when(F.count("gap") > 0, "missing").otherwise("stale")
     return (
-        missing.select(*VARIABLE_SLICE, F.lit(True).alias("absent"))
-        .unionByName(_per_variable(stale).withColumn("absent", F.lit(False)))
+        missing_slices(deliveries, done, slices)
+        .unionByName(stale, allowMissingColumns=True)
         .groupBy(*VARIABLE_SLICE)
         .agg(reason.alias("reason"))
     )
 
 
+def _after_publication(rows: DataFrame, done: DataFrame) -> DataFrame:
+    newer = join_lookup(rows, done, RUN).where(F.col("pub_datetime") > F.col("last_published"))
+    return _as_published(newer)
+
+
 def _per_product(runs: DataFrame) -> DataFrame:
     return runs.withColumn("product", F.explode(F.lit([product.name for product in PRODUCTS])))
 

@@ -30,7 +30,7 @@ def bias_corrected_metrics(
 ) -> DataFrame:
     """Stability and thermocline depth of the later runs, from their corrected temperatures."""
     data = Dataset(spark, data_dir, settings)
-    lines = temperature.fit_lines(data.temperature_pairs, settings.training_cutoff)
+    lines = temperature.fit_lines(_training_pairs(data), settings.training_cutoff)
     corrected = temperature.correct_profiles(
         _later_runs(data.profiles, settings), data.store("corrections", lines)
     )
@@ -47,7 +47,7 @@ def calibrated_profile_ensembles(
     The rows are submissions like the raw ones, so they can be published and scored beside them.
     """
     data = Dataset(spark, data_dir, settings)
-    pairs, cutoff = materialize(data.temperature_pairs), settings.training_cutoff
+    pairs, cutoff = materialize(_training_pairs(data)), settings.training_cutoff
     lines = materialize(temperature.fit_lines(pairs, cutoff))
     calibration = data.store("calibration", temperature.fit_spread(pairs, lines, cutoff))
     raw = readings.latest_versions(_later_runs(data.eligible, settings))
@@ -97,9 +97,8 @@ def impute_bottom_temperature(
 ) -> DataFrame:
     """Learn to estimate a member's bottom temperature, for when that one reading is missing."""
     data = Dataset(spark, data_dir, settings)
-    cases = materialize(imputation.bottom_cases(data.profiles))
-    gaps = imputation.fit_gaps(cases.where(F.col("reference_date") < settings.training_cutoff))
-    return imputation.estimate_bottoms(_later_runs(cases, settings), data.store("gaps", gaps))
+    cases, gaps = _learn_bottoms(data)
+    return imputation.estimate_bottoms(_later_runs(cases, settings), gaps)
 
 
 def imputed_mixing_probability(
@@ -107,9 +106,8 @@ def imputed_mixing_probability(
 ) -> DataFrame:
     """The mixing probability of every run, with missing bottom readings estimated."""
     data = Dataset(spark, data_dir, settings)
-    cases = materialize(imputation.bottom_cases(data.profiles))
-    gaps = imputation.fit_gaps(cases.where(F.col("reference_date") < settings.training_cutoff))
-    estimates = imputation.estimate_bottoms(cases, data.store("gaps", gaps))
+    cases, gaps = _learn_bottoms(data)
+    estimates = imputation.estimate_bottoms(cases, gaps)
     mended = imputation.mend_probability(data.member_times, estimates, data.physics)
     return map_model_ids(mended, data.model_map)
 
@@ -123,5 +121,15 @@ def profile_regimes(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return fitted.assign(points)
 
 
+def _training_pairs(data: Dataset) -> DataFrame:
+    return data.temperature_pairs.where(F.col("obs_date") < data.settings.training_cutoff)
+
+
+def _learn_bottoms(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    cases = materialize(imputation.bottom_cases(data.profiles))
+    earlier = cases.where(F.col("reference_date") < data.settings.training_cutoff)
+    return cases, data.store("gaps", imputation.fit_gaps(earlier))
+
+
 def _later_runs(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(F.col("reference_date") >= settings.training_cutoff)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoflow.functions.dates import utc_date
+from limnoflow.functions.dates import is_before
 from limnoflow.jobs import catch_up as scheduled
 from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.jobs.repair import repair
@@ -113,7 +113,7 @@ def catch_up_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     ledger = open_ledger(spark, data.output("ledger"))
     written = []
     for day in (settings.today - timedelta(days=2), settings.today):
-        seen = data.archive.where(utc_date(F.col("pub_datetime")) <= day)
+        seen = data.archive.where(is_before(F.col("pub_datetime"), day + timedelta(days=1)))
         call = scheduled.catch_up(seen, ledger, data.forecaster, day, data.output("submissions"))
         written.append(call.partitions().withColumn("day", F.lit(day)))
     keys = ["variable", *RUN]
