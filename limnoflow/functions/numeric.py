@@ -1,8 +1,9 @@
-"""Guards against NaN and infinity, and the normal distribution."""
+"""Guards against null, NaN and infinity, and the normal distribution."""
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -33,6 +34,11 @@ _TAIL_DENOMINATOR = (
 _TAIL_UNDERFLOW = 40.0
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return reduce(operator.and_, [F.col(name).isNotNull() for name in columns])
+
+
 def is_finite(value: Column) -> Column:
     """Whether ``value`` is an ordinary number. Spark sorts NaN above infinity."""
     return F.abs(value) < math.inf

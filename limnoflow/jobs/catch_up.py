@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -52,8 +52,10 @@ def catch_up(
     The ledger is the only state. A late run is picked up by the next call, and a published run is
     left alone unless it is today's. Each call writes into a new folder under ``outbox``, and does
     so before it publishes, so a stop can repeat a file but never lose one. All products then
-    reach the ledger as one change, so no run is left with only some of its metrics.
+    reach the ledger as one change, so no run is left with only some of its metrics. Rows are
+    stamped with the call's start, so a correction that arrives meanwhile shows them to be stale.
     """
+    started = datetime.now(UTC)
     ledger.recover()
     project = forecaster.project
     markers = ledger.read(
@@ -73,8 +75,7 @@ def catch_up(
 
     delivered = side_by_side(ledger.spark, *[partial(deliver, product) for product in products])
     rows = dict(zip(products, delivered, strict=True))
-    published = union_metrics(*rows.values()).withColumn("pub_datetime", F.current_timestamp())
-    ledger.replace_partitions(published)
+    ledger.replace_partitions(union_metrics(*delivered).withColumn("pub_datetime", F.lit(started)))
     reports = [_report(product, made, forecaster, today) for product, made in rows.items()]
     return Delivery(folder, rows, reduce(DataFrame.unionByName, reports))
 

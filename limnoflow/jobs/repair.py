@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
 
     Returns one row per repaired slice, with its reason and its size before and after.
     """
+    started = datetime.now(UTC)
     ledger.recover()
     project = forecaster.project
     published = ledger.read(project_id=[project.project_id], duration=[project.duration])
@@ -38,7 +41,7 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
     )
     slices = due.select(*LEDGER_SLICE)
     fresh = union_metrics(*[_recompute(p, slices, archive, forecaster) for p in PRODUCTS])
-    ledger.replace_slices(fresh.withColumn("pub_datetime", F.current_timestamp()), slices)
+    ledger.replace_slices(fresh.withColumn("pub_datetime", F.lit(started)), slices)
     return due.join(slice_checksums(ledger.read_slices(slices)), LEDGER_SLICE).select(
         *runs.VARIABLE_SLICE, "reason", "n_before", F.col("n_rows").alias("n_after"), "abs_total"
     )

@@ -82,20 +82,22 @@ def fit_margins(
 def predict_intervals(ensembles: DataFrame, margins: DataFrame) -> DataFrame:
     """``low`` and ``high`` for each ensemble, or its own range if nothing was learned.
 
-    A lake's margins count for more the more forecasts they rest on, and lean on the model's for
-    the rest. A model without a past takes the margins of all models.
+    The bounds start at that range and move towards the margins of all models, then of the model,
+    then of its lake: each time the further, the more forecasts those margins rest on.
     """
     model, site = F.col("model_id"), F.col("site_id")
     margin = F.struct("n_train", "lower", "upper")
     by_lake = margins.where(site.isNotNull()).select(model, site, margin.alias("lake"))
     by_model = margins.where(site.isNull()).select(model, margin.alias("model"))
-    overall = margins.where(model.isNull()).first()
-    trust = F.col("lake.n_train") / (F.col("lake.n_train") + _PRIOR_FORECASTS)
-
-    def bound(side: str, own: str) -> Column:
-        wider = F.coalesce(f"model.{side}", F.lit(overall[side] if overall else None))
-        blended = F.coalesce(trust * F.col(f"lake.{side}") + (1 - trust) * wider, wider)
-        return F.coalesce(F.col("mean") + blended * F.col("scale"), own)
+    levels = [*margins.where(model.isNull()).head(1), F.col("model"), F.col("lake")]
+
+    def bound(side: str, start: str) -> Column:
+        value = F.col(start)
+        for level in levels:
+            trust = F.lit(level["n_train"]) / (level["n_train"] + _PRIOR_FORECASTS)
+            learned = F.col("mean") + F.col("scale") * level[side]
+            value = F.coalesce(trust * learned + (1 - trust) * value, value)
+        return value
 
     rows = join_lookup(ensembles, by_lake, ["model_id", "site_id"], "left")
     return join_lookup(rows, by_model, ["model_id"], "left").select(

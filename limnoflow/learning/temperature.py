@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ MODEL_SITE = ["model_id", "site_id"]
 
 _LEAST_PAIRS = 10
 _LEAST_SPAN = 1.0
+_PRIOR_PAIRS = 20
 _SPREAD_FACTOR_RANGE = (0.5, 4.0)
 
 
@@ -69,17 +71,27 @@ def correct_profiles(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def fit_spread(pairs: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
+def fit_offsets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``offset`` that a line leaves at each depth, drawn to 0 where ``pairs`` are few."""
+    residual = F.col("observed") - _on_line(F.col("mean"))
+    return (
+        join_lookup(pairs, lines, MODEL_SITE)
+        .groupBy(*MODEL_SITE, "depth_m")
+        .agg((F.sum(residual) / (F.count("*") + _PRIOR_PAIRS)).alias("offset"))
+    )
+
+
+def fit_spread(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to each line the ``spread_factor`` that makes the ensemble as wide as its errors were.
 
-    In a calibrated ensemble of ``n`` members, the mean's squared error averages ``1 + 1 / n``
-    times the members' variance. The factor is 1 where too little is known to say otherwise.
+    The mean of a calibrated normal ensemble of ``n`` members misses, on average, by
+    ``sqrt(2 / pi * (1 + 1 / n))`` standard deviations. Comparing magnitudes and not squares keeps
+    one runaway member from deciding the factor. It is 1 where ``pairs`` are too few to tell.
     """
-    usable = (F.col("obs_date") < cutoff) & (F.col("n_members") > 1)
-    squared_error = F.pow(_on_line(F.col("mean")) - F.col("observed"), 2)
-    expected = F.col("variance") * (1 + 1 / F.col("n_members"))
-    factor = F.sqrt(F.try_divide(*[F.sum(F.when(usable, v)) for v in (squared_error, expected)]))
-    learned = F.when(F.count_if(usable) >= _LEAST_PAIRS, clip(factor, *_SPREAD_FACTOR_RANGE))
+    expected = F.sqrt(2 / math.pi * (1 + 1 / F.col("n_members")) * F.col("variance"))
+    miss = F.when(expected.isNotNull(), F.abs(_on_line(F.col("mean")) - F.col("observed")))
+    factor = clip(F.try_divide(F.sum(miss), F.sum(expected)), *_SPREAD_FACTOR_RANGE)
+    learned = F.when(F.count(miss) >= _LEAST_PAIRS, factor)
     return (
         join_lookup(pairs, lines, MODEL_SITE)
         .groupBy(*lines.columns)
@@ -87,17 +99,23 @@ def fit_spread(pairs: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def calibrate_members(readings: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Move each ensemble's mean onto the line and scale every member's distance from that mean.
+def calibrate_members(readings: DataFrame, lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Correct each ensemble's mean, and scale every member's distance from that mean.
 
     This is the member-by-member method of Van Schaeybroeck and Vannitsem (2015). A lake has one
-    set of coefficients for all depths and times, so members keep their order, and each stays a
+    spread factor for all depths and times, so members keep their order, and each stays a
     plausible water column whose metrics can be derived like those of the raw forecast.
     """
-    means = readings.groupBy(*CELL).agg(F.avg("prediction").alias("mean"))
-    anomaly = F.col("prediction") - F.col("mean")
-    calibrated = _on_line(F.col("mean")) + F.coalesce("spread_factor", F.lit(1.0)) * anomaly
-    return join_lookup(readings, join_lookup(means, calibration, MODEL_SITE, "left"), CELL).select(
+    cells = readings.groupBy(*CELL).agg(F.avg("prediction").alias("mean"))
+    cells = join_lookup(cells, lines, MODEL_SITE, "left")
+    cells = join_lookup(cells, offsets, [*MODEL_SITE, "depth_m"], "left").select(
+        *CELL,
+        "mean",
+        (_on_line(F.col("mean")) + F.coalesce("offset", F.lit(0.0))).alias("new_mean"),
+        F.coalesce("spread_factor", F.lit(1.0)).alias("spread_factor"),
+    )
+    calibrated = F.col("new_mean") + F.col("spread_factor") * (F.col("prediction") - F.col("mean"))
+    return join_lookup(readings, cells, CELL).select(
         *READING, calibrated.alias("prediction"), "pub_datetime"
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limnoflow.functions.numeric import finite
+from limnoflow.functions.numeric import all_present, finite
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.readings import latest_versions
 from limnoflow.products import MIXED, MIXED_BINARY, PROBABILITY, PRODUCTS
@@ -67,7 +67,7 @@ def metric_versions(published: DataFrame, project: Project = Project()) -> DataF
     return (
         of_project(published, project)
         .where(F.col("variable").isin(variables) & F.col("depth_m").isNull())
-        .dropna(subset=FORECAST_VALUE)
+        .where(all_present(FORECAST_VALUE))
         .select(*FORECAST_VALUE, finite(F.col("prediction")).alias("prediction"), "pub_datetime")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import last_of_each
 from limnoflow.functions.dates import add_hours
-from limnoflow.functions.numeric import finite, is_finite
+from limnoflow.functions.numeric import all_present, finite, is_finite
 from limnoflow.operators.joins import join_lookup
 from limnoflow.schemas import DAILY_MEAN_TEMPERATURE, PROFILE, READING, TEMPERATURE_VARIABLES
 
@@ -32,13 +32,8 @@ def is_forecast() -> Column:
 
 def has_full_key() -> Column:
     """Whether an archive row says which issue, time, member and depth it belongs to."""
-    return (
-        F.col("reference_datetime").isNotNull()
-        & F.col("datetime").isNotNull()
-        & F.col("parameter").isNotNull()
-        & F.col("depth").isNotNull()
-        & is_finite(F.col("depth"))
-    )
+    key = ["reference_datetime", "datetime", "parameter", "depth"]
+    return all_present(key) & is_finite(F.col("depth"))
 
 
 def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) -> DataFrame:

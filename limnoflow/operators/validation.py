@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import utc_date
+from limnoflow.functions.numeric import all_present
 from limnoflow.operators.ledger import is_mixing_probability
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS
 from limnoflow.schemas import LEDGER_SLICE, SUBMISSION
@@ -97,7 +95,7 @@ def _faults(project: Project) -> dict[str, Column]:
     )
     return {
         "malformed": F.col("malformed"),
-        "missing_value": reduce(operator.or_, [F.col(column).isNull() for column in required]),
+        "missing_value": ~all_present(required),
         "wrong_run": name != own_name,
         "wrong_format": (F.col("project_id") != project.project_id)
         | (F.col("duration") != project.duration)

@@ -47,11 +47,14 @@ def calibrated_profile_ensembles(
     The rows are submissions like the raw ones, so they can be published and scored beside them.
     """
     data = Dataset(spark, data_dir, settings)
-    pairs, cutoff = materialize(_training_pairs(data)), settings.training_cutoff
-    lines = materialize(temperature.fit_lines(pairs, cutoff))
-    calibration = data.store("calibration", temperature.fit_spread(pairs, lines, cutoff))
-    raw = readings.latest_versions(_later_runs(data.eligible, settings))
-    members = data.store("calibrated_readings", temperature.calibrate_members(raw, calibration))
+    pairs = materialize(_training_pairs(data))
+    lines = temperature.fit_lines(pairs, settings.training_cutoff)
+    calibrated = temperature.calibrate_members(
+        readings.latest_versions(_later_runs(data.eligible, settings)),
+        data.store("corrections", temperature.fit_spread(pairs, lines)),
+        data.store("depth_offsets", temperature.fit_offsets(pairs, lines)),
+    )
+    members = data.store("calibrated_readings", calibrated)
     return union_metrics(*[data.forecaster.product(product, members) for product in PRODUCTS])
 
 
