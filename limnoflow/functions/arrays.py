@@ -32,6 +32,18 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def index_of_max(values: Column) -> Column:
+    """The index of the first greatest element.
+
+    Inside a lambda, ``array_position`` ends its search by throwing, which is many times slower.
+    """
+
+    def first(greatest: Column) -> Column:
+        return F.array_min(F.transform(values, lambda value, i: F.when(value == greatest, i)))
+
+    return let(F.array_max(values), first)
+
+
 def array_median(values: Column) -> Column:
     """The exact median of an array without nulls."""
 

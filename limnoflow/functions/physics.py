@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from limnoflow.functions.arrays import let
+from limnoflow.functions.arrays import index_of_max, let
 from limnoflow.settings import Physics
 
 GRAVITY = 9.81
@@ -42,9 +42,10 @@ def thermocline_depth(depths: Column, temperatures: Column, physics: Physics = P
     """
 
     def locate(z: Column, gradients: Column) -> Column:
-        if not physics.seasonal:
-            return _depth_within(z, gradients, _steepest_layer(gradients))
-        layer = _seasonal_layer(gradients, F.lit(physics.min_gradient), physics.peak_fraction)
+        layer = index_of_max(gradients)
+        if physics.seasonal:
+            peaks = _peak_layers(gradients, F.lit(physics.min_gradient), physics)
+            layer = F.greatest(layer, F.array_max(peaks))
         return _depth_within(z, gradients, layer)
 
     return _if_layered(depths, temperatures, physics, locate)
@@ -55,21 +56,28 @@ def thermocline_depths(
 ) -> Column:
     """An array with the primary and the seasonal thermocline for each of ``min_gradients``."""
 
-    def locate(z: Column, gradients: Column) -> Column:
-        def variant(min_gradient: Column, primary: Column) -> Column:
-            layer = _seasonal_layer(gradients, min_gradient, physics.peak_fraction)
-            return F.struct(
-                min_gradient.alias("min_gradient"),
-                primary.alias("primary_m"),
-                _depth_within(z, gradients, layer).alias("seasonal_m"),
-            )
-
-        return let(
-            _depth_within(z, gradients, _steepest_layer(gradients)),
-            lambda primary: F.transform(min_gradients, lambda least: variant(least, primary)),
+    def candidates(z: Column, gradients: Column) -> Column:
+        peaks = F.array_compact(_peak_layers(gradients, F.array_min(min_gradients), physics))
+        return F.transform(
+            F.concat(F.array(index_of_max(gradients)), peaks),
+            lambda layer: F.struct(
+                _depth_within(z, gradients, layer).alias("depth"),
+                gradients[layer].alias("gradient"),
+            ),
         )
 
-    return _if_layered(depths, temperatures, physics, locate)
+    def variant(steps: Column, min_gradient: Column) -> Column:
+        strong = F.filter(steps, lambda step: step.gradient > min_gradient)
+        return F.struct(
+            min_gradient.alias("min_gradient"),
+            steps[0].depth.alias("primary_m"),
+            F.greatest(steps[0].depth, F.array_max(strong.depth)).alias("seasonal_m"),
+        )
+
+    def variants(steps: Column) -> Column:
+        return F.when(steps.isNotNull(), F.transform(min_gradients, lambda g: variant(steps, g)))
+
+    return let(_if_layered(depths, temperatures, physics, candidates), variants)
 
 
 def _if_layered(
@@ -97,20 +105,17 @@ def _if_layered(
     )
 
 
-def _steepest_layer(gradients: Column) -> Column:
-    return F.array_position(gradients, F.array_max(gradients)).cast("int") - 1
-
+def _peak_layers(gradients: Column, min_gradient: Column, physics: Physics) -> Column:
+    """For each layer, its number if its gradient is a strong local peak, and else null."""
 
-def _seasonal_layer(gradients: Column, min_gradient: Column, peak_fraction: float) -> Column:
-    def deepest_peak(threshold: Column) -> Column:
+    def peaks(threshold: Column) -> Column:
         def if_peak(gradient: Column, i: Column) -> Column:
             above, below = F.get(gradients, i - 1), F.get(gradients, i + 1)
-            return F.when(gradient > threshold, F.when((gradient > above) & (gradient >= below), i))
+            return F.when((gradient > threshold) & (gradient > above) & (gradient >= below), i)
 
-        return F.array_max(F.transform(gradients, if_peak))
+        return F.transform(gradients, if_peak)
 
-    least = F.greatest(min_gradient, peak_fraction * F.array_max(gradients))
-    return F.greatest(_steepest_layer(gradients), let(least, deepest_peak))
+    return let(F.greatest(min_gradient, physics.peak_fraction * F.array_max(gradients)), peaks)
 
 
 def _depth_within(z: Column, gradients: Column, layer: Column) -> Column:

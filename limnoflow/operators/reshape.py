@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.functions.arrays import let
 from limnoflow.functions.text import depth_label
 from limnoflow.operators.ranking import with_ranks
 from limnoflow.schemas import MEMBER, PROFILE, RUN
@@ -21,7 +22,7 @@ def order_by_time(rows: DataFrame) -> DataFrame:
 def wide_profiles(profiles: DataFrame, depths: Iterable[float]) -> DataFrame:
     """The time-by-depth table of lake analysis tools, with a ``wtr_<depth>`` column per depth."""
     columns = [
-        _temperature_at(F.lit(depth)).alias(f"wtr_{np.format_float_positional(depth, trim='-')}")
+        _by_depth()[depth].alias(f"wtr_{np.format_float_positional(depth, trim='-')}")
         for depth in sorted({depth + 0.0 for depth in depths})
     ]
     return order_by_time(profiles.select(*PROFILE, *columns))
@@ -31,15 +32,14 @@ def labelled_profiles(profiles: DataFrame) -> DataFrame:
     """The wide table for any depths: ``labels`` for all of a member's, and the values there."""
     grids = F.collect_set("levels.depth_m").over(Window.partitionBy(*MEMBER))
     complete = F.size("depths") == F.size("grid")
+    with_gaps = let(_by_depth(), lambda known: F.transform("grid", lambda depth: known[depth]))
     return (
         profiles.withColumn("grids", grids)
         .withColumn("grid", F.sort_array(F.array_distinct(F.flatten("grids"))))
         .select(
             *PROFILE,
             F.transform("grid", depth_label).alias("labels"),
-            F.when(complete, F.col("temperatures"))
-            .otherwise(F.transform("grid", _temperature_at))
-            .alias("temperatures"),
+            F.when(complete, F.col("temperatures")).otherwise(with_gaps).alias("temperatures"),
         )
     )
 
@@ -82,5 +82,5 @@ def depth_levels(profiles: DataFrame, *, few_depths: bool) -> DataFrame:
     )
 
 
-def _temperature_at(depth: Column) -> Column:
-    return F.get("temperatures", F.array_position("depths", depth).cast("int") - 1)
+def _by_depth() -> Column:
+    return F.map_from_arrays("depths", "temperatures")

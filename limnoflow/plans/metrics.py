@@ -121,7 +121,10 @@ def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def pivot_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each member's forecast as a wide time-by-depth table, with its labels as a list."""
+    """Each member's forecast as a wide time-by-depth table, with its labels as a list.
+
+    For real columns at depths of your choice, use ``operators.reshape.wide_profiles``.
+    """
     return reshape.labelled_profiles(Dataset(spark, data_dir, settings).profiles)
 
 
@@ -141,6 +144,9 @@ def distinct_sites_depths(
 def apply_per_member(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run a table-to-table metric on each member: here, smoothed surface temperature."""
+    """Run a table-to-table metric on each member: here, smoothed surface temperature.
+
+    To run a metric of your own, use ``operators.members.apply_per_member``.
+    """
     profiles = Dataset(spark, data_dir, settings).profiles
     return members.apply_per_member(profiles, members.smooth_surface, members.SMOOTHED_SURFACE)

@@ -47,18 +47,20 @@ def write_submission_files(
         .select("file", *product.csv_columns)
     )
     staging = OwnFolder(spark, folder, "_staging")
-    with on_all_cores(spark):
-        writer = lines.write.partitionBy("file").options(**_FORMAT)
-        writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
 
     def deliver(partition: str) -> None:
         parts = staging.names(partition)
         source = f"{partition}/{parts[0]}" if len(parts) == 1 else partition
         staging.rename(source, f"../{partition.removeprefix('file=')}")
 
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(deliver, staging.names()))
-    staging.remove()
+    try:
+        with on_all_cores(spark):
+            writer = lines.write.partitionBy("file").options(**_FORMAT)
+            writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(deliver, staging.names()))
+    finally:
+        staging.remove()
 
 
 def describe_submission_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,40 +70,33 @@ def describe_submission_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.schema(", ".join(f"{field} string" for field in fields))
         .options(**_FORMAT, multiLine=True, recursiveFileLookup=True)
         .csv(folder)
-        .withColumn("path", F.col("_metadata.file_path"))
     )
-    names = "|".join(product.name for product in PRODUCTS)
-    lines = lines.withColumn("file", F.regexp_extract("path", rf".*/((?:{names})-[^/]*\.csv)", 1))
 
     def column(name: str) -> Column:
-        return F.coalesce(
-            *[
-                F.when(F.col("file").startswith(p.name), F.col(fields[p.csv_columns.index(name)]))
-                for p in PRODUCTS
-            ],
-            F.lit(""),
-        )
+        """A data line's field, placed by the layout that its family implies; null in a header."""
+        layouts = [(p.family, dict(zip(p.csv_columns, map(F.col, fields)))) for p in PRODUCTS]
+        return F.coalesce(*[F.when(at["family"] == family, at[name]) for family, at in layouts])
 
     prediction = column("prediction")
-    is_data = prediction != "prediction"
-    value = F.when(is_data & (prediction != NULL_TEXT), prediction.cast("double"))
     per_site = lines.groupBy(
-        "file",
-        F.when(~is_data, F.concat_ws(",", *fields)).alias("header"),
-        F.when(is_data, column("site_id")).alias("site_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.when(prediction.isNull(), F.concat_ws(",", *fields)).alias("header"),
+        F.when(prediction.isNotNull(), F.coalesce(column("site_id"), F.lit(""))).alias("site_id"),
     ).agg(
-        F.count_if(is_data).alias("n_rows"),
+        F.count(prediction).alias("n_rows"),
         F.count_if(prediction == NULL_TEXT).alias("n_na"),
-        F.min(F.when(is_data, column("datetime").cast("timestamp"))).alias("first_time"),
-        F.sum(F.coalesce(F.abs(value), F.lit(0.0))).alias("abs_total"),
+        F.min(column("datetime").cast("timestamp")).alias("first_time"),
+        F.sum(F.abs(F.nullif(prediction, F.lit(NULL_TEXT)).cast("double"))).alias("abs_total"),
     )
-    return per_site.groupBy(_unescape(_unescape(F.col("file"))).alias("file_name")).agg(
+    products = "|".join(product.name for product in PRODUCTS)
+    name = F.regexp_extract("path", rf".*/((?:{products})-[^/]*\.csv)", 1)
+    return per_site.groupBy(_unescape(_unescape(name)).alias("file_name")).agg(
         F.max("header").alias("header"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_na").alias("n_na"),
-        F.count("site_id").alias("n_sites"),
+        F.count_distinct("site_id").alias("n_sites"),
         F.min("first_time").alias("first_time"),
-        F.sum("abs_total").alias("abs_total"),
+        F.coalesce(F.sum("abs_total"), F.lit(0.0)).alias("abs_total"),
     )
 
 

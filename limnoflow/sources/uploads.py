@@ -15,6 +15,7 @@ from limnoflow.functions.text import csv_fields, csv_lines, is_null_text, parse_
 from limnoflow.operators.joins import estimated_bytes
 from limnoflow.schemas import BATHYMETRY, SUBMISSION
 
+_SORTED_NAMES = sorted(SUBMISSION.names)
 _STORED_BYTES_PER_TASK = 16 << 20
 _BLOCK = r"(?s).{1,65536}+[^\n]*+"
 
@@ -48,7 +49,7 @@ def parse_submission_files(files: DataFrame) -> DataFrame:
     ``line`` keeps its text.
     """
     blocks = _blocks(files).withColumn("layout", _submission_layout()).dropna(subset="layout")
-    positions = [F.col("layout.positions")[index] for index in range(len(SUBMISSION))]
+    positions = [F.col("layout.positions")[_SORTED_NAMES.index(name)] for name in SUBMISSION.names]
     return _typed_rows(blocks, SUBMISSION, positions, F.col("layout.width"))
 
 
@@ -72,20 +73,16 @@ def _header() -> Column:
 
 
 def _submission_layout() -> Column:
-    """The header's width and the position of each standard column; null if it is unusable."""
-    standard = F.lit(SUBMISSION.names)
-
-    def locate(header: Column) -> Column:
-        named = F.filter(header, lambda name: F.array_contains(standard, name))
-        positions = F.transform(standard, lambda name: F.array_position(header, name) - 1)
-        return F.when(
-            F.sort_array(named) == F.sort_array(standard),
-            F.struct(
-                F.size(header).alias("width"), positions.cast("array<int>").alias("positions")
-            ),
-        )
-
-    return let(csv_fields(F.col("header")), locate)
+    """The header's width and the positions of the sorted standard names; null if it is unusable."""
+    header = csv_fields(F.col("header"))
+    columns = F.transform(header, lambda name, at: F.struct(name.alias("label"), at.alias("at")))
+    return let(
+        F.sort_array(F.filter(columns, lambda column: column.label.isin(_SORTED_NAMES))),
+        lambda standard: F.when(
+            standard.label == F.lit(_SORTED_NAMES),
+            F.struct(F.size(header).alias("width"), standard.at.alias("positions")),
+        ),
+    )
 
 
 def _blocks(files: DataFrame) -> DataFrame:
