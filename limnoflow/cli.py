@@ -1,10 +1,10 @@
-"""The command line: the scheduled catch-up job, and any named query."""
+"""Derive, publish and check lake stratification forecasts."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from limnoflow import schemas
 from limnoflow.jobs.catch_up import catch_up
+from limnoflow.jobs.publish import open_rejected_files, publish_uploads
+from limnoflow.jobs.repair import repair
 from limnoflow.operators.bathymetry import sites_without_curve
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.plans.catalog import TOPICS, all_queries, queries_of
@@ -20,7 +22,7 @@ from limnoflow.products import PHYSICAL_METRICS, PRODUCTS
 from limnoflow.session import start_session
 from limnoflow.settings import DEFAULTS, Physics, Project, Settings
 from limnoflow.sources import uploads
-from limnoflow.sources.folders import materialize
+from limnoflow.sources.folders import materialize, unique_path
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.parquet import read_conformed
 from limnoflow.sources.partitioned import open_ledger
@@ -32,82 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, help="folder for files, reports and results")
-    shared.add_argument("--master", help="Spark master; by default, what spark-submit says")
-    shared.add_argument("--project-id", default=Project.project_id, help="default: %(default)s")
-    shared.add_argument(
-        "--today",
-        type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="the issue date that is always redone; default: today in UTC",
-    )
-    shared.add_argument(
-        "--density-cutoff",
-        type=float,
-        default=Physics.density_cutoff,
-        help="a lake is mixed below this top-to-bottom difference; default: %(default)s kg/m3",
-    )
-    shared.add_argument(
-        "--min-gradient",
-        type=float,
-        default=Physics.min_gradient,
-        help="least gradient of a seasonal thermocline; default: %(default)s kg/m3 per metre",
-    )
-
-    parser = argparse.ArgumentParser(prog="limnoflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    job = commands.add_parser(
-        "catch-up", parents=[shared], help="publish the runs that the ledger lacks, and today's"
-    )
-    job.add_argument("--archive", required=True, help="Parquet folder or s3:// address")
-    job.add_argument("--ledger", required=True, help="partitioned folder; created if absent")
-    job.add_argument("--bathymetry", help="Parquet table, or .csv files with columns by position")
-    job.add_argument(
-        "--sites", nargs="+", required=True, help="a Parquet table, or SITE=RESERVOIR pairs"
-    )
-    job.add_argument(
-        "--models", nargs="+", required=True, help="a Parquet table, or ARCHIVED=PUBLISHED pairs"
-    )
-    job.add_argument("--product", choices=[p.name for p in PRODUCTS], help="default: both")
-    job.set_defaults(command=_catch_up)
-
-    run = commands.add_parser(
-        "run", parents=[shared], help="run a named query and store its result under --output"
-    )
-    run.add_argument("query", choices=all_queries(), metavar="QUERY", help="see the list command")
-    run.add_argument("--data", required=True, help="folder or s3:// address of the input tables")
-    run.add_argument(
-        "--training-cutoff",
-        type=date.fromisoformat,
-        default=DEFAULTS.training_cutoff,
-        help="models learn from the days before this one; default: %(default)s",
-    )
-    run.set_defaults(command=_run)
-
-    commands.add_parser("list", help="describe the named queries").set_defaults(command=_list)
-    return parser
-
-
 def _catch_up(options: argparse.Namespace) -> None:
+    """Publish the runs that the ledger lacks, and today's."""
     products = [product for product in PRODUCTS if options.product in (None, product.name)]
     if PHYSICAL_METRICS in products and not options.bathymetry:
         raise SystemExit(f"{PHYSICAL_METRICS.name} needs --bathymetry")
     spark = start_session(options.master)
-    sites = _table_or_pairs(spark, options.sites, schemas.SITES)
-    bathymetry, reports = None, {}
-    if options.bathymetry:
-        bathymetry, reports = _read_bathymetry(spark, connect(spark, options.bathymetry))
-        reports["sites_without_curve"] = sites_without_curve(bathymetry, sites)
-    forecaster = Forecaster(
-        sites,
-        _table_or_pairs(spark, options.models, schemas.MODEL_MAP),
-        bathymetry,
-        Project(options.project_id),
-        _physics(options),
-    )
+    forecaster, reports = _forecaster(spark, options)
     delivery = catch_up(
         read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE),
         open_ledger(spark, connect(spark, options.ledger)),
@@ -116,20 +49,47 @@ def _catch_up(options: argparse.Namespace) -> None:
         connect(spark, options.output),
         products,
     )
-    for name, report in {**reports, "runs": delivery.report}.items():
-        report.write.parquet(f"{delivery.folder}-reports/{name}")
-    print(f"Files are in {delivery.folder}, and reports in {delivery.folder}-reports")
+    print(f"Files are in {delivery.folder}")
+    _write_reports({**reports, "runs": delivery.report}, f"{delivery.folder}-reports")
     delivery.report.groupBy("product", "reason", "skipped").count().show(truncate=False)
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Recompute the missing and stale lakes of published runs."""
+    if not options.bathymetry:
+        raise SystemExit("repair needs --bathymetry")
+    spark = start_session(options.master)
+    forecaster, reports = _forecaster(spark, options)
+    repaired = repair(
+        read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE),
+        open_ledger(spark, connect(spark, options.ledger)),
+        forecaster,
+    )
+    folder = unique_path(connect(spark, options.output), f"{options.today}-repair")
+    _write_reports({**reports, "slices": repaired}, folder)
+    spark.read.parquet(f"{folder}/slices").groupBy("reason").count().show()
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Validate a folder of submission files and merge the accepted ones into the ledger."""
+    spark = start_session(options.master)
+    files = uploads.read_upload_folder(spark, connect(spark, options.uploads))
+    ledger = open_ledger(spark, connect(spark, options.ledger))
+    quarantine = open_rejected_files(spark, f"{connect(spark, options.output)}/rejected_files")
+    publish_uploads(files, ledger, quarantine, Project(options.project_id))
+    print(f"All files rejected so far are in {quarantine.path}")
+    quarantine.read().groupBy("status").count().show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
+    """Run a named query and store its result under --output."""
     spark = start_session(options.master)
     settings = Settings(
-        Project(options.project_id),
-        _physics(options),
-        options.today,
-        options.training_cutoff,
-        connect(spark, options.output),
+        project=Project(options.project_id),
+        physics=_physics(options),
+        today=options.today,
+        training_cutoff=options.training_cutoff,
+        output_dir=connect(spark, options.output),
     )
     result = all_queries()[options.query](spark, options.data, settings)
     path = f"{settings.output_dir}/result-{datetime.now(UTC):%Y%m%dT%H%M%S}"
@@ -139,21 +99,113 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
+    """Describe the named queries."""
     for topic in TOPICS:
         print(inspect.getdoc(topic).splitlines()[0])
         for name, query in queries_of(topic).items():
             print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="limnoflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    basics, rules, inputs = _basic_options(), _rule_options(), _input_options()
+
+    def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=shared, help=run.__doc__)
+        command.set_defaults(command=run)
+        return command
+
+    scheduled = add("catch-up", _catch_up, inputs, basics, rules)
+    scheduled.add_argument("--product", choices=[p.name for p in PRODUCTS], help="default: both")
+
+    add("repair", _repair, inputs, basics, rules)
+
+    publish = add("publish", _publish, basics)
+    publish.add_argument("--uploads", required=True, help="folder of CSV files")
+    publish.add_argument("--ledger", required=True, help="partitioned folder; created if absent")
+
+    query = add("run", _run, basics, rules)
+    query.add_argument("query", choices=all_queries(), metavar="QUERY", help="see the list command")
+    query.add_argument("--data", required=True, help="folder or s3:// address of the input tables")
+    query.add_argument(
+        "--training-cutoff",
+        type=date.fromisoformat,
+        default=DEFAULTS.training_cutoff,
+        help="models learn from the days before this one; default: %(default)s",
+    )
+
+    add("list", _list)
+    return parser
+
+
+def _basic_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", required=True, help="folder for files, reports and results")
+    options.add_argument("--project-id", default=Project.project_id, help="default: %(default)s")
+    options.add_argument("--master", help="Spark master; by default, what spark-submit says")
+    return options
+
+
+def _rule_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--today",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        help="the issue date that a catch-up always redoes; default: today in UTC",
+    )
+    options.add_argument(
+        "--density-cutoff",
+        type=float,
+        default=Physics.density_cutoff,
+        help="a lake is mixed below this top-to-bottom difference; default: %(default)s kg/m3",
+    )
+    options.add_argument(
+        "--min-gradient",
+        type=float,
+        default=Physics.min_gradient,
+        help="least gradient of a seasonal thermocline; default: %(default)s kg/m3 per metre",
+    )
+    return options
+
+
+def _input_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--archive", required=True, help="Parquet folder or s3:// address")
+    options.add_argument("--ledger", required=True, help="partitioned folder; created if absent")
+    options.add_argument("--bathymetry", help="Parquet table, or .csv files read by position")
+    options.add_argument(
+        "--sites", nargs="+", required=True, help="a Parquet table, or SITE=RESERVOIR pairs"
+    )
+    options.add_argument(
+        "--models", nargs="+", required=True, help="a Parquet table, or ARCHIVED=PUBLISHED pairs"
+    )
+    return options
+
+
 def _physics(options: argparse.Namespace) -> Physics:
     return Physics(density_cutoff=options.density_cutoff, min_gradient=options.min_gradient)
 
 
-def _read_bathymetry(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    if not path.lower().endswith(".csv"):
-        return spark.read.schema(schemas.BATHYMETRY).parquet(path), {}
-    parsed = materialize(uploads.parse_bathymetry_files(uploads.read_upload_folder(spark, path)))
-    return parsed, {"malformed_lines": uploads.malformed_lines(parsed)}
+def _forecaster(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[Forecaster, dict[str, DataFrame]]:
+    """The forecaster that the options describe, and reports on what its bathymetry lacks."""
+    sites = _table_or_pairs(spark, options.sites, schemas.SITES)
+    model_map = _table_or_pairs(spark, options.models, schemas.MODEL_MAP)
+    bathymetry, reports = None, {}
+    if options.bathymetry:
+        path = connect(spark, options.bathymetry)
+        if path.lower().endswith(".csv"):
+            files = uploads.read_upload_folder(spark, path)
+            bathymetry = materialize(uploads.parse_bathymetry_files(files))
+            reports["malformed_lines"] = uploads.malformed_lines(bathymetry)
+        else:
+            bathymetry = spark.read.schema(schemas.BATHYMETRY).parquet(path)
+        reports["sites_without_curve"] = sites_without_curve(bathymetry, sites)
+    project = Project(options.project_id)
+    return Forecaster(sites, model_map, bathymetry, project, _physics(options)), reports
 
 
 def _table_or_pairs(spark: SparkSession, values: Sequence[str], schema: StructType) -> DataFrame:
@@ -165,3 +217,9 @@ def _table_or_pairs(spark: SparkSession, values: Sequence[str], schema: StructTy
     pairs = dict(value.split("=", 1) for value in values)
     entries = F.create_map(*[F.lit(text) for pair in pairs.items() for text in pair])
     return spark.range(1).select(F.explode(entries).alias(*schema.names[:2])).to(schema)
+
+
+def _write_reports(reports: dict[str, DataFrame], folder: str) -> None:
+    for name, report in reports.items():
+        report.write.parquet(f"{folder}/{name}")
+    print(f"Reports are in {folder}")

@@ -1,4 +1,4 @@
-"""Strict reading of CSV text held in a column, and labels for depths.
+"""Strict reading of CSV text held in a column, and names of files and depths.
 
 Spark's CSV reader needs one column order for all files and guesses at sloppy values. Uploads
 differ in order from file to file and have to be judged line by line, hence these expressions.
@@ -54,6 +54,11 @@ def parse_field(field: Column, kind: DataType) -> Column:
     raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
 
 
+def percent_decoded(name: Column) -> Column:
+    """Undo the percent escapes in a path, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def depth_label(depth: Column) -> Column:
     """The wide-table name of a depth, in plain decimals: ``wtr_0``, ``wtr_0.5``, ``wtr_10``."""
     text = depth.cast("string")

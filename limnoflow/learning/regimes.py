@@ -109,8 +109,11 @@ def _start(points: DataFrame, count: int) -> np.ndarray:
     cells = sorted(points.groupBy(top, bottom).agg(F.count("*"), _mean_point()).collect())
     weights = np.array([cell[2] for cell in cells], dtype=float)
     means = np.array([cell[3] for cell in cells]).reshape(-1, _N_DEPTHS)
-    if len(means) <= count:
-        return means
+    return means if len(means) <= count else _weighted_kmeans(means, weights, count)
+
+
+def _weighted_kmeans(means: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Seeded k-means++ and Lloyd's algorithm on the cells of a histogram."""
 
     def squared_gaps(centres: np.ndarray) -> np.ndarray:
         return ((means[:, None] - centres) ** 2).sum(axis=2)
@@ -120,12 +123,14 @@ def _start(points: DataFrame, count: int) -> np.ndarray:
     while len(centres) < count:
         odds = weights * squared_gaps(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
-    owners = None
-    while not np.array_equal(owners, owners := squared_gaps(centres).argmin(axis=1)):
-        centres = np.array(
+    while True:
+        owners = squared_gaps(centres).argmin(axis=1)
+        moved = np.array(
             [np.average(means, axis=0, weights=weights * (owners == k)) for k in np.unique(owners)]
         )
-    return centres
+        if np.array_equal(moved, centres):
+            return centres
+        centres = moved
 
 
 def _mean_point() -> Column:

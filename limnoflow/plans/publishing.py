@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.jobs.repair import repair
 from limnoflow.operators.bathymetry import sites_without_curve
 from limnoflow.operators.ledger import checksums, slice_checksums
-from limnoflow.operators.submissions import format_published, union_metrics
+from limnoflow.operators.submissions import format_published
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS
 from limnoflow.schemas import LEDGER_PARTITION, RUN
@@ -117,7 +118,8 @@ def catch_up_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         call = scheduled.catch_up(seen, ledger, data.forecaster, day, data.output("submissions"))
         written.append(call.partitions().withColumn("day", F.lit(day)))
     keys = ["variable", *RUN]
-    last_call = union_metrics(*written).groupBy(*keys).agg(F.max("day").alias("published_on"))
+    calls = reduce(DataFrame.unionByName, written)
+    last_call = calls.groupBy(*keys).agg(F.max("day").alias("published_on"))
     return last_call.join(checksums(ledger.read(), keys), keys)
 
 

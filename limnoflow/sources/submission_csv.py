@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoflow.functions.text import NULL_TEXT
+from limnoflow.functions.text import NULL_TEXT, percent_decoded
 from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
@@ -90,7 +90,8 @@ def describe_submission_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     products = "|".join(product.name for product in PRODUCTS)
     name = F.regexp_extract("path", rf".*/((?:{products})-[^/]*\.csv)", 1)
-    return per_site.groupBy(_unescape(_unescape(name)).alias("file_name")).agg(
+    # An odd model name is escaped once in the file's name, and once more in its URL.
+    return per_site.groupBy(percent_decoded(percent_decoded(name)).alias("file_name")).agg(
         F.max("header").alias("header"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_na").alias("n_na"),
@@ -98,8 +99,3 @@ def describe_submission_files(spark: SparkSession, folder: str) -> DataFrame:
         F.min("first_time").alias("first_time"),
         F.coalesce(F.sum("abs_total"), F.lit(0.0)).alias("abs_total"),
     )
-
-
-def _unescape(name: Column) -> Column:
-    """Undo percent escapes. A model name gets them once as a file name and once more as a URL."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

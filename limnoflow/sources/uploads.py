@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from limnoflow.functions.arrays import let
-from limnoflow.functions.text import csv_fields, csv_lines, is_null_text, parse_field
+from limnoflow.functions.text import (
+    csv_fields,
+    csv_lines,
+    is_null_text,
+    parse_field,
+    percent_decoded,
+)
 from limnoflow.operators.joins import estimated_bytes
 from limnoflow.schemas import BATHYMETRY, SUBMISSION
 
@@ -21,13 +27,15 @@ _BLOCK = r"(?s).{1,65536}+[^\n]*+"
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The file at ``path``, or all files below it, as uploads named by their full path."""
+    """The file at ``path``, or all files below it, as uploads with their full ``path`` added."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    url = F.col("_metadata.file_path")
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.xxhash64(url).alias("file_id"),
+        percent_decoded(F.substring_index(url, "/", -1)).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("csv_text"),
+        url.alias("path"),
     )
 
 

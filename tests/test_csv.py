@@ -95,13 +95,13 @@ def test_fields_survive_a_round_trip_through_the_csv_module(spark):
 def test_bathymetry_is_read_from_a_folder_and_bad_lines_keep_their_text(spark, tmp_path):
     (tmp_path / "2024").mkdir()
     text = b'Basin,"z, m"\r\n ald ,0,1e3,NA,\r\nALD,deep,1,1,1\r\n'
-    (tmp_path / "2024" / "a.csv").write_bytes(text)
+    (tmp_path / "2024" / "a 1+.csv").write_bytes(text)
     (tmp_path / "b.csv").write_text("BIR,0,1,1,1\nBIR,-1,-999,2,3\n")
     parsed = uploads.parse_bathymetry_files(uploads.read_upload_folder(spark, str(tmp_path)))
     sound = parsed.where(~F.col("malformed")).select("reservoir", "sa_m2", "volume_layer_l")
     assert sorted(map(tuple, sound.collect())) == [(" ald ", 1000, None), ("BIR", -999, 2)]
     (bad,) = uploads.malformed_lines(parsed).collect()
-    assert bad.file_name.endswith("2024/a.csv") and bad.line == "ALD,deep,1,1,1"
+    assert (bad.file_name, bad.line) == ("a 1+.csv", "ALD,deep,1,1,1")
 
 
 def test_a_huge_run_is_written_in_parts_that_keep_each_series_whole(spark, tmp_path):

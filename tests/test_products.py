@@ -2,14 +2,25 @@
 
 import csv
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from limnoflow import Physics, Settings
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.plans import metrics, publishing
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, STABILITY, THERMOCLINE
-from tests.support import SUMMER, UNIFORM, curve, moment, profile, records, write_lakes
+from tests.support import (
+    SUMMER,
+    UNIFORM,
+    assert_same_rows,
+    curve,
+    moment,
+    profile,
+    records,
+    write_lakes,
+)
 
 
 def probabilities(spark, folder, archive, settings=Settings()):
@@ -114,6 +125,20 @@ def test_files_have_the_standard_layout_and_lakes_without_a_curve_are_reported(s
     assert records(reported) == [{"site_id": "birch", "reservoir": "BIR"}]
 
 
+def test_row_order_repeats_other_lakes_and_the_scale_of_areas_change_nothing(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    alone = Forecaster(
+        data.sites.where("site_id = 'alder'"),
+        data.model_map,
+        data.bathymetry.withColumn("sa_m2", F.col("sa_m2") * 1e6),
+    )
+    jumbled = alone.eligible(data.archive.union(data.archive).repartition(7))
+    for product in (PHYSICAL_METRICS, MIXED_BINARY):
+        together = data.forecaster.product(product, data.eligible).toArrow()
+        expected = together.filter(pc.field("site_id") == "alder")
+        assert_same_rows(alone.product(product, jumbled).toArrow(), expected)
+
+
 def test_stability_asks_for_bathymetry(spark, tmp_path):
     data = Dataset(spark, write_lakes(tmp_path, profile(SUMMER)))
     with pytest.raises(ValueError, match="bathymetry"):
