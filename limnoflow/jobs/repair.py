@@ -15,7 +15,7 @@ from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import LEDGER_SLICE, RUN
 from limnoflow.session import side_by_side
 from limnoflow.sources.folders import materialize
-from limnoflow.sources.partitioned import PartitionedTable, in_partitions
+from limnoflow.sources.partitioned import PartitionedTable, in_partitions, partitions_of
 
 
 def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster) -> DataFrame:
@@ -58,6 +58,6 @@ def _recompute(
         .select(*RUN, "site_id")
         .distinct()
     )
-    affected = archive.where(in_partitions(RUN, lake_runs.select(*RUN).distinct().collect()))
+    affected = archive.where(in_partitions(RUN, partitions_of(lake_runs, RUN)))
     inputs = join_lookup(forecaster.eligible(affected), lake_runs, lake_runs.columns, "left_semi")
     return join_lookup(forecaster.product(product, inputs), slices, LEDGER_SLICE, "left_semi")

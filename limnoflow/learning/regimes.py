@@ -23,6 +23,9 @@ _HISTOGRAM_STEP = 0.25
 _DECIMALS = 12
 _SAME_POINT = 1e-9
 
+# A model that has blown up is held to this many degrees, so that squared distances stay finite.
+_HUGE = 1e100
+
 
 @dataclass(frozen=True)
 class Regimes:
@@ -55,7 +58,8 @@ def profile_points(profiles: DataFrame) -> DataFrame:
         interpolate(depths, temperatures, top + (bottom - top) * step / (_N_DEPTHS - 1))
         for step in range(1, _N_DEPTHS - 1)
     ]
-    point = F.array(temperatures[0], *inner, F.element_at(temperatures, -1))
+    axes = [temperatures[0], *inner, F.element_at(temperatures, -1)]
+    point = F.array(*[F.greatest(F.least(axis, F.lit(_HUGE)), F.lit(-_HUGE)) for axis in axes])
     return profiles.where(F.size(depths) >= 2).select(*PROFILE, point.alias("point"))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 MAX_BROADCAST_OPTION = "spark.limnoflow.maxBroadcastBytes"
 
@@ -14,6 +14,10 @@ _MAX_BROADCAST_BYTES = 32 << 20
 _MIN_SALTS = 2
 _MAX_SALTS = 256
 
+# Depths and values stay out of the salt, so that the rows of a profile that were delivered together
+# can still be combined before the next shuffle.
+_LABEL_TYPES = (StringType, IntegralType, DateType, TimestampType)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: the stored size for files, and huge where it cannot tell."""
@@ -37,7 +41,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(on), how)
     affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * size)
     salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
-    scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*scalars), F.lit(salts)))
+    labels = [column.name for column in rows.schema if isinstance(column.dataType, _LABEL_TYPES)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*labels), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -21,7 +21,7 @@ from limnoflow.operators.readings import profiles
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import READING, RUN
 from limnoflow.settings import Project
-from limnoflow.sources.partitioned import in_partitions
+from limnoflow.sources.partitioned import in_partitions, partitions_of
 
 PRODUCT_RUN = ["product", *RUN]
 VARIABLE_SLICE = ["variable", *RUN, "site_id"]
@@ -123,7 +123,7 @@ def select_pending(
         .count()
         .where(F.col("count") == len(products))
     )
-    return rows.where(~in_partitions(RUN, finished.select(*RUN).collect()))
+    return rows.where(~in_partitions(RUN, partitions_of(finished, RUN)))
 
 
 def todays_runs(model_map: DataFrame, today: date) -> DataFrame:

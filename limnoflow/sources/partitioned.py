@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -67,17 +67,14 @@ class PartitionedTable:
         labels = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         rows = rows.fillna("", labels) if labels else rows
         for name, values in wanted.items():
-            rows = rows.where(F.col(name).isin(list(values)))
+            rows = rows.where(_as_text(name).isin(*map(str, values)))
         return rows.where(F.col(self.never_null).isNotNull()) if self.never_null else rows
 
     def read_partitions(self, keys: DataFrame) -> DataFrame:
-        """The rows of the partitions that ``keys`` fall in.
-
-        Only the partition names are collected, one per folder, as Spark's own listing does.
-        """
+        """The rows of the partitions that ``keys`` fall in."""
         if not Folder(self.spark, self.path).names():
             return no_rows(self.spark, self.schema)
-        partitions = keys.select(*self.partition_by).distinct().collect()
+        partitions = partitions_of(keys, self.partition_by)
         wanted = {name: {row[name] for row in partitions} for name in self.partition_by}
         return self.read(**wanted).where(in_partitions(self.partition_by, partitions))
 
@@ -156,10 +153,18 @@ def open_ledger(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.LEDGER, schemas.LEDGER_PARTITION)
 
 
-def in_partitions(columns: Sequence[str], partitions: Collection[Sequence[object]]) -> Column:
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """The partitions that ``rows`` fall in: one entry per folder, as in Spark's own listing."""
+    return rows.select(*columns).distinct().select(*map(_as_text, columns)).collect()
+
+
+def in_partitions(columns: Sequence[str], partitions: Collection[Row]) -> Column:
     """A test on partition columns alone, which lets Spark skip the other folders unread."""
-    names = ["\0".join(map(str, values)) for values in partitions]
-    return F.concat_ws("\0", *[F.col(name).cast("string") for name in columns]).isin(names)
+    return F.concat_ws("\0", *map(_as_text, columns)).isin(["\0".join(row) for row in partitions])
+
+
+def _as_text(name: str) -> Column:
+    return F.col(name).cast("string")
 
 
 def _pattern(values: Collection[object] | None) -> str:

@@ -163,6 +163,13 @@ def test_regimes_are_a_settled_clustering(spark, data_dir, tmp_path):
     assert np.allclose([row["centre"] for row in stored], centres)
 
 
+def test_a_member_that_has_blown_up_gets_a_regime_of_its_own(spark, tmp_path):
+    tops = [*range(4, 30, 3), 1e308]
+    archive = [row for n, top in enumerate(tops) for row in profile({0: top, 5: 4}, parameter=n)]
+    rows = records(fitting.profile_regimes(spark, write_lakes(tmp_path, archive)), "parameter")
+    assert {row["regime"] for row in rows[:-1]} == {1, 2, 3, 4, 5} and rows[-1]["regime"] == 6
+
+
 @pytest.mark.parametrize("n_distinct", [1, 4, 6, 9])
 def test_regimes_are_never_empty_and_ignore_partitioning(spark, n_distinct):
     shapes = [[10.1, 10.1 + number / 1000, 10.1, 10.1, 10.1] for number in range(n_distinct)]

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.ranking import fits_one_task, with_ranks
 from limnoflow.plans.dataset import Dataset
+from limnoflow.schemas import PROFILE
+
+
+def unmerged(spark):
+    """A session with the same broadcast limits that does not merge small shuffle partitions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if "broadcast" in key.lower():
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture
@@ -42,17 +53,21 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, cramped_spark, sampl
 
 
 def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large(cramped_spark):
-    session = cramped_spark.newSession()
-    for key, value in cramped_spark.conf.getAll.items():
-        if "broadcast" in key.lower():
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session = unmerged(cramped_spark)
     rows = session.range(40_000).withColumn("key", F.greatest(F.col("id") - 39_990, F.lit(0)))
     joined = join_lookup(rows, session.range(10).toDF("key"), ["key"])
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 40_000 and max(loads) < 40_000 / 3
 
 
+def test_salting_keeps_each_delivery_of_a_profile_in_one_task(cramped_spark, sample_dir):
+    session = unmerged(cramped_spark)
+    placed = Dataset(session, sample_dir).eligible.withColumn("task", F.spark_partition_id())
+    assert placed.select("task").distinct().count() > 1
+    deliveries = placed.groupBy(*PROFILE, "pub_datetime").agg(F.count_distinct("task").alias("n"))
+    assert deliveries.agg(F.max("n")).first()[0] == 1
+
+
 def test_ranks_across_tasks_equal_ranks_within_one(spark, cramped_spark):
     rows = spark.range(30_000).select(
         "id", F.least(F.col("id") % 30, F.lit(20)).alias("key"), (F.hash("id") % 50).alias("value")

@@ -1,6 +1,7 @@
 """Partitioned tables, Parquet readers, object store addresses and scratch folders."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,6 +61,14 @@ def test_partition_names_come_back_as_they_went_in(spark, tmp_path):
         assert [row.model_id for row in ledger.read_partitions(keys).collect()] == [name]
 
 
+def test_absurd_issue_dates_do_not_block_a_table(spark, tmp_path):
+    days = [date.min, date(1582, 10, 10), date.max]
+    rows = frame(spark, "published_forecasts", [ledger_row(reference_date=d) for d in days])
+    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger.create(rows)
+    assert sorted(row.reference_date for row in ledger.read_partitions(rows).collect()) == days
+
+
 def test_replacing_a_slice_keeps_its_neighbours_and_leaves_other_folders_alone(spark, tmp_path):
     ledger = open_ledger(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0), (1, "birch", 2.0), (2, "alder", 3.0)))
