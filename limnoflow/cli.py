@@ -50,7 +50,7 @@ def _catch_up(options: argparse.Namespace) -> None:
         products,
     )
     print(f"Files are in {delivery.folder}")
-    _write_reports({**reports, "runs": delivery.report}, f"{delivery.folder}-reports")
+    _write_reports(reports, delivery.report_folder)
     delivery.report.groupBy("product", "reason", "skipped").count().show(truncate=False)
 
 

@@ -1,7 +1,12 @@
-"""Helpers for the short sorted arrays that hold one water column."""
+"""Helpers for the short sorted arrays that hold one water column.
+
+Spark interprets array lambdas instead of compiling them, so the filters here first test, without
+one, whether there is anything to remove.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,12 +24,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def last_of_each(versions: Column, field: str) -> Column:
     """From a sorted array of structs, the last element for each value of the leading ``field``."""
-    return let(
+    last = let(
         versions,
         lambda rows: F.filter(
             rows, lambda row, i: ~row[field].eqNullSafe(F.get(rows, i + 1)[field])
         ),
     )
+    has_repeats = F.size(F.array_distinct(versions[field])) < F.size(versions)
+    return F.when(has_repeats, last).otherwise(versions)
+
+
+def with_value(rows: Column, field: str) -> Column:
+    """From an array of structs, those whose ``field``, a finite number, is not null."""
+    # A search that finds nothing gives null instead of false if it has passed over a null.
+    has_nulls = F.array_contains(rows[field], math.inf).isNull()
+    return F.when(has_nulls, F.filter(rows, lambda row: row[field].isNotNull())).otherwise(rows)
 
 
 def array_sum(values: Column) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators import runs
 from limnoflow.operators.submissions import Forecaster, union_metrics
-from limnoflow.products import PRODUCTS, Product
-from limnoflow.schemas import LEDGER_PARTITION, RUN
+from limnoflow.products import MIXED_BINARY, PRODUCTS, Product
+from limnoflow.schemas import RUN
 from limnoflow.session import side_by_side
-from limnoflow.sources.folders import materialize, unique_path
+from limnoflow.settings import Project
+from limnoflow.sources.folders import materialize, store, unique_path
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.submission_csv import write_submission_files
 
@@ -26,17 +27,24 @@ class Delivery:
 
     Attributes:
         folder: Where its CSV files are.
+        report_folder: Where its report is stored, under the name ``runs``.
         rows: The rows that it published, by product.
         report: One row per product and listed run, ``skipped`` if the run had no readings.
     """
 
     folder: str
+    report_folder: str
     rows: dict[Product, DataFrame]
     report: DataFrame
 
-    def partitions(self) -> DataFrame:
+    def partitions(self, project: Project) -> DataFrame:
         """The ledger partitions that the call replaced."""
-        return union_metrics(*self.rows.values()).select(*LEDGER_PARTITION).distinct()
+        return self.report.where(~F.col("skipped")).select(
+            F.lit(project.project_id).alias("project_id"),
+            F.lit(project.duration).alias("duration"),
+            runs.each_variable(),
+            *RUN,
+        )
 
 
 def catch_up(
@@ -50,10 +58,12 @@ def catch_up(
     """Compute the pending runs, write their CSV files, and replace their ledger partitions.
 
     The ledger is the only state. A late run is picked up by the next call, and a published run is
-    left alone unless it is today's. Each call writes into a new folder under ``outbox``, and does
-    so before it publishes, so a stop can repeat a file but never lose one. All products then
-    reach the ledger as one change, so no run is left with only some of its metrics. Rows are
-    stamped with the call's start, so a correction that arrives meanwhile shows them to be stale.
+    left alone unless it is today's. The pending runs' temperatures are read once for all products.
+
+    Each call writes into a new folder under ``outbox``, and does so before it publishes, so a stop
+    can repeat a file but never lose one. All products then reach the ledger as one change, so no
+    run is left with only some of its metrics. Rows are stamped with the call's start, so a
+    correction that arrives meanwhile shows them to be stale.
     """
     started = datetime.now(UTC)
     ledger.recover()
@@ -65,19 +75,29 @@ def catch_up(
     )
     done = runs.published_runs(markers, forecaster.model_map, project)
     done = materialize(done.select(*runs.PRODUCT_RUN))
+    pending = forecaster.eligible(runs.select_pending(archive, done, today, products))
+    summaries = materialize(forecaster.summarize(pending, products))
     folder = unique_path(outbox, today.isoformat())
 
     def deliver(product: Product) -> DataFrame:
-        pending = runs.select_pending(archive, done, today, [product])
-        made = materialize(forecaster.product(product, forecaster.eligible(pending)))
+        made = forecaster.product(product, runs.select_pending(summaries, done, today, [product]))
+        if product == MIXED_BINARY:
+            # The other product only relabels the summaries, so it is cheap to read repeatedly.
+            made = materialize(made)
         write_submission_files(made, product, folder)
         return made
 
     delivered = side_by_side(ledger.spark, *[partial(deliver, product) for product in products])
     rows = dict(zip(products, delivered, strict=True))
-    ledger.replace_partitions(union_metrics(*delivered).withColumn("pub_datetime", F.lit(started)))
+    stamped = union_metrics(*delivered).withColumn("pub_datetime", F.lit(started))
     reports = [_report(product, made, forecaster, today) for product, made in rows.items()]
-    return Delivery(folder, rows, reduce(DataFrame.unionByName, reports))
+    report_folder = f"{folder}-reports"
+    report, _ = side_by_side(
+        ledger.spark,
+        lambda: store(reduce(DataFrame.unionByName, reports), f"{report_folder}/runs"),
+        lambda: ledger.replace_partitions(stamped),
+    )
+    return Delivery(folder, report_folder, rows, report)
 
 
 def _report(product: Product, rows: DataFrame, forecaster: Forecaster, today: date) -> DataFrame:

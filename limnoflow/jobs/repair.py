@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from limnoflow.operators import runs
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.ledger import slice_checksums, slice_inventory
-from limnoflow.operators.submissions import Forecaster, union_metrics
-from limnoflow.products import PRODUCTS, Product
+from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import LEDGER_SLICE, RUN
 from limnoflow.session import side_by_side
 from limnoflow.sources.folders import materialize
@@ -40,24 +39,21 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
         .select(*LEDGER_SLICE, "reason", F.coalesce("n_rows", F.lit(0)).alias("n_before"))
     )
     slices = due.select(*LEDGER_SLICE)
-    fresh = union_metrics(*[_recompute(p, slices, archive, forecaster) for p in PRODUCTS])
+    fresh = _recompute(slices, archive, forecaster)
     ledger.replace_slices(fresh.withColumn("pub_datetime", F.lit(started)), slices)
     return due.join(slice_checksums(ledger.read_slices(slices)), LEDGER_SLICE).select(
         *runs.VARIABLE_SLICE, "reason", "n_before", F.col("n_rows").alias("n_after"), "abs_total"
     )
 
 
-def _recompute(
-    product: Product, slices: DataFrame, archive: DataFrame, forecaster: Forecaster
-) -> DataFrame:
-    """The product's rows for ``slices``, from the archive folders of just their runs."""
+def _recompute(slices: DataFrame, archive: DataFrame, forecaster: Forecaster) -> DataFrame:
+    """The rows of ``slices``, from the archive folders of just their runs."""
     lake_runs = materialize(
-        slices.where(F.col("variable").isin(*product.variables))
-        .withColumnRenamed("model_id", "submission_model_id")
+        slices.withColumnRenamed("model_id", "submission_model_id")
         .join(forecaster.model_map, "submission_model_id")
         .select(*RUN, "site_id")
         .distinct()
     )
     affected = archive.where(in_partitions(RUN, partitions_of(lake_runs, RUN)))
     inputs = join_lookup(forecaster.eligible(affected), lake_runs, lake_runs.columns, "left_semi")
-    return join_lookup(forecaster.product(product, inputs), slices, LEDGER_SLICE, "left_semi")
+    return join_lookup(forecaster.both_products(inputs), slices, LEDGER_SLICE, "left_semi")

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import count_less
+from limnoflow.functions.formulas import Formulas, with_formulas
 from limnoflow.operators.bathymetry import curve_points
 from limnoflow.operators.joins import join_lookup
 from limnoflow.settings import Physics
@@ -62,42 +64,14 @@ class Basins:
         Segments too thin to hold a slice are dropped, so a row is bounded by the lake's depth
         however densely it was sounded.
         """
-        step, depth, area = physics.grid_step, F.col("depth_m"), F.col("sa_m2")
-        upward = Window.partitionBy("reservoir").orderBy(depth.desc())
-        deeper = upward.rowsBetween(Window.unboundedPreceding, -1)
-        depth_above, area_above = F.lead(depth).over(upward), F.lead(area).over(upward)
-        at_bed = F.lag(depth).over(upward).isNull()
-        end = F.when(at_bed, _last_slice(depth, step)).otherwise(_slice_above(depth, step))
-        last, slope, n_slices = F.col("last"), F.col("slope"), F.col("n_slices")
-        own = _run_moments(n_slices, last, F.col("last_area"), slope, step)
-        below = Moments(*[F.sum(moment).over(deeper) for moment in Moments.named("own")])
-        segment = F.struct(last, "last_area", slope, *below.as_columns("below"))
-        totals = Moments(*[F.sum(moment) for moment in Moments.named("own")])
         shapes = (
-            curve_points(bathymetry)
-            .withColumns(
-                {
-                    "last": end,
-                    "n_slices": end - _slice_above(depth_above, step),
-                    "slope": F.coalesce((area - area_above) / (depth - depth_above), F.lit(0.0)),
-                }
-            )
-            .withColumn("last_area", area + slope * F.least(last * step - depth, F.lit(0.0)))
-            .withColumns(own.as_columns("own"))
-            .withColumns(below.as_columns("below"))
+            with_formulas(curve_points(bathymetry), _segment_formulas(physics.grid_step))
             .groupBy("reservoir")
-            .agg(
-                F.sort_array(F.collect_list(F.when(n_slices > 0, segment))).alias("segments"),
-                F.sort_array(F.collect_list(F.when(n_slices > 0, last))).alias("segment_ends"),
-                F.max(depth).alias("bed_depth"),
-                F.max_by(area, depth).alias("bed_area"),
-                F.max(F.when(depth == 0, area)).alias("surface_area"),
-                *[total.alias(name) for name, total in totals.as_columns("curve").items()],
-            )
+            .agg(*_shape())
             .where(F.col("surface_area") > 0)
         )
         lakes = sites.select("site_id", "reservoir")
-        return cls(shapes.join(lakes, "reservoir").drop("reservoir"), step)
+        return cls(shapes.join(lakes, "reservoir").drop("reservoir"), physics.grid_step)
 
     def attach(self, profiles: DataFrame) -> DataFrame:
         """Give each profile its lake's shape, and the moments of the whole lake as ``lake_*``.
@@ -105,21 +79,8 @@ class Basins:
         If the deepest reading lies below the curve, a last segment, the *pit*, narrows to area 0
         at that depth. Profiles of lakes without a usable curve get a null ``surface_area``.
         """
-        bed, deepest = F.col("bed_depth"), F.try_element_at("depths", F.lit(-1))
-        short_of_pit = F.least(F.col("pit_last") * self.step - deepest, F.lit(0.0))
-        lake = Moments.named("curve").plus(self._pit_moments(F.lit(-1.0)))
-        return (
-            join_lookup(profiles, self.shapes, ["site_id"], "left")
-            .withColumns(
-                {
-                    "bed_last": _last_slice(bed, self.step),
-                    "pit_last": _last_slice(deepest, self.step),
-                    "pit_slope": F.when(deepest > bed, F.col("bed_area") / (bed - deepest)),
-                }
-            )
-            .withColumn("pit_last_area", F.col("pit_slope") * short_of_pit)
-            .withColumns(lake.as_columns("lake"))
-        )
+        shaped = join_lookup(profiles, self.shapes, ["site_id"], "left")
+        return with_formulas(shaped, _pit_formulas(self.step))
 
     def describe(self, profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The body of water that each profile is summed over; null without a usable curve."""
@@ -134,35 +95,92 @@ class Basins:
             *keys, *[F.when(surface > 0, value).alias(name) for name, value in measures.items()]
         )
 
-    def with_moments_below(self, attached: DataFrame, depth: Column, prefix: str) -> DataFrame:
-        """Add the moments of the slices strictly below ``depth``, under the given ``prefix``."""
-        above, segment = F.col("_above"), F.col("_segment")
-        partial = _run_moments(
-            segment["last"] - above, segment["last"], segment.last_area, segment.slope, self.step
-        )
-        moments = partial.plus(Moments.named("_segment.below")).plus(self._pit_moments(above))
-        return (
-            attached.withColumn("_above", self.slice_above(depth))
-            .withColumn("_segment", F.get("segments", count_less(F.col("segment_ends"), above)))
-            .withColumns(moments.as_columns(prefix))
-            .drop("_above", "_segment")
-        )
-
-    def slice_above(self, depth: Column) -> Column:
-        """The number of the deepest slice that is not below ``depth``, or -1 if all are."""
-        return _slice_above(depth, self.step)
-
-    def _pit_moments(self, above: Column) -> Moments:
-        last = F.col("pit_last")
-        n_slices = F.greatest(last - F.greatest(above, F.col("bed_last")), F.lit(0.0))
-        return _run_moments(n_slices, last, F.col("pit_last_area"), F.col("pit_slope"), self.step)
+    def with_moments_below(self, attached: DataFrame, depth: str, prefix: str) -> DataFrame:
+        """Add the moments of the slices strictly below the column ``depth``, under ``prefix``."""
+        formulas = _below_formulas(depth, prefix, self.step)
+        return with_formulas(attached, formulas).drop("_above", "_segment")
 
 
-def _slice_above(depth: Column, step: float) -> Column:
+def slice_above(depth: Column, step: float) -> Column:
+    """The number of the deepest slice that is not below ``depth``, or -1 if all are."""
     nearest = F.rint(depth / step)
     return F.greatest(nearest - (nearest * step > depth).cast("double"), F.lit(-1.0))
 
 
+@cache
+def _segment_formulas(step: float) -> Formulas:
+    """For each curve point, the segment that ends there and the moments in and below it."""
+    depth, area = F.col("depth_m"), F.col("sa_m2")
+    upward = Window.partitionBy("reservoir").orderBy(depth.desc())
+    deeper = upward.rowsBetween(Window.unboundedPreceding, -1)
+    depth_above, area_above = F.lead(depth).over(upward), F.lead(area).over(upward)
+    at_bed = F.lag(depth).over(upward).isNull()
+    end = F.when(at_bed, _last_slice(depth, step)).otherwise(slice_above(depth, step))
+    last, slope = F.col("last"), F.col("slope")
+    own = _run_moments(F.col("n_slices"), last, F.col("last_area"), slope, step)
+    below = Moments(*[F.sum(moment).over(deeper) for moment in Moments.named("own")])
+    return (
+        {
+            "last": end,
+            "n_slices": end - slice_above(depth_above, step),
+            "slope": F.coalesce((area - area_above) / (depth - depth_above), F.lit(0.0)),
+        },
+        {"last_area": area + slope * F.least(last * step - depth, F.lit(0.0))},
+        own.as_columns("own"),
+        below.as_columns("below"),
+    )
+
+
+@cache
+def _shape() -> Sequence[Column]:
+    """The aggregates that turn a curve's segments into its one row."""
+    depth, area, has_slices = F.col("depth_m"), F.col("sa_m2"), F.col("n_slices") > 0
+    segment = F.struct("last", "last_area", "slope", *Moments.named("below"))
+    totals = Moments(*[F.sum(moment) for moment in Moments.named("own")])
+    return (
+        F.sort_array(F.collect_list(F.when(has_slices, segment))).alias("segments"),
+        F.sort_array(F.collect_list(F.when(has_slices, F.col("last")))).alias("segment_ends"),
+        F.max(depth).alias("bed_depth"),
+        F.max_by(area, depth).alias("bed_area"),
+        F.max(F.when(depth == 0, area)).alias("surface_area"),
+        *[total.alias(name) for name, total in totals.as_columns("curve").items()],
+    )
+
+
+@cache
+def _pit_formulas(step: float) -> Formulas:
+    bed, deepest = F.col("bed_depth"), F.try_element_at("depths", F.lit(-1))
+    short_of_pit = F.least(F.col("pit_last") * step - deepest, F.lit(0.0))
+    return (
+        {
+            "bed_last": _last_slice(bed, step),
+            "pit_last": _last_slice(deepest, step),
+            "pit_slope": F.when(deepest > bed, F.col("bed_area") / (bed - deepest)),
+        },
+        {"pit_last_area": F.col("pit_slope") * short_of_pit},
+        Moments.named("curve").plus(_pit_moments(F.lit(-1.0), step)).as_columns("lake"),
+    )
+
+
+@cache
+def _below_formulas(depth: str, prefix: str, step: float) -> Formulas:
+    above, segment = F.col("_above"), F.col("_segment")
+    last = segment["last"]
+    partial = _run_moments(last - above, last, segment.last_area, segment.slope, step)
+    moments = partial.plus(Moments.named("_segment.below")).plus(_pit_moments(above, step))
+    return (
+        {"_above": slice_above(F.col(depth), step)},
+        {"_segment": F.get("segments", count_less(F.col("segment_ends"), above))},
+        moments.as_columns(prefix),
+    )
+
+
+def _pit_moments(above: Column, step: float) -> Moments:
+    last = F.col("pit_last")
+    n_slices = F.greatest(last - F.greatest(above, F.col("bed_last")), F.lit(0.0))
+    return _run_moments(n_slices, last, F.col("pit_last_area"), F.col("pit_slope"), step)
+
+
 def _last_slice(depth: Column, step: float) -> Column:
     return F.floor(depth / step + _ON_GRID).cast("double")
 

@@ -24,21 +24,39 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task can hold all ``rows``, by ``spark.limnoflow.maxBroadcastBytes``."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_OPTION, str(_MAX_BROADCAST_BYTES)))
+    return estimated_bytes(rows) <= limit
+
+
+def keep_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose text ``column`` holds a value that ``listing`` has in it too.
+
+    Spark looks up a number several times faster than a text, so a small listing is matched by
+    hash. The texts are then compared as a range, which keeps them out of the join key.
+    """
+    names = listing.select(column)
+    if not is_small(names):
+        return join_lookup(rows, names, [column], "left_semi")
+    name, listed = F.col(column), F.col("_listed")
+    same = (F.xxhash64(name) == F.xxhash64(listed)) & name.between(listed, listed)
+    return rows.join(F.broadcast(names.toDF("_listed")), same, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
-    The lookup is broadcast only if its size is within ``spark.limnoflow.maxBroadcastBytes``.
-    Beyond that the join is salted, with as many copies of the lookup as stay small beside
-    ``rows``. This spreads a hot key over several tasks. It also keeps later groupings from reusing
-    the partitioning by that key, which would both inherit the skew and stop adaptive execution
-    from splitting the join further.
+    The lookup is broadcast only if it :func:`is_small`. Otherwise the join is salted, with as many
+    copies of the lookup as stay small beside ``rows``. This spreads a hot key over several tasks.
+    It also keeps later groupings from reusing the partitioning by that key, which would both
+    inherit the skew and stop adaptive execution from splitting the join further.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_OPTION, str(_MAX_BROADCAST_BYTES)))
-    size = max(estimated_bytes(lookup), 1)
-    if size <= limit:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    size = max(estimated_bytes(lookup), 1)
     affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * size)
     salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
     labels = [column.name for column in rows.schema if isinstance(column.dataType, _LABEL_TYPES)]

@@ -7,6 +7,7 @@ chosen per time, so a time that lacks one of them is unknown rather than judged
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def profile_ends(eligible: DataFrame) -> DataFrame:
     )
 
 
+def metrics_and_ends(
+    profiles: DataFrame, basins: Basins, physics: Physics = Physics()
+) -> DataFrame:
+    """Each profile's stability and thermocline, beside the columns of :func:`profile_ends`."""
+    top, bottom = F.element_at("levels", 1), F.element_at("levels", -1)
+    ends = {
+        "top_depth": top.depth_m,
+        "top_temperature": top.prediction,
+        "bottom_depth": bottom.depth_m,
+        "bottom_temperature": bottom.prediction,
+    }
+    return profile_metrics(profiles.withColumns(ends), basins, physics, keep=list(ends))
+
+
 def boundary_readings(eligible: DataFrame) -> DataFrame:
     """The current readings at their member's top or bottom, labelled by ``location``."""
     ends = [
@@ -67,18 +82,12 @@ def member_times(ends: DataFrame, *also: Column) -> DataFrame:
     ``at_boundary`` is false for times that have a reading at neither depth. Any aggregates in
     ``also`` are taken over the one or two profiles of that time.
     """
-
-    def density(end: str) -> Column:
-        reached = F.col(f"at_{end}")
-        temperature = F.max(F.when(reached, F.col(f"{end}_temperature")))
-        return F.when(F.count_if(reached) == 1, water_density(temperature))
-
     return (
         _mark_boundaries(ends)
         .groupBy(*MEMBER_TIME)
         .agg(
-            density("top").alias("top_density"),
-            density("bottom").alias("bottom_density"),
+            _density_at("top").alias("top_density"),
+            _density_at("bottom").alias("bottom_density"),
             F.bool_or(F.col("at_top") | F.col("at_bottom")).alias("at_boundary"),
             F.count("*").alias("n_variables"),
             *also,
@@ -216,14 +225,7 @@ def metric_consistency(
     profiles: DataFrame, basins: Basins, physics: Physics = Physics()
 ) -> DataFrame:
     """Cross-tabulate the mixed flag with the thermocline and stability of the same profiles."""
-    top, bottom = F.element_at("levels", 1), F.element_at("levels", -1)
-    ends = {
-        "top_depth": top.depth_m,
-        "top_temperature": top.prediction,
-        "bottom_depth": bottom.depth_m,
-        "bottom_temperature": bottom.prediction,
-    }
-    metrics = profile_metrics(profiles.withColumns(ends), basins, physics, keep=list(ends))
+    metrics = metrics_and_ends(profiles, basins, physics)
     both = F.collect_list(F.struct("stability", "thermocline_m")).alias("metrics")
     mixed = is_mixed(F.col("bottom_density") - F.col("top_density"), physics.density_cutoff)
     state = F.when(mixed == 1, "mixed").when(mixed == 0, "stratified").otherwise("unknown")
@@ -244,6 +246,13 @@ def metric_consistency(
     )
 
 
+@cache
+def _density_at(end: str) -> Column:
+    reached = F.col(f"at_{end}")
+    temperature = F.max(F.when(reached, F.col(f"{end}_temperature")))
+    return F.when(F.count_if(reached) == 1, water_density(temperature))
+
+
 def _mark_boundaries(ends: DataFrame) -> DataFrame:
     member = Window.partitionBy(*MEMBER)
     return ends.withColumns(

@@ -11,14 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from limnoflow.functions.arrays import last_of_each
+from limnoflow.functions.arrays import last_of_each, with_value
 from limnoflow.functions.dates import add_hours
 from limnoflow.functions.numeric import all_present, finite, is_finite
-from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.joins import is_small, join_lookup, keep_listed
+from limnoflow.operators.ranking import max_group_rows
 from limnoflow.schemas import DAILY_MEAN_TEMPERATURE, PROFILE, READING, TEMPERATURE_VARIABLES
+from limnoflow.sources.folders import materialize
 
 VERSION = ["pub_datetime", "prediction"]
 
+# How many rows of a group at the size limit a spot check of group sizes expects to see. The
+# chance that it sees under a third of them, and so overlooks the group, is below one in a million.
+_SIGHTINGS = 48
+
 
 def is_temperature() -> Column:
     """Whether an archive row holds water temperature, under either of its names."""
@@ -44,8 +50,7 @@ def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) ->
         finite(F.col("prediction")).alias("prediction"),
         "pub_datetime",
     )
-    rows = join_lookup(rows, model_map.select("model_id"), ["model_id"], "left_semi")
-    rows = join_lookup(rows, sites.select("site_id"), ["site_id"], "left_semi")
+    rows = keep_listed(keep_listed(rows, model_map, "model_id"), sites, "site_id")
     return rows.select(*READING, "prediction", "pub_datetime")
 
 
@@ -66,20 +71,42 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame
     )
 
 
+def resolve_crowded(eligible: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same readings, made safe to gather by ``keys`` however often some of them were revised.
+
+    Groups with more versions than a task should hold are found by a spot check. Only they take
+    the extra shuffle that picks each reading's winner first, so no result depends on what the
+    check finds. A table that is small as a whole needs no check.
+    """
+    if is_small(eligible):
+        return eligible
+    limit = max_group_rows(eligible.sparkSession)
+    share = min(_SIGHTINGS / limit, 1.0)
+    # Unlike a random number, a hash lets Spark make this test before it joins anything.
+    sighted = F.abs(F.xxhash64("parameter", "depth_m", *VERSION) / 2.0**63) <= share
+    sightings = eligible.where(sighted).groupBy(*keys).count()
+    crowded = sightings.where(F.col("count") >= share * limit / 3).select(*keys)
+    if crowded.isEmpty():
+        return eligible
+    crowded = materialize(crowded)
+    resolved = latest_versions(join_lookup(eligible, crowded, keys, "left_semi"))
+    return resolved.unionByName(join_lookup(eligible, crowded, keys, "left_anti"))
+
+
 def profiles(eligible: DataFrame) -> DataFrame:
     """One row per profile, with its current readings as arrays in order of depth.
 
     ``levels`` has every reading, null ones too; ``depths`` and ``temperatures`` have those with a
     value. Gathering profiles before the shuffle sends the long key once instead of once per
     depth, and drops exact repeats where they are read. A row is only ever one water column,
-    however many members, runs or copies a lake has.
+    however many members, runs, copies or revisions a lake has.
     """
     versions = F.sort_array(F.collect_set(F.struct("depth_m", *VERSION)))
-    measured = F.filter("levels", lambda level: level.prediction.isNotNull())
     return (
-        group_by_lake(eligible, PROFILE)
-        .agg(last_of_each(versions, "depth_m").alias("levels"))
-        .withColumn("measured", measured)
+        group_by_lake(resolve_crowded(eligible, PROFILE), PROFILE)
+        .agg(versions.alias("versions"))
+        .withColumn("levels", last_of_each(F.col("versions"), "depth_m"))
+        .withColumn("measured", with_value(F.col("levels"), "prediction"))
         .select(
             *PROFILE,
             "levels",

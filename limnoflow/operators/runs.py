@@ -166,6 +166,12 @@ def reason_listed(today: date) -> Column:
     return F.when(F.col("reference_date") == today, "today").otherwise("missing")
 
 
+def each_variable() -> Column:
+    """Repeats a row for each ``variable`` of the ``product`` that it names."""
+    variables = [F.when(F.col("product") == p.name, F.lit(list(p.variables))) for p in PRODUCTS]
+    return F.explode(F.coalesce(*variables)).alias("variable")
+
+
 def calendar_gaps(eligible: DataFrame) -> DataFrame:
     """The stretches of days without a forecast between two issue dates of a model and lake."""
     series = Window.partitionBy("site_id", "model_id").orderBy("reference_date")
@@ -255,8 +261,7 @@ def _per_product(runs: DataFrame) -> DataFrame:
 
 
 def _per_variable(sites: DataFrame) -> DataFrame:
-    variables = [F.when(F.col("product") == p.name, F.lit(list(p.variables))) for p in PRODUCTS]
-    return sites.select(F.explode(F.coalesce(*variables)).alias("variable"), *RUN, "site_id")
+    return sites.select(each_variable(), *RUN, "site_id")
 
 
 def _as_published(rows: DataFrame) -> DataFrame:

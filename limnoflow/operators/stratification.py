@@ -7,29 +7,32 @@ Every function takes profiles as rows with a ``site_id`` and the arrays ``depths
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import let
+from limnoflow.functions.formulas import Formulas, with_formulas
 from limnoflow.functions.physics import (
     GRAVITY,
     thermocline_depth,
     thermocline_depths,
     water_density,
 )
-from limnoflow.operators.basins import Basins, Moments
+from limnoflow.operators.basins import Basins, Moments, slice_above
 from limnoflow.schemas import PROFILE
 from limnoflow.settings import Physics
 
 _ROUNDING_NOISE = 1e-9
 _LEAST_LAYER_AREA = 1e-6
 
+Quantity = Callable[[Column], Column]
+
 
 def with_thermocline(profiles: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Add ``thermocline_m`` to each profile."""
-    depth = thermocline_depth(F.col("depths"), F.col("temperatures"), physics)
-    return profiles.withColumn("thermocline_m", depth)
+    return profiles.withColumn("thermocline_m", _thermocline(physics))
 
 
 def stability(
@@ -42,14 +45,8 @@ def stability(
     without a reading or a usable curve.
     """
     rows = _bends(basins.attach(profiles), basins, water_density)
-    rows = basins.with_moments_below(rows, F.col("depth"), "below")
-    below, lake = Moments.named("below"), Moments.named("lake")
-    centre = F.try_divide(lake.first, lake.area)
-    leverage = _share(below.first - centre * below.area, below.second - centre * below.first)
-    joules = F.sum(leverage * (GRAVITY * basins.step) / F.col("surface_area"))
     return rows.groupBy(*keys).agg(
-        F.when(F.abs(joules) < _ROUNDING_NOISE, 0.0).otherwise(joules).alias("stability"),
-        *[F.max(name).alias(name) for name in keep],
+        _mixing_work(basins.step).alias("stability"), *[F.max(name).alias(name) for name in keep]
     )
 
 
@@ -68,16 +65,14 @@ def layer_temperatures(
     profiles: DataFrame, basins: Basins, physics: Physics = Physics(), keys: Sequence[str] = PROFILE
 ) -> DataFrame:
     """Volume-weighted temperature above and below the thermocline, for profiles that have one."""
-    split = F.col("thermocline_m") + _ROUNDING_NOISE
-    rows = basins.with_moments_below(
-        basins.attach(with_thermocline(profiles, physics)), split, "lower"
-    )
-    rows = _bends(rows, basins, lambda temperature: temperature)
-    rows = basins.with_moments_below(rows, F.col("depth"), "below")
+    rows = basins.attach(with_thermocline(profiles, physics))
+    rows = rows.withColumn("boundary", F.col("thermocline_m") + _ROUNDING_NOISE)
+    rows = _bends(basins.with_moments_below(rows, "boundary", "lower"), basins, _temperature)
     lake, lower, below = (Moments.named(prefix) for prefix in ("lake", "lower", "below"))
 
     in_lake = _share(below.area, below.first)
-    in_lower = F.when(F.col("depth") > split, in_lake).otherwise(_share(lower.area, lower.first))
+    is_lower = F.col("depth") > F.col("boundary")
+    in_lower = F.when(is_lower, in_lake).otherwise(_share(lower.area, lower.first))
     sums = rows.groupBy(*keys).agg(
         F.max(F.when(F.col("surface_area").isNotNull(), F.col("thermocline_m"))).alias("split"),
         F.max(F.get("temperatures", 0)).alias("top"),
@@ -173,37 +168,60 @@ def stability_change(profiles: DataFrame, old: Basins, new: Basins) -> DataFrame
     )
 
 
-def _bends(attached: DataFrame, basins: Basins, quantity: Callable[[Column], Column]) -> DataFrame:
+@cache
+def _thermocline(physics: Physics) -> Column:
+    return thermocline_depth(F.col("depths"), F.col("temperatures"), physics)
+
+
+@cache
+def _mixing_work(step: float) -> Column:
+    """An aggregate over the bends of a density profile that gives its stability."""
+    below, lake = Moments.named("below"), Moments.named("lake")
+    centre = F.try_divide(lake.first, lake.area)
+    leverage = _share(below.first - centre * below.area, below.second - centre * below.first)
+    joules = F.sum(leverage * (GRAVITY * step) / F.col("surface_area"))
+    return F.when(F.abs(joules) < _ROUNDING_NOISE, 0.0).otherwise(joules)
+
+
+def _temperature(temperature: Column) -> Column:
+    return temperature
+
+
+def _bends(attached: DataFrame, basins: Basins, quantity: Quantity) -> DataFrame:
     """One row per reading, saying what it adds to ``quantity`` at every slice below its ``depth``.
 
     A piecewise linear profile is its top value plus, for each reading above depth ``x``,
     ``jump + bend * (x - depth)``, where ``bend`` is the change of slope at the reading. A layer
     thinner than a slice could be too steep to sum accurately. It holds one slice at most, so it
     becomes two jumps instead: to that slice's value at its top, and the rest at its bottom.
-    Profiles without readings keep one row, with a null ``depth``.
+    Each row has the moments ``below`` it. Profiles without readings keep one, of null ``depth``.
     """
+    rows = attached.select("*", F.posexplode_outer("depths").alias("level", "depth"))
+    rows = with_formulas(rows, _bend_formulas(quantity, basins.step))
+    return basins.with_moments_below(rows, "depth", "below")
+
+
+@cache
+def _bend_formulas(quantity: Quantity, step: float) -> Formulas:
     level, zero = F.col("level"), F.lit(0.0)
     above, here, below = F.get("depths", level - 1), F.col("depth"), F.get("depths", level + 1)
     rise_in, rise_out = F.col("value") - F.col("value_above"), F.col("value_below") - F.col("value")
 
     def slope(rise: Column, top: Column, bottom: Column) -> Column:
-        return F.when(bottom - top >= basins.step, rise / (bottom - top)).otherwise(zero)
+        return F.when(bottom - top >= step, rise / (bottom - top)).otherwise(zero)
 
     def way_to_slice(top: Column, bottom: Column) -> Column:
-        first = F.least((basins.slice_above(top) + 1.0) * basins.step, bottom)
-        return F.when(bottom - top < basins.step, (first - top) / (bottom - top))
+        first = F.least((slice_above(top, step) + 1.0) * step, bottom)
+        return F.when(bottom - top < step, (first - top) / (bottom - top))
 
     jumps = rise_in * (1.0 - way_to_slice(above, here)), rise_out * way_to_slice(here, below)
     offsets = {"value_above": -1, "value": 0, "value_below": 1}
     return (
-        attached.select("*", F.posexplode_outer("depths").alias("level", "depth"))
-        .withColumns({n: quantity(F.get("temperatures", level + i)) for n, i in offsets.items()})
-        .withColumns(
-            {
-                "bend": slope(rise_out, here, below) - slope(rise_in, above, here),
-                "jump": F.coalesce(jumps[0], zero) + F.coalesce(jumps[1], zero),
-            }
-        )
+        {name: quantity(F.get("temperatures", level + i)) for name, i in offsets.items()},
+        {
+            "bend": slope(rise_out, here, below) - slope(rise_in, above, here),
+            "jump": F.coalesce(jumps[0], zero) + F.coalesce(jumps[1], zero),
+        },
     )
 
 

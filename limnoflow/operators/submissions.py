@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -16,12 +17,14 @@ from limnoflow.products import (
     MIXED_BINARY,
     PHYSICAL_METRICS,
     PROBABILITY,
+    PRODUCTS,
     STABILITY,
     THERMOCLINE,
     Product,
 )
 from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER
 from limnoflow.settings import Physics, Project
+from limnoflow.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -47,9 +50,33 @@ class Forecaster:
 
     def physical_metrics(self, eligible: DataFrame) -> DataFrame:
         """Stability and thermocline depth for every member and time, at the aligned time."""
+        return self.product(PHYSICAL_METRICS, self.summarize(eligible, [PHYSICAL_METRICS]))
+
+    def mixing_probability(self, eligible: DataFrame) -> DataFrame:
+        """The probability that each lake is mixed, at the time as archived."""
+        return self.product(MIXED_BINARY, self.summarize(eligible, [MIXED_BINARY]))
+
+    def both_products(self, eligible: DataFrame) -> DataFrame:
+        """All three metrics in one table, from a single pass over ``eligible``."""
+        summaries = materialize(self.summarize(eligible, PRODUCTS))
+        return union_metrics(*[self.product(product, summaries) for product in PRODUCTS])
+
+    def summarize(self, eligible: DataFrame, products: Collection[Product]) -> DataFrame:
+        """One narrow row per profile, with all that ``products`` need to know of its readings."""
+        if PHYSICAL_METRICS not in products:
+            return mixing.profile_ends(eligible)
         profiles = readings.profiles(eligible)
-        metrics = stratification.profile_metrics(profiles, self.basins, self.physics)
-        return format_ensemble(unpivot_metrics(self.as_published(metrics)), self.project)
+        if MIXED_BINARY not in products:
+            return stratification.profile_metrics(profiles, self.basins, self.physics)
+        return mixing.metrics_and_ends(profiles, self.basins, self.physics)
+
+    def product(self, product: Product, summaries: DataFrame) -> DataFrame:
+        """The submission rows of either product, from the result of :meth:`summarize`."""
+        if product == PHYSICAL_METRICS:
+            return format_ensemble(unpivot_metrics(self.as_published(summaries)), self.project)
+        flags = mixing.mixed_flags(mixing.member_times(summaries), self.physics)
+        probabilities = mixing.ensemble_probability(flags)
+        return format_bernoulli(map_model_ids(probabilities, self.model_map), self.project)
 
     def as_published(self, profiles: DataFrame) -> DataFrame:
         """Give profile rows the model name and the time that their metrics are published under."""
@@ -57,17 +84,6 @@ class Forecaster:
         named = map_model_ids(aligned, self.model_map)
         return named.withColumnRenamed("variable", "source_variable")
 
-    def mixing_probability(self, eligible: DataFrame) -> DataFrame:
-        """The probability that each lake is mixed, at the time as archived."""
-        flags = mixing.mixed_flags(mixing.member_times(mixing.profile_ends(eligible)), self.physics)
-        probabilities = mixing.ensemble_probability(flags)
-        return format_bernoulli(map_model_ids(probabilities, self.model_map), self.project)
-
-    def product(self, product: Product, eligible: DataFrame) -> DataFrame:
-        """The submission rows of either product."""
-        derive = {PHYSICAL_METRICS: self.physical_metrics, MIXED_BINARY: self.mixing_probability}
-        return derive[product](eligible)
-
 
 def map_model_ids(rows: DataFrame, model_map: DataFrame) -> DataFrame:
     """Replace archive model names by published ones, and drop models that have none."""

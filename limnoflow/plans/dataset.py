@@ -14,8 +14,9 @@ from limnoflow.operators.ranking import fits_one_task
 from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import TABLES
+from limnoflow.session import tune
 from limnoflow.settings import Settings
-from limnoflow.sources.folders import shared_root
+from limnoflow.sources.folders import shared_root, store
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.partitioned import PartitionedTable, open_ledger
 from limnoflow.streaming.runner import read_stream
@@ -26,11 +27,11 @@ log = logging.getLogger(__name__)
 class Dataset:
     """A folder with one ``<table>.parquet`` file or folder per input table.
 
-    Everything here is a lazy DataFrame, so a query reads only the tables that it uses.
+    Each step is set up on first use, so a query reads only the tables that it needs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> None:
-        self.spark = spark
+        self.spark = tune(spark)
         self.settings = settings
         self.physics = settings.physics
         self.project = settings.project
@@ -59,8 +60,7 @@ class Dataset:
         """Write ``rows`` as the output ``name``, which must be new, and read them from there."""
         path = self.output(name)
         if not partition_by:
-            rows.write.parquet(path)
-            return self.spark.read.schema(rows.schema).parquet(path)
+            return store(rows, path)
         table = PartitionedTable(self.spark, path, rows.schema.toNullable(), partition_by)
         table.create(rows)
         return table.read()
@@ -137,6 +137,11 @@ class Dataset:
         """The mixing probability submissions of all runs."""
         return self.mixing_forecaster.mixing_probability(self.eligible)
 
+    @cached_property
+    def submissions(self) -> DataFrame:
+        """Both products of all runs, from one pass over the archive."""
+        return self.forecaster.both_products(self.eligible)
+
     @cached_property
     def published_runs(self) -> DataFrame:
         """The runs that count as published, per product."""

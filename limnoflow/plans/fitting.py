@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from limnoflow.learning import blending, imputation, intervals, probability, regimes, temperature
 from limnoflow.operators import readings, stratification
-from limnoflow.operators.submissions import map_model_ids, union_metrics
+from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
-from limnoflow.products import PRODUCTS
 from limnoflow.schemas import PROFILE
 from limnoflow.settings import DEFAULTS, Settings
 from limnoflow.sources.folders import materialize
@@ -54,8 +53,7 @@ def calibrated_profile_ensembles(
         data.store("corrections", temperature.fit_spread(pairs, lines)),
         data.store("depth_offsets", temperature.fit_offsets(pairs, lines)),
     )
-    members = data.store("calibrated_readings", calibrated)
-    return union_metrics(*[data.forecaster.product(product, members) for product in PRODUCTS])
+    return data.forecaster.both_products(data.store("calibrated_readings", calibrated))
 
 
 def mixing_calibration(

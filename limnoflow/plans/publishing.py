@@ -67,7 +67,6 @@ def physical_metrics_catch_up(
         data.output("submissions"),
         [PHYSICAL_METRICS],
     )
-    data.store("run_report", delivery.report)
     return delivery.rows[PHYSICAL_METRICS]
 
 
@@ -84,7 +83,6 @@ def mixing_probability_catch_up(
         data.output("submissions"),
         [MIXED_BINARY],
     )
-    data.store("run_report", delivery.report)
     return delivery.rows[MIXED_BINARY]
 
 
@@ -95,8 +93,7 @@ def catch_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     delivery = scheduled.catch_up(
         data.archive, ledger, data.forecaster, settings.today, data.output("submissions")
     )
-    data.store("run_report", delivery.report)
-    rewritten = delivery.partitions().withColumn("rewritten", F.lit(True))
+    rewritten = delivery.partitions(data.project).withColumn("rewritten", F.lit(True))
     return (
         checksums(ledger.read(), LEDGER_PARTITION)
         .join(rewritten, LEDGER_PARTITION, "left")
@@ -116,7 +113,7 @@ def catch_up_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     for day in (settings.today - timedelta(days=2), settings.today):
         seen = data.archive.where(is_before(F.col("pub_datetime"), day + timedelta(days=1)))
         call = scheduled.catch_up(seen, ledger, data.forecaster, day, data.output("submissions"))
-        written.append(call.partitions().withColumn("day", F.lit(day)))
+        written.append(call.partitions(data.project).withColumn("day", F.lit(day)))
     keys = ["variable", *RUN]
     calls = reduce(DataFrame.unionByName, written)
     last_call = calls.groupBy(*keys).agg(F.max("day").alias("published_on"))

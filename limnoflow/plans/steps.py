@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnoflow.operators import mixing, readings, reshape, runs, submissions
+from limnoflow.operators import mixing, readings, reshape, runs
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE
 from limnoflow.settings import DEFAULTS, Settings
@@ -78,6 +78,5 @@ def ensemble_probability(
 
 
 def union_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All three metrics of all runs in one submission table, without writing any file."""
-    data = Dataset(spark, data_dir, settings)
-    return submissions.union_metrics(data.physical_metrics, data.mixing_probability)
+    """All three metrics of all runs in one submission table, without writing any CSV file."""
+    return Dataset(spark, data_dir, settings).submissions

@@ -14,13 +14,16 @@ from pyspark.sql import SparkSession
 
 # No result depends on these. They write standard time stamps, split well-compressed files over
 # more tasks, let the steps of a job share compiled code, and make plans quicker to build.
+_RUNTIME_OPTIONS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 _OPTIONS = {
+    **_RUNTIME_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,6 +39,14 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere the options that its owner has left unset."""
+    for key, value in _RUNTIME_OPTIONS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 @contextmanager
 def default_option(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Set a tuning option until the last such block ends, unless the caller has set it."""

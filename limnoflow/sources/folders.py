@@ -20,6 +20,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._locate().getFileSystem(configuration)
 
+    def exists(self) -> bool:
+        """Whether the folder itself exists."""
+        return self._fs.exists(self._locate())
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this relative name exists."""
         return self._fs.exists(self._locate(name))
@@ -36,7 +40,7 @@ class Folder:
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
     def touch(self, name: str) -> None:
-        """Create an empty file."""
+        """Create an empty file, unless there is one of this name."""
         self._fs.createNewFile(self._locate(name))
 
     def rename(self, name: str, new_name: str) -> None:
@@ -82,6 +86,12 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
@@ -90,7 +100,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_root(spark), "table")
-    stored = _round_trip(spark, rows, folder.path)
+    stored = store(rows, folder.path)
     folder.remove_at_exit()
     return stored
 
@@ -100,11 +110,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """Give a function like :func:`materialize` whose copies last until the block ends."""
     folder = OwnFolder(spark, shared_root(spark), "scratch")
     try:
-        yield lambda rows: _round_trip(spark, rows, unique_path(folder.path, "table"))
+        yield lambda rows: store(rows, unique_path(folder.path, "table"))
     finally:
         folder.remove()
-
-
-def _round_trip(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,13 @@ from limnoflow.session import default_option
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Writer options that matter on local disks alone, where Hadoop would put a hidden checksum file
+# beside each of the many small files.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -60,7 +67,7 @@ def write_partitioned(
     """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
     with on_all_cores(rows.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer.options(partitionOverwriteMode="dynamic", **NO_SIDE_FILES).parquet(path)
 
 
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,10 +17,12 @@ from limnoflow.session import default_option
 from limnoflow.sources.folders import Folder, OwnFolder
 from limnoflow.sources.parquet import no_rows, read_folder, write_partitioned
 
+_CREATED = "_SUCCESS"
 _PENDING = "_pending"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+_SMALL_FILE_BYTES = 4 << 20
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -43,8 +45,12 @@ class PartitionedTable:
     never_null: str | None = None
 
     def exists(self) -> bool:
-        """Whether a first write to the table has been completed."""
-        return Folder(self.spark, self.path).has("_SUCCESS")
+        """Whether :meth:`create` has been completed."""
+        return Folder(self.spark, self.path).has(_CREATED)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no partitions, complete or not."""
+        return not Folder(self.spark, self.path).names()
 
     def read(self, **wanted: Collection[object]) -> DataFrame:
         """The rows of the partitions with the ``wanted`` values; other folders are not listed.
@@ -53,12 +59,8 @@ class PartitionedTable:
         """
         if not all(wanted.values()):
             return no_rows(self.spark, self.schema)
-        folders = "/".join(f"{name}={_pattern(wanted.get(name))}" for name in self.partition_by)
-        pattern = f"{self.path}/{folders}"
         try:
-            # Looking for a file sink's log under a pattern would only log a long warning.
-            with default_option(self.spark, _IGNORE_SINK_LOG, "true"):
-                rows = read_folder(self.spark, pattern, self.schema, basePath=self.path)
+            rows = self._scan(wanted)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -72,19 +74,22 @@ class PartitionedTable:
 
     def read_partitions(self, keys: DataFrame) -> DataFrame:
         """The rows of the partitions that ``keys`` fall in."""
-        if not Folder(self.spark, self.path).names():
+        if self.is_empty():
             return no_rows(self.spark, self.schema)
-        partitions = partitions_of(keys, self.partition_by)
-        wanted = {name: {row[name] for row in partitions} for name in self.partition_by}
-        return self.read(**wanted).where(in_partitions(self.partition_by, partitions))
+        return self._read_listed(partitions_of(keys, self.partition_by))
 
     def read_slices(self, slices: DataFrame) -> DataFrame:
         """The rows that match a row of ``slices``, whose columns include the partition columns."""
         return self.read_partitions(slices).join(slices, slices.columns, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first rows; fails if the folder exists."""
-        write_partitioned(rows.to(self.schema), self.path, self.partition_by)
+        """Store the first rows. An attempt that was stopped can be repeated, but no other."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        folder = Folder(self.spark, self.path)
+        mode = "overwrite" if folder.exists() else "errorifexists"
+        write_partitioned(rows.to(self.schema), self.path, self.partition_by, mode)
+        folder.touch(_CREATED)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this after a stop stores them twice."""
@@ -106,7 +111,14 @@ class PartitionedTable:
             yield self.spark.read.schema(rows.schema).parquet(copy)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others."""
+        """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others.
+
+        An empty table has no rows to lose, so its first load, often the largest, needs no copy.
+        """
+        self.recover()
+        if self.is_empty():
+            write_partitioned(rows.to(self.schema), self.path, self.partition_by, "overwrite")
+            return
         with self._change() as copy:
             before = self.read_partitions(slices)
             kept = before.join(slices, slices.columns, "left_anti")
@@ -116,6 +128,21 @@ class PartitionedTable:
                 old, new = (part.select(*self.partition_by).distinct() for part in (before, after))
                 old.subtract(new).to(self.schema).write.mode("append").parquet(copy)
 
+    def compact(self, max_small_files: int) -> None:
+        """Rewrite the partitions in which appends have left more than ``max_small_files``."""
+        self.recover()
+        if self.is_empty():
+            return
+        cluttered = (
+            self._scan({})
+            .where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+            .groupBy(*self.partition_by)
+            .agg(F.count_distinct("_metadata.file_path").alias("n_files"))
+            .where(F.col("n_files") > max_small_files)
+        )
+        if partitions := partitions_of(cluttered.fillna(""), self.partition_by):
+            self.replace_partitions(self._read_listed(partitions))
+
     def recover(self) -> None:
         """Finish a replacement that was stopped half way. Jobs call this before they read."""
         for name in Folder(self.spark, self.path).names(_PENDING):
@@ -123,6 +150,17 @@ class PartitionedTable:
             if change.has(_READY):
                 self._apply(change)
 
+    def _scan(self, wanted: Mapping[str, Collection[object]]) -> DataFrame:
+        folders = "/".join(f"{name}={_pattern(wanted.get(name))}" for name in self.partition_by)
+        pattern = f"{self.path}/{folders}"
+        # Looking for a file sink's log under a pattern would only log a long warning.
+        with default_option(self.spark, _IGNORE_SINK_LOG, "true"):
+            return read_folder(self.spark, pattern, self.schema, basePath=self.path)
+
+    def _read_listed(self, partitions: Collection[Row]) -> DataFrame:
+        wanted = {name: {row[name] for row in partitions} for name in self.partition_by}
+        return self.read(**wanted).where(in_partitions(self.partition_by, partitions))
+
     @contextmanager
     def _change(self) -> Iterator[str]:
         """Give a path to write new partition contents to, and then carry them into the table."""

@@ -12,7 +12,7 @@ from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
 from limnoflow.sources.folders import OwnFolder
-from limnoflow.sources.parquet import on_all_cores
+from limnoflow.sources.parquet import NO_SIDE_FILES, on_all_cores
 
 ROWS_PER_FILE = 5_000_000
 
@@ -55,7 +55,7 @@ def write_submission_files(
 
     try:
         with on_all_cores(spark):
-            writer = lines.write.partitionBy("file").options(**_FORMAT)
+            writer = lines.write.partitionBy("file").options(**_FORMAT, **NO_SIDE_FILES)
             writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(deliver, staging.names()))

@@ -35,7 +35,7 @@ def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str
             spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
         )
 
-    return StreamJob(forecaster.eligible(archive), process, result, folder)
+    return StreamJob(forecaster.eligible(archive), process, result, folder, [history])
 
 
 def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
@@ -57,7 +57,7 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
             spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
         )
 
-    return StreamJob(forecaster.eligible(archive), process, result, folder)
+    return StreamJob(forecaster.eligible(archive), process, result, folder, [history])
 
 
 def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes") -> StreamJob:
@@ -78,6 +78,8 @@ def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes")
     result = PartitionedTable(
         archive.sparkSession, f"{folder}/bursts", bursts.schema.toNullable(), ["model_id"]
     )
-    return StreamJob(
-        bursts, lambda batch, _: result.replace_partitions(batch), result, folder, "complete"
-    )
+
+    def process(batch: DataFrame, _keep: Keep) -> None:
+        result.replace_partitions(batch)
+
+    return StreamJob(bursts, process, result, folder, output_mode="complete")

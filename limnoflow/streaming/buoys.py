@@ -55,4 +55,4 @@ def observed_metrics_job(
             lambda: history.append(good),
         )
 
-    return StreamJob(buoy, process, result, folder)
+    return StreamJob(buoy, process, result, folder, [history])

@@ -45,7 +45,7 @@ def alerts_job(published: DataFrame, folder: str, project: Project = Project())
             spark, lambda: result.replace_slices(alerts, series), lambda: history.append(batch)
         )
 
-    return StreamJob(_probability_versions(published, project), process, result, folder)
+    return StreamJob(_probability_versions(published, project), process, result, folder, [history])
 
 
 def scores_job(
@@ -87,7 +87,7 @@ def scores_job(
     both = _probability_versions(published, project).unionByName(
         observations.good_readings(buoy), allowMissingColumns=True
     )
-    return StreamJob(both, process, result, folder)
+    return StreamJob(both, process, result, folder, [forecasts, readings])
 
 
 def _open_probabilities(spark: SparkSession, path: str) -> PartitionedTable:

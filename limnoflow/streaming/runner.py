@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +32,26 @@ class StreamJob:
     """A stream, what to do with each of its batches, and the table that this keeps current.
 
     Spark repeats a batch that was cut short, so ``process`` must be safe to run twice. It gets the
-    batch, and a function that stores an intermediate table for the length of that batch.
+    batch, and a function that stores an intermediate table for the length of that batch. The
+    ``histories`` that it appends to have their small files merged every ``compact_every`` batches.
     """
 
     stream: DataFrame
     process: Callable[[DataFrame, Keep], None]
     result: PartitionedTable
     folder: str
+    histories: Sequence[PartitionedTable] = ()
+    compact_every: int = 32
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or else take what is there and stop."""
 
-        def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            for history in self.histories:
+                history.recover()
+                if batch_id % self.compact_every == 0:
+                    history.compact(max_small_files=self.compact_every // 2)
             with scratch_tables(self.result.spark) as keep:
                 self.process(batch, keep)
 

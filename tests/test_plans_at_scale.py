@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from limnoflow.operators.joins import join_lookup
-from limnoflow.operators.ranking import fits_one_task, with_ranks
+from limnoflow.operators import readings
+from limnoflow.operators.joins import MAX_BROADCAST_OPTION, join_lookup, keep_listed
+from limnoflow.operators.ranking import MAX_GROUP_OPTION, fits_one_task, with_ranks
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE
+from tests.support import SUMMER, assert_same_rows, profile, write_lakes
 
 
 def unmerged(spark):
@@ -68,6 +70,40 @@ def test_salting_keeps_each_delivery_of_a_profile_in_one_task(cramped_spark, sam
     assert deliveries.agg(F.max("n")).first()[0] == 1
 
 
+def test_names_are_listed_only_if_they_match_exactly(spark, cramped_spark):
+    names = ["alder", "alder", "Alder", "alder ", "alde", "", "Åsnes", None]
+    for session in (spark, cramped_spark):
+        rows, listing = (
+            session.createDataFrame([(name,) for name in values], "site_id string")
+            for values in (names, ["alder", "alder", "Åsnes", "", None])
+        )
+        kept = keep_listed(rows, listing, "site_id").collect()
+        assert sorted(row.site_id for row in kept) == ["", "alder", "alder", "Åsnes"]
+
+
+def test_a_flood_of_revisions_is_resolved_before_its_profile_is_gathered(spark, tmp_path):
+    tables = write_lakes(tmp_path, profile(SUMMER) + profile(SUMMER, parameter=2) * 2)
+
+    def flooded(session):
+        eligible = Dataset(session, tables).eligible
+        number = F.col("number")
+        revisions = (
+            eligible.where("parameter = 1 AND depth_m < 2")
+            .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+            .withColumn("prediction", F.when(number % 7 > 0, number / 1000))
+            .withColumn("pub_datetime", F.timestamp_add("SECOND", number % 50, "pub_datetime"))
+        )
+        return eligible.unionByName(revisions.drop("number"))
+
+    wary = spark.newSession()
+    wary.conf.set(MAX_BROADCAST_OPTION, "-1")
+    wary.conf.set(MAX_GROUP_OPTION, "1000")
+    sizes = readings.resolve_crowded(flooded(wary), PROFILE).groupBy("parameter").count()
+    assert dict(sizes.collect()) == {1: len(SUMMER), 2: 2 * len(SUMMER)}
+    expected = readings.profiles(readings.latest_versions(flooded(spark)))
+    assert_same_rows(readings.profiles(flooded(wary)).toArrow(), expected.toArrow())
+
+
 def test_ranks_across_tasks_equal_ranks_within_one(spark, cramped_spark):
     rows = spark.range(30_000).select(
         "id", F.least(F.col("id") % 30, F.lit(20)).alias("key"), (F.hash("id") % 50).alias("value")

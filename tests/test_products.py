@@ -133,10 +133,10 @@ def test_row_order_repeats_other_lakes_and_the_scale_of_areas_change_nothing(spa
         data.bathymetry.withColumn("sa_m2", F.col("sa_m2") * 1e6),
     )
     jumbled = alone.eligible(data.archive.union(data.archive).repartition(7))
-    for product in (PHYSICAL_METRICS, MIXED_BINARY):
-        together = data.forecaster.product(product, data.eligible).toArrow()
+    for product in (Forecaster.physical_metrics, Forecaster.mixing_probability):
+        together = product(data.forecaster, data.eligible).toArrow()
         expected = together.filter(pc.field("site_id") == "alder")
-        assert_same_rows(alone.product(product, jumbled).toArrow(), expected)
+        assert_same_rows(product(alone, jumbled).toArrow(), expected)
 
 
 def test_stability_asks_for_bathymetry(spark, tmp_path):

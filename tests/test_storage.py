@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from limnoflow import schemas
 from limnoflow.plans import ingestion
-from limnoflow.session import default_option, side_by_side
+from limnoflow.session import default_option, side_by_side, tune
 from limnoflow.sources import partitioned
 from limnoflow.sources.folders import materialize, scratch_tables, shared_root
 from limnoflow.sources.object_store import Location
@@ -105,6 +105,29 @@ def test_a_stop_between_dropping_a_partition_and_moving_in_its_successor_loses_n
     assert contents(ledger) == [(1, "alder", 5)]
 
 
+def test_a_first_write_can_be_repeated_only_if_it_was_stopped(spark, tmp_path):
+    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger.create(published(spark, (1, "alder", 1.0)))
+    rows = published(spark, (1, "alder", 1.0), (2, "birch", 2.0))
+    with pytest.raises(FileExistsError):
+        ledger.create(rows)
+    (tmp_path / "ledger" / "_SUCCESS").unlink()
+    ledger.create(rows)
+    assert ledger.exists() and contents(ledger) == [(1, "alder", 1), (2, "birch", 2)]
+
+
+def test_compaction_merges_the_files_of_cluttered_partitions_only(spark, tmp_path):
+    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger.create(published(spark, (1, "alder", 1.0), (2, "alder", 2.0)))
+    for _ in range(2):
+        ledger.append(published(spark, (1, "alder", 1.0)))
+    before, tidy = contents(ledger), set(tmp_path.rglob("reference_date=2024-11-02/*"))
+    ledger.compact(max_small_files=2)
+    assert contents(ledger) == before and len(before) == 4
+    assert len(list(tmp_path.rglob("reference_date=2024-11-01/*"))) == 1
+    assert set(tmp_path.rglob("reference_date=2024-11-02/*")) == tidy
+
+
 def test_a_change_that_was_not_completed_is_never_applied(spark, tmp_path):
     ledger = open_ledger(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0)))
@@ -194,6 +217,15 @@ def test_tuning_is_undone_and_yields_to_the_caller(spark):
     assert session.conf.get(key) == "5m"
 
 
+def test_a_session_from_elsewhere_keeps_what_its_owner_has_set(spark):
+    session = spark.newSession()
+    chosen, unset = "spark.sql.files.openCostInBytes", "spark.sql.parquet.outputTimestampType"
+    session.conf.set(chosen, "9m")
+    session.conf.unset(unset)
+    tune(session)
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("9m", "TIMESTAMP_MICROS")
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -4,6 +4,7 @@ import random
 import shutil
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from limnoflow import Settings, schemas
 from limnoflow.plans import live
+from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED
 from limnoflow.sources import partitioned
-from limnoflow.streaming.archive import run_arrivals_job
+from limnoflow.streaming.archive import physical_metrics_job, run_arrivals_job
 from limnoflow.streaming.runner import read_stream
 from tests.support import (
+    SUMMER,
     UNIFORM,
     arrow_table,
     assert_same_rows,
@@ -128,6 +131,18 @@ def test_late_readings_go_to_a_side_table_once(spark, tmp_path):
     assert [row.reading_id for row in set_aside.collect()] == [late["reading_id"]]
 
 
+def test_a_history_is_compacted_without_changing_the_result(spark, tmp_path):
+    landing = lakes(spark, "stream_physical_metrics", tmp_path)
+    for row in profile(SUMMER)[:4]:
+        landing.add("forecast_archive", [row])
+    data = Dataset(spark, f"{tmp_path}/data")
+    feed = read_stream(spark, data.path("forecast_archive"), schemas.ARCHIVE, bytes_per_batch=1)
+    job = replace(physical_metrics_job(feed, data.forecaster, f"{tmp_path}/out"), compact_every=3)
+    expected = sql_result("stream_physical_metrics", f"{tmp_path}/data")
+    assert_same_rows(job.drain().toArrow(), expected)
+    assert len(job.histories[0].read().inputFiles()) == 2
+
+
 def test_a_running_query_merges_bursts_that_a_late_row_bridges(spark, tmp_path):
     landing = lakes(spark, "stream_run_arrivals", tmp_path)
     files = f"{tmp_path}/data/forecast_archive.parquet"
