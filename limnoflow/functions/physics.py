@@ -1,4 +1,4 @@
-"""Fresh-water density and the thermocline of one profile.
+"""Fresh-water density, and the thermocline and metalimnion of one profile.
 
 A profile is two arrays of equal length and without nulls: strictly ascending depths in metres,
 and the temperatures there in degrees Celsius. Layer ``i`` lies between readings ``i`` and
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import index_of_max, let
 from limnoflow.settings import Physics
 
-GRAVITY = 9.81
+GRAVITY = 9.81  # m/s2
+HEAT_CAPACITY = 4.186  # MJ to warm a cubic metre of water by one degree
 
 
 def water_density(temperature: Column) -> Column:
@@ -80,6 +81,32 @@ def thermocline_depths(
     return let(_if_layered(depths, temperatures, physics, candidates), variants)
 
 
+def metalimnion(depths: Column, temperatures: Column, physics: Physics = Physics()) -> Column:
+    """``top_m`` and ``bottom_m`` of the unbroken run of steep layers around the steepest one.
+
+    A layer is steep if its gradient exceeds ``physics.min_gradient``. The result is null for a
+    profile without a thermocline or without a steep layer.
+    """
+
+    def bounds(z: Column, gradients: Column, steepest: Column) -> Column:
+        def gentle(on_side: Callable[[Column], Column]) -> Column:
+            return F.transform(
+                gradients, lambda g, i: F.when((g <= physics.min_gradient) & on_side(i), i)
+            )
+
+        top = F.coalesce(F.array_max(gentle(lambda i: i < steepest)) + 1, F.lit(0))
+        bottom = F.coalesce(F.array_min(gentle(lambda i: i > steepest)), F.size(gradients))
+        return F.when(
+            gradients[steepest] > physics.min_gradient,
+            F.struct(z[top].alias("top_m"), z[bottom].alias("bottom_m")),
+        )
+
+    def locate(z: Column, gradients: Column) -> Column:
+        return let(index_of_max(gradients), lambda steepest: bounds(z, gradients, steepest))
+
+    return _if_layered(depths, temperatures, physics, locate)
+
+
 def _if_layered(
     depths: Column,
     temperatures: Column,

@@ -99,6 +99,35 @@ def spells(metrics: DataFrame) -> DataFrame:
     )
 
 
+def sensor_health(buoy: DataFrame) -> DataFrame:
+    """Per lake and sensor depth: how many readings were bad or late, and how long it went without.
+
+    ``longest_outage`` is the most days between two that have a good reading. ``days_silent``
+    counts from the sensor's last good day to that of the whole buoy. Readings that name no depth
+    are counted under a null one.
+    """
+    sensor, day = ["site_id", "depth_m"], F.col("good_day")
+    good_day = F.when(_fault().isNull(), utc_date(F.col("datetime")))
+    previous = F.lag(day).over(Window.partitionBy(*sensor).orderBy(day))
+    last_of_buoy = F.max("last_day").over(Window.partitionBy("site_id"))
+    return (
+        buoy.distinct()
+        .groupBy("site_id", finite(F.col("depth_m")).alias("depth_m"), good_day.alias("good_day"))
+        .agg(F.count("*").alias("n"), F.count_if(is_late()).alias("n_late"))
+        .withColumn("outage", F.datediff(day, previous) - 1)
+        .groupBy(*sensor)
+        .agg(
+            F.sum("n").alias("n_readings"),
+            F.sum(F.when(day.isNull(), F.col("n")).otherwise(0)).alias("n_rejected"),
+            F.sum("n_late").alias("n_late"),
+            F.count(day).alias("n_days"),
+            F.max(day).alias("last_day"),
+            F.max("outage").alias("longest_outage"),
+        )
+        .withColumn("days_silent", F.datediff(last_of_buoy, "last_day"))
+    )
+
+
 def on_other_day(value: Column, days: int) -> Column:
     """``value`` at the same lake exactly ``days`` later, or earlier if negative."""
     by_day = Window.partitionBy("site_id").orderBy(F.unix_date("obs_date"))

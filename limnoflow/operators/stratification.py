@@ -16,6 +16,8 @@ from limnoflow.functions.arrays import let
 from limnoflow.functions.formulas import Formulas, with_formulas
 from limnoflow.functions.physics import (
     GRAVITY,
+    HEAT_CAPACITY,
+    metalimnion,
     thermocline_depth,
     thermocline_depths,
     water_density,
@@ -95,6 +97,30 @@ def layer_temperatures(
     )
 
 
+def heat_content(profiles: DataFrame, basins: Basins, keys: Sequence[str] = PROFILE) -> DataFrame:
+    """The temperature that each profile would have if mixed, and its heat above 0 C in MJ/m2."""
+    lake, below = Moments.named("lake"), Moments.named("below")
+    excess = F.sum(_share(below.area, below.first))
+    degree_areas = F.max(F.get("temperatures", 0) * lake.area) + excess
+    heat = degree_areas * (HEAT_CAPACITY * basins.step)
+    return (
+        _bends(basins.attach(profiles), basins, _temperature)
+        .groupBy(*keys)
+        .agg(
+            F.try_divide(degree_areas, F.max(lake.area)).alias("mean_temp"),
+            (heat / F.max("surface_area")).alias("heat_mj_m2"),
+        )
+    )
+
+
+def metalimnion_bounds(
+    profiles: DataFrame, physics: Physics = Physics(), keys: Sequence[str] = PROFILE
+) -> DataFrame:
+    """Where the steep middle layer begins and ends, for the profiles that have one."""
+    bounds = metalimnion(F.col("depths"), F.col("temperatures"), physics)
+    return profiles.select(*keys, F.inline(F.array(bounds))).dropna(subset="top_m")
+
+
 def buoyancy_frequency(
     profiles: DataFrame, keys: Sequence[str] = PROFILE, inversion: float = 0.01
 ) -> DataFrame:

@@ -249,6 +249,47 @@ def alignment_check(probabilities: DataFrame, measured: DataFrame) -> DataFrame:
     )
 
 
+def turnover_notice(
+    probabilities: DataFrame, measured: DataFrame, threshold: float = 0.5
+) -> DataFrame:
+    """For each measured turnover and model, how many days ahead the model warned without wavering.
+
+    A turnover is a mixed day that follows a stratified one. An earlier issue date warns of it if
+    any of its probabilities for that day reaches ``threshold``. ``notice_days`` counts from the
+    first warning that was never taken back, and is 0 if the last issue gave none.
+    """
+    mixed, issued, warned = F.col("mixed"), F.col("reference_date"), F.col("warned")
+    case = [*SITE_DAY, "model_id"]
+    turnovers = measured.withColumn("turned", mixed > on_other_day(mixed, -1)).where("turned")
+    notice = F.when(F.col("upheld"), F.datediff("obs_date", issued)).otherwise(0)
+    newest_first = Window.partitionBy(*case).orderBy(issued.desc())
+    return (
+        probabilities.withColumn("obs_date", utc_date(F.col("datetime")))
+        .where(issued < F.col("obs_date"))
+        .groupBy(*case, issued)
+        .agg((F.max("probability") >= threshold).alias("warned"))
+        .join(turnovers, SITE_DAY, "left_semi")
+        .withColumn("upheld", F.bool_and(warned).over(newest_first))
+        .groupBy(*case)
+        .agg(
+            F.count("*").alias("n_issues"),
+            F.count_if(warned).alias("n_warnings"),
+            F.max(notice).alias("notice_days"),
+        )
+    )
+
+
+def score_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two scored versions of the same forecasts; ``skill`` above 0 favours ``after``."""
+    paired = before.select(*FORECAST, F.col("score").alias("before")).join(after, FORECAST)
+    return paired.groupBy("variable", "model_id").agg(
+        F.count("*").alias("n_forecasts"),
+        F.avg("before").alias("score_before"),
+        F.avg("score").alias("score_after"),
+        (1.0 - F.try_divide(F.avg("score"), F.avg("before"))).alias("skill"),
+    )
+
+
 def bootstrap_brier(mixing_scored: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """A 95 percent interval on each model's Brier score, from resampling whole lakes.
 

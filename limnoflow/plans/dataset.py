@@ -173,6 +173,11 @@ class Dataset:
         """The three metrics of each measured day."""
         return observations.daily_metrics(self.measured, self.forecaster.basins, self.physics)
 
+    @cached_property
+    def targets(self) -> DataFrame:
+        """The measured metrics in the long form that forecasts are scored against."""
+        return verification.targets(self.observed)
+
     @cached_property
     def temperature_pairs(self) -> DataFrame:
         """Each ensemble mean temperature beside what was measured."""
@@ -182,7 +187,10 @@ class Dataset:
     @cached_property
     def scores(self) -> DataFrame:
         """The score of every published forecast whose day was measured."""
-        truth = verification.targets(self.observed)
+        return self.scores_against(self.targets)
+
+    def scores_against(self, truth: DataFrame) -> DataFrame:
+        """The same, for a caller that has stored the ``targets`` to use them again."""
         small = fits_one_task(self.published)
         return verification.scores(self.current, truth, small_ensembles=small)
 

@@ -8,6 +8,7 @@ from limnoflow.operators import analogs, observations, verification
 from limnoflow.operators import lake_groups as districts
 from limnoflow.plans.dataset import Dataset
 from limnoflow.settings import DEFAULTS, Settings
+from limnoflow.sources.folders import materialize
 
 
 def observed_daily_temperature(
@@ -61,7 +62,8 @@ def forecast_scores(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def skill_by_lead(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each model's score decays with lead time, and whether it beats the last measurement."""
     data = Dataset(spark, data_dir, settings)
-    return verification.skill_by_lead(data.scores, verification.targets(data.observed))
+    truth = materialize(data.targets)
+    return verification.skill_by_lead(data.scores_against(truth), truth)
 
 
 def model_leaderboard(
@@ -81,7 +83,7 @@ def mixing_reliability(
 def rank_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the published stability ensembles are too narrow or biased."""
     data = Dataset(spark, data_dir, settings)
-    return verification.rank_histogram(data.current, verification.targets(data.observed))
+    return verification.rank_histogram(data.current, data.targets)
 
 
 def mixing_alignment_check(
@@ -92,6 +94,12 @@ def mixing_alignment_check(
     return verification.alignment_check(data.mixing_probability, data.measured)
 
 
+def turnover_notice(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days of warning each model gave of each turnover that a buoy measured."""
+    data = Dataset(spark, data_dir, settings)
+    return verification.turnover_notice(data.published_probabilities, data.measured)
+
+
 def bootstrap_brier_interval(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoflow.learning import blending, imputation, intervals, probability, regimes, temperature
-from limnoflow.operators import readings, stratification
+from limnoflow.operators import readings, stratification, verification
+from limnoflow.operators.ranking import fits_one_task
 from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE
+from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
 from limnoflow.sources.folders import materialize
 
@@ -56,6 +60,21 @@ def calibrated_profile_ensembles(
     return data.forecaster.both_products(data.store("calibrated_readings", calibrated))
 
 
+def calibration_skill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether the recalibrated ensembles beat the raw ones on days that they did not learn from."""
+    data = Dataset(spark, data_dir, settings)
+    raw, calibrated, truth = side_by_side(
+        spark,
+        lambda: data.forecaster.both_products(_later_runs(data.eligible, settings)),
+        lambda: calibrated_profile_ensembles(spark, data_dir, settings),
+        lambda: materialize(data.targets.where(F.col("obs_date") >= settings.training_cutoff)),
+    )
+    score = partial(verification.scores, truth=truth, small_ensembles=fits_one_task(data.archive))
+    return verification.score_change(score(raw), score(calibrated))
+
+
 def mixing_calibration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -76,6 +76,20 @@ def layer_temperatures(
     return stratification.layer_temperatures(data.profiles, data.forecaster.basins, data.physics)
 
 
+def heat_content(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The heat stored in each forecast profile, and the temperature that a turnover would leave."""
+    data = Dataset(spark, data_dir, settings)
+    return stratification.heat_content(data.profiles, data.forecaster.basins)
+
+
+def metalimnion_bounds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Where each profile's surface layer ends and its bottom layer begins, to place an intake."""
+    data = Dataset(spark, data_dir, settings)
+    return stratification.metalimnion_bounds(data.profiles, data.physics)
+
+
 def buoyancy_frequency(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

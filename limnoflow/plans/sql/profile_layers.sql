@@ -18,6 +18,6 @@ compared AS (
                AND gradient > 15e-2 * max(gradient) OVER (PARTITION BY profile) AS is_peak
     FROM layers WHERE next_z IS NOT NULL
     WINDOW down AS (PARTITION BY profile ORDER BY z))
-SELECT profile, gradient, is_primary, is_peak,
+SELECT profile, z, next_z, gradient, is_primary, is_peak,
        coalesce((z * u + next_z * d) / nullif(u + d, 0), (z + next_z) / 2) AS depth_m
 FROM compared

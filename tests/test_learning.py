@@ -17,6 +17,7 @@ from limnoflow.plans import evaluation, fitting
 from limnoflow.products import MIXED, STABILITY, THERMOCLINE
 from limnoflow.schemas import CELL, ENSEMBLE, MEMBER, PROFILE, READING
 from tests.support import (
+    SUMMER,
     assert_same_rows,
     buoy_rows,
     day,
@@ -302,3 +303,23 @@ def test_calibrated_ensembles_keep_their_order_and_score_better_later(spark, sam
         return rows.groupby(ENSEMBLE).error.agg(crps).mean()
 
     assert mean_score(calibrated) < 0.9 * mean_score(raw)
+
+
+def test_calibration_skill_shows_that_a_steady_bias_has_been_removed(spark, tmp_path):
+    truth = {("alder", n): {z: t - n / 10 for z, t in SUMMER.items()} for n in range(-4, 8)}
+    archive = [
+        row
+        for (_, number), column in truth.items()
+        for row in profile({z: 1.2 * t + 1 for z, t in column.items()}, issued=number - 1) * 2
+    ]
+    archive += profile(dict.fromkeys(SUMMER), issued=5, parameter=2)
+    tables = write_lakes(tmp_path, archive, buoy_readings=buoy_rows(truth))
+    skill = found(fitting.calibration_skill(spark, tables)).set_index("variable")
+
+    raw = exact("physical_metrics_forecast", tables).dropna(subset="prediction")
+    raw = raw[(raw.reference_date >= CUTOFF) & (raw.variable == STABILITY)]
+    raw = raw.assign(obs_date=raw.datetime.dt.date).merge(exact("observed_targets", tables))
+    error = (raw.prediction - raw.observation).abs().mean()
+    assert skill.n_forecasts.to_dict() == {STABILITY: 3, THERMOCLINE: 3, MIXED: 3}
+    assert skill.score_before[STABILITY] == pytest.approx(error) and error > 5
+    assert skill.skill[STABILITY] == pytest.approx(1)
