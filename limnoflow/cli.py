@@ -90,6 +90,7 @@ def _run(options: argparse.Namespace) -> None:
         today=options.today,
         training_cutoff=options.training_cutoff,
         output_dir=connect(spark, options.output),
+        interval=options.every,
     )
     result = all_queries()[options.query](spark, options.data, settings)
     path = f"{settings.output_dir}/result-{datetime.now(UTC):%Y%m%dT%H%M%S}"
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULTS.training_cutoff,
         help="models learn from the days before this one; default: %(default)s",
     )
+    query.add_argument("--every", help="keep a streaming query running, as in '5 minutes'")
 
     add("list", _list)
     return parser

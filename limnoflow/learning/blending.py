@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import array_sum
 from limnoflow.functions.numeric import clip
 from limnoflow.operators.joins import join_lookup
-from limnoflow.operators.ranking import max_group_rows
+from limnoflow.sizes import max_group_rows
 from limnoflow.sources.folders import materialize
 
 _CASE = ["site_id", "reference_date", "datetime"]

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import count_less
 from limnoflow.functions.formulas import Formulas, with_formulas
 from limnoflow.operators.bathymetry import curve_points
-from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.joins import join_lookup, used_part
 from limnoflow.settings import Physics
+from limnoflow.sizes import is_small
+from limnoflow.sources.folders import materialize
 
 # Keeps a depth such as 0.3 on the grid although 0.3 / 0.1 is just under 3 in floating point.
 _ON_GRID = 1e-9
@@ -52,26 +54,37 @@ class Moments(NamedTuple):
 
 @dataclass(frozen=True)
 class Basins:
-    """The shape of every lake that has a usable curve, as one row per ``site_id``."""
+    """The soundings of the reservoirs, the ``reservoir`` of each lake, and the slice thickness."""
 
-    shapes: DataFrame
+    bathymetry: DataFrame
+    lakes: DataFrame
     step: float
 
     @classmethod
     def of(cls, bathymetry: DataFrame, sites: DataFrame, physics: Physics = Physics()) -> Basins:
-        """Cut each curve into straight segments and sum up the moments below each of them.
-
-        Segments too thin to hold a slice are dropped, so a row is bounded by the lake's depth
-        however densely it was sounded.
-        """
-        shapes = (
-            with_formulas(curve_points(bathymetry), _segment_formulas(physics.grid_step))
-            .groupBy("reservoir")
-            .agg(*_shape())
-            .where(F.col("surface_area") > 0)
-        )
-        lakes = sites.select("site_id", "reservoir")
-        return cls(shapes.join(lakes, "reservoir").drop("reservoir"), physics.grid_step)
+        """The basins of the configured ``sites``."""
+        soundings = bathymetry.select("reservoir", "depth_m", "sa_m2")
+        return cls(soundings, sites.select("site_id", "reservoir"), physics.grid_step)
+
+    def beside(self, other: Basins, flag: str) -> Basins:
+        """Two versions of each lake, for one pass; the column ``flag`` marks that of ``other``."""
+
+        def stack(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+            both = ours.withColumn(flag, F.lit(False)).union(theirs.withColumn(flag, F.lit(True)))
+            return both.withColumn("reservoir", F.concat(F.col(flag).cast("string"), "reservoir"))
+
+        bathymetry, lakes = stack(self.bathymetry, other.bathymetry), stack(self.lakes, other.lakes)
+        return Basins(bathymetry, lakes, self.step)
+
+    def shapes_for(self, profiles: DataFrame) -> DataFrame:
+        """A row for each lake with a usable curve; of very many, only for those in ``profiles``."""
+        shapes = _shapes(self.bathymetry, self.lakes, self.step)
+        if is_small(shapes):
+            return shapes
+        lakes = used_part(self.lakes, profiles, "site_id")
+        reservoirs = lakes.select("reservoir").distinct()
+        soundings = join_lookup(self.bathymetry, reservoirs, ["reservoir"], "left_semi")
+        return materialize(_shapes(soundings, lakes, self.step))
 
     def attach(self, profiles: DataFrame) -> DataFrame:
         """Give each profile its lake's shape, and the moments of the whole lake as ``lake_*``.
@@ -79,7 +92,7 @@ class Basins:
         If the deepest reading lies below the curve, a last segment, the *pit*, narrows to area 0
         at that depth. Profiles of lakes without a usable curve get a null ``surface_area``.
         """
-        shaped = join_lookup(profiles, self.shapes, ["site_id"], "left")
+        shaped = join_lookup(profiles, self.shapes_for(profiles), ["site_id"], "left")
         return with_formulas(shaped, _pit_formulas(self.step))
 
     def describe(self, profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,6 +120,22 @@ def slice_above(depth: Column, step: float) -> Column:
     return F.greatest(nearest - (nearest * step > depth).cast("double"), F.lit(-1.0))
 
 
+def _shapes(bathymetry: DataFrame, lakes: DataFrame, step: float) -> DataFrame:
+    """Cut each curve into straight segments and sum up the moments below each of them.
+
+    Segments too thin to hold a slice are dropped, so a row is bounded by the lake's depth however
+    densely it was sounded.
+    """
+    return (
+        with_formulas(curve_points(bathymetry), _segment_formulas(step))
+        .groupBy("reservoir")
+        .agg(*_shape_aggregates())
+        .where(F.col("surface_area") > 0)
+        .join(lakes, "reservoir")
+        .drop("reservoir")
+    )
+
+
 @cache
 def _segment_formulas(step: float) -> Formulas:
     """For each curve point, the segment that ends there and the moments in and below it."""
@@ -132,8 +161,7 @@ def _segment_formulas(step: float) -> Formulas:
 
 
 @cache
-def _shape() -> Sequence[Column]:
-    """The aggregates that turn a curve's segments into its one row."""
+def _shape_aggregates() -> Sequence[Column]:
     depth, area, has_slices = F.col("depth_m"), F.col("sa_m2"), F.col("n_slices") > 0
     segment = F.struct("last", "last_area", "slope", *Moments.named("below"))
     totals = Moments(*[F.sum(moment) for moment in Moments.named("own")])

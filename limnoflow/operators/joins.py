@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
-MAX_BROADCAST_OPTION = "spark.limnoflow.maxBroadcastBytes"
+from limnoflow.sizes import estimated_bytes, is_small
+from limnoflow.sources.folders import materialize
 
-_MAX_BROADCAST_BYTES = 32 << 20
 _MIN_SALTS = 2
 _MAX_SALTS = 256
 
@@ -19,29 +19,13 @@ _MAX_SALTS = 256
 _LABEL_TYPES = (StringType, IntegralType, DateType, TimestampType)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: the stored size for files, and huge where it cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def used_part(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``lookup`` whose ``key`` occurs in ``rows``, stored so that their size is known.
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task can hold all ``rows``, by ``spark.limnoflow.maxBroadcastBytes``."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_OPTION, str(_MAX_BROADCAST_BYTES)))
-    return estimated_bytes(rows) <= limit
-
-
-def keep_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose text ``column`` holds a value that ``listing`` has in it too.
-
-    Spark looks up a number several times faster than a text, so a small listing is matched by
-    hash. The texts are then compared as a range, which keeps them out of the join key.
+    Most of the lakes that are set up may have no data in a given job. Finding out takes a scan of
+    one column, and can spare ``rows`` the shuffle that a join to all of the lookup would need.
     """
-    names = listing.select(column)
-    if not is_small(names):
-        return join_lookup(rows, names, [column], "left_semi")
-    name, listed = F.col(column), F.col("_listed")
-    same = (F.xxhash64(name) == F.xxhash64(listed)) & name.between(listed, listed)
-    return rows.join(F.broadcast(names.toDF("_listed")), same, "left_semi")
+    return materialize(lookup.join(rows.select(key).distinct(), key, "left_semi"))
 
 
 def join_lookup(
@@ -55,11 +39,23 @@ def join_lookup(
     inherit the skew and stop adaptive execution from splitting the join further.
     """
     if is_small(lookup):
+        if len(on) == 1 and rows.schema[on[0]].dataType == StringType():
+            return _broadcast_by_name(rows, lookup, on[0], how)
         return rows.join(F.broadcast(lookup), list(on), how)
-    size = max(estimated_bytes(lookup), 1)
-    affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * size)
+    affordable = estimated_bytes(rows) // (4 * max(estimated_bytes(lookup), 1))
     salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
     labels = [column.name for column in rows.schema if isinstance(column.dataType, _LABEL_TYPES)]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*labels), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _broadcast_by_name(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Spark looks up a number much faster than a text, so a name is matched by its hash.
+
+    The names themselves are then compared as a range, which keeps them out of the join key.
+    """
+    name, listed = F.col(key), F.col("_listed")
+    same = (F.xxhash64(name) == F.xxhash64(listed)) & name.between(listed, listed)
+    renamed = lookup.withColumnRenamed(key, "_listed")
+    return rows.join(F.broadcast(renamed), same, how).drop("_listed")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import last_of_each, with_value
 from limnoflow.functions.dates import add_hours
 from limnoflow.functions.numeric import all_present, finite, is_finite
-from limnoflow.operators.joins import is_small, join_lookup, keep_listed
-from limnoflow.operators.ranking import max_group_rows
+from limnoflow.operators.joins import join_lookup, used_part
 from limnoflow.schemas import DAILY_MEAN_TEMPERATURE, PROFILE, READING, TEMPERATURE_VARIABLES
+from limnoflow.sizes import is_small, max_group_rows
 from limnoflow.sources.folders import materialize
 
 VERSION = ["pub_datetime", "prediction"]
@@ -42,6 +42,12 @@ def has_full_key() -> Column:
     return all_present(key) & is_finite(F.col("depth"))
 
 
+def site_ids(sites: DataFrame, archive: DataFrame) -> DataFrame:
+    """The configured lakes to match ``archive`` against; a long list is cut to those in use."""
+    names = sites.select("site_id")
+    return names if is_small(names) else used_part(names, archive, "site_id")
+
+
 def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) -> DataFrame:
     """All versions of the temperature forecasts of the configured lakes and models."""
     rows = archive.where(is_temperature() & is_forecast() & has_full_key()).select(
@@ -50,7 +56,8 @@ def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) ->
         finite(F.col("prediction")).alias("prediction"),
         "pub_datetime",
     )
-    rows = keep_listed(keep_listed(rows, model_map, "model_id"), sites, "site_id")
+    rows = join_lookup(rows, model_map.select("model_id"), ["model_id"], "left_semi")
+    rows = join_lookup(rows, site_ids(sites, archive), ["site_id"], "left_semi")
     return rows.select(*READING, "prediction", "pub_datetime")
 
 

@@ -176,12 +176,9 @@ def thermocline_sensitivity(
 def stability_change(profiles: DataFrame, old: Basins, new: Basins) -> DataFrame:
     """How far each lake's stabilities move when ``new`` curves replace the ``old`` ones."""
     is_new, value = F.col("is_new"), F.col("stability")
-    shapes = old.shapes.withColumn("is_new", F.lit(False)).unionByName(
-        new.shapes.withColumn("is_new", F.lit(True))
-    )
     change = F.col("new") - F.col("old")
     return (
-        stability(profiles, Basins(shapes, new.step), [*PROFILE, "is_new"])
+        stability(profiles, old.beside(new, "is_new"), [*PROFILE, "is_new"])
         .groupBy(*PROFILE)
         .agg(F.max(F.when(~is_new, value)).alias("old"), F.max(F.when(is_new, value)).alias("new"))
         .groupBy("site_id")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from limnoflow.functions.dates import utc_date
 from limnoflow.functions.numeric import normal_crps
 from limnoflow.operators.observations import on_other_day
-from limnoflow.operators.ranking import fits_one_task, with_ranks
+from limnoflow.operators.ranking import with_ranks
 from limnoflow.operators.readings import aligned_time
 from limnoflow.products import MIXED, PROBABILITY, STABILITY, THERMOCLINE
 from limnoflow.schemas import CELL, ENSEMBLE, FORECAST, ISSUE, SITE_DAY
+from limnoflow.sizes import fits_one_task
 from limnoflow.sources.folders import materialize
 
 _BINS = 10

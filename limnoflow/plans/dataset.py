@@ -10,12 +10,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from limnoflow.operators import ledger, mixing, observations, readings, verification
-from limnoflow.operators.ranking import fits_one_task
 from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import TABLES
 from limnoflow.session import tune
 from limnoflow.settings import Settings
+from limnoflow.sizes import fits_one_task
 from limnoflow.sources.folders import shared_root, store
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.partitioned import PartitionedTable, open_ledger

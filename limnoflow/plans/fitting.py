@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from limnoflow.learning import blending, imputation, intervals, probability, regimes, temperature
 from limnoflow.operators import readings, stratification, verification
-from limnoflow.operators.ranking import fits_one_task
 from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE
 from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
+from limnoflow.sizes import fits_one_task
 from limnoflow.sources.folders import materialize
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has taken in all files that have arrived.
 
-Calling one again with the same output folder resumes it from its checkpoint.
+Calling one again with the same output folder resumes it from its checkpoint. With an ``interval``
+in the settings it keeps watching for new files instead.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def stream_physical_metrics(
     """Keep stability and thermocline forecasts current while archive files land."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("forecast_archive"), data.output("live_physical_metrics")
-    return archive.physical_metrics_job(feed, data.forecaster, folder).drain()
+    return archive.physical_metrics_job(feed, data.forecaster, folder).run(settings.interval)
 
 
 def stream_mixing_probability(
@@ -28,7 +29,8 @@ def stream_mixing_probability(
     """Keep the mixing probability current while members and corrections arrive."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("forecast_archive"), data.output("live_mixing_probability")
-    return archive.mixing_probability_job(feed, data.mixing_forecaster, folder).drain()
+    job = archive.mixing_probability_job(feed, data.mixing_forecaster, folder)
+    return job.run(settings.interval)
 
 
 def stream_run_arrivals(
@@ -37,7 +39,7 @@ def stream_run_arrivals(
     """Watch the archive for bursts of deliveries, to tell when a run lands or is sent again."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("forecast_archive"), data.output("live_run_arrivals")
-    return archive.run_arrivals_job(feed, folder).drain()
+    return archive.run_arrivals_job(feed, folder).run(settings.interval)
 
 
 def stream_submission_inbox(
@@ -46,8 +48,8 @@ def stream_submission_inbox(
     """Merge uploads into the ledger as they arrive, and sum up the slices that came from them."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("submission_files"), data.output("live_inbox")
-    stored = ledger.inbox_job(feed, data.copy_ledger(), folder, data.project).drain()
-    return slice_checksums(stored.dropna(subset="file_id"))
+    job = ledger.inbox_job(feed, data.copy_ledger(), folder, data.project)
+    return slice_checksums(job.run(settings.interval).dropna(subset="file_id"))
 
 
 def stream_observed_metrics(
@@ -56,7 +58,8 @@ def stream_observed_metrics(
     """Turn the buoy feed into daily metrics, setting readings over 72 hours late aside."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("buoy_readings"), data.output("live_observed_metrics")
-    return buoys.observed_metrics_job(feed, data.forecaster.basins, folder, data.physics).drain()
+    job = buoys.observed_metrics_job(feed, data.forecaster.basins, folder, data.physics)
+    return job.run(settings.interval)
 
 
 def stream_mixing_alerts(
@@ -65,7 +68,7 @@ def stream_mixing_alerts(
     """Raise an alert when a model first calls a lake mixed, and clear it when it backs off."""
     data = Dataset(spark, data_dir, settings)
     feed, folder = data.stream("published_forecasts"), data.output("live_mixing_alerts")
-    return ledger.alerts_job(feed, folder, data.project).drain().drop("obs_date")
+    return ledger.alerts_job(feed, folder, data.project).run(settings.interval).drop("obs_date")
 
 
 def stream_mixing_scores(
@@ -75,4 +78,4 @@ def stream_mixing_scores(
     data = Dataset(spark, data_dir, settings)
     feeds = data.stream("published_forecasts"), data.stream("buoy_readings")
     job = ledger.scores_job(*feeds, data.output("live_mixing_scores"), data.project, data.physics)
-    return job.drain().drop("obs_date")
+    return job.run(settings.interval).drop("obs_date")

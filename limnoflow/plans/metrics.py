@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from limnoflow.functions import physics
 from limnoflow.operators import bathymetry, members, mixing, readings, reshape, stratification
 from limnoflow.operators.basins import Basins
-from limnoflow.operators.ranking import fits_one_task
 from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE, READING
 from limnoflow.settings import DEFAULTS, Settings
+from limnoflow.sizes import fits_one_task
 from limnoflow.sources.folders import materialize
 from limnoflow.sources.uploads import parse_bathymetry_files
 

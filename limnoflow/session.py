@@ -13,10 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. They write standard time stamps, split well-compressed files over
-# more tasks, let the steps of a job share compiled code, and make plans quicker to build.
+# more tasks, merge a stream's sessions before they are shuffled, let the steps of a job share
+# compiled code, and make plans quicker to build.
 _RUNTIME_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 _OPTIONS = {

@@ -51,6 +51,8 @@ class Settings:
         training_cutoff: Fitted models learn from earlier days and are applied from this one on.
         output_dir: Where files, reports and fitted models go. By default each query takes a new
             folder under ``spark.checkpoint.dir``.
+        interval: How often a streaming query looks for new files, such as ``"5 minutes"``. By
+            default it takes in what has arrived and then ends.
     """
 
     project: Project = Project()
@@ -58,6 +60,7 @@ class Settings:
     today: date = date(2024, 11, 10)
     training_cutoff: date = date(2024, 11, 4)
     output_dir: str | None = None
+    interval: str | None = None
 
 
 DEFAULTS = Settings()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from limnoflow.session import default_option
+from limnoflow.sizes import estimated_bytes
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTES_PER_WRITER = (8 << 20, 64 << 20)
 
 # Writer options that matter on local disks alone, where Hadoop would put a hidden checksum file
 # beside each of the many small files.
@@ -66,10 +68,22 @@ def write_partitioned(
     Rebalancing gives a small partition one file and spreads a hot one over many tasks.
     """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
-    with on_all_cores(rows.sparkSession):
+    with on_all_cores(rows):
         writer.options(partitionOverwriteMode="dynamic", **NO_SIDE_FILES).parquet(path)
 
 
-def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep a small write from being merged into one task; its files cost more than its rows."""
-    return default_option(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+@contextmanager
+def on_all_cores(rows: DataFrame) -> Iterator[None]:
+    """Size the tasks that write ``rows`` so that every core has work.
+
+    Left alone, Spark gives a small write to one task although its files cost more than its rows,
+    and it is slow to split a hot partition, because these rows compress so well.
+    """
+    spark = rows.sparkSession
+    least, most = _BYTES_PER_WRITER
+    share = min(max(estimated_bytes(rows) // spark.sparkContext.defaultParallelism, least), most)
+    with (
+        default_option(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        default_option(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", share),
+    ):
+        yield

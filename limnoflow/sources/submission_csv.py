@@ -54,7 +54,7 @@ def write_submission_files(
         staging.rename(source, f"../{partition.removeprefix('file=')}")
 
     try:
-        with on_all_cores(spark):
+        with on_all_cores(rows):
             writer = lines.write.partitionBy("file").options(**_FORMAT, **NO_SIDE_FILES)
             writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:

@@ -18,8 +18,8 @@ from limnoflow.functions.text import (
     parse_field,
     percent_decoded,
 )
-from limnoflow.operators.joins import estimated_bytes
 from limnoflow.schemas import BATHYMETRY, SUBMISSION
+from limnoflow.sizes import estimated_bytes
 
 _SORTED_NAMES = sorted(SUBMISSION.names)
 _STORED_BYTES_PER_TASK = 16 << 20

@@ -14,6 +14,7 @@ from limnoflow import schemas
 from limnoflow.functions.numeric import finite
 from limnoflow.jobs.current_readings import open_readings
 from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.readings import is_temperature
 from limnoflow.operators.submissions import Forecaster, map_model_ids
 from limnoflow.schemas import ISSUE, PROFILE, RUN
 from limnoflow.session import side_by_side
@@ -27,7 +28,8 @@ def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str
     history = open_readings(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS, RUN)
 
-    def process(batch: DataFrame, _keep: Keep) -> None:
+    def process(landed: DataFrame, _keep: Keep) -> None:
+        batch = forecaster.eligible(landed)
         changed = batch.select(*PROFILE).distinct()
         rows = forecaster.physical_metrics(batch.unionByName(history.read_slices(changed)))
         replaced = forecaster.as_published(changed)
@@ -35,7 +37,7 @@ def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str
             spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
         )
 
-    return StreamJob(forecaster.eligible(archive), process, result, folder, [history])
+    return StreamJob(archive.where(is_temperature()), process, result, folder, [history])
 
 
 def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
@@ -48,7 +50,8 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
     history = open_readings(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS, RUN)
 
-    def process(batch: DataFrame, keep: Keep) -> None:
+    def process(landed: DataFrame, keep: Keep) -> None:
+        batch = forecaster.eligible(landed)
         issues = keep(batch.select(*ISSUE).distinct())
         earlier = join_lookup(history.read_partitions(issues), issues, ISSUE, "left_semi")
         rows = forecaster.mixing_probability(batch.unionByName(earlier))
@@ -57,7 +60,7 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
             spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
         )
 
-    return StreamJob(forecaster.eligible(archive), process, result, folder, [history])
+    return StreamJob(archive.where(is_temperature()), process, result, folder, [history])
 
 
 def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes") -> StreamJob:

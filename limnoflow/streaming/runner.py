@@ -64,7 +64,7 @@ class StreamJob:
             .start()
         )
 
-    def drain(self) -> DataFrame:
-        """Process everything that has arrived since the last call, and read the stored result."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> DataFrame:
+        """Like :meth:`start`, but wait for the job to end and then read the stored result."""
+        self.start(interval).awaitTermination()
         return self.result.read()

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from limnoflow.operators.joins import MAX_BROADCAST_OPTION
-from limnoflow.operators.ranking import MAX_GROUP_OPTION
 from limnoflow.session import start_session
+from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from limnoflow import Settings
 from limnoflow.learning import blending, probability, regimes
-from limnoflow.operators.ranking import MAX_GROUP_OPTION
 from limnoflow.plans import evaluation, fitting
 from limnoflow.products import MIXED, STABILITY, THERMOCLINE
 from limnoflow.schemas import CELL, ENSEMBLE, MEMBER, PROFILE, READING
+from limnoflow.sizes import MAX_GROUP_OPTION
 from tests.support import (
     SUMMER,
     assert_same_rows,
@@ -320,6 +320,7 @@ def test_calibration_skill_shows_that_a_steady_bias_has_been_removed(spark, tmp_
     raw = raw[(raw.reference_date >= CUTOFF) & (raw.variable == STABILITY)]
     raw = raw.assign(obs_date=raw.datetime.dt.date).merge(exact("observed_targets", tables))
     error = (raw.prediction - raw.observation).abs().mean()
-    assert skill.n_forecasts.to_dict() == {STABILITY: 3, THERMOCLINE: 3, MIXED: 3}
+    # The member without any value voids the mixing probability of its issue.
+    assert skill.n_forecasts.to_dict() == {STABILITY: 3, THERMOCLINE: 3, MIXED: 2}
     assert skill.score_before[STABILITY] == pytest.approx(error) and error > 5
     assert skill.skill[STABILITY] == pytest.approx(1)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from limnoflow import Physics
 from limnoflow.functions.numeric import normal_crps
 from limnoflow.functions.physics import water_density
-from limnoflow.operators import stratification
+from limnoflow.operators import standard, stratification
 from limnoflow.operators.basins import Basins
 from limnoflow.plans.dataset import Dataset
+from limnoflow.products import MIXED, STABILITY, THERMOCLINE
 from tests.support import SUMMER, curve, density, frame, profile, records, write_lakes
 
 TWO_STEPS = dict(enumerate([28, 27.5, 22, 21.5, 17, 16.5, 16.4]))
@@ -35,14 +36,17 @@ KNOWN = {
 }
 
 
-@pytest.fixture(scope="module")
-def known(spark, tmp_path_factory):
-    archive = [
+def known_rows():
+    return [
         row
         for member, (temperatures, *_) in enumerate(KNOWN.values())
         for row in profile(temperatures, parameter=member)
     ]
-    data = Dataset(spark, write_lakes(tmp_path_factory.mktemp("known"), archive))
+
+
+@pytest.fixture(scope="module")
+def known(spark, tmp_path_factory):
+    data = Dataset(spark, write_lakes(tmp_path_factory.mktemp("known"), known_rows()))
     metrics = stratification.profile_metrics(data.profiles, data.forecaster.basins)
     flags = data.mixed_flags.select("parameter", "mixed")
     return dict(zip(KNOWN, records(metrics.join(flags, "parameter"), "parameter"), strict=True))
@@ -54,6 +58,26 @@ def test_known_profiles(known, case):
     assert found == pytest.approx(KNOWN[case][1:], abs=1e-6)
 
 
+@pytest.mark.parametrize("extra", [[], ["model_id", "variable", "pub_datetime"]])
+def test_a_forecast_in_the_standard_format_needs_no_other_table(spark, extra):
+    key = ["site_id", "reference_datetime", "parameter", "datetime"]
+    archive = frame(spark, "forecast_archive", known_rows() * 2)
+    depth_as_text = F.col("depth").cast("string").alias("depth_m")
+    forecast = archive.select(*extra, *key, depth_as_text, "prediction")
+    points = [("alder", 0, 1000), ("alder", 3, 400), ("alder", 6, 0)]
+    curves = spark.createDataFrame(points, "site_id string, depths int, areas int")
+    results = {
+        STABILITY: standard.schmidt_stability(forecast, curves),
+        THERMOCLINE: standard.thermocline_depth(forecast),
+        MIXED: standard.mixed_binary(forecast),
+    }
+    for position, (variable, result) in enumerate(results.items(), start=1):
+        rows, expected = records(result, "parameter"), [case[position] for case in KNOWN.values()]
+        assert result.columns == [*extra[:1], *key, "variable", "prediction"]
+        assert {row["variable"] for row in rows} == {variable}
+        assert [row["prediction"] for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
 def test_water_density(spark):
     expected = {0: 999.867579, 3.9863: 1000, 20: 998.233636, 30: 995.678270, -68.12963: None}
     found = spark.range(1).select(*[water_density(F.lit(float(t))) for t in expected]).first()

@@ -1,16 +1,18 @@
 """Properties of the physical plans that the jobs rely on when tables are huge or skewed."""
 
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from limnoflow.operators import readings
-from limnoflow.operators.joins import MAX_BROADCAST_OPTION, join_lookup, keep_listed
-from limnoflow.operators.ranking import MAX_GROUP_OPTION, fits_one_task, with_ranks
+from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.ranking import with_ranks
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import PROFILE
-from tests.support import SUMMER, assert_same_rows, profile, write_lakes
+from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION, fits_one_task
+from tests.support import SITES, SUMMER, assert_same_rows, curve, profile, sql_result, write_lakes
 
 
 def unmerged(spark):
@@ -77,10 +79,27 @@ def test_names_are_listed_only_if_they_match_exactly(spark, cramped_spark):
             session.createDataFrame([(name,) for name in values], "site_id string")
             for values in (names, ["alder", "alder", "Åsnes", "", None])
         )
-        kept = keep_listed(rows, listing, "site_id").collect()
+        kept = join_lookup(rows, listing, ["site_id"], "left_semi").collect()
         assert sorted(row.site_id for row in kept) == ["", "alder", "alder", "Åsnes"]
 
 
+def test_idle_lakes_cost_the_archive_no_shuffle(spark, tmp_path, plan):
+    idle = [sha256(bytes(number)).hexdigest() for number in range(5000)]
+    soundings = curve({0: 1000, 3: 400, 6: 0})
+    tables = write_lakes(
+        tmp_path,
+        profile(SUMMER) + profile(SUMMER, site_id="birch") + profile(SUMMER, site_id="unlisted"),
+        lake_sites=SITES + [{"site_id": name, "reservoir": name} for name in idle],
+        bathymetry=soundings + [{**row, "reservoir": name} for name in idle for row in soundings],
+    )
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_OPTION, "50000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    metrics = Dataset(session, tables).physical_metrics
+    assert plan(metrics).count("hashpartitioning") == 1
+    assert_same_rows(metrics.toArrow(), sql_result("physical_metrics_forecast", tables))
+
+
 def test_a_flood_of_revisions_is_resolved_before_its_profile_is_gathered(spark, tmp_path):
     tables = write_lakes(tmp_path, profile(SUMMER) + profile(SUMMER, parameter=2) * 2)
 

@@ -139,7 +139,7 @@ def test_a_history_is_compacted_without_changing_the_result(spark, tmp_path):
     feed = read_stream(spark, data.path("forecast_archive"), schemas.ARCHIVE, bytes_per_batch=1)
     job = replace(physical_metrics_job(feed, data.forecaster, f"{tmp_path}/out"), compact_every=3)
     expected = sql_result("stream_physical_metrics", f"{tmp_path}/data")
-    assert_same_rows(job.drain().toArrow(), expected)
+    assert_same_rows(job.run().toArrow(), expected)
     assert len(job.histories[0].read().inputFiles()) == 2
 
 
