@@ -74,13 +74,13 @@ def catch_up(
         variable=[product.marker for product in products],
     )
     done = runs.published_runs(markers, forecaster.model_map, project)
-    done = materialize(done.select(*runs.PRODUCT_RUN))
-    pending = forecaster.eligible(runs.select_pending(archive, done, today, products))
+    finished = runs.finished_runs(done, today)
+    pending = forecaster.eligible(runs.select_pending(archive, finished, products))
     summaries = materialize(forecaster.summarize(pending, products))
     folder = unique_path(outbox, today.isoformat())
 
     def deliver(product: Product) -> DataFrame:
-        made = forecaster.product(product, runs.select_pending(summaries, done, today, [product]))
+        made = forecaster.product(product, runs.select_pending(summaries, finished, [product]))
         if product == MIXED_BINARY:
             # The other product only relabels the summaries, so it is cheap to read repeatedly.
             made = materialize(made)

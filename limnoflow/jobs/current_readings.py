@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoflow.operators.readings import VERSION, group_by_lake
+from limnoflow.operators.readings import VERSION, lake_first
 from limnoflow.schemas import READING, READINGS, RUN
 from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
@@ -30,9 +30,11 @@ def merge_readings(table: PartitionedTable, eligible: DataFrame) -> DataFrame:
         .when(~winner.prediction.eqNullSafe(old.prediction), "changed")
         .when(new.isNotNull(), "same")
     )
-    stored = table.read_partitions(eligible).withColumn("arrived", F.lit(False))
     merged = (
-        group_by_lake(stored.unionByName(eligible.withColumn("arrived", F.lit(True))), READING)
+        table.read_partitions(eligible)
+        .withColumn("arrived", F.lit(False))
+        .unionByName(eligible.withColumn("arrived", F.lit(True)))
+        .groupBy(lake_first(READING))
         .agg(
             F.max(F.when(~arrived, version)).alias("old"),
             F.max(F.when(arrived, version)).alias("new"),

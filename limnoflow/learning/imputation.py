@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.physics import is_mixed, water_density
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.mixing import MEMBER_TIME, share_mixed
+from limnoflow.operators.readings import lake_first
 from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER, PROFILE
 from limnoflow.settings import Physics
 
@@ -27,7 +28,8 @@ _PRIOR_VARIATION = 1.0
 
 def bottom_cases(profiles: DataFrame) -> DataFrame:
     """The profiles with a reading ``above`` their member's bottom, and the ``actual`` one there."""
-    bottom_depth = F.max(F.array_max("levels.depth_m")).over(Window.partitionBy(*MEMBER))
+    member = Window.partitionBy(lake_first(MEMBER))
+    bottom_depth = F.max(F.array_max("levels.depth_m")).over(member)
     deepest = F.element_at("levels", -1)
     upper = F.filter(
         "levels",

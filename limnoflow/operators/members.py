@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from limnoflow.operators.readings import lake_first
 from limnoflow.schemas import MEMBER, PROFILE, READINGS
 
 Metric = Callable[[pa.Table], pa.Table]
@@ -61,7 +62,7 @@ def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | s
     return (
         profiles.select(*PROFILE, "levels")
         .repartition(*MEMBER)
-        .sortWithinPartitions(*MEMBER, "datetime", "variable")
+        .sortWithinPartitions(*lake_first(MEMBER), "datetime", "variable")
         .mapInArrow(run, output)
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions.physics import is_mixed, water_density
 from limnoflow.operators.basins import Basins
-from limnoflow.operators.readings import VERSION, group_by_lake
+from limnoflow.operators.readings import VERSION, lake_first
 from limnoflow.operators.stratification import profile_metrics
 from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER, PROFILE
 from limnoflow.settings import Physics
@@ -31,32 +31,28 @@ def depth_bounds(eligible: DataFrame) -> DataFrame:
     )
 
 
-def profile_ends(eligible: DataFrame) -> DataFrame:
-    """The current shallowest and deepest reading of each profile.
+def outermost_levels(eligible: DataFrame) -> DataFrame:
+    """Each profile with just two ``levels``: its current shallowest and deepest reading.
 
     Only these two leave the task that reads the archive; the depths between are never shuffled.
     """
-    top = F.max(F.struct((-F.col("depth_m")).alias("height"), *VERSION))
+    highest = F.max(F.struct((-F.col("depth_m")).alias("height"), *VERSION))
+    top = F.struct((-highest.height).alias("depth_m"), *[highest[n].alias(n) for n in VERSION])
     bottom = F.max(F.struct("depth_m", *VERSION))
-    return group_by_lake(eligible, PROFILE).agg(
-        (-top.height).alias("top_depth"),
-        top.prediction.alias("top_temperature"),
-        bottom.depth_m.alias("bottom_depth"),
-        bottom.prediction.alias("bottom_temperature"),
-    )
+    return eligible.groupBy(lake_first(PROFILE)).agg(F.array(top, bottom).alias("levels"))
+
+
+def profile_ends(eligible: DataFrame) -> DataFrame:
+    """The depth and temperature at the top and at the bottom of each profile."""
+    levels = F.col("levels")
+    return outermost_levels(eligible).withColumns(_ends(levels[0], levels[1])).drop("levels")
 
 
 def metrics_and_ends(
     profiles: DataFrame, basins: Basins, physics: Physics = Physics()
 ) -> DataFrame:
     """Each profile's stability and thermocline, beside the columns of :func:`profile_ends`."""
-    top, bottom = F.element_at("levels", 1), F.element_at("levels", -1)
-    ends = {
-        "top_depth": top.depth_m,
-        "top_temperature": top.prediction,
-        "bottom_depth": bottom.depth_m,
-        "bottom_temperature": bottom.prediction,
-    }
+    ends = _ends(F.element_at("levels", 1), F.element_at("levels", -1))
     return profile_metrics(profiles.withColumns(ends), basins, physics, keep=list(ends))
 
 
@@ -246,6 +242,15 @@ def metric_consistency(
     )
 
 
+def _ends(top: Column, bottom: Column) -> dict[str, Column]:
+    return {
+        "top_depth": top.depth_m,
+        "top_temperature": top.prediction,
+        "bottom_depth": bottom.depth_m,
+        "bottom_temperature": bottom.prediction,
+    }
+
+
 @cache
 def _density_at(end: str) -> Column:
     reached = F.col(f"at_{end}")
@@ -254,7 +259,7 @@ def _density_at(end: str) -> Column:
 
 
 def _mark_boundaries(ends: DataFrame) -> DataFrame:
-    member = Window.partitionBy(*MEMBER)
+    member = Window.partitionBy(lake_first(MEMBER))
     return ends.withColumns(
         {
             "at_top": F.col("top_depth") == F.min("top_depth").over(member),

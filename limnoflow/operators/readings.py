@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import last_of_each, with_value
@@ -61,18 +61,18 @@ def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) ->
     return rows.select(*READING, "prediction", "pub_datetime")
 
 
-def group_by_lake(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by ``keys`` with ``site_id`` leading.
+def lake_first(keys: Sequence[str]) -> list[str]:
+    """``keys`` with ``site_id`` leading, to group or partition by.
 
     Spark sorts fastest on the first key, and model and date hardly vary within one file.
     """
-    return rows.groupBy("site_id", *[key for key in keys if key != "site_id"])
+    return ["site_id", *[key for key in keys if key != "site_id"]]
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
     """One row per key, with the ``prediction`` and ``pub_datetime`` of its winning version."""
     return (
-        group_by_lake(rows, keys)
+        rows.groupBy(lake_first(keys))
         .agg(F.max(F.struct(*VERSION)).alias("winner"))
         .select(*keys, "winner.prediction", "winner.pub_datetime")
     )
@@ -110,7 +110,8 @@ def profiles(eligible: DataFrame) -> DataFrame:
     """
     versions = F.sort_array(F.collect_set(F.struct("depth_m", *VERSION)))
     return (
-        group_by_lake(resolve_crowded(eligible, PROFILE), PROFILE)
+        resolve_crowded(eligible, PROFILE)
+        .groupBy(lake_first(PROFILE))
         .agg(versions.alias("versions"))
         .withColumn("levels", last_of_each(F.col("versions"), "depth_m"))
         .withColumn("measured", with_value(F.col("levels"), "prediction"))
@@ -123,6 +124,11 @@ def profiles(eligible: DataFrame) -> DataFrame:
     )
 
 
+def readings_of(gathered: DataFrame) -> DataFrame:
+    """The ``levels`` of profiles as eligible rows again."""
+    return gathered.select(*PROFILE, F.inline("levels"))
+
+
 def aligned_time() -> Column:
     """The time that a row stands for: the glm models stamp a day's mean on the day after."""
     late = F.col("model_id").contains("glm") & (F.col("variable") == DAILY_MEAN_TEMPERATURE)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import let
 from limnoflow.functions.text import depth_label
 from limnoflow.operators.ranking import with_ranks
+from limnoflow.operators.readings import lake_first
 from limnoflow.schemas import MEMBER, PROFILE, RUN
 
 
@@ -30,7 +31,7 @@ def wide_profiles(profiles: DataFrame, depths: Iterable[float]) -> DataFrame:
 
 def labelled_profiles(profiles: DataFrame) -> DataFrame:
     """The wide table for any depths: ``labels`` for all of a member's, and the values there."""
-    grids = F.collect_set("levels.depth_m").over(Window.partitionBy(*MEMBER))
+    grids = F.collect_set("levels.depth_m").over(Window.partitionBy(lake_first(MEMBER)))
     complete = F.size("depths") == F.size("grid")
     with_gaps = let(_by_depth(), lambda known: F.transform("grid", lambda depth: known[depth]))
     return (

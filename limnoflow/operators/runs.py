@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import hours_between, utc_midnight
@@ -108,22 +108,20 @@ def missing_runs(runs: DataFrame, done: DataFrame, model_map: DataFrame) -> Data
     return flag_submitted(runs, done, model_map).where(~F.col("submitted")).drop("submitted")
 
 
+def finished_runs(done: DataFrame, today: date) -> list[Row]:
+    """The names of the published runs other than today's: one per product, mapped model and day."""
+    return partitions_of(done.where(F.col("reference_date") != today), PRODUCT_RUN)
+
+
 def select_pending(
-    rows: DataFrame, done: DataFrame, today: date, products: Sequence[Product] = PRODUCTS
+    rows: DataFrame, finished: Sequence[Row], products: Sequence[Product] = PRODUCTS
 ) -> DataFrame:
-    """The archive rows of today's runs and of runs that lack one of ``products``.
+    """The rows of the runs that are not ``finished`` for all of ``products``.
 
-    The names of finished runs, at most one per mapped model and day, are collected into a filter
-    on the partition columns, so that a daily job never opens the files of years past.
+    This filters on the partition columns, so a daily job never opens the files of years past.
     """
-    finished = (
-        done.where(F.col("product").isin([p.name for p in products]))
-        .where(F.col("reference_date") != today)
-        .groupBy(*RUN)
-        .count()
-        .where(F.col("count") == len(products))
-    )
-    return rows.where(~in_partitions(RUN, partitions_of(finished, RUN)))
+    per_product = [{run[1:] for run in finished if run.product == p.name} for p in products]
+    return rows.where(~in_partitions(RUN, sorted(set.intersection(*per_product))))
 
 
 def todays_runs(model_map: DataFrame, today: date) -> DataFrame:
@@ -142,7 +140,7 @@ def work_list(eligible: DataFrame, done: DataFrame, model_map: DataFrame, today:
     """The unpublished runs and all of today's, each once per product, with their sizes."""
     expected = todays_runs(model_map, today).select(*RUN, F.lit(0).alias("n_readings"))
     sizes = (
-        profiles(select_pending(eligible, done, today))
+        profiles(select_pending(eligible, finished_runs(done, today)))
         .select(*RUN, F.size("levels").alias("n_readings"))
         .unionByName(expected)
         .groupBy(*RUN)

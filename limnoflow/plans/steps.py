@@ -37,8 +37,8 @@ def empty_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def select_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings that the next catch-up would work on."""
     data = Dataset(spark, data_dir, settings)
-    pending = runs.select_pending(data.eligible, data.published_runs, settings.today)
-    return readings.latest_versions(pending)
+    finished = runs.finished_runs(data.published_runs, settings.today)
+    return readings.latest_versions(runs.select_pending(data.eligible, finished))
 
 
 def align_daily_mean_time(

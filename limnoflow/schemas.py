@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -106,6 +107,8 @@ _ISSUE = "model_id string, reference_date date, site_id string, reference_dateti
 READINGS = _schema(f"""
     {_ISSUE}, parameter int, variable string, datetime timestamp, depth_m double,
     prediction double, pub_datetime timestamp""")
+_LEVELS = ArrayType(_schema("depth_m double, pub_datetime timestamp, prediction double"))
+PROFILES = StructType([*[READINGS[name] for name in PROFILE], StructField("levels", _LEVELS)])
 METRIC_FORECASTS = _schema(f"""
     {_ISSUE}, parameter string, source_variable string, variable string, datetime timestamp,
     project_id string, duration string, depth_m double, family string, prediction double""")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from limnoflow import schemas
 from limnoflow.session import default_option
-from limnoflow.sources.folders import Folder, OwnFolder
+from limnoflow.sources.folders import Folder, OwnFolder, store
 from limnoflow.sources.parquet import no_rows, read_folder, write_partitioned
 
 _CREATED = "_SUCCESS"
@@ -107,8 +107,7 @@ class PartitionedTable:
         ``rows`` may have extra columns, which the block sees and the table does not.
         """
         with self._change() as copy:
-            rows.write.parquet(copy)
-            yield self.spark.read.schema(rows.schema).parquet(copy)
+            yield store(rows, copy)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others.
@@ -122,9 +121,8 @@ class PartitionedTable:
         with self._change() as copy:
             before = self.read_partitions(slices)
             kept = before.join(slices, slices.columns, "left_anti")
-            rows.to(self.schema).unionByName(kept).write.parquet(copy)
+            after = store(rows.to(self.schema).unionByName(kept), copy)
             if self.never_null:
-                after = self.spark.read.schema(self.schema).parquet(copy)
                 old, new = (part.select(*self.partition_by).distinct() for part in (before, after))
                 old.subtract(new).to(self.schema).write.mode("append").parquet(copy)
 
@@ -196,7 +194,7 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
     return rows.select(*columns).distinct().select(*map(_as_text, columns)).collect()
 
 
-def in_partitions(columns: Sequence[str], partitions: Collection[Row]) -> Column:
+def in_partitions(columns: Sequence[str], partitions: Collection[Sequence[str]]) -> Column:
     """A test on partition columns alone, which lets Spark skip the other folders unread."""
     return F.concat_ws("\0", *map(_as_text, columns)).isin(["\0".join(row) for row in partitions])
 

@@ -1,8 +1,9 @@
 """Jobs that follow the forecast archive as its files land.
 
 No archive row is ever too late, so no watermark could bound a state store of readings. The jobs
-that need earlier rows keep them in a history table instead, by run, and read back only the runs
-that a batch touches. A batch that is appended twice does no harm, as repeats change no result.
+that need earlier readings keep them in a history table instead, gathered into profiles and laid
+out by run, and read back only the runs that a batch touches. A batch that is appended twice does
+no harm, as repeats change no result.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from limnoflow import schemas
 from limnoflow.functions.numeric import finite
-from limnoflow.jobs.current_readings import open_readings
+from limnoflow.operators import mixing, readings
 from limnoflow.operators.joins import join_lookup
-from limnoflow.operators.readings import is_temperature
+from limnoflow.operators.stratification import profile_metrics
 from limnoflow.operators.submissions import Forecaster, map_model_ids
+from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import ISSUE, PROFILE, RUN
 from limnoflow.session import side_by_side
 from limnoflow.sources.partitioned import PartitionedTable
@@ -25,42 +27,45 @@ from limnoflow.streaming.runner import Keep, StreamJob
 def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
     """Keep stability and thermocline depth current, recomputing just the profiles that change."""
     spark = archive.sparkSession
-    history = open_readings(spark, f"{folder}/history")
+    history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS, RUN)
 
-    def process(landed: DataFrame, _keep: Keep) -> None:
-        batch = forecaster.eligible(landed)
-        changed = batch.select(*PROFILE).distinct()
-        rows = forecaster.physical_metrics(batch.unionByName(history.read_slices(changed)))
-        replaced = forecaster.as_published(changed)
+    def process(batch: DataFrame, keep: Keep) -> None:
+        arrived = forecaster.eligible(batch)
+        earlier = readings.readings_of(history.read_slices(arrived.select(*PROFILE).distinct()))
+        changed = keep(readings.profiles(arrived.unionByName(earlier)))
+        metrics = profile_metrics(changed, forecaster.basins, forecaster.physics)
+        rows = forecaster.product(PHYSICAL_METRICS, metrics)
+        replaced = forecaster.as_published(changed.select(*PROFILE))
         side_by_side(
-            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
+            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(changed)
         )
 
-    return StreamJob(archive.where(is_temperature()), process, result, folder, [history])
+    return StreamJob(archive.where(readings.is_temperature()), process, result, folder, [history])
 
 
 def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
     """Keep the mixing probability current.
 
     One new depth can move a member's bottom and so change or remove any of its times. Each issue
-    that a batch touches is therefore replaced whole.
+    that a batch touches is therefore replaced whole. A reading between a profile's ends can never
+    become one, so the history holds only the ends.
     """
     spark = archive.sparkSession
-    history = open_readings(spark, f"{folder}/history")
+    history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
     result = PartitionedTable(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS, RUN)
 
-    def process(landed: DataFrame, keep: Keep) -> None:
-        batch = forecaster.eligible(landed)
-        issues = keep(batch.select(*ISSUE).distinct())
+    def process(batch: DataFrame, keep: Keep) -> None:
+        arrived = keep(mixing.outermost_levels(forecaster.eligible(batch)))
+        issues = keep(arrived.select(*ISSUE).distinct())
         earlier = join_lookup(history.read_partitions(issues), issues, ISSUE, "left_semi")
-        rows = forecaster.mixing_probability(batch.unionByName(earlier))
+        rows = forecaster.mixing_probability(readings.readings_of(arrived.unionByName(earlier)))
         replaced = map_model_ids(issues, forecaster.model_map)
         side_by_side(
-            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(batch)
+            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(arrived)
         )
 
-    return StreamJob(archive.where(is_temperature()), process, result, folder, [history])
+    return StreamJob(archive.where(readings.is_temperature()), process, result, folder, [history])
 
 
 def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes") -> StreamJob:
