@@ -21,6 +21,7 @@ from limnoflow.plans.catalog import TOPICS, all_queries, queries_of
 from limnoflow.products import PHYSICAL_METRICS, PRODUCTS
 from limnoflow.session import start_session
 from limnoflow.settings import DEFAULTS, Physics, Project, Settings
+from limnoflow.sizes import make_room_for
 from limnoflow.sources import uploads
 from limnoflow.sources.folders import materialize, unique_path
 from limnoflow.sources.object_store import connect
@@ -42,7 +43,7 @@ def _catch_up(options: argparse.Namespace) -> None:
     spark = start_session(options.master)
     forecaster, reports = _forecaster(spark, options)
     delivery = catch_up(
-        read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE),
+        _archive(spark, options),
         open_ledger(spark, connect(spark, options.ledger)),
         forecaster,
         options.today,
@@ -60,11 +61,8 @@ def _repair(options: argparse.Namespace) -> None:
         raise SystemExit("repair needs --bathymetry")
     spark = start_session(options.master)
     forecaster, reports = _forecaster(spark, options)
-    repaired = repair(
-        read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE),
-        open_ledger(spark, connect(spark, options.ledger)),
-        forecaster,
-    )
+    ledger = open_ledger(spark, connect(spark, options.ledger))
+    repaired = repair(_archive(spark, options), ledger, forecaster)
     folder = unique_path(connect(spark, options.output), f"{options.today}-repair")
     _write_reports({**reports, "slices": repaired}, folder)
     spark.read.parquet(f"{folder}/slices").groupBy("reason").count().show()
@@ -183,9 +181,21 @@ def _input_options() -> argparse.ArgumentParser:
     options.add_argument(
         "--models", nargs="+", required=True, help="a Parquet table, or ARCHIVED=PUBLISHED pairs"
     )
+    options.add_argument(
+        "--issued",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="read only the runs of these issue dates, to take a long backfill in steps",
+    )
     return options
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = make_room_for(read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE))
+    return rows.where(F.col("reference_date").between(*options.issued)) if options.issued else rows
+
+
 def _physics(options: argparse.Namespace) -> Physics:
     return Physics(density_cutoff=options.density_cutoff, min_gradient=options.min_gradient)
 

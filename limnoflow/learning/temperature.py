@@ -105,6 +105,7 @@ def calibrate_members(readings: DataFrame, lines: DataFrame, offsets: DataFrame)
     This is the member-by-member method of Van Schaeybroeck and Vannitsem (2015). A lake has one
     spread factor for all depths and times, so members keep their order, and each stays a
     plausible water column whose metrics can be derived like those of the raw forecast.
+    ``readings`` are read twice, so should be stored.
     """
     cells = readings.groupBy(*CELL).agg(F.avg("prediction").alias("mean"))
     cells = join_lookup(cells, lines, MODEL_SITE, "left")

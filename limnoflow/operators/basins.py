@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import count_less
 from limnoflow.functions.formulas import Formulas, with_formulas
-from limnoflow.operators.bathymetry import curve_points
+from limnoflow.operators.bathymetry import sound_points
 from limnoflow.operators.joins import join_lookup, used_part
 from limnoflow.settings import Physics
 from limnoflow.sizes import is_small
@@ -121,13 +121,9 @@ def slice_above(depth: Column, step: float) -> Column:
 
 
 def _shapes(bathymetry: DataFrame, lakes: DataFrame, step: float) -> DataFrame:
-    """Cut each curve into straight segments and sum up the moments below each of them.
-
-    Segments too thin to hold a slice are dropped, so a row is bounded by the lake's depth however
-    densely it was sounded.
-    """
+    """Cut each curve into straight segments and sum up the moments below each of them."""
     return (
-        with_formulas(curve_points(bathymetry), _segment_formulas(step))
+        with_formulas(_points_beside_slices(bathymetry, step), _segment_formulas(step))
         .groupBy("reservoir")
         .agg(*_shape_aggregates())
         .where(F.col("surface_area") > 0)
@@ -136,6 +132,23 @@ def _shapes(bathymetry: DataFrame, lakes: DataFrame, step: float) -> DataFrame:
     )
 
 
+def _points_beside_slices(bathymetry: DataFrame, step: float) -> DataFrame:
+    """The first and last curve point between each two slices, with the greatest area there.
+
+    No other point bears on the area of a slice, so what remains of a curve is bounded by the
+    lake's depth, however densely it was sounded.
+    """
+    depth = F.col("depth_m")
+    highest = F.max(F.struct((-depth).alias("height"), "sa_m2"))
+    first = F.struct((-highest.height).alias("depth_m"), highest.sa_m2.alias("sa_m2"))
+    return (
+        sound_points(bathymetry)
+        .groupBy("reservoir", slice_above(depth, step))
+        .agg(F.array(first, F.max(F.struct(depth, "sa_m2"))).alias("ends"))
+        .select("reservoir", F.inline(F.array_distinct("ends")))
+    )
+
+
 @cache
 def _segment_formulas(step: float) -> Formulas:
     """For each curve point, the segment that ends there and the moments in and below it."""

@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.numeric import finite
+from limnoflow.operators.joins import join_lookup
+
+
+def sound_points(rows: DataFrame) -> DataFrame:
+    """The rows with a reservoir, and a depth and area that are finite and not negative."""
+    return rows.withColumns({name: finite(F.col(name)) for name in ("depth_m", "sa_m2")}).where(
+        F.col("reservoir").isNotNull() & (F.col("depth_m") >= 0) & (F.col("sa_m2") >= 0)
+    )
 
 
 def curve_points(bathymetry: DataFrame, *source: str) -> DataFrame:
     """The greatest sound area at each depth of each reservoir, apart for each ``source``."""
     return (
-        _sound_points(bathymetry)
+        sound_points(bathymetry)
         .groupBy("reservoir", *source, "depth_m")
         .agg(F.max("sa_m2").alias("sa_m2"))
     )
@@ -19,29 +27,25 @@ def curve_points(bathymetry: DataFrame, *source: str) -> DataFrame:
 
 def area_curves(bathymetry: DataFrame, sites: DataFrame) -> DataFrame:
     """Each configured lake's curve. It is ``usable`` if it has an area above 0 at the surface."""
-    usable = _has_surface().over(Window.partitionBy("reservoir"))
-    return (
-        curve_points(bathymetry)
-        .withColumn("usable", usable)
-        .join(sites, "reservoir")
-        .select(
-            "site_id", F.col("depth_m").alias("depths"), F.col("sa_m2").alias("areas"), "usable"
-        )
+    usable = _usable_reservoirs(bathymetry).withColumn("usable", F.lit(True))
+    lakes = sites.select("site_id", "reservoir").join(usable, "reservoir", "left").fillna(False)
+    return join_lookup(curve_points(bathymetry), lakes, ["reservoir"]).select(
+        "site_id", F.col("depth_m").alias("depths"), F.col("sa_m2").alias("areas"), "usable"
     )
 
 
 def sites_without_curve(bathymetry: DataFrame, sites: DataFrame) -> DataFrame:
     """The configured lakes whose stability cannot be computed."""
-    surfaces = _sound_points(bathymetry).where(_is_surface()).select("reservoir").distinct()
-    return sites.join(surfaces, "reservoir", "left_anti").select("site_id", "reservoir")
+    usable = _usable_reservoirs(bathymetry)
+    return sites.join(usable, "reservoir", "left_anti").select("site_id", "reservoir")
 
 
 def check_curves(bathymetry: DataFrame, sites: DataFrame, profiles: DataFrame) -> DataFrame:
     """One verdict per configured lake, and whether its forecasts reach below its curve."""
-    area_above = F.lag("sa_m2").over(Window.partitionBy("reservoir").orderBy("depth_m"))
+    area_above = F.lag("last_area").over(Window.partitionBy("reservoir").orderBy("depth_m"))
     curves = (
-        curve_points(bathymetry)
-        .withColumn("widens", F.col("sa_m2") > area_above)
+        _centimetres(curve_points(bathymetry))
+        .withColumn("widens", F.col("widens") | (F.col("sa_m2") > area_above))
         .groupBy("reservoir")
         .agg(
             F.when(F.min("depth_m") > 0, "no_surface")
@@ -49,8 +53,8 @@ def check_curves(bathymetry: DataFrame, sites: DataFrame, profiles: DataFrame) -
             .when(F.bool_or("widens"), "widening")
             .otherwise("ok")
             .alias("status"),
-            F.count("*").alias("n_points"),
-            F.max("depth_m").alias("curve_depth"),
+            F.sum("n_points").alias("n_points"),
+            F.max("last_depth").alias("curve_depth"),
         )
     )
     reach = profiles.groupBy("site_id").agg(F.max(F.array_max("depths")).alias("forecast_depth"))
@@ -72,7 +76,7 @@ def check_curves(bathymetry: DataFrame, sites: DataFrame, profiles: DataFrame) -
 def uploaded_curves(uploaded: DataFrame) -> DataFrame:
     """One row per reservoir and file among parsed uploads, and whether its curve is usable."""
     return (
-        _sound_points(uploaded)
+        sound_points(uploaded)
         .groupBy("reservoir", "file_id", "received_at")
         .agg(_has_surface().alias("usable"), F.count("*").alias("n_points"))
     )
@@ -98,12 +102,29 @@ def merge_curves(bathymetry: DataFrame, uploaded: DataFrame) -> DataFrame:
     return kept.unionByName(newest, allowMissingColumns=True)
 
 
-def _sound_points(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: finite(F.col(name)) for name in ("depth_m", "sa_m2")}).where(
-        F.col("reservoir").isNotNull() & (F.col("depth_m") >= 0) & (F.col("sa_m2") >= 0)
+def _centimetres(points: DataFrame) -> DataFrame:
+    """Each centimetre of a curve under its first point, so that no task sorts a whole dense one."""
+    band = ["reservoir", "centimetre"]
+    area_above = F.lag("sa_m2").over(Window.partitionBy(*band).orderBy("depth_m"))
+    return (
+        points.withColumn("centimetre", F.rint(F.col("depth_m") * 100))
+        .withColumn("widens", F.col("sa_m2") > area_above)
+        .groupBy(*band)
+        .agg(
+            F.min("depth_m").alias("depth_m"),
+            F.min_by("sa_m2", "depth_m").alias("sa_m2"),
+            F.max("depth_m").alias("last_depth"),
+            F.max_by("sa_m2", "depth_m").alias("last_area"),
+            F.bool_or("widens").alias("widens"),
+            F.count("*").alias("n_points"),
+        )
     )
 
 
+def _usable_reservoirs(bathymetry: DataFrame) -> DataFrame:
+    return sound_points(bathymetry).where(_is_surface()).select("reservoir").distinct()
+
+
 def _is_surface() -> Column:
     return (F.col("depth_m") == 0) & (F.col("sa_m2") > 0)
 

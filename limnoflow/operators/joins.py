@@ -33,11 +33,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
-    The lookup is broadcast only if it :func:`is_small`. Otherwise the join is salted, with as many
-    copies of the lookup as stay small beside ``rows``. This spreads a hot key over several tasks.
-    It also keeps later groupings from reusing the partitioning by that key, which would both
-    inherit the skew and stop adaptive execution from splitting the join further.
+    The lookup is broadcast only if it is small. The planner overrates the result of an aggregate
+    or a join, so a lookup that seems large is first stored, to learn its true size.
+
+    A large one is joined with a salt, in as many copies as stay small beside ``rows``. This spreads
+    a hot key over several tasks. It also keeps later groupings from reusing the partitioning by
+    that key, which would inherit the skew and stop adaptive execution from splitting the join.
     """
+    if not is_small(lookup):
+        lookup = materialize(lookup)
     if is_small(lookup):
         if len(on) == 1 and rows.schema[on[0]].dataType == StringType():
             return _broadcast_by_name(rows, lookup, on[0], how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,9 @@ from limnoflow.operators import ledger, mixing, observations, readings, verifica
 from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import TABLES
-from limnoflow.session import tune
+from limnoflow.session import side_by_side, tune
 from limnoflow.settings import Settings
-from limnoflow.sizes import fits_one_task
+from limnoflow.sizes import fits_one_task, make_room_for
 from limnoflow.sources.folders import shared_root, store
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.partitioned import PartitionedTable, open_ledger
@@ -44,7 +44,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return make_room_for(self.spark.read.schema(TABLES[name]).parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
@@ -65,6 +65,11 @@ class Dataset:
         table.create(rows)
         return table.read()
 
+    def store_all(self, **outputs: DataFrame) -> list[DataFrame]:
+        """Like :meth:`store`, for several independent outputs at once."""
+        writes = [partial(self.store, name, rows) for name, rows in outputs.items()]
+        return side_by_side(self.spark, *writes)
+
     def copy_ledger(self) -> PartitionedTable:
         """The output folder's ledger, which begins as a copy of ``published_forecasts``."""
         table = open_ledger(self.spark, self.output("ledger"))

@@ -51,12 +51,13 @@ def calibrated_profile_ensembles(
     """
     data = Dataset(spark, data_dir, settings)
     pairs = materialize(_training_pairs(data))
-    lines = temperature.fit_lines(pairs, settings.training_cutoff)
-    calibrated = temperature.calibrate_members(
-        readings.latest_versions(_later_runs(data.eligible, settings)),
-        data.store("corrections", temperature.fit_spread(pairs, lines)),
-        data.store("depth_offsets", temperature.fit_offsets(pairs, lines)),
+    lines = materialize(temperature.fit_lines(pairs, settings.training_cutoff))
+    corrections, offsets = data.store_all(
+        corrections=temperature.fit_spread(pairs, lines),
+        depth_offsets=temperature.fit_offsets(pairs, lines),
     )
+    later = materialize(readings.latest_versions(_later_runs(data.eligible, settings)))
+    calibrated = temperature.calibrate_members(later, corrections, offsets)
     return data.forecaster.both_products(data.store("calibrated_readings", calibrated))
 
 

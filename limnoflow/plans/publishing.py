@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from limnoflow.operators.bathymetry import sites_without_curve
 from limnoflow.operators.ledger import checksums, slice_checksums
 from limnoflow.operators.submissions import format_published
 from limnoflow.plans.dataset import Dataset
-from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS
+from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS, Product
 from limnoflow.schemas import LEDGER_PARTITION, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
@@ -35,10 +35,9 @@ def physical_metrics_forecast(
     Lakes whose stability is null for want of a curve are listed in ``sites_without_curve``.
     """
     data = Dataset(spark, data_dir, settings)
-    rows, _ = side_by_side(
-        spark,
-        lambda: data.store("physical_metrics", data.physical_metrics),
-        lambda: data.store("sites_without_curve", sites_without_curve(data.bathymetry, data.sites)),
+    rows, _ = data.store_all(
+        physical_metrics=data.physical_metrics,
+        sites_without_curve=sites_without_curve(data.bathymetry, data.sites),
     )
     write_submission_files(rows, PHYSICAL_METRICS, data.output("submissions"))
     return rows
@@ -147,7 +146,10 @@ def write_submission_csv(
     folder = data.output("submissions")
     with scratch_tables(spark) as keep:
         current = keep(data.current)
-        for product in PRODUCTS:
+
+        def export(product: Product) -> None:
             rows = format_published(current, product, data.project)
             write_submission_files(rows, product, folder)
+
+        side_by_side(spark, *[partial(export, product) for product in PRODUCTS])
     return describe_submission_files(spark, folder)

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 _RUNTIME_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -11,6 +11,10 @@ MAX_GROUP_OPTION = "spark.limnoflow.maxGroupRows"
 _MAX_BROADCAST_BYTES = 16 << 20
 _MAX_GROUP_ROWS = 100_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION = 32 << 20
+_MAX_PARTITIONS_PER_CORE = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: the stored size for files, and huge where it cannot tell."""
@@ -23,6 +27,20 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def make_room_for(table: DataFrame) -> DataFrame:
+    """Raise the number of shuffle partitions if ``table`` would overfill them, and give it back.
+
+    Adaptive execution merges the partitions again wherever a shuffle turns out to be small.
+    """
+    spark = table.sparkSession
+    most = _MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    needed = min(estimated_bytes(table) // _STORED_BYTES_PER_PARTITION, most)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(spark.conf.get(_SHUFFLE_PARTITIONS, usual)):
+        spark.conf.set(_SHUFFLE_PARTITIONS, needed)
+    return table
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may hold."""
     return int(spark.conf.get(MAX_GROUP_OPTION, str(_MAX_GROUP_ROWS)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_choosing_root = threading.Lock()
+
 
 class Folder:
     """Name-level operations inside one folder, through the session's Hadoop file system."""
@@ -77,13 +80,14 @@ def unique_path(parent: str, label: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as the cluster names it in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="limnoflow-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if configured:
+            return configured
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="limnoflow-"))
+        return context.getCheckpointDir()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

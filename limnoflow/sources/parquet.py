@@ -60,9 +60,7 @@ def read_conformed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists"
-) -> None:
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Write one folder per partition; ``overwrite`` replaces only the partitions in ``rows``.
 
     Rebalancing gives a small partition one file and spreads a hot one over many tasks.

@@ -17,7 +17,8 @@ from limnoflow.session import default_option
 from limnoflow.sources.folders import Folder, OwnFolder, store
 from limnoflow.sources.parquet import no_rows, read_folder, write_partitioned
 
-_CREATED = "_SUCCESS"
+_CREATING = "_CREATING"
+_CREATED = "_CREATED"
 _PENDING = "_pending"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -45,8 +46,9 @@ class PartitionedTable:
     never_null: str | None = None
 
     def exists(self) -> bool:
-        """Whether :meth:`create` has been completed."""
-        return Folder(self.spark, self.path).has(_CREATED)
+        """Whether the folder is there, other than as the remains of a stopped :meth:`create`."""
+        folder = Folder(self.spark, self.path)
+        return folder.exists() and not folder.has(_CREATING)
 
     def is_empty(self) -> bool:
         """Whether the table has no partitions, complete or not."""
@@ -87,9 +89,10 @@ class PartitionedTable:
         if self.exists():
             raise FileExistsError(self.path)
         folder = Folder(self.spark, self.path)
-        mode = "overwrite" if folder.exists() else "errorifexists"
+        mode = "overwrite" if folder.has(_CREATING) else "append"
+        folder.touch(_CREATING)
         write_partitioned(rows.to(self.schema), self.path, self.partition_by, mode)
-        folder.touch(_CREATED)
+        folder.rename(_CREATING, _CREATED)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this after a stop stores them twice."""

@@ -11,9 +11,20 @@ from limnoflow.functions.numeric import normal_crps
 from limnoflow.functions.physics import water_density
 from limnoflow.operators import standard, stratification
 from limnoflow.operators.basins import Basins
+from limnoflow.plans.catalog import all_queries
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED, STABILITY, THERMOCLINE
-from tests.support import SUMMER, curve, density, frame, profile, records, write_lakes
+from tests.support import (
+    SUMMER,
+    assert_same_rows,
+    curve,
+    density,
+    frame,
+    profile,
+    records,
+    sql_result,
+    write_lakes,
+)
 
 TWO_STEPS = dict(enumerate([28, 27.5, 22, 21.5, 17, 16.5, 16.4]))
 
@@ -78,6 +89,17 @@ def test_a_forecast_in_the_standard_format_needs_no_other_table(spark, extra):
         assert [row["prediction"] for row in rows] == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("name", ["schmidt_stability", "heat_content", "bathymetry_check"])
+def test_curves_sounded_every_few_millimetres(spark, tmp_path, name):
+    smooth = {0.003 * k: 900 - 0.0002 * k * k for k in range(2000)}
+    ledge = {**smooth, 2.0025: smooth[0.003 * 667] + 1}
+    repeats = curve({depth: area / 2 for depth, area in smooth.items()}) + curve({1: None, -1: 5})
+    archive = profile(SUMMER) + profile({0: 20, 4.05: 12, 8: 8}, site_id="birch")
+    soundings = curve(smooth) + curve(ledge, "BIR") + repeats
+    tables = write_lakes(tmp_path, archive, bathymetry=soundings)
+    assert_same_rows(all_queries()[name](spark, tables).toArrow(), sql_result(name, tables))
+
+
 def test_water_density(spark):
     expected = {0: 999.867579, 3.9863: 1000, 20: 998.233636, 30: 995.678270, -68.12963: None}
     found = spark.range(1).select(*[water_density(F.lit(float(t))) for t in expected]).first()

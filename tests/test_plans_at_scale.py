@@ -123,6 +123,16 @@ def test_a_flood_of_revisions_is_resolved_before_its_profile_is_gathered(spark,
     assert_same_rows(readings.profiles(flooded(wary)).toArrow(), expected.toArrow())
 
 
+def test_shuffles_get_more_partitions_for_a_large_table_only(spark, sample_dir, plan, monkeypatch):
+    def n_partitions():
+        text = plan(Dataset(spark.newSession(), sample_dir).profiles)
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", text)[1])
+
+    assert n_partitions() == 8
+    monkeypatch.setattr("limnoflow.sizes._STORED_BYTES_PER_PARTITION", 1)
+    assert n_partitions() == 8 * spark.sparkContext.defaultParallelism
+
+
 def test_ranks_across_tasks_equal_ranks_within_one(spark, cramped_spark):
     rows = spark.range(30_000).select(
         "id", F.least(F.col("id") % 30, F.lit(20)).alias("key"), (F.hash("id") % 50).alias("value")

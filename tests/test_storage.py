@@ -105,17 +105,32 @@ def test_a_stop_between_dropping_a_partition_and_moving_in_its_successor_loses_n
     assert contents(ledger) == [(1, "alder", 5)]
 
 
-def test_a_first_write_can_be_repeated_only_if_it_was_stopped(spark, tmp_path):
+def test_a_first_write_that_was_stopped_can_be_repeated(spark, tmp_path, monkeypatch):
     ledger = open_ledger(spark, f"{tmp_path}/ledger")
-    ledger.create(published(spark, (1, "alder", 1.0)))
     rows = published(spark, (1, "alder", 1.0), (2, "birch", 2.0))
-    with pytest.raises(FileExistsError):
+    write = partitioned.write_partitioned
+
+    def stop_half_way(rows, *arguments):
+        write(rows.where("site_id = 'alder'"), *arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(partitioned, "write_partitioned", stop_half_way)
         ledger.create(rows)
-    (tmp_path / "ledger" / "_SUCCESS").unlink()
+    assert not ledger.exists()
     ledger.create(rows)
     assert ledger.exists() and contents(ledger) == [(1, "alder", 1), (2, "birch", 2)]
 
 
+@pytest.mark.parametrize("fill", [PartitionedTable.create, PartitionedTable.replace_partitions])
+def test_a_table_is_never_created_over_another(spark, tmp_path, fill):
+    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    fill(ledger, published(spark, (1, "alder", 1.0)))
+    with pytest.raises(FileExistsError):
+        ledger.create(published(spark, (1, "birch", 2.0)))
+    assert contents(ledger) == [(1, "alder", 1)]
+
+
 def test_compaction_merges_the_files_of_cluttered_partitions_only(spark, tmp_path):
     ledger = open_ledger(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0), (2, "alder", 2.0)))
