@@ -10,7 +10,7 @@ from limnoflow.operators import validation
 from limnoflow.schemas import LEDGER_SLICE, REJECTED_FILES
 from limnoflow.session import side_by_side
 from limnoflow.settings import Project
-from limnoflow.sources.folders import scratch_tables
+from limnoflow.sources.folders import materialize, scratch_tables
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.uploads import parse_submission_files
 
@@ -31,9 +31,9 @@ def publish_uploads(
     An upload replaces only the lakes that it holds, and only where nothing newer is published.
     """
     ledger.recover()
-    with scratch_tables(ledger.spark) as keep:
-        parsed = keep(parse_submission_files(files))
-        judged = keep(validation.verdicts(files, parsed, project))
+    with scratch_tables(ledger.spark):
+        parsed = materialize(parse_submission_files(files))
+        judged = materialize(validation.verdicts(files, parsed, project))
 
         def set_aside() -> None:
             month = F.trunc(utc_date(F.col("received_at")), "month")
@@ -42,7 +42,8 @@ def publish_uploads(
 
         def merge() -> None:
             offered = validation.accepted_rows(parsed, judged)
-            winners = keep(validation.winning_uploads(offered, ledger.read_partitions(offered)))
+            stored = ledger.read_partitions(offered)
+            winners = materialize(validation.winning_uploads(offered, stored))
             rows = offered.join(winners, winners.columns, "left_semi").distinct()
             ledger.replace_slices(rows, winners.select(*LEDGER_SLICE))
 

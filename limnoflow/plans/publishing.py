@@ -20,7 +20,7 @@ from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS, Product
 from limnoflow.schemas import LEDGER_PARTITION, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
-from limnoflow.sources.folders import scratch_tables
+from limnoflow.sources.folders import materialize, scratch_tables
 from limnoflow.sources.partitioned import open_ledger
 from limnoflow.sources.submission_csv import describe_submission_files, write_submission_files
 
@@ -144,8 +144,8 @@ def write_submission_csv(
     """Export the current published forecasts as CSV files, and list the files as read back."""
     data = Dataset(spark, data_dir, settings)
     folder = data.output("submissions")
-    with scratch_tables(spark) as keep:
-        current = keep(data.current)
+    with scratch_tables(spark):
+        current = materialize(data.current)
 
         def export(product: Product) -> None:
             rows = format_published(current, product, data.project)

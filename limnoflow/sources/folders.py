@@ -5,13 +5,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _choosing_root = threading.Lock()
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 class Folder:
@@ -100,8 +102,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the planner its
-    true size. It stays until the application ends.
+    true size. It stays until the end of the :func:`scratch_tables` block, or of the application.
     """
+    if scratch := _scratch.get():
+        return store(rows, unique_path(scratch, "table"))
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_root(spark), "table")
     stored = store(rows, folder.path)
@@ -110,10 +114,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like :func:`materialize` whose copies last until the block ends."""
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within a block when it ends."""
     folder = OwnFolder(spark, shared_root(spark), "scratch")
+    outer = _scratch.set(folder.path)
     try:
-        yield lambda rows: store(rows, unique_path(folder.path, "table"))
+        yield
     finally:
+        _scratch.reset(outer)
         folder.remove()

@@ -20,8 +20,9 @@ from limnoflow.operators.submissions import Forecaster, map_model_ids
 from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import ISSUE, PROFILE, RUN
 from limnoflow.session import side_by_side
+from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
-from limnoflow.streaming.runner import Keep, StreamJob
+from limnoflow.streaming.runner import StreamJob
 
 
 def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
@@ -30,10 +31,10 @@ def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str
     history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS, RUN)
 
-    def process(batch: DataFrame, keep: Keep) -> None:
+    def process(batch: DataFrame) -> None:
         arrived = forecaster.eligible(batch)
         earlier = readings.readings_of(history.read_slices(arrived.select(*PROFILE).distinct()))
-        changed = keep(readings.profiles(arrived.unionByName(earlier)))
+        changed = materialize(readings.profiles(arrived.unionByName(earlier)))
         metrics = profile_metrics(changed, forecaster.basins, forecaster.physics)
         rows = forecaster.product(PHYSICAL_METRICS, metrics)
         replaced = forecaster.as_published(changed.select(*PROFILE))
@@ -55,9 +56,9 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
     history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
     result = PartitionedTable(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS, RUN)
 
-    def process(batch: DataFrame, keep: Keep) -> None:
-        arrived = keep(mixing.outermost_levels(forecaster.eligible(batch)))
-        issues = keep(arrived.select(*ISSUE).distinct())
+    def process(batch: DataFrame) -> None:
+        arrived = materialize(mixing.outermost_levels(forecaster.eligible(batch)))
+        issues = materialize(arrived.select(*ISSUE).distinct())
         earlier = join_lookup(history.read_partitions(issues), issues, ISSUE, "left_semi")
         rows = forecaster.mixing_probability(readings.readings_of(arrived.unionByName(earlier)))
         replaced = map_model_ids(issues, forecaster.model_map)
@@ -87,7 +88,7 @@ def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes")
         archive.sparkSession, f"{folder}/bursts", bursts.schema.toNullable(), ["model_id"]
     )
 
-    def process(batch: DataFrame, _keep: Keep) -> None:
+    def process(batch: DataFrame) -> None:
         result.replace_partitions(batch)
 
     return StreamJob(bursts, process, result, folder, output_mode="complete")

@@ -12,8 +12,9 @@ from limnoflow.operators.basins import Basins
 from limnoflow.schemas import SITE_DAY
 from limnoflow.session import side_by_side
 from limnoflow.settings import Physics
+from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
-from limnoflow.streaming.runner import Keep, StreamJob
+from limnoflow.streaming.runner import StreamJob
 
 
 def open_good_readings(spark: SparkSession, path: str) -> PartitionedTable:
@@ -39,12 +40,12 @@ def observed_metrics_job(
     too_late = open_late_readings(spark, f"{folder}/late_readings")
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.DAILY_METRICS, ["obs_date"])
 
-    def process(batch: DataFrame, keep: Keep) -> None:
+    def process(batch: DataFrame) -> None:
         is_late = observations.is_late(late_hours)
         month = F.trunc(utc_date(F.col("received_at")), "month")
         late = batch.where(is_late).distinct().withColumn("received_month", month)
         good = observations.good_readings(batch.where(~is_late))
-        days = keep(good.select(*SITE_DAY).distinct())
+        days = materialize(good.select(*SITE_DAY).distinct())
         daily = observations.daily_temperatures(good.unionByName(history.read_slices(days)))
         profiles = observations.daily_profiles(daily, physics)
         metrics = observations.daily_metrics(profiles, basins, physics)

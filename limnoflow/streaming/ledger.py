@@ -12,9 +12,10 @@ from limnoflow.operators import ledger, observations, verification
 from limnoflow.schemas import SITE_DAY
 from limnoflow.session import side_by_side
 from limnoflow.settings import Physics, Project
+from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.buoys import open_good_readings
-from limnoflow.streaming.runner import Keep, StreamJob
+from limnoflow.streaming.runner import StreamJob
 
 
 def inbox_job(
@@ -23,7 +24,7 @@ def inbox_job(
     """Validate uploads as they arrive and merge the accepted ones into the ledger ``table``."""
     quarantine = open_rejected_files(uploads.sparkSession, f"{folder}/rejected_files")
     return StreamJob(
-        uploads, lambda batch, _: publish_uploads(batch, table, quarantine, project), table, folder
+        uploads, lambda batch: publish_uploads(batch, table, quarantine, project), table, folder
     )
 
 
@@ -37,8 +38,8 @@ def alerts_job(published: DataFrame, folder: str, project: Project = Project())
     history = _open_probabilities(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/alerts", schemas.ALERTS, ["obs_date"], "site_id")
 
-    def process(batch: DataFrame, keep: Keep) -> None:
-        series = keep(batch.select(*SITE_DAY, "model_id", "datetime").distinct())
+    def process(batch: DataFrame) -> None:
+        series = materialize(batch.select(*SITE_DAY, "model_id", "datetime").distinct())
         probabilities = ledger.mixing_probabilities(batch.unionByName(history.read_slices(series)))
         alerts = ledger.mixing_alerts(probabilities).withColumn("obs_date", _forecast_day())
         side_by_side(
@@ -67,8 +68,8 @@ def scores_job(
         spark, f"{folder}/scores", schemas.MIXING_SCORES, ["obs_date"], "site_id"
     )
 
-    def process(batch: DataFrame, keep: Keep) -> None:
-        days = keep(batch.select(*SITE_DAY).distinct())
+    def process(batch: DataFrame) -> None:
+        days = materialize(batch.select(*SITE_DAY).distinct())
         new_versions = batch.where(F.col("reading_id").isNull()).to(forecasts.schema)
         new_readings = batch.where(F.col("reading_id").isNotNull()).to(readings.schema)
         versions = new_versions.unionByName(forecasts.read_slices(days))

@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 from limnoflow.sources.folders import Folder, scratch_tables
 from limnoflow.sources.partitioned import PartitionedTable
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
@@ -31,13 +29,13 @@ def read_stream(
 class StreamJob:
     """A stream, what to do with each of its batches, and the table that this keeps current.
 
-    Spark repeats a batch that was cut short, so ``process`` must be safe to run twice. It gets the
-    batch, and a function that stores an intermediate table for the length of that batch. The
-    ``histories`` that it appends to have their small files merged every ``compact_every`` batches.
+    Spark repeats a batch that was cut short, so ``process`` must be safe to run twice. Tables that
+    it materializes last for that batch only. The ``histories`` that it appends to have their small
+    files merged every ``compact_every`` batches.
     """
 
     stream: DataFrame
-    process: Callable[[DataFrame, Keep], None]
+    process: Callable[[DataFrame], None]
     result: PartitionedTable
     folder: str
     histories: Sequence[PartitionedTable] = ()
@@ -52,8 +50,8 @@ class StreamJob:
                 history.recover()
                 if batch_id % self.compact_every == 0:
                     history.compact(max_small_files=self.compact_every // 2)
-            with scratch_tables(self.result.spark) as keep:
-                self.process(batch, keep)
+            with scratch_tables(self.result.spark):
+                self.process(batch)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -213,10 +213,14 @@ def test_intermediate_tables_live_in_the_shared_folder(spark):
     rows = published(spark, (1, "alder", 1.0))
     root = shared_root(spark).removeprefix("file:")
     assert all(root in name for name in materialize(rows).inputFiles())
-    with scratch_tables(spark) as keep:
-        kept = keep(rows)
-        assert records(kept)[0]["reference_date"] == day(1)
-    assert not any(Path(name.removeprefix("file://")).exists() for name in kept.inputFiles())
+    with scratch_tables(spark):
+        within = [materialize(rows), *side_by_side(spark, lambda: materialize(rows))]
+        assert [records(table)[0]["reference_date"] for table in within] == [day(1), day(1)]
+    remaining = [
+        any(Path(name.removeprefix("file://")).exists() for name in table.inputFiles())
+        for table in [*within, materialize(rows)]
+    ]
+    assert remaining == [False, False, True]
 
 
 def test_tuning_is_undone_and_yields_to_the_caller(spark):

@@ -14,7 +14,9 @@ from limnoflow import Settings, schemas
 from limnoflow.plans import live
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED
+from limnoflow.sizes import MAX_BROADCAST_OPTION
 from limnoflow.sources import partitioned
+from limnoflow.sources.folders import Folder, shared_root
 from limnoflow.streaming.archive import physical_metrics_job, run_arrivals_job
 from limnoflow.streaming.runner import read_stream
 from tests.support import (
@@ -143,6 +145,16 @@ def test_a_history_is_compacted_without_changing_the_result(spark, tmp_path):
     assert len(job.histories[0].read().inputFiles()) == 2
 
 
+@pytest.mark.parametrize("name", ["stream_physical_metrics", "stream_observed_metrics"])
+def test_a_batch_leaves_no_intermediate_table_behind(spark, awkward_dir, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_OPTION, "-1")
+    shared = Folder(session, shared_root(session))
+    before = shared.names()
+    getattr(live, name)(session, awkward_dir, Settings(output_dir=str(tmp_path)))
+    assert shared.names() == before
+
+
 def test_a_running_query_merges_bursts_that_a_late_row_bridges(spark, tmp_path):
     landing = lakes(spark, "stream_run_arrivals", tmp_path)
     files = f"{tmp_path}/data/forecast_archive.parquet"
