@@ -12,13 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoflow.llm import quality_ranker
 from limnoflow.llm.bpe import BytePairCodec
 from limnoflow.llm.exact_dedup import exact_duplicates
+from limnoflow.llm.fertility import apply_rules, measure_fertility
 from limnoflow.llm.html_extraction import extract_main_text
 from limnoflow.llm.language_id import identify_languages, train_language_model
+from limnoflow.llm.near_dedup import near_duplicates
 from limnoflow.llm.packing import pack, token_counts
-from limnoflow.llm.tables import read_table
-from limnoflow.llm.tasks import batch_udf
+from limnoflow.llm.shingles import Similarity
+from limnoflow.llm.suffix_dedup import cut_repeats
+from limnoflow.llm.tables import read_table, save
+from limnoflow.llm.tasks import batch_udf, text_bytes
 from limnoflow.llm.token_files import read_token_files, write_token_files
 from limnoflow.llm.vocabularies import vocabulary_file
 from limnoflow.sources.folders import OwnFolder, shared_root
@@ -33,6 +38,30 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM folded WINDOW same AS (PARTITION BY text)
 """
 
+WORD_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(body, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
+windows AS (
+    SELECT doc_id, i, list(word) OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM numbered),
+repeated AS (
+    SELECT doc_id, i FROM windows WHERE len(five) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT i + k) AS n FROM repeated, range(5) AS steps(k) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
 
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from."""
@@ -59,6 +88,23 @@ def best_fit_packing(
     return pack(token_counts(read_table(spark, data_dir, "documents"), ranks_file))
 
 
+def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by preferences drawn from the labels that are not held out.
+
+    The bar is the quantile of all those documents' merits that their share of label 0 gives.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    labels = labels.where(~held_out() & F.col("quality").isin(0, 1))
+    preferences = quality_ranker.preferences_from_labels(labels, "quality")
+    rated = save(quality_ranker.merits(docs, quality_ranker.fit_ranker(docs, preferences)))
+    labelled = rated.join(labels, "doc_id")
+    [poor_share] = labelled.agg(F.avg(1 - F.col("quality"))).first()
+    bar = quality_ranker.merit_quantile(labelled, poor_share or 0.0)
+    judged = quality_ranker.judge(rated, bar, pass_mark=0.7)
+    return judged.select("doc_id", held_out().alias("held_out"), "score", "predicted", "merit")
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -81,12 +127,40 @@ def token_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of 100 bytes is cut out."""
+    return cut_repeats(read_table(spark, data_dir, "documents"), length=100).select(
+        "doc.doc_id",
+        F.length(text_bytes("doc.text")).cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.length("left")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("left", 256).alias("kept_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80 percent of four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Similarity(words=4, percent=80)).drop("text_hash")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest document with each document's text, regardless of the case of A to Z."""
     docs = read_table(spark, data_dir, "documents")
     return exact_duplicates(docs, keep="largest", fold_case=True).drop("text_hash")
 
 
+def fertility_rules(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's word counts and token measures, and whether they pass the rules."""
+    pieces = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
+    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    judged = apply_rules(measure_fertility(read_table(spark, data_dir, "documents"), pieces, ranks))
+    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

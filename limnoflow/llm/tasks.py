@@ -111,6 +111,13 @@ def eight_bytes_at(data: bytes | np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", bytes(data) + bytes(8), strides=(1,))
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit numbers, one to one."""
+    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
 def _rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in columns))
 
