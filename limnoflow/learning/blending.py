@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.arrays import array_sum
 from limnoflow.functions.numeric import clip
 from limnoflow.operators.joins import join_lookup
-from limnoflow.sizes import max_group_rows
+from limnoflow.sizes import max_group_rows, task_count
 from limnoflow.sources.folders import materialize
 
 _CASE = ["site_id", "reference_date", "datetime"]
@@ -38,7 +38,7 @@ def blend_weights(mixing_scored: DataFrame, tolerance: float = 9e-4) -> DataFram
         return pa.table({"site_id": lake, "model_id": block["models"][0].values, "weight": weights})
 
     weights = (
-        cases.repartition(cases.sparkSession.sparkContext.defaultParallelism, "site_id", "block")
+        cases.repartition(task_count(cases), "site_id", "block")
         .groupBy("site_id", "block")
         .applyInArrow(solve, "site_id string, model_id string, weight double")
         .groupBy("site_id", "model_id")

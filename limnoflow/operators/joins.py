@@ -6,18 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import StringType
 
-from limnoflow.sizes import estimated_bytes, is_small
+from limnoflow.sizes import is_small
 from limnoflow.sources.folders import materialize
 
-_MIN_SALTS = 2
-_MAX_SALTS = 256
-
-# Depths and values stay out of the salt, so that the rows of a profile that were delivered together
-# can still be combined before the next shuffle.
-_LABEL_TYPES = (StringType, IntegralType, DateType, TimestampType)
-
 
 def used_part(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of ``lookup`` whose ``key`` occurs in ``rows``, stored so that their size is known.
@@ -36,9 +29,9 @@ def join_lookup(
     The lookup is broadcast only if it is small. The planner overrates the result of an aggregate
     or a join, so a lookup that seems large is first stored, to learn its true size.
 
-    A large one is joined with a salt, in as many copies as stay small beside ``rows``. This spreads
-    a hot key over several tasks. It also keeps later groupings from reusing the partitioning by
-    that key, which would inherit the skew and stop adaptive execution from splitting the join.
+    A large one is shuffled once, and adaptive execution splits just the keys that it measures as
+    hot. It does so only if no later step relies on the join's partitioning, which would also pass
+    the skew on. Joining on one more column, which is then dropped, rules that out.
     """
     if not is_small(lookup):
         lookup = materialize(lookup)
@@ -46,12 +39,8 @@ def join_lookup(
         if len(on) == 1 and rows.schema[on[0]].dataType == StringType():
             return _broadcast_by_name(rows, lookup, on[0], how)
         return rows.join(F.broadcast(lookup), list(on), how)
-    affordable = estimated_bytes(rows) // (4 * max(estimated_bytes(lookup), 1))
-    salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
-    labels = [column.name for column in rows.schema if isinstance(column.dataType, _LABEL_TYPES)]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*labels), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    left, right = (side.withColumn("_key", F.col(on[0])) for side in (rows, lookup))
+    return left.join(right, [*on, "_key"], how).drop("_key")
 
 
 def _broadcast_by_name(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

@@ -12,8 +12,9 @@ _MAX_BROADCAST_BYTES = 16 << 20
 _MAX_GROUP_ROWS = 100_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_CHOSEN_PARTITIONS = "spark.limnoflow.chosenShufflePartitions"
 _STORED_BYTES_PER_PARTITION = 32 << 20
-_MAX_PARTITIONS_PER_CORE = 8
+_UNKNOWN_BYTES = 1 << 62
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,17 +28,36 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def make_room_for(table: DataFrame) -> DataFrame:
-    """Raise the number of shuffle partitions if ``table`` would overfill them, and give it back.
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` come from, which joins do not inflate."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
-    Adaptive execution merges the partitions again wherever a shuffle turns out to be small.
+
+def task_count(rows: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_PARTITION) -> int:
+    """How many tasks to give work on stored ``rows``: by their size, but at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(source_bytes(rows) // bytes_per_task, cores)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def make_room_for(table: DataFrame, at_once: int = _UNKNOWN_BYTES) -> DataFrame:
+    """Widen the session's shuffles to suit ``table``, or ``at_once`` bytes of it, and give it back.
+
+    Adaptive execution merges the partitions again wherever a shuffle turns out to be small. A
+    number of initial partitions that the session's owner has set is left alone.
     """
-    spark = table.sparkSession
-    most = _MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
-    needed = min(estimated_bytes(table) // _STORED_BYTES_PER_PARTITION, most)
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    if needed > int(spark.conf.get(_SHUFFLE_PARTITIONS, usual)):
-        spark.conf.set(_SHUFFLE_PARTITIONS, needed)
+    conf = table.sparkSession.conf
+    if conf.get(_SHUFFLE_PARTITIONS, None) in (None, conf.get(_CHOSEN_PARTITIONS, None)):
+        needed = min(source_bytes(table), at_once) // _STORED_BYTES_PER_PARTITION
+        if needed > shuffle_width(table.sparkSession):
+            conf.set(_SHUFFLE_PARTITIONS, needed)
+            conf.set(_CHOSEN_PARTITIONS, needed)
     return table
 
 
@@ -49,6 +69,9 @@ def max_group_rows(spark: SparkSession) -> int:
 def fits_one_task(rows: DataFrame, column: str = "parameter") -> bool:
     """Whether a group with at most one row per value of ``column`` is small enough for a task.
 
-    This scans a single column, so it is far cheaper than measuring the groups themselves.
+    Unless the whole table is small this scans a single column, which is far cheaper than measuring
+    the groups themselves.
     """
+    if is_small(rows):
+        return True
     return rows.agg(F.approx_count_distinct(column)).first()[0] <= max_group_rows(rows.sparkSession)

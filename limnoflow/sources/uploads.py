@@ -19,7 +19,7 @@ from limnoflow.functions.text import (
     percent_decoded,
 )
 from limnoflow.schemas import BATHYMETRY, SUBMISSION
-from limnoflow.sizes import estimated_bytes
+from limnoflow.sizes import task_count
 
 _SORTED_NAMES = sorted(SUBMISSION.names)
 _STORED_BYTES_PER_TASK = 16 << 20
@@ -95,15 +95,12 @@ def _submission_layout() -> Column:
 
 def _blocks(files: DataFrame) -> DataFrame:
     """Each file's data in blocks of whole lines, dealt out so that many tasks share a huge file."""
-    spark = files.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(estimated_bytes(files) // _STORED_BYTES_PER_TASK, most)
     data = F.substr("csv_text", F.length(_up_to_header_end()) + 1)
     return (
         files.withColumn("header", _header())
         .withColumn("block", F.explode(F.regexp_extract_all(data, F.lit(_BLOCK), 0)))
         .drop("csv_text")
-        .repartition(max(needed, spark.sparkContext.defaultParallelism))
+        .repartition(task_count(files, _STORED_BYTES_PER_TASK))
     )
 
 
