@@ -14,7 +14,7 @@ from limnoflow.schemas import RUN, SUBMISSION
 from limnoflow.sources.folders import OwnFolder
 from limnoflow.sources.parquet import NO_SIDE_FILES, on_all_cores
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_PART = 250_000
 
 _SERIES = ["variable", "site_id", "reference_datetime", "parameter"]
 _PARALLEL_MOVES = 16
@@ -27,42 +27,75 @@ _FORMAT = {
 }
 
 
+def file_name(product: Column) -> Column:
+    """The name of the file that holds a row's run, under its published model name."""
+    stem = F.concat_ws("-", product, F.col("reference_date").cast("string"), "model_id")
+    return F.concat(stem, F.lit(".csv"))
+
+
 def write_submission_files(
-    rows: DataFrame, product: Product, folder: str, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, product: Product, folder: str, rows_per_part: int = ROWS_PER_PART
 ) -> None:
-    """Write each run to ``<folder>/<product>-<issue date>-<model>.csv``, which must be new.
+    """Write each run to one new file, ``<folder>/<product>-<issue date>-<model>.csv``.
 
-    Every member's series is unbroken and in ascending time. A run of more than ``rows_per_file``
-    rows is not forced through one task: it becomes a folder of that name, holding several files
-    that each have a header and whole series. ``rows`` are read twice, so should be stored.
+    Every member's series is unbroken and in ascending time. A large run is sorted and formatted by
+    many tasks, in parts of about ``rows_per_part`` rows, whose bytes one executor then streams into
+    the file. ``rows`` are read twice, so should be stored.
     """
     spark = rows.sparkSession
-    n_parts = rows.groupBy(*RUN).agg(F.ceil(F.count("*") / rows_per_file).alias("n_parts"))
-    name = F.concat_ws("-", F.lit(product.name), F.col("reference_date").cast("string"), "model_id")
+    n_parts = rows.groupBy(*RUN).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
     lines = (
         join_lookup(rows, n_parts, RUN)
-        .withColumn("file", F.concat(name, F.lit(".csv")))
+        .withColumn("file", file_name(F.lit(product.name)))
         .repartition("file", F.pmod(F.xxhash64(*_SERIES), "n_parts"))
         .sortWithinPartitions("file", *_SERIES, "datetime")
         .select("file", *product.csv_columns)
     )
     staging = OwnFolder(spark, folder, "_staging")
 
-    def deliver(partition: str) -> None:
-        parts = staging.names(partition)
-        source = f"{partition}/{parts[0]}" if len(parts) == 1 else partition
-        staging.rename(source, f"../{partition.removeprefix('file=')}")
+    def deliver(step: str) -> list[str]:
+        """Move the runs that ``step`` left in one piece into place, and name the others."""
+
+        def move(run: str) -> str | None:
+            first, *more = staging.names(f"{step}/{run}")
+            if more:
+                return run
+            return staging.rename(f"{step}/{run}/{first}", f"../{run.removeprefix('file=')}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            return list(filter(None, pool.map(move, staging.names(step))))
 
     try:
         with on_all_cores(rows):
-            writer = lines.write.partitionBy("file").options(**_FORMAT, **NO_SIDE_FILES)
-            writer.csv(staging.path, header=True, nullValue=NULL_TEXT)
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(deliver, staging.names()))
+            writer = lines.write.partitionBy("file").option("maxRecordsPerFile", rows_per_part)
+            writer.options(**_FORMAT, **NO_SIDE_FILES, header=True, nullValue=NULL_TEXT)
+            writer.csv(f"{staging.path}/parts", compression="none", lineSep="\n")
+        if deliver("parts"):
+            _join_parts(spark, f"{staging.path}/parts", f"{staging.path}/joined", product)
+            deliver("joined")
     finally:
         staging.remove()
 
 
+def _join_parts(spark: SparkSession, source: str, target: str, product: Product) -> None:
+    """Put each run's parts end to end under one header, without parsing them again."""
+    header = ",".join(product.csv_columns)
+    parts = spark.read.format("binaryFile").load(source)
+    # The text writer ends every row with a line feed of its own.
+    body = F.substring("content", len(header) + 2, F.length("content") - len(header) - 2)
+    headers = parts.select("file").distinct().select("file", F.lit(""), F.lit(header))
+    (
+        parts.select("file", "path", body.cast("string").alias("text"))
+        .union(headers)
+        .repartition("file")
+        .sortWithinPartitions("file", "path")
+        .drop("path")
+        .write.partitionBy("file")
+        .options(**NO_SIDE_FILES, maxRecordsPerFile=0)
+        .text(target, compression="none")
+    )
+
+
 def describe_submission_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files in ``folder`` back and give each one's header, counts and checksum."""
     fields = [f"field_{position}" for position in range(len(SUBMISSION))]

@@ -104,27 +104,37 @@ def test_bathymetry_is_read_from_a_folder_and_bad_lines_keep_their_text(spark, t
     assert (bad.file_name, bad.line) == ("a 1+.csv", "ALD,deep,1,1,1")
 
 
-def test_a_huge_run_is_written_in_parts_that_keep_each_series_whole(spark, tmp_path):
+@pytest.mark.parametrize("model", ["ourGOTM", "å 100%{x}"])
+def test_a_huge_run_is_formatted_in_parts_and_still_one_valid_file(spark, tmp_path, model):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [
-        ledger_row(lead=lead, parameter=str(member), prediction=member / 7)
+        ledger_row(lead=lead, parameter=str(n), prediction=n / 7, site_id="Åsnes", model_id=model)
         for lead in (3, 1, 2)
-        for member in range(100)
+        for n in range(100)
     ]
     rows.append(ledger_row(issued=2, site_id='two\nlines, "quoted" '))
-    table = frame(spark, "published_forecasts", rows).repartition(5)
-    write_submission_files(table, PHYSICAL_METRICS, str(tmp_path), rows_per_file=50)
+    table = frame(session, "published_forecasts", rows).repartition(5)
+    write_submission_files(table, PHYSICAL_METRICS, str(tmp_path), rows_per_part=50)
 
-    huge, small = sorted(tmp_path.glob("[!.]*"))
+    huge, small = sorted(tmp_path.iterdir())
     with small.open(newline="") as lines:
         assert [line["site_id"] for line in csv.DictReader(lines)] == [rows[-1]["site_id"]]
-    parts = [list(csv.DictReader(p.read_text().splitlines())) for p in huge.glob("part-*")]
-    series = [list(g) for part in parts for _, g in groupby(part, lambda line: line["parameter"])]
-    assert len(parts) > 1 and len(series) == 100
+    header, *data, end = huge.read_text().split("\n")
+    assert (header, len(data), end) == (",".join(PHYSICAL_METRICS.csv_columns), 300, "")
+    by_member = groupby(csv.DictReader([header, *data]), lambda line: line["parameter"])
+    series = [list(lines) for _, lines in by_member]
+    assert len(series) == 100
     for lines in series:
         assert [line["datetime"][8:10] for line in lines] == ["02", "03", "04"]
         assert float(lines[0]["prediction"]) == int(lines[0]["parameter"]) / 7
     manifest = records(describe_submission_files(spark, str(tmp_path)), "file_name")
-    assert [(f["file_name"], f["n_rows"]) for f in manifest] == [(huge.name, 300), (small.name, 1)]
+    name = f"physical-metrics-2024-11-01-{model}.csv"
+    assert [(f["file_name"], f["n_rows"]) for f in manifest] == [(name, 300), (small.name, 1)]
+    upload = {"file_id": 1, "file_name": name, "csv_text": huge.read_text()}
+    files = frame(spark, "submission_files", [upload])
+    [verdict] = validation.verdicts(files, uploads.parse_submission_files(files)).collect()
+    assert verdict.status == "accepted"
 
 
 def test_existing_files_are_never_overwritten(spark, tmp_path):
