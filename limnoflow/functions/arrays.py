@@ -80,4 +80,5 @@ def interpolate(depths: Column, values: Column, depth: Column) -> Column:
     upper, lower = F.greatest(n_above - 1, F.lit(0)), F.least(n_above, F.size(depths) - 1)
     top, start = F.get(depths, upper), F.get(values, upper)
     share = F.coalesce(F.try_divide(depth - top, F.get(depths, lower) - top), F.lit(0.0))
-    return start + share * (F.get(values, lower) - start)
+    # Halving is exact, and keeps the difference of two huge values finite.
+    return 2 * (start * 0.5 + share * (F.get(values, lower) * 0.5 - start * 0.5))

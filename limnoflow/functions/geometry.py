@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def distance(a: Column, b: Column, dimensions: int = 3) -> Column:
+def distance(a: Column, b: Column) -> Column:
     """The Euclidean distance between two points."""
-    gaps = [a[axis] - b[axis] for axis in range(dimensions)]
+    gaps = [a[axis] - b[axis] for axis in range(3)]
     return F.sqrt(reduce(operator.add, [gap * gap for gap in gaps]))
 
 
@@ -31,6 +31,13 @@ def nearest_cells(point: Column, size: Column) -> Column:
     return F.array(*[F.xxhash64(size, *cube) for cube in product(*sides)])
 
 
+def forward_cells(point: Column, size: Column) -> Column:
+    """A point's own cube and half of the 26 around it, so that two that touch meet just once."""
+    own = [F.floor(point[axis] / size) for axis in range(3)]
+    steps = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
+    return F.array(*[F.xxhash64(size, *map(operator.add, own, step)) for step in steps])
+
+
 def earth_position(latitude: Column, longitude: Column) -> Column:
     """Kilometres from the Earth's centre along three axes; null for an impossible position.
 

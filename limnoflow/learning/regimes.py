@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import interpolate
-from limnoflow.functions.geometry import distance
 from limnoflow.functions.numeric import clip
 from limnoflow.schemas import PROFILE
 
@@ -23,8 +22,9 @@ _HISTOGRAM_STEP = 0.25
 _DECIMALS = 12
 _SAME_POINT = 1e-9
 
-# A model that has blown up is held to this many degrees, so that squared distances stay finite.
-_HUGE = 1e100
+# Scaling by a power of two is exact. These keep sums and squares finite if a model has blown up.
+_SUM_SCALE = 2.0**64
+_SQUARE_SCALE = 2.0**520
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,9 @@ class Regimes:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Each profile's ``regime``, from 1 for the coldest surface, and distance to its centre."""
-        centre = F.element_at(_literal(self.centres), F.col("regime"))
-        return points.withColumn("regime", _nearest(self.anchors) + 1).select(
-            *PROFILE, "regime", distance(F.col("point"), centre, _N_DEPTHS).alias("distance")
-        )
+        own = F.element_at(_gaps(self.centres), F.col("regime")).alias("distance")
+        assigned = points.withColumn("regime", _nearest(self.anchors) + 1)
+        return assigned.select(*PROFILE, "regime", own)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The regimes as rows, for storing."""
@@ -58,8 +57,7 @@ def profile_points(profiles: DataFrame) -> DataFrame:
         interpolate(depths, temperatures, top + (bottom - top) * step / (_N_DEPTHS - 1))
         for step in range(1, _N_DEPTHS - 1)
     ]
-    axes = [temperatures[0], *inner, F.element_at(temperatures, -1)]
-    point = F.array(*[F.greatest(F.least(axis, F.lit(_HUGE)), F.lit(-_HUGE)) for axis in axes])
+    point = F.array(temperatures[0], *inner, F.element_at(temperatures, -1))
     return profiles.where(F.size(depths) >= 2).select(*PROFILE, point.alias("point"))
 
 
@@ -100,7 +98,7 @@ def _summarize(points: DataFrame, anchors: np.ndarray, previous: np.ndarray) ->
 
 
 def _farthest(points: DataFrame, anchors: np.ndarray) -> Row:
-    gap = F.sqrt(F.array_min(_squared_gaps(anchors)))
+    gap = F.array_min(_gaps(anchors))
     return points.agg(F.max(F.struct(gap.alias("gap"), "point"))).first()[0]
 
 
@@ -113,22 +111,25 @@ def _start(points: DataFrame, count: int) -> np.ndarray:
     cells = sorted(points.groupBy(top, bottom).agg(F.count("*"), _mean_point()).collect())
     weights = np.array([cell[2] for cell in cells], dtype=float)
     means = np.array([cell[3] for cell in cells]).reshape(-1, _N_DEPTHS)
-    return means if len(means) <= count else _weighted_kmeans(means, weights, count)
+    if len(means) <= count:
+        return means
+    return _weighted_kmeans(means / _SUM_SCALE, weights, count) * _SUM_SCALE
 
 
 def _weighted_kmeans(means: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """Seeded k-means++ and Lloyd's algorithm on the cells of a histogram."""
 
-    def squared_gaps(centres: np.ndarray) -> np.ndarray:
-        return ((means[:, None] - centres) ** 2).sum(axis=2)
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return np.hypot.reduce(means[:, None] - centres, axis=2)
 
     random = np.random.default_rng(0)
     centres = means[[weights.argmax()]]
     while len(centres) < count:
-        odds = weights * squared_gaps(centres).min(axis=1)
+        nearest = gaps(centres).min(axis=1)
+        odds = weights * (nearest / nearest.max()) ** 2
         centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
     while True:
-        owners = squared_gaps(centres).argmin(axis=1)
+        owners = gaps(centres).argmin(axis=1)
         moved = np.array(
             [np.average(means, axis=0, weights=weights * (owners == k)) for k in np.unique(owners)]
         )
@@ -139,23 +140,25 @@ def _weighted_kmeans(means: np.ndarray, weights: np.ndarray, count: int) -> np.n
 
 def _mean_point() -> Column:
     """Rounded, so that the order in which tasks add up does not show."""
-    axes = [F.round(F.avg(F.col("point")[axis]), _DECIMALS) for axis in range(_N_DEPTHS)]
-    return F.array(*axes)
+    means = [F.avg(F.col("point")[axis] / _SUM_SCALE) * _SUM_SCALE for axis in range(_N_DEPTHS)]
+    return F.array(*[F.round(mean, _DECIMALS) for mean in means])
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    gaps = _squared_gaps(centres)
+    gaps = _gaps(centres)
     return F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
 
 
-def _squared_gaps(centres: np.ndarray) -> Column:
-    """Written as SQL, which is much quicker to build on every pass than so many column calls."""
+def _gaps(centres: np.ndarray) -> Column:
+    """The distance to each centre, as SQL, which is much quicker to build than column calls."""
 
-    def to_centre(centre: list[float]) -> str:
-        gaps = [f"(point[{axis}] - {value!r}D)" for axis, value in enumerate(centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    def to_centre(centre: list[float], scale: float) -> str:
+        gaps = [f"(point[{i}] * {1 / scale!r}D - {at / scale!r}D)" for i, at in enumerate(centre)]
+        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) * {scale!r}D"
 
-    return F.expr(f"array({', '.join(map(to_centre, centres.tolist()))})").cast("array<double>")
+    either = "coalesce(nullif({}, double('inf')), {})"
+    gaps = [either.format(to_centre(c, 1.0), to_centre(c, _SQUARE_SCALE)) for c in centres.tolist()]
+    return F.expr(f"array({', '.join(gaps)})").cast("array<double>")
 
 
 def _literal(centres: np.ndarray) -> Column:

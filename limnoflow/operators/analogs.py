@@ -19,14 +19,14 @@ _ANALOG = ["analog_site", "analog_date"]
 
 
 def analog_days(
-    measured: DataFrame, count: int = 5, horizon: int = 3, precision: float = 0.05
+    measured: DataFrame, count: int = 5, horizon: int = 3, finest_grid: float = 1e-4
 ) -> DataFrame:
     """For each lake's latest day, the ``count`` nearest days elsewhere and how those went on.
 
-    A day is a point of three temperatures: top, mean and bottom. Days within ``precision``
-    degrees of each other are interchangeable, so a few stand in for all of them; among those the
-    search is exact. It runs on grids of doubling size. A look at a few days per cell bounds how
-    far each lake has to search, and then only the cells within that reach are read in full.
+    A day is a point of three temperatures: top, mean and bottom. The search is exact, and runs on
+    grids of doubling size from ``finest_grid`` degrees up. A look at a few days per cell bounds how
+    far each lake has to search. The cells within that reach are then read in full, on a grid that
+    is the finer the denser the days lie. Of days at the very same point, a few stand for all.
     """
     temperatures = F.col("temperatures")
     mean = array_sum(temperatures) / F.size(temperatures)
@@ -39,27 +39,26 @@ def analog_days(
         )
     )
     latest = days.where(F.col("obs_date") == F.col("latest")).select(*SITE_DAY, "point")
-    candidates = days.dropna(subset="mixed_later").select(
+    outcomes = days.dropna(subset="mixed_later").select(
         F.col("site_id").alias("analog_site"),
         F.col("obs_date").alias("analog_date"),
         F.col("point").alias("analog_point"),
         "mixed_later",
-        grid_cell(F.col("point"), F.lit(precision / 2)).alias("cell"),
     )
 
     coldest, warmest = PLAUSIBLE_TEMPERATURE
-    n_grids = math.ceil(math.log2(2 * (warmest - coldest) / precision)) + 1
-    sizes, size = F.lit([precision * 2**level for level in range(n_grids)]), F.col("size")
+    n_grids = math.ceil(math.log2(2 * (warmest - coldest) / finest_grid)) + 1
+    sizes, size = F.lit([finest_grid * 2**level for level in range(n_grids)]), F.col("size")
     gridded = (
-        materialize(_stand_ins(candidates, count))
+        materialize(_stand_ins(outcomes, "analog_point", count))
         .withColumn("size", F.explode(sizes))
         .withColumn("cell", grid_cell(F.col("analog_point"), size))
         .drop("size")
     )
 
-    glimpses = _probes(latest.withColumn("size", F.explode(sizes))).join(
-        _stand_ins(gridded, count), "cell"
-    )
+    probes = materialize(_probes(latest.withColumn("size", F.explode(sizes))))
+    probed = join_lookup(gridded, probes.select("cell").distinct(), ["cell"], "left_semi")
+    glimpses = probes.join(_stand_ins(probed, "cell", count), "cell")
     reach = (
         _nearest(_measure(glimpses).distinct(), count)
         .groupBy(*SITE_DAY, "point")
@@ -73,10 +72,10 @@ def analog_days(
     )
 
 
-def _stand_ins(candidates: DataFrame, count: int) -> DataFrame:
-    """Enough days per cell that ``count`` remain, if it has them, whichever lake is excluded."""
-    per_lake = _first(candidates, ["cell", "analog_site"], ["analog_date"], count)
-    return _first(per_lake, ["cell"], ["position", "analog_site"], 2 * count).drop("position")
+def _stand_ins(candidates: DataFrame, place: str, count: int) -> DataFrame:
+    """Enough days per ``place`` that ``count`` remain, if it has them, without any one lake."""
+    per_lake = _first(candidates, [place, "analog_site"], ["analog_date"], count)
+    return _first(per_lake, [place], ["position", "analog_site"], 2 * count).drop("position")
 
 
 def _probes(searches: DataFrame) -> DataFrame:

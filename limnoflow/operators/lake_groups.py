@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +15,16 @@ from limnoflow.functions.geometry import (
     chord_km,
     distance,
     earth_position,
+    forward_cells,
     grid_cell,
-    nearest_cells,
 )
 from limnoflow.operators.joins import join_lookup
+from limnoflow.sizes import task_count
 from limnoflow.sources.folders import materialize
 
+_LAKES_PER_BLOCK = 256
+_STORED_BYTES_PER_TASK = 1 << 20
+
 
 def lake_groups(
     measured: DataFrame,
@@ -31,43 +38,36 @@ def lake_groups(
     Two lakes are linked if they lie within ``max_km`` and have the same mixed flag on
     ``min_agreement`` of at least ``min_days`` common days. A group is a chain of links.
 
-    Only lakes in adjacent grid cells are compared, and lakes with the same position and history
-    are compared once for all. Links are counted and reduced to the links between neighbourhoods
-    in the task that finds them, so a dense lake district is never stored or shuffled pair by pair.
+    Only lakes in adjacent grid cells are compared, each pair once, and lakes with the same position
+    and history once for all. The task that finds links counts them and keeps just enough to
+    connect the same lakes, so a dense lake district is never stored or shuffled pair by pair.
     """
     position = earth_position(F.col("latitude"), F.col("longitude"))
     linkable = F.when(F.col("n_days") >= min_days, position)
     listed = _histories(measured).join(sites, "site_id")
     lakes = materialize(listed.select("site_id", "history", linkable.alias("at")))
-    nodes = (
+    nodes = materialize(
         lakes.dropna(subset="at")
         .groupBy("at", "history")
-        .agg(F.min("site_id").alias("label"), F.count("*").alias("n_lakes"))
-    )
-
-    def links(nodes: DataFrame) -> DataFrame:
-        shared, same = _compare(F.col("history"), F.col("other.history"))
-        agreed = same * min_agreement.denominator >= shared * min_agreement.numerator
-        return _neighbours(nodes, chord_km(max_km)).where((shared >= min_days) & agreed)
-
-    # Every node is linked to itself, which brings in its twins and keeps lone nodes in the table.
-    hubs = materialize(
-        links(materialize(nodes))
-        .groupBy("at", "history")
-        .agg(F.min("other.label").alias("label"), (F.sum("other.n_lakes") - 1).alias("n_links"))
+        .agg(F.min("site_id").alias("node"), F.count("*").alias("n_lakes"))
     )
-    roots = connected_components(
-        links(hubs)
-        .where(F.col("label") > F.col("other.label"))
-        .select(F.col("label").alias("node"), F.col("other.label").alias("parent"))
+    shared, same = _compare(F.col("history"), F.col("other.history"))
+    agreed = same * min_agreement.denominator >= shared * min_agreement.numerator
+    linked = materialize(
+        _neighbours(nodes, chord_km(max_km))
+        .where((shared >= min_days) & agreed)
+        .selectExpr("node", "n_lakes", "other.node AS to", "other.n_lakes AS n")
+        .mapInArrow(_condense, "node string, parent string, n_others long")
     )
+    roots = connected_components(linked.where("node != parent").select("node", "parent"))
+    degrees = linked.groupBy("node").agg(F.sum("n_others").alias("n_others"))
+    n_twins, n_others = (F.coalesce(n, F.lit(0)) for n in (F.col("n_lakes") - 1, "n_others"))
+    placed = nodes.join(roots, "node", "left").join(degrees, "node", "left")
     members = materialize(
-        lakes.join(hubs, ["at", "history"], "left")
-        .join(roots, F.col("label") == F.col("node"), "left")
-        .select(
+        lakes.join(placed, ["at", "history"], "left").select(
             "site_id",
-            F.coalesce("parent", "label", "site_id").alias("group_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("parent", "node", "site_id").alias("group_id"),
+            (n_twins + n_others).alias("n_links"),
         )
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -124,14 +124,40 @@ def _histories(measured: DataFrame) -> DataFrame:
 
 
 def _neighbours(nodes: DataFrame, reach: float) -> DataFrame:
-    """Each node beside every ``other`` within ``reach``, itself included."""
-    size, at = F.lit(2.001 * reach), F.col("at")
-    others = nodes.select(
-        F.explode(nearest_cells(at, size)).alias("cell"), F.struct(*nodes.columns).alias("other")
+    """Each two nodes within ``reach`` once, as a row and its ``other``. Dense cells are split."""
+    size, at = F.lit(1.001 * reach), F.col("at")
+    homes = nodes.withColumn("cell", grid_cell(at, size))
+    n_blocks = F.ceil(F.count("*") / _LAKES_PER_BLOCK)
+    cells = materialize(homes.groupBy("cell").agg(n_blocks.alias("n")))
+    visits = nodes.select(
+        F.posexplode(forward_cells(at, size)).alias("step", "cell"), F.struct("*").alias("other")
     )
-    spread = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism)
-    pairs = join_lookup(spread.withColumn("cell", grid_cell(at, size)), others, ["cell"])
-    return pairs.where(distance(at, F.col("other.at")) <= reach)
+    others = visits.join(cells, "cell").withColumn("block", F.explode(F.sequence(F.lit(1), "n")))
+    blocks = homes.join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("node"), "n") + 1)
+    n_tasks = task_count(nodes, _STORED_BYTES_PER_TASK)
+    left, right = (side.repartition(n_tasks, "cell", "block") for side in (blocks, others))
+    once = (F.col("step") > 0) | (F.col("node") < F.col("other.node"))
+    near = distance(at, F.col("other.at")) <= reach
+    return left.join(right, ["cell", "block"]).where(once & near)
+
+
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links: the least node that they connect it to, and its lakes."""
+    for links in batches:
+        coded = pa.concat_arrays([links["node"], links["to"]]).dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        ends = order.argsort()[coded.indices.to_numpy()]
+        far_ends = np.roll(ends, len(links))
+        n_others = np.bincount(ends, np.concatenate([links["n"], links["n_lakes"]]))
+        least = np.arange(len(order))
+        while (least[ends] != least[far_ends]).any():
+            np.minimum.at(least, least[ends], least[far_ends])
+            while (least != least[least]).any():
+                least = least[least]
+        names = coded.dictionary.take(order)
+        yield pa.record_batch(
+            {"node": names, "parent": names.take(least), "n_others": n_others.astype(np.int64)}
+        )
 
 
 def _compare(a: Column, b: Column) -> tuple[Column, Column]:

@@ -171,6 +171,15 @@ def test_a_member_that_has_blown_up_gets_a_regime_of_its_own(spark, tmp_path):
     assert {row["regime"] for row in rows[:-1]} == {1, 2, 3, 4, 5} and rows[-1]["regime"] == 6
 
 
+def test_distances_are_true_however_extreme_the_values(spark, tmp_path):
+    tops = [4.0, 6.0, 1e200, 1.1e200, -1e308, 1e308, 1e250, -1e250]
+    archive = [r for n, top in enumerate(tops) for r in profile({0: top, 4: -top}, parameter=n)]
+    rows = records(fitting.profile_regimes(spark, write_lakes(tmp_path, archive)), "parameter")
+    assert [row["regime"] for row in rows] == [3, 3, 4, 4, 1, 6, 5, 2]
+    gaps = np.array([1, 1, 0.05e200, 0.05e200, 0, 0, 0, 0])
+    assert [row["distance"] for row in rows] == pytest.approx(gaps * 2.5**0.5)
+
+
 @pytest.mark.parametrize("n_distinct", [1, 4, 6, 9])
 def test_regimes_are_never_empty_and_ignore_partitioning(spark, n_distinct):
     shapes = [[10.1, 10.1 + number / 1000, 10.1, 10.1, 10.1] for number in range(n_distinct)]

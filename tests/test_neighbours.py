@@ -29,15 +29,22 @@ def scattered_days(random):
     return days | {("hot spring", 1): {0: 45.0, 1: -2.0}}
 
 
+def huddled_days(random):
+    """Hundreds of distinct days within a hundredth of a degree of each other."""
+    columns = iter(12.001 + random.random((800, 2)) / 100)
+    return {(f"lake {n // 40}", n % 40): dict(zip((0, 5), next(columns))) for n in range(800)}
+
+
 @pytest.mark.parametrize(
     "days",
     [
         scattered_days(np.random.default_rng(2)),
+        huddled_days(np.random.default_rng(3)),
         {("a", 1): {0: 45.0}, ("a", 4): {0: 5.0, 1: 20.0}, ("b", 9): {0: -2.0}},
     ],
-    ids=["many candidates", "fewer than five"],
+    ids=["many candidates", "one dense spot", "fewer than five"],
 )
-def test_analogs_are_as_near_as_the_true_nearest_days(spark, tmp_path, days):
+def test_analogs_are_the_true_nearest_days(spark, tmp_path, days):
     points = {
         (site, day(number)): (c[min(c)], np.mean(list(c.values())), c[max(c)])
         for (site, number), c in days.items()
@@ -61,7 +68,7 @@ def test_analogs_are_as_near_as_the_true_nearest_days(spark, tmp_path, days):
             assert (row["position"], row["obs_date"]) == (position + 1, latest)
             assert row["mixed_later"] == outcomes[analog]
             assert row["distance"] == pytest.approx(gaps[analog], abs=1e-9)
-            assert row["distance"] <= best + 0.05
+            assert row["distance"] == pytest.approx(best, abs=1e-9)
 
 
 def least_labels(nodes, links):
@@ -79,7 +86,10 @@ def kilometres(a, b):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
-def test_lake_groups_equal_the_components_of_all_linked_pairs(request, session, tmp_path):
+def test_lake_groups_equal_the_components_of_all_linked_pairs(
+    request, session, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("limnoflow.operators.lake_groups._LAKES_PER_BLOCK", 3)
     random = np.random.default_rng(4)
     district = [(random.uniform(60, 61.5), random.uniform(10, 13)) for _ in range(60)]
     chain = [(0.0, 0.4 * step) for step in range(40)]
