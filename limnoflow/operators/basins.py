@@ -78,9 +78,8 @@ class Basins:
 
     def shapes_for(self, profiles: DataFrame) -> DataFrame:
         """A row for each lake with a usable curve; of very many, only for those in ``profiles``."""
-        shapes = _shapes(self.bathymetry, self.lakes, self.step)
-        if is_small(shapes):
-            return shapes
+        if is_small(self.bathymetry) and is_small(self.lakes):
+            return _shapes(self.bathymetry, self.lakes, self.step)
         lakes = used_part(self.lakes, profiles, "site_id")
         reservoirs = lakes.select("reservoir").distinct()
         soundings = join_lookup(self.bathymetry, reservoirs, ["reservoir"], "left_semi")
@@ -108,6 +107,14 @@ class Basins:
             *keys, *[F.when(surface > 0, value).alias(name) for name, value in measures.items()]
         )
 
+    def last_slice(self) -> tuple[Column, Column, Column]:
+        """For attached profiles: the deepest slice's depth, its area, and the water below it."""
+        in_pit = F.col("pit_last") > F.col("bed_last")
+        depth = F.greatest("bed_last", "pit_last") * self.step
+        on_curve = F.try_element_at("segments", F.lit(-1)).last_area
+        floor = F.greatest("bed_depth", F.array_max("depths"))
+        return depth, F.when(in_pit, F.col("pit_last_area")).otherwise(on_curve), floor - depth
+
     def with_moments_below(self, attached: DataFrame, depth: str, prefix: str) -> DataFrame:
         """Add the moments of the slices strictly below the column ``depth``, under ``prefix``."""
         formulas = _below_formulas(depth, prefix, self.step)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,21 +101,25 @@ def spells(metrics: DataFrame) -> DataFrame:
     )
 
 
-def sensor_health(buoy: DataFrame) -> DataFrame:
+def sensor_health(buoy: DataFrame, today: date) -> DataFrame:
     """Per lake and sensor depth: how many readings were bad or late, and how long it went without.
 
     ``longest_outage`` is the most days between two that have a good reading. ``days_silent``
-    counts from the sensor's last good day to that of the whole buoy. Readings that name no depth
-    are counted under a null one.
+    counts from the sensor's last good day to ``today``; if it never had one, from the day that its
+    first reading arrived. Readings that name no depth are counted under a null one.
     """
     sensor, day = ["site_id", "depth_m"], F.col("good_day")
     good_day = F.when(_fault().isNull(), utc_date(F.col("datetime")))
     previous = F.lag(day).over(Window.partitionBy(*sensor).orderBy(day))
-    last_of_buoy = F.max("last_day").over(Window.partitionBy("site_id"))
+    silent_since = F.coalesce(F.max(day), utc_date(F.min("first_at")))
     return (
         buoy.distinct()
         .groupBy("site_id", finite(F.col("depth_m")).alias("depth_m"), good_day.alias("good_day"))
-        .agg(F.count("*").alias("n"), F.count_if(is_late()).alias("n_late"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(is_late()).alias("n_late"),
+            F.min("received_at").alias("first_at"),
+        )
         .withColumn("outage", F.datediff(day, previous) - 1)
         .groupBy(*sensor)
         .agg(
@@ -123,8 +129,8 @@ def sensor_health(buoy: DataFrame) -> DataFrame:
             F.count(day).alias("n_days"),
             F.max(day).alias("last_day"),
             F.max("outage").alias("longest_outage"),
+            F.greatest(F.datediff(F.lit(today), silent_since), F.lit(0)).alias("days_silent"),
         )
-        .withColumn("days_silent", F.datediff(last_of_buoy, "last_day"))
     )
 
 

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoflow.functions.arrays import let
+from limnoflow.functions.arrays import interpolate, let
 from limnoflow.functions.formulas import Formulas, with_formulas
 from limnoflow.functions.physics import (
     GRAVITY,
@@ -98,17 +98,30 @@ def layer_temperatures(
 
 
 def heat_content(profiles: DataFrame, basins: Basins, keys: Sequence[str] = PROFILE) -> DataFrame:
-    """The temperature that each profile would have if mixed, and its heat above 0 C in MJ/m2."""
-    lake, below = Moments.named("lake"), Moments.named("below")
-    excess = F.sum(_share(below.area, below.first))
-    degree_areas = F.max(F.get("temperatures", 0) * lake.area) + excess
-    heat = degree_areas * (HEAT_CAPACITY * basins.step)
+    """The temperature that each profile would have if mixed, and its heat above 0 C in MJ/m2.
+
+    A slice stands for half a step above and below it, so the parts of the first and last slice
+    that would lie above the surface or below the bed are taken off.
+    """
+    lake, below, surface = Moments.named("lake"), Moments.named("below"), F.col("surface_area")
+    last_depth, last_area, water_below = basins.last_slice()
+    buried_area = last_area * (0.5 - water_below / basins.step)
+    overhangs = [(F.lit(0.0), surface / 2), (last_depth, buried_area)]
+    column = F.col("depths"), F.col("temperatures")
+    overhanging_heat = sum(area * interpolate(*column, depth) for depth, area in overhangs)
+    trimmed = basins.attach(profiles).withColumns(
+        {
+            "water_area": lake.area - sum(area for _, area in overhangs),
+            "base": F.get("temperatures", 0) * lake.area - overhanging_heat,
+        }
+    )
+    degree_areas = F.max("base") + F.sum(_share(below.area, below.first))
     return (
-        _bends(basins.attach(profiles), basins, _temperature)
+        _bends(trimmed, basins, _temperature)
         .groupBy(*keys)
         .agg(
-            F.try_divide(degree_areas, F.max(lake.area)).alias("mean_temp"),
-            (heat / F.max("surface_area")).alias("heat_mj_m2"),
+            F.try_divide(degree_areas, F.max("water_area")).alias("mean_temp"),
+            (degree_areas * (HEAT_CAPACITY * basins.step) / F.max(surface)).alias("heat_mj_m2"),
         )
     )
 
