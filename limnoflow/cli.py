@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limnoflow import schemas
-from limnoflow.jobs.catch_up import catch_up
+from limnoflow.jobs.catch_up import Delivery, catch_up, deliver
 from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.jobs.repair import repair
 from limnoflow.operators.bathymetry import sites_without_curve
+from limnoflow.operators.readings import Scope
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.plans.catalog import TOPICS, all_queries, queries_of
 from limnoflow.products import PHYSICAL_METRICS, PRODUCTS
@@ -23,10 +24,10 @@ from limnoflow.session import start_session
 from limnoflow.settings import DEFAULTS, Physics, Project, Settings
 from limnoflow.sizes import make_room_for
 from limnoflow.sources import uploads
-from limnoflow.sources.folders import materialize, unique_path
+from limnoflow.sources.folders import materialize, scratch_tables, unique_path
+from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.parquet import read_conformed
-from limnoflow.sources.partitioned import open_ledger
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,21 +38,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _catch_up(options: argparse.Namespace) -> None:
     """Publish the runs that the ledger lacks, and today's."""
+    _make_missing_runs(options, catch_up, open_ledger)
+
+
+def _deliver(options: argparse.Namespace) -> None:
+    """Write the files of the runs that a read-only ledger lacks, and today's."""
+    _make_missing_runs(options, deliver, lambda _spark, path: path)
+
+
+def _make_missing_runs(
+    options: argparse.Namespace,
+    job: Callable[..., Delivery],
+    as_ledger: Callable[[SparkSession, str], object],
+) -> None:
     products = [product for product in PRODUCTS if options.product in (None, product.name)]
     if PHYSICAL_METRICS in products and not options.bathymetry:
         raise SystemExit(f"{PHYSICAL_METRICS.name} needs --bathymetry")
     spark = start_session(options.master)
-    forecaster, reports = _forecaster(spark, options)
-    delivery = catch_up(
-        _archive(spark, options),
-        open_ledger(spark, connect(spark, options.ledger)),
-        forecaster,
-        options.today,
-        connect(spark, options.output),
-        products,
-    )
-    print(f"Files are in {delivery.folder}")
-    _write_reports(reports, delivery.report_folder)
+    ledger = as_ledger(spark, connect(spark, options.ledger))
+    with scratch_tables(spark):
+        forecaster, reports = _forecaster(spark, options)
+        archive, outbox = _archive(spark, options, forecaster.scope), connect(spark, options.output)
+        delivery = job(archive, ledger, forecaster, options.today, outbox, products)
+        print(f"Files are in {delivery.folder}")
+        _write_reports(reports, delivery.report_folder)
     delivery.report.groupBy("product", "reason", "skipped").count().show(truncate=False)
 
 
@@ -62,7 +72,7 @@ def _repair(options: argparse.Namespace) -> None:
     spark = start_session(options.master)
     forecaster, reports = _forecaster(spark, options)
     ledger = open_ledger(spark, connect(spark, options.ledger))
-    repaired = repair(_archive(spark, options), ledger, forecaster)
+    repaired = repair(_archive(spark, options, forecaster.scope), ledger, forecaster)
     folder = unique_path(connect(spark, options.output), f"{options.today}-repair")
     _write_reports({**reports, "slices": repaired}, folder)
     spark.read.parquet(f"{folder}/slices").groupBy("reason").count().show()
@@ -115,8 +125,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    scheduled = add("catch-up", _catch_up, inputs, basics, rules)
-    scheduled.add_argument("--product", choices=[p.name for p in PRODUCTS], help="default: both")
+    for name, run in (("catch-up", _catch_up), ("deliver", _deliver)):
+        job = add(name, run, inputs, basics, rules)
+        job.add_argument("--product", choices=[p.name for p in PRODUCTS], help="default: both")
 
     add("repair", _repair, inputs, basics, rules)
 
@@ -173,7 +184,7 @@ def _rule_options() -> argparse.ArgumentParser:
 def _input_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--archive", required=True, help="Parquet folder or s3:// address")
-    options.add_argument("--ledger", required=True, help="partitioned folder; created if absent")
+    options.add_argument("--ledger", required=True, help="partitioned folder; may be absent")
     options.add_argument("--bathymetry", help="Parquet table, or .csv files read by position")
     options.add_argument(
         "--sites", nargs="+", required=True, help="a Parquet table, or SITE=RESERVOIR pairs"
@@ -191,8 +202,9 @@ def _input_options() -> argparse.ArgumentParser:
     return options
 
 
-def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rows = make_room_for(read_conformed(spark, connect(spark, options.archive), schemas.ARCHIVE))
+def _archive(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> DataFrame:
+    path = connect(spark, options.archive)
+    rows = make_room_for(read_conformed(spark, path, schemas.ARCHIVE, scope.short_lists))
     return rows.where(F.col("reference_date").between(*options.issued)) if options.issued else rows
 
 
@@ -217,7 +229,7 @@ def _forecaster(
             bathymetry = spark.read.schema(schemas.BATHYMETRY).parquet(path)
         reports["sites_without_curve"] = sites_without_curve(bathymetry, sites)
     project = Project(options.project_id)
-    return Forecaster(sites, model_map, bathymetry, project, _physics(options)), reports
+    return Forecaster(Scope(sites, model_map), bathymetry, project, _physics(options)), reports
 
 
 def _table_or_pairs(spark: SparkSession, values: Sequence[str], schema: StructType) -> DataFrame:

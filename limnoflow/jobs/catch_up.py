@@ -1,8 +1,8 @@
-"""The scheduled job: publish every run that the ledger lacks, and redo today's."""
+"""The scheduled job: make every run that a ledger lacks, and redo today's."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial, reduce
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators import runs
 from limnoflow.operators.submissions import Forecaster, union_metrics
-from limnoflow.products import MIXED_BINARY, PRODUCTS, Product
-from limnoflow.schemas import RUN
+from limnoflow.products import PRODUCTS, Product
+from limnoflow.schemas import LEDGER_PARTITION, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import Project
 from limnoflow.sources.folders import materialize, store, unique_path
+from limnoflow.sources.ledger import read_ledger
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.submission_csv import write_submission_files
 
@@ -28,7 +29,7 @@ class Delivery:
     Attributes:
         folder: Where its CSV files are.
         report_folder: Where its report is stored, under the name ``runs``.
-        rows: The rows that it published, by product.
+        rows: The rows that it made, by product. They last as long as intermediate tables do.
         report: One row per product and listed run, ``skipped`` if the run had no readings.
     """
 
@@ -67,8 +68,38 @@ def catch_up(
     """
     started = datetime.now(UTC)
     ledger.recover()
+    rows = _pending_products(archive, ledger.read, forecaster, today, products)
+    stamped = union_metrics(*rows.values()).withColumn("pub_datetime", F.lit(started))
+    with ledger.replacing_partitions(stamped, LEDGER_PARTITION) as staged:
+        return _write_files(rows, staged, forecaster, today, outbox)
+
+
+def deliver(
+    archive: DataFrame,
+    ledger_path: str,
+    forecaster: Forecaster,
+    today: date,
+    outbox: str,
+    products: Sequence[Product] = PRODUCTS,
+) -> Delivery:
+    """Like :func:`catch_up`, for a ledger that someone else keeps and that is only read.
+
+    The files are all that comes of it. Until they reach that ledger, every call delivers them anew.
+    """
+    read = partial(read_ledger, archive.sparkSession, ledger_path)
+    rows = _pending_products(archive, read, forecaster, today, products)
+    return _write_files(rows, materialize(union_metrics(*rows.values())), forecaster, today, outbox)
+
+
+def _pending_products(
+    archive: DataFrame,
+    read_published: Callable[..., DataFrame],
+    forecaster: Forecaster,
+    today: date,
+    products: Sequence[Product],
+) -> dict[Product, DataFrame]:
     project = forecaster.project
-    markers = ledger.read(
+    markers = read_published(
         project_id=[project.project_id],
         duration=[project.duration],
         variable=[product.marker for product in products],
@@ -77,25 +108,28 @@ def catch_up(
     finished = runs.finished_runs(done, today)
     pending = forecaster.eligible(runs.select_pending(archive, finished, products))
     summaries = materialize(forecaster.summarize(pending, products))
-    folder = unique_path(outbox, today.isoformat())
+    return {
+        product: forecaster.product(product, runs.select_pending(summaries, finished, [product]))
+        for product in products
+    }
+
 
-    def deliver(product: Product) -> DataFrame:
-        made = forecaster.product(product, runs.select_pending(summaries, finished, [product]))
-        if product == MIXED_BINARY:
-            # The other product only relabels the summaries, so it is cheap to read repeatedly.
-            made = materialize(made)
-        write_submission_files(made, product, folder)
-        return made
-
-    delivered = side_by_side(ledger.spark, *[partial(deliver, product) for product in products])
-    rows = dict(zip(products, delivered, strict=True))
-    stamped = union_metrics(*delivered).withColumn("pub_datetime", F.lit(started))
-    reports = [_report(product, made, forecaster, today) for product, made in rows.items()]
+def _write_files(
+    rows: dict[Product, DataFrame],
+    stored: DataFrame,
+    forecaster: Forecaster,
+    today: date,
+    outbox: str,
+) -> Delivery:
+    """Write the CSV files and the report, all from one ``stored`` copy of the products' rows."""
+    folder = unique_path(outbox, today.isoformat())
     report_folder = f"{folder}-reports"
-    report, _ = side_by_side(
-        ledger.spark,
+    parts = {product: stored.where(F.col("family") == product.family) for product in rows}
+    reports = [_report(product, part, forecaster, today) for product, part in parts.items()]
+    report, *_ = side_by_side(
+        stored.sparkSession,
         lambda: store(reduce(DataFrame.unionByName, reports), f"{report_folder}/runs"),
-        lambda: ledger.replace_partitions(stamped),
+        *[partial(write_submission_files, parts[product], product, folder) for product in parts],
     )
     return Delivery(folder, report_folder, rows, report)
 

@@ -13,7 +13,7 @@ from limnoflow.operators.ledger import slice_checksums, slice_inventory
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import LEDGER_SLICE, RUN
 from limnoflow.session import side_by_side
-from limnoflow.sources.folders import materialize
+from limnoflow.sources.folders import materialize, materialize_step
 from limnoflow.sources.partitioned import PartitionedTable, in_partitions, partitions_of
 
 
@@ -22,6 +22,10 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
 
     Returns one row per repaired slice, with its reason and its size before and after.
     """
+    return materialize_step(ledger.spark, lambda: _repair(archive, ledger, forecaster))
+
+
+def _repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster) -> DataFrame:
     started = datetime.now(UTC)
     ledger.recover()
     project = forecaster.project

@@ -7,8 +7,10 @@ wins, even if it withdraws the value with a null; among simultaneous versions th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import last_of_each, with_value
@@ -16,14 +18,11 @@ from limnoflow.functions.dates import add_hours
 from limnoflow.functions.numeric import all_present, finite, is_finite
 from limnoflow.operators.joins import join_lookup, used_part
 from limnoflow.schemas import DAILY_MEAN_TEMPERATURE, PROFILE, READING, TEMPERATURE_VARIABLES
-from limnoflow.sizes import is_small, max_group_rows
-from limnoflow.sources.folders import materialize
+from limnoflow.sizes import is_small
 
 VERSION = ["pub_datetime", "prediction"]
 
-# How many rows of a group at the size limit a spot check of group sizes expects to see. The
-# chance that it sees under a third of them, and so overlooks the group, is below one in a million.
-_SIGHTINGS = 48
+_MAX_LITERAL_NAMES = 256
 
 
 def is_temperature() -> Column:
@@ -48,17 +47,46 @@ def site_ids(sites: DataFrame, archive: DataFrame) -> DataFrame:
     return names if is_small(names) else used_part(names, archive, "site_id")
 
 
-def eligible_rows(archive: DataFrame, sites: DataFrame, model_map: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Scope:
+    """The configured lakes and models."""
+
+    sites: DataFrame
+    model_map: DataFrame
+
+    @cached_property
+    def short_lists(self) -> dict[str, list[str]]:
+        """The names in ``site_id`` and in ``model_id``, for each of the two that has only a few."""
+        tables = {"site_id": self.sites, "model_id": self.model_map}
+        heads = {key: rows.select(key).take(_MAX_LITERAL_NAMES + 1) for key, rows in tables.items()}
+        return {
+            key: [row[key] for row in head if row[key] is not None]
+            for key, head in heads.items()
+            if len(head) <= _MAX_LITERAL_NAMES
+        }
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows of these lakes and models, such that the folders of all others stay unread.
+
+        A short list becomes a filter of the scan. A long one is joined, and Spark prunes by it at
+        run time, provided that it sees a filter on the list; every name passes the one here.
+        """
+        for key, names in self.short_lists.items():
+            rows = rows.where(F.col(key).isin(names))
+        for key in sorted({"model_id", "site_id"} - self.short_lists.keys()):
+            listed = site_ids(self.sites, rows) if key == "site_id" else self.model_map.select(key)
+            rows = join_lookup(rows, listed.where(F.col(key) >= ""), [key], "left_semi")
+        return rows
+
+
+def eligible_rows(archive: DataFrame, scope: Scope) -> DataFrame:
     """All versions of the temperature forecasts of the configured lakes and models."""
-    rows = archive.where(is_temperature() & is_forecast() & has_full_key()).select(
+    return scope.select(archive.where(is_temperature() & is_forecast() & has_full_key())).select(
         *PROFILE,
         finite(F.col("depth")).alias("depth_m"),
         finite(F.col("prediction")).alias("prediction"),
         "pub_datetime",
     )
-    rows = join_lookup(rows, model_map.select("model_id"), ["model_id"], "left_semi")
-    rows = join_lookup(rows, site_ids(sites, archive), ["site_id"], "left_semi")
-    return rows.select(*READING, "prediction", "pub_datetime")
 
 
 def lake_first(keys: Sequence[str]) -> list[str]:
@@ -78,39 +106,30 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame
     )
 
 
-def resolve_crowded(eligible: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ready_to_gather(eligible: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same readings, made safe to gather by ``keys`` however often some of them were revised.
 
-    Groups with more versions than a task should hold are found by a spot check. Only they take
-    the extra shuffle that picks each reading's winner first, so no result depends on what the
-    check finds. A table that is small as a whole needs no check.
+    A small table is safe as it is. A large one is shuffled by ``keys``, once, and each reading's
+    winner is picked as the sorted rows stream by, so that only winners are held together.
     """
     if is_small(eligible):
         return eligible
-    limit = max_group_rows(eligible.sparkSession)
-    share = min(_SIGHTINGS / limit, 1.0)
-    # Unlike a random number, a hash lets Spark make this test before it joins anything.
-    sighted = F.abs(F.xxhash64("parameter", "depth_m", *VERSION) / 2.0**63) <= share
-    sightings = eligible.where(sighted).groupBy(*keys).count()
-    crowded = sightings.where(F.col("count") >= share * limit / 3).select(*keys)
-    if crowded.isEmpty():
-        return eligible
-    crowded = materialize(crowded)
-    resolved = latest_versions(join_lookup(eligible, crowded, keys, "left_semi"))
-    return resolved.unionByName(join_lookup(eligible, crowded, keys, "left_anti"))
+    order = [*lake_first(keys), *(key for key in READING if key not in keys)]
+    newest_first = Window.partitionBy(*order).orderBy(*map(F.desc, VERSION))
+    ranked = eligible.repartition(*keys).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def profiles(eligible: DataFrame) -> DataFrame:
     """One row per profile, with its current readings as arrays in order of depth.
 
     ``levels`` has every reading, null ones too; ``depths`` and ``temperatures`` have those with a
-    value. Gathering profiles before the shuffle sends the long key once instead of once per
-    depth, and drops exact repeats where they are read. A row is only ever one water column,
-    however many members, runs, copies or revisions a lake has.
+    value. A row is only ever one water column, however many members, runs, copies or revisions a
+    lake has, and ``eligible`` is read once.
     """
     versions = F.sort_array(F.collect_set(F.struct("depth_m", *VERSION)))
     return (
-        resolve_crowded(eligible, PROFILE)
+        ready_to_gather(eligible, PROFILE)
         .groupBy(lake_first(PROFILE))
         .agg(versions.alias("versions"))
         .withColumn("levels", last_of_each(F.col("versions"), "depth_m"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ from limnoflow.operators.readings import profiles
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import READING, RUN
 from limnoflow.settings import Project
-from limnoflow.sources.partitioned import in_partitions, partitions_of
 
 PRODUCT_RUN = ["product", *RUN]
 VARIABLE_SLICE = ["variable", *RUN, "site_id"]
 
+_MAX_RANGES = 4
+
 
 def archive_inventory(archive: DataFrame) -> DataFrame:
     """Counts and time span of every run in the archive, with nothing filtered out."""
@@ -109,8 +112,9 @@ def missing_runs(runs: DataFrame, done: DataFrame, model_map: DataFrame) -> Data
 
 
 def finished_runs(done: DataFrame, today: date) -> list[Row]:
-    """The names of the published runs other than today's: one per product, mapped model and day."""
-    return partitions_of(done.where(F.col("reference_date") != today), PRODUCT_RUN)
+    """The published runs other than today's: a product, a mapped model and a day's number each."""
+    earlier = done.where(F.col("reference_date") != today)
+    return earlier.select("product", "model_id", F.unix_date("reference_date")).collect()
 
 
 def select_pending(
@@ -118,10 +122,13 @@ def select_pending(
 ) -> DataFrame:
     """The rows of the runs that are not ``finished`` for all of ``products``.
 
-    This filters on the partition columns, so a daily job never opens the files of years past.
+    Plain tests of model and date reach the scan, so a daily job never opens the folders of years
+    past, and in a flat table skips their row groups.
     """
     per_product = [{run[1:] for run in finished if run.product == p.name} for p in products]
-    return rows.where(~in_partitions(RUN, sorted(set.intersection(*per_product))))
+    for model, done in groupby(sorted(set.intersection(*per_product)), key=itemgetter(0)):
+        rows = rows.where((F.col("model_id") != model) | ~_issued_on([day for _, day in done]))
+    return rows
 
 
 def todays_runs(model_map: DataFrame, today: date) -> DataFrame:
@@ -249,6 +256,17 @@ def slices_to_repair(deliveries: DataFrame, done: DataFrame, slices: DataFrame)
     )
 
 
+def _issued_on(days: Sequence[int]) -> Column:
+    """Whether the issue date is one of the sorted ``days``; long stretches become ranges."""
+    unbroken = groupby(enumerate(days), lambda numbered: numbered[1] - numbered[0])
+    stretches = sorted(([day for _, day in run] for _, run in unbroken), key=len, reverse=True)
+    literal = "date_from_unix_date({})".format
+    tests = [f"BETWEEN {literal(run[0])} AND {literal(run[-1])}" for run in stretches[:_MAX_RANGES]]
+    if others := [literal(day) for run in stretches[_MAX_RANGES:] for day in run]:
+        tests.append(f"IN ({', '.join(others)})")
+    return F.expr(" OR ".join(f"reference_date {test}" for test in tests))
+
+
 def _after_publication(rows: DataFrame, done: DataFrame) -> DataFrame:
     newer = join_lookup(rows, done, RUN).where(F.col("pub_datetime") > F.col("last_published"))
     return _as_published(newer)

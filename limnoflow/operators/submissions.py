@@ -31,22 +31,26 @@ from limnoflow.sources.folders import materialize
 class Forecaster:
     """What it takes to turn temperatures into submissions: the lakes, the models and the rules."""
 
-    sites: DataFrame
-    model_map: DataFrame
+    scope: readings.Scope
     bathymetry: DataFrame | None = None
     project: Project = Project()
     physics: Physics = Physics()
 
+    @property
+    def model_map(self) -> DataFrame:
+        """The models to process, with their published names."""
+        return self.scope.model_map
+
     @cached_property
     def basins(self) -> Basins:
         """The shapes of the lakes, which only stability needs."""
         if self.bathymetry is None:
             raise ValueError("stability cannot be computed without bathymetry")
-        return Basins.of(self.bathymetry, self.sites, self.physics)
+        return Basins.of(self.bathymetry, self.scope.sites, self.physics)
 
     def eligible(self, archive: DataFrame) -> DataFrame:
         """The archive rows that the products are made from."""
-        return readings.eligible_rows(archive, self.sites, self.model_map)
+        return readings.eligible_rows(archive, self.scope)
 
     def physical_metrics(self, eligible: DataFrame) -> DataFrame:
         """Stability and thermocline depth for every member and time, at the aligned time."""

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from limnoflow.operators import ledger, mixing, observations, readings, verification
 from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
-from limnoflow.schemas import TABLES
+from limnoflow.schemas import ARCHIVE, PUBLISHED, TABLES
 from limnoflow.session import side_by_side, tune
 from limnoflow.settings import Settings
 from limnoflow.sizes import fits_one_task, make_room_for
-from limnoflow.sources.folders import shared_root, store
+from limnoflow.sources.folders import Folder, shared_root, store
+from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import connect
-from limnoflow.sources.partitioned import PartitionedTable, open_ledger
+from limnoflow.sources.parquet import read_conformed
+from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.uploads import read_upload_folder
 from limnoflow.streaming.runner import read_stream
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,11 @@ class Dataset:
         """An input table, with its declared schema."""
         return make_room_for(self.spark.read.schema(TABLES[name]).parquet(self.path(name)))
 
+    def uploads(self, name: str) -> DataFrame:
+        """Uploaded files: those in the plain folder ``name`` if there is one, or else the table."""
+        folder = Folder(self.spark, f"{self._data_dir}/{name}")
+        return read_upload_folder(self.spark, folder.path) if folder.exists() else self.table(name)
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
         return read_stream(self.spark, self.path(name), TABLES[name])
@@ -79,13 +87,20 @@ class Dataset:
 
     @cached_property
     def archive(self) -> DataFrame:
-        """Every delivered model value."""
-        return self.table("forecast_archive")
+        """Every delivered model value, whatever types each model stores them in."""
+        return make_room_for(read_conformed(self.spark, self.path("forecast_archive"), ARCHIVE))
+
+    @cached_property
+    def scoped_archive(self) -> DataFrame:
+        """The same, for callers that keep to the :attr:`scope` and must not touch other folders."""
+        path = self.path("forecast_archive")
+        return make_room_for(read_conformed(self.spark, path, ARCHIVE, self.scope.short_lists))
 
     @cached_property
     def published(self) -> DataFrame:
         """Every value published so far."""
-        return self.table("published_forecasts")
+        path = self.path("published_forecasts")
+        return make_room_for(read_conformed(self.spark, path, PUBLISHED))
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -97,6 +112,11 @@ class Dataset:
         """The models to process, with their published names."""
         return self.table("model_map")
 
+    @cached_property
+    def scope(self) -> readings.Scope:
+        """The lakes and models to process."""
+        return readings.Scope(self.sites, self.model_map)
+
     @cached_property
     def bathymetry(self) -> DataFrame:
         """The raw soundings of the reservoirs."""
@@ -105,17 +125,17 @@ class Dataset:
     @cached_property
     def forecaster(self) -> Forecaster:
         """The maker of both products."""
-        return Forecaster(self.sites, self.model_map, self.bathymetry, self.project, self.physics)
+        return Forecaster(self.scope, self.bathymetry, self.project, self.physics)
 
     @cached_property
     def mixing_forecaster(self) -> Forecaster:
         """The maker of the mixing probability, which needs no bathymetry table."""
-        return Forecaster(self.sites, self.model_map, None, self.project, self.physics)
+        return Forecaster(self.scope, None, self.project, self.physics)
 
     @cached_property
     def eligible(self) -> DataFrame:
         """All versions of the temperature forecasts of the configured lakes and models."""
-        return readings.eligible_rows(self.archive, self.sites, self.model_map)
+        return readings.eligible_rows(self.scoped_archive, self.scope)
 
     @cached_property
     def profiles(self) -> DataFrame:

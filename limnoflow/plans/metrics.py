@@ -124,11 +124,12 @@ def metric_consistency(
 def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the uploaded bathymetry would move each lake's stability, to plan republishing."""
     data = Dataset(spark, data_dir, settings)
-    uploaded = materialize(parse_bathymetry_files(data.table("bathymetry_files")))
+    uploaded = materialize(parse_bathymetry_files(data.uploads("bathymetry_files")))
     curves = materialize(bathymetry.newest_curves(uploaded))
     affected = data.sites.join(curves, "reservoir", "left_semi")
+    scope = readings.Scope(affected, data.model_map)
     return stratification.stability_change(
-        readings.profiles(readings.eligible_rows(data.archive, affected, data.model_map)),
+        readings.profiles(readings.eligible_rows(data.scoped_archive, scope)),
         old=data.forecaster.basins,
         new=Basins.of(curves, data.sites, data.physics),
     )

@@ -17,12 +17,17 @@ from limnoflow.operators.ledger import checksums, slice_checksums
 from limnoflow.operators.submissions import format_published
 from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS, PRODUCTS, Product
-from limnoflow.schemas import LEDGER_PARTITION, RUN
+from limnoflow.schemas import LEDGER_PARTITION, PUBLISHED, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
 from limnoflow.sources.folders import materialize, scratch_tables
-from limnoflow.sources.partitioned import open_ledger
-from limnoflow.sources.submission_csv import describe_submission_files, write_submission_files
+from limnoflow.sources.ledger import COMMON_LEVELS, open_ledger
+from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.submission_csv import (
+    describe_submission_files,
+    file_name,
+    write_submission_files,
+)
 
 _COUNTS = ["n_rows", "n_sites", "n_values", "abs_total"]
 
@@ -59,7 +64,7 @@ def physical_metrics_catch_up(
     """Publish the stability and thermocline runs that are missing or today's; give their rows."""
     data = Dataset(spark, data_dir, settings)
     delivery = scheduled.catch_up(
-        data.archive,
+        data.scoped_archive,
         data.copy_ledger(),
         data.forecaster,
         settings.today,
@@ -75,7 +80,7 @@ def mixing_probability_catch_up(
     """Publish the mixing probability runs that are missing or today's; give their rows."""
     data = Dataset(spark, data_dir, settings)
     delivery = scheduled.catch_up(
-        data.archive,
+        data.scoped_archive,
         data.copy_ledger(),
         data.mixing_forecaster,
         settings.today,
@@ -88,10 +93,10 @@ def mixing_probability_catch_up(
 def catch_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring both products up to date, and sum up each partition of the resulting ledger."""
     data = Dataset(spark, data_dir, settings)
-    ledger = data.copy_ledger()
-    delivery = scheduled.catch_up(
-        data.archive, ledger, data.forecaster, settings.today, data.output("submissions")
-    )
+    ledger, archive = side_by_side(spark, data.copy_ledger, lambda: data.scoped_archive)
+    with scratch_tables(spark):
+        outbox = data.output("submissions")
+        delivery = scheduled.catch_up(archive, ledger, data.forecaster, settings.today, outbox)
     rewritten = delivery.partitions(data.project).withColumn("rewritten", F.lit(True))
     return (
         checksums(ledger.read(), LEDGER_PARTITION)
@@ -107,11 +112,12 @@ def catch_up_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     Each call sees only the archive rows that had arrived by its day.
     """
     data = Dataset(spark, data_dir, settings)
-    ledger = open_ledger(spark, data.output("ledger"))
+    ledger, outbox = open_ledger(spark, data.output("ledger")), data.output("submissions")
     written = []
     for day in (settings.today - timedelta(days=2), settings.today):
-        seen = data.archive.where(is_before(F.col("pub_datetime"), day + timedelta(days=1)))
-        call = scheduled.catch_up(seen, ledger, data.forecaster, day, data.output("submissions"))
+        seen = data.scoped_archive.where(is_before(F.col("pub_datetime"), day + timedelta(days=1)))
+        with scratch_tables(spark):
+            call = scheduled.catch_up(seen, ledger, data.forecaster, day, outbox)
         written.append(call.partitions(data.project).withColumn("day", F.lit(day)))
     keys = ["variable", *RUN]
     calls = reduce(DataFrame.unionByName, written)
@@ -119,12 +125,38 @@ def catch_up_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return last_call.join(checksums(ledger.read(), keys), keys)
 
 
+def deliver_missing_runs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check a ledger that others keep, put the runs that it lacks in an outbox, and list the files.
+
+    The ledger is the output folder's ``public_ledger``. Where there is none yet, it is laid out
+    from ``published_forecasts`` as public ones are, without a folder for each issue date.
+    """
+    data = Dataset(spark, data_dir, settings)
+    ledger = PartitionedTable(spark, data.output("public_ledger"), PUBLISHED, COMMON_LEVELS)
+    if not ledger.exists():
+        ledger.create(data.published)
+    with scratch_tables(spark):
+        delivery = scheduled.deliver(
+            data.scoped_archive, ledger.path, data.forecaster, settings.today, data.output("outbox")
+        )
+    listed = (
+        delivery.report.withColumn("file_name", file_name(F.col("product")))
+        .withColumnRenamed("model_id", "submission_model_id")
+        .join(data.model_map, "submission_model_id")
+        .select("file_name", "product", *RUN, "reason")
+    )
+    read_back = describe_submission_files(spark, delivery.folder)
+    return listed.join(read_back.drop("header"), "file_name")
+
+
 def repair_published_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recompute the missing and stale lakes of published runs, and merge them into the ledger."""
     data = Dataset(spark, data_dir, settings)
-    return repair(data.archive, data.copy_ledger(), data.forecaster)
+    return repair(data.scoped_archive, data.copy_ledger(), data.forecaster)
 
 
 def publish_submissions(
@@ -134,7 +166,7 @@ def publish_submissions(
     data = Dataset(spark, data_dir, settings)
     ledger = data.copy_ledger()
     quarantine = open_rejected_files(spark, data.output("rejected_files"))
-    publish_uploads(data.table("submission_files"), ledger, quarantine, data.project)
+    publish_uploads(data.uploads("submission_files"), ledger, quarantine, data.project)
     return slice_checksums(ledger.read())
 
 

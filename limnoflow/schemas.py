@@ -115,6 +115,9 @@ METRIC_FORECASTS = _schema(f"""
 MIXING_FORECASTS = _schema(f"""
     {_ISSUE}, datetime timestamp, project_id string, duration string, depth_m double,
     family string, parameter string, variable string, prediction double""")
+BURSTS = _schema("""
+    model_id string, reference_date date, first_at timestamp, last_at timestamp, n_rows bigint,
+    n_missing bigint, batch bigint""")
 PROBABILITY_VERSIONS = _schema(f"""
     variable string, {_ISSUE}, datetime timestamp, family string, parameter string,
     prediction double, pub_datetime timestamp, obs_date date""")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,14 @@ class Folder:
         listed = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
+    def first_file(self, subfolder: str = "") -> str | None:
+        """The relative name of one data file at any depth, if there is any."""
+        for name in self.names(subfolder):
+            inner = f"{subfolder}/{name}".lstrip("/")
+            if found := inner if self._fs.isFile(self._locate(inner)) else self.first_file(inner):
+                return found
+        return None
+
     def touch(self, name: str) -> None:
         """Create an empty file, unless there is one of this name."""
         self._fs.createNewFile(self._locate(name))
@@ -123,3 +131,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch.reset(outer)
         folder.remove()
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for the result of ``step``, removing the tables made on the way."""
+    outer = copy_context()
+    with scratch_tables(spark):
+        return outer.run(materialize, step())

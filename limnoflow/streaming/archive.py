@@ -1,15 +1,18 @@
 """Jobs that follow the forecast archive as its files land.
 
 No archive row is ever too late, so no watermark could bound a state store of readings. The jobs
-that need earlier readings keep them in a history table instead, gathered into profiles and laid
-out by run, and read back only the runs that a batch touches. A batch that is appended twice does
-no harm, as repeats change no result.
+that need earlier readings keep them in a history table instead, gathered into profiles. History and
+results are laid out by run and bucket of lakes, and a batch reads and rewrites only those that it
+touches. A batch that is appended twice does no harm, as repeats change no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from limnoflow import schemas
 from limnoflow.functions.numeric import finite
@@ -20,32 +23,44 @@ from limnoflow.operators.submissions import Forecaster, map_model_ids
 from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import ISSUE, PROFILE, RUN
 from limnoflow.session import side_by_side
-from limnoflow.sources.folders import materialize
+from limnoflow.sources.folders import Folder, materialize
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.runner import StreamJob
 
+_BUCKET = "lake_bucket"
+_MAX_BUCKETS = 256
+
 
-def physical_metrics_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
+def physical_metrics_job(
+    archive: DataFrame, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
+) -> StreamJob:
     """Keep stability and thermocline depth current, recomputing just the profiles that change."""
     spark = archive.sparkSession
-    history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
-    result = PartitionedTable(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS, RUN)
+    bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
+    history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
+    result = _by_run_and_bucket(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS)
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, _number: int) -> None:
         arrived = forecaster.eligible(batch)
-        earlier = readings.readings_of(history.read_slices(arrived.select(*PROFILE).distinct()))
+        touched = arrived.select(*PROFILE, bucket).distinct()
+        earlier = readings.readings_of(history.read_slices(touched))
         changed = materialize(readings.profiles(arrived.unionByName(earlier)))
         metrics = profile_metrics(changed, forecaster.basins, forecaster.physics)
-        rows = forecaster.product(PHYSICAL_METRICS, metrics)
-        replaced = forecaster.as_published(changed.select(*PROFILE))
+        rows = forecaster.product(PHYSICAL_METRICS, metrics).select("*", bucket)
+        replaced = forecaster.as_published(changed.select(*PROFILE, bucket))
         side_by_side(
-            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(changed)
+            spark,
+            lambda: result.replace_slices(rows, replaced),
+            lambda: history.append(changed.select("*", bucket)),
         )
 
-    return StreamJob(archive.where(readings.is_temperature()), process, result, folder, [history])
+    feed = archive.where(readings.is_temperature())
+    return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
-def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
+def mixing_probability_job(
+    archive: DataFrame, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
+) -> StreamJob:
     """Keep the mixing probability current.
 
     One new depth can move a member's bottom and so change or remove any of its times. Each issue
@@ -53,42 +68,80 @@ def mixing_probability_job(archive: DataFrame, forecaster: Forecaster, folder: s
     become one, so the history holds only the ends.
     """
     spark = archive.sparkSession
-    history = PartitionedTable(spark, f"{folder}/history", schemas.PROFILES, RUN)
-    result = PartitionedTable(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS, RUN)
-
-    def process(batch: DataFrame) -> None:
-        arrived = materialize(mixing.outermost_levels(forecaster.eligible(batch)))
-        issues = materialize(arrived.select(*ISSUE).distinct())
+    bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
+    history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
+    result = _by_run_and_bucket(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS)
+
+    def process(batch: DataFrame, _number: int) -> None:
+        ends = mixing.outermost_levels(forecaster.eligible(batch))
+        arrived = materialize(ends.select("*", bucket))
+        issues = materialize(arrived.select(*ISSUE, _BUCKET).distinct())
         earlier = join_lookup(history.read_partitions(issues), issues, ISSUE, "left_semi")
         rows = forecaster.mixing_probability(readings.readings_of(arrived.unionByName(earlier)))
         replaced = map_model_ids(issues, forecaster.model_map)
         side_by_side(
-            spark, lambda: result.replace_slices(rows, replaced), lambda: history.append(arrived)
+            spark,
+            lambda: result.replace_slices(rows.select("*", bucket), replaced),
+            lambda: history.append(arrived),
         )
 
-    return StreamJob(archive.where(readings.is_temperature()), process, result, folder, [history])
+    feed = archive.where(readings.is_temperature())
+    return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
-def run_arrivals_job(archive: DataFrame, folder: str, pause: str = "60 minutes") -> StreamJob:
-    """Keep a table of each run's bursts of deliveries, which a longer ``pause`` separates.
+def run_arrivals_job(archive: DataFrame, folder: str, pause_minutes: int = 60) -> StreamJob:
+    """Keep a table of each run's bursts of deliveries, which a longer pause separates.
 
-    Spark's session windows hold one small row per burst, and merge bursts that a late row bridges.
+    A batch is summed up in spans too short to hold a pause. These are merged with the stored bursts
+    of their runs alone, so a late row can bridge two of them. Each run notes the last batch that it
+    took in, and so never counts one twice.
     """
-    bursts = (
-        archive.groupBy(*RUN, F.session_window("pub_datetime", pause))
+    result = PartitionedTable(archive.sparkSession, f"{folder}/bursts", schemas.BURSTS, RUN)
+    pause = pause_minutes * 60_000_000
+
+    def process(batch: DataFrame, number: int) -> None:
+        span = F.floor(F.unix_micros("pub_datetime") / pause).alias("span")
+        spans = materialize(
+            batch.groupBy(*RUN, span).agg(
+                F.min("pub_datetime").alias("first_at"),
+                F.max("pub_datetime").alias("last_at"),
+                F.count("*").alias("n_rows"),
+                F.count_if(finite(F.col("prediction")).isNull()).alias("n_missing"),
+            )
+        )
+        result.recover()
+        stored = result.read_partitions(spans)
+        uncounted = spans.join(stored.where(F.col("batch") == number), RUN, "left_anti")
+        merged = _merge_spans(stored.unionByName(uncounted, allowMissingColumns=True), pause)
+        result.replace_partitions(merged.withColumn("batch", F.lit(number)))
+
+    return StreamJob(archive, process, result, folder, bookkeeping=["batch"])
+
+
+def _merge_spans(spans: DataFrame, pause_micros: int) -> DataFrame:
+    in_order = Window.partitionBy(*RUN).orderBy("first_at")
+    ended = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("begins", F.unix_micros("first_at") - F.unix_micros(ended) > pause_micros)
+        .withColumn("burst", F.count_if("begins").over(in_order))
+        .groupBy(*RUN, "burst")
         .agg(
-            F.min("pub_datetime").alias("first_at"),
-            F.max("pub_datetime").alias("last_at"),
-            F.count("*").alias("n_rows"),
-            F.count_if(finite(F.col("prediction")).isNull()).alias("n_missing"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *[F.sum(name).alias(name) for name in ("n_rows", "n_missing")],
         )
-        .drop("session_window")
-    )
-    result = PartitionedTable(
-        archive.sparkSession, f"{folder}/bursts", bursts.schema.toNullable(), ["model_id"]
     )
 
-    def process(batch: DataFrame) -> None:
-        result.replace_partitions(batch)
 
-    return StreamJob(bursts, process, result, folder, output_mode="complete")
+def _lake_bucket(forecaster: Forecaster, folder: str, lakes_per_bucket: int) -> Column:
+    """A lake's bucket. Their number follows the lakes at the first start, and then stays."""
+    layout = Folder(forecaster.model_map.sparkSession, f"{folder}/n_buckets")
+    if not layout.names():
+        needed = math.ceil(forecaster.scope.sites.count() / lakes_per_bucket)
+        layout.touch(str(min(max(needed, 1), _MAX_BUCKETS)))
+    return F.pmod(F.hash("site_id"), F.lit(int(layout.names()[0]))).alias(_BUCKET)
+
+
+def _by_run_and_bucket(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+    bucketed = StructType([*schema, StructField(_BUCKET, IntegerType())])
+    return PartitionedTable(spark, path, bucketed, [*RUN, _BUCKET])

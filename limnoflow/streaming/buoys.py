@@ -40,7 +40,7 @@ def observed_metrics_job(
     too_late = open_late_readings(spark, f"{folder}/late_readings")
     result = PartitionedTable(spark, f"{folder}/metrics", schemas.DAILY_METRICS, ["obs_date"])
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, _number: int) -> None:
         is_late = observations.is_late(late_hours)
         month = F.trunc(utc_date(F.col("received_at")), "month")
         late = batch.where(is_late).distinct().withColumn("received_month", month)

@@ -38,7 +38,7 @@ def alerts_job(published: DataFrame, folder: str, project: Project = Project())
     history = _open_probabilities(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/alerts", schemas.ALERTS, ["obs_date"], "site_id")
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, _number: int) -> None:
         series = materialize(batch.select(*SITE_DAY, "model_id", "datetime").distinct())
         probabilities = ledger.mixing_probabilities(batch.unionByName(history.read_slices(series)))
         alerts = ledger.mixing_alerts(probabilities).withColumn("obs_date", _forecast_day())
@@ -68,7 +68,7 @@ def scores_job(
         spark, f"{folder}/scores", schemas.MIXING_SCORES, ["obs_date"], "site_id"
     )
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, _number: int) -> None:
         days = materialize(batch.select(*SITE_DAY).distinct())
         new_versions = batch.where(F.col("reading_id").isNull()).to(forecasts.schema)
         new_readings = batch.where(F.col("reading_id").isNotNull()).to(readings.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from limnoflow.sizes import make_room_for
 from limnoflow.sources.folders import Folder, scratch_tables
 from limnoflow.sources.partitioned import PartitionedTable
 
@@ -17,6 +18,7 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """Stream a Parquet file or a growing folder; a backlog is taken in batches of bounded size."""
+    make_room_for(spark.read.schema(schema).parquet(path), at_once=bytes_per_batch)
     if Folder(spark, path).is_file():
         # Spark streams folders and patterns only, so one file becomes a pattern for itself.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -29,18 +31,19 @@ def read_stream(
 class StreamJob:
     """A stream, what to do with each of its batches, and the table that this keeps current.
 
-    Spark repeats a batch that was cut short, so ``process`` must be safe to run twice. Tables that
-    it materializes last for that batch only. The ``histories`` that it appends to have their small
-    files merged every ``compact_every`` batches.
+    Spark repeats a batch that was cut short, under the same number, so ``process`` must be safe to
+    run twice. Tables that it materializes last for that batch only. The ``histories`` that it
+    appends to have their small files merged every ``compact_every`` batches. The ``bookkeeping``
+    columns of the stored table are no part of the result.
     """
 
     stream: DataFrame
-    process: Callable[[DataFrame], None]
+    process: Callable[[DataFrame, int], None]
     result: PartitionedTable
     folder: str
     histories: Sequence[PartitionedTable] = ()
     compact_every: int = 32
-    output_mode: str = "append"
+    bookkeeping: Sequence[str] = ()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or else take what is there and stop."""
@@ -51,12 +54,11 @@ class StreamJob:
                 if batch_id % self.compact_every == 0:
                     history.compact(max_small_files=self.compact_every // 2)
             with scratch_tables(self.result.spark):
-                self.process(batch)
+                self.process(batch, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(run_batch)
             .trigger(**trigger)
             .start()
@@ -65,4 +67,4 @@ class StreamJob:
     def run(self, interval: str | None = None) -> DataFrame:
         """Like :meth:`start`, but wait for the job to end and then read the stored result."""
         self.start(interval).awaitTermination()
-        return self.result.read()
+        return self.result.read().drop(*self.bookkeeping)

@@ -95,6 +95,16 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
 
+def stored_as(table, **types):
+    """A table with some columns in other types, as other software might write it."""
+    return table.cast(pa.schema([(f.name, types.get(f.name, f.type)) for f in table.schema]))
+
+
+def files_under(folder):
+    """The content of every file below a folder, by path."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def frame(spark, name, rows):
     """Rows as a DataFrame with an input table's schema."""
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])

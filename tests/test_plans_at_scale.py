@@ -2,16 +2,19 @@
 
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from limnoflow.operators import readings
+from limnoflow.operators import readings, runs
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.ranking import with_ranks
 from limnoflow.plans.dataset import Dataset
+from limnoflow.products import MIXED_BINARY
 from limnoflow.schemas import PROFILE
-from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION, fits_one_task
+from limnoflow.sizes import MAX_BROADCAST_OPTION, fits_one_task
 from tests.support import SITES, SUMMER, assert_same_rows, curve, profile, sql_result, write_lakes
 
 
@@ -42,7 +45,20 @@ def test_products_and_scores_need_no_python_and_no_pairs(spark, sample_dir, plan
 
 def test_filters_reach_the_archive_scan(spark, sample_dir, plan):
     pushed = " ".join(re.findall("PushedFilters: .*", plan(Dataset(spark, sample_dir).eligible)))
-    assert "EqualTo(forecast,1)" in pushed and "In(variable" in pushed
+    assert "EqualTo(forecast,1)" in pushed and "In(variable" in pushed and "In(model_id" in pushed
+
+
+def test_pending_runs_are_picked_in_the_scan_of_a_flat_table(spark, sample_dir, plan):
+    archive = Dataset(spark, sample_dir).archive
+    days = archive.select("model_id", F.unix_date("reference_date")).distinct().collect()
+    done = {(model, day) for model, day in days if model == "GOTM" and day % 3}
+    done |= {("GOTM", day) for day in range(0, 600) if day % 100}
+    finished = [Row(product=MIXED_BINARY.name, model_id=model, day=day) for model, day in done]
+    pending = runs.select_pending(archive, finished, [MIXED_BINARY])
+    [pushed] = re.findall("PushedFilters: .*", plan(pending))
+    assert "EqualTo(model_id,GOTM)" in pushed and "GreaterThan(reference_date," in pushed
+    left = pending.select("model_id", F.unix_date("reference_date")).distinct().collect()
+    assert set(left) == set(days) - done
 
 
 def test_stability_and_thermocline_share_one_scan_and_one_shuffle(spark, sample_dir, plan):
@@ -56,17 +72,28 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, cramped_spark, sampl
     assert "BroadcastExchange" not in plan(Dataset(cramped_spark, sample_dir).physical_metrics)
 
 
-def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large(cramped_spark):
+def test_chained_large_lookups_split_the_hot_key_and_copy_no_others(cramped_spark, plan):
     session = unmerged(cramped_spark)
-    rows = session.range(40_000).withColumn("key", F.greatest(F.col("id") - 39_990, F.lit(0)))
-    joined = join_lookup(rows, session.range(10).toDF("key"), ["key"])
-    loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    joined = session.range(40_000, numPartitions=8).withColumn(
+        "key", F.greatest(F.col("id") - 39_990, F.lit(0))
+    )
+    for name in ("first", "second"):
+        lookup = session.range(10).selectExpr("id AS key", f"id AS {name}")
+        joined = join_lookup(joined, lookup, ["key"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id"))
+    loads = [row[1] for row in per_task.collect()]
     assert sum(loads) == 40_000 and max(loads) < 40_000 / 3
+    executed = plan(per_task).partition("== Initial Plan ==")[0]
+    assert executed.count("skew=true") == 2 and "Generate" not in executed
 
 
-def test_salting_keeps_each_delivery_of_a_profile_in_one_task(cramped_spark, sample_dir):
+def test_each_delivery_of_a_profile_stays_in_one_task(cramped_spark, sample_dir):
     session = unmerged(cramped_spark)
-    placed = Dataset(session, sample_dir).eligible.withColumn("task", F.spark_partition_id())
+    data = Dataset(session, sample_dir)
+    listed = join_lookup(data.eligible, data.sites, ["site_id"], "left_semi")
+    placed = listed.withColumn("task", F.spark_partition_id())
     assert placed.select("task").distinct().count() > 1
     deliveries = placed.groupBy(*PROFILE, "pub_datetime").agg(F.count_distinct("task").alias("n"))
     assert deliveries.agg(F.max("n")).first()[0] == 1
@@ -116,21 +143,30 @@ def test_a_flood_of_revisions_is_resolved_before_its_profile_is_gathered(spark,
 
     wary = spark.newSession()
     wary.conf.set(MAX_BROADCAST_OPTION, "-1")
-    wary.conf.set(MAX_GROUP_OPTION, "1000")
-    sizes = readings.resolve_crowded(flooded(wary), PROFILE).groupBy("parameter").count()
-    assert dict(sizes.collect()) == {1: len(SUMMER), 2: 2 * len(SUMMER)}
+    sizes = readings.ready_to_gather(flooded(wary), PROFILE).groupBy("parameter").count()
+    assert dict(sizes.collect()) == {1: len(SUMMER), 2: len(SUMMER)}
     expected = readings.profiles(readings.latest_versions(flooded(spark)))
     assert_same_rows(readings.profiles(flooded(wary)).toArrow(), expected.toArrow())
 
 
-def test_shuffles_get_more_partitions_for_a_large_table_only(spark, sample_dir, plan, monkeypatch):
-    def n_partitions():
-        text = plan(Dataset(spark.newSession(), sample_dir).profiles)
-        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", text)[1])
-
-    assert n_partitions() == 8
-    monkeypatch.setattr("limnoflow.sizes._STORED_BYTES_PER_PARTITION", 1)
-    assert n_partitions() == 8 * spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("read", [Dataset.table, Dataset.stream])
+def test_shuffle_width_follows_the_bytes_unless_the_caller_has_chosen(
+    spark, sample_dir, monkeypatch, read
+):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+    def width(chosen=None):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(key, chosen)
+        for table in ("buoy_readings", "forecast_archive", "model_map"):
+            read(Dataset(session, sample_dir), table)
+        return session.conf.get(key, None)
+
+    assert width() is None
+    monkeypatch.setattr("limnoflow.sizes._STORED_BYTES_PER_PARTITION", 100)
+    assert int(width()) == Path(sample_dir, "forecast_archive.parquet").stat().st_size // 100
+    assert width(chosen="3") == "3"
 
 
 def test_ranks_across_tasks_equal_ranks_within_one(spark, cramped_spark):

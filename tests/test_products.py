@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnoflow import Physics, Settings
+from limnoflow.operators.readings import Scope
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.plans import metrics, publishing
 from limnoflow.plans.dataset import Dataset
@@ -128,8 +129,7 @@ def test_files_have_the_standard_layout_and_lakes_without_a_curve_are_reported(s
 def test_row_order_repeats_other_lakes_and_the_scale_of_areas_change_nothing(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     alone = Forecaster(
-        data.sites.where("site_id = 'alder'"),
-        data.model_map,
+        Scope(data.sites.where("site_id = 'alder'"), data.model_map),
         data.bathymetry.withColumn("sa_m2", F.col("sa_m2") * 1e6),
     )
     jumbled = alone.eligible(data.archive.union(data.archive).repartition(7))
@@ -142,4 +142,4 @@ def test_row_order_repeats_other_lakes_and_the_scale_of_areas_change_nothing(spa
 def test_stability_asks_for_bathymetry(spark, tmp_path):
     data = Dataset(spark, write_lakes(tmp_path, profile(SUMMER)))
     with pytest.raises(ValueError, match="bathymetry"):
-        Forecaster(data.sites, data.model_map).physical_metrics(data.eligible)
+        Forecaster(data.scope).physical_metrics(data.eligible)

@@ -12,12 +12,14 @@ from pyspark.errors import PySparkException
 
 from limnoflow import schemas
 from limnoflow.plans import ingestion
+from limnoflow.plans.dataset import Dataset
 from limnoflow.session import default_option, side_by_side, tune
 from limnoflow.sources import partitioned
 from limnoflow.sources.folders import materialize, scratch_tables, shared_root
+from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import Location
 from limnoflow.sources.parquet import read_conformed
-from limnoflow.sources.partitioned import PartitionedTable, open_ledger
+from limnoflow.sources.partitioned import PartitionedTable
 from tests.support import (
     SUMMER,
     arrow_table,
@@ -28,6 +30,7 @@ from tests.support import (
     profile,
     records,
     sql_result,
+    stored_as,
 )
 
 
@@ -175,6 +178,25 @@ def test_loosely_typed_files_are_conformed(spark, tmp_path):
     assert_same_rows(rows.toArrow(), proper)
 
 
+@pytest.mark.parametrize("folders", [[], ["site_id", "model_id"]])
+def test_each_model_may_store_its_own_types(spark, tmp_path, folders):
+    text, plain_time = pa.string(), pa.timestamp("us")
+    habits = {
+        "proper": {},
+        "text {1}": {"reference_date": text, "parameter": text, "datetime": text},
+        "floats": {"parameter": pa.float64(), "datetime": plain_time, "forecast": pa.int64()},
+    }
+    tables = {m: arrow_table("forecast_archive", profile(SUMMER, model_id=m)) for m in habits}
+    for model, table in tables.items():
+        target = tmp_path / "forecast_archive.parquet"
+        pq.write_to_dataset(stored_as(table, **habits[model]), target, folders)
+    rows = Dataset(spark, str(tmp_path)).archive
+    assert rows.schema == schemas.ARCHIVE
+    assert_same_rows(rows.toArrow(), pa.concat_tables(tables.values()))
+    found = ingestion.scan_forecasts(spark, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in found) == [(m, day(1), len(SUMMER)) for m in sorted(habits)]
+
+
 def test_an_anonymous_address_configures_only_its_own_bucket():
     # The bucket and host are made up.
     address = "s3://anonymous@lakes/a%20b/?endpoint_override=store.example&region=r"

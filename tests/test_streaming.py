@@ -17,7 +17,11 @@ from limnoflow.products import MIXED
 from limnoflow.sizes import MAX_BROADCAST_OPTION
 from limnoflow.sources import partitioned
 from limnoflow.sources.folders import Folder, shared_root
-from limnoflow.streaming.archive import physical_metrics_job, run_arrivals_job
+from limnoflow.streaming.archive import (
+    mixing_probability_job,
+    physical_metrics_job,
+    run_arrivals_job,
+)
 from limnoflow.streaming.runner import read_stream
 from tests.support import (
     SUMMER,
@@ -25,6 +29,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     buoy_rows,
+    files_under,
     ledger_row,
     moment,
     profile,
@@ -114,6 +119,44 @@ def test_a_new_bottom_depth_removes_times_that_no_longer_reach_it(spark, tmp_pat
     assert landing.drain()["datetime"].to_pylist() == [moment(3)]
 
 
+@pytest.mark.parametrize(
+    "name, job",
+    [
+        ("stream_physical_metrics", physical_metrics_job),
+        ("stream_mixing_probability", mixing_probability_job),
+    ],
+)
+def test_a_late_row_rewrites_one_bucket_of_one_run(spark, tmp_path, name, job):
+    sites = [{"site_id": f"lake {number}", "reservoir": "ALD"} for number in range(9)]
+    landing = Landing(spark, name, write_lakes(tmp_path / "static", [], lake_sites=sites), tmp_path)
+
+    def files_after(rows, lakes_per_bucket):
+        landing.add("forecast_archive", rows)
+        data = Dataset(spark, f"{tmp_path}/data")
+        feed = data.stream("forecast_archive")
+        running = job(feed, data.forecaster, f"{tmp_path}/out", lakes_per_bucket)
+        assert_same_rows(running.run().toArrow(), sql_result(name, f"{tmp_path}/data"))
+        return set(files_under(running.result.path).items())
+
+    both_runs = profile(SUMMER, 1) + profile(SUMMER, 2)
+    late = profile({0: 10.5}, site_id="lake 4", pub_datetime=moment(9))
+    before = files_after([row | site for row in both_runs for site in sites], lakes_per_bucket=3)
+    after = files_after(late, lakes_per_bucket=99)
+    assert len({path.parent for path, _ in before if "lake_bucket" in path.parent.name}) == 6
+    assert len({path.parent for path, _ in before ^ after}) == 1
+
+
+def test_a_delivery_rewrites_the_bursts_of_its_run_alone(spark, tmp_path):
+    landing = lakes(spark, "stream_run_arrivals", tmp_path)
+    other_run = tmp_path / "out/live_run_arrivals/bursts/model_id=GOTM/reference_date=2024-11-02"
+    landing.add("forecast_archive", profile(SUMMER, 1) + profile(SUMMER, 2))
+    assert landing.drain().num_rows == 2
+    before = files_under(other_run)
+    landing.add("forecast_archive", profile(SUMMER, 1, pub_datetime=moment(5)))
+    assert landing.drain().num_rows == 3
+    assert before and files_under(other_run) == before
+
+
 def test_a_later_version_withdraws_the_only_alert(spark, tmp_path):
     landing = lakes(spark, "stream_mixing_alerts", tmp_path)
     landing.add("published_forecasts", [ledger_row(MIXED, prediction=0.5)])
