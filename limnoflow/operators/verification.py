@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import utc_date
 from limnoflow.functions.numeric import normal_crps
+from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.observations import on_other_day
 from limnoflow.operators.ranking import with_ranks
 from limnoflow.operators.readings import aligned_time
 from limnoflow.products import MIXED, PROBABILITY, STABILITY, THERMOCLINE
 from limnoflow.schemas import CELL, ENSEMBLE, FORECAST, ISSUE, SITE_DAY
-from limnoflow.sizes import fits_one_task
 from limnoflow.sources.folders import materialize
 
 _BINS = 10
@@ -291,28 +293,38 @@ def score_change(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_brier(mixing_scored: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
+def bootstrap_brier(
+    mixing_scored: DataFrame, resamples: int = 2000, seed: int = 0, lakes_per_block: int = 8192
+) -> DataFrame:
     """A 95 percent interval on each model's Brier score, from resampling whole lakes.
 
-    Scores are summed per lake first. Each lake's row then makes one draw for every resample, by
-    hash, and the draws are joined to the lakes that they name; so no task holds all the lakes.
+    Scores are summed per lake, and the lakes are dealt at random into blocks. A task resamples one
+    block and passes on only its two sums for each resample. Against drawing from all lakes at
+    once, this understates the variance by about one part in ``lakes_per_block``.
     """
     lakes = materialize(
         mixing_scored.groupBy("model_id", "site_id").agg(
             F.count("*").alias("n"), F.sum("score").alias("total")
         )
     )
-    numbered = with_ranks(
-        lakes, ["model_id"], ["site_id"], small_groups=fits_one_task(lakes, "site_id")
-    )
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "model_id", "rank", "resample"), "group_size")
+
+    def resample(block: pa.Table) -> pa.Table:
+        ordered = block.sort_by("site_id")
+        values = np.array([ordered["n"], ordered["total"]])
+        random = np.random.default_rng([seed, block["block"][0].as_py()])
+        draws = (random.integers(len(block), size=len(block)) for _ in range(resamples))
+        n, total = np.transpose([values.take(drawn, axis=1).sum(axis=1) for drawn in draws])
+        model = pa.repeat(block["model_id"][0], resamples)
+        return pa.table({"model_id": model, "resample": range(resamples), "n": n, "total": total})
+
+    n_blocks = lakes.groupBy("model_id").agg(F.ceil(F.count("*") / lakes_per_block).alias("blocks"))
     brier = F.sum("total") / F.sum("n")
     bounds = F.percentile("brier", [0.025, 0.975])
     intervals = (
-        numbered.repartition(lakes.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .select("model_id", "resample", drawn.alias("rank"))
-        .join(numbered, ["model_id", "rank"])
+        join_lookup(lakes, n_blocks, ["model_id"])
+        .withColumn("block", F.pmod(F.xxhash64("site_id"), "blocks"))
+        .groupBy("model_id", "block")
+        .applyInArrow(resample, "model_id string, resample long, n double, total double")
         .groupBy("model_id", "resample")
         .agg(brier.alias("brier"))
         .groupBy("model_id")

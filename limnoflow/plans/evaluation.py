@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnoflow.operators import analogs, observations, verification
+from limnoflow.operators import analogs, observations, trajectories, verification
 from limnoflow.operators import lake_groups as districts
 from limnoflow.plans.dataset import Dataset
 from limnoflow.settings import DEFAULTS, Settings
@@ -53,6 +53,14 @@ def temperature_errors(
     return verification.temperature_errors(Dataset(spark, data_dir, settings).temperature_pairs)
 
 
+def trajectory_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each temperature ensemble's members are believable across all depths and times."""
+    data = Dataset(spark, data_dir, settings)
+    return trajectories.energy_scores(data.profiles, data.measured)
+
+
 def forecast_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every published metric forecast, and store the scores by variable and model."""
     data = Dataset(spark, data_dir, settings)
