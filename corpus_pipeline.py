@@ -7,6 +7,8 @@ between stages, so a lost executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from limnoflow.llm.near_dedup import drop_near_duplicates
 from limnoflow.llm.packing import pack, token_counts
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.suffix_dedup import drop_repeats
-from limnoflow.llm.tables import read_table, save_step, sized
+from limnoflow.llm.tables import read_table, sized
 from limnoflow.llm.vocabularies import vocabulary_file
+from limnoflow.sources.folders import materialize_step
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and give the place of every piece kept."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save_step(spark, lambda: stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -168,11 +168,12 @@ def measure_fertility(docs: DataFrame, piece_model_file: str, ranks_file: str) -
     fields = [*(f"{n} long" for n in _COUNTS), *(f"{n} double" for n in _MEASURES), "script string"]
     measure = batch_udf(lambda texts: meter.get().measure(texts), ", ".join(fields))
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-    return docs.select(doc_id(), lang, measure(whole_text()).alias("m")).select("doc_id", "lang", "m.*")
+    measured = docs.select(doc_id(), lang, measure(whole_text()).alias("found"))
+    return measured.select("doc_id", "lang", "found.*")
 
 
 def apply_rules(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add ``base_failed``, the names of the measures ``out_of_band``, and whether a row is ``kept``.
+    """Add ``base_failed``, the measures that are ``out_of_band``, and whether a row is ``kept``.
 
     ``measured`` comes from :func:`measure_fertility`. Bands are set by all rows that pass the base
     rules, repeated ones included, and a value on a band's edge is inside. A row whose language and

@@ -145,7 +145,9 @@ class _Page:
         parent = self._current
         element = Element(tag, parent, furniture=parent.furniture or tag in _FURNITURE_TAGS)
         element.block = element if tag in _BLOCKS else parent.block
-        element.suspect, element.header, element.main = tag == "form", tag == "header", tag == "main"
+        element.suspect = tag == "form"
+        element.header = tag == "header"
+        element.main = tag == "main"
         element.article = element if tag == "article" else None
         if attributes and not (self._open["pre"] or self._open["code"]):
             _read_attributes(element, attributes)

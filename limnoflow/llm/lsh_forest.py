@@ -53,7 +53,7 @@ class Labeller:
 
     def __init__(self, n_trees: int, seed: int) -> None:
         shape = (n_trees * (_REGION_DEPTH + _TAIL_DEPTH), 1)
-        self._factors = np.random.default_rng(seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
+        self._factors = np.random.default_rng(seed).integers(0, 1 << 32, shape, np.uint32) | 1
         self._trees = scramble(np.arange(n_trees, dtype=np.uint64))
 
     def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,7 +64,7 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
-    """The first document of each group of :func:`near_duplicates`, once and with all its columns."""
+    """The first document of each group of :func:`near_duplicates`, once, with all its columns."""
     return retain(docs, near_duplicates(docs, similarity, forest))
 
 
@@ -87,7 +87,8 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return pairs
     ends = save(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")))
     needed = save(texts.join(lookup(ends), "doc_id", "left_semi").distinct())
-    both = pairs.join(needed.toDF("one", "ours"), "one").join(needed.toDF("other", "theirs"), "other")
+    ones, others = needed.toDF("one", "ours"), needed.toDF("other", "theirs")
+    both = pairs.join(ones, "one").join(others, "other")
     linked = row_udf(similarity.links, "boolean")("ours", "theirs")
     return save(both.select("one", "other", linked.alias("linked")).where("linked").drop("linked"))
 

@@ -70,10 +70,9 @@ def pack(
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     last_piece = F.greatest(F.floor((total - 1) / longest), F.lit(0))
     offset = F.col("piece") * longest
+    each_piece = F.explode(F.sequence(F.lit(0), last_piece)).alias("piece")
     pieces = save(
-        lengths.select(
-            doc_id(), total.alias("total"), F.explode(F.sequence(F.lit(0), last_piece)).alias("piece")
-        ).select(
+        lengths.select(doc_id(), total.alias("total"), each_piece).select(
             "doc_id",
             "piece",
             offset.alias("doc_offset"),

@@ -130,8 +130,8 @@ def merit_quantile(rated: DataFrame, share: float) -> float:
     are only some thousands. Rows that tie pass or fail together. Without rows the bar is 0.
     """
     level = F.floor(F.asinh("merit") * _MERIT_LEVELS)
-    levels = sorted(rated.groupBy(level).agg(F.count("*"), F.min("merit"), F.max("merit")).collect())
-    if not levels:
+    histogram = rated.groupBy(level).agg(F.count("*"), F.min("merit"), F.max("merit"))
+    if not (levels := sorted(histogram.collect())):
         return 0.0
     _, counts, lows, highs = zip(*levels)
     below = np.cumsum([0, *counts])
@@ -140,7 +140,7 @@ def merit_quantile(rated: DataFrame, share: float) -> float:
 
 
 def judge(rated: DataFrame, bar: float, pass_mark: float = 0.5) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that is ``pass_mark`` at the bar, and ``predicted``: 1 from it."""
+    """Add a ``score`` from 0 to 1 that is ``pass_mark`` at the bar, and a ``predicted`` label."""
     log_odds = F.col("merit") - bar + math.log(pass_mark / (1 - pass_mark))
     scored = rated.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))

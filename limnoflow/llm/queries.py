@@ -42,7 +42,7 @@ WORD_COUNTS_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
 windows AS (
@@ -157,7 +157,8 @@ def fertility_rules(
     pieces = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     judged = apply_rules(measure_fertility(read_table(spark, data_dir, "documents"), pieces, ranks))
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first = ["doc_id", *counts, "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoflow.llm.tasks import text_bytes
 from limnoflow.session import default_option
 from limnoflow.sizes import is_small, make_room_for
-from limnoflow.sources.folders import OwnFolder, materialize, scratch_tables, shared_root, store
+from limnoflow.sources.folders import materialize
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,20 +28,11 @@ def sized(texts: DataFrame) -> DataFrame:
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive executors, and free their shuffles."""
+    """Write ``rows`` to the shared folder, to outlive executors, and free their shuffles."""
     with default_option(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return materialize(rows)
 
 
-def save_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Save the result of ``step``, and remove the tables that it saved on the way."""
-    folder = OwnFolder(spark, shared_root(spark), "step")
-    with scratch_tables(spark):
-        result = store(step(), folder.path)
-    folder.remove_at_exit()
-    return result
-
-
 def lookup(saved: DataFrame) -> DataFrame:
     """A saved table as one side of a join.
 

@@ -93,7 +93,7 @@ def blocks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, and the offsets at which they begin and the last ends."""
+    """The bytes of all strings end to end, and the offsets of their starts and the last end."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

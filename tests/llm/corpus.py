@@ -1,6 +1,14 @@
 """Small corpora for the text operators. All texts are made up for the tests."""
 
 import random
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import tiktoken
+
+from limnoflow.llm.vocabularies import SPLIT_PATTERN
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "tu", "ran", "sol", "vi", "na"],
@@ -34,6 +42,29 @@ def documents(spark, rows, partitions=3):
     return table.coalesce(partitions).selectExpr("*", *extras)
 
 
+def write_corpus(folder, rows, labels=()):
+    """A data folder with such rows as its documents, and ``(doc_id, quality)`` labels."""
+    Path(folder).mkdir(exist_ok=True)
+    text_columns = dict.fromkeys(["text", "lang", *CLASHING], pa.string())
+    tables = {"documents": (rows, text_columns), "labels": (labels, {"quality": pa.int32()})}
+    for name, (values, columns) in tables.items():
+        schema = pa.schema({"doc_id": pa.int64(), **columns})
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in values], schema)
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def sql_over_documents(statement, folder):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create("documents")
+        return pa.table(connection.sql(statement))
+
+
+def library(ranks):
+    """The tiktoken library's encoder for these ranks."""
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def numbered(texts):
     return list(enumerate(texts))
 
@@ -50,8 +81,8 @@ AWKWARD_TEXTS = [
     " \n\t \r\x0b\x0c",
     "x",
     "It's  10 o'clock,\n\n  we've   <|endoftext|> DONE!!!  ",
-    "naïve café crème  wide　gap \u0085next \x1cfile é ́x ΟΔΟΣ İ",
-    "日本語のテキスト 😀👍🏽 � \x00 end\r\n",
+    "naïve café\u00a0crème \u2003wide\u3000gap \u0085next \x1cfile e\u0301 \u0301x ΟΔΟΣ İ",
+    "日本語のテキスト 😀👍🏽 \ufffd \x00 end\r\n",
     "a" * 3000,
     "-" * 700 + " " * 300 + "\n" * 50 + "=",
     prose(0, 30_000),

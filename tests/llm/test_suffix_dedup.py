@@ -70,14 +70,15 @@ def test_texts_of_two_letters(cramped_spark, length, hot_anchor):
     assert spans_found(documents(cramped_spark, rows), length, hot_anchor=hot_anchor) == expected
 
 
-def test_passages_in_most_documents(spark):
+@pytest.mark.parametrize("hot_anchor", [100, 10**9], ids=["split", "sorted in slices"])
+def test_passages_in_most_documents(spark, hot_anchor):
     line, passage = prose("line", 12), prose("passage", 40)
     rows = [
         (-i, f"{prose(i, 9)} {line} {prose(i % 50, 9)} {passage if i % 3 else ''}")
         for i in range(3000)
     ]
     expected = {doc: spans for doc, spans in brute_force(rows, 100).items() if spans}
-    assert spans_found(documents(spark, rows), 100) == expected
+    assert spans_found(documents(spark, rows), 100, hot_anchor=hot_anchor) == expected
 
 
 def test_odd_rows(spark):
@@ -88,7 +89,8 @@ def test_odd_rows(spark):
     expected = [(doc, spans[doc], without(text, spans[doc])) for doc, text in rows]
     expected += [expected[0], (None, [], shared.encode())]
     docs = documents(spark, [*rows, rows[0], (None, shared)])
-    found = [(r.doc.doc_id, [tuple(s) for s in r.spans], r.left) for r in cut_repeats(docs).collect()]
+    result = cut_repeats(docs).collect()
+    found = [(doc.doc_id, [*map(tuple, cut)], left) for doc, cut, left in result]
     assert ordered(found) == ordered(expected)
     assert [bool(spans[doc]) for doc in range(7)] == [False, False, True, False, True, False, True]
 
