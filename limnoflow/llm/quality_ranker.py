@@ -13,7 +13,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.llm.tables import doc_id
@@ -22,10 +22,8 @@ from limnoflow.llm.tasks import row_udf, text_bytes
 _TRIGRAM_BITS = 9
 # The class of each byte: lower case, upper case, digit, space, line feed, sentence punctuation,
 # other ASCII, and the bytes of all further characters.
-_BYTE_CLASSES = np.full(256, 7)
-_BYTE_CLASSES[:128] = 6
-for _index, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), b" ", b"\n", b".,"]):
-    _BYTE_CLASSES[list(_bytes)] = _index
+_KINDS = range(97, 123), range(65, 91), range(48, 58), b" ", b"\n", b".,", range(128), range(256)
+_BYTE_CLASSES = np.argmax([[byte in kind for kind in _KINDS] for byte in range(256)], axis=1)
 _N_STATISTICS = 15
 _N_FEATURES = _N_STATISTICS + (1 << _TRIGRAM_BITS)
 # The many trigram features are shrunk harder than the few statistics.
@@ -119,24 +117,40 @@ def fit_ranker(
 
 
 def merits(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    """``doc_id`` and the ``merit`` of the whole text of every row; a null text counts as empty."""
+    """``doc_id`` and the ``merit`` of every row's whole text, without a shuffle.
+
+    A null text counts as empty. Repeated rows and rows without an id are rated like any other, and
+    an empty table gives an empty result.
+    """
     return docs.select(doc_id(), row_udf(ranker.merit, "double")(text_bytes()).alias("merit"))
 
 
+def share_to_reject(rated: DataFrame, label: str) -> float:
+    """The share of all rows, from the lowest merit up, whose rejection best matches their labels.
+
+    Rows whose ``label`` is null count towards the share only. Of equally good cuts, the one through
+    the widest gap in merit wins. Without a label 0, nothing is rejected.
+    """
+    counts = [F.count_if(F.col(label) == value) for value in (0, 1)]
+    sizes, lows, highs, poor, good = _histogram(rated, *counts)
+    if not poor.any():
+        return 0.0
+    errors = np.cumsum([0, *(good - poor)])
+    gaps = np.array([0, *(lows[1:] - highs[:-1]), 0])
+    return float(sizes[: np.lexsort((-gaps, errors))[0]].sum() / sizes.sum())
+
+
 def merit_quantile(rated: DataFrame, share: float) -> float:
     """The bar that ``share`` of all rows fall short of: midway between the merits on either side.
 
-    Every row is counted, in levels a thousandth apart near 0 and wider far out, of which there
-    are only some thousands. Rows that tie pass or fail together. Without rows the bar is 0.
+    Rows that tie pass or fail together. Without rows the bar is 0.
     """
-    level = F.floor(F.asinh("merit") * _MERIT_LEVELS)
-    histogram = rated.groupBy(level).agg(F.count("*"), F.min("merit"), F.max("merit"))
-    if not (levels := sorted(histogram.collect())):
+    counts, lows, highs = _histogram(rated)
+    if not len(counts):
         return 0.0
-    _, counts, lows, highs = zip(*levels)
     below = np.cumsum([0, *counts])
     failing = int(np.abs(below - share * below[-1]).argmin())
-    return ([lows[0] - 1, *highs][failing] + [*lows, highs[-1] + 1][failing]) / 2
+    return float([lows[0] - 1, *highs][failing] + [*lows, highs[-1] + 1][failing]) / 2
 
 
 def judge(rated: DataFrame, bar: float, pass_mark: float = 0.5) -> DataFrame:
@@ -146,6 +160,16 @@ def judge(rated: DataFrame, bar: float, pass_mark: float = 0.5) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))
 
 
+def _histogram(rated: DataFrame, *more: Column) -> np.ndarray:
+    """The count, least and greatest merit and ``more`` of all rows, by ascending level of merit.
+
+    Levels lie a thousandth apart near 0 and wider far out, so there are only some thousands.
+    """
+    aggregates = [F.count("*"), F.min("merit"), F.max("merit"), *more]
+    levels = rated.groupBy(F.floor(F.asinh("merit") * _MERIT_LEVELS)).agg(*aggregates)
+    return np.array(sorted(levels.collect())).reshape(-1, 1 + len(aggregates)).T[1:]
+
+
 def _minimise_logistic_loss(differences: np.ndarray, ridge: float) -> np.ndarray:
     """Newton's method on the mean of log(1 + exp(-difference . weights)) plus a ridge."""
     n_pairs, n_features = differences.shape

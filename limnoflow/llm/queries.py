@@ -91,16 +91,15 @@ def best_fit_packing(
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by preferences drawn from the labels that are not held out.
 
-    The bar is the quantile of all those documents' merits that their share of label 0 gives.
+    The bar is the quantile of the whole corpus's merits that matches those labels best.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    labels = labels.where(~held_out() & F.col("quality").isin(0, 1))
+    labels = labels.where(~held_out() & F.col("quality").isin(0, 1)).distinct()
     preferences = quality_ranker.preferences_from_labels(labels, "quality")
     rated = save(quality_ranker.merits(docs, quality_ranker.fit_ranker(docs, preferences)))
-    labelled = rated.join(labels, "doc_id")
-    [poor_share] = labelled.agg(F.avg(1 - F.col("quality"))).first()
-    bar = quality_ranker.merit_quantile(labelled, poor_share or 0.0)
+    share = quality_ranker.share_to_reject(rated.join(labels, "doc_id", "left"), "quality")
+    bar = quality_ranker.merit_quantile(rated, share)
     judged = quality_ranker.judge(rated, bar, pass_mark=0.7)
     return judged.select("doc_id", held_out().alias("held_out"), "score", "predicted", "merit")
 

@@ -50,6 +50,13 @@ def test_the_bar_is_a_quantile_that_never_splits_a_tie(spark, share, n_passing):
     assert [row.predicted for row in judged.collect()] == [0] * (10 - n_passing) + [1] * n_passing
 
 
+def test_a_few_wrong_labels_do_not_move_the_bar(spark):
+    labels = [0, 0, 1, 0, 0, None, None, 1, 1, 0, 1, 1, 0, 1, 1, 0, 1, 1, None, 1]
+    rows = [(float(i + 5 * (i >= 6)), label) for i, label in enumerate(labels)]
+    rated = spark.createDataFrame(rows, "merit double, quality int")
+    assert quality_ranker.share_to_reject(rated, "quality") == 6 / 20
+
+
 def test_odd_rows_and_held_out_labels(spark, tmp_path):
     rows = [(i + 100, noisy(i, i % 2)) for i in range(40)]
     rows += [*numbered(AWKWARD_TEXTS), (None, prose(1)), rows[0]]
