@@ -73,7 +73,8 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
 
 def _column(lines: list[Line], window: int) -> list[Line | None]:
     """The lines, with ``None`` for those that are not prose and for the edges of containers."""
-    shown = [line if _is_prose(line) else None for line in lines]
+    titles = [line for line in lines if line.block.tag == "h1" and not line.block.furniture]
+    shown = [line if _is_prose(line, titles[-1:] == [line]) else None for line in lines]
     for is_marked in (lambda block: block.main, lambda block: block.article):
         inside = [line if line and is_marked(line.block) else None for line in shown]
         if any(inside) and (_has_title(inside) or 4 * _length(inside) >= _titled_length(shown)):
@@ -88,10 +89,12 @@ def _column(lines: list[Line], window: int) -> list[Line | None]:
     return column
 
 
-def _is_prose(line: Line) -> bool:
+def _is_prose(line: Line, is_last_title: bool) -> bool:
+    """Whether a line could be part of an article. Of a header, only the article's heading can."""
     block = line.block
     is_heading = block.tag in HEADINGS
-    if block.furniture or (block.header and not (is_heading and (block.article or block.main))):
+    heads_article = is_heading and (block.article or block.main or is_last_title)
+    if block.furniture or (block.header and not heads_article):
         return False
     lone_link = line.n_links == 1 and block.article and (is_heading or block.tag == "p")
     return bool(lone_link) or line.link_chars <= _MAX_LINK_SHARE * len(line.text)

@@ -24,17 +24,20 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# What marks the parts around an article: elements, words in a class, id or role, and stems that
+# are telling even where a name runs its words together.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog discussion foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad adbox ads alert alertdialog aside complementary consent contentinfo copyright dialog "
+    "disclaimer discussion foot gdpr legal login masthead modal nav pager pagination popup promo "
+    "promoted recommended replies reply respond responses search share sharing side signup social "
+    "tags toolbar topbar topnav".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|notice|"
+    "related|sidebar|sponsor|subscribe|widget"
 )
 
 _MARKUP = re.compile(
@@ -48,6 +51,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that say what an element has or is about, rather than what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -203,8 +208,9 @@ def _read_attributes(element: Element, source: str) -> None:
     element.classes, role = values.get("class", ""), values.get("role", "")
     # A heading's id usually just spells out its text.
     name = "" if element.tag in HEADINGS else values.get("id", "")
-    words = {word.lower() for word in _NAME_WORD.findall(f"{element.classes} {name} {role}")}
-    named_furniture = not words.isdisjoint(_FURNITURE_WORDS)
+    names = _STATE_CLASS.sub("", f"{element.classes} {name} {role}")
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    named_furniture = any(w in _FURNITURE_WORDS or _FURNITURE_STEMS.search(w) for w in words)
     element.suspect |= named_furniture
     element.header |= "header" in words and element.tag not in HEADINGS
     element.main |= role == "main"
@@ -224,9 +230,10 @@ def _inherit(element: Element, root: Element) -> None:
     wraps_page = element.has_title and element.n_lines > 1 and 2 * element.n_chars > root.n_chars
     # By the HTML standard, an article inside another one is a comment on it.
     is_comment = bool(element.article and parent.article)
-    element.furniture |= parent.furniture or ((element.suspect or is_comment) and not wraps_page)
-    element.header |= parent.header
+    is_suspect = element.suspect or is_comment or (element.header and parent is root)
+    element.furniture |= parent.furniture or (is_suspect and not wraps_page)
+    element.header = parent.header or (element.header and not wraps_page)
     element.main |= parent.main
     element.article = parent.article or element.article
-    lays_out = element.tag in _CONTAINERS and element.n_lines > 1
+    lays_out = element.tag in _CONTAINERS and element.n_lines > 1 and not element.header
     element.container = element.article or (element if lays_out else parent.container)

@@ -30,6 +30,10 @@ LAYOUTS = {
         f"{FIRST}<div class='ad-slot'>{NOISE * 2}</div>{SECOND}<form>{NOISE}</form>"
         f"<ol class='comments'><li>{NOISE * 9}</ol></div></div>"
     ),
+    "title in a header": (
+        f"<div id=header><h1>Site</h1></div><div class='post tag-cookies'><div class=entry-header>"
+        f"{TITLE}<p>By someone</p></div><div>{BODY}<p class=leftsidebar>{prose(7)}</div></div>"
+    ),
     "unnamed divisions": (
         f"<div>{LINKS}</div><div>{prose(5, 25)}</div><div><div>{TITLE}<div>{BODY}</div></div>"
         f"<div><h3>More</h3>{LINKS}</div></div><div>{f'<div>{NOISE}</div>' * 9}</div>"
