@@ -30,7 +30,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that ``rows`` come from, which joins do not inflate."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
