@@ -1,17 +1,18 @@
 """Removing repeated passages, by sorting suffixes only as deep as the shortest passage of interest.
 
 A corpus has too many suffixes to shuffle, so they are first thinned and bundled without losing any
-repeat. The *anchor* of a window is the smallest hash among its substrings of a shorter, fixed length
-(Schleimer et al. 2003). Equal windows have the same anchor, and so do most neighbouring ones; a run
-of those is a *segment*. Three steps follow:
+repeat. The *anchor* of a window is the smallest hash among its substrings of a shorter, fixed
+length (Schleimer et al. 2003). Equal windows have the same anchor, and so do most neighbouring
+ones; a run of those is a *segment*. Three steps follow:
 
 1. Count the anchors. A segment whose anchor is unique holds no repeated window.
 2. Deal the bytes of the other segments out by anchor, and radix-sort their suffixes. In each group
    of equal windows, all but the earliest are repeats. Hashes only route; bytes decide.
 3. Merge each document's repeated windows into spans, and cut those out.
 
-The windows of a hot anchor are first sorted within the task that reads them. Only the earliest of
-each group moves on, routed by a hash of the whole window, so no passage overloads one task.
+An anchor with more segments than one task should get is *hot*. Its windows are first sorted within
+the task that reads them, and only the earliest of each group moves on, routed by a hash of the
+whole window. So no passage overloads a task, however many documents have it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from limnoflow.llm.radix_sort import equal_suffixes, ranges
 from limnoflow.llm.tables import doc_id, lookup, save, text_hash, with_findings
 from limnoflow.llm.tasks import (
+    PerWorker,
     eight_bytes_at,
     flat_bytes,
     list_views,
@@ -36,12 +38,14 @@ from limnoflow.llm.tasks import (
     scramble,
     text_bytes,
 )
+from limnoflow.sizes import shuffle_width
 
 _ANCHOR_SHARE = 0.4
 _WINDOWS_PER_CHUNK = 1 << 15
 _WINDOWS_PER_SEGMENT = 256
 _SEGMENTS_PER_SORT = 4096
-_HOT_IN_BATCH = 64
+_HOT_RANGE = (256, 32_768)
+_HOT_FLAGS = 1 << 27
 
 _SEGMENT = "route long, doc_id long, text_hash long, start long, end long, data binary"
 _SPAN = "doc_id long, text_hash long, start long, end long"
@@ -55,7 +59,7 @@ class _Segments(NamedTuple):
     recurs: np.ndarray
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, hot_anchor: int = 2048) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, hot_anchor: int | None = None) -> DataFrame:
     """The bytes of each text that are covered by ``length`` bytes that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same text. Matches
@@ -66,23 +70,26 @@ def repeated_spans(docs: DataFrame, length: int = 100, hot_anchor: int = 2048) -
 
     Args:
         length: The shortest repeat, in bytes of UTF-8.
-        hot_anchor: From how many occurrences on an anchor is hot. No result depends on it.
+        hot_anchor: From how many segments on an anchor is hot; by default, a task's share of
+            them all. No result depends on it.
 
     Returns:
         For the documents with repeats: ``doc_id``, ``text_hash``, and the ``starts`` and
         exclusive ``ends`` of the maximal spans.
     """
-    if length < 1 or hot_anchor < 2:
-        raise ValueError("length must be at least 1 and hot_anchor at least 2")
+    if length < 1:
+        raise ValueError(f"length must be positive, not {length}")
     texts = (
         docs.select(doc_id(), text_hash(), text_bytes().alias("text"))
         .where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
         .withColumn("variant", F.hash("text_hash"))
     )
-    suspects = save(_shared_segments(texts, length, hot_anchor))
+    shared = save(_shared_segments(texts, length))
+    hot = _hot_anchors(shared, hot_anchor)
+    suspects = save(_merge_ranges(shared, "doc_id", "variant"))
     spans = (
         texts.join(lookup(suspects), ["doc_id", "variant"])
-        .mapInArrow(partial(_deal_segments, length), _SEGMENT)
+        .mapInArrow(partial(_deal_segments, length, hot), _SEGMENT)
         .repartition("route")
         .sortWithinPartitions("route", "doc_id", "text_hash", "start")
         .mapInArrow(partial(_sort_segments, length), _SPAN)
@@ -120,21 +127,36 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return staying.select(shortened.alias("doc")).select("doc.*")
 
 
-def _shared_segments(texts: DataFrame, length: int, hot_anchor: int) -> DataFrame:
-    """Per document, the ranges of segment numbers whose anchors occur more than once.
+def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
+    """The segments whose anchors occur ``n`` times and more than once, as ranges of their numbers.
 
-    A segment with a hot anchor is listed under the bitwise complement of its number. ``variant``
-    tells apart the texts of one id in half the room that ``text_hash`` would take.
+    ``variant`` tells apart the texts of one id, in half the room that ``text_hash`` would take.
     """
     anchors = texts.select("doc_id", "variant", "text").mapInArrow(
-        partial(_list_anchors, length, hot_anchor),
-        "anchor long, doc_id long, variant int, number int, weight int",
+        partial(_list_anchors, length),
+        "anchor long, doc_id long, variant int, start int, size int, weight int",
     )
-    occurrences = F.sum("weight").over(Window.partitionBy("anchor"))
-    listed = F.when(F.col("n") >= hot_anchor, F.bitwise_not("number")).otherwise(F.col("number"))
-    shared = anchors.withColumn("n", occurrences).where(F.col("n") > 1)
-    ranged = shared.withColumns({"start": listed, "end": listed + 1})
-    return _merge_ranges(ranged, "doc_id", "variant")
+    counted = anchors.withColumn("n", F.sum("weight").over(Window.partitionBy("anchor")))
+    end = (F.col("start") + F.col("size")).alias("end")
+    return counted.where("n > 1").select("doc_id", "variant", "start", end, "anchor", "n")
+
+
+def _hot_anchors(shared: DataFrame, least: int | None) -> PerWorker[np.ndarray]:
+    """A bit for each hot anchor in a table of fixed size. Sharing one just makes an anchor hot."""
+    spark = shared.sparkSession
+    if least is None:
+        [n_segments] = shared.agg(F.sum(F.col("end") - F.col("start"))).first()
+        least = int(np.clip((n_segments or 0) // shuffle_width(spark), *_HOT_RANGE))
+    flag = F.pmod("anchor", F.lit(_HOT_FLAGS)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), flag % 64))
+    words = shared.where(F.col("n") >= least).groupBy(F.shiftright(flag, 6)).agg(bits).toArrow()
+
+    def build() -> np.ndarray:
+        table = np.zeros(_HOT_FLAGS // 64, np.int64)
+        table[words[0].to_numpy()] = words[1].to_numpy()
+        return table
+
+    return PerWorker(spark, build)
 
 
 def _merge_ranges(rows: DataFrame, *keys: str) -> DataFrame:
@@ -173,7 +195,8 @@ def _segments(text: bytes, length: int) -> _Segments:
     anchor_length = max(int(length * _ANCHOR_SHARE), 1)
     parts = []
     for base in range(0, len(text) - length + 1, _WINDOWS_PER_CHUNK):
-        hashes = _substring_hashes(text[base : base + _WINDOWS_PER_CHUNK + length - 1], anchor_length)
+        chunk = text[base : base + _WINDOWS_PER_CHUNK + length - 1]
+        hashes = _substring_hashes(chunk, anchor_length)
         least, covered = hashes, 1
         while step := min(covered, length - anchor_length + 1 - covered):
             least = np.minimum(least[:-step], least[step:])
@@ -190,32 +213,37 @@ def _segments(text: bytes, length: int) -> _Segments:
     return _Segments(*map(np.concatenate, zip(*parts)))
 
 
-def _list_anchors(
-    length: int, hot_anchor: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for the first segment of each anchor in a batch, weighted for all that have it.
+
+    The others are known to be shared. Each run of them is one row, under a key that spreads them.
+    """
     for batch in filter(len, batches):
         found = [_segments(text, length) for text in batch["text"].to_pylist()]
         counts = np.array([len(segments.starts) for segments in found])
         _, anchors, recurs = map(np.concatenate, zip(*found))
-        weights = recurs.astype(np.int32) + 1
-        # An anchor that abounds here is hot. One row tells the other tasks; the rest are salted.
-        _, first, inverse, repeats = np.unique_all(anchors)
-        abounds = repeats[inverse] > _HOT_IN_BATCH
-        weights[abounds] = hot_anchor
-        abounds[first] = False
-        anchors[abounds] ^= np.flatnonzero(abounds)
+        rows = np.repeat(np.arange(len(batch)), counts)
+        numbers = ranges(np.zeros_like(counts), counts)
+        _, firsts, inverse, _ = np.unique_all(anchors)
+        weights = np.zeros(len(anchors), np.int32)
+        weights[firsts] = np.bincount(inverse, 1 + recurs)
+        begins = np.flatnonzero((weights > 0) | np.roll(weights > 0, 1) | (numbers == 0))
+        owners, is_first = batch.drop_columns("text").take(rows[begins]), weights[begins] > 0
         yield pa.record_batch(
             {
-                "anchor": anchors,
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
-                "variant": np.repeat(batch["variant"].to_numpy(), counts),
-                "number": ranges(np.zeros_like(counts), counts).astype(np.int32),
-                "weight": weights,
+                "anchor": anchors[begins] ^ np.where(is_first, 0, begins),
+                "doc_id": owners["doc_id"],
+                "variant": owners["variant"],
+                "start": numbers[begins].astype(np.int32),
+                "size": np.diff(begins, append=len(anchors)).astype(np.int32),
+                "weight": np.where(is_first, weights[begins], 2),
             }
         )
 
 
-def _deal_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_segments(
+    length: int, hot: PerWorker[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The bytes of the suspect segments, each under the key that decides where it is sorted."""
     for batch in filter(len, batches):
         columns, data = [], []
@@ -223,12 +251,12 @@ def _deal_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for row, (text, firsts, lasts) in enumerate(listed):
             starts, anchors, _ = _segments(text, length)
             ends = np.append(starts[1:] + length - 1, len(text))
-            marked = ranges(firsts, lasts - firsts)
-            chosen = np.maximum(marked, ~marked)
+            chosen = ranges(firsts, lasts - firsts)
             starts, ends = starts[chosen], ends[chosen]
-            columns.append((np.full(len(chosen), row), anchors[chosen], starts, ends, marked < 0))
+            columns.append((np.full(len(chosen), row), anchors[chosen], starts, ends))
             data += [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        rows, anchors, starts, ends, is_hot = map(np.concatenate, zip(*columns))
+        rows, anchors, starts, ends = map(np.concatenate, zip(*columns))
+        is_hot = (hot.get()[anchors % _HOT_FLAGS // 64] >> (anchors % 64) & 1).astype(bool)
         segments = pa.record_batch(
             {
                 "route": anchors,
@@ -240,8 +268,8 @@ def _deal_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             }
         )
         yield segments.filter(~is_hot)
-        for hot in _slices(segments.filter(is_hot)):
-            yield from _split_into_windows(hot, length)
+        for part in _slices(segments.filter(is_hot)):
+            yield from _split_into_windows(part, length)
 
 
 def _split_into_windows(segments: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
@@ -261,17 +289,23 @@ def _split_into_windows(segments: pa.RecordBatch, length: int) -> Iterator[pa.Re
 
 
 def _sort_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeats among segments that come by route, the earliest first, a slice at a time."""
-    carried = []
+    """The repeats among segments that come by route, the earliest first, a slice at a time.
+
+    A slice's last route may go on, so its segments with a first window are sorted again later.
+    """
+    waiting, enough = [], 0
     for part in chain.from_iterable(map(_slices, batches)):
         yield part.filter(part["data"].is_null()).drop_columns(["route", "data"])
-        segments = pa.concat_batches([*carried, part.filter(part["data"].is_valid())])
-        if len(segments):
-            windows = _Windows(segments, length)
+        waiting.append(part.filter(part["data"].is_valid()))
+        if sum(map(len, waiting)) > enough:
+            windows = _Windows(segments := pa.concat_batches(waiting), length)
             yield windows.repeated_spans()
             routes = segments["route"].to_numpy()
             has_first = np.logical_or.reduceat(windows.is_first, windows.bounds[:-1])
-            carried = [segments.filter(has_first & (routes == routes[-1]))]
+            waiting = [segments.filter(has_first & (routes == routes[-1]))]
+            enough = 2 * len(waiting[0])
+    if enough and len(waiting) > 1:
+        yield _Windows(pa.concat_batches(waiting), length).repeated_spans()
 
 
 def _slices(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
