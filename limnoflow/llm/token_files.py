@@ -19,6 +19,7 @@ only the attempts that succeeded. Lost executors can leave stray files, but not
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -104,6 +105,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 
 def _encoder(tokenizer: Tokenizer, by_word: bool) -> Encoder:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
 

@@ -55,6 +55,12 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none may be null."""
+        ids = self._encode(texts)
+        # Arrow would hold on to the room of the hash table, which doubles a worker's memory.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = _split_words(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
