@@ -43,10 +43,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every later occurrence of 100 bytes, and drop the documents that this empties."""
-    shortened = drop_repeats(sized(docs), length=100)
-    if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    size_column = "n_chars" if "n_chars" in docs.columns else None
+    return drop_repeats(sized(docs), length=100, size_column=size_column)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,17 +113,21 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return found.select("doc", spans.alias("spans"), left.alias("left"))
 
 
-def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 100, size_column: str | None = None) -> DataFrame:
     """The documents, with all their columns, after :func:`repeated_spans` are cut from ``text``.
 
     A character that a cut goes through is removed whole. A document that loses all but white
     space is dropped; one that loses nothing stays as it is, even if its text is null or empty.
+    A ``size_column`` is set to the number of characters left in the texts that were cut.
     """
     touched = F.when(F.isnotnull("starts"), text_bytes("doc.text"))
     left = row_udf(_text_outside, "string")(touched, "starts", "ends")
     cut = with_findings(docs, repeated_spans(docs, length)).select("doc", left.alias("left"))
     staying = cut.where(F.isnull("left") | F.col("left").rlike(r"\S"))
     shortened = F.col("doc").withField("text", F.coalesce("left", "doc.text"))
+    if size_column:
+        size = F.length("left").cast(docs.schema[size_column].dataType)
+        shortened = shortened.withField(size_column, F.coalesce(size, F.col("doc")[size_column]))
     return staying.select(shortened.alias("doc")).select("doc.*")
 
 
