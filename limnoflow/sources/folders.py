@@ -12,6 +12,13 @@ from contextvars import ContextVar, copy_context
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options that matter on local disks alone, where Hadoop would put a hidden checksum file
+# beside each of the many small files.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _choosing_root = threading.Lock()
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
@@ -102,7 +109,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them from there."""
-    rows.write.parquet(path)
+    rows.write.options(**NO_SIDE_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

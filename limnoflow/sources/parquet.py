@@ -18,18 +18,12 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 from limnoflow.functions.dates import utc_date
 from limnoflow.session import default_option
 from limnoflow.sizes import estimated_bytes
+from limnoflow.sources.folders import NO_SIDE_FILES
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTES_PER_WRITER = (8 << 20, 64 << 20)
 _MODEL_FOLDER = re.compile(r".*?/(model_id=[^/]*)(?=/)")
 
-# Writer options that matter on local disks alone, where Hadoop would put a hidden checksum file
-# beside each of the many small files.
-NO_SIDE_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -72,7 +66,7 @@ def read_conformed(
     declared = read_folder(spark, path, schema, **options)
     samples: dict[str, str] = {}
     places = defaultdict(set)
-    for url in _input_files(declared):
+    for url in (urls := _input_files(declared)):
         names = dict(unquote(unquote(part)).split("=", 1) for part in url.split("/") if "=" in part)
         if all(names[name] in values for name, values in (wanted or {}).items() if name in names):
             place, writer = found.group(0, 1) if (found := _MODEL_FOLDER.match(url)) else (url, url)
@@ -80,7 +74,8 @@ def read_conformed(
             places[writer].add(_as_path(place))
 
     paths_by_types = defaultdict(list)
-    for writers, stored in _stored_types(spark, samples):
+    whole = path if len(samples) == len(urls) else None
+    for writers, stored in _stored_types(spark, samples, whole):
         actual = tuple(StructField(c.name, stored.get(c.name, c.dataType)) for c in schema)
         paths_by_types[actual] += [place for writer in writers for place in places[writer]]
 
@@ -141,15 +136,18 @@ def _as_path(url: str) -> str:
 
 
 def _stored_types(
-    spark: SparkSession, samples: Mapping[str, str]
+    spark: SparkSession, samples: Mapping[str, str], whole: str | None = None
 ) -> Iterator[tuple[list[str], dict[str, DataType]]]:
-    """Split named files into groups whose column types agree, by halving those that do not."""
+    """Split named files into groups whose column types agree, by halving those that do not.
+
+    If they are all the files under one path, naming it as ``whole`` spares Spark looking up each.
+    """
     if not samples:
         return
     # A damaged file is reported by the scan, if the scan turns out to need it.
     reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True)
     try:
-        stored = reader.parquet(*samples.values()).schema
+        stored = reader.load(whole or list(samples.values()), "parquet").schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

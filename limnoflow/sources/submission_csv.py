@@ -11,8 +11,8 @@ from limnoflow.functions.text import NULL_TEXT, percent_decoded
 from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
-from limnoflow.sources.folders import OwnFolder
-from limnoflow.sources.parquet import NO_SIDE_FILES, on_all_cores
+from limnoflow.sources.folders import NO_SIDE_FILES, OwnFolder
+from limnoflow.sources.parquet import on_all_cores
 
 ROWS_PER_PART = 250_000
 
