@@ -11,7 +11,7 @@ from limnoflow.llm.tables import lookup, save
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each ``doc_id`` can reach, as ``component_id``, unless that is itself.
 
-    ``links`` has the two ends of each link as its only columns. In every round a node's parent is
+    ``links`` has the two ends of each link as its only columns. In every pass a node's parent is
     its smallest neighbour. Its link to that parent moves up to the grandparent, and its other
     links move to the parents of their two ends (Liu and Tarjan 2019). Paths thus shrink by half,
     links never multiply, and a hub's links are aggregated but never gathered.

@@ -86,15 +86,20 @@ def shared_regions(labelled: DataFrame) -> DataFrame:
 def closest_candidates(members: DataFrame, forest: Forest) -> DataFrame:
     """Each document with the candidates that share the longest prefixes with it over all trees.
 
+    In a crowd it also meets the centre, or small cliques of closer copies would stay apart.
+
     Returns:
-        Distinct pairs ``one`` and ``other``: at most ``forest.partners`` per document.
+        Distinct pairs ``one`` and ``other``: ``forest.partners`` and a centre per document at most.
     """
-    offers = _neighbours(members, forest.leaf_size).union(_centres(members, forest.leaf_size))
-    closeness = offers.where("doc_id != partner").groupBy("doc_id", "partner").sum("depth")
-    closest_first = Window.partitionBy("doc_id").orderBy(F.desc("sum(depth)"), "partner")
-    chosen = closeness.withColumn("place", F.row_number().over(closest_first))
+    neighbours = _neighbours(members, forest.leaf_size).withColumn("is_centre", F.lit(False))
+    centres = _centres(members, forest.leaf_size).withColumn("is_centre", F.lit(True))
+    offers = neighbours.union(centres).where("doc_id != partner").repartition("doc_id")
+    closeness = offers.groupBy("doc_id", "is_centre", "partner").sum("depth")
+    order = Window.partitionBy("doc_id", "is_centre").orderBy(F.desc("sum(depth)"), "partner")
+    ranked = closeness.withColumn("place", F.row_number().over(order))
+    places = F.when(F.col("is_centre"), 1).otherwise(forest.partners)
     ends = F.least("doc_id", "partner").alias("one"), F.greatest("doc_id", "partner").alias("other")
-    return chosen.where(F.col("place") <= forest.partners).select(*ends).distinct()
+    return ranked.where(F.col("place") <= places).select(*ends).distinct()
 
 
 def _common_depth(tail: Column, other: Column) -> Column:

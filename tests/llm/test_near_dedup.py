@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 
-from limnoflow.llm import queries
+from limnoflow.llm import near_dedup, queries
 from limnoflow.llm.components import connected_components
 from limnoflow.llm.lsh_forest import Forest, Labeller, closest_candidates
 from limnoflow.llm.near_dedup import near_duplicates
@@ -75,6 +75,20 @@ def test_crowds_chains_and_odd_rows(cramped_spark):
     assert ordered(found.drop("text_hash").collect()) == brute_force(rows, 5)
 
 
+def test_a_crowd_of_small_cliques_is_connected_with_linear_work(spark, monkeypatch):
+    variants = [f"{prose(3, 200)} variant{n} {prose(n, 8)}" for n in range(150)]
+    texts = [prose(3, 200), *(f"{text} copy{n}" for text in variants for n in range(4))]
+    confirm, n_compared = near_dedup._confirm, []
+
+    def counting(candidates, *arguments):
+        n_compared.append(candidates.count())
+        return confirm(candidates, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    assert near_duplicates(documents(spark, numbered(texts))).where("kept").count() == 1
+    assert sum(n_compared) <= 3 * len(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
