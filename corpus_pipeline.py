@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from limnoflow.llm.exact_dedup import drop_exact_duplicates
 from limnoflow.llm.language_id import keep_identified, train_language_model

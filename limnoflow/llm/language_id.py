@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,12 +106,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, of whose text ``min_share`` is in learned languages."""
-    shares = language_of(docs.sparkSession, model)["languages"]["share"]
-    measured = docs.select(F.struct("*").alias("doc"), shares.alias("shares"))
-    known = F.aggregate("shares", F.lit(0.0), lambda total, share: total + share)
-    return measured.where((F.size("shares") > 0) & (known >= min_share)).select("doc.*")
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_share: float = 0.5,
+    wanted: Collection[str] | None = None,
+) -> DataFrame:
+    """The rows, with all their columns, of whose text ``min_share`` is in ``wanted`` languages.
+
+    By default every learned language is wanted. A text without any of them never stays.
+    """
+    found = language_of(docs.sparkSession, model)["languages"]
+    names = list(model.languages if wanted is None else wanted)
+    shares = F.filter("found", lambda part: part.lang.isin(names)).share
+    total = F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
+    measured = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return measured.where((F.size(shares) > 0) & (total >= min_share)).select("doc.*")
 
 
 def _ngram_buckets(text: str) -> np.ndarray:

@@ -63,6 +63,7 @@ def test_odd_rows(spark, model):
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert ordered(row[:2] for row in kept.collect()) == ordered(identified)
+    assert [row.doc_id for row in keep_identified(docs, model, wanted=["bb"]).collect()] == [6, 6]
 
 
 def test_ties_go_to_the_first_name_and_the_model_is_bounded(spark):
