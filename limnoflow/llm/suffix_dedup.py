@@ -34,6 +34,7 @@ from limnoflow.llm.tasks import (
     eight_bytes_at,
     flat_bytes,
     list_views,
+    map_batches,
     row_udf,
     scramble,
     text_bytes,
@@ -87,13 +88,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, hot_anchor: int | None =
     shared = save(_shared_segments(texts, length))
     hot = _hot_anchors(shared, hot_anchor)
     suspects = save(_merge_ranges(shared, "doc_id", "variant"))
-    spans = (
-        texts.join(lookup(suspects), ["doc_id", "variant"])
-        .mapInArrow(partial(_deal_segments, length, hot), _SEGMENT)
-        .repartition("route")
-        .sortWithinPartitions("route", "doc_id", "text_hash", "start")
-        .mapInArrow(partial(_sort_segments, length), _SPAN)
-    )
+    deal = partial(_deal_segments, length, hot)
+    segments = map_batches(texts.join(lookup(suspects), ["doc_id", "variant"]), deal, _SEGMENT)
+    order = ["route", "doc_id", "text_hash", "start"]
+    dealt = segments.repartition("route").sortWithinPartitions(order)
+    spans = map_batches(dealt, partial(_sort_segments, length), _SPAN)
     return save(_merge_ranges(spans, "doc_id", "text_hash"))
 
 
@@ -136,7 +135,8 @@ def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
 
     ``variant`` tells apart the texts of one id, in half the room that ``text_hash`` would take.
     """
-    anchors = texts.select("doc_id", "variant", "text").mapInArrow(
+    anchors = map_batches(
+        texts.select("doc_id", "variant", "text"),
         partial(_list_anchors, length),
         "anchor long, doc_id long, variant int, start int, size int, weight int",
     )

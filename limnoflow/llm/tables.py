@@ -23,7 +23,7 @@ def sized(texts: DataFrame) -> DataFrame:
     """Suit shuffles and Arrow batches to a table of long texts, unless the caller has chosen."""
     conf = texts.sparkSession.conf
     if conf.get(_ARROW_BATCH_BYTES, None) is None:
-        conf.set(_ARROW_BATCH_BYTES, 8 << 20)
+        conf.set(_ARROW_BATCH_BYTES, 4 << 20)
     return make_room_for(texts)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, TypeVar
 
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 4096
 _BYTES_PER_BATCH = 4 << 20
@@ -50,6 +53,7 @@ def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[...,
     """
 
     def call(*columns: pa.Array) -> pa.Array:
+        release_memory()
         return function(*columns)
 
     return F.arrow_udf(call, returns).asNondeterministic()
@@ -65,18 +69,40 @@ def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return batch_udf(each, returns)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """``mapInArrow``, giving back the memory of each batch before the next."""
+
+    def one_by_one(batches: Batches) -> Batches:
+        for batch in batches:
+            release_memory()
+            yield batch
+
+    return rows.mapInArrow(lambda batches: function(one_by_one(batches)), returns)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
     """Stream each partition through ``function`` as tuples, in Arrow batches of bounded size."""
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         results = function(row for batch in batches for row in _rows(batch.columns))
         for block in blocks(results, _row_bytes, _BYTES_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*block)], schema=schema)
 
-    return rows.mapInArrow(run, returns)
+    return map_batches(rows, run, returns)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker serves one operator after another. Left alone, Arrow and the C library would each keep
+    the most that any of them ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def blocks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:

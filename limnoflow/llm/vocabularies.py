@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from limnoflow.llm.tasks import flat_bytes
+from limnoflow.llm.tasks import flat_bytes, release_memory
 
 # The published pattern by which the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,8 +56,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none may be null."""
         ids = self._encode(texts)
-        # Arrow would hold on to the room of the hash table, which doubles a worker's memory.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return ids
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,7 +73,7 @@ class WordCache:
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
 
-def rank_tokenizer(ranks: dict[bytes, int], capacity: int = 500_000) -> WordCache:
+def rank_tokenizer(ranks: dict[bytes, int], capacity: int = 250_000) -> WordCache:
     """The tiktoken library's encoder for these ranks, behind a word cache."""
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
