@@ -155,3 +155,29 @@ def test_scores_are_stored_by_variable_and_model(run):
     for variable, score in {THERMOCLINE: 1 - 0.5, MIXED: 0.25**2}.items():
         [(stored,)] = read("score", f"scores/variable={variable}/model_id=ourGOTM")
         assert stored == pytest.approx(score)
+
+
+def test_the_stored_correction_of_two_pairs_is_their_mean_error(run):
+    buoys = buoy_rows({("alder", 2): {0: 21, 5: 13}})
+    read = run("temperature_bias_fit", profile({0: 20, 5: 10}), buoy_readings=buoys)
+    assert read("site_id n_train intercept slope", "corrections") == [("alder", 2, 2, 1)]
+
+
+def test_the_stored_gap_is_the_step_down_to_the_bottom(run):
+    read = run("impute_bottom_temperature", profile({0: 20, 2: 16, 5: 10}))
+    assert read("site_id n_train step coupling", "gaps") == [("alder", 1, -6, 1)]
+
+
+def test_the_stored_margins_of_an_ensemble_that_hit_the_mark_are_zero(run):
+    members = [ledger_row(parameter=str(n), prediction=n) for n in (-1, 0, 1)]
+    buoys = buoy_rows({("alder", 2): UNIFORM})
+    read = run("stability_intervals", published_forecasts=members, buoy_readings=buoys)
+    levels = [("ourGOTM", "alder"), ("ourGOTM", None), (None, None)]
+    expected = [(*level, 1, 0, 0) for level in levels]
+    assert read("model_id site_id n_train lower upper", "margins") == expected
+
+
+def test_the_stored_baseline_gives_even_odds_where_like_days_ended_differently(run):
+    days = {("a", -3): SUMMER, ("a", 0): UNIFORM, ("b", -3): SUMMER, ("b", 0): SUMMER}
+    read = run("mixing_baseline_model", buoy_readings=buoy_rows(days))
+    assert read("n_train intercept slope", "baseline") == [pytest.approx((2, 0, 0), abs=1e-9)]
