@@ -18,8 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_LISTS = pa.list_(pa.int32())
 
-# Whether a byte can begin a white-space character in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Whether a byte can begin a white-space character in UTF-8, or the name of a special token.
+_NO_CUT_BEFORE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 _WORDS_PER_CALL = 8192
 
 WordEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -86,7 +86,9 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~_MAY_BEGIN_SPACE[data[gaps + 1]]]] = True
+    is_cut[gaps[~_NO_CUT_BEFORE[data[gaps + 1]]]] = True
+    # The byte after a text's last one belongs to the next text, and says nothing about a cut.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

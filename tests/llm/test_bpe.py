@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from limnoflow.llm import queries
@@ -32,6 +32,7 @@ def encoders(request):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(TRICKY, st.text(st.characters(exclude_categories=["Cs", "Cn"])))))
+@example(texts=["ends in\n\n", "0", "", " ", "a"])
 def test_ids_equal_the_librarys(encoders, texts):
     ours, theirs = encoders
     found = ours.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
