@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
@@ -36,12 +36,14 @@ from tokenizers import Tokenizer
 
 from limnoflow.llm.tables import doc_id
 from limnoflow.llm.tasks import PerWorker, whole_text
-from limnoflow.llm.vocabularies import ID_LISTS, WordCache
+from limnoflow.llm.vocabularies import ID_LISTS, WordCache, WordEncoder
 from limnoflow.sources.folders import Folder
 
 _SHARD = "position int, shard string, n_documents long, n_tokens long, width int"
 _MANIFEST = f"{_SHARD}, base long"
 _DOCS = pa.schema([("doc_id", pa.int64())])
+_DIVIDER = " ~"
+_WORDS_PER_TEXT = 64
 _PROBE = "It's 10 o'clock,  New York.\n\nA naïve line \n ends."
 
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -114,10 +116,29 @@ def _encoder(tokenizer: Tokenizer, by_word: bool) -> Encoder:
         return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if by_word:
-        return WordCache(encode).encode
+        return WordCache(partial(_encode_in_bulk, encode)).encode
     return lambda texts: pa.array([encode([text])[0] for text in texts.to_pylist()], ID_LISTS)
 
 
+def _encode_in_bulk(encode: WordEncoder, words: list[str]) -> list[Sequence[int]]:
+    """Encode many words as one text with dividers, since the library is slow to start a text.
+
+    Only words that follow white space and end in something else are bound to come out the same.
+    """
+    [divider] = encode([_DIVIDER])
+    plain = [w for w in words if w[0] in " \n" and not w[-1].isspace() and _DIVIDER[-1] not in w]
+    starts = range(0, len(plain), _WORDS_PER_TEXT)
+    texts = [_DIVIDER.join([*plain[start : start + _WORDS_PER_TEXT], ""]) for start in starts]
+    ids = list(chain.from_iterable(encode(texts)))
+    ends = np.flatnonzero(np.isin(ids, divider)).tolist()
+    if len(divider) != 1 or len(ends) != len(plain):
+        return encode(words)
+    found = {word: ids[start + 1 : end] for word, start, end in zip(plain, [-1, *ends], ends)}
+    others = [word for word in words if word not in found]
+    found.update(zip(others, encode(others)))
+    return [found[word] for word in words]
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     if "://" in folder and not folder.startswith("file:"):
         return fs.FileSystem.from_uri(folder)
