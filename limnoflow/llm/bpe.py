@@ -10,16 +10,16 @@ alone (Berglund and van der Merwe 2023), so a match of any length is encoded in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from os.path import commonprefix
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from limnoflow.llm.tasks import PerWorker, batch_udf, flat_bytes, whole_text
-from limnoflow.llm.vocabularies import SPLIT_PATTERN, WordCache, read_ranks
+from limnoflow.llm.vocabularies import WordCache, read_ranks, spelled_out_split_pattern
 
 _NO_MERGE = 1 << 62
 _IDS_PER_CHUNK = 1 << 16
@@ -37,7 +37,7 @@ class Transducer:
         self._ranks = ranks
         self._max_transitions = max_transitions
         self._token_prefixes = {token[: i + 1] for token in ranks for i in range(len(token))}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(spelled_out_split_pattern()).findall
         self._moves: list[dict[bytes, tuple[bytes, tuple[int, ...]]]] = [{} for _ in range(256)]
         self._n_transitions = 0
         self._endings: dict[bytes, tuple[int, ...]] = {}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,7 @@ ID_LISTS = pa.list_(pa.int32())
 # Whether a byte can begin a white-space character in UTF-8, or the name of a special token.
 _NO_CUT_BEFORE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 _WORDS_PER_CALL = 8192
+_CLASS_NAME = r"\\p\{.\}|\\s"
 
 WordEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
 
@@ -39,6 +42,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def spelled_out_split_pattern() -> str:
+    """The split pattern for :mod:`re`, with its classes listed as the tiktoken library knows them.
+
+    Each regular expression engine follows its own release of Unicode. With the classes left as
+    names, a recently added letter would get other ids here than in the library.
+    """
+    bracketed = re.sub(
+        rf"(\[.*?\])|{_CLASS_NAME}",
+        lambda found: found[1] or f"[{found[0]}]",
+        SPLIT_PATTERN.replace(r"\S", r"[^\s]"),
+    )
+    return re.sub(_CLASS_NAME, lambda name: _class_ranges(name[0]), bracketed)
+
+
 class WordCache:
     """Tokenises batches of texts, asking the tokenizer only about words that it has not met.
 
@@ -81,6 +98,17 @@ def rank_tokenizer(ranks: dict[bytes, int], capacity: int = 250_000) -> WordCach
     return WordCache(lambda words: list(map(encoding.encode_ordinary, words)), capacity)
 
 
+@cache
+def _class_ranges(name: str) -> str:
+    """A class's code points as ranges: what is left of them all when only its matches are kept."""
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=name, mergeable_ranks=ranks, special_tokens={})
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    members = np.array(list(map(ord, bytes(probe.encode_ordinary(everything)).decode())))
+    runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the index of each text's first word and past the last."""
     data, bounds = flat_bytes(texts)

@@ -31,7 +31,7 @@ def encoders(request):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.one_of(TRICKY, st.text(st.characters(exclude_categories=["Cs", "Cn"])))))
+@given(st.lists(st.one_of(TRICKY, st.text(st.characters(exclude_categories=["Cs"])))))
 @example(texts=["ends in\n\n", "0", "", " ", "a"])
 def test_ids_equal_the_librarys(encoders, texts):
     ours, theirs = encoders
@@ -47,6 +47,16 @@ def test_any_ranks_give_the_librarys_ids(tokens, text):
     assert Transducer(ranks).encode(text) == library(ranks).encode_ordinary(text)
 
 
+def test_every_character_is_split_as_the_library_splits_it():
+    # Any byte merges with a following "a", "0" or "!", but only within one match of the pattern.
+    vocabulary = [bytes([byte, *last]) for last in (b"", b"a", b"0", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    for joint in ("a\n", "0\n", "!\n"):
+        text = joint.join(characters)
+        assert np.array_equal(Transducer(ranks).encode(text), library(ranks).encode_ordinary(text))
+
+
 def test_lookahead_stays_bounded_in_an_endless_word(ranks_file):
     transducer, state, longest = Transducer(read_ranks(ranks_file)), b"", 0
     for byte in b"internationalisation" * 200 + b"a" * 2000:
