@@ -51,8 +51,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes that say what an element has or is about, rather than what it is.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*+")
+# Classes that say what an element has, allows or is about, rather than what it is.
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*+|comments[-_](?:open|closed|(?:en|dis)abled))"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -66,6 +68,7 @@ class Element:
         suspect: It is named like furniture, but might wrap the whole page.
         article: The element above it that the page marks as an article.
         container: The nearest element above it that lays out several lines, or the article.
+        frames: A menu or sidebar element lies below it.
     """
 
     tag: str
@@ -80,7 +83,9 @@ class Element:
     container: Element | None = None
     n_lines: int = 0
     n_chars: int = 0
-    has_title: bool = False
+    n_titles: int = 0
+    n_articles: int = 0
+    frames: bool = False
 
 
 @dataclass(slots=True)
@@ -156,7 +161,7 @@ class _Page:
         element.article = element if tag == "article" else None
         if attributes and not (self._open["pre"] or self._open["code"]):
             _read_attributes(element, attributes)
-        element.has_title = tag == "h1" or element.main
+        element.n_titles = int(tag == "h1" or element.main)
         self._current = element
         self._elements.append(element)
         self._open[tag] += 1
@@ -175,9 +180,7 @@ class _Page:
         self._end_line()
         root, *below = self._elements
         for element in reversed(below):
-            element.parent.n_lines += element.n_lines
-            element.parent.n_chars += element.n_chars
-            element.parent.has_title |= element.has_title
+            _add_to_parent(element)
         for element in below:
             _inherit(element, root)
         return self._lines
@@ -224,10 +227,29 @@ def _read_attributes(element: Element, source: str) -> None:
         element.article = element
 
 
+def _add_to_parent(element: Element) -> None:
+    """Pass on what an element holds, once that of all its children is known."""
+    parent = element.parent
+    parent.n_lines += element.n_lines
+    parent.n_chars += element.n_chars
+    parent.n_titles += element.n_titles
+    parent.n_articles += element.n_articles + bool(element.article)
+    parent.frames |= element.frames or element.tag in ("aside", "nav")
+
+
+def _wraps_page(element: Element, root: Element) -> bool:
+    """Whether an element holds the article, whatever its tag and names suggest."""
+    if element.n_lines < 2 or 2 * element.n_chars <= root.n_chars:
+        return False
+    if element.n_titles:
+        return element.tag != "header" or element.n_titles == root.n_titles
+    return element.frames and (element.tag == "form" or element.n_articles == root.n_articles == 1)
+
+
 def _inherit(element: Element, root: Element) -> None:
     """Settle an element's part in the page, once that of its parent is known."""
     parent = element.parent
-    wraps_page = element.has_title and element.n_lines > 1 and 2 * element.n_chars > root.n_chars
+    wraps_page = _wraps_page(element, root)
     # By the HTML standard, an article inside another one is a comment on it.
     is_comment = bool(element.article and parent.article)
     is_suspect = element.suspect or is_comment or (element.header and parent is root)

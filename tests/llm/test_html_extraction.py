@@ -13,7 +13,7 @@ from limnoflow.llm.html_extraction import extract_main_text, main_text
 from tests.llm.corpus import ordered, prose
 
 BLOCKS = ["The title", prose(1, 40), "No.", prose(2, 60), "End."]
-TITLE = f"<h1>{BLOCKS[0]}</h1>"
+TITLE, SUBTITLE = f"<h1>{BLOCKS[0]}</h1>", f"<h2>{BLOCKS[0]}</h2>"
 FIRST, SECOND = ("".join(f"<p>{text}</p>" for text in half) for half in (BLOCKS[1:3], BLOCKS[3:]))
 BODY = FIRST + SECOND
 NOISE = f"<p>{prose(3, 30)}</p><p>{prose(4, 30)}</p>"
@@ -52,6 +52,20 @@ LAYOUTS = {
     ),
     "flat": f"<p>Welcome{LINKS}{TITLE}{BODY}{LINKS}<p>Legal",
     "wrapped in a form": f"<form>{LINKS}<div>{TITLE}{BODY}<button>Send</button></div></form>",
+    "form around a page without a title": (
+        f"<form><nav>{LINKS}</nav><div>{SUBTITLE}{BODY}</div><footer>{NOISE}</footer></form>"
+    ),
+    "wrapper named for its sidebar": (
+        f"<div class=content-sidebar-wrap><article>{SUBTITLE}{BODY}</article>"
+        f"<aside>{NOISE}</aside></div>"
+    ),
+    "article open to comments": (
+        f"<article class='post comments-open'>{TITLE}{BODY}</article>"
+        f"<div id=comments>{NOISE * 9}</div>"
+    ),
+    "one long comment as the only article": (
+        f"<div>{TITLE}{BODY}</div><div id=comments><article>{NOISE * 9}</article></div>"
+    ),
     "teasers as articles": f"<div>{TITLE}{BODY}</div><div><article><p>Read next</article></div>",
     "hidden parts": (
         f"<title>t</title><article>{TITLE}<!-- <p>old</p> -->{FIRST}<p hidden>x</p>"
@@ -67,6 +81,16 @@ def test_only_the_article_is_kept_and_all_of_it(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_long_site_header_does_not_oust_a_short_article():
+    page = f"<header><h1>Site</h1>{NOISE}</header><div>{TITLE}<p>Closed today.</p></div>"
+    assert main_text(page) == "The title\nClosed today."
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    page = f"<div class=sidebar><nav>{LINKS}</nav>{NOISE * 3}</div><form>{NOISE}</form><article>"
+    assert main_text(page) == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         "<article><p title='a > b'> 1 < 2 &amp;&amp;\n\t<b>un</b><i>broken</i>&nbsp;&#x41;&eacute;"
