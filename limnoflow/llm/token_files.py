@@ -50,7 +50,12 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    by_word: bool = False,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Encode every whole text, append ``end_id``, and write the ids in ascending ``doc_id``.
 
@@ -63,6 +68,8 @@ def write_token_files(
         tokenizer_file: A JSON file of the tokenizers library. No special tokens are added.
         by_word: Encode each distinct word once, which is several times faster. Only for
             tokenizers that never look across white space; most others are noticed and refused.
+        specials_as_text: Encode the name of a special token like any other text. Set this if
+            ``end_id`` is one, or a document that quotes it would seem to end there.
 
     Returns:
         The manifest.
@@ -78,8 +85,13 @@ def write_token_files(
     if by_word and _encoder(tokenizer, True)(probe) != _encoder(tokenizer, False)(probe):
         raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    encoder = PerWorker(spark, lambda: _encoder(Tokenizer.from_str(definition), by_word))
 
+    def build_encoder() -> Encoder:
+        own = Tokenizer.from_str(definition)
+        own.encode_special_tokens = specials_as_text
+        return _encoder(own, by_word)
+
+    encoder = PerWorker(spark, build_encoder)
     order = ["doc_id", F.xxhash64("text")]
     shards = sorted(
         docs.select(doc_id(), whole_text().alias("text"))

@@ -3,21 +3,32 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from limnoflow.llm import queries
-from limnoflow.llm.token_files import read_token_files, write_token_files
+from limnoflow.llm.token_files import _encoder, read_token_files, write_token_files
 from limnoflow.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, ordered, prose
 
+SCRAPS = [*" \n\t\r\x1c\x85\xa0\u0301\u2028~'sΣİ0.<", " the", " ~", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = st.lists(st.sampled_from(SCRAPS) | st.characters(exclude_categories=["Cs"])).map("".join)
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return vocabulary_file("word_bpe_49k.json")
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer_file):
+    return [_encoder(Tokenizer.from_file(tokenizer_file), by_word) for by_word in (True, False)]
+
+
 def laid_out(rows, tokenizer_file, end_id):
     tokenizer, start = Tokenizer.from_file(tokenizer_file), 0
     for doc_id, text in rows:
@@ -58,6 +69,21 @@ def test_odd_rows_in_several_shards(spark, tmp_path, tokenizer_file, end_id, wid
     assert np.concatenate(starts).tolist() == [row[1] for row in expected]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TRICKY))
+def test_words_give_the_ids_of_whole_texts(encoders, texts):
+    by_word, whole = (encode(pa.array(texts, pa.string())).to_pylist() for encode in encoders)
+    assert by_word == whole
+
+
+@pytest.mark.parametrize("as_text, n_ends", [(False, 2), (True, 1)])
+def test_a_text_that_quotes_the_end_token(spark, tmp_path, tokenizer_file, as_text, n_ends):
+    end_id = Tokenizer.from_file(tokenizer_file).token_to_id("<|endoftext|>")
+    docs = documents(spark, [(1, "Texts end in <|endoftext|> here.")])
+    write_token_files(docs, str(tmp_path), tokenizer_file, end_id, True, specials_as_text=as_text)
+    assert read_token_files(spark, str(tmp_path)).first().ids.count(end_id) == n_ends
+
+
 def test_an_empty_corpus_is_stored_and_never_overwritten(spark, tmp_path, tokenizer_file):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file, 1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
