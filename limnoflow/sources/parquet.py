@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
@@ -64,25 +64,11 @@ def read_conformed(
         url_column: A further column to hold the URL of each row's file.
     """
     declared = read_folder(spark, path, schema, **options)
-    samples: dict[str, str] = {}
-    places = defaultdict(set)
-    for url in (urls := _input_files(declared)):
-        names = dict(unquote(unquote(part)).split("=", 1) for part in url.split("/") if "=" in part)
-        if all(names[name] in values for name, values in (wanted or {}).items() if name in names):
-            place, writer = found.group(0, 1) if (found := _MODEL_FOLDER.match(url)) else (url, url)
-            samples[writer] = _as_path(url)
-            places[writer].add(_as_path(place))
-
-    paths_by_types = defaultdict(list)
-    whole = path if len(samples) == len(urls) else None
-    for writers, stored in _stored_types(spark, samples, whole):
-        actual = tuple(StructField(c.name, stored.get(c.name, c.dataType)) for c in schema)
-        paths_by_types[actual] += [place for writer in writers for place in places[writer]]
+    paths_by_types = _paths_by_types(declared, path, schema, wanted)
 
     def conformed(actual: Sequence[StructField], rows: DataFrame) -> DataFrame:
-        columns = [_cast(column, schema[column.name].dataType) for column in actual]
         source = [F.col("_metadata.file_path").alias(url_column)] if url_column else []
-        return rows.select(*columns, *source)
+        return rows.select(*conformed_columns(actual, schema), *source)
 
     if paths_by_types.keys() <= {tuple(schema)}:
         return conformed(schema, declared) if url_column else declared
@@ -97,6 +83,17 @@ def read_conformed(
     return reduce(DataFrame.union, parts)
 
 
+def common_stored_schema(spark: SparkSession, path: str, schema: StructType) -> StructType:
+    """``schema`` with the types that the files under ``path`` use, provided that they agree."""
+    kinds = list(_paths_by_types(read_folder(spark, path, schema), path, schema))
+    return StructType(list(kinds[0])) if len(kinds) == 1 else schema
+
+
+def conformed_columns(stored: Iterable[StructField], schema: StructType) -> list[Column]:
+    """The ``stored`` columns with the types of ``schema``; null where a value cannot take it."""
+    return [_cast(column, schema[column.name].dataType) for column in stored]
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Write one folder per partition; ``overwrite`` replaces only the partitions in ``rows``.
 
@@ -135,6 +132,30 @@ def _as_path(url: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(url))
 
 
+def _paths_by_types(
+    listed: DataFrame,
+    path: str,
+    schema: StructType,
+    wanted: Mapping[str, Collection[str]] | None = None,
+) -> dict[tuple[StructField, ...], list[str]]:
+    """The model folders and other files that ``listed`` reads, by the types that they store."""
+    samples: dict[str, str] = {}
+    places = defaultdict(set)
+    for url in (urls := _input_files(listed)):
+        names = dict(unquote(unquote(part)).split("=", 1) for part in url.split("/") if "=" in part)
+        if all(names[name] in values for name, values in (wanted or {}).items() if name in names):
+            place, writer = found.group(0, 1) if (found := _MODEL_FOLDER.match(url)) else (url, url)
+            samples[writer] = _as_path(url)
+            places[writer].add(_as_path(place))
+
+    paths_by_types = defaultdict(list)
+    whole = path if len(samples) == len(urls) else None
+    for writers, stored in _stored_types(listed.sparkSession, samples, whole):
+        actual = tuple(StructField(c.name, stored.get(c.name, c.dataType)) for c in schema)
+        paths_by_types[actual] += [place for writer in writers for place in places[writer]]
+    return paths_by_types
+
+
 def _stored_types(
     spark: SparkSession, samples: Mapping[str, str], whole: str | None = None
 ) -> Iterator[tuple[list[str], dict[str, DataType]]]:

@@ -11,20 +11,25 @@ from pyspark.sql.types import StructType
 
 from limnoflow.sizes import make_room_for
 from limnoflow.sources.folders import Folder, scratch_tables
+from limnoflow.sources.parquet import common_stored_schema, conformed_columns
 from limnoflow.sources.partitioned import PartitionedTable
 
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """Stream a Parquet file or a growing folder; a backlog is taken in batches of bounded size."""
-    make_room_for(spark.read.schema(schema).parquet(path), at_once=bytes_per_batch)
+    """Stream a Parquet file or a growing folder; a backlog is taken in batches of bounded size.
+
+    The files may have looser types than ``schema`` if all have the same, and one is there already.
+    """
+    stored = common_stored_schema(spark, path, schema)
+    make_room_for(spark.read.schema(stored).parquet(path), at_once=bytes_per_batch)
     if Folder(spark, path).is_file():
         # Spark streams folders and patterns only, so one file becomes a pattern for itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", bytes_per_batch)
     # Files that are moved in keep their old time stamp, and must not be skipped for their age.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*schema.names)
+    return reader.option("maxFileAge", "36500d").parquet(path).select(*conformed_columns(stored, schema))
 
 
 @dataclass(frozen=True)

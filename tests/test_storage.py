@@ -20,6 +20,7 @@ from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import Location
 from limnoflow.sources.parquet import read_conformed
 from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.streaming.runner import read_stream
 from tests.support import (
     SUMMER,
     arrow_table,
@@ -197,6 +198,19 @@ def test_each_model_may_store_its_own_types(spark, tmp_path, folders):
     assert sorted(row[:3] for row in found) == [(m, day(1), len(SUMMER)) for m in sorted(habits)]
 
 
+@pytest.mark.parametrize("folders", [[], ["site_id", "model_id"]])
+def test_a_stream_takes_loosely_typed_files(spark, tmp_path, folders):
+    text = pa.string()
+    habit = {"reference_date": text, "depth": text, "datetime": text, "parameter": pa.float64()}
+    tables = [arrow_table("forecast_archive", profile(SUMMER, model_id=model)) for model in "ab"]
+    for table in tables:
+        pq.write_to_dataset(stored_as(table, **habit), tmp_path / "feed", folders)
+        feed = read_stream(spark, f"{tmp_path}/feed", schemas.ARCHIVE)
+        writer = feed.writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/copy", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy").toArrow(), pa.concat_tables(tables))
+
+
 def test_an_anonymous_address_configures_only_its_own_bucket():
     # The bucket and host are made up.
     address = "s3://anonymous@lakes/a%20b/?endpoint_override=store.example&region=r"
