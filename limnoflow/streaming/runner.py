@@ -29,7 +29,8 @@ def read_stream(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", bytes_per_batch)
     # Files that are moved in keep their old time stamp, and must not be skipped for their age.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*conformed_columns(stored, schema))
+    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    return rows.select(*conformed_columns(stored, schema))
 
 
 @dataclass(frozen=True)
