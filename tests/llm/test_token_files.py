@@ -15,7 +15,8 @@ from limnoflow.llm.token_files import _encoder, read_token_files, write_token_fi
 from limnoflow.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, ordered, prose
 
-SCRAPS = [*" \n\t\r\x1c\x85\xa0\u0301\u2028~'sΣİ0.<", " the", " ~", "<|endoftext|>", "<|ENDOFTEXT|>"]
+SCRAPS = [*" \n\t\r\x1c\x85\xa0\u0301\u2028~'sΣİ0.<", " the", " ~"]
+SCRAPS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 TRICKY = st.lists(st.sampled_from(SCRAPS) | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
