@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from limnoflow import schemas
 from limnoflow.jobs.catch_up import Delivery, catch_up, deliver
+from limnoflow.jobs.compaction import TARGET_BYTES, compact
 from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.jobs.repair import repair
+from limnoflow.jobs.sync import sync
 from limnoflow.operators.bathymetry import sites_without_curve
 from limnoflow.operators.readings import Scope
 from limnoflow.operators.submissions import Forecaster
@@ -22,12 +24,12 @@ from limnoflow.plans.catalog import TOPICS, all_queries, queries_of
 from limnoflow.products import PHYSICAL_METRICS, PRODUCTS
 from limnoflow.session import start_session
 from limnoflow.settings import DEFAULTS, Physics, Project, Settings
-from limnoflow.sizes import make_room_for
 from limnoflow.sources import uploads
+from limnoflow.sources.archive import stored_archive
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import materialize, scratch_tables, unique_path
 from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import connect
-from limnoflow.sources.parquet import read_conformed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,7 +60,7 @@ def _make_missing_runs(
     ledger = as_ledger(spark, connect(spark, options.ledger))
     with scratch_tables(spark):
         forecaster, reports = _forecaster(spark, options)
-        archive, outbox = _archive(spark, options, forecaster.scope), connect(spark, options.output)
+        archive, outbox = _archive(spark, options), connect(spark, options.output)
         delivery = job(archive, ledger, forecaster, options.today, outbox, products)
         print(f"Files are in {delivery.folder}")
         _write_reports(reports, delivery.report_folder)
@@ -72,7 +74,7 @@ def _repair(options: argparse.Namespace) -> None:
     spark = start_session(options.master)
     forecaster, reports = _forecaster(spark, options)
     ledger = open_ledger(spark, connect(spark, options.ledger))
-    repaired = repair(_archive(spark, options, forecaster.scope), ledger, forecaster)
+    repaired = repair(_archive(spark, options), ledger, forecaster)
     folder = unique_path(connect(spark, options.output), f"{options.today}-repair")
     _write_reports({**reports, "slices": repaired}, folder)
     spark.read.parquet(f"{folder}/slices").groupBy("reason").count().show()
@@ -89,6 +91,24 @@ def _publish(options: argparse.Namespace) -> None:
     quarantine.read().groupBy("status").count().show(truncate=False)
 
 
+def _sync(options: argparse.Namespace) -> None:
+    """Carry new and changed runs from one ledger into another."""
+    spark = start_session(options.master)
+    paths = options.source, options.ledger
+    report = sync(*(open_ledger(spark, connect(spark, path)) for path in paths))
+    _write_reports({"partitions": report}, unique_path(connect(spark, options.output), "sync"))
+    report.groupBy("action").count().show()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the archive folders of some lakes and models as few files without repeats."""
+    spark = start_session(options.master)
+    archive = stored_archive(spark, connect(spark, options.archive))
+    report = compact(archive, _scope(spark, options), options.file_megabytes << 20)
+    _write_reports({"runs": report}, unique_path(connect(spark, options.output), "compaction"))
+    report.groupBy("model_id").sum("n_before", "n_after").show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a named query and store its result under --output."""
     spark = start_session(options.master)
@@ -118,7 +138,8 @@ def _list(_options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="limnoflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    basics, rules, inputs = _basic_options(), _rule_options(), _input_options()
+    basics, project, rules = _basic_options(), _project_options(), _rule_options()
+    archive, inputs = _archive_options(), _input_options()
 
     def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=shared, help=run.__doc__)
@@ -126,16 +147,24 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, run in (("catch-up", _catch_up), ("deliver", _deliver)):
-        job = add(name, run, inputs, basics, rules)
+        job = add(name, run, archive, inputs, basics, project, rules)
         job.add_argument("--product", choices=[p.name for p in PRODUCTS], help="default: both")
 
-    add("repair", _repair, inputs, basics, rules)
+    add("repair", _repair, archive, inputs, basics, project, rules)
 
-    publish = add("publish", _publish, basics)
+    publish = add("publish", _publish, basics, project)
     publish.add_argument("--uploads", required=True, help="folder of CSV files")
     publish.add_argument("--ledger", required=True, help="partitioned folder; created if absent")
 
-    query = add("run", _run, basics, rules)
+    carry = add("sync", _sync, basics)
+    carry.add_argument("--source", required=True, help="the ledger to read")
+    carry.add_argument("--ledger", required=True, help="the ledger to change; created if absent")
+
+    add("compact", _compact, archive, basics).add_argument(
+        "--file-megabytes", type=int, default=TARGET_BYTES >> 20, help="default: %(default)s"
+    )
+
+    query = add("run", _run, basics, project, rules)
     query.add_argument("query", choices=all_queries(), metavar="QUERY", help="see the list command")
     query.add_argument("--data", required=True, help="folder or s3:// address of the input tables")
     query.add_argument(
@@ -153,11 +182,16 @@ def _parser() -> argparse.ArgumentParser:
 def _basic_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--output", required=True, help="folder for files, reports and results")
-    options.add_argument("--project-id", default=Project.project_id, help="default: %(default)s")
     options.add_argument("--master", help="Spark master; by default, what spark-submit says")
     return options
 
 
+def _project_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--project-id", default=Project.project_id, help="default: %(default)s")
+    return options
+
+
 def _rule_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument(
@@ -181,17 +215,22 @@ def _rule_options() -> argparse.ArgumentParser:
     return options
 
 
-def _input_options() -> argparse.ArgumentParser:
+def _archive_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--archive", required=True, help="Parquet folder or s3:// address")
-    options.add_argument("--ledger", required=True, help="partitioned folder; may be absent")
-    options.add_argument("--bathymetry", help="Parquet table, or .csv files read by position")
     options.add_argument(
         "--sites", nargs="+", required=True, help="a Parquet table, or SITE=RESERVOIR pairs"
     )
     options.add_argument(
         "--models", nargs="+", required=True, help="a Parquet table, or ARCHIVED=PUBLISHED pairs"
     )
+    return options
+
+
+def _input_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--ledger", required=True, help="partitioned folder; may be absent")
+    options.add_argument("--bathymetry", help="Parquet table, or .csv files read by position")
     options.add_argument(
         "--issued",
         nargs=2,
@@ -202,23 +241,27 @@ def _input_options() -> argparse.ArgumentParser:
     return options
 
 
-def _archive(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> DataFrame:
-    path = connect(spark, options.archive)
-    rows = make_room_for(read_conformed(spark, path, schemas.ARCHIVE, scope.short_lists))
-    return rows.where(F.col("reference_date").between(*options.issued)) if options.issued else rows
+def _archive(spark: SparkSession, options: argparse.Namespace) -> FileTable:
+    archive = stored_archive(spark, connect(spark, options.archive))
+    if options.issued:
+        return archive.where(F.col("reference_date").between(*options.issued))
+    return archive
 
 
 def _physics(options: argparse.Namespace) -> Physics:
     return Physics(density_cutoff=options.density_cutoff, min_gradient=options.min_gradient)
 
 
+def _scope(spark: SparkSession, options: argparse.Namespace) -> Scope:
+    sites = _table_or_pairs(spark, options.sites, schemas.SITES)
+    return Scope(sites, _table_or_pairs(spark, options.models, schemas.MODEL_MAP))
+
+
 def _forecaster(
     spark: SparkSession, options: argparse.Namespace
 ) -> tuple[Forecaster, dict[str, DataFrame]]:
     """The forecaster that the options describe, and reports on what its bathymetry lacks."""
-    sites = _table_or_pairs(spark, options.sites, schemas.SITES)
-    model_map = _table_or_pairs(spark, options.models, schemas.MODEL_MAP)
-    bathymetry, reports = None, {}
+    scope, bathymetry, reports = _scope(spark, options), None, {}
     if options.bathymetry:
         path = connect(spark, options.bathymetry)
         if path.lower().endswith(".csv"):
@@ -227,9 +270,9 @@ def _forecaster(
             reports["malformed_lines"] = uploads.malformed_lines(bathymetry)
         else:
             bathymetry = spark.read.schema(schemas.BATHYMETRY).parquet(path)
-        reports["sites_without_curve"] = sites_without_curve(bathymetry, sites)
+        reports["sites_without_curve"] = sites_without_curve(bathymetry, scope.sites)
     project = Project(options.project_id)
-    return Forecaster(Scope(sites, model_map), bathymetry, project, _physics(options)), reports
+    return Forecaster(scope, bathymetry, project, _physics(options)), reports
 
 
 def _table_or_pairs(spark: SparkSession, values: Sequence[str], schema: StructType) -> DataFrame:

@@ -55,8 +55,8 @@ def parse_field(field: Column, kind: DataType) -> Column:
 
 
 def percent_decoded(name: Column) -> Column:
-    """Undo the percent escapes in a path, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    """Undo the percent escapes in a path, if they are sound. A plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def depth_label(depth: Column) -> Column:

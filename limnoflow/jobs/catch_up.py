@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial, reduce
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from limnoflow.operators import runs
 from limnoflow.operators.submissions import Forecaster, union_metrics
 from limnoflow.products import PRODUCTS, Product
-from limnoflow.schemas import LEDGER_PARTITION, RUN
+from limnoflow.schemas import LEDGER_PARTITION, PUBLISHED, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import Project
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import materialize, store, unique_path
-from limnoflow.sources.ledger import read_ledger
-from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.ledger import Ledger, open_ledger
 from limnoflow.sources.submission_csv import write_submission_files
 
 
@@ -49,8 +49,8 @@ class Delivery:
 
 
 def catch_up(
-    archive: DataFrame,
-    ledger: PartitionedTable,
+    archive: FileTable | DataFrame,
+    ledger: Ledger,
     forecaster: Forecaster,
     today: date,
     outbox: str,
@@ -60,6 +60,7 @@ def catch_up(
 
     The ledger is the only state. A late run is picked up by the next call, and a published run is
     left alone unless it is today's. The pending runs' temperatures are read once for all products.
+    The ledger is consulted before ``archive`` is listed, so no finished run's folder is entered.
 
     Each call writes into a new folder under ``outbox``, and does so before it publishes, so a stop
     can repeat a file but never lose one. All products then reach the ledger as one change, so no
@@ -68,14 +69,19 @@ def catch_up(
     """
     started = datetime.now(UTC)
     ledger.recover()
-    rows = _pending_products(archive, ledger.read, forecaster, today, products)
-    stamped = union_metrics(*rows.values()).withColumn("pub_datetime", F.lit(started))
-    with ledger.replacing_partitions(stamped, LEDGER_PARTITION) as staged:
-        return _write_files(rows, staged, forecaster, today, outbox)
+    rows = _pending_products(archive, ledger, forecaster, today, products)
+    stored = materialize(union_metrics(*rows.values()).withColumn("pub_datetime", F.lit(started)))
+    with ledger.changing() as change:
+        delivery, _ = side_by_side(
+            ledger.spark,
+            partial(_write_files, rows, stored, forecaster, today, outbox),
+            partial(ledger.stage, change, stored, stored.select(LEDGER_PARTITION)),
+        )
+    return delivery
 
 
 def deliver(
-    archive: DataFrame,
+    archive: FileTable | DataFrame,
     ledger_path: str,
     forecaster: Forecaster,
     today: date,
@@ -86,25 +92,26 @@ def deliver(
 
     The files are all that comes of it. Until they reach that ledger, every call delivers them anew.
     """
-    read = partial(read_ledger, archive.sparkSession, ledger_path)
-    rows = _pending_products(archive, read, forecaster, today, products)
+    ledger = open_ledger(forecaster.model_map.sparkSession, ledger_path)
+    rows = _pending_products(archive, ledger, forecaster, today, products)
     return _write_files(rows, materialize(union_metrics(*rows.values())), forecaster, today, outbox)
 
 
 def _pending_products(
-    archive: DataFrame,
-    read_published: Callable[..., DataFrame],
+    archive: FileTable | DataFrame,
+    ledger: Ledger,
     forecaster: Forecaster,
     today: date,
     products: Sequence[Product],
 ) -> dict[Product, DataFrame]:
     project = forecaster.project
-    markers = read_published(
+    markers = ledger.partitions(
         project_id=[project.project_id],
         duration=[project.duration],
         variable=[product.marker for product in products],
+        model_id=forecaster.scope.published_names.values(),
     )
-    done = runs.published_runs(markers, forecaster.model_map, project)
+    done = runs.published_runs(markers.to(PUBLISHED), forecaster.model_map, project)
     finished = runs.finished_runs(done, today)
     pending = forecaster.eligible(runs.select_pending(archive, finished, products))
     summaries = materialize(forecaster.summarize(pending, products))

@@ -11,6 +11,7 @@ from limnoflow.schemas import LEDGER_SLICE, REJECTED_FILES
 from limnoflow.session import side_by_side
 from limnoflow.settings import Project
 from limnoflow.sources.folders import materialize, scratch_tables
+from limnoflow.sources.ledger import Ledger
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.uploads import parse_submission_files
 
@@ -22,13 +23,14 @@ def open_rejected_files(spark: SparkSession, path: str) -> PartitionedTable:
 
 def publish_uploads(
     files: DataFrame,
-    ledger: PartitionedTable,
+    ledger: Ledger,
     quarantine: PartitionedTable,
     project: Project = Project(),
 ) -> None:
     """Validate ``files``, set the rejected ones aside, and merge the others into the ledger.
 
     An upload replaces only the lakes that it holds, and only where nothing newer is published.
+    A new run or lake only adds files; no file is rewritten unless it holds a replaced row.
     """
     ledger.recover()
     with scratch_tables(ledger.spark):

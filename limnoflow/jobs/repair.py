@@ -13,11 +13,12 @@ from limnoflow.operators.ledger import slice_checksums, slice_inventory
 from limnoflow.operators.submissions import Forecaster
 from limnoflow.schemas import LEDGER_SLICE, RUN
 from limnoflow.session import side_by_side
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import materialize, materialize_step
-from limnoflow.sources.partitioned import PartitionedTable, in_partitions, partitions_of
+from limnoflow.sources.ledger import Ledger
 
 
-def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster) -> DataFrame:
+def repair(archive: FileTable | DataFrame, ledger: Ledger, forecaster: Forecaster) -> DataFrame:
     """Recompute the lakes that a published run lacks or has outgrown, and nothing else.
 
     Returns one row per repaired slice, with its reason and its size before and after.
@@ -25,7 +26,7 @@ def repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster)
     return materialize_step(ledger.spark, lambda: _repair(archive, ledger, forecaster))
 
 
-def _repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster) -> DataFrame:
+def _repair(archive: FileTable | DataFrame, ledger: Ledger, forecaster: Forecaster) -> DataFrame:
     started = datetime.now(UTC)
     ledger.recover()
     project = forecaster.project
@@ -50,7 +51,9 @@ def _repair(archive: DataFrame, ledger: PartitionedTable, forecaster: Forecaster
     )
 
 
-def _recompute(slices: DataFrame, archive: DataFrame, forecaster: Forecaster) -> DataFrame:
+def _recompute(
+    slices: DataFrame, archive: FileTable | DataFrame, forecaster: Forecaster
+) -> DataFrame:
     """The rows of ``slices``, from the archive folders of just their runs."""
     lake_runs = materialize(
         slices.withColumnRenamed("model_id", "submission_model_id")
@@ -58,6 +61,6 @@ def _recompute(slices: DataFrame, archive: DataFrame, forecaster: Forecaster) ->
         .select(*RUN, "site_id")
         .distinct()
     )
-    affected = archive.where(in_partitions(RUN, partitions_of(lake_runs, RUN)))
+    affected = archive.where(runs.is_among(lake_runs))
     inputs = join_lookup(forecaster.eligible(affected), lake_runs, lake_runs.columns, "left_semi")
     return join_lookup(forecaster.both_products(inputs), slices, LEDGER_SLICE, "left_semi")

@@ -11,7 +11,7 @@ from limnoflow.functions.numeric import all_present, finite
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.readings import latest_versions
 from limnoflow.products import MIXED, MIXED_BINARY, PROBABILITY, PRODUCTS
-from limnoflow.schemas import ENSEMBLE, FORECAST_VALUE, LEDGER_SLICE, RUN
+from limnoflow.schemas import ENSEMBLE, FORECAST_VALUE, LEDGER_PARTITION, LEDGER_SLICE, PUBLISHED, RUN
 from limnoflow.settings import Project
 
 
@@ -61,6 +61,30 @@ def slice_checksums(stored: DataFrame) -> DataFrame:
     )
 
 
+def compare_partitions(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each partition of either ledger, its stored ``n_before`` and the ``action`` to take.
+
+    It is ``added`` if only ``offered`` has it, ``replaced`` if the two hold different rows, and
+    otherwise ``kept``. Order is ignored and repeats count; null equals only null, NaN only NaN.
+    Rows are compared by their number and the sums of two 64-bit hashes, so none is shuffled.
+    """
+    values = [F.col(name) for name in PUBLISHED.names if name not in LEDGER_PARTITION]
+    # Spark's hash passes over nulls, so it is also told which of the values are null.
+    hashed = [*values, *(value.isNull() for value in values)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *hashed).cast("decimal(28, 0)")) for seed in (1, 2)]
+    digest = F.struct(F.count("*").alias("n"), F.array(*sums).alias("sums"))
+    new, old = (
+        rows.groupBy(LEDGER_PARTITION).agg(digest.alias(name))
+        for name, rows in (("new", offered), ("old", stored))
+    )
+    action = F.when(F.col("old").isNull(), "added").when(F.col("new") != F.col("old"), "replaced")
+    return new.join(old, LEDGER_PARTITION, "full").select(
+        *LEDGER_PARTITION,
+        action.otherwise("kept").alias("action"),
+        F.coalesce("old.n", F.lit(0)).alias("n_before"),
+    )
+
+
 def metric_versions(published: DataFrame, project: Project = Project()) -> DataFrame:
     """Every version of the project's lake metrics that has a full key."""
     variables = [variable for product in PRODUCTS for variable in product.variables]

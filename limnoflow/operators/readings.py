@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.arrays import last_of_each, with_value
@@ -19,11 +19,10 @@ from limnoflow.functions.numeric import all_present, finite, is_finite
 from limnoflow.operators.joins import join_lookup, used_part
 from limnoflow.schemas import DAILY_MEAN_TEMPERATURE, PROFILE, READING, TEMPERATURE_VARIABLES
 from limnoflow.sizes import is_small
+from limnoflow.sources.files import FileTable
 
 VERSION = ["pub_datetime", "prediction"]
 
-_MAX_LITERAL_NAMES = 256
-
 
 def is_temperature() -> Column:
     """Whether an archive row holds water temperature, under either of its names."""
@@ -55,33 +54,32 @@ class Scope:
     model_map: DataFrame
 
     @cached_property
-    def short_lists(self) -> dict[str, list[str]]:
-        """The names in ``site_id`` and in ``model_id``, for each of the two that has only a few."""
-        tables = {"site_id": self.sites, "model_id": self.model_map}
-        heads = {key: rows.select(key).take(_MAX_LITERAL_NAMES + 1) for key, rows in tables.items()}
-        return {
-            key: [row[key] for row in head if row[key] is not None]
-            for key, head in heads.items()
-            if len(head) <= _MAX_LITERAL_NAMES
-        }
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows of these lakes and models, such that the folders of all others stay unread.
-
-        A short list becomes a filter of the scan. A long one is joined, and Spark prunes by it at
-        run time, provided that it sees a filter on the list; every name passes the one here.
-        """
-        for key, names in self.short_lists.items():
-            rows = rows.where(F.col(key).isin(names))
-        for key in sorted({"model_id", "site_id"} - self.short_lists.keys()):
-            listed = site_ids(self.sites, rows) if key == "site_id" else self.model_map.select(key)
-            rows = join_lookup(rows, listed.where(F.col(key) >= ""), [key], "left_semi")
-        return rows
-
-
-def eligible_rows(archive: DataFrame, scope: Scope) -> DataFrame:
+    def published_names(self) -> dict[str, str]:
+        """The name in the ledger of each model. These are settings, and do not grow with data."""
+        return dict(self.model_map.select("model_id", "submission_model_id").collect())
+
+    def narrow(self, archive: FileTable) -> FileTable:
+        """The archive without the folders of other lakes and models, however many are listed."""
+        return archive.where(self._is_listed_model()).among(self.sites.select("site_id"))
+
+    def select(self, archive: FileTable | DataFrame) -> DataFrame:
+        """The rows of these lakes and models."""
+        rows = self.narrow(archive).read() if isinstance(archive, FileTable) else archive
+        rows = rows.where(self._is_listed_model() & F.col("site_id").between(*self._site_range))
+        return join_lookup(rows, site_ids(self.sites, rows), ["site_id"], "left_semi")
+
+    @cached_property
+    def _site_range(self) -> Row:
+        """The first and last lake by name, by which a scan can skip row groups of other lakes."""
+        return self.sites.coalesce(1).agg(F.min("site_id"), F.max("site_id")).first()
+
+    def _is_listed_model(self) -> Column:
+        return F.col("model_id").isin(list(self.published_names))
+
+
+def eligible_rows(archive: FileTable | DataFrame, scope: Scope) -> DataFrame:
     """All versions of the temperature forecasts of the configured lakes and models."""
-    return scope.select(archive.where(is_temperature() & is_forecast() & has_full_key())).select(
+    return scope.select(archive).where(is_temperature() & is_forecast() & has_full_key()).select(
         *PROFILE,
         finite(F.col("depth")).alias("depth_m"),
         finite(F.col("prediction")).alias("prediction"),

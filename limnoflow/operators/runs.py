@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,13 @@ from limnoflow.functions.dates import hours_between, utc_midnight
 from limnoflow.functions.numeric import finite
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.ledger import of_project
-from limnoflow.operators.readings import profiles
+from limnoflow.operators.readings import Scope, eligible_rows, profiles
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import READING, RUN
 from limnoflow.settings import Project
+from limnoflow.sources.files import FileTable
+
+Table = TypeVar("Table", DataFrame, FileTable)
 
 PRODUCT_RUN = ["product", *RUN]
 VARIABLE_SLICE = ["variable", *RUN, "site_id"]
@@ -118,12 +122,12 @@ def finished_runs(done: DataFrame, today: date) -> list[Row]:
 
 
 def select_pending(
-    rows: DataFrame, finished: Sequence[Row], products: Sequence[Product] = PRODUCTS
-) -> DataFrame:
+    rows: Table, finished: Sequence[Row], products: Sequence[Product] = PRODUCTS
+) -> Table:
     """The rows of the runs that are not ``finished`` for all of ``products``.
 
-    Plain tests of model and date reach the scan, so a daily job never opens the folders of years
-    past, and in a flat table skips their row groups.
+    These are plain tests of model and date. Given an archive that is not listed yet, a daily job
+    thus never enters the folders of years past. In a flat table it skips their row groups.
     """
     per_product = [{run[1:] for run in finished if run.product == p.name} for p in products]
     for model, done in groupby(sorted(set.intersection(*per_product)), key=itemgetter(0)):
@@ -131,6 +135,16 @@ def select_pending(
     return rows
 
 
+def is_among(runs: DataFrame) -> Column:
+    """Whether a row belongs to one of ``runs``, as the same plain tests."""
+    listed = sorted(runs.select("model_id", F.unix_date("reference_date")).distinct().collect())
+    tests = (
+        (F.col("model_id") == model) & _issued_on([day for _, day in own])
+        for model, own in groupby(listed, key=itemgetter(0))
+    )
+    return reduce(or_, tests, F.lit(False))
+
+
 def todays_runs(model_map: DataFrame, today: date) -> DataFrame:
     """Every model's run of today, whether or not it has arrived."""
     return model_map.withColumn("reference_date", F.lit(today))
@@ -143,18 +157,18 @@ def empty_runs(eligible: DataFrame, model_map: DataFrame, today: date) -> DataFr
     return _per_product(absent).select(*PRODUCT_RUN, "submission_model_id")
 
 
-def work_list(eligible: DataFrame, done: DataFrame, model_map: DataFrame, today: date) -> DataFrame:
+def work_list(archive: Table, done: DataFrame, scope: Scope, today: date) -> DataFrame:
     """The unpublished runs and all of today's, each once per product, with their sizes."""
-    expected = todays_runs(model_map, today).select(*RUN, F.lit(0).alias("n_readings"))
+    expected = todays_runs(scope.model_map, today).select(*RUN, F.lit(0).alias("n_readings"))
     sizes = (
-        profiles(select_pending(eligible, finished_runs(done, today)))
+        profiles(eligible_rows(select_pending(archive, finished_runs(done, today)), scope))
         .select(*RUN, F.size("levels").alias("n_readings"))
         .unionByName(expected)
         .groupBy(*RUN)
         .agg(F.sum("n_readings").alias("n_readings"))
     )
     return (
-        flag_submitted(sizes, done, model_map)
+        flag_submitted(sizes, done, scope.model_map)
         .where(~F.col("submitted") | (F.col("reference_date") == today))
         .select(
             *PRODUCT_RUN,

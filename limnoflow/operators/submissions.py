@@ -24,6 +24,7 @@ from limnoflow.products import (
 )
 from limnoflow.schemas import ENSEMBLE, ISSUE, MEMBER
 from limnoflow.settings import Physics, Project
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import materialize
 
 
@@ -48,7 +49,7 @@ class Forecaster:
             raise ValueError("stability cannot be computed without bathymetry")
         return Basins.of(self.bathymetry, self.scope.sites, self.physics)
 
-    def eligible(self, archive: DataFrame) -> DataFrame:
+    def eligible(self, archive: FileTable | DataFrame) -> DataFrame:
         """The archive rows that the products are made from."""
         return readings.eligible_rows(archive, self.scope)
 

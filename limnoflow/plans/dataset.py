@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from limnoflow.operators import ledger, mixing, observations, readings, verification
 from limnoflow.operators.runs import published_runs
 from limnoflow.operators.submissions import Forecaster
-from limnoflow.schemas import ARCHIVE, PUBLISHED, TABLES
+from limnoflow.schemas import LEDGER_PARTITION, PUBLISHED, TABLES
 from limnoflow.session import side_by_side, tune
 from limnoflow.settings import Settings
 from limnoflow.sizes import fits_one_task, make_room_for
+from limnoflow.sources.archive import stored_archive
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, shared_root, store
-from limnoflow.sources.ledger import open_ledger
+from limnoflow.sources.ledger import Ledger, open_ledger
 from limnoflow.sources.object_store import connect
-from limnoflow.sources.parquet import read_conformed
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.uploads import read_upload_folder
 from limnoflow.streaming.runner import read_stream
@@ -78,29 +79,33 @@ class Dataset:
         writes = [partial(self.store, name, rows) for name, rows in outputs.items()]
         return side_by_side(self.spark, *writes)
 
-    def copy_ledger(self) -> PartitionedTable:
+    def copy_ledger(self) -> Ledger:
         """The output folder's ledger, which begins as a copy of ``published_forecasts``."""
         table = open_ledger(self.spark, self.output("ledger"))
         if not table.exists():
             table.create(self.published)
         return table
 
+    @cached_property
+    def stored_archive(self) -> FileTable:
+        """The archive before it is listed, for callers that need only some of its folders."""
+        return stored_archive(self.spark, self.path("forecast_archive"))
+
     @cached_property
     def archive(self) -> DataFrame:
-        """Every delivered model value, whatever types each model stores them in."""
-        return make_room_for(read_conformed(self.spark, self.path("forecast_archive"), ARCHIVE))
+        """Every delivered model value, whatever types each file stores them in."""
+        return self.stored_archive.read()
 
     @cached_property
     def scoped_archive(self) -> DataFrame:
         """The same, for callers that keep to the :attr:`scope` and must not touch other folders."""
-        path = self.path("forecast_archive")
-        return make_room_for(read_conformed(self.spark, path, ARCHIVE, self.scope.short_lists))
+        return self.scope.narrow(self.stored_archive).read()
 
     @cached_property
     def published(self) -> DataFrame:
         """Every value published so far."""
         path = self.path("published_forecasts")
-        return make_room_for(read_conformed(self.spark, path, PUBLISHED))
+        return FileTable(self.spark, path, PUBLISHED, LEDGER_PARTITION, ["model_id"]).read()
 
     @cached_property
     def sites(self) -> DataFrame:

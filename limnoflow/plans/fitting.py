@@ -72,7 +72,8 @@ def calibration_skill(
         lambda: calibrated_profile_ensembles(spark, data_dir, settings),
         lambda: materialize(data.targets.where(F.col("obs_date") >= settings.training_cutoff)),
     )
-    score = partial(verification.scores, truth=truth, small_ensembles=fits_one_task(data.archive))
+    small = fits_one_task(data.scoped_archive)
+    score = partial(verification.scores, truth=truth, small_ensembles=small)
     return verification.score_change(score(raw), score(calibrated))
 
 

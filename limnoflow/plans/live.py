@@ -19,7 +19,7 @@ def stream_physical_metrics(
 ) -> DataFrame:
     """Keep stability and thermocline forecasts current while archive files land."""
     data = Dataset(spark, data_dir, settings)
-    feed, folder = data.stream("forecast_archive"), data.output("live_physical_metrics")
+    feed, folder = data.stored_archive, data.output("live_physical_metrics")
     return archive.physical_metrics_job(feed, data.forecaster, folder).run(settings.interval)
 
 
@@ -28,7 +28,7 @@ def stream_mixing_probability(
 ) -> DataFrame:
     """Keep the mixing probability current while members and corrections arrive."""
     data = Dataset(spark, data_dir, settings)
-    feed, folder = data.stream("forecast_archive"), data.output("live_mixing_probability")
+    feed, folder = data.stored_archive, data.output("live_mixing_probability")
     job = archive.mixing_probability_job(feed, data.mixing_forecaster, folder)
     return job.run(settings.interval)
 
@@ -38,7 +38,7 @@ def stream_run_arrivals(
 ) -> DataFrame:
     """Watch the archive for bursts of deliveries, to tell when a run lands or is sent again."""
     data = Dataset(spark, data_dir, settings)
-    feed, folder = data.stream("forecast_archive"), data.output("live_run_arrivals")
+    feed, folder = data.stored_archive, data.output("live_run_arrivals")
     return archive.run_arrivals_job(feed, folder).run(settings.interval)
 
 

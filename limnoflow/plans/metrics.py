@@ -126,10 +126,10 @@ def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     data = Dataset(spark, data_dir, settings)
     uploaded = materialize(parse_bathymetry_files(data.uploads("bathymetry_files")))
     curves = materialize(bathymetry.newest_curves(uploaded))
-    affected = data.sites.join(curves, "reservoir", "left_semi")
+    affected = materialize(data.sites.join(curves, "reservoir", "left_semi"))
     scope = readings.Scope(affected, data.model_map)
     return stratification.stability_change(
-        readings.profiles(readings.eligible_rows(data.scoped_archive, scope)),
+        readings.profiles(readings.eligible_rows(data.stored_archive, scope)),
         old=data.forecaster.basins,
         new=Basins.of(curves, data.sites, data.physics),
     )
@@ -153,7 +153,8 @@ def distinct_sites_depths(
 ) -> DataFrame:
     """The lakes in each run and the depths forecast for each."""
     data = Dataset(spark, data_dir, settings)
-    return reshape.depth_levels(data.profiles, few_depths=fits_one_task(data.archive, "depth"))
+    few = fits_one_task(data.scoped_archive, "depth")
+    return reshape.depth_levels(data.profiles, few_depths=few)
 
 
 def apply_per_member(

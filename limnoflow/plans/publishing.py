@@ -64,7 +64,7 @@ def physical_metrics_catch_up(
     """Publish the stability and thermocline runs that are missing or today's; give their rows."""
     data = Dataset(spark, data_dir, settings)
     delivery = scheduled.catch_up(
-        data.scoped_archive,
+        data.stored_archive,
         data.copy_ledger(),
         data.forecaster,
         settings.today,
@@ -80,7 +80,7 @@ def mixing_probability_catch_up(
     """Publish the mixing probability runs that are missing or today's; give their rows."""
     data = Dataset(spark, data_dir, settings)
     delivery = scheduled.catch_up(
-        data.scoped_archive,
+        data.stored_archive,
         data.copy_ledger(),
         data.mixing_forecaster,
         settings.today,
@@ -93,7 +93,7 @@ def mixing_probability_catch_up(
 def catch_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring both products up to date, and sum up each partition of the resulting ledger."""
     data = Dataset(spark, data_dir, settings)
-    ledger, archive = side_by_side(spark, data.copy_ledger, lambda: data.scoped_archive)
+    ledger, archive = data.copy_ledger(), data.stored_archive
     with scratch_tables(spark):
         outbox = data.output("submissions")
         delivery = scheduled.catch_up(archive, ledger, data.forecaster, settings.today, outbox)
@@ -139,7 +139,7 @@ def deliver_missing_runs(
         ledger.create(data.published)
     with scratch_tables(spark):
         delivery = scheduled.deliver(
-            data.scoped_archive, ledger.path, data.forecaster, settings.today, data.output("outbox")
+            data.stored_archive, ledger.path, data.forecaster, settings.today, data.output("outbox")
         )
     listed = (
         delivery.report.withColumn("file_name", file_name(F.col("product")))
@@ -156,7 +156,7 @@ def repair_published_runs(
 ) -> DataFrame:
     """Recompute the missing and stale lakes of published runs, and merge them into the ledger."""
     data = Dataset(spark, data_dir, settings)
-    return repair(data.scoped_archive, data.copy_ledger(), data.forecaster)
+    return repair(data.stored_archive, data.copy_ledger(), data.forecaster)
 
 
 def publish_submissions(

@@ -38,7 +38,8 @@ def select_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """The readings that the next catch-up would work on."""
     data = Dataset(spark, data_dir, settings)
     finished = runs.finished_runs(data.published_runs, settings.today)
-    return readings.latest_versions(runs.select_pending(data.eligible, finished))
+    pending = runs.select_pending(data.stored_archive, finished)
+    return readings.latest_versions(readings.eligible_rows(pending, data.scope))
 
 
 def align_daily_mean_time(

@@ -29,8 +29,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._locate().getFileSystem(configuration)
+        self._options = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._locate().getFileSystem(self._options)
+
+    def url(self) -> str:
+        """The path with its scheme and host spelled out, as Spark resolves it."""
+        return self._fs.makeQualified(self._locate()).toString().rstrip("/")
+
+    def absolute_path(self) -> str:
+        """The part of the :meth:`url` that follows the host."""
+        return self._fs.makeQualified(self._locate()).toUri().getPath().rstrip("/")
+
+    def file_system(self) -> str:
+        """The name of the Hadoop class that serves the folder."""
+        return self._fs.getClass().getSimpleName()
+
+    def option(self, key: str) -> str | None:
+        """One of the Hadoop options that the folder is opened with."""
+        return self._options.get(key)
 
     def exists(self) -> bool:
         """Whether the folder itself exists."""
@@ -59,6 +75,10 @@ class Folder:
                 return found
         return None
 
+    def make(self, subfolder: str) -> None:
+        """Create a folder below this one, with those above it, unless it is there."""
+        self._fs.mkdirs(self._locate(subfolder))
+
     def touch(self, name: str) -> None:
         """Create an empty file, unless there is one of this name."""
         self._fs.createNewFile(self._locate(name))
@@ -128,6 +148,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_noting(rows: DataFrame, few_valued: str) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, with the distinct values other than null of an SQL expression."""
+    stored = materialize(rows)
+    found = stored.selectExpr(few_valued).distinct().collect()
+    return stored, [value for (value,) in found if value is not None]
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that are materialized within a block when it ends."""

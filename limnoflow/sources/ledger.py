@@ -1,87 +1,194 @@
-"""Ledgers of published forecasts: our own, which we write to, and those that we only check.
+"""Ledgers of published forecasts, which several teams and programs may write to.
 
-Every ledger has folders by project, duration, variable and model. Ours have a fifth level, by issue
-date, so that publishing a run rewrites nothing else. Mistaking a ledger for an empty one would
-publish everything again, so a layout that is not understood is an error.
+Every ledger has folders by project, duration, variable and model. What lies below is found out for
+each model's folder by itself: a folder per issue date, as new ones get, files that hold the date,
+or anything else. All layouts are read, and the first two are written to. Mistaking a ledger for an
+empty one would publish everything again, so what is not understood is an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoflow.functions.text import percent_decoded
+from limnoflow.operators.joins import join_lookup
 from limnoflow.schemas import LEDGER, LEDGER_PARTITION, PUBLISHED
-from limnoflow.sources.folders import Folder
-from limnoflow.sources.parquet import no_rows, read_conformed
-from limnoflow.sources.partitioned import PartitionedTable, folder_pattern, without_sink_log
+from limnoflow.session import side_by_side
+from limnoflow.sources import changes
+from limnoflow.sources.changes import NAME_PREFIX, Change
+from limnoflow.sources.files import FILE_PATH, LEVELS, FileTable, LayoutError, Listing
+from limnoflow.sources.folders import Folder, materialize_noting, scratch_tables
+from limnoflow.sources.parquet import on_all_cores
+from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.stores import open_store
 
 COMMON_LEVELS = LEDGER_PARTITION[:4]
 
-# The folder name under which Hive and Spark file a missing value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-
-class LayoutError(ValueError):
-    """A folder holds data, but not in a form that it is safe to take for a ledger."""
-
-
-def open_ledger(spark: SparkSession, path: str) -> PartitionedTable:
-    """A ledger to read and write, in the four or five levels that it has; a new one gets five."""
-    levels = _levels(spark, path)
-    if levels in (None, LEDGER_PARTITION):
-        return PartitionedTable(spark, path, LEDGER, LEDGER_PARTITION)
-    if levels != COMMON_LEVELS:
-        raise LayoutError(f"cannot write to {path}, whose folders are by {levels}")
-    # Here a new run means rewriting its model's older ones, which must not lose a column.
-    stored = spark.read.parquet(f"{path}/{Folder(spark, path).first_file()}").columns
-    if unknown := sorted(set(stored) - set(LEDGER.names)):
-        raise LayoutError(f"cannot write to {path}, which has the further columns {unknown}")
-    return PartitionedTable(spark, path, LEDGER, COMMON_LEVELS, loosely_typed=True)
-
-
-def read_ledger(spark: SparkSession, path: str, **wanted: Collection[str]) -> DataFrame:
-    """The rows of any ledger under the ``wanted`` values of its four common levels.
-
-    Below the model there may be any folders, named for a column or not, and different ones for
-    each model. Nothing is written. An absent ledger has no rows; any other error is raised.
-    """
-    levels = _levels(spark, path)
-    if levels is not None and levels[:4] != COMMON_LEVELS:
-        raise LayoutError(f"{path} is not a ledger: its folders are by {levels}")
-    pattern = f"{path}/{folder_pattern(COMMON_LEVELS, wanted)}"
-    try:
-        with without_sink_log(spark):
-            rows = read_conformed(
-                spark, pattern, PUBLISHED, wanted, "url", recursiveFileLookup="true"
+
+@dataclass(frozen=True)
+class Ledger:
+    """A ledger's folder. Reading never writes to it, and an absent one has no rows."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        """Whether the folder is there, other than as the remains of a stopped :meth:`create`."""
+        return self._by_date.exists()
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows. An attempt that was stopped can be repeated, but no other."""
+        self._by_date.create(rows)
+
+    def recover(self) -> None:
+        """Finish a change that was stopped half way. Jobs that write call this before they read."""
+        changes.recover(self.spark, self.path)
+
+    def read(self, **wanted: Collection[object]) -> DataFrame:
+        """The rows with the ``wanted`` values in partition columns; other folders stay closed."""
+        with scratch_tables(self.spark):
+            return self._all_dated(self._listing(self._table(**wanted)).read())
+
+    def partitions(self, **wanted: Collection[object]) -> DataFrame:
+        """The partitions that have such rows. Those with a folder of their own need no scan."""
+        listing = self._listing(self._table(**wanted))
+        unknown = [k for k in listing.kinds if not (k.counted and "reference_date" in k.levels)]
+        found = listing.files.where("n_rows > 0 AND array_contains(levels, 'reference_date')")
+        found = found.selectExpr(*listing.table.named_keys)
+        if unknown:
+            found = found.union(listing.of_kinds(unknown).read().select(LEDGER_PARTITION))
+        return self._all_dated(found.distinct())
+
+    def read_partitions(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions that ``keys`` fall in."""
+        return self.read_slices(keys.select(LEDGER_PARTITION))
+
+    def read_slices(self, slices: DataFrame) -> DataFrame:
+        """The rows that match a row of ``slices``, whose columns include the partition columns."""
+        slices, around = self._around(slices)
+        return join_lookup(self._listing(around).read(), slices, slices.columns, "left_semi")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows``, which are read twice, the whole content of their partitions."""
+        self.replace_slices(rows, rows.select(LEDGER_PARTITION))
+
+    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others."""
+        with self.changing() as change:
+            self.stage(change, rows, slices)
+
+    def changing(self) -> AbstractContextManager[Change]:
+        """A change to :meth:`stage` rows in, which reaches the ledger if the block ends well."""
+        return changes.changing(self.spark, self.path)
+
+    def stage(self, change: Change, rows: DataFrame, slices: DataFrame) -> None:
+        """Prepare :meth:`replace_slices`. Each of ``rows`` must lie in one of the ``slices``.
+
+        Only the files that hold a replaced row are rewritten, so a new run costs no more than its
+        own rows. In either layout each run gets files of its own, with the declared types. A file
+        that holds many runs is therefore rewritten once at most, with any further columns it has.
+        """
+        with scratch_tables(self.spark):
+            slices, around = self._around(slices)
+            layouts, touched = side_by_side(
+                self.spark, partial(self._layouts, slices), partial(self._holding, slices, around)
             )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return no_rows(spark, PUBLISHED)
-    in_folders = {c.name: _folder_value(c.name).try_cast(c.dataType) for c in PUBLISHED}
-    named = rows.select([F.coalesce(name, value).alias(name) for name, value in in_folders.items()])
-    undated = F.raise_error(F.lit(f"{path} has rows without a readable reference_date"))
-    for name, values in wanted.items():
-        named = named.where(F.col(name).isin(*values))
-    return named.withColumn("reference_date", F.coalesce("reference_date", undated))
-
-
-def _levels(spark: SparkSession, path: str) -> list[str] | None:
-    """The columns that the folders above a ledger's files are named for; None without any file."""
+            rows = rows.to(LEDGER)
+            if touched.kinds:
+                kept = join_lookup(touched.read_whole(), slices, slices.columns, "left_anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+                change.retire(touched.files)
+            for levels, models in layouts.items():
+                own = join_lookup(rows, models, COMMON_LEVELS) if len(layouts) > 1 else rows
+                _add_runs(change, own, list(levels))
+
+    @property
+    def _by_date(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, LEDGER, LEDGER_PARTITION)
+
+    def _table(self, **wanted: Collection[object]) -> FileTable:
+        table = FileTable(self.spark, self.path, LEDGER, LEDGER_PARTITION, LEDGER_PARTITION[3:])
+        for name, values in wanted.items():
+            table = table.where(F.col(name).isin(list(values)))
+        return table
+
+    def _listing(self, table: FileTable) -> Listing:
+        listing = table.listing()
+        for kind in listing.kinds:
+            _check_common_levels(self.path, list(kind.levels))
+        return listing
+
+    def _all_dated(self, rows: DataFrame) -> DataFrame:
+        undated = F.raise_error(F.lit(f"{self.path} has rows without a readable reference_date"))
+        return rows.withColumn("reference_date", F.coalesce("reference_date", undated))
+
+    def _around(self, slices: DataFrame) -> tuple[DataFrame, FileTable]:
+        """The distinct ``slices``, stored, and the part of the ledger with their models and dates.
+
+        The dates become literals, so that scans skip other row groups; a calendar has only so many.
+        """
+        slices, days = materialize_noting(slices.distinct(), "unix_date(reference_date)")
+        literals = ", ".join(f"date_from_unix_date({day})" for day in days)
+        issued = F.expr(f"reference_date IN ({literals})" if days else "false")
+        return slices, self._table().where(issued).among(slices.select(COMMON_LEVELS))
+
+    def _holding(self, slices: DataFrame, around: FileTable) -> Listing:
+        """The files that hold a row of ``slices``."""
+        candidates = self._listing(around)
+        if not candidates.kinds:
+            return candidates
+        found = join_lookup(candidates.read(with_path=True), slices, slices.columns, "left_semi")
+        paths = found.selectExpr(f"{FILE_PATH} AS path").distinct()
+        return Listing.of(around, candidates.files.join(paths, "path"))
+
+    def _layouts(self, slices: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+        """The model folders that ``slices`` fall in, by the levels that their new files get."""
+        table = self._table().among(slices.select(COMMON_LEVELS))
+        samples = open_store(self.spark, self.path).samples(self.spark, "model_id", table.screen)
+        found = samples.selectExpr(LEVELS, *table.named_keys)
+        layouts, kinds = materialize_noting(
+            found.unionByName(slices.select(COMMON_LEVELS), allowMissingColumns=True)
+            .groupBy(COMMON_LEVELS)
+            .agg(F.coalesce(F.max("levels"), F.lit(LEDGER_PARTITION)).alias("levels")),
+            "levels",
+        )
+        by_levels = {}
+        for levels in kinds:
+            models = layouts.where(F.col("levels") == F.lit(levels)).drop("levels")
+            if levels not in (COMMON_LEVELS, LEDGER_PARTITION):
+                raise LayoutError(f"cannot write to {self.path}, which has folders by {levels}")
+            by_levels[tuple(levels)] = models
+        return by_levels
+
+
+def open_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The ledger at ``path``, after a glance to see that nothing else is kept there."""
     folder = Folder(spark, path)
-    if folder.is_file():
-        return []
-    file = folder.first_file()
-    return file and [name.partition("=")[0] for name in file.split("/")[:-1]]
-
-
-def _folder_value(name: str) -> Column:
-    """What a folder in the row's ``url`` says of a column, escaped once there and once as a URL."""
-    url, label = F.col("url"), f"/{name}="
-    value = F.substring_index(F.substring_index(url, label, -1), "/", 1)
-    plain = F.when(value.contains("%"), percent_decoded(percent_decoded(value))).otherwise(value)
-    return F.when(url.contains(label) & (value != _NO_VALUE), plain)
+    if file := "only" if folder.is_file() else folder.first_file():
+        _check_common_levels(path, [name.partition("=")[0] for name in file.split("/")[:-1]])
+    return Ledger(spark, folder.path)
+
+
+def read_ledger(spark: SparkSession, path: str, **wanted: Collection[object]) -> DataFrame:
+    """The published values of any ledger, under the ``wanted`` values of its partition columns."""
+    return open_ledger(spark, path).read(**wanted).select(PUBLISHED.names)
+
+
+def _check_common_levels(path: str, levels: list[str]) -> None:
+    if levels[:4] != COMMON_LEVELS:
+        raise LayoutError(f"{path} is not a ledger: it has files in folders by {levels}")
+
+
+def _add_runs(change: Change, rows: DataFrame, levels: list[str]) -> None:
+    """Rebalancing gives a small run one file, and spreads a huge one over many tasks."""
+    dealt = rows.hint("rebalance", *LEDGER_PARTITION)
+    if levels == COMMON_LEVELS:
+        dealt = dealt.withColumn(NAME_PREFIX, F.concat_ws("-", F.lit("run"), "reference_date"))
+        levels = [*levels, NAME_PREFIX]
+    with on_all_cores(rows):
+        change.add(dealt, levels)

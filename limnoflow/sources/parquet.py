@@ -1,28 +1,21 @@
-"""Parquet files and partitioned folders, read with declared schemas."""
+"""Reading Parquet folders and lists of files, and writing partitioned folders."""
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from limnoflow.functions.dates import utc_date
 from limnoflow.session import default_option
 from limnoflow.sizes import estimated_bytes
 from limnoflow.sources.folders import NO_SIDE_FILES
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTES_PER_WRITER = (8 << 20, 64 << 20)
-_MODEL_FOLDER = re.compile(r".*?/(model_id=[^/]*)(?=/)")
+_PATTERN_CHARACTER = r"[\\{}\[\]*?]"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,67 +24,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def read_folder(
-    spark: SparkSession, path: str | list[str], schema: StructType, **options: str
-) -> DataFrame:
-    """Read flat or partitioned Parquet.
+def read_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Read flat or partitioned Parquet that has the declared types.
 
     Extra columns are ignored, missing ones are null, and folder names such as
     ``reference_date=2024-11-02`` take the declared type.
     """
-    # Spark would list each folder in a task of its own, which costs more than the listing.
-    with default_option(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with _few_listing_tasks(spark):
         return spark.read.load(path, "parquet", schema, **options).select(*schema.names)
 
 
-def read_conformed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    wanted: Mapping[str, Collection[str]] | None = None,
-    url_column: str | None = None,
-    **options: str,
-) -> DataFrame:
-    """Like :func:`read_folder`, for files that other software wrote with looser types.
-
-    Dates and depths are often stored as text and member numbers as doubles, and each model may do
-    it differently. So one footer is read for each ``model_id=`` folder name, and that of every file
-    outside such folders. Values that cannot take the declared type become null.
-
-    Args:
-        wanted: The values of some columns that the caller is going to filter for. Folders that are
-            named for other values are not looked at.
-        url_column: A further column to hold the URL of each row's file.
-    """
-    declared = read_folder(spark, path, schema, **options)
-    paths_by_types = _paths_by_types(declared, path, schema, wanted)
-
-    def conformed(actual: Sequence[StructField], rows: DataFrame) -> DataFrame:
-        source = [F.col("_metadata.file_path").alias(url_column)] if url_column else []
-        return rows.select(*conformed_columns(actual, schema), *source)
-
-    if paths_by_types.keys() <= {tuple(schema)}:
-        return conformed(schema, declared) if url_column else declared
-    if len(paths_by_types) == 1:
-        paths_by_types = dict.fromkeys(paths_by_types, path)
-    elif "recursiveFileLookup" not in options:
-        options = {"basePath": path, **options}
-    parts = [
-        conformed(actual, read_folder(spark, paths, StructType(list(actual)), **options))
-        for actual, paths in paths_by_types.items()
-    ]
-    return reduce(DataFrame.union, parts)
-
+def load_listed(reader: DataFrameReader, urls: DataFrame) -> DataFrame:
+    """Load the paths in the only column of ``urls``, taking none of them for a pattern.
 
-def common_stored_schema(spark: SparkSession, path: str, schema: StructType) -> StructType:
-    """``schema`` with the types that the files under ``path`` use, provided that they agree."""
-    kinds = list(_paths_by_types(read_folder(spark, path, schema), path, schema))
-    return StructType(list(kinds[0])) if len(kinds) == 1 else schema
-
-
-def conformed_columns(stored: Iterable[StructField], schema: StructType) -> list[Column]:
-    """The ``stored`` columns with the types of ``schema``; null where a value cannot take it."""
-    return [_cast(column, schema[column.name].dataType) for column in stored]
+    Spark plans a scan on its driver. The list goes there within the JVM, and never into Python.
+    """
+    spark = urls.sparkSession
+    literal = urls.toDF("url").select(F.regexp_replace("url", _PATTERN_CHARACTER, r"\\$0"))
+    paths = getattr(literal._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    with _few_listing_tasks(spark):
+        return DataFrame(reader._jreader.load(paths), spark)
 
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
@@ -121,76 +73,6 @@ def on_all_cores(rows: DataFrame) -> Iterator[None]:
         yield
 
 
-def _input_files(rows: DataFrame) -> list[str]:
-    """The sorted URLs that Spark has listed, fetched from the JVM in a single call."""
-    join = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return sorted(filter(None, join("\n", rows._jdf.inputFiles()).split("\n")))
-
-
-def _as_path(url: str) -> str:
-    """A path that Spark takes literally, although it may hold the characters of a pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(url))
-
-
-def _paths_by_types(
-    listed: DataFrame,
-    path: str,
-    schema: StructType,
-    wanted: Mapping[str, Collection[str]] | None = None,
-) -> dict[tuple[StructField, ...], list[str]]:
-    """The model folders and other files that ``listed`` reads, by the types that they store."""
-    samples: dict[str, str] = {}
-    places = defaultdict(set)
-    for url in (urls := _input_files(listed)):
-        names = dict(unquote(unquote(part)).split("=", 1) for part in url.split("/") if "=" in part)
-        if all(names[name] in values for name, values in (wanted or {}).items() if name in names):
-            place, writer = found.group(0, 1) if (found := _MODEL_FOLDER.match(url)) else (url, url)
-            samples[writer] = _as_path(url)
-            places[writer].add(_as_path(place))
-
-    paths_by_types = defaultdict(list)
-    whole = path if len(samples) == len(urls) else None
-    for writers, stored in _stored_types(listed.sparkSession, samples, whole):
-        actual = tuple(StructField(c.name, stored.get(c.name, c.dataType)) for c in schema)
-        paths_by_types[actual] += [place for writer in writers for place in places[writer]]
-    return paths_by_types
-
-
-def _stored_types(
-    spark: SparkSession, samples: Mapping[str, str], whole: str | None = None
-) -> Iterator[tuple[list[str], dict[str, DataType]]]:
-    """Split named files into groups whose column types agree, by halving those that do not.
-
-    If they are all the files under one path, naming it as ``whole`` spares Spark looking up each.
-    """
-    if not samples:
-        return
-    # A damaged file is reported by the scan, if the scan turns out to need it.
-    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True)
-    try:
-        stored = reader.load(whole or list(samples.values()), "parquet").schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored = StructType()
-    except Py4JJavaError as error:
-        if len(samples) == 1 or "CANNOT_MERGE" not in str(error):
-            raise
-        entries = list(samples.items())
-        for half in (entries[: len(entries) // 2], entries[len(entries) // 2 :]):
-            yield from _stored_types(spark, dict(half))
-        return
-    # Spark itself reads a time without a zone as UTC, and a column without a type as nulls.
-    typed = [c for c in stored if c.dataType.typeName() not in ("timestamp_ntz", "void")]
-    yield list(samples), {column.name: column.dataType for column in typed}
-
-
-def _cast(stored: StructField, declared: DataType) -> Column:
-    """A stored column as its declared type, with times that name no zone taken as UTC."""
-    value = F.col(stored.name)
-    if (stored.dataType, declared) == (TimestampType(), DateType()):
-        value = utc_date(value)
-    elif (stored.dataType, declared) == (StringType(), TimestampType()):
-        endings = ("Z", "T00:00Z", "")
-        value = F.coalesce(*[F.concat(value, F.lit(end)).try_cast(declared) for end in endings])
-    return value if stored.dataType == declared else value.try_cast(declared).alias(stored.name)
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would list each path in a task of its own, which costs more than the listing."""
+    return default_option(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from limnoflow import schemas
 from limnoflow.session import default_option
 from limnoflow.sources.folders import Folder, OwnFolder, store
-from limnoflow.sources.parquet import no_rows, read_conformed, read_folder, write_partitioned
+from limnoflow.sources.parquet import no_rows, read_folder, write_partitioned
 
 _CREATING = "_CREATING"
 _CREATED = "_CREATED"
@@ -36,8 +36,7 @@ class PartitionedTable:
     :meth:`recover` finishes an interrupted one from that copy.
 
     Spark cannot replace a partition with nothing. A table whose rows can be withdrawn names a
-    ``never_null`` column; an emptied partition then holds one blank row, which reads skip. A table
-    that other software writes to as well may be ``loosely_typed``.
+    ``never_null`` column; an emptied partition then holds one blank row, which reads skip.
     """
 
     spark: SparkSession
@@ -45,7 +44,6 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
     never_null: str | None = None
-    loosely_typed: bool = False
 
     def exists(self) -> bool:
         """Whether the folder is there, other than as the remains of a stopped :meth:`create`."""
@@ -106,20 +104,13 @@ class PartitionedTable:
             rows.to(self.schema).write.parquet(copy)
 
     @contextmanager
-    def replacing_partitions(
-        self, rows: DataFrame, keys: Sequence[str] = ()
-    ) -> Iterator[DataFrame]:
+    def replacing_partitions(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Give the stored copy of ``rows`` to a block, and replace the partitions if it ends well.
 
-        ``rows`` may have extra columns, which the block sees and the table does not. If ``keys`` go
-        beyond the partition columns, the stored rows under other keys than those of ``rows`` stay.
+        ``rows`` may have extra columns, which the block sees and the table does not.
         """
         with self._change() as copy:
-            yield (staged := store(rows, copy))
-            if set(keys) - set(self.partition_by):
-                replaced = staged.select(*keys).distinct()
-                kept = self.read_partitions(replaced).join(replaced, list(keys), "left_anti")
-                kept.write.mode("append").parquet(copy)
+            yield store(rows, copy)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``slices``, and keep all others.
@@ -161,10 +152,11 @@ class PartitionedTable:
                 self._apply(change)
 
     def _scan(self, wanted: Mapping[str, Collection[object]]) -> DataFrame:
-        pattern = f"{self.path}/{folder_pattern(self.partition_by, wanted)}"
-        read = read_conformed if self.loosely_typed else read_folder
-        with without_sink_log(self.spark):
-            return read(self.spark, pattern, self.schema, basePath=self.path)
+        folders = "/".join(f"{name}={_pattern(wanted.get(name))}" for name in self.partition_by)
+        # Spark would look for a stream's log under the pattern, and only log a warning.
+        with default_option(self.spark, _IGNORE_SINK_LOG, "true"):
+            pattern = f"{self.path}/{folders}"
+            return read_folder(self.spark, pattern, self.schema, basePath=self.path)
 
     def _read_listed(self, partitions: Collection[Row]) -> DataFrame:
         wanted = {name: {row[name] for row in partitions} for name in self.partition_by}
@@ -195,16 +187,6 @@ def open_archive(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.ARCHIVE, schemas.RUN)
 
 
-def folder_pattern(levels: Sequence[str], wanted: Mapping[str, Collection[object]]) -> str:
-    """A glob for nested partition folders that takes in at least those of the ``wanted`` values."""
-    return "/".join(f"{name}={_pattern(wanted.get(name))}" for name in levels)
-
-
-def without_sink_log(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keeps Spark from looking for a stream's log under a pattern, which only logs a warning."""
-    return default_option(spark, _IGNORE_SINK_LOG, "true")
-
-
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
     """The partitions that ``rows`` fall in: one entry per folder, as in Spark's own listing."""
     return rows.select(*columns).distinct().select(*map(_as_text, columns)).collect()

@@ -23,19 +23,22 @@ from limnoflow.operators.submissions import Forecaster, map_model_ids
 from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import ISSUE, PROFILE, RUN
 from limnoflow.session import side_by_side
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, materialize
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.runner import StreamJob
 
+Feed = FileTable | DataFrame
+
 _BUCKET = "lake_bucket"
 _MAX_BUCKETS = 256
 
 
 def physical_metrics_job(
-    archive: DataFrame, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
+    archive: Feed, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
 ) -> StreamJob:
     """Keep stability and thermocline depth current, recomputing just the profiles that change."""
-    spark = archive.sparkSession
+    spark = _session(archive)
     bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
     history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
     result = _by_run_and_bucket(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS)
@@ -54,12 +57,12 @@ def physical_metrics_job(
             lambda: history.append(changed.select("*", bucket)),
         )
 
-    feed = archive.where(readings.is_temperature())
+    feed = _wanted_part(archive, forecaster)
     return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
 def mixing_probability_job(
-    archive: DataFrame, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
+    archive: Feed, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
 ) -> StreamJob:
     """Keep the mixing probability current.
 
@@ -67,7 +70,7 @@ def mixing_probability_job(
     that a batch touches is therefore replaced whole. A reading between a profile's ends can never
     become one, so the history holds only the ends.
     """
-    spark = archive.sparkSession
+    spark = _session(archive)
     bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
     history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
     result = _by_run_and_bucket(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS)
@@ -85,18 +88,18 @@ def mixing_probability_job(
             lambda: history.append(arrived),
         )
 
-    feed = archive.where(readings.is_temperature())
+    feed = _wanted_part(archive, forecaster)
     return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
-def run_arrivals_job(archive: DataFrame, folder: str, pause_minutes: int = 60) -> StreamJob:
+def run_arrivals_job(archive: Feed, folder: str, pause_minutes: int = 60) -> StreamJob:
     """Keep a table of each run's bursts of deliveries, which a longer pause separates.
 
     A batch is summed up in spans too short to hold a pause. These are merged with the stored bursts
     of their runs alone, so a late row can bridge two of them. Each run notes the last batch that it
     took in, and so never counts one twice.
     """
-    result = PartitionedTable(archive.sparkSession, f"{folder}/bursts", schemas.BURSTS, RUN)
+    result = PartitionedTable(_session(archive), f"{folder}/bursts", schemas.BURSTS, RUN)
     pause = pause_minutes * 60_000_000
 
     def process(batch: DataFrame, number: int) -> None:
@@ -118,6 +121,16 @@ def run_arrivals_job(archive: DataFrame, folder: str, pause_minutes: int = 60) -
     return StreamJob(archive, process, result, folder, bookkeeping=["batch"])
 
 
+def _session(archive: Feed) -> SparkSession:
+    return archive.spark if isinstance(archive, FileTable) else archive.sparkSession
+
+
+def _wanted_part(archive: Feed, forecaster: Forecaster) -> Feed:
+    if isinstance(archive, FileTable):
+        return forecaster.scope.narrow(archive)
+    return archive.where(readings.is_temperature())
+
+
 def _merge_spans(spans: DataFrame, pause_micros: int) -> DataFrame:
     in_order = Window.partitionBy(*RUN).orderBy("first_at")
     ended = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -13,13 +13,14 @@ from limnoflow.schemas import SITE_DAY
 from limnoflow.session import side_by_side
 from limnoflow.settings import Physics, Project
 from limnoflow.sources.folders import materialize
+from limnoflow.sources.ledger import Ledger
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.buoys import open_good_readings
 from limnoflow.streaming.runner import StreamJob
 
 
 def inbox_job(
-    uploads: DataFrame, table: PartitionedTable, folder: str, project: Project = Project()
+    uploads: DataFrame, table: Ledger, folder: str, project: Project = Project()
 ) -> StreamJob:
     """Validate uploads as they arrive and merge the accepted ones into the ledger ``table``."""
     quarantine = open_rejected_files(uploads.sparkSession, f"{folder}/rejected_files")

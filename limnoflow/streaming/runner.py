@@ -6,30 +6,32 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from limnoflow.sizes import make_room_for
+from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, scratch_tables
-from limnoflow.sources.parquet import common_stored_schema, conformed_columns
+from limnoflow.sources.footers import allow_types, conformed_columns
+from limnoflow.sources.ledger import Ledger
 from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.stores import relative_entry
+
+BYTES_PER_BATCH = 64 << 30
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a Parquet file or a growing folder; a backlog is taken in batches of bounded size.
 
     The files may have looser types than ``schema`` if all have the same, and one is there already.
     """
-    stored = common_stored_schema(spark, path, schema)
+    stored = FileTable(spark, path, schema).stored_schema()
+    allow_types(spark, stored)
     make_room_for(spark.read.schema(stored).parquet(path), at_once=bytes_per_batch)
-    if Folder(spark, path).is_file():
-        # Spark streams folders and patterns only, so one file becomes a pattern for itself.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", bytes_per_batch)
-    # Files that are moved in keep their old time stamp, and must not be skipped for their age.
-    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.format("parquet").schema(stored)
+    rows = _follow(reader, Folder(spark, path), bytes_per_batch)
     return rows.select(*conformed_columns(stored, schema))
 
 
@@ -41,11 +43,14 @@ class StreamJob:
     run twice. Tables that it materializes last for that batch only. The ``histories`` that it
     appends to have their small files merged every ``compact_every`` batches. The ``bookkeeping``
     columns of the stored table are no part of the result.
+
+    In place of a stream, a job may follow a table of files. Only their names are then streamed, and
+    each batch reads its wanted files by their own types, so these may change while the job runs.
     """
 
-    stream: DataFrame
+    stream: DataFrame | FileTable
     process: Callable[[DataFrame, int], None]
-    result: PartitionedTable
+    result: PartitionedTable | Ledger
     folder: str
     histories: Sequence[PartitionedTable] = ()
     compact_every: int = 32
@@ -53,6 +58,7 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or else take what is there and stop."""
+        table = self.stream if isinstance(self.stream, FileTable) else None
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             for history in self.histories:
@@ -60,11 +66,12 @@ class StreamJob:
                 if batch_id % self.compact_every == 0:
                     history.compact(max_small_files=self.compact_every // 2)
             with scratch_tables(self.result.spark):
-                self.process(batch, batch_id)
+                self.process(_arrived_rows(table, batch) if table else batch, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        stream = _arriving_files(table) if table else self.stream
         return (
-            self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(run_batch)
             .trigger(**trigger)
             .start()
@@ -74,3 +81,22 @@ class StreamJob:
         """Like :meth:`start`, but wait for the job to end and then read the stored result."""
         self.start(interval).awaitTermination()
         return self.result.read().drop(*self.bookkeeping)
+
+
+def _follow(reader: DataStreamReader, folder: Folder, bytes_per_batch: int) -> DataFrame:
+    # Spark streams folders and patterns only, so one file becomes a pattern for itself.
+    path = f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path
+    # Files that are moved in keep their old time stamp, and must not be skipped for their age.
+    return reader.load(path, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
+def _arriving_files(table: FileTable) -> DataFrame:
+    reader = table.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return _follow(reader, table.folder, BYTES_PER_BATCH).select(relative_entry(table.folder))
+
+
+def _arrived_rows(table: FileTable, files: DataFrame) -> DataFrame:
+    if table.folder.is_file():
+        return table.read()
+    return table.listing(table.screen(files)).read()

@@ -7,9 +7,13 @@ import pytest
 
 from limnoflow.session import start_session
 from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
+from limnoflow.sources.stores import DIRECT_ACCESS_OPTION
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +22,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -39,6 +43,14 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session", params=["true", "false"], ids=["direct", "through Spark"])
+def any_access(request, spark):
+    """A session whose tasks reach files themselves, and one as for a store that only Spark can."""
+    session = spark.newSession()
+    session.conf.set(DIRECT_ACCESS_OPTION, request.param)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to learn from."""

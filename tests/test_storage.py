@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,10 +16,10 @@ from limnoflow.plans import ingestion
 from limnoflow.plans.dataset import Dataset
 from limnoflow.session import default_option, side_by_side, tune
 from limnoflow.sources import partitioned
+from limnoflow.sources.archive import stored_archive
 from limnoflow.sources.folders import materialize, scratch_tables, shared_root
 from limnoflow.sources.ledger import open_ledger
 from limnoflow.sources.object_store import Location
-from limnoflow.sources.parquet import read_conformed
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.runner import read_stream
 from tests.support import (
@@ -35,6 +36,13 @@ from tests.support import (
 )
 
 
+def by_partition(spark, path):
+    return PartitionedTable(spark, path, schemas.LEDGER, schemas.LEDGER_PARTITION)
+
+
+both_tables = pytest.mark.parametrize("open_table", [open_ledger, by_partition])
+
+
 def published(spark, *values):
     rows = [ledger_row(issued=issued, site_id=site, prediction=p) for issued, site, p in values]
     return frame(spark, "published_forecasts", rows)
@@ -44,8 +52,9 @@ def contents(table):
     return sorted((r.reference_date.day, r.site_id, r.prediction) for r in table.read().collect())
 
 
-def test_an_absent_ledger_is_empty_but_a_broken_one_is_an_error(spark, tmp_path):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+@both_tables
+def test_an_absent_ledger_is_empty_but_a_broken_one_is_an_error(spark, tmp_path, open_table):
+    ledger = open_table(spark, f"{tmp_path}/ledger")
     assert ledger.read().columns == schemas.LEDGER.names
     assert contents(ledger) == []
     ledger.create(published(spark, (1, "alder", 1.0)))
@@ -55,26 +64,35 @@ def test_an_absent_ledger_is_empty_but_a_broken_one_is_an_error(spark, tmp_path)
         contents(ledger)
 
 
-def test_partition_names_come_back_as_they_went_in(spark, tmp_path):
+@both_tables
+def test_partition_names_come_back_as_they_went_in(spark, tmp_path, open_table):
     names = ["", " ", "007", "a/b", "50% {x,y}*", "Åsnes ", "GOTM", "gotm"]
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = open_table(spark, f"{tmp_path}/ledger")
     ledger.create(frame(spark, "published_forecasts", [ledger_row(model_id=n) for n in names]))
     assert sorted(row.model_id for row in ledger.read().collect()) == sorted(names)
-    for name in names:
+
+    def found_under(name):
         keys = frame(spark, "published_forecasts", [ledger_row(model_id=name)])
-        assert [row.model_id for row in ledger.read_partitions(keys).collect()] == [name]
+        return [row.model_id for row in ledger.read_partitions(keys).collect()]
+
+    found = side_by_side(spark, *[partial(found_under, name) for name in names])
+    assert found == [[name] for name in names]
 
 
-def test_absurd_issue_dates_do_not_block_a_table(spark, tmp_path):
+@both_tables
+def test_absurd_issue_dates_do_not_block_a_table(spark, tmp_path, open_table):
     days = [date.min, date(1582, 10, 10), date.max]
     rows = frame(spark, "published_forecasts", [ledger_row(reference_date=d) for d in days])
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = open_table(spark, f"{tmp_path}/ledger")
     ledger.create(rows)
     assert sorted(row.reference_date for row in ledger.read_partitions(rows).collect()) == days
 
 
-def test_replacing_a_slice_keeps_its_neighbours_and_leaves_other_folders_alone(spark, tmp_path):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+@both_tables
+def test_replacing_a_slice_keeps_its_neighbours_and_leaves_other_folders_alone(
+    spark, tmp_path, open_table
+):
+    ledger = open_table(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0), (1, "birch", 2.0), (2, "alder", 3.0)))
     untouched = set(tmp_path.rglob("reference_date=2024-11-02/*"))
     rows = published(spark, (1, "alder", 9.0), (3, "birch", 8.0))
@@ -83,13 +101,13 @@ def test_replacing_a_slice_keeps_its_neighbours_and_leaves_other_folders_alone(s
         ledger.replace_slices(rows, rows.select(*schemas.LEDGER_SLICE))
         assert contents(ledger) == expected
     assert set(tmp_path.rglob("reference_date=2024-11-02/*")) == untouched
-    assert not list(tmp_path.glob("ledger/_pending/*"))
+    assert not [*tmp_path.glob("ledger/_pending/*"), *tmp_path.glob("ledger/_changes/*")]
 
 
 def test_a_stop_between_dropping_a_partition_and_moving_in_its_successor_loses_nothing(
     spark, tmp_path, monkeypatch
 ):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = by_partition(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0), (1, "birch", 2.0)))
     rows = published(spark, (1, "alder", 9.0))
 
@@ -128,7 +146,7 @@ def test_a_first_write_that_was_stopped_can_be_repeated(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize("fill", [PartitionedTable.create, PartitionedTable.replace_partitions])
 def test_a_table_is_never_created_over_another(spark, tmp_path, fill):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = by_partition(spark, f"{tmp_path}/ledger")
     fill(ledger, published(spark, (1, "alder", 1.0)))
     with pytest.raises(FileExistsError):
         ledger.create(published(spark, (1, "birch", 2.0)))
@@ -136,7 +154,7 @@ def test_a_table_is_never_created_over_another(spark, tmp_path, fill):
 
 
 def test_compaction_merges_the_files_of_cluttered_partitions_only(spark, tmp_path):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = by_partition(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0), (2, "alder", 2.0)))
     for _ in range(2):
         ledger.append(published(spark, (1, "alder", 1.0)))
@@ -148,7 +166,7 @@ def test_compaction_merges_the_files_of_cluttered_partitions_only(spark, tmp_pat
 
 
 def test_a_change_that_was_not_completed_is_never_applied(spark, tmp_path):
-    ledger = open_ledger(spark, f"{tmp_path}/ledger")
+    ledger = by_partition(spark, f"{tmp_path}/ledger")
     ledger.create(published(spark, (1, "alder", 1.0)))
     rows = published(spark, (1, "birch", 2.0))
     with pytest.raises(InterruptedError), ledger.replacing_partitions(rows):
@@ -174,8 +192,8 @@ def test_loosely_typed_files_are_conformed(spark, tmp_path):
     stored = proper.cast(pa.schema([(f.name, loose.get(f.name, f.type)) for f in proper.schema]))
     stored = stored.append_column("extra", stored["depth"])
     pq.write_to_dataset(stored, tmp_path / "a b", ["site_id"])
-    rows = read_conformed(spark, f"{tmp_path}/a b", schemas.ARCHIVE)
-    assert rows.schema == schemas.ARCHIVE
+    rows = stored_archive(spark, f"{tmp_path}/a b").read()
+    assert rows.schema.toNullable() == schemas.ARCHIVE
     assert_same_rows(rows.toArrow(), proper)
 
 
@@ -192,7 +210,7 @@ def test_each_model_may_store_its_own_types(spark, tmp_path, folders):
         target = tmp_path / "forecast_archive.parquet"
         pq.write_to_dataset(stored_as(table, **habits[model]), target, folders)
     rows = Dataset(spark, str(tmp_path)).archive
-    assert rows.schema == schemas.ARCHIVE
+    assert rows.schema.toNullable() == schemas.ARCHIVE
     assert_same_rows(rows.toArrow(), pa.concat_tables(tables.values()))
     found = ingestion.scan_forecasts(spark, str(tmp_path)).collect()
     assert sorted(row[:3] for row in found) == [(m, day(1), len(SUMMER)) for m in sorted(habits)]
