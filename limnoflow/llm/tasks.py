@@ -132,6 +132,11 @@ def list_views(lists: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
 def eight_bytes_at(data: bytes | np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as a little-endian number, zero-padded."""
     return np.ndarray(len(data), "<u8", bytes(data) + bytes(8), strides=(1,))
