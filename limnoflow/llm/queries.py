@@ -1,7 +1,7 @@
 """The text operators with production settings, as functions of a session and a data folder.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``,
-``quality``) and ``pages`` (``page_id``, ``url``, ``html``) as Parquet.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels``
+(``doc_id``, ``quality``) and ``pages`` (``page_id``, ``url``, ``html``) as Parquet.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from limnoflow.llm import quality_ranker
 from limnoflow.llm.bpe import BytePairCodec
 from limnoflow.llm.exact_dedup import exact_duplicates
 from limnoflow.llm.fertility import apply_rules, measure_fertility
+from limnoflow.llm.fill_in_middle import fill_in_middle, restored
 from limnoflow.llm.html_extraction import extract_main_text
 from limnoflow.llm.language_id import identify_languages, train_language_model
 from limnoflow.llm.near_dedup import near_duplicates
 from limnoflow.llm.packing import pack, token_counts
 from limnoflow.llm.shingles import Similarity
+from limnoflow.llm.source_divergence import audit_sources
 from limnoflow.llm.suffix_dedup import cut_repeats
 from limnoflow.llm.tables import read_table, save
 from limnoflow.llm.tasks import batch_udf, text_bytes
+from limnoflow.llm.token_counts import count_tokens
 from limnoflow.llm.token_files import read_token_files, write_token_files
 from limnoflow.llm.vocabularies import vocabulary_file
-from limnoflow.sources.folders import OwnFolder, shared_root
+from limnoflow.sources.folders import OwnFolder, materialize_step, shared_root
 
 TEXT_OWNERS_SQL = """
 WITH folded AS (
@@ -62,6 +65,59 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN covered USING (doc_id)
 """
 
+SOURCE_DIVERGENCES_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT doc, lang, source, unnest(terms) AS term FROM split),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+counted AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM split) JOIN kept USING (lang)
+    LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+rated AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 1)
+            // (sum(n) OVER (PARTITION BY lang) + count(*) OVER own) AS q
+    FROM counted WINDOW own AS (PARTITION BY lang, source)),
+padded AS (
+    SELECT lang, source, term, p FROM rated UNION SELECT lang, source, '', 1 FROM split),
+found AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item,
+        sum((a.p - b.p) * (a.p - b.p) // b.p)::BIGINT AS value
+    FROM padded a JOIN padded b USING (lang, term) WHERE a.source != b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM rated WHERE n > 0 AND p > q)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 200
+"""
+
+INFILLING_DIGESTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+        sha256(concat('1:', doc_id)) AS digest,
+        [('0x' || substr(digest, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || substr(body, 1, a) AS prefix, '<S>' || substr(body, b + 1) AS suffix,
+        '<M>' || substr(body, a + 1, b - a) AS middle,
+        CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+    if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                     WHEN 'spm' THEN suffix || prefix || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""
+
 
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from."""
@@ -140,7 +196,8 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 80 percent of four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return near_duplicates(docs, Similarity(words=4, percent=80)).drop("text_hash")
+    similarity = Similarity(words=4, percent=80)
+    return materialize_step(spark, lambda: near_duplicates(docs, similarity).drop("text_hash"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +238,26 @@ def bpe_round_trip(
     )
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", digest(codec.encode()).alias("sums")).select("doc_id", "sums.*")
+
+
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overruns a context of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer_file = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
+    return count_tokens(docs, tokenizer_file, limit=2048, by_word=True)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most telling terms."""
+    docs = read_table(spark, data_dir, "documents")
+    return materialize_step(spark, lambda: audit_sources(docs, min_documents=3, top_terms=200))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents for infilling; give digests of each, and of it restored."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    output = F.col("output")
+    texts = {"output_sha256": output, "restored_sha256": restored(output, F.col("form"))}
+    return examples.withColumns({name: F.sha2(t, 256) for name, t in texts.items()}).drop("output")
