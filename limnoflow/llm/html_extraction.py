@@ -2,91 +2,114 @@
 
 With its markup stripped, a page is a column of lines. Links, furniture and the edges of layout
 containers leave blank lines, and an article leaves a dense run of long ones. Summing the lengths
-over a sliding window gives a curve that surges where such a run begins and dives to zero where it
-ends. The main text lies between the first surge and the last dive in the part of the layout that
-has the strongest run.
+over a sliding window gives a curve that surges where such a run begins and dives where it ends. The
+main text reaches from its first surge to the dive after its last, across neighbouring containers.
+
+Tags and names only weigh lines and tell which runs belong together. On a page that has none, the
+curve alone decides.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from dataclasses import dataclass, field
 from itertools import accumulate, groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnoflow.llm.html_lines import HEADINGS, Element, Line, page_lines
+from limnoflow.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, page_lines
 from limnoflow.llm.tasks import row_udf, whole_text
 
 _MAX_LINK_SHARE = 0.6
-_TITLE_WEIGHT = 4
+_TITLE_WEIGHT = 8
+_MARKED_WEIGHT = 4
+
+
+@dataclass(slots=True)
+class _Run:
+    """The lines from the foot of a rise in the curve to the next dive.
+
+    Attributes:
+        adjacent: No list of links stands between it and the run before.
+    """
+
+    lines: list[Line]
+    peak: float
+    adjacent: bool
 
+    @property
+    def first(self) -> Element:
+        return self.lines[0].block
 
-class _Run(NamedTuple):
-    """The lines from the foot of a rise in the distribution to the next dive."""
+    @property
+    def has_title(self) -> bool:
+        return any(line.block.tag == "h1" for line in self.lines)
 
-    start: int
-    end: int
-    peak: int
-    container: Element
 
+@dataclass(slots=True, eq=False)
+class _Story:
+    """Runs that continue one another, by their places on the page."""
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
+    places: list[int] = field(default_factory=list)
+    has_title: bool = False
+    n_paragraphs: int = 0
+
+
+def extract_main_text(
+    pages: DataFrame, window: int = 3, surge: int = 80, dive: int = 0
+) -> DataFrame:
     """The ``page_id``, ``url``, main ``text`` and its ``n_chars`` of every row of ``pages``.
 
     The whole ``html`` is read, however long or broken. If it is null or has no main text, the
-    text is empty. Null ids and addresses and repeated rows pass through, other columns are
-    ignored, and of two equally strong parts of a page the first wins. Nothing is shuffled.
+    text is empty. Null ids and addresses and repeated rows pass through, other columns are ignored
+    whatever their names, and of two equally strong parts of a page the first wins. An empty table
+    gives an empty result. Nothing is shuffled.
 
     Args:
-        window: How many lines are summed; that many blank lines in a row are a dive.
+        window: How many lines are summed.
         surge: The sum that counts as a surge. On a page that never reaches it, the highest does.
+        dive: The sum at or below which a run of text has ended.
     """
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
-    text = row_udf(lambda html: main_text(html, window, surge), "string")(whole_text("html"))
+    text = row_udf(lambda html: main_text(html, window, surge, dive), "string")(whole_text("html"))
     extracted = pages.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, window: int = 3, surge: int = 80) -> str:
+def main_text(html: str, window: int = 3, surge: int = 80, dive: int = 0) -> str:
     """One page's main text: a block per line, references decoded and white space collapsed."""
-    column = _column(page_lines(html), window)
-    runs = _runs(column, window)
+    runs = _runs(page_lines(html), window, dive)
     if not runs:
         return ""
-    threshold = min(surge, max(run.peak for run in runs))
-    strength: Counter[Element] = Counter()
-    for run in runs:
-        lines = [line for line in column[run.start : run.end] if line]
-        titled = len(lines) > 1 and any(line.block.tag == "h1" for line in lines)
-        if titled or run.peak >= threshold:
-            weight = _TITLE_WEIGHT if titled else 1
-            strength[run.container] += weight * sum(len(line.text) for line in lines)
-    [(home, _)] = strength.most_common(1)
-    kept = [run for run in runs if _same_part(run.container, home)]
-    if home.parent is None:
-        kept = [run for run in kept if run.peak >= threshold] or kept
-    return "\n".join(line.text for line in column[kept[0].start : kept[-1].end] if line)
-
-
-def _column(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines, with ``None`` for those that are not prose and for the edges of containers."""
-    titles = [line for line in lines if line.block.tag == "h1" and not line.block.furniture]
-    shown = [line if _is_prose(line, titles[-1:] == [line]) else None for line in lines]
-    for is_marked in (lambda block: block.main, lambda block: block.article):
-        inside = [line if line and is_marked(line.block) else None for line in shown]
-        if any(inside) and (_has_title(inside) or 4 * _length(inside) >= _titled_length(shown)):
-            shown = inside
+    start, end = _ends(_strongest(_stories(runs, surge), runs, surge), runs, surge)
+    return "\n".join(line.text for run in runs[start : end + 1] for line in run.lines)
+
+
+def _runs(lines: list[Line], window: int, dive: int) -> list[_Run]:
+    """Lay the lines out as a column of lengths, and cut it wherever their window sum dives."""
+    titles = [line for line in lines if line.block.tag == "h1" and line.block.weight]
     column: list[Line | None] = []
-    previous = None
-    for line in shown:
-        if line and previous and _parted(previous.block, line.block):
-            column += [None] * window
-        column.append(line)
-        previous = line or previous
-    return column
+    links_above, previous, n_links = {}, None, 0
+    for line in lines:
+        if _is_prose(line, is_last_title=bool(titles) and line is titles[-1]):
+            if previous and previous.block.container is not line.block.container:
+                column += [None] * window
+            links_above[len(column)], previous, n_links = n_links, line, 0
+            column.append(line)
+        elif not line.block.article:
+            column.append(None)
+            n_links += line.n_links if line.block.weight else 0
+
+    totals = [0, *accumulate(_length(line) if line else 0 for line in column)]
+    curve = [totals[min(i + window, len(column))] - totals[i] for i in range(len(column))]
+    runs = []
+    for risen, stretch in groupby(range(len(column)), lambda i: curve[i] > dive):
+        rows = list(stretch)
+        if risen and (filled := [i for i in rows if column[i]]):
+            peak, adjacent = max(curve[i] for i in rows), links_above[filled[0]] < window
+            runs.append(_Run([column[i] for i in filled], peak, adjacent))
+    return runs
 
 
 def _is_prose(line: Line, is_last_title: bool) -> bool:
@@ -94,46 +117,100 @@ def _is_prose(line: Line, is_last_title: bool) -> bool:
     block = line.block
     is_heading = block.tag in HEADINGS
     heads_article = is_heading and (block.article or block.main or is_last_title)
-    if block.furniture or (block.header and not heads_article):
+    if not block.weight or (block.header and not heads_article):
+        return False
+    if line.furniture_chars >= len(line.text.replace(" ", "")):
         return False
     lone_link = line.n_links == 1 and block.article and (is_heading or block.tag == "p")
     return bool(lone_link) or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
 
 
-def _has_title(lines: list[Line | None]) -> bool:
-    return any(line and line.block.tag == "h1" for line in lines)
-
+def _length(line: Line) -> float:
+    return len(line.text) * line.block.weight
 
-def _length(lines: list[Line | None]) -> int:
-    return sum(len(line.text) for line in lines if line)
 
+def _stories(runs: list[_Run], surge: int) -> list[_Story]:
+    """Chain the runs that lie in one part of the page, or that lead on from each other."""
+    stories: list[_Story] = []
+    by_part: dict[object, _Story] = {}
+    story = None
+    for place, run in enumerate(runs):
+        part = _part(run.first)
+        if not (story and _leads_on(story, runs[place - 1], run, surge)):
+            story = by_part.get(part)
+        if not story or (run.first.tag == "h1" and not story.has_title):
+            stories.append(story := _Story())
+        by_part[part] = story
+        story.places.append(place)
+        story.has_title |= run.has_title
+        story.n_paragraphs += sum(len(line.text) >= surge for line in run.lines)
+    return stories
 
-def _titled_length(lines: list[Line | None]) -> int:
-    """How much text stands right beside a title; teasers marked as articles must not oust it."""
-    titled = {line.block.container for line in lines if line and line.block.tag == "h1"}
-    return _length([line for line in lines if line and line.block.container in titled])
 
+def _part(block: Element) -> object:
+    """What the runs in one article, in like-named siblings or else in one container share."""
+    container = block.container
+    if container.tag == "section":
+        return block.article or block.main or (container.parent,)
+    alike = container.classes and (container.parent, container.tag, container.classes)
+    return block.article or block.main or alike or container
 
-def _parted(above: Element, below: Element) -> bool:
-    """Whether a container's edge lies between two lines. A title goes with the text under it."""
-    inner = below.container
-    leads_in = above.tag == "h1" and inner.parent and inner.parent.container is above.container
-    return inner is not above.container and not leads_in
 
+def _leads_on(story: _Story, before: _Run, run: _Run, surge: int) -> bool:
+    """Whether ``run`` carries on from the one ``before`` it, across a container's edge.
 
-def _runs(column: list[Line | None], window: int) -> list[_Run]:
-    totals = [0, *accumulate(len(line.text) if line else 0 for line in column)]
-    sums = [totals[min(i + window, len(column))] - totals[i] for i in range(len(column))]
-    runs = []
-    for risen, stretch in groupby(range(len(column)), lambda i: sums[i] > 0):
-        if risen:
-            start, *rest = stretch
-            end = start + len(rest) + 1
-            runs.append(_Run(start, end, max(sums[start:end]), column[end - 1].block.container))
-    return runs
-
-
-def _same_part(one: Element, other: Element) -> bool:
-    """Whether two containers are the same, or like-named siblings that share an article."""
-    alike = one.parent is other.parent and (one.tag, one.classes) == (other.tag, other.classes)
-    return one is other or (alike and (one.tag == "section" or bool(one.classes)))
+    A title with at most a lead paragraph wants a body. After that it takes a surge, or a name.
+    """
+    if not run.adjacent or run.first.tag == "h1":
+        return False
+    above, below = before.first, run.first
+    if above.article or (above.main and not below.main):
+        return False
+    if story.n_paragraphs < 2 and (story.has_title or above.tag in HEADINGS):
+        return story.has_title or not (below.article or below.main)
+    if below.article or below.main or below.container.tag == "td":
+        return False
+    outer, inner = above.container, below.container
+    if inner.parent is None:
+        return run.peak >= surge and below.tag not in CONTAINERS
+    is_inside = inner.parent.container is outer
+    is_plain_sibling = inner.parent is outer.parent and not (inner.classes or outer.classes)
+    return inner.named_content or (run.peak >= surge and (is_inside or is_plain_sibling))
+
+
+def _strongest(stories: list[_Story], runs: list[_Run], surge: int) -> _Story:
+    """The story with the most text, by weight. Only one with a heading can beat a marked one."""
+
+    def is_marked(story: _Story) -> bool:
+        return any(runs[place].first.article or runs[place].first.main for place in story.places)
+
+    def strength(story: _Story) -> tuple[bool, bool, float]:
+        lines = [line for place in story.places for line in runs[place].lines]
+        titled, marked = story.has_title and len(lines) > 1, is_marked(story)
+        surges = any(runs[place].peak >= surge for place in story.places)
+        stands_out = titled or marked or (surges and (unmarked or lines[0].block.tag in HEADINGS))
+        weight = (_TITLE_WEIGHT if titled else 1) * (_MARKED_WEIGHT if marked else 1)
+        return story.has_title and marked, stands_out, weight * sum(map(_length, lines))
+
+    unmarked = not any(map(is_marked, stories))
+    return max(stories, key=strength)
+
+
+def _ends(story: _Story, runs: list[_Run], surge: int) -> tuple[int, int]:
+    """The story's first and last surge, with a heading above and closing paragraphs below."""
+    high_enough = min(surge, max(runs[place].peak for place in story.places))
+    surges = [place for place in story.places if runs[place].peak >= high_enough]
+    start, end, own = surges[0], surges[-1], set(story.places)
+    for place in range(start - 1, -1, -1):
+        if place not in own or not (runs[place + 1].adjacent or runs[place].first.main):
+            break
+        if runs[place].first.tag in HEADINGS or runs[place].has_title or runs[place].first.main:
+            start = place
+    while end + 1 in own and _closes(runs[end + 1]):
+        end += 1
+    return start, end
+
+
+def _closes(run: _Run) -> bool:
+    """Whether a run that does not surge is still the end of the text above it."""
+    return run.adjacent and (run.first.tag not in CONTAINERS or run.first.main is not None)

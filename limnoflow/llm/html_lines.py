@@ -10,8 +10,8 @@ from html import unescape
 # HTML elements by how they are laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article center div form main section td".split())
-_BLOCKS = HEADINGS | _CONTAINERS | frozenset(
+CONTAINERS = frozenset("article center div form main section td".split())
+_BLOCKS = HEADINGS | CONTAINERS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure "
     "footer header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
@@ -24,21 +24,29 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# What marks the parts around an article: elements, words in a class, id or role, and stems that
-# are telling even where a name runs its words together.
+# What marks the parts around an article: elements, and words in a class, id or role. The first of
+# these words hardly ever mean anything else, even run together. The second also occur in topics.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad adbox ads alert alertdialog aside complementary consent contentinfo copyright dialog "
-    "disclaimer discussion foot gdpr legal login masthead modal nav pager pagination popup promo "
-    "promoted recommended replies reply respond responses search share sharing side signup social "
-    "tags toolbar topbar topnav".split()
+_TELLING_WORD = re.compile(
+    "^(ads?|adbox|gdpr|nav|topnav)$|advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|"
+    "navbar|navigation|newsletter|sidebar|sponsor|subscribe(?!r)|widget"
 )
-_FURNITURE_STEMS = re.compile(
-    "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|notice|"
-    "related|sidebar|sponsor|subscribe|widget"
+_AMBIGUOUS_WORDS = frozenset(
+    "alert alertdialog aside complementary consent contentinfo copyright dialog disclaimer "
+    "discussion foot legal login masthead modal notice notices pager pagination popup promo "
+    "promoted recommended related relatedposts replies reply respond responses search share "
+    "sharing side signup social tags toolbar topbar".split()
 )
+# Words that name an article's text, and words that name any piece of a layout.
+_CONTENT_WORDS = frozenset("article body content entry intro lead post prose story text".split())
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    "area articles bar block bottom box buttons col column container form global icons inner item "
+    "left links list main media page panel posts primary right secondary section site slot stories "
+    "thread tools top unit user wrap wrapper".split()
+)
+_DOUBTFUL_WEIGHT = 0.5
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -64,8 +72,11 @@ class Element:
     """An element, with what is known of its subtree and its ancestors.
 
     Attributes:
-        furniture: It lies in a menu, advert or the like.
-        suspect: It is named like furniture, but might wrap the whole page.
+        weight: What its text counts for: nothing if it is hidden or lies in a menu, advert or the
+            like, and less than 1 if a name suggests as much.
+        suspect: It is a block named as furniture, but might wrap the whole page.
+        aside: It lies within a line, and is named as furniture.
+        main: The element above it that the page marks as its main part.
         article: The element above it that the page marks as an article.
         container: The nearest element above it that lays out several lines, or the article.
         frames: A menu or sidebar element lies below it.
@@ -74,10 +85,12 @@ class Element:
     tag: str
     parent: Element | None = None
     classes: str = ""
-    furniture: bool = False
+    weight: float = 1
     suspect: bool = False
+    aside: bool = False
+    named_content: bool = False
     header: bool = False
-    main: bool = False
+    main: Element | None = None
     block: Element | None = None
     article: Element | None = None
     container: Element | None = None
@@ -90,12 +103,13 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, and how many links and linked characters it has."""
+    """The text of one block, its links, and its characters in links and in named furniture."""
 
     text: str
     block: Element
     n_links: int
     link_chars: int
+    furniture_chars: int
 
 
 def page_lines(html: str) -> list[Line]:
@@ -126,16 +140,18 @@ class _Page:
         self._open: Counter[str] = Counter()
         self._lines: list[Line] = []
         self._parts: list[str] = []
-        self._n_links = self._link_chars = 0
+        self._n_links = self._link_chars = self._furniture_chars = 0
 
     def add_text(self, source: str) -> None:
         element = self._current
-        if element.furniture and not element.block.furniture:
+        if element.block.weight and not element.weight:
             return
         text = _decode_references(source) if "&" in source else source
         self._parts.append(text)
         if self._open["a"]:
             self._link_chars += len(" ".join(text.split()))
+        if element.aside:
+            self._furniture_chars += len("".join(text.split()))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -153,15 +169,16 @@ class _Page:
         if tag in _VOID or tag in ("html", "head", "body") or _closes_itself(attributes):
             return
         parent = self._current
-        element = Element(tag, parent, furniture=parent.furniture or tag in _FURNITURE_TAGS)
+        element = Element(tag, parent, aside=parent.aside)
+        element.weight = 0 if tag in _FURNITURE_TAGS else parent.weight
         element.block = element if tag in _BLOCKS else parent.block
         element.suspect = tag == "form"
         element.header = tag == "header"
-        element.main = tag == "main"
+        element.main = element if tag == "main" else None
         element.article = element if tag == "article" else None
         if attributes and not (self._open["pre"] or self._open["code"]):
             _read_attributes(element, attributes)
-        element.n_titles = int(tag == "h1" or element.main)
+        element.n_titles = int(tag == "h1" or bool(element.main))
         self._current = element
         self._elements.append(element)
         self._open[tag] += 1
@@ -188,11 +205,12 @@ class _Page:
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             block = self._current.block
-            self._lines.append(Line(text, block, self._n_links, self._link_chars))
-            if not block.furniture:
+            counts = self._n_links, self._link_chars, self._furniture_chars
+            self._lines.append(Line(text, block, *counts))
+            if block.weight:
                 block.n_lines += 1
                 block.n_chars += len(text)
-        self._parts, self._n_links, self._link_chars = [], 0, 0
+        self._parts, self._n_links, self._link_chars, self._furniture_chars = [], 0, 0, 0
 
 
 def _decode_references(source: str) -> str:
@@ -209,22 +227,40 @@ def _read_attributes(element: Element, source: str) -> None:
     if values.keys() == {"href"}:
         return
     element.classes, role = values.get("class", ""), values.get("role", "")
-    # A heading's id usually just spells out its text.
-    name = "" if element.tag in HEADINGS else values.get("id", "")
-    names = _STATE_CLASS.sub("", f"{element.classes} {name} {role}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    named_furniture = any(w in _FURNITURE_WORDS or _FURNITURE_STEMS.search(w) for w in words)
-    element.suspect |= named_furniture
-    element.header |= "header" in words and element.tag not in HEADINGS
-    element.main |= role == "main"
-    element.furniture |= (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(values.get("style", "")))
-        or (named_furniture and element.block is not element)
-    )
-    if role == "article":
-        element.article = element
+    classes = [_words(name) for name in _STATE_CLASS.sub("", f"{element.classes} {role}").split()]
+    # A heading's id usually just spells out its text, and a section's often does.
+    own_name = set() if element.tag in HEADINGS else _words(values.get("id", ""))
+    weights = [_name_weight(words, is_class=True) for words in classes]
+    if element.tag == "section" and own_name <= _AMBIGUOUS_WORDS | _LAYOUT_WORDS:
+        weights.append(max(_name_weight(own_name, is_class=False), _DOUBTFUL_WEIGHT))
+    else:
+        weights.append(_name_weight(own_name, is_class=False))
+    of_content = [words for words in (*classes, own_name) if words and words <= _CONTENT_WORDS]
+
+    named_furniture = min(weights) == 0 and not any(len(words) > 1 for words in of_content)
+    element.named_content = bool(of_content)
+    element.suspect |= named_furniture and element.block is element
+    element.aside |= named_furniture and element.block is not element
+    element.header |= element.tag not in HEADINGS and "header" in own_name.union(*classes)
+    element.weight = min(element.weight, min(weights) or 1)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(values.get("style", "")):
+        element.weight = 0
+    if role in ("article", "main"):
+        setattr(element, role, element)
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _name_weight(words: set[str], is_class: bool) -> float:
+    """0 for a name that can only mean furniture, less than 1 for one that might, and else 1."""
+    telling = set(filter(_TELLING_WORD.search, words))
+    if not telling and not words & _AMBIGUOUS_WORDS:
+        return 1
+    has_topic = bool(words - telling - _AMBIGUOUS_WORDS - _LAYOUT_WORDS)
+    return _DOUBTFUL_WEIGHT if has_topic and not (telling and is_class) else 0
 
 
 def _add_to_parent(element: Element) -> None:
@@ -253,9 +289,9 @@ def _inherit(element: Element, root: Element) -> None:
     # By the HTML standard, an article inside another one is a comment on it.
     is_comment = bool(element.article and parent.article)
     is_suspect = element.suspect or is_comment or (element.header and parent is root)
-    element.furniture |= parent.furniture or (is_suspect and not wraps_page)
+    element.weight = 0 if is_suspect and not wraps_page else min(element.weight, parent.weight)
     element.header = parent.header or (element.header and not wraps_page)
-    element.main |= parent.main
+    element.main = parent.main or element.main
     element.article = parent.article or element.article
-    lays_out = element.tag in _CONTAINERS and element.n_lines > 1 and not element.header
+    lays_out = element.tag in CONTAINERS and element.n_lines > 1 and not element.header
     element.container = element.article or (element if lays_out else parent.container)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,9 @@ BLOCKS = ["The title", prose(1, 40), "No.", prose(2, 60), "End."]
 TITLE, SUBTITLE = f"<h1>{BLOCKS[0]}</h1>", f"<h2>{BLOCKS[0]}</h2>"
 FIRST, SECOND = ("".join(f"<p>{text}</p>" for text in half) for half in (BLOCKS[1:3], BLOCKS[3:]))
 BODY = FIRST + SECOND
+LEAD, REST = f"<p>{BLOCKS[1]}</p>", f"<p>{BLOCKS[2]}</p>{SECOND}"
+TOPICS = ["legal-background", "side-effects", "related-work", "binary-search"]
+SECTIONS = "".join(map("<section id={}><p>{}</section>".format, TOPICS, BLOCKS[1:]))
 NOISE = f"<p>{prose(3, 30)}</p><p>{prose(4, 30)}</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 5 + "</ul>"
 
@@ -67,6 +71,23 @@ LAYOUTS = {
         f"<div>{TITLE}{BODY}</div><div id=comments><article>{NOISE * 9}</article></div>"
     ),
     "teasers as articles": f"<div>{TITLE}{BODY}</div><div><article><p>Read next</article></div>",
+    "introduction and sections": (
+        f"<nav>{LINKS}</nav><main>{TITLE}<section>{FIRST}</section>{LINKS}"
+        f"<section class=last>{SECOND}</section></main><div>{NOISE}</div>"
+    ),
+    "lead and content": f"<main>{TITLE}{LEAD}<div class=content>{REST}</div></main>",
+    "title, lead and body apart": (
+        f"{LINKS}<div>{TITLE}<div class=lead>{FIRST}</div><div class=body>{SECOND}</div></div>"
+        "<div>Legal</div>"
+    ),
+    "title and lead above the body": (
+        f"<div class=a>{TITLE}{LEAD}</div><div class=b><div>{REST}</div></div>{LINKS}<div>{NOISE}"
+    ),
+    "sections about furniture words": (
+        f"<article>{TITLE}{SECTIONS}<section id=comments>{NOISE}</section>"
+        f"<div class=related-posts>{NOISE}</div></article>"
+    ),
+    "body for subscribers": f"{TITLE}<div class='article-body subscriber-content'>{BODY}</div>",
     "hidden parts": (
         f"<title>t</title><article>{TITLE}<!-- <p>old</p> -->{FIRST}<p hidden>x</p>"
         "<style>p{}</style><SCRIPT>w('</p><p>no')</SCRIPT >"
@@ -99,6 +120,49 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "1 < 2 && unbroken Aé <p> &lt; link �\nOnly a link"
 
 
+def test_a_name_never_cuts_words_out_of_a_paragraph():
+    page = "<p>The <span class=share-price>42 dollar</span> <b class=ad>quote</b><p><b class=ad>Buy"
+    assert main_text(page) == "The 42 dollar quote"
+
+
+def by_window_sums(lengths, window=3, surge=80, dive=0):
+    """The places of the lines from the first surge to the dive after the last."""
+    sums = [sum(lengths[at : at + window]) for at in range(len(lengths))]
+    humps = [list(rows) for up, rows in groupby(range(len(sums)), lambda at: sums[at] > dive) if up]
+    surges = [rows for rows in humps if max(sums[at] for at in rows) >= surge]
+    return [at for at in range(surges[0][0], surges[-1][-1] + 1) if lengths[at]]
+
+
+def kept_places(lengths, **settings):
+    """The same from a page without telling tags or names, where a length of 0 is a link."""
+    lines = (str(at).zfill(n) if n else "<a href=x>link</a>" for at, n in enumerate(lengths))
+    return list(map(int, main_text("<p>".join(lines), **settings).split()))
+
+
+LENGTHS = st.lists(st.sampled_from([0, 0, 0, 0, 5, 20, 45, 200]), max_size=25)
+
+
+@given(LENGTHS, LENGTHS, st.integers(1, 5), st.integers(30, 150))
+def test_a_bare_page_gives_what_plain_window_sums_give(above, below, window, surge):
+    lengths = [*above, 150, *below]
+    expected = by_window_sums(lengths, window, surge)
+    assert kept_places(lengths, window=window, surge=surge) == expected
+
+
+def test_it_takes_both_the_surge_and_the_dive_to_find_the_ends():
+    lengths = [30, 0, 0, 0, 10, 200, 5, 0, 0, 0, 90, 10, 0, 0, 0, 40]
+    assert kept_places(lengths) == by_window_sums(lengths) == [4, 5, 6, 10, 11]
+    everything = [at for at, length in enumerate(lengths) if length]
+    assert kept_places(lengths, surge=0) == kept_places(lengths, dive=-1) == everything
+
+
+def test_the_curve_spans_bare_containers():
+    weak = "<div><p>Hello<p>Sign in</div>"
+    page = f"{weak}<div>{FIRST}</div><div>{SECOND}</div>{weak}"
+    assert main_text(page).split("\n") == BLOCKS[1:]
+    assert main_text(page, surge=0).count("Hello") == main_text(page, dive=-1).count("Hello") == 2
+
+
 def test_the_window_decides_what_is_a_dive():
     page = f"{BODY}{LINKS}<p>Afterword"
     assert [main_text(page, window).endswith("Afterword") for window in (5, 6)] == [False, True]
