@@ -4,7 +4,8 @@ Documents with the same set of shingles are first reduced to one. The forest the
 document its longest-common-prefix neighbours, and the closest few are compared in full. That
 takes linear work however large a group of copies is, and connects nearly all of it. Wherever a
 region of the forest still holds more than one component, an exact filter finds the pairs that
-could join them. A link is therefore missed only if its two documents share no region in any tree.
+could join them, a few per document at a time. A link is therefore missed only if its two documents
+share no region in any tree.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from limnoflow.llm.components import connected_components, with_component
 from limnoflow.llm.lsh_forest import Forest, Labeller, closest_candidates, shared_regions
-from limnoflow.llm.prefix_filter import crossing_candidates
+from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.tables import doc_id, lookup, retain, save, text_hash
 from limnoflow.llm.tasks import row_udf, text_bytes
 
+_QUOTA_FACTOR = 8
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
@@ -51,10 +54,8 @@ def near_duplicates(
     links = _confirm(closest_candidates(members, forest), texts, similarity)
     components = connected_components(links.union(copies))
 
-    undecided = texts.join(lookup(_in_mixed_regions(members, components)), "doc_id")
-    bridges = _confirm(crossing_candidates(save(undecided), similarity), texts, similarity)
-    if not bridges.isEmpty():
-        components = connected_components(components.union(bridges))
+    undecided = save(texts.join(lookup(_in_mixed_regions(members, components)), "doc_id"))
+    components = _joined_further(components, undecided, similarity)
 
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     grouped = with_component(sketches, components)
@@ -80,6 +81,24 @@ def _sketches(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFr
     return sketched.select("doc_id", "text_hash", "s.*")
 
 
+def _joined_further(components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge all components that a link between two of ``texts`` joins.
+
+    A document is settled once all its candidates have been compared in full. The others go round
+    again with a larger quota, but by then most of their candidates lie in their own component.
+    """
+    sets, quota = describe_sets(texts, similarity), 1
+    while not (sets := save(with_component(sets, components))).isEmpty():
+        quota *= _QUOTA_FACTOR
+        offers = save(crossing_candidates(sets, similarity.percent, quota))
+        ends = "least(doc_id, partner) AS one", "greatest(doc_id, partner) AS other"
+        bridges = _confirm(offers.selectExpr(*ends).distinct(), texts, similarity)
+        if not bridges.isEmpty():
+            components = connected_components(components.union(bridges))
+        sets = sets.join(offers.where("has_more"), "doc_id", "left_semi").drop("component_id")
+    return components
+
+
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidate pairs whose texts are similar. Only the texts of candidates are shuffled."""
     pairs = save(candidates)
@@ -94,9 +113,9 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _in_mixed_regions(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents that share a region with another component, and their own component."""
+    """The documents that share a region with another component."""
     placed = with_component(members, components)
     is_mixed = F.min("component_id") < F.max("component_id")
     mixed = save(placed.groupBy("region").agg(is_mixed.alias("mixed")).where("mixed"))
     undecided = placed.join(lookup(mixed), "region", "left_semi")
-    return save(undecided.select("doc_id", "component_id").distinct())
+    return save(undecided.select("doc_id").distinct())

@@ -1,52 +1,95 @@
-"""Finding every pair of documents that could join two components, without trying them all.
+"""Finding the pairs of documents that could join two components, without listing them all.
 
 If all sets are sorted in one order, two similar ones share a shingle within their first fifth or
-so (Xiao et al. 2008). With rare shingles first, boilerplate hardly ever gets there. All bounds
-used here are exact: they let some dissimilar pairs through, and never stop a similar one.
+so (Xiao et al. 2008). With rare shingles first, boilerplate hardly ever gets there, and most
+documents meet few others. Pages made from one template have no rare shingles, and nearly all meet.
+Such a *crowd* is dealt into blocks, whose small parity bitmaps are compared inside tasks, so that
+only the pairs that may well be similar ever become rows.
+
+All bounds are exact: they let some dissimilar pairs through, and never stop a similar one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnoflow.llm.parity import Sketch, least_distance, parity_bitmap, screen_blocks
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.tables import lookup, save
 from limnoflow.llm.tasks import PerWorker, map_rows, row_udf
 
 _COUNTERS = 1 << 20
-_PARITY_WORDS = 32
-
+# A block has about this many shingles, and so at most as many bytes of bitmaps.
+_BLOCK_LOAD = 1 << 23
+_LEAST_LOAD = 1 << 11
+# About how many bitmaps a task compares for the cost of one joined row.
+_COMPARISONS_PER_ROW = 64
+_OFFER = "doc_id long, partner long, distance double, has_more boolean"
 
-def crossing_candidates(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``one`` and ``other`` that include all similar pairs with differing ``component_id``.
 
-    ``docs`` has ``doc_id``, ``component_id`` and the ``text`` as bytes.
-    """
-    percent = similarity.percent
+def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size``, ``prefix`` and ``parity`` of each ``doc_id`` and its ``text`` in bytes."""
     frequencies = _shingle_frequencies(docs, similarity)
     shared = PerWorker(docs.sparkSession, lambda: frequencies)
     describe = row_udf(
-        lambda text: _describe(similarity.hashes(text), shared.get(), percent),
-        "size long, prefix array<long>, parity array<long>",
+        lambda text: _describe(similarity.hashes(text), shared.get(), similarity.percent),
+        "size long, prefix array<long>, parity binary",
+    )
+    return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*").distinct()
+
+
+def crossing_candidates(sets: DataFrame, percent: int, quota: int) -> DataFrame:
+    """Each document's closest possible partners in other components, ``quota`` at a time.
+
+    Args:
+        sets: Saved rows of :func:`describe_sets`, with their ``component_id``.
+
+    Returns:
+        ``doc_id``, ``partner`` and ``has_more``. Unless that is true in one of a document's rows,
+        they include every document of another component that it is similar to.
+    """
+    entries = _hopeful_entries(sets, percent)
+    entries = entries.drop("crowd").join(lookup(_crowd_of_shingles(entries)), "shingle")
+    load = F.greatest(F.max("size"), F.lit(_LEAST_LOAD)).alias("load")
+    members = save(
+        entries.groupBy("crowd", "component_id", "doc_id").agg(load, F.sum("rivals").alias("met"))
     )
-    sets = docs.select("doc_id", "component_id", describe("text").alias("set"))
-    entries = (
-        save(sets.select("doc_id", "component_id", "set.*"))
-        .select("*", F.posexplode("prefix").alias("position", "shingle"))
-        .withColumn("rest", F.col("size") - F.col("position"))
-        .drop("prefix", "position")
+    crowds = lookup(save(_crowds(members)))
+    dense = members.join(crowds, "crowd").where("dense")
+    sparse = entries.join(crowds.where("NOT dense"), "crowd", "left_semi")
+
+    order = Window.partitionBy("doc_id").orderBy("distance", F.xxhash64("doc_id", "partner"))
+    is_last = F.row_number().over(order) == quota
+    return (
+        _offers_in_blocks(dense, sets, percent, quota)
+        .union(_offers_by_shingle(sparse, sets, percent))
+        .repartition("doc_id")
+        .groupBy("doc_id", "partner")
+        .agg(F.min("distance").alias("distance"), F.max("has_more").alias("has_more"))
+        .withColumn("place", F.row_number().over(order))
+        .withColumn("is_cut", is_last & F.lead("partner").over(order).isNotNull())
+        .where(F.col("place") <= quota)
+        .selectExpr("doc_id", "partner", "has_more OR is_cut AS has_more")
     )
 
-    def suffices(overlap: Column, sizes: Column) -> Column:
-        return overlap * (100 + percent) >= sizes * percent
 
+def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
+    return overlap * (100 + percent) >= sizes * percent
+
+
+def _hopeful_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix shingles at which a set could first meet a similar one of another component."""
+    entries = sets.select(
+        "doc_id", "component_id", "size", F.posexplode("prefix").alias("position", "shingle")
+    ).withColumn("rest", F.col("size") - F.col("position"))
     # Only a set with enough left after a shingle can be the smaller of a pair that meets there.
-    as_smaller = F.when(suffices(F.col("rest"), 2 * F.col("size")), F.col("size"))
+    as_smaller = F.when(_suffices(F.col("rest"), 2 * F.col("size"), percent), F.col("size"))
     contested = (
         entries.groupBy("shingle", "component_id")
         .agg(F.count("*").alias("n"), F.min(as_smaller).alias("smallest"))
@@ -55,27 +98,97 @@ def crossing_candidates(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.count("*").alias("n_components"),
             F.min("smallest").alias("smallest"),
             F.max(F.struct("n", "component_id"))["component_id"].alias("majority"),
+            F.min(F.xxhash64("component_id")).alias("crowd"),
         )
         .where("n_components > 1 AND smallest IS NOT NULL")
     )
-    hopeful = save(
-        entries.join(lookup(save(contested)), "shingle").where(
-            suffices(F.col("rest"), F.col("size") + F.col("smallest"))
+    hopeful = entries.join(lookup(save(contested)), "shingle").where(
+        _suffices(F.col("rest"), F.col("size") + F.col("smallest"), percent)
+    )
+    return save(hopeful.drop("position", "n_components", "smallest"))
+
+
+def _crowd_of_shingles(entries: DataFrame) -> DataFrame:
+    """Label each shingle with the least label two steps away, and count its ``rivals``.
+
+    Documents that nearly all meet end up under one label, while a long chain falls apart. No pair
+    is lost either way, because all documents that have a shingle join its crowd.
+    """
+    least = F.min("crowd").alias("crowd")
+    of_components = save(entries.groupBy("component_id").agg(least))
+    return save(
+        entries.drop("crowd")
+        .join(lookup(of_components), "component_id")
+        .groupBy("shingle")
+        .agg(least, F.expr("count_if(component_id != majority) AS rivals"))
+        .where("rivals > 0")
+    )
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """Each crowd's ``largest`` component, its blocks, and whether they are cheaper than a join.
+
+    Each crossing pair has a member outside that component. So its members, which may be most of the
+    corpus, get blocks of their own that are never set against each other.
+    """
+    largest = F.max(F.struct("n", "component_id", "load"))
+    comparisons = F.sum("n").cast("double") * (F.sum("n") - largest["n"])
+    return (
+        members.groupBy("crowd", "component_id")
+        .agg(F.count("*").alias("n"), F.sum("load").alias("load"), F.sum("met").alias("met"))
+        .groupBy("crowd")
+        .agg(
+            largest["component_id"].alias("largest"),
+            F.ceil((F.sum("load") - largest["load"]) / _BLOCK_LOAD).alias("outer"),
+            F.ceil(largest["load"] / _BLOCK_LOAD).alias("inner"),
+            (comparisons <= _COMPARISONS_PER_ROW * F.sum("met")).alias("dense"),
         )
     )
 
-    # Each crossing pair has a member outside the shingle's largest component, so the members of
-    # that component, which may be most of the corpus, are never set against each other.
-    outsiders = hopeful.where("component_id != majority").alias("a")
-    sizes = F.col("a.size") + F.col("b.size")
-    flips = (F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i]) for i in range(_PARITY_WORDS))
-    pairs = outsiders.join(hopeful.alias("b"), "shingle").where(
+
+def _offers_in_blocks(members: DataFrame, sets: DataFrame, percent: int, quota: int) -> DataFrame:
+    """Send each bitmap once to every block of its crowd that it has to be compared with."""
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    is_inner = F.col("component_id") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    facing = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    tile = ["crowd", "low", "high"]
+    dealt = (
+        members.join(sets.select("doc_id", "size", "parity"), "doc_id")
+        .withColumn("block", block)
+        .withColumn("facing", F.explode(facing))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .select(*tile, "block", *Sketch._fields)
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
+    )
+    return map_rows(dealt, partial(_screen_tiles, percent, quota), _OFFER)
+
+
+def _screen_tiles(percent: int, quota: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (_, low, high), members in groupby(rows, lambda row: row[:3]):
+        blocks = {low: [], high: []}
+        for row in members:
+            blocks[row[3]].append(Sketch(*row[4:]))
+        yield from screen_blocks(list(blocks.values()), percent, quota)
+
+
+def _offers_by_shingle(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Where few documents meet, list each pair once and only then fetch its bitmaps."""
+    outsiders = entries.where("component_id != majority").alias("a")
+    meeting = outsiders.join(entries.alias("b"), "shingle").where(
         (F.col("a.component_id") != F.col("b.component_id"))
-        & suffices(F.least("a.rest", "b.rest"), sizes)
-        & suffices(sizes - sum(map(F.bit_count, flips)), 2 * sizes)
+        & _suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), percent)
     )
     ends = "a.doc_id", "b.doc_id"
-    return pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+    pairs = meeting.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+    for end in pairs.columns:
+        named = sets.select("doc_id", "size", "parity").toDF(end, f"{end}_size", f"{end}_parity")
+        pairs = pairs.join(named, end)
+    distance = row_udf(partial(least_distance, percent), "double")
+    distance = distance("one_size", "one_parity", "other_size", "other_parity")
+    close = pairs.select("one", "other", distance.alias("distance")).dropna()
+    return close.selectExpr("stack(2, one, other, other, one)", "distance", "false")
 
 
 def _shingle_frequencies(docs: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -102,11 +215,7 @@ def _count_shingles(similarity: Similarity, rows: Iterator[tuple[bytes]]) -> Ite
 
 
 def _describe(hashes: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple:
-    """A set's size, its rarest shingles, and the parity of its count in each of many buckets.
-
-    Two sets differ in at least as many shingles as their parities do in bits (Sandes et al. 2020).
-    """
+    """A set's size, its rarest shingles, and its bitmap."""
     rarest_first = hashes[frequencies[hashes % _COUNTERS].argsort(kind="stable")].view(np.int64)
     may_differ = len(hashes) * (100 - percent) // 100
-    buckets = np.bincount(rarest_first % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
-    return len(hashes), rarest_first[: may_differ + 1], np.packbits(buckets & 1).view(np.int64)
+    return len(hashes), rarest_first[: may_differ + 1], parity_bitmap(hashes)

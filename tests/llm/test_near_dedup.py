@@ -2,17 +2,20 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from limnoflow.llm import near_dedup, queries
+from limnoflow.llm import near_dedup, prefix_filter, queries
 from limnoflow.llm.components import connected_components
 from limnoflow.llm.lsh_forest import Forest, Labeller, closest_candidates
 from limnoflow.llm.near_dedup import near_duplicates
-from limnoflow.llm.prefix_filter import crossing_candidates
+from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets
 from limnoflow.llm.shingles import Similarity
+from limnoflow.llm.tables import save
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, ordered, prose, words
 
 
@@ -110,14 +113,61 @@ def test_a_crowded_region_is_descended_to_small_leaves(spark):
     assert pairs == leaves | {(a, b) for a in range(39) for b in (a + 1, 39)}
 
 
-def test_exact_filter_keeps_every_crossing_link_and_few_other_pairs(spark):
-    texts = edited_copies(2, 300, 10)
-    rows = [(doc, doc % 7, text.encode()) for doc, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, component_id long, text binary")
-    found = set(map(tuple, crossing_candidates(docs, Similarity()).collect()))
+@pytest.mark.parametrize("comparisons_per_row", [0, 64], ids=["by join", "in blocks"])
+def test_exact_filter_keeps_every_crossing_link_and_few_other_pairs(
+    spark, monkeypatch, comparisons_per_row
+):
+    monkeypatch.setattr(prefix_filter, "_COMPARISONS_PER_ROW", comparisons_per_row)
+    monkeypatch.setattr(prefix_filter, "_BLOCK_LOAD", 100_000)
+    # The lengths lie on both sides of a step in the bitmaps' width.
+    texts = [text.rsplit(" ", 14 + n % 9)[0] for n, text in enumerate(edited_copies(2, 300, 10))]
+    components = [min(doc % 12, 6) for doc in range(300)]
+    rows = [(doc, text.encode()) for doc, text in enumerate(texts)]
+    sets = describe_sets(spark.createDataFrame(rows, "doc_id long, text binary"), Similarity())
+    sets = save(sets.selectExpr("*", "least(doc_id % 12, 6) AS component_id"))
+    found = {row[:2] for row in crossing_candidates(sets, 80, quota=300).collect()}
     links = all_links([(doc, shingles(text, 5)) for doc, text in enumerate(texts)])
-    crossing = {(a, b) for a, b in links if a % 7 != b % 7}
-    assert crossing <= found and 500 < len(found) < 1.2 * len(crossing)
+    crossing = {(a, b) for a, b in links if components[a] != components[b]}
+    crossing |= {(b, a) for a, b in crossing}
+    assert crossing <= found and 1000 < len(found) < 1.2 * len(crossing)
+
+    few = crossing_candidates(sets, 80, quota=3).collect()
+    n_partners = Counter(doc for doc, _ in found)
+    assert Counter(row.doc_id for row in few) == {doc: min(n, 3) for doc, n in n_partners.items()}
+    assert {r.doc_id for r in few if r.has_more} == {doc for doc, n in n_partners.items() if n > 3}
+
+
+def test_pages_from_one_template_give_few_pairs_and_lose_no_link(spark, monkeypatch):
+    rng, template = random.Random(0), words("template", 3000)
+    choices = [[rng.randrange(2) for _ in range(231)] for _ in range(200)]
+    for n_changes in (80, 82, 83, 84, 86):
+        changed = set(rng.sample(range(1, 231), n_changes))
+        choices.append([choice ^ (at in changed) for at, choice in enumerate(choices[n_changes])])
+    rows = numbered(
+        " ".join(w if at % 13 else f"{w}-{own[at // 13]}" for at, w in enumerate(template))
+        for own in choices
+    )
+    n_offers = []
+
+    def counting(*arguments):
+        offers = save(crossing_candidates(*arguments))
+        n_offers.append(offers.count())
+        return offers
+
+    monkeypatch.setattr(near_dedup, "crossing_candidates", counting)
+    found = near_duplicates(documents(spark, rows), Similarity(words=4)).drop("text_hash").collect()
+    assert ordered(found) == brute_force(rows, 4)
+    assert sum(not row.kept for row in found) >= 3 and 0 < sum(n_offers) < len(rows) / 4
+
+
+def test_documents_with_more_candidates_than_the_quota_go_round_again(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_QUOTA_FACTOR", 2)
+    cliques = [f"{prose(4, 200)} {prose(clique, 12)}" for clique in range(2)]
+    rows = numbered(f"{text} copy{n}".encode() for text in cliques for n in range(4))
+    texts = spark.createDataFrame(rows, "doc_id long, text binary")
+    unlinked = spark.createDataFrame([], "doc_id long, component_id long")
+    joined = near_dedup._joined_further(unlinked, texts, Similarity())
+    assert dict(joined.collect()) == dict.fromkeys(range(1, 8), 0)
 
 
 def test_components_of_paths_hubs_and_loops(spark):
