@@ -2,17 +2,19 @@
 
 Prose compresses into tokens at a rate that is typical of its language. Tables, shouting, markup and
 garbled encodings take more tokens per character or fall back to raw bytes, and spam repeats few
-tokens. Since the rates differ widely between languages, each language gets bands of its own, set
-around the quartiles of all its documents. Rare and unlabelled languages use those of their script.
+tokens. Each script has fixed limits, which hold however much junk there is. Within those, the rates
+still differ widely between languages, so each learns narrower bands from the documents that pass.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +41,16 @@ _SCRIPT_BLOCKS = {
     0x0590: "Hebrew",
     0x0600: "Arabic",
     0x0700: "Other",
-    0x0900: "Indic",
+    0x0900: "Devanagari",
+    0x0980: "Brahmic",
     0x0E00: "Thai",
-    0x0E80: "Other",
+    0x0E80: "Brahmic",
+    0x10A0: "Georgian",
+    0x1100: "Other",
+    0x1200: "Ethiopic",
+    0x13A0: "Other",
+    0x1780: "Brahmic",
+    0x1800: "Other",
     0x1E00: "Latin",
     0x1F00: "Greek",
     0x2000: "",
@@ -69,6 +78,37 @@ _MEASURES = {
 }
 
 
+class Limits(NamedTuple):
+    """The fewest characters per token, the most byte fallback and the least entropy of prose."""
+
+    chars_per_token: float
+    fallback_share: float
+    token_entropy: float
+
+
+# By script or language, for a 32,000-piece model and a multilingual vocabulary of 50,000 ranks.
+# Both spell Ethiopic and most Brahmic scripts in bytes, so there only a language's band tells much.
+LIMITS = {
+    "Latin": Limits(1.9, 0.25, 0.75),
+    "Cyrillic": Limits(1.6, 0.25, 0.6),
+    "Greek": Limits(1.45, 0.25, 0.55),
+    "Armenian": Limits(0.72, 0.42, 0.55),
+    "Georgian": Limits(0.35, 0.15, 0.55),
+    "Hebrew": Limits(1.45, 0.25, 0.55),
+    "Arabic": Limits(1.35, 0.25, 0.55),
+    "Devanagari": Limits(0.75, 0.35, 0.55),
+    "Thai": Limits(0.85, 0.25, 0.55),
+    "Kana": Limits(0.7, 0.35, 0.55),
+    "Han": Limits(0.58, 0.65, 0.55),
+    "Hangul": Limits(0.9, 0.6, 0.55),
+    "Brahmic": Limits(0.3, 1, 0.35),
+    "Ethiopic": Limits(0.3, 1, 0.35),
+    "Other": Limits(0.3, 0.65, 0.35),
+    **dict.fromkeys(["ba", "cv", "kk", "ky", "mn", "sah", "tg", "tt"], Limits(1.1, 0.35, 0.6)),
+    **dict.fromkeys(["az", "ee", "gn", "ig", "mt", "tk", "yo"], Limits(1.1, 0.35, 0.7)),
+}
+
+
 @dataclass(frozen=True)
 class Rules:
     """What a document must meet.
@@ -78,14 +118,16 @@ class Rules:
         max_repeat_percent: The largest share of words that lie in repeated five-word windows.
         reach: How many interquartile ranges a band reaches beyond the quartiles.
         steady_tokens: Texts with fewer tokens measure noisily, and their bands widen to match.
-        min_documents: The fewest documents from which a language or script gets bands.
+        steady_documents: A band that was learned from this many is 1.4 times as wide.
+        limits: The fixed limits by language or script; a language's take precedence.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     reach: float = 3.0
     steady_tokens: int = 150
-    min_documents: int = 10
+    steady_documents: int = 10
+    limits: Mapping[str, Limits] = field(default_factory=LIMITS.copy)
 
 
 class Meter:
@@ -161,7 +203,7 @@ def measure_fertility(docs: DataFrame, piece_model_file: str, ranks_file: str) -
     ``chars_per_piece``, ``fallback_share`` and :func:`token_entropy` come from the SentencePiece
     model, with each run of white space as one space. ``chars_per_token`` comes from the byte-level
     ranks. A null text counts as empty; without words, all counts are 0 and the measures null.
-    ``lang`` is passed on if there is one.
+    ``lang`` is passed on if there is one, and further columns are ignored whatever their names.
     """
     piece_model, ranks = Path(piece_model_file).read_bytes(), read_ranks(ranks_file)
     meter = PerWorker(docs.sparkSession, lambda: Meter(piece_model, ranks))
@@ -175,39 +217,66 @@ def measure_fertility(docs: DataFrame, piece_model_file: str, ranks_file: str) -
 def apply_rules(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add ``base_failed``, the measures that are ``out_of_band``, and whether a row is ``kept``.
 
-    ``measured`` comes from :func:`measure_fertility`. Bands are set by all rows that pass the base
-    rules, repeated ones included, and a value on a band's edge is inside. A row whose language and
-    script are both too rare for bands is held to the base rules alone. Rows without an id are
-    judged like any other, and an empty table gives an empty result.
+    ``measured`` comes from :func:`measure_fertility`. A row must lie within its fixed limits and
+    within the band of its language, or of its script if it has no language. Bands are learned from
+    all rows that pass the base rules and the limits, repeated ones included, and are wider where
+    those are few. A value on an edge is inside. A text without letters is out of band by its
+    ``script``. Rows without an id are judged like any other, and an empty table gives no rows.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     rows = save(measured.withColumn("base_failed", base_failed))
-    levels = {"by_language": ["lang", "script"], "by_script": ["script"]}
-    banded = reduce(
-        lambda joined, name: joined.join(
-            lookup(_quartiles(rows, levels[name], name, rules)), levels[name], "left"
-        ),
-        levels,
-        rows,
+    peers = F.coalesce(F.concat(F.lit("lang "), "lang"), F.concat(F.lit("script "), "script"))
+    limited = rows.withColumn("limits", _limits(rules))
+    limited = limited.withColumns({"peers": peers, "beyond": _named(_beyond_limits(rules))})
+    bands = _bands(limited.where(~F.col("base_failed") & (F.size("beyond") == 0)))
+    outside = _named({name: _is_outside(name, rules) for name in _MEASURES})
+    judged = limited.join(lookup(bands), "peers", "left").select(
+        *rows.columns, F.array_union("beyond", outside).alias("out_of_band")
     )
-    quartiles = F.coalesce(*levels)
-    outside = [F.when(_is_outside(name, quartiles[name], rules), name) for name in _MEASURES]
-    judged = banded.select(*rows.columns, F.array_compact(F.array(*outside)).alias("out_of_band"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
 
-def _quartiles(rows: DataFrame, keys: list[str], name: str, rules: Rules) -> DataFrame:
+def _named(tests: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+
+
+def _noise(rules: Rules) -> Column:
+    return F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_tokens), "n_pieces"), F.lit(1)))
+
+
+def _limits(rules: Rules) -> Column:
+    """A row's limits, by its language or else its script; null if neither has any."""
+    table = json.dumps({key: limits._asdict() for key, limits in rules.limits.items()})
+    fields = ", ".join(f"{name}: double" for name in Limits._fields)
+    by_key = F.from_json(F.lit(table), f"map<string, struct<{fields}>>")
+    own = F.coalesce(*(F.try_element_at(by_key, F.col(key)) for key in ("lang", "script")))
+    return F.when(F.col("script") != "", own)
+
+
+def _beyond_limits(rules: Rules) -> dict[str, Column]:
+    limits, leeway = F.col("limits"), F.sqrt(_noise(rules))
+    return {
+        "script": limits.isNull(),
+        "chars_per_token": F.col("chars_per_token") * leeway < limits["chars_per_token"],
+        "fallback_share": F.col("fallback_share") > limits["fallback_share"],
+        "token_entropy": F.col("token_entropy") * leeway < limits["token_entropy"],
+    }
+
+
+def _bands(rows: DataFrame) -> DataFrame:
     """Each group's quartiles. Rounding leaves few distinct values, so a hot group stays small."""
-    quartiles = (F.percentile(F.round(m, 2), [0.25, 0.75]).alias(m) for m in _MEASURES)
-    usable = F.when(F.count("*") >= rules.min_documents, F.struct(*quartiles))
-    return save(rows.where(~F.col("base_failed")).groupBy(*keys).agg(usable.alias(name)))
+    quartiles = (F.percentile(F.round(m, 2), [0.25, 0.5, 0.75]).alias(m) for m in _MEASURES)
+    band = F.struct(F.count("*").alias("n"), *quartiles)
+    return save(rows.groupBy("peers").agg(band.alias("band")))
 
 
-def _is_outside(name: str, quartiles: Column, rules: Rules) -> Column:
-    low, high = quartiles[0], quartiles[1]
-    noise = F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_tokens), "n_pieces"), F.lit(1)))
+def _is_outside(name: str, rules: Rules) -> Column:
+    """The nearer quartile sets the spread, so junk on one side must be half of all to widen it."""
+    low, median, high = (F.col("band")[name][i] for i in range(3))
+    half = F.least(median - low, high - median)
+    doubt = _noise(rules) * F.sqrt(1 + rules.steady_documents / F.col("band.n"))
     below, above = (
-        noise * F.greatest(rules.reach * (high - low), F.lit(least)) for least in _MEASURES[name]
+        half + doubt * F.greatest(2 * rules.reach * half, F.lit(least)) for least in _MEASURES[name]
     )
-    return (F.col(name) < low - below) | (F.col(name) > high + above)
+    return (F.col(name) < median - below) | (F.col(name) > median + above)

@@ -1,24 +1,67 @@
 """Word counts against plain SQL, token measures against the libraries, and the bands."""
 
 import math
+import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from hypothesis import given
+from hypothesis import strategies as st
 
 from limnoflow.llm import queries
-from limnoflow.llm.fertility import Meter, token_entropy
+from limnoflow.llm.fertility import LIMITS, Meter, token_entropy, word_counts
 from limnoflow.llm.vocabularies import rank_tokenizer, read_ranks, vocabulary_file
 from tests.llm.corpus import AWKWARD_TEXTS, numbered, prose, sql_over_documents, words, write_corpus
+from tests.llm.passages import ALPHABETS, PASSAGES, garble
 from tests.support import assert_same_rows
 
+MARGINS = {
+    "chars_per_piece": (0.5, 0.8),
+    "chars_per_token": (0.4, 0.8),
+    "fallback_share": (math.inf, 0.1),
+    "token_entropy": (0.05, math.inf),
+}
+
+
+def plain_verdicts(rows):
+    """Whether each measured row is kept, worked out one row at a time."""
+
+    def noise(row):
+        return math.sqrt(max(150 / row["n_pieces"], 1))
+
+    def is_plausible(row):
+        if row["base_failed"] or not row["script"]:
+            return False
+        limits = LIMITS.get(row["lang"], LIMITS[row["script"]])
+        return row["fallback_share"] <= limits.fallback_share and all(
+            row[name] * math.sqrt(noise(row)) >= getattr(limits, name)
+            for name in ("chars_per_token", "token_entropy")
+        )
+
+    def is_usual(row, others, name):
+        low, median, high = np.quantile([round(o[name], 2) for o in others], [0.25, 0.5, 0.75])
+        half, doubt = min(median - low, high - median), noise(row) * math.sqrt(1 + 10 / len(others))
+        below, above = (half + doubt * max(6 * half, least) for least in MARGINS[name])
+        return median - below <= row[name] <= median + above
+
+    peers = defaultdict(list)
+    for row in filter(is_plausible, rows):
+        peers[row["lang"] or row["script"]].append(row)
+    return [
+        is_plausible(r) and all(is_usual(r, peers[r["lang"] or r["script"]], m) for m in MARGINS)
+        for r in rows
+    ]
+
 
 def checked_against_sql(spark, folder):
     found = queries.fertility_rules(spark, folder).toArrow()
     expected = sql_over_documents(queries.WORD_COUNTS_SQL, folder)
     assert_same_rows(found.select(expected.column_names), expected)
+    assert found["kept"].to_pylist() == plain_verdicts(found.to_pylist())
     return {row["doc_id"]: row for row in found.to_pylist()}
 
 
@@ -35,8 +78,7 @@ def test_odd_texts(spark, tmp_path):
     texts = [f"{five} {' '.join(others[:n])} {five}" for n in (40, 39)]
     texts += [" ".join(others[:10]), " ".join(others[:9]), "x\n \n \nx\nx\r\n<#>\nx", "o " * 6]
     found = checked_against_sql(spark, write_corpus(tmp_path, numbered(texts + AWKWARD_TEXTS)))
-    assert [found[doc]["kept"] for doc in range(4)] == [True, False, True, False]
-    assert all(row["kept"] != row["base_failed"] for row in found.values())
+    assert [found[doc]["base_failed"] for doc in range(4)] == [False, True, False, True]
 
 
 def test_measures_equal_those_of_whole_texts():
@@ -69,9 +111,32 @@ def test_each_language_and_script_has_its_own_bands(spark, tmp_path):
     ]
     found = queries.fertility_rules(spark, write_corpus(tmp_path, rows)).collect()
     reasons = {row.doc_id: row.out_of_band for row in found if not row.kept}
-    assert len(found) == len(rows) and reasons.keys() == {2, 3, 4}
+    assert len(found) == len(rows) and reasons.keys() == {2, 3, 4, 5}
     assert "token_entropy" in reasons[2] and "fallback_share" in reasons[4]
 
 
+def test_junk_sets_no_bands_however_much_there_is_and_prose_stays(spark, tmp_path):
+    prose_rows = [(prose(i, 200), "aa") for i in range(40)]
+    prose_rows += [(text, lang) for lang, text in PASSAGES.items()]
+    prose_rows += [(PASSAGES[lang], None) for lang in ("ru", "zh", "ar", "am")]
+    junk = [(garble("Ethiopic", seed), "aa") for seed in range(30)]
+    for alphabet in ALPHABETS.keys() - {"Ethiopic"}:
+        groups = {"aa": 30, None: 5, f"only {alphabet}": 30, f"one {alphabet}": 1}
+        junk += [(garble(alphabet, seed), lang) for lang, n in groups.items() for seed in range(n)]
+    rows = [(doc, *row) for doc, row in enumerate(prose_rows + junk)]
+    found = checked_against_sql(spark, write_corpus(tmp_path, rows))
+    assert sorted(doc for doc, row in found.items() if row["kept"]) == list(range(len(prose_rows)))
+
+
+@given(st.lists(st.sampled_from(["a", "b ", "é#", " ", "\n", "a b a b a ", "\xa0"])).map("".join))
+def test_word_counts_equal_their_definitions(text):
+    found = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.strip(" ")]
+    windows = [found[at : at + 5] for at in range(len(found) - 4)]
+    covered = {at + k for at, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    sizes = len(found), len("".join(found)), text.count("#")
+    assert word_counts(text) == (*sizes, len(lines) - len(set(lines)), len(covered))
+
+
 def test_empty_table(spark, tmp_path):
     assert queries.fertility_rules(spark, write_corpus(tmp_path, [])).collect() == []
