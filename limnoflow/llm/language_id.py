@@ -10,23 +10,25 @@ learned, so that text in an unknown language scores low instead of passing for a
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoflow.llm.tables import doc_id
-from limnoflow.llm.tasks import PerWorker, map_rows, row_udf, whole_text
+from limnoflow.llm.tables import doc_id, save
+from limnoflow.llm.tasks import PerWorker, blocks, map_rows, ranges, row_udf, whole_text
 
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
-_SMOOTHING = 0.01
-_LANGUAGES_PER_FLUSH = 32
+_FLOOR = 0.01
+_COMMON_SHARE = 0.25
+_CHARACTERS_PER_COUNT = 16 << 20
 _MAX_EM_STEPS = 100
 _EM_TOLERANCE = 1e-3
 _TRIAL_SHARE = 0.1
@@ -37,54 +39,118 @@ _PREDICTION = "lang_pred string, score double, languages array<struct<lang: stri
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned of each language.
+    """What was learned of each language, in room that follows the n-grams that it was seen to use.
+
+    An n-gram's likelihood, relative to the uniform distribution, is a floor plus a *boost*.
 
     Attributes:
         languages: Their names, sorted.
-        likelihoods: For each n-gram bucket and language, its likelihood relative to the uniform
-            distribution. One more column of ones is the unknown language.
+        common: All boosts of the buckets that many languages use, after a first row of zeros.
+        rows: Each bucket's row in ``common``.
+        starts: Where each other bucket's entries begin in ``owners`` and ``boosts``.
+        owners: The language of each such entry.
     """
 
     languages: tuple[str, ...]
-    likelihoods: np.ndarray
+    common: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    boosts: np.ndarray
+
+    @classmethod
+    def of(cls, profiles: Mapping[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+        """Arrange each language's buckets and their boosts for lookup by bucket."""
+        languages, users = sorted(profiles), np.zeros(_BUCKETS, np.int64)
+        for buckets, _ in profiles.values():
+            users[buckets] += 1
+        is_common = users >= max(_COMMON_SHARE * len(languages), 1)
+        rows, starts = is_common.cumsum() * is_common, np.append(0, (users * ~is_common).cumsum())
+        common = np.zeros((rows.max() + 1, len(languages)), np.float32)
+        owners, boosts = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32)
+        free = starts.copy()
+        for number, name in enumerate(languages):
+            buckets, own = profiles[name]
+            shared = is_common[buckets]
+            common[rows[buckets[shared]], number] = own[shared]
+            slots = free[buckets[~shared]]
+            owners[slots], boosts[slots] = number, own[~shared]
+            free[buckets[~shared]] += 1
+        return cls(tuple(languages), common, rows.astype(np.int32), starts, owners, boosts)
 
     def predict(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language, its proportion, and all selected languages by falling proportion."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, []
-        buckets, counts = np.unique(_ngram_buckets(text), return_counts=True)
-        likelihoods, weights = self.likelihoods.take(buckets, axis=0), counts.astype(np.float32)
-        alone = weights @ np.log(likelihoods)
-        chosen, shares = _select(likelihoods, weights, int(alone.argmax()), penalty)
+        evidence = _Evidence(self, text)
+        alone = evidence.log_gains(np.full_like(evidence.counts, 1 / _FLOOR))
+        chosen, shares = _select(evidence, _best(alone), penalty)
         ranked = sorted(zip(chosen, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
         found = [(self.languages[i], min(s, 1.0)) for i, s in ranked if i < len(self.languages)]
-        main, share = found[0] if found else (self.languages[alone[:-1].argmax()], 0.0)
+        main, share = found[0] if found else (self.languages[_best(alone[:-1])], 0.0)
         return main, share, found
 
 
-def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
-    """Count the n-grams of every whole ``text`` under its ``lang``.
+class _Evidence:
+    """One text's distinct n-grams, and their boosts. The unknown language is numbered last."""
+
+    def __init__(self, model: LanguageModel, text: str) -> None:
+        buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
+        self.counts, self.n_known = counts.astype(np.float32), len(model.languages)
+        self._table = np.full((len(buckets), self.n_known + 1), 1 - _FLOOR, np.float32)
+        self._table[:, :-1] = model.common.take(model.rows.take(buckets), axis=0)
+        starts = model.starts.take(buckets)
+        sizes = model.starts.take(buckets + 1) - starts
+        entries, self._grams = ranges(starts, sizes), np.arange(len(buckets)).repeat(sizes)
+        self._owners, self._boosts = model.owners.take(entries), model.boosts.take(entries)
+
+    def likelihoods(self, language: int) -> np.ndarray:
+        """Each n-gram's likelihood in one language."""
+        found, own = _FLOOR + self._table[:, language], self._owners == language
+        found[self._grams[own]] += self._boosts[own]
+        return found
+
+    def weighted_likelihoods(self, weights: np.ndarray) -> np.ndarray:
+        """For each language, the sum of the n-grams' likelihoods times their ``weights``."""
+        rare = self._by_language(weights[self._grams] * self._boosts)
+        return _FLOOR * weights.sum() + weights @ self._table + rare
+
+    def log_gains(self, scales: np.ndarray) -> np.ndarray:
+        """For each language, the sum over all occurrences of log(1 + boost * scale)."""
+        rare = self.counts[self._grams] * np.log(1 + self._boosts * scales[self._grams])
+        return self.counts @ np.log(1 + self._table * scales[:, None]) + self._by_language(rare)
+
+    def _by_language(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owners, values, self.n_known + 1)
+
+
+def train_language_model(docs: DataFrame, max_entries: int = 1 << 23) -> LanguageModel:
+    """Count the n-grams of every whole ``text`` under its ``lang``, for any number of languages.
 
-    Rows without a language, or without n-grams, teach nothing; repeated rows count again. The
-    model takes 1 MiB per language and is broadcast, so more than ``max_languages`` is an error.
+    Rows without a language, or without n-grams, teach nothing; repeated rows count again, and other
+    columns are ignored. An empty table gives a model that knows no language.
+
+    Executors reduce the counts to one packed array per language. The model is broadcast, so it has
+    at most ``max_entries`` counts, of 4 to 16 bytes each. Were there more, the languages with the
+    most would give their rarest n-grams the likelihood of unseen ones. No language is left out.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-    counted = (
+    commonest_first = F.sort_array(F.collect_list(F.struct("counts", "buckets")), asc=False)
+    packed = save(
         map_rows(labelled, _count_ngrams, "lang string, buckets array<int>, counts array<long>")
         .select("lang", F.inline(F.arrays_zip("buckets", "counts")))
         .groupBy("lang", "buckets")
         .agg(F.sum("counts").alias("counts"))
-        .toArrow()
+        .groupBy("lang")
+        .agg(F.count("*").alias("size"), F.sum("counts").alias("n"), commonest_first.alias("seen"))
     )
-    languages = sorted(counted["lang"].unique().to_pylist())
-    likelihoods = np.full((_BUCKETS, len(languages) + 1), _SMOOTHING, np.float32)
-    likelihoods[:, -1] = 1
-    for name, own in counted.to_pandas(categories=["lang"]).groupby("lang", observed=True):
-        seen = (1 - _SMOOTHING) * _BUCKETS * (own["counts"] / own["counts"].sum()).to_numpy()
-        likelihoods[own["buckets"].to_numpy(), languages.index(name)] += seen
-    return LanguageModel(tuple(languages), likelihoods)
+    allowance = _allowance([size for (size,) in packed.select("size").collect()], max_entries)
+    kept = (F.slice(f"seen.{name}", 1, allowance) for name in ("buckets", "counts"))
+    profiles = {}
+    for lang, n, buckets, counts in zip(*packed.select("lang", "n", *kept).toArrow().columns):
+        boosts = counts.values.to_numpy() * ((1 - _FLOOR) * _BUCKETS / n.as_py())
+        profiles[lang.as_py()] = buckets.values.to_numpy(), boosts.astype(np.float32)
+    return LanguageModel.of(profiles)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, penalty: float = 2.0) -> Column:
@@ -101,7 +167,10 @@ def language_of(spark: SparkSession, model: LanguageModel, penalty: float = 2.0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
-    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without id."""
+    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without id.
+
+    Further columns are ignored whatever their names, and an empty table gives an empty result.
+    """
     found = language_of(docs.sparkSession, model, penalty)
     return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 
@@ -124,7 +193,7 @@ def keep_identified(
     return measured.where((F.size(shares) > 0) & (total >= min_share)).select("doc.*")
 
 
-def _ngram_buckets(text: str) -> np.ndarray:
+def ngram_buckets(text: str) -> np.ndarray:
     """The bucket of every byte 4-gram of the text's lower-cased words."""
     words = text.lower().encode().translate(_LETTERS_ONLY).split()
     padded = b" ".join([b"", *words, b""]).ljust(4)
@@ -133,37 +202,44 @@ def _ngram_buckets(text: str) -> np.ndarray:
 
 
 def _count_ngrams(rows: Iterator[tuple[str, str]]) -> Iterator[tuple]:
-    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
-
-    def flush() -> Iterator[tuple]:
-        while totals:
-            lang, counts = totals.popitem()
+    for block in blocks(rows, lambda row: max(len(row[1]), 256), _CHARACTERS_PER_COUNT):
+        for lang, own in groupby(sorted(block, key=itemgetter(0)), itemgetter(0)):
+            counts = np.zeros(_BUCKETS, np.int64)
+            for _, text in own:
+                np.add.at(counts, ngram_buckets(text), 1)
             buckets = np.flatnonzero(counts).astype(np.int32)
             yield lang, buckets, counts[buckets]
 
-    for lang, text in rows:
-        np.add.at(totals[lang], _ngram_buckets(text), 1)
-        if len(totals) > _LANGUAGES_PER_FLUSH:
-            yield from flush()
-    yield from flush()
+
+def _allowance(sizes: list[int], budget: int) -> int:
+    """The most entries that a language may keep, if those with fewer keep all of theirs."""
+    for settled, size in enumerate(sorted(sizes)):
+        if size > (fair := budget // (len(sizes) - settled)):
+            return max(fair, 1)
+        budget -= size
+    return _BUCKETS
+
+
+def _best(scores: np.ndarray) -> int:
+    """The first of the highest scores, where those that differ only by rounding count as equal."""
+    return int((scores >= scores.max() * (1 - 1e-6)).argmax())
 
 
-def _select(
-    likelihoods: np.ndarray, counts: np.ndarray, first: int, penalty: float
-) -> tuple[list[int], np.ndarray]:
+def _select(evidence: _Evidence, first: int, penalty: float) -> tuple[list[int], np.ndarray]:
     """Add languages to ``first`` while the penalised likelihood rises."""
-    total = float(counts.sum())
+    counts, total = evidence.counts, float(evidence.counts.sum())
     price = penalty * math.log1p(total)
-    chosen, shares, mixture = [first], np.ones(1, np.float32), likelihoods[:, first]
-    while len(chosen) < likelihoods.shape[1]:
+    chosen, shares, mixture = [first], np.ones(1, np.float32), evidence.likelihoods(first)
+    while len(chosen) <= evidence.n_known:
         # By Jensen's inequality, no other mixture can gain more than this.
-        if total * math.log(((counts / mixture) @ likelihoods).max() / total) <= price:
+        if total * math.log(evidence.weighted_likelihoods(counts / mixture).max() / total) <= price:
             break
-        gains = counts @ np.log((1 - _TRIAL_SHARE) * mixture[:, None] + _TRIAL_SHARE * likelihoods)
+        gains = evidence.log_gains(1 / ((1 / _TRIAL_SHARE - 1) * mixture + _FLOOR))
         gains[chosen] = -np.inf
-        larger = [*chosen, int(gains.argmax())]
+        larger = [*chosen, _best(gains)]
         start = np.append((1 - _TRIAL_SHARE) * shares, np.float32(_TRIAL_SHARE))
-        fitted, improved = _fit_shares(likelihoods.T[larger], counts / total, start)
+        components = np.stack(list(map(evidence.likelihoods, larger)))
+        fitted, improved = _fit_shares(components, counts / total, start)
         if counts @ np.log(improved / mixture) <= price:
             break
         chosen, shares, mixture = larger, fitted, improved

@@ -1,12 +1,23 @@
 """Language identification: held-out accuracy, mixtures and odd rows."""
 
+import pickle
+import random
 import zlib
+from itertools import combinations
+from operator import itemgetter
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from limnoflow.llm import queries
-from limnoflow.llm.language_id import identify_languages, keep_identified, train_language_model
+from limnoflow.llm.language_id import (
+    identify_languages,
+    keep_identified,
+    ngram_buckets,
+    train_language_model,
+)
 from tests.llm.corpus import SYLLABLES, documents, ordered, prose, write_corpus
 
 UNLEARNED = "これは学習されていない言語の文章です。" * 5
@@ -66,11 +77,51 @@ def test_odd_rows(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, wanted=["bb"]).collect()] == [6, 6]
 
 
-def test_ties_go_to_the_first_name_and_the_model_is_bounded(spark):
+def test_ties_go_to_the_first_name(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")])
     assert train_language_model(docs).predict("same text", 2.0)[:2] == ("yy", 1.0)
-    with pytest.raises(ValueError, match="languages"):
-        train_language_model(docs, max_languages=1)
+
+
+def best_subset(text, penalty=2.0):
+    """Plain EM for every set of languages, with None for the unknown one."""
+    grams, likelihoods = ngram_buckets(text), {}
+    for lang in SYLLABLES:
+        seen = np.concatenate([ngram_buckets(prose(i, 200, lang)) for i in range(20)])
+        counts = np.bincount(seen, minlength=1 << 18)
+        likelihoods[lang] = 0.01 + 0.99 * counts[grams] / counts.mean()
+    likelihoods[None], fits = np.ones(len(grams)), []
+    for chosen in (c for size in range(1, 5) for c in combinations(likelihoods, size)):
+        table, shares = np.array([likelihoods[c] for c in chosen]), np.ones(len(chosen))
+        for _ in range(300):
+            shares = (shares[:, None] * table / (shares @ table)).mean(axis=1)
+        value = np.log(shares @ table).sum() - penalty * np.log1p(len(grams)) * len(chosen)
+        fits.append((value, {lang: share for lang, share in zip(chosen, shares) if lang}))
+    return max(fits, key=itemgetter(0))[1]
+
+
+@pytest.mark.parametrize("sizes", [(60, 0, 0, 0), (9, 90, 0, 0), (40, 30, 20, 0), (0, 50, 6, 1)])
+def test_the_mixture_is_the_best_of_all_subsets(model, sizes):
+    parts = [prose("new", n, lang) for lang, n in zip(SYLLABLES, sizes)]
+    text = " ".join([*parts, UNLEARNED * sizes[3]])
+    assert dict(model.predict(text, 2.0)[2]) == pytest.approx(best_subset(text), abs=0.005)
+
+
+def invented(language, seed):
+    """A text in one of many invented languages, which have a few words in common."""
+    rng = random.Random(language)
+    vocabulary = ["".join(rng.choices(ascii_lowercase, k=6)) for _ in range(30)] + ["the", "of"]
+    return " ".join(random.Random(seed).choices(vocabulary, k=150))
+
+
+@pytest.mark.parametrize("max_entries", [1 << 23, 100_000])
+def test_hundreds_of_languages_fit_a_small_model(spark, max_entries):
+    rows = [(n, invented(n, seed), f"l{n}") for n in range(400) for seed in range(3)]
+    many = train_language_model(documents(spark, rows), max_entries)
+    assert np.count_nonzero(many.common) + len(many.boosts) <= max_entries
+    assert len(many.common) > 1 and len(pickle.dumps(many)) < 6 << 20
+    assert all(many.predict(invented(n, "new"), 2.0)[0] == f"l{n}" for n in range(400))
+    mixed = many.predict(f"{invented(7, 1)} {invented(7, 2)} {invented(399, 1)}", 2.0)
+    assert dict(mixed[2][:2]) == pytest.approx({"l7": 2 / 3, "l399": 1 / 3}, abs=0.03)
 
 
 def test_empty_table(spark):
