@@ -40,9 +40,9 @@ class Ranker:
     weights: np.ndarray
     centre: np.ndarray
 
-    def merit(self, text: bytes) -> float:
-        """The log-odds that this text is preferred to an average one."""
-        return float((text_features(text) - self.centre) @ self.weights)
+    def merit(self, text: bytes) -> float | None:
+        """The log-odds that this text is preferred to an average one; None if it has no word."""
+        return float((text_features(text) - self.centre) @ self.weights) if text.strip() else None
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -119,8 +119,9 @@ def fit_ranker(
 def merits(docs: DataFrame, ranker: Ranker) -> DataFrame:
     """``doc_id`` and the ``merit`` of every row's whole text, without a shuffle.
 
-    A null text counts as empty. Repeated rows and rows without an id are rated like any other, and
-    an empty table gives an empty result.
+    A text that is null or has no word has a null merit, and no part in any quantile. Repeated rows
+    and rows without an id are rated like any other, further columns are ignored whatever their
+    names, and an empty table gives an empty result.
     """
     return docs.select(doc_id(), row_udf(ranker.merit, "double")(text_bytes()).alias("merit"))
 
@@ -154,9 +155,12 @@ def merit_quantile(rated: DataFrame, share: float) -> float:
 
 
 def judge(rated: DataFrame, bar: float, pass_mark: float = 0.5) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that is ``pass_mark`` at the bar, and a ``predicted`` label."""
+    """Add a ``score`` from 0 to 1 that is ``pass_mark`` at the bar, and a ``predicted`` label.
+
+    A row without a merit scores 0.
+    """
     log_odds = F.col("merit") - bar + math.log(pass_mark / (1 - pass_mark))
-    scored = rated.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    scored = rated.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))
 
 
@@ -166,7 +170,8 @@ def _histogram(rated: DataFrame, *more: Column) -> np.ndarray:
     Levels lie a thousandth apart near 0 and wider far out, so there are only some thousands.
     """
     aggregates = [F.count("*"), F.min("merit"), F.max("merit"), *more]
-    levels = rated.groupBy(F.floor(F.asinh("merit") * _MERIT_LEVELS)).agg(*aggregates)
+    level = F.floor(F.asinh("merit") * _MERIT_LEVELS)
+    levels = rated.dropna(subset="merit").groupBy(level).agg(*aggregates)
     return np.array(sorted(levels.collect())).reshape(-1, 1 + len(aggregates)).T[1:]
 
 

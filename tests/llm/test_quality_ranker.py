@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,6 +37,27 @@ def test_preferences_between_neighbours_give_the_whole_order(spark):
     assert unseen == sorted(unseen, reverse=True)
 
 
+def test_merits_and_bar_equal_plain_gradient_descent_and_an_exact_quantile(spark):
+    texts = [noisy(i, i / 40) for i in range(40)]
+    pairs = [(i, j) for i in range(40) for j in (i + 3, i + 11) if j < 40] + [(30, 29), (9, 2)]
+    features = np.array([quality_ranker.text_features(text.encode()) for text in texts], float)
+    features = (features - features.mean(axis=0)) / np.maximum(features.std(axis=0), 0.01)
+    features[:, 15:] *= 0.1
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights = np.zeros(features.shape[1])
+    for _ in range(5000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += 0.3 * (upsets @ differences / len(pairs) - 0.01 * weights)
+    expected = features @ weights
+
+    docs = documents(spark, numbered(texts))
+    ranker = quality_ranker.fit_ranker(docs, spark.createDataFrame(pairs, "winner int, loser int"))
+    rated = quality_ranker.merits(docs, ranker)
+    found = sorted(quality_ranker.judge(rated, quality_ranker.merit_quantile(rated, 0.3)).collect())
+    assert [row.merit for row in found] == pytest.approx(expected, abs=0.01)
+    assert [row.predicted for row in found] == list(expected > np.quantile(expected, 0.3))
+
+
 def test_the_training_sample_is_bounded(spark):
     labels = spark.range(1000).selectExpr("id AS doc_id", "int(id % 10 > 0) AS quality")
     pairs = quality_ranker.preferences_from_labels(labels, "quality", 20, rivals=3).collect()
@@ -67,9 +89,11 @@ def test_odd_rows_and_held_out_labels(spark, tmp_path):
         folder = write_corpus(tmp_path / str(flip), rows, [*labels, (None, 1), (1, None), (999, 0)])
         results.append(queries.quality_ranking(spark, folder).collect())
     assert ordered(results[0]) == ordered(results[1]) and len(results[0]) == len(rows)
-    assert all(0 <= row.score <= 1 and math.isfinite(row.merit) for row in results[0])
+    assert all(0 <= row.score <= 1 and math.isfinite(row.merit or 0) for row in results[0])
     scores = {row.doc_id: row.score for row in results[0]}
-    assert scores[0] == scores[1] and scores[None] >= 0.7 > scores[101]
+    assert {row.doc_id for row in results[0] if row.merit is None} == {0, 1, 2, 3}
+    assert [scores[wordless] for wordless in range(4)] == [0] * 4
+    assert scores[None] >= 0.7 > scores[101]
 
 
 @pytest.mark.parametrize("rows, labels", [([], []), ([(1, "a"), (3, "b")], [(1, 1), (3, 1)])])
