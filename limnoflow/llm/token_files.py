@@ -28,7 +28,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,7 @@ from limnoflow.llm.tables import doc_id
 from limnoflow.llm.tasks import PerWorker, whole_text
 from limnoflow.llm.vocabularies import ID_LISTS, WordCache, WordEncoder
 from limnoflow.sources.folders import Folder
+from limnoflow.sources.stores import DirectStore, direct_store
 
 _SHARD = "position int, shard string, n_documents long, n_tokens long, width int"
 _MANIFEST = f"{_SHARD}, base long"
@@ -60,11 +60,12 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write the ids in ascending ``doc_id``.
 
     A null or empty text is stored as ``end_id`` alone. Every row is stored, repeated ones too;
-    null ids come first, and rows with one id follow the hash of their texts. An empty table gives
-    an empty manifest.
+    null ids come first, and rows with one id follow the hash of their texts. Further columns are
+    ignored whatever their names, and an empty table gives an empty manifest.
 
     Args:
-        folder: Where to write; all executors must reach it. It must not hold a manifest yet.
+        folder: Where to write, as Spark resolves the path. One that holds a manifest already, or
+            that PyArrow cannot reach, is refused before any task starts.
         tokenizer_file: A JSON file of the tokenizers library. No special tokens are added.
         by_word: Encode each distinct word once, which is several times faster. Only for
             tokenizers that never look across white space; most others are noticed and refused.
@@ -75,6 +76,7 @@ def write_token_files(
         The manifest.
     """
     spark = docs.sparkSession
+    store = _store(spark, folder)
     if Folder(spark, folder).has("manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     if not 0 <= end_id < 1 << 31:
@@ -97,7 +99,7 @@ def write_token_files(
         docs.select(doc_id(), whole_text().alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, folder, encoder, end_id, width), _SHARD)
+        .mapInArrow(partial(_write_shard, store, encoder, end_id, width), _SHARD)
         .collect()
     )
     bases = accumulate((shard.n_tokens for shard in shards), initial=0)
@@ -115,7 +117,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     manifest = spark.read.schema(_MANIFEST).json(f"{folder}/manifest")
     returns = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     spread = manifest.repartition(max(manifest.count(), 1))
-    return spread.mapInArrow(partial(_read_shards, folder, packed), returns)
+    return spread.mapInArrow(partial(_read_shards, _store(spark, folder), packed), returns)
 
 
 def _encoder(tokenizer: Tokenizer, by_word: bool) -> Encoder:
@@ -151,14 +153,15 @@ def _encode_in_bulk(encode: WordEncoder, words: list[str]) -> list[Sequence[int]
     return [found[word] for word in words]
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if "://" in folder and not folder.startswith("file:"):
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:").removeprefix("//")
+def _store(spark: SparkSession, folder: str) -> DirectStore:
+    """The place that Spark means by ``folder``, so that shards and manifest end up together."""
+    if store := direct_store(spark, folder):
+        return store
+    raise ValueError(f"PyArrow cannot reach {folder}; name a mounted folder, a bucket or HDFS")
 
 
 def _write_shard(
-    folder: str,
+    store: DirectStore,
     encoder: PerWorker[Encoder],
     end_id: int,
     width: int,
@@ -166,7 +169,7 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    files, root = _file_system(folder)
+    files, root = store.files, store.root
     files.create_dir(root)
     position = TaskContext.get().partitionId()
     shard = f"shard-{position:06d}-{uuid.uuid4().hex}"
@@ -199,9 +202,9 @@ def _write_shard(
 
 
 def _read_shards(
-    folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
+    store: DirectStore, packed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = store.files, store.root
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem, width = f"{root}/{entry['shard']}", entry["width"]
         with (

@@ -98,3 +98,14 @@ def test_a_tokenizer_that_looks_across_spaces_is_not_applied_by_word(spark, tmp_
     tokenizer.save(path := f"{tmp_path}/stripping.json")
     with pytest.raises(ValueError, match="word by word"):
         write_token_files(documents(spark, []), str(tmp_path), path, 1, by_word=True)
+
+
+def test_a_folder_that_only_spark_can_reach_is_refused_at_once(spark, tmp_path, tokenizer_file):
+    # A made-up Hadoop mount table as the default file system, on which bare paths are not local.
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.far.link./tokens", tmp_path.as_uri())
+    session.conf.set("fs.defaultFS", "viewfs://far")
+    for folder in ("viewfs://far/tokens/all", "/tokens/all"):
+        with pytest.raises(ValueError, match="cannot reach"):
+            write_token_files(documents(session, [(1, "text")]), folder, tokenizer_file, 1)
+    assert not list(tmp_path.iterdir())
