@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. Results are written to the shared folder
-between stages, so a lost executor never costs more than part of one stage.
+but the last return the columns that they were given, whatever their names. All read whole texts of
+any length, and give no rows for an empty table. Results are written to the shared folder between
+stages, so a lost executor never costs more than part of one stage.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnoflow.llm.exact_dedup import drop_exact_duplicates
 from limnoflow.llm.language_id import keep_identified, train_language_model
@@ -21,33 +24,55 @@ from limnoflow.llm.tables import read_table, sized
 from limnoflow.llm.vocabularies import vocabulary_file
 from limnoflow.sources.folders import materialize_step
 
+log = logging.getLogger(__name__)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in languages that the corpus has labels for.
 
     Null texts and texts without a letter go. A document's own label need not be there or be right.
+    A corpus without any label gives nothing to judge by: all texts with a letter then stay, and a
+    warning is logged. Repeated rows stay or go together, and an empty table stays empty.
     """
-    return keep_identified(docs, train_language_model(sized(docs)), min_share=0.5)
+    model = train_language_model(sized(docs))
+    if model.languages:
+        return keep_identified(docs, model, min_share=0.5)
+    log.warning("no document has both a language and a text, so none is dropped for its language")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the smallest id. Null counts as empty."""
+    """Of identical texts, keep one row with the smallest id.
+
+    Null counts as empty, and an empty table stays empty.
+    """
     return drop_exact_duplicates(sized(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80 percent of five-word shingles, keep the smallest id once."""
+    """Of each group linked by 80 percent of five-word shingles, keep the smallest id once.
+
+    A row whose id or text is null, or that has no word, is linked with nothing and stays. Of rows
+    equal in id and text one stays, and an empty table stays empty.
+    """
     return drop_near_duplicates(sized(docs), Similarity(words=5, percent=80))
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every later occurrence of 100 bytes, and drop the documents that this empties."""
+    """Cut out every later occurrence of 100 bytes, and drop the documents that this empties.
+
+    Texts that are null or empty to begin with stay as they are, and an empty table stays empty.
+    """
     size_column = "n_chars" if "n_chars" in docs.columns else None
     return drop_repeats(sized(docs), length=100, size_column=size_column)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's tokens and its end token in sequences of 512 to 8,192 tokens."""
+    """Place each document's tokens and its end token in sequences of 512 to 8,192 tokens.
+
+    A null or empty text is its end token alone. Repeated rows and rows without an id are placed
+    like any other, and an empty table gives no rows.
+    """
     return pack(token_counts(sized(docs), vocabulary_file("byte_bpe_50k.tiktoken")))
 
 
