@@ -55,3 +55,9 @@ def test_each_stage_takes_blank_rows_and_an_empty_table(spark, tmp_path, name, n
     blank = documents(spark, [(None, None), (1, ""), (1, ""), (2, None)])
     assert stage(spark, blank, str(tmp_path)).count() == n_left
     assert stage(spark, documents(spark, []), str(tmp_path)).count() == 0
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tmp_path, caplog):
+    docs = documents(spark, [(1, prose(1)), (2, "12 34"), (3, None)])
+    kept = corpus_pipeline.language_id(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1] and "none is dropped" in caplog.text
