@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from limnoflow.settings import Physics, Project, Settings
+from limnoflow.settings import Blocks, Physics, Project, Settings
 
-__all__ = ["Physics", "Project", "Settings"]
+__all__ = ["Blocks", "Physics", "Project", "Settings"]
 
 # The few functions that run in Python workers travel with their tasks, so that executors do not
 # need this package installed.

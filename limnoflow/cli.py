@@ -23,7 +23,7 @@ from limnoflow.operators.submissions import Forecaster
 from limnoflow.plans.catalog import TOPICS, all_queries, queries_of
 from limnoflow.products import PHYSICAL_METRICS, PRODUCTS
 from limnoflow.session import start_session
-from limnoflow.settings import DEFAULTS, Physics, Project, Settings
+from limnoflow.settings import DEFAULTS, Blocks, Physics, Project, Settings
 from limnoflow.sources import uploads
 from limnoflow.sources.archive import stored_archive
 from limnoflow.sources.files import FileTable
@@ -119,6 +119,7 @@ def _run(options: argparse.Namespace) -> None:
         training_cutoff=options.training_cutoff,
         output_dir=connect(spark, options.output),
         interval=options.every,
+        blocks=Blocks(exact_spread=options.exact_spread),
     )
     result = all_queries()[options.query](spark, options.data, settings)
     path = f"{settings.output_dir}/result-{datetime.now(UTC):%Y%m%dT%H%M%S}"
@@ -174,6 +175,11 @@ def _parser() -> argparse.ArgumentParser:
         help="models learn from the days before this one; default: %(default)s",
     )
     query.add_argument("--every", help="keep a streaming query running, as in '5 minutes'")
+    query.add_argument(
+        "--exact-spread",
+        action="store_true",
+        help=f"in energy scores, compare all members even if there are over {Blocks.members}",
+    )
 
     add("list", _list)
     return parser

@@ -64,15 +64,26 @@ def logistic(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
+def normal_cdf(mu: Column, sigma: Column, value: Column) -> Column:
+    """The probability that a normal distribution gives to all that is at most ``value``."""
+    z = F.least(F.abs(value - mu) / sigma, F.lit(_TAIL_UNDERFLOW))
+    tail = F.exp(-0.5 * z * z) * _tail_ratio(z)
+    return F.when(value < mu, tail).otherwise(1.0 - tail)
+
+
 def normal_crps(mu: Column, sigma: Column, observation: Column) -> Column:
     """Continuous ranked probability score of a normal forecast; null unless ``sigma`` > 0."""
     miss = F.abs(observation - mu)
     z = F.least(F.try_divide(miss, sigma), F.lit(_TAIL_UNDERFLOW))
     bell = F.exp(-0.5 * z * z)
-    tail = bell * _polynomial(_TAIL_NUMERATOR, z) / _polynomial(_TAIL_DENOMINATOR, z)
+    tail = bell * _tail_ratio(z)
     spread = bell * math.sqrt(2 / math.pi) - 1 / math.sqrt(math.pi)
     return F.when(sigma > 0, miss * (1.0 - 2.0 * tail) + sigma * spread)
 
 
+def _tail_ratio(z: Column) -> Column:
+    return _polynomial(_TAIL_NUMERATOR, z) / _polynomial(_TAIL_DENOMINATOR, z)
+
+
 def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
     return reduce(lambda total, term: total * x + term, coefficients[1:], F.lit(coefficients[0]))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from limnoflow.operators.groups import whole_groups
 from limnoflow.operators.readings import lake_first
 from limnoflow.schemas import MEMBER, PROFILE, READINGS
 
@@ -52,7 +53,7 @@ def apply_per_member(profiles: DataFrame, metric: Metric, schema: StructType | s
         return pa.table(columns, schema=in_utc)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _whole_members(map(as_readings, batches)):
+        for rows, bounds in whole_groups(map(as_readings, batches), MEMBER):
             results = [metric(rows.slice(start, end - start)) for start, end in pairwise(bounds)]
             values = pa.concat_tables(results, promote_options="permissive").select(declared.names)
             owners = np.repeat(bounds[:-1], [result.num_rows for result in results])
@@ -84,20 +85,3 @@ def smooth_surface(member: pa.Table, weight: float = 0.3) -> pa.Table:
             latest[variable] = time, level
             rows.append((variable, time, value, level))
     return pa.Table.from_struct_array(pa.array(rows, _SMOOTHED_ROW))
-
-
-def _whole_members(batches: Iterator[pa.Table]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Sorted rows, with the bounds of the members that are complete in them.
-
-    A batch's last member may go on in the next batch, so it is held back until then.
-    """
-    unfinished: list[pa.Table] = []
-    for batch in batches:
-        rows = pa.concat_tables([*unfinished, batch]).combine_chunks()
-        changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in MEMBER]
-        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
-        unfinished = [rows.slice(starts[-1])]
-        if len(starts) > 1:
-            yield rows, starts
-    for rows in unfinished:
-        yield rows, [0, rows.num_rows]

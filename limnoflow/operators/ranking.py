@@ -1,10 +1,10 @@
-"""Exact ranks and quantiles within groups of any size."""
+"""Exact ranks, running totals and quantiles within groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from limnoflow.sources.folders import materialize
@@ -29,26 +29,49 @@ def with_ranks(
             }
         )
 
+    counted = _summed_across_tasks(rows, keys, order, F.lit(1))
+    return counted.select(
+        *rows.columns, (F.col("_so_far") - 1).alias("rank"), F.col("_in_all").alias("group_size")
+    )
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *, small_groups: bool
+) -> DataFrame:
+    """Add the ``running_total`` of ``value`` up to and with each row, in the same two ways."""
+    if small_groups:
+        return rows.withColumn("running_total", F.sum(value).over(_up_to_row(keys, order)))
+    summed = _summed_across_tasks(rows, keys, order, F.col(value))
+    return summed.select(*rows.columns, F.col("_so_far").alias("running_total"))
+
+
+def ranked_quantile(value: Column, p: float) -> Column:
+    """An aggregate for the exact, linearly interpolated quantile of rows ranked by ``value``."""
+    weight = 1.0 - F.abs(F.col("rank") - p * (F.col("group_size") - 1))
+    return F.sum(F.when(weight > 0, weight * value))
+
+
+def _summed_across_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add the sum of ``value`` ``_so_far`` in each row's group, and ``_in_all`` of it."""
     ranges = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     piece, group = [*keys, "_range"], Window.partitionBy(*keys)
     offsets = (
         ranges.groupBy(*piece)
-        .count()
+        .agg(F.sum(value).alias("_own"))
         .select(
             *piece,
-            (F.sum("count").over(group.orderBy("_range")) - F.col("count")).alias("_offset"),
-            F.sum("count").over(group).alias("group_size"),
+            (F.sum("_own").over(group.orderBy("_range")) - F.col("_own")).alias("_offset"),
+            F.sum("_own").over(group).alias("_in_all"),
         )
     )
-    within = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranges.join(offsets, piece).select(
-        *rows.columns, (F.col("_offset") + within - 1).alias("rank"), "group_size"
-    )
+    within = F.sum(value).over(_up_to_row(piece, order))
+    return ranges.join(offsets, piece).withColumn("_so_far", F.col("_offset") + within)
 
 
-def ranked_quantile(value: Column, p: float) -> Column:
-    """An aggregate for the exact, linearly interpolated quantile of rows ranked by ``value``."""
-    weight = 1.0 - F.abs(F.col("rank") - p * (F.col("group_size") - 1))
-    return F.sum(F.when(weight > 0, weight * value))
+def _up_to_row(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,37 +1,46 @@
-"""The energy score of temperature ensembles, over all their depths and times at once."""
+"""The energy score of temperature ensembles, over all their depths and times at once.
+
+The score needs the members' distances to each other. Members are dealt at random into *blocks*, and
+a task sums the distances of one *tile*, which is a block against itself or against another one. So
+a task holds two blocks at most, and no row is ever made for a pair of members.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from limnoflow.operators.groups import whole_groups
 from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.readings import lake_first
 from limnoflow.operators.verification import temperature_pairs
-from limnoflow.schemas import ARCHIVE, ISSUE, PROFILE
+from limnoflow.schemas import ISSUE, PROFILE
+from limnoflow.settings import Blocks
 from limnoflow.sources.folders import materialize
 
 TRAJECTORIES = [*ISSUE, "variable"]
 
-_KEY = to_arrow_schema(StructType([ARCHIVE[name] for name in TRAJECTORIES]))
-_SUMS = "n_cells long, n long, n_filled long, errors double, best_error double, distances double"
+_TILE = [*TRAJECTORIES, "low_block", "high_block"]
+_INPUTS = ["block", "parameter", "cell", "value", "observed"]
+_SUMS = ["n_cells", "n", "n_filled", "errors", "best_error", "distances"]
+# The block of the rows that give each cell's ensemble mean and measurement.
+_CELLS = 0
 
 
-def energy_scores(
-    profiles: DataFrame, measured: DataFrame, members_per_block: int = 1024
-) -> DataFrame:
+def energy_scores(profiles: DataFrame, measured: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
     """Score each ensemble on the cells of time and depth that a buoy measured.
 
     Distances are root mean squared differences over those cells, and the ensemble's mean stands in
     for a reading that a member lacks. The ``score`` is the members' mean distance to the
     measurements less half their ``spread``, their mean distance to each other.
 
-    A large ensemble is dealt at random into blocks, and each member is compared only with those of
-    its block. Every member still counts equally, so ``spread`` is good to a fraction of a percent
-    while the work grows only in proportion to the members. All else is exact.
+    ``blocks`` says whether the spread of a large ensemble may be estimated. Every member counts
+    equally even then, and all else is always exact.
     """
     readings = F.arrays_zip(F.col("depths").alias("depth_m"), F.col("temperatures").alias("value"))
     cell = F.xxhash64("datetime", "depth_m").alias("cell")
@@ -40,53 +49,89 @@ def energy_scores(
             *TRAJECTORIES, cell, "parameter", "value", "observed"
         )
     )
-    n_blocks = F.ceil(F.count_distinct("parameter") / members_per_block).alias("n_blocks")
-    sizes = materialize(paired.groupBy(*TRAJECTORIES).agg(n_blocks))
-    block = F.pmod(F.xxhash64("parameter"), "n_blocks") + 1
-    members = join_lookup(paired, sizes, TRAJECTORIES).withColumn("block", block).drop("observed")
-    cells = (
-        paired.groupBy(*TRAJECTORIES, "cell")
-        .agg(F.avg("value").alias("value"), F.max("observed").alias("observed"))
-        .join(sizes, TRAJECTORIES)
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "n_blocks")))
-    )
+    columns = [paired.select(*TRAJECTORIES).schema.toDDL(), *(f"{name} double" for name in _SUMS)]
     n = F.sum("n")
+    to_one_other = F.sum(F.col("distances") / F.greatest(F.col("n") - 1, F.lit(1)))
+    distances = F.sum("distances") if blocks.exact_spread else to_one_other * (n - 1)
     return (
-        members.unionByName(cells, allowMissingColumns=True)
-        .groupBy(*TRAJECTORIES, "block")
-        .applyInArrow(_score_block, f"{paired.select(*TRAJECTORIES).schema.toDDL()}, {_SUMS}")
+        _deal_into_tiles(paired, blocks)
+        .repartition(*_TILE)
+        .sortWithinPartitions(lake_first(_TILE))
+        .mapInArrow(_sum_tiles, ", ".join(columns))
         .groupBy(*TRAJECTORIES)
         .agg(
-            F.max("n_cells").alias("n_cells"),
-            n.alias("n_members"),
-            F.sum("n_filled").alias("n_filled"),
+            F.max("n_cells").cast("long").alias("n_cells"),
+            n.cast("long").alias("n_members"),
+            F.sum("n_filled").cast("long").alias("n_filled"),
             (F.sum("errors") / n).alias("mean_error"),
             F.min("best_error").alias("best_error"),
-            (F.sum("distances") / n * (n - 1) / n).alias("spread"),
+            (distances / n / n).alias("spread"),
         )
         .withColumn("score", F.col("mean_error") - F.col("spread") / 2)
     )
 
 
-def _score_block(rows: pa.Table) -> pa.Table:
-    """Sum up a block: its members' readings, and for each cell a row with mean and measurement."""
-    cells = rows.filter(rows["parameter"].is_null()).sort_by("cell")
-    readings = rows.filter(rows["parameter"].is_valid())
-    means = cells["value"].to_numpy()
-    members, member = np.unique(readings["parameter"].to_numpy(), return_inverse=True)
-    cell = np.searchsorted(cells["cell"].to_numpy(), readings["cell"].to_numpy())
-    deviations = np.zeros((len(members), len(cells)))
-    deviations[member, cell] = readings["value"].to_numpy() - means[cell]
-    errors = np.sqrt(np.mean((deviations + (means - cells["observed"].to_numpy())) ** 2, axis=1))
-    products = deviations @ deviations.T / len(cells)
-    squares = products.diagonal()[:, None] + products.diagonal() - 2 * products
-    sums = {
-        "n_cells": len(cells),
-        "n": len(members),
-        "n_filled": deviations.size - len(readings),
-        "errors": errors.sum(),
-        "best_error": errors.min(initial=np.inf),
-        "distances": np.sqrt(squares.clip(0)).sum() / max(len(members) - 1, 1),
-    }
-    key = rows.select(TRAJECTORIES).slice(0, 1).cast(_KEY)
-    return pa.table([*key.columns, *([value] for value in sums.values())], [*TRAJECTORIES, *sums])
+def _deal_into_tiles(paired: DataFrame, blocks: Blocks) -> DataFrame:
+    """Each reading once for every tile of its member's block, and each cell once for every tile."""
+    n_blocks = F.ceil(F.count_distinct("parameter") / blocks.members).alias("n_blocks")
+    sizes = materialize(paired.groupBy(*TRAJECTORIES).agg(n_blocks))
+    own, every = F.col("own"), F.sequence(F.lit(1), "n_blocks")
+    partners = every if blocks.exact_spread else F.array(own)
+    members = (
+        join_lookup(paired.drop("observed"), sizes, TRAJECTORIES)
+        .withColumn("own", F.pmod(F.xxhash64("parameter"), "n_blocks") + 1)
+        .withColumns({"block": own, "partner": F.explode(partners)})
+    )
+    cells = (
+        paired.groupBy(*TRAJECTORIES, "cell")
+        .agg(F.avg("value").alias("value"), F.max("observed").alias("observed"))
+        .join(sizes, TRAJECTORIES)
+        .withColumn("own", F.explode(every))
+        .withColumns({"block": F.lit(_CELLS), "partner": F.explode(partners)})
+        .where(own <= F.col("partner"))
+    )
+    return members.unionByName(cells, allowMissingColumns=True).select(
+        *TRAJECTORIES,
+        F.least(own, "partner").alias("low_block"),
+        F.greatest(own, "partner").alias("high_block"),
+        *_INPUTS,
+    )
+
+
+def _sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(map(pa.table, batches), _TILE):
+        inputs = np.array([rows[name].to_numpy() for name in _INPUTS if name != "cell"], np.float64)
+        cells, tiles = rows["cell"].to_numpy(), rows.select(_TILE).take(bounds[:-1])
+        sides = zip(tiles["low_block"].to_pylist(), tiles["high_block"].to_pylist())
+        sums = [
+            _sum_tile(*side, cells[start:end], *inputs[:, start:end])
+            for side, (start, end) in zip(sides, pairwise(bounds))
+        ]
+        columns = [*tiles.select(TRAJECTORIES).columns, *np.array(sums, np.float64).T.copy()]
+        yield from pa.table(columns, [*TRAJECTORIES, *_SUMS]).to_batches()
+
+
+def _sum_tile(low: int, high: int, cell: np.ndarray, *columns: np.ndarray) -> tuple:
+    """The ``_SUMS`` of a tile. A member is counted in that of its block against itself."""
+    block, parameter, value, observed = columns
+    is_cell, is_reading = block == _CELLS, block != _CELLS
+    order = np.argsort(cell[is_cell])
+    means, measurements = value[is_cell][order], observed[is_cell][order]
+    place = np.searchsorted(cell[is_cell][order], cell[is_reading])
+    _, firsts, member = np.unique(parameter[is_reading], return_index=True, return_inverse=True)
+    deviations = np.zeros((len(firsts), len(means)))
+    deviations[member, place] = value[is_reading] - means[place]
+    if low != high:
+        is_low = block[is_reading][firsts] == low
+        return len(means), 0, 0, 0, np.inf, 2 * _distances(deviations[is_low], deviations[~is_low])
+    errors = np.sqrt(np.mean((deviations + (means - measurements)) ** 2, axis=1))
+    counts = len(means), len(firsts), deviations.size - len(member)
+    return *counts, errors.sum(), errors.min(initial=np.inf), _distances(deviations, deviations)
+
+
+def _distances(some: np.ndarray, others: np.ndarray) -> float:
+    """The sum of the distances from each of some members to each of the others."""
+    squares = (some**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * some @ others.T
+    if some is others:
+        np.fill_diagonal(squares, 0)
+    return np.sqrt(squares.clip(0) / some.shape[1]).sum()

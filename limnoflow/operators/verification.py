@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import utc_date
 from limnoflow.functions.numeric import normal_crps
-from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.observations import on_other_day
 from limnoflow.operators.ranking import with_ranks
 from limnoflow.operators.readings import aligned_time
 from limnoflow.products import MIXED, PROBABILITY, STABILITY, THERMOCLINE
 from limnoflow.schemas import CELL, ENSEMBLE, FORECAST, ISSUE, SITE_DAY
+from limnoflow.settings import Blocks
+from limnoflow.sizes import is_small
 from limnoflow.sources.folders import materialize
 
 _BINS = 10
@@ -294,35 +295,36 @@ def score_change(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def bootstrap_brier(
-    mixing_scored: DataFrame, resamples: int = 2000, seed: int = 0, lakes_per_block: int = 8192
+    scored: DataFrame, resamples: int = 2000, seed: int = 0, lakes_per_block: int = Blocks.lakes
 ) -> DataFrame:
     """A 95 percent interval on each model's Brier score, from resampling whole lakes.
 
-    Scores are summed per lake, and the lakes are dealt at random into blocks. A task resamples one
-    block and passes on only its two sums for each resample. Against drawing from all lakes at
-    once, this understates the variance by about one part in ``lakes_per_block``.
+    Scores are summed per lake, and the lakes are cut into blocks. Each resample's draws are shared
+    out among the blocks at random, and a task makes those of one block and passes on only their two
+    sums. That is the same as drawing from all lakes at once, whatever the size of a block.
     """
     lakes = materialize(
-        mixing_scored.groupBy("model_id", "site_id").agg(
+        scored.groupBy("model_id", "site_id").agg(
             F.count("*").alias("n"), F.sum("score").alias("total")
         )
     )
 
     def resample(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by("site_id")
+        ordered = block.sort_by("rank")
         values = np.array([ordered["n"], ordered["total"]])
-        random = np.random.default_rng([seed, block["block"][0].as_py()])
-        draws = (random.integers(len(block), size=len(block)) for _ in range(resamples))
+        number, n_lakes = (block[name][0].as_py() for name in ("block", "group_size"))
+        shares = _draws_from_block(number, lakes_per_block, n_lakes, resamples, seed)
+        random = np.random.default_rng([seed, number])
+        draws = (random.integers(len(block), size=share) for share in shares)
         n, total = np.transpose([values.take(drawn, axis=1).sum(axis=1) for drawn in draws])
         model = pa.repeat(block["model_id"][0], resamples)
         return pa.table({"model_id": model, "resample": range(resamples), "n": n, "total": total})
 
-    n_blocks = lakes.groupBy("model_id").agg(F.ceil(F.count("*") / lakes_per_block).alias("blocks"))
     brier = F.sum("total") / F.sum("n")
     bounds = F.percentile("brier", [0.025, 0.975])
     intervals = (
-        join_lookup(lakes, n_blocks, ["model_id"])
-        .withColumn("block", F.pmod(F.xxhash64("site_id"), "blocks"))
+        with_ranks(lakes, ["model_id"], ["site_id"], small_groups=is_small(lakes))
+        .withColumn("block", F.floor(F.col("rank") / lakes_per_block))
         .groupBy("model_id", "block")
         .applyInArrow(resample, "model_id string, resample long, n double, total double")
         .groupBy("model_id", "resample")
@@ -337,6 +339,27 @@ def bootstrap_brier(
     )
 
 
+def _draws_from_block(
+    block: int, lakes_per_block: int, n_lakes: int, resamples: int, seed: int
+) -> np.ndarray:
+    """How many of each resample's ``n_lakes`` draws fall in one block.
+
+    The blocks are halved again and again, and the draws split binomially between the halves. Each
+    split has a seed of its own, so all tasks agree on it without hearing from each other.
+    """
+    first, end, draws = 0, -(-n_lakes // lakes_per_block), np.full(resamples, n_lakes)
+    while end - first > 1:
+        middle = (first + end) // 2
+        inside = min(end * lakes_per_block, n_lakes) - first * lakes_per_block
+        random = np.random.default_rng([seed, first, end])
+        lower = random.binomial(draws, (middle - first) * lakes_per_block / inside)
+        if block < middle:
+            end, draws = middle, lower
+        else:
+            first, draws = middle, draws - lower
+    return draws
+
+
 def _lead_days() -> Column:
     return F.datediff("obs_date", "reference_date").alias("lead_days")
 

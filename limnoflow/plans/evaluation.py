@@ -58,7 +58,7 @@ def trajectory_scores(
 ) -> DataFrame:
     """Whether each temperature ensemble's members are believable across all depths and times."""
     data = Dataset(spark, data_dir, settings)
-    return trajectories.energy_scores(data.profiles, data.measured)
+    return trajectories.energy_scores(data.profiles, data.measured, settings.blocks)
 
 
 def forecast_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,4 +112,5 @@ def bootstrap_brier_interval(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A 95 percent interval on each model's mixing score, allowing for errors shared in a lake."""
-    return verification.bootstrap_brier(Dataset(spark, data_dir, settings).mixing_scores)
+    scored = Dataset(spark, data_dir, settings).mixing_scores
+    return verification.bootstrap_brier(scored, lakes_per_block=settings.blocks.lakes)

@@ -39,6 +39,27 @@ class Project:
     duration: str = "P1D"
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """How work that spans a whole ensemble, or all lakes, is divided among tasks.
+
+    Attributes:
+        members: About how many members make a block, of which a task compares two at most.
+        lakes: How many lakes one task draws from in a bootstrap.
+        exact_spread: In an energy score, compare all blocks with each other, in work that grows
+            with the square of the members. Otherwise a member is compared with its own block, which
+            is exact for one block and good to a fraction of a percent for more.
+    """
+
+    members: int = 1024
+    lakes: int = 8192
+    exact_spread: bool = False
+
+    def __post_init__(self) -> None:
+        if min(self.members, self.lakes) < 1:
+            raise ValueError(f"blocks cannot be empty: {self}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a named query needs besides its tables.
@@ -61,6 +82,7 @@ class Settings:
     training_cutoff: date = date(2024, 11, 4)
     output_dir: str | None = None
     interval: str | None = None
+    blocks: Blocks = Blocks()
 
 
 DEFAULTS = Settings()

@@ -8,11 +8,11 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
+from limnoflow import Blocks, Settings
 from limnoflow.operators.pooling import TARGET
-from limnoflow.operators.trajectories import TRAJECTORIES, energy_scores
+from limnoflow.operators.trajectories import TRAJECTORIES
 from limnoflow.operators.verification import bootstrap_brier
 from limnoflow.plans import evaluation, summaries
-from limnoflow.plans.dataset import Dataset
 from limnoflow.products import MIXED
 from tests.support import buoy_rows, ledger_row, profile, records, sql_result, write_lakes
 
@@ -52,7 +52,7 @@ def check_pools(spark, data_dir):
                 np.mean([m.cdf(x) for m in normal] + [within(m, x).mean() for m in ensembles])
                 for within in (np.less, np.less_equal)
             )
-            assert below - 0.0005 <= percent / 100 <= up_to + 0.0005
+            assert below - 1e-8 <= percent / 100 <= up_to + 1e-8
 
 
 def check_scores(rows, data_dir, spread_error):
@@ -90,12 +90,37 @@ def test_pooled_forecasts(request, where):
     check_pools(*map(request.getfixturevalue, where))
 
 
-def test_a_pool_with_a_huge_ensemble_and_a_sharp_normal(spark, tmp_path):
+def members(values, **changes):
+    return [ledger_row(parameter=str(n), prediction=v, **changes) for n, v in enumerate(values)]
+
+
+def normal(mu, sigma, **changes):
+    given = {"mu": mu, "sigma": sigma}.items()
+    return [ledger_row(family="normal", parameter=p, prediction=v, **changes) for p, v in given]
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_huge_ensembles_are_pooled_exactly(request, session, tmp_path):
     values = np.random.default_rng(0).lognormal(size=20_001)
-    rows = [ledger_row(parameter=str(n), prediction=value) for n, value in enumerate(values)]
-    for name, value in {"mu": -3.0, "sigma": 1e-7}.items():
-        rows.append(ledger_row(model_id="other", family="normal", parameter=name, prediction=value))
-    check_pools(spark, write_lakes(tmp_path, [], published_forecasts=rows))
+    rows = members(values) + normal(-3.0, 1e-7, model_id="sharp")
+    rows += members(values.round(1), lead=2) + members(values[:7], lead=2, model_id="few")
+    rows += members(values, lead=3) + normal(1.0, 2.0, lead=3, model_id="wide")
+    data_dir = write_lakes(tmp_path, [], published_forecasts=rows)
+    check_pools(request.getfixturevalue(session), data_dir)
+
+
+def test_a_quantile_is_the_least_number_that_reaches_its_level(spark, tmp_path):
+    ten = np.arange(1.0, 11)
+    rows = members(ten) + normal(0.0, 2.0, lead=2)
+    rows += members(ten, lead=3) + normal(-1e6, 1.0, lead=3, model_id="far below")
+    rows += members(ten, lead=4) + normal(1e300, 1e-300, lead=4, model_id="far above")
+    data_dir = write_lakes(tmp_path, [], published_forecasts=rows)
+    pooled = records(summaries.pooled_metric_forecast(spark, data_dir), "datetime")
+    alone, smooth, below, above = map(itemgetter("p10", "p50", "p90"), pooled)
+    assert alone == (1, 5, 9)
+    assert smooth == pytest.approx([NormalDist(0, 2).inv_cdf(p) for p in (0.1, 0.5, 0.9)], abs=1e-9)
+    assert (below[0], below[2]) == pytest.approx((NormalDist(-1e6).inv_cdf(0.2), 8), abs=1e-9)
+    assert above == pytest.approx((2, 10, 1e300))
 
 
 @TABLES
@@ -104,18 +129,28 @@ def test_energy_scores(request, where):
     check_scores(records(evaluation.trajectory_scores(session, data_dir)), data_dir, 1e-9)
 
 
-def test_the_spread_of_an_ensemble_in_blocks_with_two_camps_and_a_stray(spark, tmp_path):
+@pytest.mark.parametrize("exact, error", [(False, 0.005), (True, 1e-9)], ids=["estimated", "exact"])
+def test_the_spread_of_a_large_ensemble_with_two_camps_and_a_stray(spark, tmp_path, exact, error):
     tops = np.random.default_rng(1).normal(15, 0.3, 2500) + 6 * (np.arange(2500) < 500)
     tops[7] = 5000
     archive = [row for n, top in enumerate(tops) for row in profile({0: top, 5: 8}, parameter=n)]
     measured = buoy_rows({("alder", 2): {0: 16, 5: 9}})
     data_dir = write_lakes(tmp_path, archive, buoy_readings=measured)
-    data = Dataset(spark, data_dir)
-    check_scores(records(energy_scores(data.profiles, data.measured)), data_dir, 0.005)
+    settings = Settings(blocks=Blocks(exact_spread=exact))
+    check_scores(records(evaluation.trajectory_scores(spark, data_dir, settings)), data_dir, error)
+
+
+def test_the_exact_spread_does_not_depend_on_the_blocks(cramped_spark, awkward_dir):
+    settings = Settings(blocks=Blocks(members=1, exact_spread=True))
+    scores = evaluation.trajectory_scores(cramped_spark, awkward_dir, settings)
+    check_scores(records(scores), awkward_dir, 1e-9)
 
 
-def test_resampling_in_blocks_gives_the_interval_of_all_lakes(spark):
-    scored = spark.range(3000).selectExpr("'m' model_id", "string(id) site_id", "id % 2 * 1D score")
-    found = bootstrap_brier(scored, lakes_per_block=400).first()
-    margin = 1.96 * 0.5 / math.sqrt(3000)
-    assert (0.5 - found.low, found.high - 0.5) == pytest.approx((margin, margin), rel=0.1)
+@pytest.mark.parametrize("lakes_per_block", [1, 7, 100])
+def test_resampling_in_blocks_is_resampling_all_lakes(spark, lakes_per_block):
+    # The first 30 lakes score 1. Blocks that each drew their own size would hardly vary.
+    scored = spark.range(100).selectExpr("'m' model_id", "id site_id", "double(id < 30) score")
+    found = bootstrap_brier(scored, resamples=4000, lakes_per_block=lakes_per_block).first()
+    binomial = np.cumsum([math.comb(100, k) * 0.3**k * 0.7 ** (100 - k) for k in range(101)])
+    expected = np.searchsorted(binomial, [0.025, 0.975]) / 100
+    assert (found.low, found.high) == pytest.approx(expected, abs=0.011)
