@@ -11,11 +11,19 @@ from limnoflow.functions.numeric import all_present, finite
 from limnoflow.operators.joins import join_lookup
 from limnoflow.operators.readings import latest_versions
 from limnoflow.products import MIXED, MIXED_BINARY, PROBABILITY, PRODUCTS
-from limnoflow.schemas import ENSEMBLE, FORECAST_VALUE, LEDGER_PARTITION, LEDGER_SLICE, PUBLISHED, RUN
+from limnoflow.schemas import (
+    ENSEMBLE,
+    FORECAST_VALUE,
+    LEDGER_PARTITION,
+    LEDGER_SLICE,
+    PUBLISHED,
+    RUN,
+)
 from limnoflow.settings import Project
+from limnoflow.sources.files import Table
 
 
-def of_project(published: DataFrame, project: Project) -> DataFrame:
+def of_project(published: Table, project: Project) -> Table:
     """The rows of one project and duration."""
     return published.where(
         (F.col("project_id") == project.project_id) & (F.col("duration") == project.duration)

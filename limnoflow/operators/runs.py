@@ -11,7 +11,6 @@ from datetime import date
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter, or_
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,7 @@ from limnoflow.operators.readings import Scope, eligible_rows, profiles
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import READING, RUN
 from limnoflow.settings import Project
-from limnoflow.sources.files import FileTable
-
-Table = TypeVar("Table", DataFrame, FileTable)
+from limnoflow.sources.files import Table
 
 PRODUCT_RUN = ["product", *RUN]
 VARIABLE_SLICE = ["variable", *RUN, "site_id"]
@@ -79,6 +76,11 @@ def distinct_runs(eligible: DataFrame) -> DataFrame:
     return eligible.select(*RUN).distinct()
 
 
+def is_marker() -> Column:
+    """Whether a ledger row has a variable by which a product counts as published."""
+    return F.col("variable").isin([product.marker for product in PRODUCTS])
+
+
 def published_runs(
     published: DataFrame, model_map: DataFrame, project: Project = Project()
 ) -> DataFrame:
@@ -86,7 +88,7 @@ def published_runs(
     product = F.coalesce(*[F.when(F.col("variable") == p.marker, p.name) for p in PRODUCTS])
     markers = (
         of_project(published, project)
-        .where(F.col("variable").isin([p.marker for p in PRODUCTS]))
+        .where(is_marker())
         .groupBy(
             product.alias("product"),
             F.col("model_id").alias("submission_model_id"),

@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnoflow.operators import ledger, mixing, observations, readings, verification
-from limnoflow.operators.runs import published_runs
+from limnoflow.operators.runs import is_marker, published_runs
 from limnoflow.operators.submissions import Forecaster
-from limnoflow.schemas import LEDGER_PARTITION, PUBLISHED, TABLES
+from limnoflow.schemas import TABLES
 from limnoflow.session import side_by_side, tune
 from limnoflow.settings import Settings
 from limnoflow.sizes import fits_one_task, make_room_for
 from limnoflow.sources.archive import stored_archive
 from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, shared_root, store
-from limnoflow.sources.ledger import Ledger, open_ledger
+from limnoflow.sources.ledger import Ledger, open_ledger, stored_ledger
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.uploads import read_upload_folder
@@ -101,11 +102,15 @@ class Dataset:
         """The same, for callers that keep to the :attr:`scope` and must not touch other folders."""
         return self.scope.narrow(self.stored_archive).read()
 
+    @cached_property
+    def stored_ledger(self) -> FileTable:
+        """The published forecasts before they are listed, in the same way."""
+        return stored_ledger(self.spark, self.path("published_forecasts"))
+
     @cached_property
     def published(self) -> DataFrame:
         """Every value published so far."""
-        path = self.path("published_forecasts")
-        return FileTable(self.spark, path, PUBLISHED, LEDGER_PARTITION, ["model_id"]).read()
+        return self.stored_ledger.read()
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -174,8 +179,11 @@ class Dataset:
 
     @cached_property
     def published_runs(self) -> DataFrame:
-        """The runs that count as published, per product."""
-        return published_runs(self.published, self.model_map, self.project)
+        """The runs that count as published, per product. Other teams' folders stay closed."""
+        own = ledger.of_project(self.stored_ledger, self.project).where(
+            is_marker() & F.col("model_id").isin(list(self.scope.published_names.values()))
+        )
+        return published_runs(own.read(), self.model_map, self.project)
 
     @cached_property
     def current(self) -> DataFrame:

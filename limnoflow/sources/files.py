@@ -1,8 +1,10 @@
 """Tables of Parquet files that many writers have added to, each in its own layout and types.
 
 A table is narrowed before it is listed, so a job pays for the folders that it needs and is safe
-from all others. The listing is itself a DataFrame. Files that agree in layout and types are then
-read by one ordinary Spark scan, with its pushed filters and pruned columns.
+from all others. The listing is itself a DataFrame, with each file's footer. A footer that shows a
+single lake, model or date counts like a folder of that name, so such a file can be ruled out too.
+The rest, where they agree in layout and types, are read by one ordinary Spark scan, with its pushed
+filters and pruned columns.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,6 @@ LEVELS = "regexp_extract_all(path, '(?:([^/=]*)=)?[^/]*/') AS levels"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Paths whose folders Spark understands: all are named for a value, with no escapes beyond ASCII.
 _REGULAR = r"path RLIKE r'(?s)\A(?!.*%[89A-Fa-f])(?:[^/=]+=[^/]+/)*[^/]*\z' AS regular"
-_COUNTED = "n_rows IS NOT NULL AS counted"
 
 
 class LayoutError(ValueError):
@@ -53,13 +54,13 @@ class Kind(NamedTuple):
     Attributes:
         levels: The columns that their folders are named for; an empty name for any other folder.
         regular: Whether Spark itself can take the values from those folders' names.
-        counted: Whether the numbers of their rows are known.
+        placed: Whether each is known to have one value for every key, and how many rows.
         columns: The schema of the files themselves, in JSON.
     """
 
     levels: tuple[str, ...]
     regular: bool
-    counted: bool
+    placed: bool
     columns: str
 
     @property
@@ -104,7 +105,7 @@ class FileTable:
     def among(self, wanted: DataFrame) -> FileTable:
         """Leave out the folders that are named for other ``keys`` than those of a ``wanted`` row.
 
-        The list may be of any length. Rows of files that no folder places are all still read.
+        The list may be of any length. A file that may hold any wanted row is still read whole.
         """
         return replace(self, lists=(*self.lists, wanted))
 
@@ -132,37 +133,52 @@ class FileTable:
             described = store.survey(self.spark, self.stops, self.screen)
         else:
             described = store.footers(files.select("path", "size"))
-        return Listing.of(self, described.selectExpr("*", LEVELS, _REGULAR, _COUNTED))
+        known = " AND ".join(f"{name} IS NOT NULL" for name in ("n_rows", *self.keys))
+        wanted = self._possible(described, self.known_keys)
+        kind = LEVELS, _REGULAR, f"{known} AS placed"
+        return Listing.of(self, wanted.selectExpr(*described.columns, *kind))
 
     def screen(self, entries: DataFrame) -> DataFrame:
         """The files and folders whose ``path`` leaves it possible that they hold wanted rows."""
         if not self.tests and not self.lists:
             return entries
-        named = entries.selectExpr("*", *self.named_keys).where(self._is_possible)
-        for marked in self._marked_lists:
-            keys = marked.columns[:-1]
-            unplaced = " OR ".join(f"{name} IS NULL" for name in keys)
-            named = named.join(marked, keys, "left").where(f"listed OR {unplaced}").drop("listed")
-        return named.selectExpr("path", "size")
+        return self._possible(entries, self.named_keys).selectExpr("path", "size")
 
     @property
     def named_keys(self) -> list[str]:
         """SQL for what the folders in a ``path`` say of the ``keys``; null if they say nothing."""
-        typed = ((name, self.schema[name].dataType.simpleString()) for name in self.keys)
-        return [f"try_cast({_folder_text(name)} AS {kind}) AS {name}" for name, kind in typed]
+        return [self._as_key(name, _folder_text(name)) for name in self.keys]
+
+    @property
+    def known_keys(self) -> list[str]:
+        """The same for a listed file, whose footer speaks where its folders do not."""
+        texts = (f"coalesce({_folder_text(name)}, constants['{name}'])" for name in self.keys)
+        return list(map(self._as_key, self.keys, texts))
 
     def stored_schema(self) -> StructType:
         """The schema with the types that the files use, provided that they all agree."""
         if self.folder.is_file():
             parent, _, name = self.folder.url().rpartition("/")
             columns = open_store(self.spark, parent).columns_of(self.spark, name)
-            kinds = [Kind((), regular=True, counted=False, columns=columns)]
+            kinds = [Kind((), regular=True, placed=False, columns=columns)]
         else:
             with scratch_tables(self.spark):
                 kinds = self.listing().kinds
         first, *others = [_scan_schema(self.schema, kind) for kind in kinds] or [self.schema]
         return first if all(other == first for other in others) else self.schema
 
+    def _as_key(self, name: str, text: str) -> str:
+        return f"try_cast({text} AS {self.schema[name].dataType.simpleString()}) AS {name}"
+
+    def _possible(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``keys`` that SQL gives, and leave out the entries that these rule out."""
+        named = entries.selectExpr("*", *keys).where(self._is_possible)
+        for marked in self._marked_lists:
+            names = marked.columns[:-1]
+            unplaced = " OR ".join(f"{name} IS NULL" for name in names)
+            named = named.join(marked, names, "left").where(f"listed OR {unplaced}").drop("listed")
+        return named
+
     @cached_property
     def _is_possible(self) -> Column:
         return F.coalesce(reduce(and_, self.tests, F.lit(True)), F.lit(True))
@@ -173,12 +189,16 @@ class FileTable:
         return [F.broadcast(rows) if is_small(keys) else rows for keys, rows in marked]
 
 
+# What can be narrowed by tests of its keys: rows, or a table that is not listed yet.
+Table = TypeVar("Table", DataFrame, FileTable)
+
+
 @dataclass(frozen=True, eq=False)
 class Listing:
     """Files of a table as they were found at one time.
 
     Attributes:
-        files: Each one's ``path``, ``size``, ``n_rows`` if known, and the fields of its kind.
+        files: Each one's ``path`` and ``size``, and the fields of its footer and of its kind.
         kinds: Their number follows the writers' habits, and not the size of the table.
     """
 
@@ -196,8 +216,8 @@ class Listing:
         """The files of some of the kinds."""
         if set(kinds) == set(self.kinds):
             return self
-        names = ["/".join([*kind.levels, str(int(kind.regular)), kind.columns]) for kind in kinds]
-        is_wanted = F.expr("concat_ws('/', levels, int(regular), columns)").isin(names)
+        names = ["/".join([*k.levels, f"{k.regular:d}/{k.placed:d}", k.columns]) for k in kinds]
+        is_wanted = F.expr("concat_ws('/', levels, int(regular), int(placed), columns)").isin(names)
         return Listing(self.table, self.files.where(is_wanted), kinds)
 
     def where(self, test: Column | str) -> Listing:
@@ -208,6 +228,13 @@ class Listing:
         """The wanted rows of these files, if asked with the path of each as ``FILE_PATH``."""
         return _wanted_rows(self.table, self._rows(self.table.schema, with_path))
 
+    def distinct_keys(self) -> DataFrame:
+        """The keys that the wanted rows have. Only files that are not ``placed`` are scanned."""
+        found = self.files.where("placed AND n_rows > 0").selectExpr(*self.table.known_keys)
+        if unplaced := [kind for kind in self.kinds if not kind.placed]:
+            found = found.union(self.of_kinds(unplaced).read().select(*self.table.keys))
+        return found.distinct()
+
     def read_whole(self) -> DataFrame:
         """All rows of these files with any further columns too, so that they can be rewritten."""
         declared = self.table.schema

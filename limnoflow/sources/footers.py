@@ -1,4 +1,4 @@
-"""The column types of single Parquet files, and turning them into the declared ones.
+"""What the footers of single Parquet files say, and turning their types into the declared ones.
 
 Other software often stores dates and depths as text and member numbers as doubles, and changes its
 habits over the years. A value that cannot take the declared type becomes null.
@@ -7,6 +7,8 @@ habits over the years. A value that cannot take the declared type becomes null.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,16 +25,33 @@ _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 # The types that Spark gives to unsigned integers, by their number of bits.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20)}
+_LONGEST_CONSTANT = 256
 
 
-def read_footer(file: pa.NativeFile, name: str) -> tuple[str, int]:
-    """The schema that Spark must read a file with, in JSON, and its number of rows."""
+class Footer(NamedTuple):
+    """What can be known of a file without reading its rows.
+
+    Attributes:
+        columns: The schema that Spark must read it with, in JSON.
+        constants: The text and date columns that its statistics prove to have one value throughout,
+            by their names in lower case, with that value as text.
+    """
+
+    columns: str
+    n_rows: int
+    constants: dict[str, str]
+
+
+def read_footer(file: pa.NativeFile, name: str) -> Footer:
+    """The footer of an open file, whose ``name`` is for the error if it has none."""
     try:
         parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
     except (OSError, pa.ArrowException) as error:
         raise OSError(f"cannot read {name} as Parquet: {error}") from None
     columns = (_spark_field(column.name, column.type) for column in parquet.schema_arrow)
-    return as_read(columns).json(), parquet.metadata.num_rows
+    found = {c.path.lower(): _constant(parquet.metadata, i) for i, c in enumerate(parquet.schema)}
+    constants = {column: value for column, value in found.items() if value is not None}
+    return Footer(as_read(columns).json(), parquet.metadata.num_rows, constants)
 
 
 def as_read(stored: Iterable[T.StructField]) -> T.StructType:
@@ -85,6 +104,22 @@ def conformed(value: Column, stored: T.StructField, declared: T.DataType) -> Col
     return value.try_cast(declared).alias(stored.name)
 
 
+def _constant(footer: pq.FileMetaData, column: int) -> str | None:
+    """The one short text or date in all rows of a column, if the statistics leave no doubt."""
+    values = set()
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        known = group.column(column).statistics
+        if known is None or not known.has_min_max or known.null_count != 0:
+            return None
+        try:
+            values |= {known.min, known.max}
+        except (ValueError, OverflowError):
+            return None
+        if len(values) > 1 or type(known.min) not in (str, date):
+            return None
+    return next((text for text in map(str, values) if len(text) <= _LONGEST_CONSTANT), None)
+
+
 def _spark_field(name: str, kind: pa.DataType) -> T.StructField:
     """A type that Spark lacks counts as bytes, so only a scan that needs the column fails."""
     if pa.types.is_dictionary(kind):

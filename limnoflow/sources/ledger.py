@@ -15,9 +15,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from limnoflow.operators.joins import join_lookup
-from limnoflow.schemas import LEDGER, LEDGER_PARTITION, PUBLISHED
+from limnoflow.schemas import LEDGER, LEDGER_PARTITION, PUBLISHED, RUN
 from limnoflow.session import side_by_side
 from limnoflow.sources import changes
 from limnoflow.sources.changes import NAME_PREFIX, Change
@@ -55,14 +56,8 @@ class Ledger:
             return self._all_dated(self._listing(self._table(**wanted)).read())
 
     def partitions(self, **wanted: Collection[object]) -> DataFrame:
-        """The partitions that have such rows. Those with a folder of their own need no scan."""
-        listing = self._listing(self._table(**wanted))
-        unknown = [k for k in listing.kinds if not (k.counted and "reference_date" in k.levels)]
-        found = listing.files.where("n_rows > 0 AND array_contains(levels, 'reference_date')")
-        found = found.selectExpr(*listing.table.named_keys)
-        if unknown:
-            found = found.union(listing.of_kinds(unknown).read().select(LEDGER_PARTITION))
-        return self._all_dated(found.distinct())
+        """The partitions that have such rows. In any layout, a file of one run needs no scan."""
+        return self._all_dated(self._listing(self._table(**wanted)).distinct_keys())
 
     def read_partitions(self, keys: DataFrame) -> DataFrame:
         """The rows of the partitions that ``keys`` fall in."""
@@ -112,7 +107,7 @@ class Ledger:
         return PartitionedTable(self.spark, self.path, LEDGER, LEDGER_PARTITION)
 
     def _table(self, **wanted: Collection[object]) -> FileTable:
-        table = FileTable(self.spark, self.path, LEDGER, LEDGER_PARTITION, LEDGER_PARTITION[3:])
+        table = stored_ledger(self.spark, self.path, LEDGER)
         for name, values in wanted.items():
             table = table.where(F.col(name).isin(list(values)))
         return table
@@ -166,6 +161,11 @@ class Ledger:
         return by_levels
 
 
+def stored_ledger(spark: SparkSession, path: str, schema: StructType = PUBLISHED) -> FileTable:
+    """Published values in any layout, flat too, to be narrowed and then read or streamed."""
+    return FileTable(spark, path, schema, keys=LEDGER_PARTITION, stops=RUN)
+
+
 def open_ledger(spark: SparkSession, path: str) -> Ledger:
     """The ledger at ``path``, after a glance to see that nothing else is kept there."""
     folder = Folder(spark, path)

@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from limnoflow.sources.folders import Folder, materialize
-from limnoflow.sources.footers import as_read, read_footer
+from limnoflow.sources.footers import Footer, as_read, read_footer
 from limnoflow.sources.parquet import load_listed, no_rows
 
 DIRECT_ACCESS_OPTION = "spark.limnoflow.directFileAccess"
 
 _MOVED = pa.schema({"path": pa.string()})
 _ENTRY = pa.schema([*_MOVED, ("size", pa.int64())])
-_FOOTER = pa.schema([*_ENTRY, ("columns", pa.string()), ("n_rows", pa.int64())])
+_FOOTER_TYPES = pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())
+_FOOTER = pa.schema([*_ENTRY, *zip(Footer._fields, _FOOTER_TYPES)])
 _REQUESTS_AT_ONCE = 16
 _ROWS_PER_STEP = 256
 
@@ -71,12 +72,12 @@ class DirectStore:
         return _for_each(self._descend(spark, [level], screen), self._samples, _ENTRY)
 
     def footers(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``columns``, as a schema in JSON, and its ``n_rows``."""
+        """Add the fields of each file's :class:`Footer`."""
         return _for_each(_spread(files), self._footer, _FOOTER)
 
     def columns_of(self, spark: SparkSession, path: str) -> str:
         """The same ``columns`` for a single file."""
-        [(_, _, columns, _)] = self._footer(path, 0)
+        [(_, _, columns, *_)] = self._footer(path, 0)
         return columns
 
     def move(self, moves: DataFrame) -> None:
@@ -156,7 +157,7 @@ class SparkStore:
         return self.walk(spark, [level], screen)
 
     def footers(self, files: DataFrame) -> DataFrame:
-        """Files whose types agree get their merged ``columns`` and no ``n_rows``.
+        """Files whose types agree get their merged ``columns``, and nulls for the rest.
 
         Otherwise each is read whole for the sake of its end, which Spark allows up to 2 GB.
         """
@@ -169,7 +170,7 @@ class SparkStore:
             ends = whole.select(*relative_entry(self.folder), _footer_bytes())
             return _for_each(ends, _parse_footer, _FOOTER)
         columns = F.lit(as_read(merged.schema).json())
-        return files.withColumns({"columns": columns, "n_rows": F.lit(None).cast("long")})
+        return files.withColumn("columns", columns).to(from_arrow_schema(_FOOTER))
 
     def columns_of(self, spark: SparkSession, path: str) -> str:
         """One task reads the footer."""

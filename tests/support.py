@@ -105,6 +105,13 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def blank_rows(file):
+    """Overwrite all of a Parquet file but its footer, as made-up damage that only a scan meets."""
+    content = Path(file).read_bytes()
+    kept = int.from_bytes(content[-8:-4], "little") + 8
+    Path(file).write_bytes(content[:4].ljust(len(content) - kept, b"\xff") + content[-kept:])
+
+
 def frame(spark, name, rows):
     """Rows as a DataFrame with an input table's schema."""
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])

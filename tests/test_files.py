@@ -17,6 +17,8 @@ from limnoflow.products import MIXED, MIXED_BINARY
 from limnoflow.sources import stores
 from limnoflow.sources.archive import LAKE_RUN, stored_archive
 from limnoflow.sources.folders import Folder
+from limnoflow.sources.footers import read_footer
+from limnoflow.sources.ledger import COMMON_LEVELS, open_ledger
 from limnoflow.sources.object_store import connect
 from tests.support import (
     SITES,
@@ -24,8 +26,10 @@ from tests.support import (
     UNIFORM,
     arrow_table,
     assert_same_rows,
+    blank_rows,
     day,
     ledger_row,
+    moment,
     profile,
     stored_as,
     write_lakes,
@@ -113,6 +117,54 @@ def test_a_daily_call_enters_only_the_folders_of_pending_runs(spark, tmp_path, v
     assert [issued for issued in range(1, 6) if f"={day(issued)}" in visits()] == [3, 5]
 
 
+@pytest.mark.parametrize("habits", HABITS[:2], ids=["dates", "dates as text"])
+def test_without_date_folders_the_footers_spare_all_finished_runs(spark, tmp_path, habits):
+    archive, path = archive_folder(tmp_path), tmp_path / "ledger"
+    for issued in (1, 2):
+        add(archive, profile(SUMMER, issued), ["site_id", "model_id"], **habits)
+        published = arrow_table("published_forecasts", [ledger_row(MIXED, issued)])
+        dates = habits.get("reference_date", pa.date32())
+        pq.write_to_dataset(stored_as(published, reference_date=dates), path, COMMON_LEVELS)
+    for file in [*archive.rglob("*.parquet"), *path.rglob("*.parquet")]:
+        blank_rows(file)
+    add(archive, profile(UNIFORM, 2) + profile(UNIFORM, 3), ["site_id", "model_id"], **habits)
+
+    data, ledger = Dataset(spark, str(tmp_path)), open_ledger(spark, str(path))
+    outbox = f"{tmp_path}/out"
+    call = catch_up(data.stored_archive, ledger, data.forecaster, day(9), outbox, [MIXED_BINARY])
+    assert [row.reference_date for row in call.report.where("NOT skipped").collect()] == [day(3)]
+    assert [row.prediction for row in ledger.read(reference_date=[day(3)]).collect()] == [1]
+
+
+def test_a_footer_claims_only_what_its_statistics_prove(tmp_path):
+    columns = {
+        "Same": ["a", "a", "a"],
+        "empty": ["", "", ""],
+        "day": [day(1)] * 3,
+        "differs_by_row_group": ["a", "a", "b"],
+        "has_a_null": ["a", None, "a"],
+        "long": ["a" * 300] * 3,
+        "time": [moment(1)] * 3,
+        "beyond_the_calendar": pa.array([1 << 30] * 3, pa.date32()),
+        "unrecorded": ["a", "a", "a"],
+    }
+    file = f"{tmp_path}/file.parquet"
+    pq.write_table(pa.table(columns), file, row_group_size=2, write_statistics=list(columns)[:-1])
+    expected = {"same": "a", "empty": "", "day": "2024-11-01"}
+    assert read_footer(pa.memory_map(file), file)[1:] == (3, expected)
+
+
+def test_planning_opens_no_other_teams_part_of_the_ledger(spark, tmp_path):
+    write_lakes(tmp_path, profile(SUMMER, 1) + profile(SUMMER, 2))
+    (ledger := tmp_path / "published_forecasts.parquet").unlink()
+    rows = [ledger_row(MIXED), ledger_row(), ledger_row(MIXED, 2, model_id="theirs")]
+    pq.write_to_dataset(arrow_table("published_forecasts", rows), ledger, COMMON_LEVELS)
+    # Made-up bytes that stand for a damaged file.
+    next(ledger.rglob("model_id=theirs/*")).write_bytes(b"PAR1 and no more")
+    missing = steps.missing_runs(spark, str(tmp_path)).collect()
+    assert [row.reference_date for row in missing] == [day(2), day(2)]
+
+
 def test_every_file_may_have_its_own_types_and_layout(any_access, tmp_path, monkeypatch):
     levels = ["site_id", "model_id"]
     tables = [add(tmp_path, profile(SUMMER, lead=n), levels, **h) for n, h in enumerate(HABITS)]
