@@ -67,7 +67,7 @@ def stream_mixing_alerts(
 ) -> DataFrame:
     """Raise an alert when a model first calls a lake mixed, and clear it when it backs off."""
     data = Dataset(spark, data_dir, settings)
-    feed, folder = data.stream("published_forecasts"), data.output("live_mixing_alerts")
+    feed, folder = data.stored_ledger, data.output("live_mixing_alerts")
     return ledger.alerts_job(feed, folder, data.project).run(settings.interval).drop("obs_date")
 
 
@@ -76,6 +76,6 @@ def stream_mixing_scores(
 ) -> DataFrame:
     """Score mixing probabilities as soon as both the forecast and the measurements are in."""
     data = Dataset(spark, data_dir, settings)
-    feeds = data.stream("published_forecasts"), data.stream("buoy_readings")
+    feeds = data.stored_ledger, data.stream("buoy_readings")
     job = ledger.scores_job(*feeds, data.output("live_mixing_scores"), data.project, data.physics)
     return job.run(settings.interval).drop("obs_date")

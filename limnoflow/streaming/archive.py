@@ -26,9 +26,7 @@ from limnoflow.session import side_by_side
 from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, materialize
 from limnoflow.sources.partitioned import PartitionedTable
-from limnoflow.streaming.runner import StreamJob
-
-Feed = FileTable | DataFrame
+from limnoflow.streaming.runner import Feed, StreamJob, session_of
 
 _BUCKET = "lake_bucket"
 _MAX_BUCKETS = 256
@@ -38,7 +36,7 @@ def physical_metrics_job(
     archive: Feed, forecaster: Forecaster, folder: str, lakes_per_bucket: int = 4096
 ) -> StreamJob:
     """Keep stability and thermocline depth current, recomputing just the profiles that change."""
-    spark = _session(archive)
+    spark = session_of(archive)
     bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
     history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
     result = _by_run_and_bucket(spark, f"{folder}/metrics", schemas.METRIC_FORECASTS)
@@ -58,7 +56,7 @@ def physical_metrics_job(
         )
 
     feed = _wanted_part(archive, forecaster)
-    return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
+    return StreamJob([feed], process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
 def mixing_probability_job(
@@ -70,7 +68,7 @@ def mixing_probability_job(
     that a batch touches is therefore replaced whole. A reading between a profile's ends can never
     become one, so the history holds only the ends.
     """
-    spark = _session(archive)
+    spark = session_of(archive)
     bucket = _lake_bucket(forecaster, folder, lakes_per_bucket)
     history = _by_run_and_bucket(spark, f"{folder}/history", schemas.PROFILES)
     result = _by_run_and_bucket(spark, f"{folder}/probabilities", schemas.MIXING_FORECASTS)
@@ -89,7 +87,7 @@ def mixing_probability_job(
         )
 
     feed = _wanted_part(archive, forecaster)
-    return StreamJob(feed, process, result, folder, [history], bookkeeping=[_BUCKET])
+    return StreamJob([feed], process, result, folder, [history], bookkeeping=[_BUCKET])
 
 
 def run_arrivals_job(archive: Feed, folder: str, pause_minutes: int = 60) -> StreamJob:
@@ -99,7 +97,7 @@ def run_arrivals_job(archive: Feed, folder: str, pause_minutes: int = 60) -> Str
     of their runs alone, so a late row can bridge two of them. Each run notes the last batch that it
     took in, and so never counts one twice.
     """
-    result = PartitionedTable(_session(archive), f"{folder}/bursts", schemas.BURSTS, RUN)
+    result = PartitionedTable(session_of(archive), f"{folder}/bursts", schemas.BURSTS, RUN)
     pause = pause_minutes * 60_000_000
 
     def process(batch: DataFrame, number: int) -> None:
@@ -118,11 +116,7 @@ def run_arrivals_job(archive: Feed, folder: str, pause_minutes: int = 60) -> Str
         merged = _merge_spans(stored.unionByName(uncounted, allowMissingColumns=True), pause)
         result.replace_partitions(merged.withColumn("batch", F.lit(number)))
 
-    return StreamJob(archive, process, result, folder, bookkeeping=["batch"])
-
-
-def _session(archive: Feed) -> SparkSession:
-    return archive.spark if isinstance(archive, FileTable) else archive.sparkSession
+    return StreamJob([archive], process, result, folder, bookkeeping=["batch"])
 
 
 def _wanted_part(archive: Feed, forecaster: Forecaster) -> Feed:

@@ -56,4 +56,4 @@ def observed_metrics_job(
             lambda: history.append(good),
         )
 
-    return StreamJob(buoy, process, result, folder, [history])
+    return StreamJob([buoy], process, result, folder, [history])

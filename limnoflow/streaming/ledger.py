@@ -9,14 +9,16 @@ from limnoflow import schemas
 from limnoflow.functions.dates import utc_date
 from limnoflow.jobs.publish import open_rejected_files, publish_uploads
 from limnoflow.operators import ledger, observations, verification
+from limnoflow.products import MIXED
 from limnoflow.schemas import SITE_DAY
 from limnoflow.session import side_by_side
 from limnoflow.settings import Physics, Project
+from limnoflow.sources.files import Table
 from limnoflow.sources.folders import materialize
 from limnoflow.sources.ledger import Ledger
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.streaming.buoys import open_good_readings
-from limnoflow.streaming.runner import StreamJob
+from limnoflow.streaming.runner import Feed, StreamJob, session_of
 
 
 def inbox_job(
@@ -24,22 +26,25 @@ def inbox_job(
 ) -> StreamJob:
     """Validate uploads as they arrive and merge the accepted ones into the ledger ``table``."""
     quarantine = open_rejected_files(uploads.sparkSession, f"{folder}/rejected_files")
-    return StreamJob(
-        uploads, lambda batch, _: publish_uploads(batch, table, quarantine, project), table, folder
-    )
 
+    def process(batch: DataFrame, _number: int) -> None:
+        publish_uploads(batch, table, quarantine, project)
+
+    return StreamJob([uploads], process, table, folder)
 
-def alerts_job(published: DataFrame, folder: str, project: Project = Project()) -> StreamJob:
+
+def alerts_job(published: Feed, folder: str, project: Project = Project()) -> StreamJob:
     """Keep the mixing alerts current.
 
     A late issue can undo an alert that was already raised, so every series that a batch touches
     is judged afresh from its history. Tables are laid out by the day that is being forecast.
     """
-    spark = published.sparkSession
+    spark = session_of(published)
     history = _open_probabilities(spark, f"{folder}/history")
     result = PartitionedTable(spark, f"{folder}/alerts", schemas.ALERTS, ["obs_date"], "site_id")
 
-    def process(batch: DataFrame, _number: int) -> None:
+    def process(arrived: DataFrame, _number: int) -> None:
+        batch = _probability_versions(arrived, project)
         series = materialize(batch.select(*SITE_DAY, "model_id", "datetime").distinct())
         probabilities = ledger.mixing_probabilities(batch.unionByName(history.read_slices(series)))
         alerts = ledger.mixing_alerts(probabilities).withColumn("obs_date", _forecast_day())
@@ -47,11 +52,11 @@ def alerts_job(published: DataFrame, folder: str, project: Project = Project())
             spark, lambda: result.replace_slices(alerts, series), lambda: history.append(batch)
         )
 
-    return StreamJob(_probability_versions(published, project), process, result, folder, [history])
+    return StreamJob([_mixing_part(published, project)], process, result, folder, [history])
 
 
 def scores_job(
-    published: DataFrame,
+    published: Feed,
     buoy: DataFrame,
     folder: str,
     project: Project = Project(),
@@ -62,17 +67,17 @@ def scores_job(
     Spark's join of two streams cannot take back a row. Here both streams feed one query, and each
     lake and day that either of them touches is scored afresh from the two histories.
     """
-    spark = published.sparkSession
+    spark = session_of(published)
     forecasts = _open_probabilities(spark, f"{folder}/forecast_history")
     readings = open_good_readings(spark, f"{folder}/reading_history")
     result = PartitionedTable(
         spark, f"{folder}/scores", schemas.MIXING_SCORES, ["obs_date"], "site_id"
     )
 
-    def process(batch: DataFrame, _number: int) -> None:
-        days = materialize(batch.select(*SITE_DAY).distinct())
-        new_versions = batch.where(F.col("reading_id").isNull()).to(forecasts.schema)
-        new_readings = batch.where(F.col("reading_id").isNotNull()).to(readings.schema)
+    def process(arrived: DataFrame, new_readings: DataFrame, _number: int) -> None:
+        new_versions = _probability_versions(arrived, project)
+        touched = new_versions.select(SITE_DAY).union(new_readings.select(SITE_DAY))
+        days = materialize(touched.distinct())
         versions = new_versions.unionByName(forecasts.read_slices(days))
         good = new_readings.unionByName(readings.read_slices(days))
         scores = verification.mixing_scores(
@@ -86,16 +91,18 @@ def scores_job(
             lambda: readings.append(new_readings),
         )
 
-    both = _probability_versions(published, project).unionByName(
-        observations.good_readings(buoy), allowMissingColumns=True
-    )
-    return StreamJob(both, process, result, folder, [forecasts, readings])
+    feeds = [_mixing_part(published, project), observations.good_readings(buoy)]
+    return StreamJob(feeds, process, result, folder, [forecasts, readings])
 
 
 def _open_probabilities(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.PROBABILITY_VERSIONS, ["obs_date"])
 
 
+def _mixing_part(published: Table, project: Project) -> Table:
+    return ledger.of_project(published, project).where(F.col("variable") == MIXED)
+
+
 def _probability_versions(published: DataFrame, project: Project) -> DataFrame:
     versions = ledger.metric_versions(published, project).where(ledger.is_mixing_probability())
     return versions.withColumn("obs_date", _forecast_day())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,9 +16,12 @@ from limnoflow.sources.files import FileTable
 from limnoflow.sources.folders import Folder, scratch_tables
 from limnoflow.sources.footers import allow_types, conformed_columns
 from limnoflow.sources.ledger import Ledger
+from limnoflow.sources.parquet import no_rows
 from limnoflow.sources.partitioned import PartitionedTable
 from limnoflow.sources.stores import relative_entry
 
+Feed = FileTable | DataFrame
+
 BYTES_PER_BATCH = 64 << 30
 
 
@@ -35,21 +40,28 @@ def read_stream(
     return rows.select(*conformed_columns(stored, schema))
 
 
+def session_of(feed: Feed) -> SparkSession:
+    """The session that a feed is read in."""
+    return feed.spark if isinstance(feed, FileTable) else feed.sparkSession
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the table that this keeps current.
+    """Some feeds, what to do with each batch of them, and the table that this keeps current.
 
-    Spark repeats a batch that was cut short, under the same number, so ``process`` must be safe to
-    run twice. Tables that it materializes last for that batch only. The ``histories`` that it
-    appends to have their small files merged every ``compact_every`` batches. The ``bookkeeping``
-    columns of the stored table are no part of the result.
+    ``process`` gets the new rows of each feed, and the batch's number. Spark repeats a batch that
+    was cut short, under the same number, so it must be safe to run twice. Tables that it
+    materializes last for that batch only. The ``histories`` that it appends to have their small
+    files merged every ``compact_every`` batches. The ``bookkeeping`` columns of the stored table
+    are no part of the result.
 
-    In place of a stream, a job may follow a table of files. Only their names are then streamed, and
-    each batch reads its wanted files by their own types, so these may change while the job runs.
+    A feed is a stream of rows, or a table of files. Of those only the names are streamed, and each
+    batch reads its wanted files by their own layout and types, which may change while the job runs.
+    A file that a later change has superseded by then is passed over, as its successor will follow.
     """
 
-    stream: DataFrame | FileTable
-    process: Callable[[DataFrame, int], None]
+    feeds: Sequence[Feed]
+    process: Callable[..., None]
     result: PartitionedTable | Ledger
     folder: str
     histories: Sequence[PartitionedTable] = ()
@@ -58,7 +70,6 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or else take what is there and stop."""
-        table = self.stream if isinstance(self.stream, FileTable) else None
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             for history in self.histories:
@@ -66,10 +77,11 @@ class StreamJob:
                 if batch_id % self.compact_every == 0:
                     history.compact(max_small_files=self.compact_every // 2)
             with scratch_tables(self.result.spark):
-                self.process(_arrived_rows(table, batch) if table else batch, batch_id)
+                parts = _taken_apart(batch, len(self.feeds))
+                self.process(*map(_arrived_rows, self.feeds, parts), batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        stream = _arriving_files(table) if table else self.stream
+        stream = _bundled([_arriving(feed) for feed in self.feeds])
         return (
             stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(run_batch)
@@ -90,13 +102,31 @@ def _follow(reader: DataStreamReader, folder: Folder, bytes_per_batch: int) -> D
     return reader.load(path, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
-def _arriving_files(table: FileTable) -> DataFrame:
-    reader = table.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+def _arriving(feed: Feed) -> DataFrame:
+    if not isinstance(feed, FileTable):
+        return feed
+    reader = feed.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
     reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return _follow(reader, table.folder, BYTES_PER_BATCH).select(relative_entry(table.folder))
+    return _follow(reader, feed.folder, BYTES_PER_BATCH).select(relative_entry(feed.folder))
+
+
+def _arrived_rows(feed: Feed, batch: DataFrame) -> DataFrame:
+    if not isinstance(feed, FileTable):
+        return batch
+    if feed.folder.is_file():
+        return no_rows(feed.spark, feed.schema) if batch.isEmpty() else feed.read()
+    return feed.listing(feed.files().join(batch, "path", "left_semi")).read()
+
+
+def _bundled(streams: Sequence[DataFrame]) -> DataFrame:
+    """One stream for all, in which each has a column of its own that is null for the others."""
+    if len(streams) == 1:
+        return streams[0]
+    packed = (rows.select(F.struct("*").alias(f"feed_{i}")) for i, rows in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
 
 
-def _arrived_rows(table: FileTable, files: DataFrame) -> DataFrame:
-    if table.folder.is_file():
-        return table.read()
-    return table.listing(table.screen(files)).read()
+def _taken_apart(batch: DataFrame, n_feeds: int) -> list[DataFrame]:
+    if n_feeds == 1:
+        return [batch]
+    return [batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns]

@@ -17,6 +17,7 @@ from limnoflow.products import MIXED
 from limnoflow.sizes import MAX_BROADCAST_OPTION
 from limnoflow.sources import partitioned
 from limnoflow.sources.folders import Folder, shared_root
+from limnoflow.sources.ledger import COMMON_LEVELS, open_ledger
 from limnoflow.streaming.archive import (
     mixing_probability_job,
     physical_metrics_job,
@@ -30,6 +31,7 @@ from tests.support import (
     assert_same_rows,
     buoy_rows,
     files_under,
+    frame,
     ledger_row,
     moment,
     profile,
@@ -165,6 +167,29 @@ def test_a_later_version_withdraws_the_only_alert(spark, tmp_path):
     assert landing.drain().num_rows == 0
 
 
+@pytest.mark.parametrize("name", ["stream_mixing_alerts", "stream_mixing_scores"])
+def test_a_stream_follows_a_mixed_ledger_whose_files_get_superseded(
+    spark, tmp_path, monkeypatch, name
+):
+    landing, path = lakes(spark, name, tmp_path), f"{tmp_path}/data/published_forecasts.parquet"
+    if "buoy_readings" in FEEDS[name]:
+        landing.add("buoy_readings", buoy_rows({("alder", 2): UNIFORM}))
+    for model, levels in {"flat": COMMON_LEVELS, "dated": schemas.LEDGER_PARTITION}.items():
+        rows = [ledger_row(MIXED, model_id=model, prediction=0.75)]
+        pq.write_to_dataset(arrow_table("published_forecasts", rows), path, levels)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(partitioned.PartitionedTable, "recover", stop)
+        landing.drain()
+    redone = [ledger_row(MIXED, model_id="flat", prediction=1.0, pub_datetime=moment(9))]
+    open_ledger(spark, path).replace_partitions(frame(spark, "published_forecasts", redone))
+    found = {row["model_id"]: row["probability"] for row in landing.drain().to_pylist()}
+    assert found == {"flat": 1.0, "dated": 0.75}
+
+
 def test_late_readings_go_to_a_side_table_once(spark, tmp_path):
     landing = lakes(spark, "stream_observed_metrics", tmp_path)
     in_time, late = buoy_rows({("alder", 1): {0: 20, 5: 8}})
