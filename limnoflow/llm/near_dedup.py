@@ -31,7 +31,8 @@ def near_duplicates(
 
     A text that is null or has no words is linked with nothing. Rows that share an id are one
     document, linked through any of their texts, and each gets a result. A row without an id is
-    linked with nothing and kept. An empty table gives an empty result.
+    linked with nothing and kept. Further columns are ignored whatever their names, and an empty
+    table gives an empty result.
 
     Returns:
         For every row: ``doc_id``, ``n_shingles``, the group's smallest id as ``component_id``,

@@ -51,8 +51,8 @@ def pack(
 
     The result does not depend on the order or partitioning of the rows: pieces of equal length
     are taken by ``doc_id``. Repeated rows and rows without an id are placed like any other. A null
-    or negative length counts as 0, and such a document is listed but takes no room. An empty
-    table gives an empty result.
+    or negative length counts as 0, and such a document is listed but takes no room. Further columns
+    are ignored whatever their names, and an empty table gives an empty result.
 
     Args:
         lengths: ``doc_id`` and ``n_tokens``, as from :func:`token_counts`.
