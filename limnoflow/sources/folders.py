@@ -12,6 +12,8 @@ from contextvars import ContextVar, copy_context
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from limnoflow.sizes import is_small
+
 # Writer options that matter on local disks alone, where Hadoop would put a hidden checksum file
 # beside each of the many small files.
 NO_SIDE_FILES = {
@@ -28,7 +30,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._options = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._locate().getFileSystem(self._options)
 
@@ -68,11 +70,16 @@ class Folder:
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
     def first_file(self, subfolder: str = "") -> str | None:
-        """The relative name of one data file at any depth, if there is any."""
-        for name in self.names(subfolder):
-            inner = f"{subfolder}/{name}".lstrip("/")
-            if found := inner if self._fs.isFile(self._locate(inner)) else self.first_file(inner):
-                return found
+        """The relative name of the first data file found at any depth; the search ends there."""
+        if not self.has(subfolder):
+            return None
+        entries = self._fs.listStatusIterator(self._locate(subfolder))
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                inner = f"{subfolder}/{name}".lstrip("/")
+                if found := inner if entry.isFile() else self.first_file(inner):
+                    return found
         return None
 
     def make(self, subfolder: str) -> None:
@@ -151,7 +158,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_noting(rows: DataFrame, few_valued: str) -> tuple[DataFrame, list]:
     """Like :func:`materialize`, with the distinct values other than null of an SQL expression."""
     stored = materialize(rows)
-    found = stored.selectExpr(few_valued).distinct().collect()
+    in_few_tasks = stored.coalesce(1) if is_small(stored) else stored
+    found = in_few_tasks.selectExpr(few_valued).distinct().collect()
     return stored, [value for (value,) in found if value is not None]
 
 

@@ -85,8 +85,9 @@ class Ledger:
         """Prepare :meth:`replace_slices`. Each of ``rows`` must lie in one of the ``slices``.
 
         Only the files that hold a replaced row are rewritten, so a new run costs no more than its
-        own rows. In either layout each run gets files of its own, with the declared types. A file
-        that holds many runs is therefore rewritten once at most, with any further columns it has.
+        own rows. In either layout each run gets files of its own, with the declared types, and such
+        files are not even read when the whole run is replaced. A file that holds many runs is
+        rewritten once at most, with any further columns that it has.
         """
         with scratch_tables(self.spark):
             slices, around = self._around(slices)
@@ -95,9 +96,10 @@ class Ledger:
             )
             rows = rows.to(LEDGER)
             if touched.kinds:
-                kept = join_lookup(touched.read_whole(), slices, slices.columns, "left_anti")
-                rows = rows.unionByName(kept, allowMissingColumns=True)
                 change.retire(touched.files)
+            if (shared := _straddling(touched, slices)).kinds:
+                kept = join_lookup(shared.read_whole(), slices, slices.columns, "left_anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
             for levels, models in layouts.items():
                 own = join_lookup(rows, models, COMMON_LEVELS) if len(layouts) > 1 else rows
                 _add_runs(change, own, list(levels))
@@ -123,23 +125,25 @@ class Ledger:
         return rows.withColumn("reference_date", F.coalesce("reference_date", undated))
 
     def _around(self, slices: DataFrame) -> tuple[DataFrame, FileTable]:
-        """The distinct ``slices``, stored, and the part of the ledger with their models and dates.
+        """The distinct ``slices``, stored, and the part of the ledger that may hold their runs.
 
         The dates become literals, so that scans skip other row groups; a calendar has only so many.
         """
         slices, days = materialize_noting(slices.distinct(), "unix_date(reference_date)")
         literals = ", ".join(f"date_from_unix_date({day})" for day in days)
         issued = F.expr(f"reference_date IN ({literals})" if days else "false")
-        return slices, self._table().where(issued).among(slices.select(COMMON_LEVELS))
+        models, runs = slices.select(COMMON_LEVELS), slices.select(LEDGER_PARTITION)
+        return slices, self._table().where(issued).among(models).among(runs)
 
     def _holding(self, slices: DataFrame, around: FileTable) -> Listing:
         """The files that hold a row of ``slices``."""
         candidates = self._listing(around)
-        if not candidates.kinds:
+        if not (doubtful := _straddling(candidates, slices)).kinds:
             return candidates
-        found = join_lookup(candidates.read(with_path=True), slices, slices.columns, "left_semi")
+        found = join_lookup(doubtful.read(with_path=True), slices, slices.columns, "left_semi")
         paths = found.selectExpr(f"{FILE_PATH} AS path").distinct()
-        return Listing.of(around, candidates.files.join(paths, "path"))
+        inside = candidates.of_kinds([k for k in candidates.kinds if k not in doubtful.kinds])
+        return Listing.of(around, doubtful.files.join(paths, "path").unionByName(inside.files))
 
     def _layouts(self, slices: DataFrame) -> dict[tuple[str, ...], DataFrame]:
         """The model folders that ``slices`` fall in, by the levels that their new files get."""
@@ -184,6 +188,12 @@ def _check_common_levels(path: str, levels: list[str]) -> None:
         raise LayoutError(f"{path} is not a ledger: it has files in folders by {levels}")
 
 
+def _straddling(around: Listing, slices: DataFrame) -> Listing:
+    """The files near ``slices`` that may also hold other rows; the rest lie wholly inside."""
+    whole_runs = set(slices.columns) == set(LEDGER_PARTITION)
+    return around.of_kinds([kind for kind in around.kinds if not (whole_runs and kind.placed)])
+
+
 def _add_runs(change: Change, rows: DataFrame, levels: list[str]) -> None:
     """Rebalancing gives a small run one file, and spreads a huge one over many tasks."""
     dealt = rows.hint("rebalance", *LEDGER_PARTITION)

@@ -87,7 +87,8 @@ class DirectStore:
 
     def _descend(self, spark: SparkSession, stops: Collection[str], screen: Screen) -> DataFrame:
         """The folders that have passed at all ``stops``, and the files above them that pass."""
-        entries = spark.sql("SELECT '' AS path, 0L AS size")
+        # With a task on every core, all Python workers start up while one lists the root.
+        entries = spark.range(1).selectExpr("'' AS path", "0L AS size")
         for _ in stops:
             entries = _spread(screen(_for_each(entries, partial(self._down_to, stops), _ENTRY)))
         return entries
