@@ -5,7 +5,8 @@ is popped and joined, and the two pairs that this creates are pushed. Every merg
 fewer, so the count is the initial symbols less the merges, and no token id is ever looked up. A
 word of n symbols takes n log n steps, however long and repetitive it is.
 
-The vocabulary's library only normalises a text and cuts it into words, as its file prescribes.
+The vocabulary's library only normalises a text and cuts it into words, as its file prescribes. Each
+worker remembers the counts of the words that it has merged.
 """
 
 from __future__ import annotations
@@ -15,27 +16,33 @@ import re
 from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from limnoflow.llm.tables import doc_id
-from limnoflow.llm.tasks import PerWorker, row_udf, text_bytes, whole_text
+from limnoflow.llm.tasks import PerWorker, batch_udf, text_bytes, whole_text
+from limnoflow.llm.vocabularies import split_words
 
 Rank = Callable[[tuple[str, str]], float | None]
-TokenCounter = Callable[[str], int]
+TextCounter = Callable[[str], int]
+BatchCounter = Callable[[pa.Array], pa.Array]
 
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 48
-# Cuts a text before each space or line feed that has no other white space beside it.
-_SPACED_WORD = re.compile(r"\s*+\S++(?:(?![ \n]\S)\s++\S*+)*|\s++")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
 # SentencePiece writes a space as U+2581, and begins a word with it.
 _PIECE_WORD = re.compile("▁*[^▁]+|▁+")
 _PIECE_ACROSS_WORDS = re.compile("[^▁]▁")
 _PROBE = "It's 10 o'clock in  New York , they\nsaid.\n\nA naïve line \n ends in 日本 語 ꧁ ."
+_STOPS_PROBE = "Wait, what?! See www.example.org: one;two... yes! Done."
 
 
 def count_tokens(
@@ -52,19 +59,20 @@ def count_tokens(
         tokenizer_file: A byte-pair vocabulary: ``.json`` of the tokenizers library, where the name
             of a special token counts as one, or ``.model`` of SentencePiece, where it is text.
         limit: A text with more tokens than this is ``over_limit``.
-        by_word: Remember the count of each word between spaces, which is several times faster. Only
-            for ``.json`` tokenizers that never look across a space; most others are refused.
+        by_word: Normalise each distinct word once, which is several times faster. Only for
+            ``.json`` tokenizers that never look across a space, or from a letter to the punctuation
+            after it; most others are noticed and refused.
     """
     build = counter_for(tokenizer_file, by_word)
     build()
     counter = PerWorker(docs.sparkSession, build)
-    n_tokens = row_udf(lambda text: counter.get()(text), "long")(whole_text())
+    n_tokens = batch_udf(lambda texts: counter.get()(texts), "long")(whole_text())
     n_bytes = F.length(text_bytes()).cast("long")
     counted = docs.select(doc_id(), n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def counter_for(tokenizer_file: str, by_word: bool = False) -> Callable[[], TokenCounter]:
+def counter_for(tokenizer_file: str, by_word: bool = False) -> Callable[[], BatchCounter]:
     """A function that tasks can be sent, and that builds the counter or says why it cannot."""
     path = Path(tokenizer_file)
     if path.suffix == ".json":
@@ -102,7 +110,7 @@ def count_after_merging(symbols: list[str], rank: Rank) -> int:
 class _Memory(dict):
     """The counts of short words. When full it forgets the later half, which tends to be rarer."""
 
-    def __init__(self, count: TokenCounter) -> None:
+    def __init__(self, count: TextCounter) -> None:
         self._count = count
 
     def __missing__(self, word: str) -> int:
@@ -118,9 +126,20 @@ class _Memory(dict):
         return sum(map(self.__getitem__, words))
 
 
-def _pair_counter(definition: str, by_word: bool) -> TokenCounter:
+def _each_text(count: TextCounter, texts: pa.Array) -> pa.Array:
+    return pa.array(map(count, texts.to_pylist()), pa.int64())
+
+
+def _each_distinct_word(counts: _Memory, texts: pa.Array) -> pa.Array:
+    words, firsts = split_words(texts, at_stops=True)
+    coded = words.dictionary_encode()
+    distinct = np.fromiter(map(counts.__getitem__, coded.dictionary.to_pylist()), np.int64)
+    return pa.array(np.diff(np.append(0, distinct[coded.indices.to_numpy()].cumsum())[firsts]))
+
+
+def _pair_counter(definition: str, by_word: bool) -> BatchCounter:
     """Merges are ranked by their place in the file's list of pairs."""
-    parts, library = json.loads(definition), Tokenizer.from_str(definition)
+    parts = json.loads(definition)
     model, added = parts["model"], parts["added_tokens"]
     _refuse_rare_options(model, added)
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -128,33 +147,50 @@ def _pair_counter(definition: str, by_word: bool) -> TokenCounter:
     word_end = model.get("end_of_word_suffix") or ""
     known = {symbol for symbol in model["vocab"] if len(symbol) in (1, 1 + len(word_end))}
     drops_unknown = model.get("unk_token") is None
-    normalizer, splitter = library.normalizer, library.pre_tokenizer
-
-    def count_plain(text: str) -> int:
-        text = normalizer.normalize_str(text) if normalizer is not None else text
-        total = 0
-        for word, _ in splitter.pre_tokenize_str(text) if splitter is not None else [(text, ())]:
-            symbols = [*word[:-1], word[-1] + word_end] if word else []
-            if drops_unknown and not known.issuperset(symbols):
-                symbols = [symbol for symbol in symbols if symbol in known]
-            total += count_after_merging(symbols, rank)
-        return total
 
-    words = _Memory(count_plain)
-
-    def count_by_word(text: str) -> int:
-        return words.total(_SPACED_WORD.findall(text))
+    def count_word(word: str) -> int:
+        symbols = [*word[:-1], word[-1] + word_end] if word else []
+        if drops_unknown and not known.issuperset(symbols):
+            symbols = [symbol for symbol in symbols if symbol in known]
+        return count_after_merging(symbols, rank)
 
-    if by_word and count_by_word(_PROBE) != count_plain(_PROBE):
-        raise ValueError("this tokenizer cannot be applied word by word")
+    split, words = _splitter(Tokenizer.from_str(definition)), _Memory(count_word)
     names = sorted((token["content"] for token in added), key=len, reverse=True)
-    special = re.compile("|".join(map(re.escape, names)))
+    special = re.compile("|".join(map(re.escape, names)) or "(?!)")
 
     def count(text: str) -> int:
-        stretches = special.split(text) if names else [text]
-        return sum(map(count_by_word if by_word else count_plain, stretches)) + len(stretches) - 1
+        total = -1
+        for stretch in special.split(text):
+            total += 1 + words.total(split(stretch))
+        return total
+
+    whole, piecemeal = partial(_each_text, count), partial(_each_distinct_word, _Memory(count))
+    probes = pa.array([_PROBE, _STOPS_PROBE, *names])
+    if by_word and piecemeal(probes) != whole(probes):
+        raise ValueError("this tokenizer cannot be applied word by word")
+    return piecemeal if by_word else whole
+
+
+def _splitter(library: Tokenizer) -> Callable[[str], list[str]]:
+    """A function that normalises a text and cuts it into the words that merges stay within.
+
+    A call to the library costs more than merging a word. If it turns a space and any Latin letters
+    into one word, letter for letter, such texts are spelled from a table of its answers instead.
+    """
+    normalizer, cutter = library.normalizer, library.pre_tokenizer
+
+    def ask(text: str) -> list[str]:
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if cutter is None else [word for word, _ in cutter.pre_tokenize_str(text)]
+
+    start = "".join(ask(" a"))[:-1]
+    table = {ord(letter): "".join(ask(f" {letter}"))[len(start) :] for letter in _LATIN_LETTERS}
+
+    def spell(text: str) -> list[str]:
+        return [start + text[1:].translate(table)] if _PLAIN_WORD.fullmatch(text) else ask(text)
 
-    return count
+    every_pair = " " + "".join(map("".join, product(_LATIN_LETTERS, repeat=2)))
+    return spell if spell(every_pair) == ask(every_pair) else ask
 
 
 def _refuse_rare_options(model: dict, added: list[dict]) -> None:
@@ -168,7 +204,7 @@ def _refuse_rare_options(model: dict, added: list[dict]) -> None:
         raise ValueError(f"tokens cannot be counted with the options {', '.join(used)}")
 
 
-def _piece_counter(serialized: bytes) -> TokenCounter:
+def _piece_counter(serialized: bytes) -> BatchCounter:
     """Two symbols merge if they spell a piece, and the piece with the highest score goes first."""
     model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
     kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
@@ -186,4 +222,4 @@ def _piece_counter(serialized: bytes) -> TokenCounter:
 
     if any(map(_PIECE_ACROSS_WORDS.search, ranks)) or count(_PROBE) != len(model.encode(_PROBE)):
         raise ValueError("only word-wise byte-pair models with byte fallback can be counted")
-    return count
+    return partial(_each_text, count)

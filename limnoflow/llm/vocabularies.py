@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 from collections.abc import Callable, Sequence
 from functools import cache
 from pathlib import Path
@@ -22,6 +23,8 @@ ID_LISTS = pa.list_(pa.int32())
 
 # Whether a byte can begin a white-space character in UTF-8, or the name of a special token.
 _NO_CUT_BEFORE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _WORDS_PER_CALL = 8192
 _CLASS_NAME = r"\\p\{.\}|\\s"
 
@@ -56,12 +59,33 @@ def spelled_out_split_pattern() -> str:
     return re.sub(_CLASS_NAME, lambda name: _class_ranges(name[0]), bracketed)
 
 
+def split_words(texts: pa.Array, at_stops: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the index of each text's first word and past the last.
+
+    Texts are cut before the last space or line feed of each run of white space. ``at_stops`` also
+    cuts between an ASCII letter and one of ``.,;:!?``, which leaves fewer distinct words.
+    """
+    data, bounds = flat_bytes(texts)
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[gaps[~_NO_CUT_BEFORE[data[gaps + 1]]]] = True
+    # The byte after a text's last one belongs to the next text, and says nothing about a cut.
+    is_cut[bounds - 1] = False
+    if at_stops:
+        before_stops = np.flatnonzero(_IS_STOP[data[1:]])
+        is_cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
+
+
 class WordCache:
     """Tokenises batches of texts, asking the tokenizer only about words that it has not met.
 
-    Texts are cut before the last space or line feed of each run of white space. The ids equal
-    those of the whole text for every tokenizer that never looks across such a cut. Beyond
-    ``capacity`` words, the cache forgets those that it met last, which tend to be the rarest.
+    The ids equal those of the whole text for every tokenizer that never looks across a cut of
+    :func:`split_words`. Beyond ``capacity`` words, the cache forgets those that it met last, which
+    tend to be the rarest.
     """
 
     def __init__(self, encode_words: WordEncoder, capacity: int = 1_000_000) -> None:
@@ -77,7 +101,7 @@ class WordCache:
         return ids
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = _split_words(texts)
+        words, first_words = split_words(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         parts = [self._ids]
@@ -107,17 +131,3 @@ def _class_ranges(name: str) -> str:
     members = np.array(list(map(ord, bytes(probe.encode_ordinary(everything)).decode())))
     runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
     return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the index of each text's first word and past the last."""
-    data, bounds = flat_bytes(texts)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~_NO_CUT_BEFORE[data[gaps + 1]]]] = True
-    # The byte after a text's last one belongs to the next text, and says nothing about a cut.
-    is_cut[bounds - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
