@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.llm.tables import lookup, save
+from limnoflow.llm.tasks import Batches, map_batches
+from limnoflow.sizes import is_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest neighbour. Its link to that parent moves up to the grandparent, and its other
     links move to the parents of their two ends (Liu and Tarjan 2019). Paths thus shrink by half,
     links never multiply, and a hub's links are aggregated but never gathered.
+
+    Each pass is two Spark jobs. Links that are few enough to broadcast take theirs within one task.
     """
     edges = save(_oriented(links, *links.columns, F.lit(True)))
+    if is_small(edges):
+        return save(map_batches(edges.coalesce(1), _passes, "doc_id long, component_id long"))
     while not edges.where("moved").isEmpty():
         distinct = edges.select("high", "low").distinct()
         parents = lookup(save(edges.groupBy("high").agg(F.min("low"))))
@@ -36,6 +44,20 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _passes(batches: Batches) -> Batches:
+    ends = [[batch[end].to_numpy() for end in ("high", "low")] for batch in batches]
+    ids, (high, low) = np.unique_inverse(np.hstack([np.empty((2, 0), np.int64), *ends]))
+    parents = np.arange(len(ids))
+    while len(high):
+        np.minimum.at(parents, high, low)
+        while (parents != (grandparents := parents[parents])).any():
+            parents = grandparents
+        moved = np.sort([parents[high], parents[low]], axis=0)
+        low, high = moved[:, moved[0] != moved[1]]
+    linked = ids != ids[parents]
+    yield pa.record_batch({"doc_id": ids[linked], "component_id": ids[parents[linked]]})
+
+
 def _oriented(rows: DataFrame, one: Column | str, other: Column | str, moved: Column) -> DataFrame:
     high, low = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return rows.select(high, low, moved.alias("moved")).where("high > low")

@@ -3,9 +3,8 @@
 Documents with the same set of shingles are first reduced to one. The forest then offers each
 document its longest-common-prefix neighbours, and the closest few are compared in full. That
 takes linear work however large a group of copies is, and connects nearly all of it. Wherever a
-region of the forest still holds more than one component, an exact filter finds the pairs that
-could join them, a few per document at a time. A link is therefore missed only if its two documents
-share no region in any tree.
+region of the forest still holds more than one component, an exact filter finds the links that join
+them. A link is therefore missed only if its two documents share no region in any tree.
 """
 
 from __future__ import annotations
@@ -16,13 +15,11 @@ from pyspark.sql import functions as F
 
 from limnoflow.llm.components import connected_components, with_component
 from limnoflow.llm.lsh_forest import Forest, Labeller, closest_candidates, shared_regions
-from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets
+from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets, spanning_links
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.tables import doc_id, lookup, retain, save, text_hash
 from limnoflow.llm.tasks import row_udf, text_bytes
 
-_QUOTA_FACTOR = 8
-
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
@@ -48,7 +45,7 @@ def near_duplicates(
         )
     )
     originals = distinct.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
-    copies = linkable.join(originals, "digest").select("doc_id", "original")
+    copies = linkable.join(lookup(save(originals)), "digest").select("doc_id", "original")
 
     texts = docs.select(doc_id(), text_bytes().alias("text"))
     members = shared_regions(distinct)
@@ -83,21 +80,12 @@ def _sketches(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFr
 
 
 def _joined_further(components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge all components that a link between two of ``texts`` joins.
-
-    A document is settled once all its candidates have been compared in full. The others go round
-    again with a larger quota, but by then most of their candidates lie in their own component.
-    """
-    sets, quota = describe_sets(texts, similarity), 1
-    while not (sets := save(with_component(sets, components))).isEmpty():
-        quota *= _QUOTA_FACTOR
-        offers = save(crossing_candidates(sets, similarity.percent, quota))
-        ends = "least(doc_id, partner) AS one", "greatest(doc_id, partner) AS other"
-        bridges = _confirm(offers.selectExpr(*ends).distinct(), texts, similarity)
-        if not bridges.isEmpty():
-            components = connected_components(components.union(bridges))
-        sets = sets.join(offers.where("has_more"), "doc_id", "left_semi").drop("component_id")
-    return components
+    """Merge all components that a link between two of ``texts`` joins."""
+    if texts.isEmpty():
+        return components
+    sets = save(with_component(describe_sets(texts, similarity), components))
+    bridges = spanning_links(crossing_candidates(sets, similarity.percent), sets, similarity)
+    return connected_components(components.union(bridges))
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,22 +9,12 @@ folded to match a narrower one.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
 _BITS_PER_SHINGLE = 4
 
 
-class Sketch(NamedTuple):
-    """What a task needs to know of a document to rule it out as a partner."""
-
-    doc_id: int
-    component_id: int
-    size: int
-    parity: bytes
-
-
 def parity_bitmap(hashes: np.ndarray) -> bytes:
     """Four to eight bits for each of a set's hashes, and at least 64."""
     width = 1 << max(_BITS_PER_SHINGLE * len(hashes) - 1, 63).bit_length()
@@ -32,51 +22,35 @@ def parity_bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def least_distance(
-    percent: int, size: int, parity: bytes, other_size: int, other_parity: bytes
-) -> float | None:
-    """The least share of two sets' shingles that are not in both; None if that is too many."""
-    width = min(len(parity), len(other_parity))
-    flips = int(np.bitwise_count(_folded(parity, width) ^ _folded(other_parity, width)).sum())
-    differing, total = max(flips, abs(size - other_size)), size + other_size
-    return differing / total if _may_link(differing, total, percent) else None
-
-
-def screen_blocks(blocks: Sequence[Sequence[Sketch]], percent: int, quota: int) -> Iterator[tuple]:
-    """Compare one block with itself, or two with each other.
+def possible_partners(
+    sizes: np.ndarray, bitmaps: Sequence[bytes], blocks: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Compare the sets of one block with each other, or those of two blocks across.
 
     Yields:
-        For each document's ``quota`` closest possible partners in other components: its id, the
-        partner's, their :func:`least_distance`, and whether it has more.
+        A set's place and the places of the sets that it may be similar to, the closest first. Each
+        such pair comes once, from either of its ends.
     """
-    ids, components, sizes, bitmaps = zip(*(sketch for block in blocks for sketch in block))
-    ids, components, sizes = map(np.array, (ids, components, sizes))
     widths = np.array(list(map(len, bitmaps)))
-    sides = np.repeat(np.arange(len(blocks)), list(map(len, blocks)))
     for width in np.unique(widths):
         # A pair is compared at the width of its smaller set.
         in_reach = (widths >= width) & (sizes * percent <= 100 * sizes[widths == width].max())
         near = np.flatnonzero(in_reach)
+        near = near[np.argsort(blocks[near], kind="stable")]
         bits = _varying([_folded(bitmaps[i], width) for i in near])
-        for side in range(len(blocks)):
-            ours, theirs = sides[near] == side, sides[near] == len(blocks) - 1 - side
-            others, their_bits = near[theirs], bits[theirs]
-            for own, own_bits in zip(near[ours], bits[ours]):
-                flips = np.bitwise_count(their_bits ^ own_bits).sum(axis=1, dtype=np.int64)
-                differing = np.maximum(flips, abs(sizes[others] - sizes[own]))
-                totals = sizes[others] + sizes[own]
-                found = np.flatnonzero(
-                    _may_link(differing, totals, percent)
-                    & (components[others] != components[own])
-                    & (np.minimum(widths[others], widths[own]) == width)
-                )
-                distances = differing[found] / totals[found]
-                for best in np.argsort(distances)[:quota]:
-                    yield ids[own], ids[others[found[best]]], distances[best], len(found) > quota
-
-
-def _may_link(differing: np.ndarray | int, total: np.ndarray | int, percent: int) -> np.ndarray:
-    return differing * (100 + percent) <= total * (100 - percent)
+        last_block = np.searchsorted(blocks[near], blocks.max())
+        for at, own in enumerate(near[blocks[near] == blocks.min()]):
+            later = slice(max(at + 1, last_block), None)
+            others = near[later]
+            flips = np.bitwise_count(bits[later] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            differing = np.maximum(flips, abs(sizes[others] - sizes[own]))
+            totals = sizes[others] + sizes[own]
+            found = np.flatnonzero(
+                (differing * (100 + percent) <= totals * (100 - percent))
+                & (np.minimum(widths[others], widths[own]) == width)
+            )
+            if len(found):
+                yield own, others[found[np.argsort(differing[found] / totals[found])]]
 
 
 def _folded(parity: bytes, width: int) -> np.ndarray:

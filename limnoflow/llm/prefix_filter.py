@@ -1,58 +1,61 @@
-"""Finding the pairs of documents that could join two components, without listing them all.
+"""Finding the links that join different components, without listing pairs that do not.
 
 If all sets are sorted in one order, two similar ones share a shingle within their first fifth or
 so (Xiao et al. 2008). With rare shingles first, boilerplate hardly ever gets there, and most
 documents meet few others. Pages made from one template have no rare shingles, and nearly all meet.
-Such a *crowd* is dealt into blocks, whose small parity bitmaps are compared inside tasks, so that
-only the pairs that may well be similar ever become rows.
+Such a *crowd* is dealt into blocks, and a task takes a *tile*: a block, or two set against each
+other. It first compares their small parity bitmaps. Only the documents that may have a partner then
+send their texts there, once, and two texts are compared only while their components are apart.
 
 All bounds are exact: they let some dissimilar pairs through, and never stop a similar one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoflow.llm.parity import Sketch, least_distance, parity_bitmap, screen_blocks
+from limnoflow.llm.parity import parity_bitmap, possible_partners
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.tables import lookup, save
 from limnoflow.llm.tasks import PerWorker, map_rows, row_udf
 
 _COUNTERS = 1 << 20
 # A block has about this many shingles, and so at most as many bytes of bitmaps.
-_BLOCK_LOAD = 1 << 23
+_BLOCK_LOAD = 1 << 22
 _LEAST_LOAD = 1 << 11
 # About how many bitmaps a task compares for the cost of one joined row.
 _COMPARISONS_PER_ROW = 64
-_OFFER = "doc_id long, partner long, distance double, has_more boolean"
+_TILE = ["crowd", "low", "high"]
+_PLACE = "crowd long, low long, high long, block long, doc_id long"
+_SKETCH = ["doc_id", "component_id", "size", "parity"]
 
 
 def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``size``, ``prefix`` and ``parity`` of each ``doc_id`` and its ``text`` in bytes."""
+    """Each distinct ``doc_id`` and ``text`` in bytes, with ``size``, ``prefix`` and ``parity``."""
     frequencies = _shingle_frequencies(docs, similarity)
     shared = PerWorker(docs.sparkSession, lambda: frequencies)
     describe = row_udf(
         lambda text: _describe(similarity.hashes(text), shared.get(), similarity.percent),
         "size long, prefix array<long>, parity binary",
     )
-    return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*").distinct()
+    return docs.withColumn("set", describe("text")).select("doc_id", "text", "set.*").distinct()
 
 
-def crossing_candidates(sets: DataFrame, percent: int, quota: int) -> DataFrame:
-    """Each document's closest possible partners in other components, ``quota`` at a time.
+def crossing_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Tiles such that any two similar documents of different components have one in common.
 
     Args:
         sets: Saved rows of :func:`describe_sets`, with their ``component_id``.
 
     Returns:
-        ``doc_id``, ``partner`` and ``has_more``. Unless that is true in one of a document's rows,
-        they include every document of another component that it is similar to.
+        A tile's ``crowd``, ``low`` and ``high`` block, and the ``block`` and ``doc_id`` of each
+        document that may have a partner in it.
     """
     entries = _hopeful_entries(sets, percent)
     entries = entries.drop("crowd").join(lookup(_crowd_of_shingles(entries)), "shingle")
@@ -63,20 +66,17 @@ def crossing_candidates(sets: DataFrame, percent: int, quota: int) -> DataFrame:
     crowds = lookup(save(_crowds(members)))
     dense = members.join(crowds, "crowd").where("dense")
     sparse = entries.join(crowds.where("NOT dense"), "crowd", "left_semi")
+    places = _tiles_of_blocks(dense).union(_tiles_of_pairs(sparse, percent))
+    return _for_each_tile(places, sets.select(_SKETCH), partial(_screen, percent), _PLACE)
 
-    order = Window.partitionBy("doc_id").orderBy("distance", F.xxhash64("doc_id", "partner"))
-    is_last = F.row_number().over(order) == quota
-    return (
-        _offers_in_blocks(dense, sets, percent, quota)
-        .union(_offers_by_shingle(sparse, sets, percent))
-        .repartition("doc_id")
-        .groupBy("doc_id", "partner")
-        .agg(F.min("distance").alias("distance"), F.max("has_more").alias("has_more"))
-        .withColumn("place", F.row_number().over(order))
-        .withColumn("is_cut", is_last & F.lead("partner").over(order).isNotNull())
-        .where(F.col("place") <= quota)
-        .selectExpr("doc_id", "partner", "has_more OR is_cut AS has_more")
-    )
+
+def spanning_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Confirmed links, ``one`` and ``other``, that connect all that any link in a tile would.
+
+    A tile gives fewer links than it has components.
+    """
+    texts = sets.select(*_SKETCH, "text")
+    return _for_each_tile(candidates, texts, partial(_span, similarity), "one long, other long")
 
 
 def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -146,49 +146,65 @@ def _crowds(members: DataFrame) -> DataFrame:
     )
 
 
-def _offers_in_blocks(members: DataFrame, sets: DataFrame, percent: int, quota: int) -> DataFrame:
-    """Send each bitmap once to every block of its crowd that it has to be compared with."""
+def _tiles_of_blocks(members: DataFrame) -> DataFrame:
+    """Place each document once with every block of its crowd that it has to be compared with."""
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
     is_inner = F.col("component_id") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     facing = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    tile = ["crowd", "low", "high"]
-    dealt = (
-        members.join(sets.select("doc_id", "size", "parity"), "doc_id")
-        .withColumn("block", block)
+    return (
+        members.withColumn("block", block)
         .withColumn("facing", F.explode(facing))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .select(*tile, "block", *Sketch._fields)
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
+        .select(*_TILE, "block", "doc_id")
     )
-    return map_rows(dealt, partial(_screen_tiles, percent, quota), _OFFER)
-
-
-def _screen_tiles(percent: int, quota: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (_, low, high), members in groupby(rows, lambda row: row[:3]):
-        blocks = {low: [], high: []}
-        for row in members:
-            blocks[row[3]].append(Sketch(*row[4:]))
-        yield from screen_blocks(list(blocks.values()), percent, quota)
 
 
-def _offers_by_shingle(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Where few documents meet, list each pair once and only then fetch its bitmaps."""
+def _tiles_of_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Where few documents meet, each two that do are a tile of their own."""
     outsiders = entries.where("component_id != majority").alias("a")
     meeting = outsiders.join(entries.alias("b"), "shingle").where(
         (F.col("a.component_id") != F.col("b.component_id"))
         & _suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), percent)
     )
-    ends = "a.doc_id", "b.doc_id"
-    pairs = meeting.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
-    for end in pairs.columns:
-        named = sets.select("doc_id", "size", "parity").toDF(end, f"{end}_size", f"{end}_parity")
-        pairs = pairs.join(named, end)
-    distance = row_udf(partial(least_distance, percent), "double")
-    distance = distance("one_size", "one_parity", "other_size", "other_parity")
-    close = pairs.select("one", "other", distance.alias("distance")).dropna()
-    return close.selectExpr("stack(2, one, other, other, one)", "distance", "false")
+    pairs = meeting.selectExpr("sort_array(array(a.doc_id, b.doc_id)) AS ends").distinct()
+    return pairs.selectExpr("xxhash64(ends)", "-1 low", "-1 high", "-1 block", "explode(ends)")
+
+
+def _for_each_tile(
+    places: DataFrame, sets: DataFrame, visit: Callable[..., Iterable[tuple]], returns: str
+) -> DataFrame:
+    """Call ``visit`` with a tile, and its documents' blocks and ``sets`` column by column."""
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for tile, members in groupby(rows, lambda row: row[: len(_TILE)]):
+            yield from visit(tile, *zip(*(row[len(_TILE) :] for row in members)))
+
+    dealt = places.join(sets, "doc_id").select(*_TILE, "block", *sets.columns)
+    return map_rows(dealt.repartition(*_TILE).sortWithinPartitions(_TILE), run, returns)
+
+
+def _screen(percent: int, tile: tuple, *columns: tuple) -> Iterable[tuple]:
+    blocks, ids, components, sizes = map(np.array, columns[:-1])
+    hopeful = np.zeros(len(ids), bool)
+    for own, others in possible_partners(sizes, columns[-1], blocks, percent):
+        if len(others := others[components[others] != components[own]]):
+            hopeful[own] = hopeful[others] = True
+    return {(*tile, *place) for place in zip(blocks[hopeful].tolist(), ids[hopeful].tolist())}
+
+
+def _span(similarity: Similarity, _tile: tuple, *columns: tuple) -> Iterator[tuple]:
+    (blocks, ids, components, sizes), (bitmaps, texts) = map(np.array, columns[:-2]), columns[-2:]
+    hashes = cache(lambda place: similarity.hashes(texts[place]))
+    for own, others in possible_partners(sizes, bitmaps, blocks, similarity.percent):
+        for other in others[components[others] != components[own]]:
+            if (
+                components[other] != components[own]
+                and similarity.hashes_link(hashes(own), hashes(other))
+                and similarity.links(texts[own], texts[other])
+            ):
+                components[components == components[other]] = components[own]
+                yield ids[own], ids[other]
 
 
 def _shingle_frequencies(docs: DataFrame, similarity: Similarity) -> np.ndarray:

@@ -41,8 +41,15 @@ class Similarity:
     def links(self, one: bytes, other: bytes) -> bool:
         """Whether two texts are similar enough, judged on their full sets without hashing."""
         ours, theirs = self._shingles(one), self._shingles(other)
-        both = len(ours & theirs)
-        return both > 0 and 100 * both >= self.percent * (len(ours) + len(theirs) - both)
+        return self._suffices(len(ours & theirs), len(ours) + len(theirs))
+
+    def hashes_link(self, ours: np.ndarray, theirs: np.ndarray) -> bool:
+        """The same for two results of :meth:`hashes`, which is far quicker."""
+        both = len(np.intersect1d(ours, theirs, assume_unique=True))
+        return self._suffices(both, len(ours) + len(theirs))
+
+    def _suffices(self, both: int, sizes: int) -> bool:
+        return both > 0 and 100 * both >= self.percent * (sizes - both)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

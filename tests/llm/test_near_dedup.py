@@ -2,8 +2,8 @@
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +13,8 @@ from limnoflow.llm import near_dedup, prefix_filter, queries
 from limnoflow.llm.components import connected_components
 from limnoflow.llm.lsh_forest import Forest, Labeller, closest_candidates
 from limnoflow.llm.near_dedup import near_duplicates
-from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets
+from limnoflow.llm.parity import parity_bitmap, possible_partners
+from limnoflow.llm.prefix_filter import crossing_candidates, describe_sets, spanning_links
 from limnoflow.llm.shingles import Similarity
 from limnoflow.llm.tables import save
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, ordered, prose, words
@@ -125,17 +126,20 @@ def test_exact_filter_keeps_every_crossing_link_and_few_other_pairs(
     rows = [(doc, text.encode()) for doc, text in enumerate(texts)]
     sets = describe_sets(spark.createDataFrame(rows, "doc_id long, text binary"), Similarity())
     sets = save(sets.selectExpr("*", "least(doc_id % 12, 6) AS component_id"))
-    found = {row[:2] for row in crossing_candidates(sets, 80, quota=300).collect()}
+    tiles = defaultdict(list)
+    for row in crossing_candidates(sets, 80).collect():
+        tiles[row[:3]].append(row[3:])
+    hashes, found = [Similarity().hashes(text) for _, text in rows], set()
+    for blocks, docs in map(np.transpose, tiles.values()):
+        sizes, bitmaps = zip(*((len(hashes[doc]), parity_bitmap(hashes[doc])) for doc in docs))
+        for own, others in possible_partners(np.array(sizes), bitmaps, blocks, 80):
+            found |= {pair for other in docs[others] for pair in permutations([docs[own], other])}
+    found = {(a, b) for a, b in found if components[a] != components[b]}
     links = all_links([(doc, shingles(text, 5)) for doc, text in enumerate(texts)])
     crossing = {(a, b) for a, b in links if components[a] != components[b]}
     crossing |= {(b, a) for a, b in crossing}
     assert crossing <= found and 1000 < len(found) < 1.2 * len(crossing)
 
-    few = crossing_candidates(sets, 80, quota=3).collect()
-    n_partners = Counter(doc for doc, _ in found)
-    assert Counter(row.doc_id for row in few) == {doc: min(n, 3) for doc, n in n_partners.items()}
-    assert {r.doc_id for r in few if r.has_more} == {doc for doc, n in n_partners.items() if n > 3}
-
 
 def test_pages_from_one_template_give_few_pairs_and_lose_no_link(spark, monkeypatch):
     rng, template = random.Random(0), words("template", 3000)
@@ -160,18 +164,21 @@ def test_pages_from_one_template_give_few_pairs_and_lose_no_link(spark, monkeypa
     assert sum(not row.kept for row in found) >= 3 and 0 < sum(n_offers) < len(rows) / 4
 
 
-def test_documents_with_more_candidates_than_the_quota_go_round_again(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_QUOTA_FACTOR", 2)
+def test_a_tile_gives_only_the_links_that_it_takes_to_connect_it(spark):
     cliques = [f"{prose(4, 200)} {prose(clique, 12)}" for clique in range(2)]
-    rows = numbered(f"{text} copy{n}".encode() for text in cliques for n in range(4))
+    rows = numbered(f"{text} copy{n}".encode() for text in cliques for n in range(40))
     texts = spark.createDataFrame(rows, "doc_id long, text binary")
-    unlinked = spark.createDataFrame([], "doc_id long, component_id long")
-    joined = near_dedup._joined_further(unlinked, texts, Similarity())
-    assert dict(joined.collect()) == dict.fromkeys(range(1, 8), 0)
+    sets = save(describe_sets(texts, Similarity()).selectExpr("*", "doc_id AS component_id"))
+    candidates = save(crossing_candidates(sets, 80))
+    links = spanning_links(candidates, sets, Similarity()).collect()
+    tiles = candidates.groupBy("crowd", "low", "high").count().collect()
+    assert smallest_reachable(links) == dict.fromkeys(range(80), 0)
+    assert len(links) == sum(tile["count"] - 1 for tile in tiles) < 2 * 80
 
 
-def test_components_of_paths_hubs_and_loops(spark):
-    rng = random.Random(0)
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"], ids=["in a task", "by jobs"])
+def test_components_of_paths_hubs_and_loops(request, session):
+    spark, rng = request.getfixturevalue(session), random.Random(0)
     path = rng.sample(range(200), 200)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(800, 1000)), (5000, 5000)]
     links += [(rng.randrange(2000, 2300), rng.randrange(2000, 2300)) for _ in range(200)]
