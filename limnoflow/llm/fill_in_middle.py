@@ -8,12 +8,13 @@ All draws come from a hash of the document's id, so a repeated task makes the sa
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import permutations
 from operator import or_
 
-import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ UNITS = {
     "word": r"\S++\s*+|\s++",
     "line": r"[^\n]++\n?|\n",
 }
+_PATTERNS = {
+    name: (regex.compile(unit, regex.DOTALL), regex.compile(f"({unit})*", regex.DOTALL))
+    for name, unit in UNITS.items()
+}
 
 # The library keeps about a hundred bytes for each repetition.
 _CHARACTERS_PER_MATCH = 1 << 20
@@ -121,23 +126,25 @@ def restored(output: Column, form: Column, infilling: Infilling = Infilling()) -
     return rejoined.otherwise(output)
 
 
-def unit_ends(text: str, unit: str, reach: int = _CHARACTERS_PER_MATCH) -> np.ndarray:
-    """Where each unit of a text ends.
+def unit_ends(text: str, unit: str, reach: int = _CHARACTERS_PER_MATCH) -> Sequence[int]:
+    """Where each unit of a text ends, from one full match.
 
     To bound the library's memory, a text beyond ``reach`` is matched a stretch at a time. Each
     stretch is extended to the end of the unit that it stops in, so the result is the same.
     """
-    one, repeated = (regex.compile(p.format(UNITS[unit]), regex.DOTALL) for p in ("{}", "({})*"))
-    parts, start = [np.empty(0, np.int32)], 0
+    one, repeated = _PATTERNS[unit]
+    if len(text) <= reach:
+        return repeated.fullmatch(text).ends(1)
+    packed, start = array("i"), 0
     while start < len(text):
         ends = repeated.fullmatch(text, start, start + reach).ends(1)
         start = ends[-1] = one.match(text, ends[-2] if len(ends) > 1 else start).end()
-        parts.append(np.array(ends, np.int32))
-    return np.concatenate(parts)
+        packed.fromlist(ends)
+    return packed
 
 
 def _cuts(unit: str, text: str, *draws: int) -> tuple[int, int, int]:
     """The number of units, and the offsets after as many of them as the two draws say."""
     ends = unit_ends(text, unit)
     taken = sorted(draw % (len(ends) + 1) for draw in draws)
-    return len(ends), *(int(ends[count - 1]) if count else 0 for count in taken)
+    return len(ends), *(ends[count - 1] if count else 0 for count in taken)

@@ -62,7 +62,7 @@ def test_other_units_rates_and_markers(spark, unit):
 
 @given(st.text("ab \n😀"), st.sampled_from(list(UNITS)), st.integers(1, 9))
 def test_matching_in_stretches_finds_the_same_units(text, unit, reach):
-    ends = unit_ends(text, unit, reach).tolist()
+    ends = list(unit_ends(text, unit, reach))
     assert [text[a:b] for a, b in zip([0, *ends], ends)] == units(text, unit)
 
 
