@@ -12,6 +12,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 import xxhash
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.llm.tables import doc_id, lookup, retain, save, text_hash
-from limnoflow.llm.tasks import map_rows, row_udf, text_bytes
+from limnoflow.llm.tasks import map_rows, text_bytes
 
 # A key is a text's 8-byte content hash and 4-byte length, followed by the text.
 _HEADER_BYTES = 12
@@ -98,7 +99,8 @@ def exact_duplicates(
 
     A null text equals an empty one, and texts of any length are compared whole. Repeated rows
     each count and each get the same result. A row without an id counts too, but owns its text only
-    if no row with an id has it. An empty table gives an empty result.
+    if no row with an id has it. Further columns are ignored whatever their names, and an empty
+    table gives an empty result.
 
     Args:
         keep: Which ``doc_id`` of a group of equal texts owns it.
@@ -126,10 +128,10 @@ def exact_duplicates(
     )
     shared = save(groups.where(F.col("group_size") > 1))
 
-    digest = row_udf(lambda text: hashlib.sha256(normalise(text)).hexdigest(), "string")
+    digest = F.sha2(_lower_ascii(text_bytes()) if fold_case else text_bytes(), 256)
     keep_id = F.coalesce(ranked(F.col("owner")), "doc_id")
     return (
-        docs.select(doc_id(), text_hash(), digest(text_bytes()).alias("text_sha256"))
+        docs.select(doc_id(), text_hash(), digest.alias("text_sha256"))
         .join(lookup(shared), "text_sha256", "left")
         .select(
             "doc_id",
@@ -147,6 +149,14 @@ def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     return retain(docs, exact_duplicates(docs, **options))
 
 
+def _lower_ascii(data: Column) -> Column:
+    """Bytes with A to Z in lower case. Read as Latin-1, each is a character and none is invalid."""
+    text = F.decode(data, "ISO-8859-1")
+    is_ascii = F.octet_length(text) == F.length(data)
+    one_by_one = F.encode(F.translate(text, ascii_uppercase, ascii_lowercase), "ISO-8859-1")
+    return F.when(is_ascii, F.lower(data.cast("string")).cast("binary")).otherwise(one_by_one)
+
+
 def _gather(normalise, trie_bytes: int, rows: Iterator[tuple]) -> Iterator[Entry]:
     trie = PatriciaTrie()
     for text, owner in rows:
