@@ -49,6 +49,7 @@ class LanguageModel:
         rows: Each bucket's row in ``common``.
         starts: Where each other bucket's entries begin in ``owners`` and ``boosts``.
         owners: The language of each such entry.
+        spare: A further boost for all of a language's buckets, from the counts that it had to drop.
     """
 
     languages: tuple[str, ...]
@@ -57,6 +58,7 @@ class LanguageModel:
     starts: np.ndarray
     owners: np.ndarray
     boosts: np.ndarray
+    spare: np.ndarray
 
     @classmethod
     def of(cls, profiles: Mapping[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
@@ -68,7 +70,7 @@ class LanguageModel:
         rows, starts = is_common.cumsum() * is_common, np.append(0, (users * ~is_common).cumsum())
         common = np.zeros((rows.max() + 1, len(languages)), np.float32)
         owners, boosts = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32)
-        free = starts.copy()
+        free, spare = starts.copy(), np.zeros(len(languages), np.float32)
         for number, name in enumerate(languages):
             buckets, own = profiles[name]
             shared = is_common[buckets]
@@ -76,7 +78,8 @@ class LanguageModel:
             slots = free[buckets[~shared]]
             owners[slots], boosts[slots] = number, own[~shared]
             free[buckets[~shared]] += 1
-        return cls(tuple(languages), common, rows.astype(np.int32), starts, owners, boosts)
+            spare[number] = round(1 - _FLOOR - own.sum(dtype=np.float64) / _BUCKETS, 6)
+        return cls(tuple(languages), common, rows.astype(np.int32), starts, owners, boosts, spare)
 
     def predict(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language, its proportion, and all selected languages by falling proportion."""
@@ -98,11 +101,12 @@ class _Evidence:
         buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
         self.counts, self.n_known = counts.astype(np.float32), len(model.languages)
         self._table = np.full((len(buckets), self.n_known + 1), 1 - _FLOOR, np.float32)
-        self._table[:, :-1] = model.common.take(model.rows.take(buckets), axis=0)
+        self._table[:, :-1] = model.common.take(model.rows.take(buckets), axis=0) + model.spare
         starts = model.starts.take(buckets)
         sizes = model.starts.take(buckets + 1) - starts
         entries, self._grams = ranges(starts, sizes), np.arange(len(buckets)).repeat(sizes)
         self._owners, self._boosts = model.owners.take(entries), model.boosts.take(entries)
+        self._spare = model.spare.take(self._owners)
 
     def likelihoods(self, language: int) -> np.ndarray:
         """Each n-gram's likelihood in one language."""
@@ -117,7 +121,8 @@ class _Evidence:
 
     def log_gains(self, scales: np.ndarray) -> np.ndarray:
         """For each language, the sum over all occurrences of log(1 + boost * scale)."""
-        rare = self.counts[self._grams] * np.log(1 + self._boosts * scales[self._grams])
+        beyond_table = self._boosts / (1 / scales[self._grams] + self._spare)
+        rare = self.counts[self._grams] * np.log(1 + beyond_table)
         return self.counts @ np.log(1 + self._table * scales[:, None]) + self._by_language(rare)
 
     def _by_language(self, values: np.ndarray) -> np.ndarray:
@@ -132,7 +137,7 @@ def train_language_model(docs: DataFrame, max_entries: int = 1 << 23) -> Languag
 
     Executors reduce the counts to one packed array per language. The model is broadcast, so it has
     at most ``max_entries`` counts, of 4 to 16 bytes each. Were there more, the languages with the
-    most would give their rarest n-grams the likelihood of unseen ones. No language is left out.
+    most would spread the share of their rarest n-grams evenly over all. No language is left out.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
     commonest_first = F.sort_array(F.collect_list(F.struct("counts", "buckets")), asc=False)
