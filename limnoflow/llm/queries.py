@@ -184,13 +184,15 @@ def token_files(
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of 100 bytes is cut out."""
-    return cut_repeats(read_table(spark, data_dir, "documents"), length=100).select(
+    docs = read_table(spark, data_dir, "documents")
+    losses = [
         "doc.doc_id",
         F.length(text_bytes("doc.text")).cast("long").alias("n_bytes"),
         (F.col("n_bytes") - F.length("left")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("left", 256).alias("kept_sha256"),
-    )
+    ]
+    return materialize_step(spark, lambda: cut_repeats(docs, length=100).select(losses))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

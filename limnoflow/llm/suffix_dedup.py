@@ -99,17 +99,15 @@ def repeated_spans(docs: DataFrame, length: int = 100, hot_anchor: int | None =
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Every row as the struct ``doc``, with its removed ``spans`` and the bytes that are ``left``.
 
-    A null text counts as empty, and an empty table gives an empty result. See
-    :func:`repeated_spans` for what is removed.
+    A null text counts as empty, and an empty table gives an empty result. Further columns stay in
+    ``doc`` whatever their names. See :func:`repeated_spans` for what is removed.
     """
-    no_spans = F.array().cast("array<long>")
-    found = with_findings(docs, repeated_spans(docs, length)).withColumns(
-        {name: F.coalesce(name, no_spans) for name in ("starts", "ends")}
-    )
-    cut = row_udf(lambda *row: b"".join(_outside(*row)), "binary")
-    left = cut(text_bytes("doc.text"), "starts", "ends")
+    text = text_bytes("doc.text")
+    left = row_udf(_bytes_outside, "binary")(F.when(F.isnotnull("starts"), text), "starts", "ends")
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
-    return found.select("doc", spans.alias("spans"), left.alias("left"))
+    return with_findings(docs, repeated_spans(docs, length)).select(
+        "doc", F.coalesce(spans, F.array()).alias("spans"), F.coalesce(left, text).alias("left")
+    )
 
 
 def drop_repeats(docs: DataFrame, length: int = 100, size_column: str | None = None) -> DataFrame:
@@ -179,6 +177,10 @@ def _outside(data: bytes, starts: list[int], ends: list[int]) -> Iterator[bytes]
     return (data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
 
 
+def _bytes_outside(data: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:
+    return None if data is None else b"".join(_outside(data, starts, ends))
+
+
 def _text_outside(data: bytes | None, starts: list[int], ends: list[int]) -> str | None:
     if data is None:
         return None
