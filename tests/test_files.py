@@ -206,6 +206,14 @@ def test_a_stream_follows_changing_types_and_skips_unlisted_lakes(spark, tmp_pat
     assert "=alder" in visits() and "=cedar" not in visits()
 
 
+def test_a_stream_misses_no_file_for_its_odd_name(any_access, tmp_path):
+    archive, lakes = archive_folder(tmp_path / "sjö 100%"), ["Åsnes", "a/{b} 5%+*", "alder"]
+    add(archive, [row for lake in lakes for row in profile(SUMMER, site_id=lake)], LAKE_RUN)
+    add(archive / "år 😀 %41+", profile(SUMMER), [])
+    [burst] = live.stream_run_arrivals(any_access, str(archive.parent)).collect()
+    assert burst.n_rows == 4 * len(SUMMER)
+
+
 def test_tasks_reach_a_bucket_as_hadoop_does(spark, tmp_path):
     # The bucket and host are made up, and a Hadoop mount table stands in for the store.
     session = spark.newSession()
