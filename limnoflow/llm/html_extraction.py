@@ -11,8 +11,9 @@ curve alone decides.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ from limnoflow.llm.tasks import row_udf, whole_text
 _MAX_LINK_SHARE = 0.6
 _TITLE_WEIGHT = 8
 _MARKED_WEIGHT = 4
+# The whole heading above readers' comments, and the start or end of a legal notice.
+_THREAD_HEADING = re.compile(
+    r"(?:\d+ (?:comments?|responses?|repl(?:y|ies))|readers?'? comments|comments \(\d+\)"
+    r"|leave a (?:comment|reply)|(?P<bare>comments)):?",
+    re.IGNORECASE,
+)
+_LEGAL_NOTICE = re.compile(
+    r"\A(?:©|copyright (?:©|\(c\)|\d{4}))|all rights reserved\.?\Z", re.IGNORECASE
+)
 
 
 @dataclass(slots=True)
@@ -79,20 +89,19 @@ def extract_main_text(
 
 def main_text(html: str, window: int = 3, surge: int = 80, dive: int = 0) -> str:
     """One page's main text: a block per line, references decoded and white space collapsed."""
-    runs = _runs(page_lines(html), window, dive)
+    runs = _runs(page_lines(html), window, surge, dive)
     if not runs:
         return ""
     start, end = _ends(_strongest(_stories(runs, surge), runs, surge), runs, surge)
     return "\n".join(line.text for run in runs[start : end + 1] for line in run.lines)
 
 
-def _runs(lines: list[Line], window: int, dive: int) -> list[_Run]:
+def _runs(lines: list[Line], window: int, surge: int, dive: int) -> list[_Run]:
     """Lay the lines out as a column of lengths, and cut it wherever their window sum dives."""
-    titles = [line for line in lines if line.block.tag == "h1" and line.block.weight]
     column: list[Line | None] = []
     links_above, previous, n_links = {}, None, 0
-    for line in lines:
-        if _is_prose(line, is_last_title=bool(titles) and line is titles[-1]):
+    for line, is_prose in zip(lines, _prose_flags(lines, surge)):
+        if is_prose:
             if previous and previous.block.container is not line.block.container:
                 column += [None] * window
             links_above[len(column)], previous, n_links = n_links, line, 0
@@ -112,17 +121,80 @@ def _runs(lines: list[Line], window: int, dive: int) -> list[_Run]:
     return runs
 
 
-def _is_prose(line: Line, is_last_title: bool) -> bool:
-    """Whether a line could be part of an article. Of a header, only the article's heading can."""
+def _prose_flags(lines: list[Line], surge: int) -> list[bool]:
+    """Whether each line could be part of an article; the others count as blank."""
+    titles = [at for at, line in enumerate(lines) if line.block.tag == "h1" and line.block.weight]
+    title_at, title = (titles[-1], lines[titles[-1]].block) if titles else (len(lines), None)
+    own = [
+        not _is_furniture(line, title if at >= title_at else None, surge)
+        for at, line in enumerate(lines)
+    ]
+    flags = [is_own and not _is_link(line) for line, is_own in zip(lines, own)]
+    # The title and the headings beside it often link to themselves, and then stand above prose.
+    for at, (line, below) in enumerate(pairwise(lines[title_at:]), title_at):
+        if own[at] and flags[at + 1] and line.n_links == 1 and line.block.tag in HEADINGS:
+            body = below.block.container
+            within = (body, (body.shell.parent or body).container)
+            flags[at] |= line.block.container is title.container and title.container in within
+    for at in _thread(lines, flags, title_at if title else 0, surge):
+        flags[at] = False
+    return flags
+
+
+def _is_furniture(line: Line, title_above: Element | None, surge: int) -> bool:
+    """Of a header, only an article's headings and its lead paragraph are not."""
     block = line.block
-    is_heading = block.tag in HEADINGS
-    heads_article = is_heading and (block.article or block.main or is_last_title)
-    if not block.weight or (block.header and not heads_article):
-        return False
-    if line.furniture_chars >= len(line.text.replace(" ", "")):
+    is_marked = block.article or block.main
+    if not block.weight or line.furniture_chars >= len(line.text.replace(" ", "")):
+        return True
+    if not block.header:
+        return not is_marked and bool(_LEGAL_NOTICE.search(line.text))
+    if block.tag in HEADINGS:
+        return not (is_marked or title_above)
+    if is_marked:
+        return not block.named_content and len(line.text) < surge
+    return not (block.named_content and title_above and title_above.header is block.header)
+
+
+def _is_link(line: Line) -> bool:
+    """Whether a line is mostly links. In an article, a paragraph or heading may be a single one."""
+    block = line.block
+    if line.n_links == 1 and block.article and (block.tag in HEADINGS or block.tag == "p"):
         return False
-    lone_link = line.n_links == 1 and block.article and (is_heading or block.tag == "p")
-    return bool(lone_link) or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
+    return line.link_chars > _MAX_LINK_SHARE * len(line.text)
+
+
+def _thread(lines: list[Line], flags: list[bool], title_at: int, surge: int) -> range:
+    """The places of readers' comments that only their heading gives away.
+
+    A thread follows the title and a full paragraph. The bare word is one of the article's topics
+    if another heading of its rank comes after it.
+    """
+    prose = [at for at in range(title_at, len(lines)) if flags[at]]
+    first = next((at for at in prose if len(lines[at].text) >= surge), len(lines))
+    start, highest_below = len(lines), "h7"
+    for at in reversed(prose):
+        tag = lines[at].block.tag
+        if at > first and tag in HEADINGS:
+            named = tag != "h1" and _THREAD_HEADING.fullmatch(lines[at].text)
+            if named and highest_below > (tag if named["bare"] else "h1"):
+                start = at
+            else:
+                highest_below = min(highest_below, tag)
+    return range(start, _end_of_container(lines, start))
+
+
+def _end_of_container(lines: list[Line], start: int) -> int:
+    """The place after the last line of the container that the line at ``start`` lies in."""
+    inside = {line.block.container for line in lines[start : start + 1]}
+    for at in range(start, len(lines)):
+        path = [lines[at].block]
+        while path[-1] not in inside:
+            if path[-1].parent is None:
+                return at
+            path.append(path[-1].parent)
+        inside.update(path)
+    return len(lines)
 
 
 def _length(line: Line) -> float:
@@ -152,8 +224,12 @@ def _part(block: Element) -> object:
     container = block.container
     if container.tag == "section":
         return block.article or block.main or (container.parent,)
-    alike = container.classes and (container.parent, container.tag, container.classes)
-    return block.article or block.main or alike or container
+    return block.article or block.main or _likeness(container) or container
+
+
+def _likeness(cell: Element) -> tuple | None:
+    """What a named element shares with its like, which may each lie in a row of their own."""
+    return (cell.shell.parent, cell.shell.classes, cell.tag, cell.classes) if cell.classes else None
 
 
 def _leads_on(story: _Story, before: _Run, run: _Run, surge: int) -> bool:
@@ -164,13 +240,17 @@ def _leads_on(story: _Story, before: _Run, run: _Run, surge: int) -> bool:
     if not run.adjacent or run.first.tag == "h1":
         return False
     above, below = before.first, run.first
-    if above.article or (above.main and not below.main):
+    if above.article:
+        return story.has_title and run.peak >= surge and _are_entries(above, below)
+    if above.main and not below.main:
         return False
     if story.n_paragraphs < 2 and (story.has_title or above.tag in HEADINGS):
         return story.has_title or not (below.article or below.main)
     if below.article or below.main or below.container.tag == "td":
         return False
     outer, inner = above.container, below.container
+    if outer.classes and _likeness(outer) == _likeness(below.parent or below):
+        return True
     if inner.parent is None:
         return run.peak >= surge and below.tag not in CONTAINERS
     is_inside = inner.parent.container is outer
@@ -178,6 +258,13 @@ def _leads_on(story: _Story, before: _Run, run: _Run, surge: int) -> bool:
     return inner.named_content or (run.peak >= surge and (is_inside or is_plain_sibling))
 
 
+def _are_entries(above: Element, below: Element) -> bool:
+    """Whether two blocks head like articles that stand side by side under one title."""
+    one, other = above.article, below.article
+    are_alike = other and (one.parent, one.classes) == (other.parent, other.classes)
+    return bool(are_alike) and not one.n_titles and above.tag == below.tag in HEADINGS
+
+
 def _strongest(stories: list[_Story], runs: list[_Run], surge: int) -> _Story:
     """The story with the most text, by weight. Only one with a heading can beat a marked one."""
 

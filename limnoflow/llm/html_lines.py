@@ -76,9 +76,11 @@ class Element:
             like, and less than 1 if a name suggests as much.
         suspect: It is a block named as furniture, but might wrap the whole page.
         aside: It lies within a line, and is named as furniture.
+        header: The element above it that heads the page, an article or a section.
         main: The element above it that the page marks as its main part.
         article: The element above it that the page marks as an article.
         container: The nearest element above it that lays out several lines, or the article.
+        shell: The outermost element that holds its lines and no others.
         frames: A menu or sidebar element lies below it.
     """
 
@@ -89,11 +91,12 @@ class Element:
     suspect: bool = False
     aside: bool = False
     named_content: bool = False
-    header: bool = False
+    header: Element | None = None
     main: Element | None = None
     block: Element | None = None
     article: Element | None = None
     container: Element | None = None
+    shell: Element | None = None
     n_lines: int = 0
     n_chars: int = 0
     n_titles: int = 0
@@ -134,7 +137,7 @@ class _Page:
 
     def __init__(self) -> None:
         root = Element("body")
-        root.block = root.container = root
+        root.block = root.container = root.shell = root
         self._current = root
         self._elements = [root]
         self._open: Counter[str] = Counter()
@@ -170,10 +173,11 @@ class _Page:
             return
         parent = self._current
         element = Element(tag, parent, aside=parent.aside)
-        element.weight = 0 if tag in _FURNITURE_TAGS else parent.weight
+        is_attribution = tag == "footer" and parent.tag in ("blockquote", "figure")
+        element.weight = 0 if tag in _FURNITURE_TAGS and not is_attribution else parent.weight
         element.block = element if tag in _BLOCKS else parent.block
         element.suspect = tag == "form"
-        element.header = tag == "header"
+        element.header = element if tag == "header" else None
         element.main = element if tag == "main" else None
         element.article = element if tag == "article" else None
         if attributes and not (self._open["pre"] or self._open["code"]):
@@ -241,7 +245,8 @@ def _read_attributes(element: Element, source: str) -> None:
     element.named_content = bool(of_content)
     element.suspect |= named_furniture and element.block is element
     element.aside |= named_furniture and element.block is not element
-    element.header |= element.tag not in HEADINGS and "header" in own_name.union(*classes)
+    if element.tag not in HEADINGS and "header" in own_name.union(*classes):
+        element.header = element
     element.weight = min(element.weight, min(weights) or 1)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if is_hidden or _INVISIBLE.search(values.get("style", "")):
@@ -290,8 +295,9 @@ def _inherit(element: Element, root: Element) -> None:
     is_comment = bool(element.article and parent.article)
     is_suspect = element.suspect or is_comment or (element.header and parent is root)
     element.weight = 0 if is_suspect and not wraps_page else min(element.weight, parent.weight)
-    element.header = parent.header or (element.header and not wraps_page)
+    element.header = parent.header or (None if wraps_page else element.header)
     element.main = parent.main or element.main
     element.article = parent.article or element.article
     lays_out = element.tag in CONTAINERS and element.n_lines > 1 and not element.header
     element.container = element.article or (element if lays_out else parent.container)
+    element.shell = parent.shell if element.n_lines == parent.n_lines else element

@@ -88,6 +88,38 @@ LAYOUTS = {
         f"<div class=related-posts>{NOISE}</div></article>"
     ),
     "body for subscribers": f"{TITLE}<div class='article-body subscriber-content'>{BODY}</div>",
+    "lead in the article's header": (
+        f"<article><header>{TITLE}<p>By someone</p>{LEAD}</header>{REST}</article>"
+    ),
+    "named lead in a named header": (
+        f"<div><div class=post-header>{TITLE}<p>By someone<p class=lead>{BLOCKS[1]}</div>{REST}"
+    ),
+    "headings in headers of their own": (
+        f"<div>{TITLE}{LEAD}<div class=section-header><h2>{BLOCKS[2]}</h2></div>{SECOND}</div>"
+    ),
+    "headings that link to themselves": (
+        f"<div><h1><a href=/>Site</a></h1>{LINKS}</div><div><h1><a href=/t>{BLOCKS[0]}</a></h1>"
+        f"{LEAD}<h2><a href=#n>{BLOCKS[2]}</a></h2>{SECOND}<h3><a href=/n>Next</a></h3></div>"
+    ),
+    "linked title above the body": f"<div><h1><a href=/t>{BLOCKS[0]}</a></h1><div>{BODY}</div>",
+    "rows of a grid": "".join(
+        f"<div class=row><div class=col>{cell}</div></div>"
+        for cell in (TITLE + FIRST + f"<p>{BLOCKS[3]}", f"<p>{BLOCKS[4]}")
+    ),
+    "quotation with its source": (
+        f"<article>{TITLE}<blockquote>{LEAD}<footer>{BLOCKS[2]}</footer></blockquote>{SECOND}"
+        "<footer>Tags</footer></article>"
+    ),
+    "comments under a bare heading": (
+        f"<div>{TITLE}{BODY}<h2>Comments</h2><div><h4>A reader</h4>{NOISE}</div>{NOISE}</div>"
+    ),
+    "counted comments": (
+        f"<main>{TITLE}{BODY}<section><h2>12 comments</h2>{NOISE}<h2>Yours</h2></section></main>"
+    ),
+    "counted comments above the body": (
+        f"<main>{TITLE}{FIRST}<div><h4>3 comments</h4>{NOISE}</div>{SECOND}</main>"
+    ),
+    "long legal notice": f"<div>{TITLE}{BODY}</div><div><p>Copyright 2024 {prose(8, 30)}</div>",
     "hidden parts": (
         f"<title>t</title><article>{TITLE}<!-- <p>old</p> -->{FIRST}<p hidden>x</p>"
         "<style>p{}</style><SCRIPT>w('</p><p>no')</SCRIPT >"
@@ -102,6 +134,27 @@ def test_only_the_article_is_kept_and_all_of_it(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "{}",
+        "<section>{}</section>",
+        "<article>{}</article>",
+        "<div class=row><div class=col>{}</div></div>",
+    ],
+)
+def test_every_like_part_under_one_title_is_kept_whatever_its_topic(wrapper):
+    parts = [(topic, prose(n, 40), prose(-n, 40)) for n, topic in enumerate(["A", "Comments", "C"])]
+    body = "".join(wrapper.format("<h2>{}</h2><p>{}</p><p>{}</p>".format(*part)) for part in parts)
+    page = f"{LINKS}<div>{TITLE}{body}</div><div class=other>{NOISE}</div>"
+    assert main_text(page).split("\n") == [BLOCKS[0], *(text for part in parts for text in part)]
+
+
+def test_a_count_of_comments_beside_the_byline_hides_no_article():
+    page = f"<article>{TITLE}<p>By someone</p><h5>3 comments</h5>{BODY}</article>"
+    assert main_text(page).split("\n")[-4:] == BLOCKS[1:]
+
+
 def test_a_long_site_header_does_not_oust_a_short_article():
     page = f"<header><h1>Site</h1>{NOISE}</header><div>{TITLE}<p>Closed today.</p></div>"
     assert main_text(page) == "The title\nClosed today."
