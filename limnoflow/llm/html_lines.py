@@ -39,6 +39,10 @@ _AMBIGUOUS_WORDS = frozenset(
     "promoted recommended related relatedposts replies reply respond responses search share "
     "sharing side signup social tags toolbar topbar".split()
 )
+# Words for furniture that, as the id of a section within an article, name its topic instead.
+_TOPIC_WORDS = frozenset(
+    "advertising banners cookie cookies menu menus navigation sponsorship widgets".split()
+)
 # Words that name an article's text, and words that name any piece of a layout.
 _CONTENT_WORDS = frozenset("article body content entry intro lead post prose story text".split())
 _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
@@ -181,7 +185,7 @@ class _Page:
         element.main = element if tag == "main" else None
         element.article = element if tag == "article" else None
         if attributes and not (self._open["pre"] or self._open["code"]):
-            _read_attributes(element, attributes)
+            _read_attributes(element, attributes, in_article=self._open["article"] > 0)
         element.n_titles = int(tag == "h1" or bool(element.main))
         self._current = element
         self._elements.append(element)
@@ -226,7 +230,7 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _read_attributes(element: Element, source: str) -> None:
+def _read_attributes(element: Element, source: str, in_article: bool) -> None:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     if values.keys() == {"href"}:
         return
@@ -234,6 +238,8 @@ def _read_attributes(element: Element, source: str) -> None:
     classes = [_words(name) for name in _STATE_CLASS.sub("", f"{element.classes} {role}").split()]
     # A heading's id usually just spells out its text, and a section's often does.
     own_name = set() if element.tag in HEADINGS else _words(values.get("id", ""))
+    if element.tag == "section" and in_article:
+        own_name -= _TOPIC_WORDS
     weights = [_name_weight(words, is_class=True) for words in classes]
     if element.tag == "section" and own_name <= _AMBIGUOUS_WORDS | _LAYOUT_WORDS:
         weights.append(max(_name_weight(own_name, is_class=False), _DOUBTFUL_WEIGHT))

@@ -150,6 +150,13 @@ def test_every_like_part_under_one_title_is_kept_whatever_its_topic(wrapper):
     assert main_text(page).split("\n") == [BLOCKS[0], *(text for part in parts for text in part)]
 
 
+@pytest.mark.parametrize("name", ["cookies", "menu", "navigation", "advertising"])
+def test_a_furniture_word_is_a_topic_only_within_the_article(name):
+    section = f"<section id={name}>{{}}</section>".format
+    page = f"<main>{section(NOISE)}<article>{TITLE}{FIRST}{section(SECOND)}</article></main>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
 def test_a_count_of_comments_beside_the_byline_hides_no_article():
     page = f"<article>{TITLE}<p>By someone</p><h5>3 comments</h5>{BODY}</article>"
     assert main_text(page).split("\n")[-4:] == BLOCKS[1:]
