@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.operators import runs
-from limnoflow.operators.submissions import Forecaster, union_metrics
+from limnoflow.operators.submissions import Forecaster, map_model_ids, union_metrics
 from limnoflow.products import PRODUCTS, Product
-from limnoflow.schemas import LEDGER_PARTITION, PUBLISHED, RUN
+from limnoflow.schemas import PUBLISHED, RUN
 from limnoflow.session import side_by_side
 from limnoflow.settings import Project
 from limnoflow.sources.files import FileTable
@@ -40,12 +40,7 @@ class Delivery:
 
     def partitions(self, project: Project) -> DataFrame:
         """The ledger partitions that the call replaced."""
-        return self.report.where(~F.col("skipped")).select(
-            F.lit(project.project_id).alias("project_id"),
-            F.lit(project.duration).alias("duration"),
-            runs.each_variable(),
-            *RUN,
-        )
+        return _partitions_of(self.report.where(~F.col("skipped")), project)
 
 
 def catch_up(
@@ -65,17 +60,23 @@ def catch_up(
     Each call writes into a new folder under ``outbox``, and does so before it publishes, so a stop
     can repeat a file but never lose one. All products then reach the ledger as one change, so no
     run is left with only some of its metrics. Rows are stamped with the call's start, so a
-    correction that arrives meanwhile shows them to be stale.
+    correction that arrives meanwhile shows them to be stale. A ledger whose layout cannot take the
+    runs is refused before any file reaches the outbox.
     """
     started = datetime.now(UTC)
     ledger.recover()
-    rows = _pending_products(archive, ledger, forecaster, today, products)
-    stored = materialize(union_metrics(*rows.values()).withColumn("pub_datetime", F.lit(started)))
+    due, rows = _pending_products(archive, ledger, forecaster, today, products)
+    stamped = union_metrics(*rows.values()).withColumn("pub_datetime", F.lit(started))
+    placement, stored = side_by_side(
+        ledger.spark,
+        partial(ledger.locate, _partitions_of(due, forecaster.project)),
+        partial(materialize, stamped),
+    )
     with ledger.changing() as change:
         delivery, _ = side_by_side(
             ledger.spark,
             partial(_write_files, rows, stored, forecaster, today, outbox),
-            partial(ledger.stage, change, stored, stored.select(LEDGER_PARTITION)),
+            partial(placement.stage, change, stored),
         )
     return delivery
 
@@ -93,7 +94,7 @@ def deliver(
     The files are all that comes of it. Until they reach that ledger, every call delivers them anew.
     """
     ledger = open_ledger(forecaster.model_map.sparkSession, ledger_path)
-    rows = _pending_products(archive, ledger, forecaster, today, products)
+    _, rows = _pending_products(archive, ledger, forecaster, today, products)
     return _write_files(rows, materialize(union_metrics(*rows.values())), forecaster, today, outbox)
 
 
@@ -103,7 +104,8 @@ def _pending_products(
     forecaster: Forecaster,
     today: date,
     products: Sequence[Product],
-) -> dict[Product, DataFrame]:
+) -> tuple[DataFrame, dict[Product, DataFrame]]:
+    """Each product's pending runs that have readings, under their published names, and its rows."""
     project = forecaster.project
     markers = ledger.partitions(
         project_id=[project.project_id],
@@ -115,10 +117,19 @@ def _pending_products(
     finished = runs.finished_runs(done, today)
     pending = forecaster.eligible(runs.select_pending(archive, finished, products))
     summaries = materialize(forecaster.summarize(pending, products))
-    return {
-        product: forecaster.product(product, runs.select_pending(summaries, finished, [product]))
-        for product in products
-    }
+    parts = {product: runs.select_pending(summaries, finished, [product]) for product in products}
+    due = (part.select(F.lit(p.name).alias("product"), *RUN) for p, part in parts.items())
+    rows = {product: forecaster.product(product, part) for product, part in parts.items()}
+    return map_model_ids(reduce(DataFrame.union, due), forecaster.model_map), rows
+
+
+def _partitions_of(product_runs: DataFrame, project: Project) -> DataFrame:
+    return product_runs.select(
+        F.lit(project.project_id).alias("project_id"),
+        F.lit(project.duration).alias("duration"),
+        runs.each_variable(),
+        *RUN,
+    )
 
 
 def _write_files(

@@ -23,6 +23,7 @@ from limnoflow.sources.folders import Folder, shared_root, store
 from limnoflow.sources.ledger import Ledger, open_ledger, stored_ledger
 from limnoflow.sources.object_store import connect
 from limnoflow.sources.partitioned import PartitionedTable
+from limnoflow.sources.stores import start_workers
 from limnoflow.sources.uploads import read_upload_folder
 from limnoflow.streaming.runner import read_stream
 
@@ -84,7 +85,8 @@ class Dataset:
         """The output folder's ledger, which begins as a copy of ``published_forecasts``."""
         table = open_ledger(self.spark, self.output("ledger"))
         if not table.exists():
-            table.create(self.published)
+            copy = partial(table.create, self.published)
+            side_by_side(self.spark, copy, partial(start_workers, self.spark))
         return table
 
     @cached_property

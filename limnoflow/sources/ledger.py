@@ -31,6 +31,32 @@ from limnoflow.sources.stores import open_store
 COMMON_LEVELS = LEDGER_PARTITION[:4]
 
 
+@dataclass(frozen=True)
+class Placement:
+    """The place of some slices in a ledger, good until its next change.
+
+    Attributes:
+        layouts: Their model folders, by the levels that new files get there.
+        touched: The files that hold any of their rows.
+    """
+
+    slices: DataFrame
+    layouts: dict[tuple[str, ...], DataFrame]
+    touched: Listing
+
+    def stage(self, change: Change, rows: DataFrame) -> None:
+        """Have ``change`` put ``rows`` in place of the slices, and keep their files' other rows."""
+        rows = rows.to(LEDGER)
+        if self.touched.kinds:
+            change.retire(self.touched.files)
+        if (shared := _straddling(self.touched, self.slices)).kinds:
+            kept = join_lookup(shared.read_whole(), self.slices, self.slices.columns, "left_anti")
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        for levels, models in self.layouts.items():
+            own = join_lookup(rows, models, COMMON_LEVELS) if len(self.layouts) > 1 else rows
+            _add_runs(change, own, list(levels))
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A ledger's folder. Reading never writes to it, and an absent one has no rows."""
@@ -90,19 +116,19 @@ class Ledger:
         rewritten once at most, with any further columns that it has.
         """
         with scratch_tables(self.spark):
-            slices, around = self._around(slices)
-            layouts, touched = side_by_side(
-                self.spark, partial(self._layouts, slices), partial(self._holding, slices, around)
-            )
-            rows = rows.to(LEDGER)
-            if touched.kinds:
-                change.retire(touched.files)
-            if (shared := _straddling(touched, slices)).kinds:
-                kept = join_lookup(shared.read_whole(), slices, slices.columns, "left_anti")
-                rows = rows.unionByName(kept, allowMissingColumns=True)
-            for levels, models in layouts.items():
-                own = join_lookup(rows, models, COMMON_LEVELS) if len(layouts) > 1 else rows
-                _add_runs(change, own, list(levels))
+            self.locate(slices).stage(change, rows)
+
+    def locate(self, slices: DataFrame) -> Placement:
+        """Find where ``slices`` are and where their new rows would go, without writing anything.
+
+        This needs none of those rows, so a job can do it while it still computes them. A layout
+        that cannot be written to is refused here.
+        """
+        slices, around = self._around(slices)
+        layouts, touched = side_by_side(
+            self.spark, partial(self._layouts, slices), partial(self._holding, slices, around)
+        )
+        return Placement(slices, layouts, touched)
 
     @property
     def _by_date(self) -> PartitionedTable:

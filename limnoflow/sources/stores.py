@@ -197,6 +197,12 @@ def open_store(spark: SparkSession, path: str) -> DirectStore | SparkStore:
     return (allowed and direct_store(spark, path)) or SparkStore(Folder(spark, path))
 
 
+def start_workers(spark: SparkSession) -> None:
+    """Start the Python workers that a listing needs. It takes seconds, best spent beside a job."""
+    idle = spark.range(spark.sparkContext.defaultParallelism)
+    _for_each(idle, lambda _: [("",)], _MOVED).write.format("noop").mode("append").save()
+
+
 def direct_store(spark: SparkSession, path: str) -> DirectStore | None:
     """The place that Spark means by ``path`` as PyArrow opens it, or None if PyArrow cannot.
 
