@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.numeric import clip
 from limnoflow.operators.joins import join_lookup
+from limnoflow.operators.readings import lake_first
 from limnoflow.schemas import CELL, READING
 
 MODEL_SITE = ["model_id", "site_id"]
@@ -99,26 +100,36 @@ def fit_spread(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def calibrate_members(readings: DataFrame, lines: DataFrame, offsets: DataFrame) -> DataFrame:
+def calibrate_members(
+    readings: DataFrame, lines: DataFrame, offsets: DataFrame, *, small_ensembles: bool = False
+) -> DataFrame:
     """Correct each ensemble's mean, and scale every member's distance from that mean.
 
     This is the member-by-member method of Van Schaeybroeck and Vannitsem (2015). A lake has one
     spread factor for all depths and times, so members keep their order, and each stays a
     plausible water column whose metrics can be derived like those of the raw forecast.
-    ``readings`` are read twice, so should be stored.
+
+    Ensembles known to be small are each averaged and corrected in one task. Others are averaged
+    across tasks and joined to their means; ``readings`` are then read twice, so should be stored.
     """
-    cells = readings.groupBy(*CELL).agg(F.avg("prediction").alias("mean"))
-    cells = join_lookup(cells, lines, MODEL_SITE, "left")
-    cells = join_lookup(cells, offsets, [*MODEL_SITE, "depth_m"], "left").select(
-        *CELL,
-        "mean",
-        (_on_line(F.col("mean")) + F.coalesce("offset", F.lit(0.0))).alias("new_mean"),
-        F.coalesce("spread_factor", F.lit(1.0)).alias("spread_factor"),
-    )
+
+    def with_corrections(means: DataFrame) -> DataFrame:
+        rows = join_lookup(means, lines, MODEL_SITE, "left")
+        return join_lookup(rows, offsets, [*MODEL_SITE, "depth_m"], "left").select(
+            *means.columns,
+            (_on_line(F.col("mean")) + F.coalesce("offset", F.lit(0.0))).alias("new_mean"),
+            F.coalesce("spread_factor", F.lit(1.0)).alias("spread_factor"),
+        )
+
+    mean = F.avg("prediction")
+    if small_ensembles:
+        cell = Window.partitionBy(lake_first(CELL))
+        members = with_corrections(readings.withColumn("mean", mean.over(cell)))
+    else:
+        cells = with_corrections(readings.groupBy(*CELL).agg(mean.alias("mean")))
+        members = join_lookup(readings, cells, CELL)
     calibrated = F.col("new_mean") + F.col("spread_factor") * (F.col("prediction") - F.col("mean"))
-    return join_lookup(readings, cells, CELL).select(
-        *READING, calibrated.alias("prediction"), "pub_datetime"
-    )
+    return members.select(*READING, calibrated.alias("prediction"), "pub_datetime")
 
 
 def _on_line(temperature: Column) -> Column:

@@ -11,10 +11,10 @@ from limnoflow.learning import blending, imputation, intervals, probability, reg
 from limnoflow.operators import readings, stratification, verification
 from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
-from limnoflow.schemas import PROFILE
+from limnoflow.schemas import ENSEMBLE, MEMBER, PROFILE
 from limnoflow.session import side_by_side
 from limnoflow.settings import DEFAULTS, Settings
-from limnoflow.sizes import fits_one_task
+from limnoflow.sizes import dealt_by, fits_one_task
 from limnoflow.sources.folders import materialize
 
 
@@ -56,8 +56,12 @@ def calibrated_profile_ensembles(
         corrections=temperature.fit_spread(pairs, lines),
         depth_offsets=temperature.fit_offsets(pairs, lines),
     )
-    later = materialize(readings.latest_versions(_later_runs(data.eligible, settings)))
-    calibrated = temperature.calibrate_members(later, corrections, offsets)
+    small = data.small_ensembles
+    versions = dealt_by(_later_runs(data.eligible, settings), ENSEMBLE if small else MEMBER)
+    later = readings.latest_versions(versions)
+    calibrated = temperature.calibrate_members(
+        later if small else materialize(later), corrections, offsets, small_ensembles=small
+    )
     return data.forecaster.both_products(data.store("calibrated_readings", calibrated))
 
 
