@@ -38,7 +38,7 @@ def bias_corrected_metrics(
         _later_runs(data.profiles, settings), data.store("corrections", lines)
     )
     return stratification.profile_metrics(
-        corrected, data.forecaster.basins, data.physics, [*PROFILE, "corrected"]
+        corrected, data.basins, data.physics, [*PROFILE, "corrected"]
     )
 
 

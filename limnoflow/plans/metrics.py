@@ -33,7 +33,7 @@ def schmidt_stability(
     """
     data = Dataset(spark, data_dir, settings)
     data.store("sites_without_curve", bathymetry.sites_without_curve(data.bathymetry, data.sites))
-    return stratification.stability(data.profiles, data.forecaster.basins)
+    return stratification.stability(data.profiles, data.basins)
 
 
 def thermocline_depth(
@@ -73,13 +73,13 @@ def layer_temperatures(
 ) -> DataFrame:
     """The volume-weighted temperature above and below each profile's thermocline."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.layer_temperatures(data.profiles, data.forecaster.basins, data.physics)
+    return stratification.layer_temperatures(data.profiles, data.basins, data.physics)
 
 
 def heat_content(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The heat stored in each forecast profile, and the temperature that a turnover would leave."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.heat_content(data.profiles, data.forecaster.basins)
+    return stratification.heat_content(data.profiles, data.basins)
 
 
 def metalimnion_bounds(
@@ -118,7 +118,7 @@ def metric_consistency(
 ) -> DataFrame:
     """Cross-check the three metrics, to expose mixed lakes with a thermocline or high stability."""
     data = Dataset(spark, data_dir, settings)
-    return mixing.metric_consistency(data.profiles, data.forecaster.basins, data.physics)
+    return mixing.metric_consistency(data.profiles, data.basins, data.physics)
 
 
 def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -128,9 +128,10 @@ def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     curves = materialize(bathymetry.newest_curves(uploaded))
     affected = materialize(data.sites.join(curves, "reservoir", "left_semi"))
     scope = readings.Scope(affected, data.model_map)
+    eligible = readings.eligible_rows(data.stored_archive, scope)
     return stratification.stability_change(
-        readings.profiles(readings.eligible_rows(data.stored_archive, scope)),
-        old=data.forecaster.basins,
+        readings.profiles(eligible),
+        old=data.forecaster.basins.for_readings(eligible),
         new=Basins.of(curves, data.sites, data.physics),
     )
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 from limnoflow.plans.catalog import all_queries
 from limnoflow.plans.dataset import Dataset
 from limnoflow.plans.sql import has_sql
-from limnoflow.sizes import MAX_BROADCAST_OPTION
+from limnoflow.sizes import MAX_BROADCAST_OPTION, estimated_bytes
 from tests import support
 
 # How often each query has to shuffle readings.
 SHUFFLES = {
     "calibration_skill": 4,
+    "heat_content": 1,
 }
 
 
@@ -70,3 +71,19 @@ def test_tasks_stay_small_unless_the_caller_has_sized_them(spark, awkward_dir, w
         Dataset(session, awkward_dir).table("forecast_archive")
     assert int(unset.conf.get(scans, "1")) >= width // 2 and unset.conf.get(merged) == "8m"
     assert (chosen.conf.get(scans), chosen.conf.get(merged)) == ("3", "1g")
+
+
+def test_shapes_that_outgrow_their_soundings_are_cut_to_the_lakes_in_use(spark, tmp_path):
+    idle = [{"site_id": f"lake {n}", "reservoir": f"R{n}"} for n in range(2000)]
+    curves = [support.curve({0: 1000 + n / 7, 3: 400, 6: 0}, f"R{n}") for n in range(2000)]
+    tables = support.write_lakes(
+        tmp_path,
+        support.profile(support.SUMMER, site_id="lake 7"),
+        lake_sites=idle,
+        bathymetry=[point for curve in curves for point in curve],
+    )
+    data = Dataset(spark.newSession(), tables)
+    basins = data.forecaster.basins
+    limit = max(estimated_bytes(basins.bathymetry), estimated_bytes(basins.lakes))
+    data.spark.conf.set(MAX_BROADCAST_OPTION, limit)
+    assert [shape.site_id for shape in basins.shapes_for(data.profiles).collect()] == ["lake 7"]
