@@ -11,7 +11,7 @@ from limnoflow.functions.text import NULL_TEXT, percent_decoded
 from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
-from limnoflow.sources.folders import NO_SIDE_FILES, OwnFolder
+from limnoflow.sources.folders import NO_SIDE_FILES, OwnFolder, materialize_noting
 from limnoflow.sources.parquet import on_all_cores
 
 ROWS_PER_PART = 250_000
@@ -39,38 +39,44 @@ def write_submission_files(
     """Write each run to one new file, ``<folder>/<product>-<issue date>-<model>.csv``.
 
     Every member's series is unbroken and in ascending time. A large run is sorted and formatted by
-    many tasks, in parts of about ``rows_per_part`` rows, whose bytes one executor then streams into
-    the file. ``rows`` are read twice, so should be stored.
+    many tasks, in compressed parts of about ``rows_per_part`` rows, whose text one executor then
+    streams into the file. So each line is written out in full only once. ``rows`` are read up to
+    three times, so should be stored.
     """
     spark = rows.sparkSession
-    n_parts = rows.groupBy(*RUN).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
-    lines = (
-        join_lookup(rows, n_parts, RUN)
-        .withColumn("file", file_name(F.lit(product.name)))
-        .repartition("file", F.pmod(F.xxhash64(*_SERIES), "n_parts"))
-        .sortWithinPartitions("file", *_SERIES, "datetime")
-        .select("file", *product.csv_columns)
-    )
+    sizes = rows.groupBy(*RUN).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
+    n_parts, are_split = materialize_noting(sizes, "n_parts > 1")
     staging = OwnFolder(spark, folder, "_staging")
 
-    def deliver(step: str) -> list[str]:
-        """Move the runs that ``step`` left in one piece into place, and name the others."""
+    def write(runs: DataFrame, step: str, compression: str) -> None:
+        lines = (
+            join_lookup(rows, runs, RUN)
+            .withColumn("file", file_name(F.lit(product.name)))
+            .repartition("file", F.pmod(F.xxhash64(*_SERIES), "n_parts"))
+            .sortWithinPartitions("file", *_SERIES, "datetime")
+            .select("file", *product.csv_columns)
+        )
+        with on_all_cores(rows):
+            writer = lines.write.partitionBy("file").option("maxRecordsPerFile", rows_per_part)
+            writer.options(**_FORMAT, **NO_SIDE_FILES, header=True, nullValue=NULL_TEXT)
+            writer.csv(f"{staging.path}/{step}", compression=compression, lineSep="\n")
+
+    def deliver(step: str) -> None:
+        """Move the runs that ``step`` has left, each in one piece, into place."""
 
-        def move(run: str) -> str | None:
-            first, *more = staging.names(f"{step}/{run}")
-            if more:
-                return run
-            return staging.rename(f"{step}/{run}/{first}", f"../{run.removeprefix('file=')}")
+        def move(run: str) -> None:
+            [piece] = staging.names(f"{step}/{run}")
+            staging.rename(f"{step}/{run}/{piece}", f"../{run.removeprefix('file=')}")
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            return list(filter(None, pool.map(move, staging.names(step))))
+            list(pool.map(move, staging.names(step)))
 
     try:
-        with on_all_cores(rows):
-            writer = lines.write.partitionBy("file").option("maxRecordsPerFile", rows_per_part)
-            writer.options(**_FORMAT, **NO_SIDE_FILES, header=True, nullValue=NULL_TEXT)
-            writer.csv(f"{staging.path}/parts", compression="none", lineSep="\n")
-        if deliver("parts"):
+        if are_split != [True]:
+            write(n_parts.where("n_parts = 1"), "whole", "none")
+            deliver("whole")
+        if any(are_split):
+            write(n_parts.where("n_parts > 1"), "parts", "gzip")
             _join_parts(spark, f"{staging.path}/parts", f"{staging.path}/joined", product)
             deliver("joined")
     finally:
@@ -80,7 +86,11 @@ def write_submission_files(
 def _join_parts(spark: SparkSession, source: str, target: str, product: Product) -> None:
     """Put each run's parts end to end under one header, without parsing them again."""
     header = ",".join(product.csv_columns)
-    parts = spark.read.format("binaryFile").load(source)
+    parts = spark.read.text(source, wholetext=True).select(
+        "file",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("value").cast("binary").alias("content"),
+    )
     # The text writer ends every row with a line feed of its own.
     body = F.substring("content", len(header) + 2, F.length("content") - len(header) - 2)
     headers = parts.select("file").distinct().select("file", F.lit(""), F.lit(header))

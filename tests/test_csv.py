@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from limnoflow.functions.text import csv_fields
 from limnoflow.operators import validation
 from limnoflow.products import MIXED_BINARY, PHYSICAL_METRICS
-from limnoflow.sources import uploads
+from limnoflow.sources import submission_csv, uploads
 from limnoflow.sources.submission_csv import describe_submission_files, write_submission_files
 from tests.support import frame, ledger_row, moment, records
 
@@ -137,6 +137,22 @@ def test_a_huge_run_is_formatted_in_parts_and_still_one_valid_file(spark, tmp_pa
     assert verdict.status == "accepted"
 
 
+def test_the_parts_of_a_huge_run_take_little_room(spark, tmp_path, monkeypatch):
+    join, staged = submission_csv._join_parts, []
+
+    def measure_and_join(*arguments):
+        staged.extend(file.stat().st_size for file in tmp_path.rglob("part-*"))
+        join(*arguments)
+
+    monkeypatch.setattr(submission_csv, "_join_parts", measure_and_join)
+    rows = [ledger_row(parameter=str(n), prediction=n / 7) for n in range(1000)]
+    table = frame(spark, "published_forecasts", rows)
+    write_submission_files(table, PHYSICAL_METRICS, str(tmp_path), rows_per_part=250)
+    [file] = tmp_path.iterdir()
+    assert len(file.read_text().splitlines()) == 1 + len(rows)
+    assert len(staged) > 1 and sum(staged) < file.stat().st_size / 4
+
+
 def test_existing_files_are_never_overwritten(spark, tmp_path):
     taken = tmp_path / "physical-metrics-2024-11-01-ourGOTM.csv"
     taken.write_text("mine")

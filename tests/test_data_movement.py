@@ -16,6 +16,7 @@ from tests import support
 SHUFFLES = {
     "calibration_skill": 4,
     "heat_content": 1,
+    "physical_metrics_forecast": 1,
 }
 
 
