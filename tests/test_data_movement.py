@@ -17,6 +17,7 @@ SHUFFLES = {
     "calibration_skill": 4,
     "heat_content": 1,
     "physical_metrics_forecast": 1,
+    "catch_up_daily": 2,
 }
 
 
