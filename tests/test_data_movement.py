@@ -18,6 +18,7 @@ SHUFFLES = {
     "heat_content": 1,
     "physical_metrics_forecast": 1,
     "catch_up_daily": 2,
+    "order_by_time": 1,
 }
 
 
