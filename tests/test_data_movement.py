@@ -19,6 +19,7 @@ SHUFFLES = {
     "physical_metrics_forecast": 1,
     "catch_up_daily": 2,
     "order_by_time": 1,
+    "calibrated_profile_ensembles": 3,
 }
 
 
