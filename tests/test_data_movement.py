@@ -20,6 +20,7 @@ SHUFFLES = {
     "catch_up_daily": 2,
     "order_by_time": 1,
     "calibrated_profile_ensembles": 3,
+    "archive_quarantine": 1,
 }
 
 
