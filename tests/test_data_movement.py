@@ -21,6 +21,7 @@ SHUFFLES = {
     "order_by_time": 1,
     "calibrated_profile_ensembles": 3,
     "archive_quarantine": 1,
+    "ledger_reconciliation": 1,
 }
 
 
