@@ -22,6 +22,7 @@ SHUFFLES = {
     "calibrated_profile_ensembles": 3,
     "archive_quarantine": 1,
     "ledger_reconciliation": 1,
+    "metric_ensemble_summary": 1,
 }
 
 
