@@ -23,6 +23,7 @@ SHUFFLES = {
     "archive_quarantine": 1,
     "ledger_reconciliation": 1,
     "metric_ensemble_summary": 1,
+    "approx_metric_quantiles": 1,
 }
 
 
