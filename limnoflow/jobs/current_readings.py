@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoflow.operators.readings import VERSION, lake_first
-from limnoflow.schemas import READING, READINGS, RUN
+from limnoflow.schemas import MEMBER, READING, READINGS, RUN
+from limnoflow.sizes import dealt_by
 from limnoflow.sources.folders import materialize
 from limnoflow.sources.partitioned import PartitionedTable
 
@@ -30,10 +31,14 @@ def merge_readings(table: PartitionedTable, eligible: DataFrame) -> DataFrame:
         .when(~winner.prediction.eqNullSafe(old.prediction), "changed")
         .when(new.isNotNull(), "same")
     )
-    merged = (
+    versions = (
         table.read_partitions(eligible)
         .withColumn("arrived", F.lit(False))
         .unionByName(eligible.withColumn("arrived", F.lit(True)))
+    )
+    # A member's readings stay side by side, so they compress well in every shuffle and file.
+    merged = (
+        dealt_by(versions, MEMBER)
         .groupBy(lake_first(READING))
         .agg(
             F.max(F.when(~arrived, version)).alias("old"),

@@ -24,6 +24,7 @@ SHUFFLES = {
     "ledger_reconciliation": 1,
     "metric_ensemble_summary": 1,
     "approx_metric_quantiles": 1,
+    "upsert_readings": 3,
 }
 
 
