@@ -25,6 +25,7 @@ SHUFFLES = {
     "metric_ensemble_summary": 1,
     "approx_metric_quantiles": 1,
     "upsert_readings": 3,
+    "layer_temperatures": 1,
 }
 
 
