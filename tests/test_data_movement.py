@@ -26,6 +26,7 @@ SHUFFLES = {
     "approx_metric_quantiles": 1,
     "upsert_readings": 3,
     "layer_temperatures": 1,
+    "model_disagreement": 1,
 }
 
 
