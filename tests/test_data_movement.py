@@ -27,6 +27,7 @@ SHUFFLES = {
     "upsert_readings": 3,
     "layer_temperatures": 1,
     "model_disagreement": 1,
+    "forecast_revisions": 1,
 }
 
 
