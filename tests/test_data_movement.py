@@ -28,6 +28,7 @@ SHUFFLES = {
     "layer_temperatures": 1,
     "model_disagreement": 1,
     "forecast_revisions": 1,
+    "metric_consistency": 1,
 }
 
 
