@@ -29,6 +29,7 @@ SHUFFLES = {
     "model_disagreement": 1,
     "forecast_revisions": 1,
     "metric_consistency": 1,
+    "temperature_bias_fit": 1,
 }
 
 
