@@ -3,13 +3,16 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from limnoflow.jobs.compaction import compact
 from limnoflow.plans.catalog import all_queries
 from limnoflow.plans.dataset import Dataset
 from limnoflow.plans.sql import has_sql
 from limnoflow.sizes import MAX_BROADCAST_OPTION, estimated_bytes
+from limnoflow.sources.archive import stored_archive
 from tests import support
 
 # How often each query has to shuffle readings.
@@ -101,3 +104,17 @@ def test_shapes_that_outgrow_their_soundings_are_cut_to_the_lakes_in_use(spark,
     limit = max(estimated_bytes(basins.bathymetry), estimated_bytes(basins.lakes))
     data.spark.conf.set(MAX_BROADCAST_OPTION, limit)
     assert [shape.site_id for shape in basins.shapes_for(data.profiles).collect()] == ["lake 7"]
+
+
+def test_compaction_drops_copies_and_orders_rows_in_one_shuffle(spark, tmp_path, stored_plans):
+    rows = support.arrow_table("forecast_archive", support.profile(support.SUMMER)[::-1] * 3)
+    notes = ["a"] * (2 * len(support.SUMMER)) + ["b"] * len(support.SUMMER)
+    path = tmp_path / "archive"
+    pq.write_to_dataset(rows.append_column("note", [notes]), path, ["site_id", "model_id"])
+    scope = Dataset(spark, support.write_lakes(tmp_path / "tables", [])).scope
+    compact(stored_archive(spark, str(path)), scope)
+    assert len(re.findall(r"hashpartitioning\(.*_name_prefix", "\n".join(stored_plans))) == 1
+    assert not re.search(r"hashpartitioning\(.*prediction", "\n".join(stored_plans))
+    [file] = path.glob("site_id=alder/model_id=GOTM/*")
+    kept = [(row["depth"], row["note"]) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert kept == [(depth, note) for depth in support.SUMMER for note in "ab"]
