@@ -26,6 +26,7 @@ SHUFFLES = {
     "archive_quarantine": 1,
     "ledger_reconciliation": 1,
     "metric_ensemble_summary": 1,
+    "attach_bathymetry": 1,
     "approx_metric_quantiles": 1,
     "upsert_readings": 3,
     "layer_temperatures": 1,
