@@ -27,6 +27,7 @@ SHUFFLES = {
     "ledger_reconciliation": 1,
     "metric_ensemble_summary": 1,
     "attach_bathymetry": 1,
+    "schmidt_stability": 1,
     "approx_metric_quantiles": 1,
     "upsert_readings": 3,
     "layer_temperatures": 1,
