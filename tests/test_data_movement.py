@@ -35,6 +35,7 @@ SHUFFLES = {
     "forecast_revisions": 1,
     "metric_consistency": 1,
     "temperature_bias_fit": 1,
+    "catch_up": 1,
 }
 
 
