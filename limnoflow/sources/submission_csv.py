@@ -11,12 +11,15 @@ from limnoflow.functions.text import NULL_TEXT, percent_decoded
 from limnoflow.operators.joins import join_lookup
 from limnoflow.products import PRODUCTS, Product
 from limnoflow.schemas import RUN, SUBMISSION
+from limnoflow.sizes import has_small_sources
+from limnoflow.sources.bundles import in_bundles
 from limnoflow.sources.folders import NO_SIDE_FILES, OwnFolder, materialize_noting
 from limnoflow.sources.parquet import on_all_cores
 
 ROWS_PER_PART = 250_000
 
 _SERIES = ["variable", "site_id", "reference_datetime", "parameter"]
+_VARYING = ["datetime", "prediction"]
 _PARALLEL_MOVES = 16
 _FORMAT = {
     "escape": '"',
@@ -44,15 +47,19 @@ def write_submission_files(
     three times, so should be stored.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*RUN).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
+    sizes = rows.groupBy(*RUN).count().withColumn("n_parts", F.ceil(F.col("count") / rows_per_part))
     n_parts, are_split = materialize_noting(sizes, "n_parts > 1")
     staging = OwnFolder(spark, folder, "_staging")
 
     def write(runs: DataFrame, step: str, compression: str) -> None:
+        file, part = file_name(F.lit(product.name)), F.pmod(F.xxhash64(*_SERIES), "n_parts")
+        placed = join_lookup(rows, runs, RUN).select(
+            file.alias("file"), part.alias("part"), *product.csv_columns
+        )
+        # Bundles are too compact for Spark to size the tasks by their bytes.
+        width = [] if has_small_sources(placed) else [_task_count(runs, rows_per_part)]
         lines = (
-            join_lookup(rows, runs, RUN)
-            .withColumn("file", file_name(F.lit(product.name)))
-            .repartition("file", F.pmod(F.xxhash64(*_SERIES), "n_parts"))
+            in_bundles(placed, _VARYING, lambda lines: lines.repartition(*width, "file", "part"))
             .sortWithinPartitions("file", *_SERIES, "datetime")
             .select("file", *product.csv_columns)
         )
@@ -83,6 +90,12 @@ def write_submission_files(
         staging.remove()
 
 
+def _task_count(runs: DataFrame, rows_per_part: int) -> int:
+    """One task for every part's worth of the runs' lines, and at least one per core."""
+    n_lines = runs.agg(F.sum("count")).first()[0] or 0
+    return max(n_lines // rows_per_part, runs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _join_parts(spark: SparkSession, source: str, target: str, product: Product) -> None:
     """Put each run's parts end to end under one header, without parsing them again."""
     header = ",".join(product.csv_columns)
