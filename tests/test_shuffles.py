@@ -2,11 +2,15 @@
 
 import math
 import re
+from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from limnoflow.plans.catalog import all_queries
 from limnoflow.products import PHYSICAL_METRICS
+from limnoflow.sizes import MAX_BROADCAST_OPTION
 from limnoflow.sources.bundles import in_bundles
 from limnoflow.sources.submission_csv import write_submission_files
 from tests import support
@@ -65,3 +69,32 @@ def test_lines_of_a_large_table_reach_the_same_file_in_bundles(
     [small], [large] = (tmp_path / "small").iterdir(), (tmp_path / "large").iterdir()
     assert small.read_bytes() == large.read_bytes()
     assert not is_bundled(plans[0]) and is_bundled(plans[1])
+
+
+@pytest.fixture
+def large(spark, awkward_dir):
+    """A session in which the model map is the only small table of the awkward ones."""
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_OPTION, Path(awkward_dir, "model_map.parquet").stat().st_size)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def shuffles(plan):
+    """The columns that each shuffle is keyed by."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    return [set(re.findall(r"(\w+)#", key)) for key in keys]
+
+
+def checked_shuffles(name, session, data_dir):
+    """The shuffles of a query's last step, after a comparison of its rows with plain SQL."""
+    result = all_queries()[name](session, data_dir)
+    found = shuffles(plan_of(result))
+    support.assert_same_rows(result.toArrow(), support.sql_result(name, data_dir))
+    return found
+
+
+def test_members_are_flagged_before_their_metrics_are_stored(large, awkward_dir):
+    calibrated = all_queries()["calibrated_profile_ensembles"](large, awkward_dir)
+    [keys] = checked_shuffles("union_metrics", large, awkward_dir)
+    assert shuffles(plan_of(calibrated)) == [keys] and "parameter" not in keys
