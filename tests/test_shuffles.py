@@ -98,3 +98,9 @@ def test_members_are_flagged_before_their_metrics_are_stored(large, awkward_dir)
     calibrated = all_queries()["calibrated_profile_ensembles"](large, awkward_dir)
     [keys] = checked_shuffles("union_metrics", large, awkward_dir)
     assert shuffles(plan_of(calibrated)) == [keys] and "parameter" not in keys
+
+
+def test_each_side_of_a_reconciliation_is_shuffled_once_in_whole_series(large, awkward_dir):
+    found = checked_shuffles("ledger_reconciliation", large, awkward_dir)
+    series = {"model_id", "reference_date", "site_id", "parameter"}
+    assert [keys for keys in found if "parameter" in keys] == [series, series]
