@@ -116,7 +116,7 @@ def _pending_products(
     done = runs.published_runs(markers.to(PUBLISHED), forecaster.model_map, project)
     finished = runs.finished_runs(done, today)
     pending = forecaster.eligible(runs.select_pending(archive, finished, products))
-    summaries = materialize(forecaster.summarize(pending, products))
+    summaries = materialize(forecaster.summarize(pending, products, extra_scan=False))
     parts = {product: runs.select_pending(summaries, finished, [product]) for product in products}
     due = (part.select(F.lit(p.name).alias("product"), *RUN) for p, part in parts.items())
     rows = {product: forecaster.product(product, part) for product, part in parts.items()}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from limnoflow.plans.catalog import all_queries
 from limnoflow.products import PHYSICAL_METRICS
-from limnoflow.sizes import MAX_BROADCAST_OPTION
+from limnoflow.schemas import LAKE_ISSUE, MEMBER
+from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
 from limnoflow.sources.bundles import in_bundles
 from limnoflow.sources.submission_csv import write_submission_files
 from tests import support
@@ -104,3 +105,21 @@ def test_each_side_of_a_reconciliation_is_shuffled_once_in_whole_series(large, a
     found = checked_shuffles("ledger_reconciliation", large, awkward_dir)
     series = {"model_id", "reference_date", "site_id", "parameter"}
     assert [keys for keys in found if "parameter" in keys] == [series, series]
+
+
+@pytest.fixture
+def large_archive(spark, monkeypatch):
+    """A session in which the readings count as large, while the lookups are still broadcast."""
+    monkeypatch.setattr("limnoflow.operators.readings.is_small", lambda rows: False)
+    return spark.newSession()
+
+
+def test_ensembles_are_summed_up_where_their_readings_are_gathered(large_archive, awkward_dir):
+    found = checked_shuffles("metric_ensemble_summary", large_archive, awkward_dir)
+    assert [keys for keys in found if "reservoir" not in keys] == [set(LAKE_ISSUE)]
+
+
+def test_an_issue_too_large_for_a_task_is_spread_by_member(large_archive, awkward_dir):
+    large_archive.conf.set(MAX_GROUP_OPTION, "1")
+    found = checked_shuffles("metric_ensemble_summary", large_archive, awkward_dir)
+    assert set(MEMBER) in found and set(LAKE_ISSUE) not in found
