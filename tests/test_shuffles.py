@@ -123,3 +123,24 @@ def test_an_issue_too_large_for_a_task_is_spread_by_member(large_archive, awkwar
     large_archive.conf.set(MAX_GROUP_OPTION, "1")
     found = checked_shuffles("metric_ensemble_summary", large_archive, awkward_dir)
     assert set(MEMBER) in found and set(LAKE_ISSUE) not in found
+
+
+# The shuffles that each query needs for its own result, after profiles have met their shapes.
+LATER_SHUFFLES = {
+    "attach_bathymetry": [],
+}
+
+
+@pytest.mark.parametrize("name", LATER_SHUFFLES)
+def test_shapes_too_many_to_broadcast_are_sent_to_the_profiles(large, awkward_dir, name):
+    found = checked_shuffles(name, large, awkward_dir)
+    by_issue = [keys for keys in found if keys != {"site_id", "_key"}]
+    assert by_issue == [*LATER_SHUFFLES[name], set(LAKE_ISSUE), set(LAKE_ISSUE)]
+
+
+def test_a_finely_sounded_shape_is_not_copied_for_issues_of_few_readings(large, tmp_path):
+    archive = [row for day in range(20) for row in support.profile(support.SUMMER, issued=day)]
+    soundings = support.curve({n / 10: 4000 - n * n for n in range(61)})
+    tables = support.write_lakes(tmp_path, archive, bathymetry=soundings)
+    large.conf.set(MAX_BROADCAST_OPTION, "-1")
+    assert checked_shuffles("attach_bathymetry", large, tables).count(set(LAKE_ISSUE)) == 1
