@@ -33,7 +33,7 @@ def schmidt_stability(
     """
     data = Dataset(spark, data_dir, settings)
     data.store("sites_without_curve", bathymetry.sites_without_curve(data.bathymetry, data.sites))
-    return stratification.stability(data.profiles, data.basins)
+    return stratification.stability(*data.profiles_and_basins)
 
 
 def thermocline_depth(

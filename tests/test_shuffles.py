@@ -128,6 +128,7 @@ def test_an_issue_too_large_for_a_task_is_spread_by_member(large_archive, awkwar
 # The shuffles that each query needs for its own result, after profiles have met their shapes.
 LATER_SHUFFLES = {
     "attach_bathymetry": [],
+    "schmidt_stability": [],
 }
 
 
