@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from limnoflow.plans.catalog import all_queries
+from limnoflow.plans.sql import has_sql
 from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import LAKE_ISSUE, MEMBER
 from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
@@ -88,10 +89,11 @@ def shuffles(plan):
 
 
 def checked_shuffles(name, session, data_dir):
-    """The shuffles of a query's last step, after a comparison of its rows with plain SQL."""
+    """The shuffles of a query's last step, after a comparison of its rows with any plain SQL."""
     result = all_queries()[name](session, data_dir)
     found = shuffles(plan_of(result))
-    support.assert_same_rows(result.toArrow(), support.sql_result(name, data_dir))
+    if has_sql(name):
+        support.assert_same_rows(result.toArrow(), support.sql_result(name, data_dir))
     return found
 
 
@@ -129,6 +131,7 @@ def test_an_issue_too_large_for_a_task_is_spread_by_member(large_archive, awkwar
 LATER_SHUFFLES = {
     "attach_bathymetry": [],
     "schmidt_stability": [],
+    "approx_metric_quantiles": [{"site_id", "variable", "_groupingexpression"}],
 }
 
 
