@@ -73,13 +73,13 @@ def layer_temperatures(
 ) -> DataFrame:
     """The volume-weighted temperature above and below each profile's thermocline."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.layer_temperatures(data.profiles, data.basins, data.physics)
+    return stratification.layer_temperatures(*data.profiles_and_basins, data.physics)
 
 
 def heat_content(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The heat stored in each forecast profile, and the temperature that a turnover would leave."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.heat_content(data.profiles, data.basins)
+    return stratification.heat_content(*data.profiles_and_basins)
 
 
 def metalimnion_bounds(

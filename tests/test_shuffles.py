@@ -132,6 +132,8 @@ LATER_SHUFFLES = {
     "attach_bathymetry": [],
     "schmidt_stability": [],
     "approx_metric_quantiles": [{"site_id", "variable", "_groupingexpression"}],
+    "layer_temperatures": [],
+    "heat_content": [],
 }
 
 
