@@ -134,6 +134,7 @@ LATER_SHUFFLES = {
     "approx_metric_quantiles": [{"site_id", "variable", "_groupingexpression"}],
     "layer_temperatures": [],
     "heat_content": [],
+    "model_disagreement": [{"site_id", "variable", "_groupingexpression"}],
 }
 
 
