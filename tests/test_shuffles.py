@@ -135,6 +135,7 @@ LATER_SHUFFLES = {
     "layer_temperatures": [],
     "heat_content": [],
     "model_disagreement": [{"site_id", "variable", "_groupingexpression"}],
+    "forecast_revisions": [{"model_id", "site_id", "source_variable", "variable", "datetime"}],
 }
 
 
