@@ -34,12 +34,9 @@ def bias_corrected_metrics(
     """Stability and thermocline depth of the later runs, from their corrected temperatures."""
     data = Dataset(spark, data_dir, settings)
     lines = temperature.fit_lines(_training_pairs(data), settings.training_cutoff)
-    corrected = temperature.correct_profiles(
-        _later_runs(data.profiles, settings), data.store("corrections", lines)
-    )
-    return stratification.profile_metrics(
-        corrected, data.basins, data.physics, [*PROFILE, "corrected"]
-    )
+    profiles, basins = data.forecaster.profiles_and_basins(_later_runs(data.eligible, settings))
+    corrected = temperature.correct_profiles(profiles, data.store("corrections", lines))
+    return stratification.profile_metrics(corrected, basins, data.physics, [*PROFILE, "corrected"])
 
 
 def calibrated_profile_ensembles(

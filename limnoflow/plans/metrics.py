@@ -118,7 +118,7 @@ def metric_consistency(
 ) -> DataFrame:
     """Cross-check the three metrics, to expose mixed lakes with a thermocline or high stability."""
     data = Dataset(spark, data_dir, settings)
-    return mixing.metric_consistency(data.profiles, data.basins, data.physics)
+    return mixing.metric_consistency(*data.profiles_and_basins, data.physics)
 
 
 def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -136,6 +136,7 @@ LATER_SHUFFLES = {
     "heat_content": [],
     "model_disagreement": [{"site_id", "variable", "_groupingexpression"}],
     "forecast_revisions": [{"model_id", "site_id", "source_variable", "variable", "datetime"}],
+    "metric_consistency": [{"model_id", "site_id", "_groupingexpression"}],
 }
 
 
