@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from limnoflow.plans.catalog import all_queries
 from limnoflow.plans.sql import has_sql
 from limnoflow.products import PHYSICAL_METRICS
-from limnoflow.schemas import LAKE_ISSUE, MEMBER
+from limnoflow.schemas import LAKE_ISSUE, MEMBER, SITE_DAY
 from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
 from limnoflow.sources.bundles import in_bundles
 from limnoflow.sources.submission_csv import write_submission_files
@@ -153,3 +153,10 @@ def test_a_finely_sounded_shape_is_not_copied_for_issues_of_few_readings(large,
     tables = support.write_lakes(tmp_path, archive, bathymetry=soundings)
     large.conf.set(MAX_BROADCAST_OPTION, "-1")
     assert checked_shuffles("attach_bathymetry", large, tables).count(set(LAKE_ISSUE)) == 1
+
+
+def test_buoy_readings_meet_the_forecasts_after_one_shuffle(large, awkward_dir, monkeypatch):
+    plans = plans_written_by(monkeypatch, "parquet")
+    checked_shuffles("temperature_bias_fit", large, awkward_dir)
+    [pairs] = [plan for plan in plans if "observation" in plan and "prediction" in plan]
+    assert [keys for keys in shuffles(pairs) if "obs_date" in keys] == [set(SITE_DAY)] * 2
