@@ -14,6 +14,7 @@ from limnoflow.products import PHYSICAL_METRICS
 from limnoflow.schemas import LAKE_ISSUE, MEMBER, SITE_DAY
 from limnoflow.sizes import MAX_BROADCAST_OPTION, MAX_GROUP_OPTION
 from limnoflow.sources.bundles import in_bundles
+from limnoflow.sources.ledger import open_ledger, read_ledger
 from limnoflow.sources.submission_csv import write_submission_files
 from tests import support
 from tests.test_data_movement import plan_of
@@ -160,3 +161,11 @@ def test_buoy_readings_meet_the_forecasts_after_one_shuffle(large, awkward_dir,
     checked_shuffles("temperature_bias_fit", large, awkward_dir)
     [pairs] = [plan for plan in plans if "observation" in plan and "prediction" in plan]
     assert [keys for keys in shuffles(pairs) if "obs_date" in keys] == [set(SITE_DAY)] * 2
+
+
+def test_values_of_a_large_table_reach_the_ledger_in_bundles(cramped_spark, tmp_path, monkeypatch):
+    plans, path = plans_written_by(monkeypatch, "parquet"), str(tmp_path / "ledger")
+    table = support.frame(cramped_spark, "published_forecasts", odd_series() * 2)
+    open_ledger(cramped_spark, path).replace_partitions(table)
+    assert any(map(is_bundled, plans))
+    assert as_texts(read_ledger(cramped_spark, path)) == as_texts(table)
