@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.learning import blending, imputation, intervals, probability, regimes, temperature
 from limnoflow.operators import readings, stratification, verification
+from limnoflow.operators.basins import Basins
 from limnoflow.operators.submissions import map_model_ids
 from limnoflow.plans.dataset import Dataset
 from limnoflow.schemas import ENSEMBLE, MEMBER, PROFILE
@@ -34,9 +35,13 @@ def bias_corrected_metrics(
     """Stability and thermocline depth of the later runs, from their corrected temperatures."""
     data = Dataset(spark, data_dir, settings)
     lines = temperature.fit_lines(_training_pairs(data), settings.training_cutoff)
-    profiles, basins = data.forecaster.profiles_and_basins(_later_runs(data.eligible, settings))
-    corrected = temperature.correct_profiles(profiles, data.store("corrections", lines))
-    return stratification.profile_metrics(corrected, basins, data.physics, [*PROFILE, "corrected"])
+    corrections, keys = data.store("corrections", lines), [*PROFILE, "corrected"]
+
+    def corrected_metrics(profiles: DataFrame, basins: Basins) -> DataFrame:
+        corrected = temperature.correct_profiles(profiles, corrections)
+        return stratification.profile_metrics(corrected, basins, data.physics, keys)
+
+    return data.forecaster.measure(_later_runs(data.eligible, settings), corrected_metrics)
 
 
 def calibrated_profile_ensembles(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def schmidt_stability(
     """
     data = Dataset(spark, data_dir, settings)
     data.store("sites_without_curve", bathymetry.sites_without_curve(data.bathymetry, data.sites))
-    return stratification.stability(*data.profiles_and_basins)
+    return data.measure(stratification.stability)
 
 
 def thermocline_depth(
@@ -73,13 +75,13 @@ def layer_temperatures(
 ) -> DataFrame:
     """The volume-weighted temperature above and below each profile's thermocline."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.layer_temperatures(*data.profiles_and_basins, data.physics)
+    return data.measure(partial(stratification.layer_temperatures, physics=data.physics))
 
 
 def heat_content(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The heat stored in each forecast profile, and the temperature that a turnover would leave."""
     data = Dataset(spark, data_dir, settings)
-    return stratification.heat_content(*data.profiles_and_basins)
+    return data.measure(stratification.heat_content)
 
 
 def metalimnion_bounds(
@@ -118,7 +120,7 @@ def metric_consistency(
 ) -> DataFrame:
     """Cross-check the three metrics, to expose mixed lakes with a thermocline or high stability."""
     data = Dataset(spark, data_dir, settings)
-    return mixing.metric_consistency(*data.profiles_and_basins, data.physics)
+    return data.measure(partial(mixing.metric_consistency, physics=data.physics))
 
 
 def resurvey_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

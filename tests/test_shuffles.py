@@ -156,6 +156,63 @@ def test_a_finely_sounded_shape_is_not_copied_for_issues_of_few_readings(large,
     assert checked_shuffles("attach_bathymetry", large, tables).count(set(LAKE_ISSUE)) == 1
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Many made-up lakes with small ensembles. One issue of one of them has 30 members."""
+    lakes = range(300)
+    members = [(n, day, 1) for n in lakes for day in (1, 2)] + [(7, 1, m) for m in range(2, 31)]
+    archive = [
+        row
+        for n, day, member in members
+        for model, bias in (("GOTM", 0), ("glm_v1", 1.5))
+        for row in support.profile(
+            {z: t + bias + (n + member) / 100 - day for z, t in support.SUMMER.items()},
+            issued=day,
+            lead=3 - day,
+            site_id=f"lake {n}",
+            model_id=model,
+            parameter=member,
+        )
+    ]
+    curves = [support.curve({0: 1000 + n / 7, 3: 400 + n / 3, 6: n / 9}, f"R{n}") for n in lakes]
+    return support.write_lakes(
+        tmp_path_factory.mktemp("crowded"),
+        archive,
+        lake_sites=[{"site_id": f"lake {n}", "reservoir": f"R{n}"} for n in lakes],
+        bathymetry=[point for curve in curves for point in curve],
+    )
+
+
+@pytest.fixture
+def crowded(large_archive, crowded_dir):
+    """A session in which that issue is too large for a task, and all shapes for a broadcast."""
+    soundings = Path(crowded_dir, "bathymetry.parquet")
+    large_archive.conf.set(MAX_GROUP_OPTION, "40")
+    large_archive.conf.set(MAX_BROADCAST_OPTION, soundings.stat().st_size - 1)
+    large_archive.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return large_archive
+
+
+# The readings of ordinary lakes, the copies of their shapes, and the join that makes the copies.
+ORDINARY_LAKES = [set(LAKE_ISSUE), set(LAKE_ISSUE), {"site_id", "_key"}, {"site_id", "_key"}]
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_metric_quantiles", "schmidt_stability", "heat_content", "attach_bathymetry"]
+)
+def test_a_crowded_lake_costs_no_profile_another_shuffle(crowded, crowded_dir, name):
+    found = checked_shuffles(name, crowded, crowded_dir)
+    assert found == [*LATER_SHUFFLES[name], *ORDINARY_LAKES, set(MEMBER)]
+
+
+def test_quantiles_cover_crowded_and_ordinary_lakes_alike(spark, crowded, crowded_dir):
+    query = all_queries()["approx_metric_quantiles"]
+    apart, together = (query(session, crowded_dir).toArrow() for session in (crowded, spark))
+    values = support.sql_result("physical_metrics_forecast", crowded_dir)["prediction"].drop_null()
+    assert sum(apart["n_values"].to_pylist()) == len(values) > 0
+    support.assert_same_rows(apart, together)
+
+
 def test_buoy_readings_meet_the_forecasts_after_one_shuffle(large, awkward_dir, monkeypatch):
     plans = plans_written_by(monkeypatch, "parquet")
     checked_shuffles("temperature_bias_fit", large, awkward_dir)
