@@ -213,6 +213,15 @@ def test_quantiles_cover_crowded_and_ordinary_lakes_alike(spark, crowded, crowde
     support.assert_same_rows(apart, together)
 
 
+@pytest.mark.parametrize(
+    "name", ["model_disagreement", "metric_ensemble_summary", "daily_mean_metrics"]
+)
+def test_ordinary_lakes_are_averaged_in_place_beside_a_crowded_one(crowded, crowded_dir, name):
+    found = checked_shuffles(name, crowded, crowded_dir)
+    ordinary = [*LATER_SHUFFLES.get(name, []), *ORDINARY_LAKES]
+    assert found[: len(ordinary)] == ordinary and found[-1] == set(MEMBER)
+
+
 def test_buoy_readings_meet_the_forecasts_after_one_shuffle(large, awkward_dir, monkeypatch):
     plans = plans_written_by(monkeypatch, "parquet")
     checked_shuffles("temperature_bias_fit", large, awkward_dir)
