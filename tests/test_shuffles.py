@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from limnoflow.operators.ensembles import METRIC_ENSEMBLE
 from limnoflow.plans.catalog import all_queries
 from limnoflow.plans.sql import has_sql
 from limnoflow.products import PHYSICAL_METRICS
@@ -222,6 +223,12 @@ def test_ordinary_lakes_are_averaged_in_place_beside_a_crowded_one(crowded, crow
     assert found[: len(ordinary)] == ordinary and found[-1] == set(MEMBER)
 
 
+def test_only_a_crowded_lake_shuffles_members_to_track_revisions(crowded, crowded_dir):
+    found = checked_shuffles("forecast_revisions", crowded, crowded_dir)
+    [series] = LATER_SHUFFLES["forecast_revisions"]
+    assert found == [series, *ORDINARY_LAKES, series, set(METRIC_ENSEMBLE), set(MEMBER)]
+
+
 def test_buoy_readings_meet_the_forecasts_after_one_shuffle(large, awkward_dir, monkeypatch):
     plans = plans_written_by(monkeypatch, "parquet")
     checked_shuffles("temperature_bias_fit", large, awkward_dir)
